@@ -4,6 +4,7 @@ RUN = ["instance", "week"]
 RUN_SCHEMA = "instance string, week date"
 
 INVENTORY, METRICS, OBJECTS, SLOWLOG = LAYERS = ("0", "A", "B", "C")
+LAYER_NAMES = {INVENTORY: "inventory", METRICS: "metrics", OBJECTS: "objects", SLOWLOG: "slowlog"}
 
 OK, INFO, WARNING, CRITICAL = "OK", "INFO", "WARNING", "CRITICAL"
 

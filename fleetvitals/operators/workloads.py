@@ -69,9 +69,9 @@ def _fitted_centres(placed: DataFrame, runs: int, count: int, starts: int) -> li
 
     for first_seed in itertools.count(0, starts):
         seeds = range(first_seed, first_seed + starts)
-        fits = concurrently(placed.sparkSession, {f"seed {seed}": partial(fit, seed) for seed in seeds})
-        if any(fits.values()):
-            return min(filter(None, fits.values()))[1]
+        fits = concurrently(placed.sparkSession, *(partial(fit, seed) for seed in seeds))
+        if any(fits):
+            return min(filter(None, fits))[1]
 
 
 def _distance(centre: Column) -> Column:

@@ -12,42 +12,51 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
+from fleetvitals.catalog import INVENTORY, LAYER_NAMES, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.functions.text import first_match
 from fleetvitals.operators import inventory, objects, series, summary
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds
-from fleetvitals.plans import ingest, reports
+from fleetvitals.plans import ingest, pages, reports
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.runtime import concurrently, materialize
-from fleetvitals.sources import calendars, configs, landing
+from fleetvitals.sources import calendars, configs
+from fleetvitals.sources.landing import Landing, LandingFolder
 from fleetvitals.sources.store import RunStore
 
 log = logging.getLogger(__name__)
 
-_LAYER_NAMES = {INVENTORY: "inventory", METRICS: "metrics", OBJECTS: "objects", SLOWLOG: "slowlog"}
-
 
 @dataclass(frozen=True)
 class Options:
     """What can be tuned in an assessment.
 
-    ``as_of`` is the day from which support deadlines are counted, by default each run's week. ``strict`` fails the
-    job, after everything is stored, if a run lacks a required metric. ``wide_sheets`` lets a hand-made metric sheet
-    stand in for the exports of a run that has none. ``listing_limit`` is the length of the longer object listings.
+    Attributes:
+        standing_configs: Apply every config to the week asked for, for fleets that keep one config per instance.
+        as_of: The day from which support deadlines are counted; by default each run's week.
+        strict: Fail, after everything is stored, if a run lacks a required metric.
+        wide_sheets: Let a hand-made metric sheet stand in for the exports of a run that has none.
+        listing_limit: The length of the longer object listings.
+        preview_chars: The length of statement previews.
+        thresholds: The levels at which findings fire.
+        file_format: How `run_assessment` stores the tables, 'parquet' or 'csv'.
+        pages_root: Where to publish the reports as HTML pages, if at all.
     """
 
+    standing_configs: bool = False
     as_of: date | None = None
     strict: bool = False
     wide_sheets: bool = False
     listing_limit: int | None = None
     preview_chars: int = 800
     thresholds: Thresholds = DEFAULT_THRESHOLDS
+    file_format: str = "parquet"
+    pages_root: str | None = None
 
 
 DEFAULT_OPTIONS = Options()
@@ -63,9 +72,9 @@ def run_assessment(
 ) -> DataFrame:
     """Assess the runs configured under ``input_root``, or those of one ``week``, and return a line for each."""
     return assess(
-        Warehouse(spark, output_root),
+        Warehouse(spark, output_root, options.file_format),
         configs.read_configs(spark, input_root),
-        landing.LandingFolder(input_root),
+        LandingFolder(input_root),
         calendars.read_calendar_records(spark, calendar_dir),
         week,
         options,
@@ -75,22 +84,24 @@ def run_assessment(
 def assess(
     warehouse: Warehouse,
     run_configs: DataFrame,
-    source: landing.Landing,
+    landing: Landing,
     calendar_records: DataFrame,
     week: date | None = None,
     options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """`run_assessment` for inputs from anywhere. It replaces the accepted runs that have a file, and no others."""
-    if week is not None:
+    if options.standing_configs:
+        if week is None:
+            raise ValueError("Standing configs need a week to be applied to.")
+        run_configs = run_configs.withColumn("week", F.lit(week))
+    elif week is not None:
         run_configs = run_configs.where(F.col("week").isNull() | (F.col("week") == week))
-    ready = concurrently(
+    accepted, calendar = concurrently(
         warehouse.spark,
-        {
-            "accepted": lambda: ingest.register_runs(warehouse.configs, run_configs),
-            "calendar": lambda: materialize(calendars.unify_calendars(calendar_records)),
-        },
+        lambda: ingest.register_runs(warehouse.configs, run_configs),
+        lambda: materialize(calendars.unify_calendars(calendar_records)),
     )
-    results = _Assessment(warehouse, source, ready["accepted"], ready["calendar"], options).run()
+    results = _Assessment(warehouse, landing, accepted, calendar, options).run()
     if options.strict:
         ingest.require_metrics(warehouse.metrics)
     return results
@@ -99,12 +110,14 @@ def assess(
 class _Assessment:
     """The steps of one assessment. Each reads only what the steps before it have just stored."""
 
-    def __init__(self, warehouse: Warehouse, source: landing.Landing, accepted: DataFrame, calendar: DataFrame, options: Options):
+    def __init__(
+        self, warehouse: Warehouse, landing: Landing, accepted: DataFrame, calendar: DataFrame, options: Options
+    ):
         self.warehouse = warehouse
         self.calendar = calendar
         self.options = options
-        self.inputs = source.inputs(accepted)
-        self.sheets = source.wide_sheets(accepted) if options.wide_sheets else None
+        self.inputs = landing.inputs(accepted)
+        self.sheets = landing.wide_sheets(accepted) if options.wide_sheets else None
         files = self.inputs.unionByName(self.sheets) if options.wide_sheets else self.inputs
         self.deliveries = materialize(
             files.groupBy(*accepted.columns).agg(
@@ -116,10 +129,11 @@ class _Assessment:
         self.label = self._label()
 
     def run(self) -> DataFrame:
-        spark = self.warehouse.spark
         # The metric report needs the capacities in the inventory; otherwise the layers are independent.
-        concurrently(spark, {"0 and A": self._inventory_and_metrics, "B": self._objects, "C": self._slowlog})
+        concurrently(self.warehouse.spark, self._inventory_and_metrics, self._objects, self._slowlog)
         self._combined()
+        if self.options.pages_root:
+            self._step(pages.publish_pages, self.warehouse.pages, self.warehouse, self.options.pages_root)
         with self.warehouse.assessments.replacing(self.runs, self.label) as load:
             return load.append_all(results=self._results(), steps=self._outcomes())["results"]
 
@@ -133,18 +147,18 @@ class _Assessment:
         """Run a job unless it was finished before a stop, and return the reader of what it stored."""
         if store.last_commit().label == self.label:
             log.info("%s: already done", job.__name__)
-        else:
-            try:
-                job(store, *arguments, label=self.label)
-            except Exception:
-                log.error("%s: failed, and stored nothing", job.__name__)
-                raise
-            log.info("%s: done", job.__name__)
+            return store.read_last_load
+        try:
+            job(store, *arguments, label=self.label)
+        except Exception:
+            log.error("%s: failed, and committed nothing", job.__name__)
+            raise
+        log.info("%s: done", job.__name__)
         return store.read_last_load
 
-    def _inventory(self) -> DataFrame:
-        stored = self._step(ingest.ingest_inventory, self.warehouse.inventory, self.inputs, self.runs, self.calendar, self.options.as_of)
-        return stored("profiles")
+    def _profiles(self) -> DataFrame:
+        store, as_of = self.warehouse.inventory, self.options.as_of
+        return self._step(ingest.ingest_inventory, store, self.inputs, self.runs, self.calendar, as_of)("profiles")
 
     def _monitoring(self) -> series.Series:
         stored = self._step(ingest.ingest_metrics, self.warehouse.metrics, self.inputs, self.runs)
@@ -155,16 +169,13 @@ class _Assessment:
         return exported.filled_from(series.Series.from_sheets(stored("wide"), stored("manifest")))
 
     def _inventory_and_metrics(self) -> None:
-        warehouse = self.warehouse
-        collected = concurrently(warehouse.spark, {"profiles": self._inventory, "monitoring": self._monitoring})
-        profiles, monitoring = collected["profiles"], collected["monitoring"]
+        warehouse, limits = self.warehouse, self.options.thresholds
+        profiles, monitoring = concurrently(warehouse.spark, self._profiles, self._monitoring)
         modes = inventory.engine_modes(self.runs, profiles)
         concurrently(
             warehouse.spark,
-            {
-                "0": lambda: self._step(reports.report_inventory, warehouse.inventory_report, profiles, self.runs),
-                "A": lambda: self._step(reports.report_metrics, warehouse.metric_report, monitoring, modes, self.options.thresholds),
-            },
+            partial(self._step, reports.report_inventory, warehouse.inventory_report, profiles, self.runs),
+            partial(self._step, reports.report_metrics, warehouse.metric_report, monitoring, modes, limits),
         )
 
     def _objects(self) -> None:
@@ -175,7 +186,8 @@ class _Assessment:
 
     def _slowlog(self) -> None:
         summaries = self._step(ingest.ingest_slowlog, self.warehouse.slowlog, self.inputs, self.runs)("summaries")
-        self._step(reports.report_slowlog, self.warehouse.slowlog_report, summaries, self.runs, self.options.preview_chars)
+        store = self.warehouse.slowlog_report
+        self._step(reports.report_slowlog, store, summaries, self.runs, self.options.preview_chars)
 
     def _combined(self) -> None:
         warehouse = self.warehouse
@@ -187,24 +199,23 @@ class _Assessment:
             SLOWLOG: warehouse.slowlog_report.read_last_load("files"),
         }
         findings = summary.all_findings(
-            advice, *(report.read_last_load("findings") for report in (warehouse.metric_report, warehouse.object_report))
+            advice,
+            warehouse.metric_report.read_last_load("findings"),
+            warehouse.object_report.read_last_load("findings"),
         )
         self._step(reports.report_combined, warehouse.combined_report, evidence, findings, self.runs)
 
     def _results(self) -> DataFrame:
         warehouse = self.warehouse
 
-        def total(store: RunStore, column: str, name: str) -> DataFrame:
-            usable = store.read_last_load("manifest")
-            if store is warehouse.slowlog:
-                usable = usable.where(F.col("status") == "ok")
-            return usable.groupBy(*RUN).agg(F.sum(column).alias(name))
+        def per_run(store: RunStore, table: str, column: str, name: str) -> DataFrame:
+            return store.read_last_load(table).groupBy(*RUN).agg(F.sum(column).alias(name))
 
         fired = warehouse.combined_report.read_last_load("findings").where(F.col("layer") != INVENTORY)
         parts = (
-            total(warehouse.metrics, "datapoints", "datapoints"),
-            total(warehouse.objects, "row_count", "object_rows"),
-            total(warehouse.slowlog, "row_count", "slowlog_rows"),
+            per_run(warehouse.metrics, "deliveries", "datapoints", "datapoints"),
+            per_run(warehouse.objects, "manifest", "row_count", "object_rows"),
+            per_run(warehouse.slowlog_report, "files", "row_count", "slowlog_rows"),
             warehouse.inventory.read_last_load("profiles").select(*RUN, "deployment_type"),
             fired.groupBy(*RUN).agg(F.array_join(F.sort_array(F.collect_list("rule_id")), ",").alias("findings")),
         )
@@ -216,7 +227,7 @@ class _Assessment:
     def _outcomes(self) -> DataFrame:
         """Per run and step: 'done', 'skipped' for want of input, or 'no_usable_data' if all its files were bad."""
         outcomes = {}
-        for layer, name in _LAYER_NAMES.items():
+        for layer, name in LAYER_NAMES.items():
             usable, delivered = F.col(f"has_{name}"), F.array_contains("layers", layer)
             outcomes[f"ingest_{name}"] = first_match([(usable, "done"), (delivered, "no_usable_data")], "skipped")
             outcomes[f"report_{name}"] = first_match([(usable, "done")], "skipped")

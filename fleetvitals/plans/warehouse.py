@@ -6,9 +6,9 @@ Every table starts with ``instance`` and ``week``. The tables of one step share
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.catalog import RUN_SCHEMA, inventory, metrics, objects, slowlog
 from fleetvitals.sources.store import RunStore
@@ -170,3 +170,12 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self.file_format = file_format
+
+    def stores(self) -> dict[str, RunStore]:
+        names = (name for name, member in vars(Warehouse).items() if isinstance(member, cached_property))
+        return {name: getattr(self, name) for name in names}
+
+    def rejected_files(self) -> DataFrame:
+        """The files of all layers that were set aside, with the reason."""
+        stores = (self.inventory, self.metrics, self.wide_sheets, self.slowlog)
+        return reduce(DataFrame.union, (store.read("rejected") for store in stores))

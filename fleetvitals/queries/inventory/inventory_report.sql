@@ -22,7 +22,8 @@ SELECT instance, week,
             WHEN text IS NULL THEN NULL
             WHEN item = 'min_acu' THEN a['Min ACU']
             WHEN item = 'max_acu' THEN a['Max ACU']
-            WHEN regexp_matches(item, 'vcpu|_gib|_iops|_mib') THEN trunc(try_cast(text AS DOUBLE))::HUGEINT::VARCHAR
+            WHEN regexp_matches(item, 'vcpu|_gib|_iops|_mib')
+            THEN trunc(try_cast(text AS DOUBLE))::VARCHAR::HUGEINT::VARCHAR
             ELSE text END AS value
 FROM items JOIN attribute_maps USING (instance, week)
 WHERE value IS NOT NULL

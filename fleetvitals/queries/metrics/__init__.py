@@ -58,8 +58,8 @@ def collected_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         store.replace("samples", newest)
         return store.read("samples").withColumn("format", F.lit(file_format))
 
-    archives = concurrently(spark, {file_format: partial(archive, file_format) for file_format in ("parquet", "csv")})
-    return archives["parquet"].union(archives["csv"]).groupBy("format", *RUN).agg(
+    archived = DataFrame.union(*concurrently(spark, partial(archive, "parquet"), partial(archive, "csv")))
+    return archived.groupBy("format", *RUN).agg(
         F.count("*").alias("row_count"),
         F.count(finite("value")).alias("valued"),
         F.count_if(F.coalesce("resource_id", F.lit("")) == "").alias("unlabelled"),

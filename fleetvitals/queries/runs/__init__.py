@@ -53,12 +53,10 @@ def report_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
     records, summaries = (rows.join(runs, RUN, "left_semi") for rows in (data.object_records(), data.summaries))
     concurrently(
         spark,
-        {
-            INVENTORY: lambda: reports.report_inventory(warehouse.inventory_report, data.full_profiles, runs),
-            METRICS: lambda: reports.report_metrics(warehouse.metric_report, data.monitoring, data.modes),
-            OBJECTS: lambda: reports.report_objects(warehouse.object_report, records, runs),
-            SLOWLOG: lambda: reports.report_slowlog(warehouse.slowlog_report, summaries, runs),
-        },
+        lambda: reports.report_inventory(warehouse.inventory_report, data.full_profiles, runs),
+        lambda: reports.report_metrics(warehouse.metric_report, data.monitoring, data.modes),
+        lambda: reports.report_objects(warehouse.object_report, records, runs),
+        lambda: reports.report_slowlog(warehouse.slowlog_report, summaries, runs),
     )
     findings = summary.all_findings(
         warehouse.inventory_report.read("advice"),
@@ -67,7 +65,8 @@ def report_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     evidence = _evidence(data, warehouse.metric_report.read("headlines"))
     reports.report_combined(warehouse.combined_report, evidence, findings, runs)
-    return pages.publish_pages(warehouse, f"{warehouse.root}/pages")
+    pages.publish_pages(warehouse.pages, warehouse, f"{warehouse.root}/pages")
+    return warehouse.pages.read("files")
 
 
 def _evidence(data: Inputs, monitored: DataFrame) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """The DuckDB statements that say, independently of the Spark code, what the queries return.
 
-A file may select from another by its name, and may use the shorthands below, as in ``trimmed{campo}``.
+A file may select from another by its name, and may use the shorthands below, as in ``trimmed{campo}``. A comment
+``-- In place of <table>: <file>`` makes all that it builds on read that file instead of an input table.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ def sql_files() -> dict[str, Path]:
 def expected_sql(name: str) -> str:
     """One statement over the input tables, with all that it builds on as common table expressions."""
     files = sql_files()
+    stand_ins = re.findall(r"^-- In place of (\w+): (\w+)$", files[name].read_text(encoding="utf-8"), re.MULTILINE)
+    files |= {table: files[stand_in] for table, stand_in in stand_ins}
     texts, needs, pending = {}, {}, [name]
     while pending:
         current = pending.pop()

@@ -181,7 +181,8 @@ class Load:
 
     def append_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Append to several tables side by side."""
-        return concurrently(self.store.spark, {name: partial(self.append, name, rows) for name, rows in tables.items()})
+        writes = (partial(self.append, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, concurrently(self.store.spark, *writes)))
 
     def overwrite(self, name: str, rows: DataFrame, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """Put ``rows`` in place of some partitions of a table, or of all of it."""

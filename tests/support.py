@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.sources.tables import SCHEMAS
 
@@ -52,20 +52,33 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_tree(root: Path, files: dict[str, str | bytes]) -> str:
+    """A real folder tree with these files."""
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """An input table; rows that name no run belong to instance 'db' and `WEEK`."""
+    return spark.createDataFrame(arrow_table(name, [{"instance": "db", "week": WEEK, **row} for row in rows]))
+
+
 def duck(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def records(result: DataFrame | pa.Table, *columns: str) -> list[dict]:
     """The rows in a stable order, with times in UTC whatever the zones of the session and the machine."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    table = table.select(columns or table.column_names)
-    table = table.cast(pa.schema([(field.name, _plain(field.type)) for field in table.schema]))
-    exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table[name].type))
-    return sorted(table.to_pylist(), key=lambda row: [_sortable(row[name]) for name in exact_first])
+    rows = result.toArrow() if isinstance(result, DataFrame) else result
+    rows = rows.select(columns or rows.column_names)
+    rows = rows.cast(pa.schema([(field.name, _plain(field.type)) for field in rows.schema]))
+    exact_first = sorted(rows.column_names, key=lambda name: pa.types.is_floating(rows[name].type))
+    return sorted(rows.to_pylist(), key=lambda row: [_sortable(row[name]) for name in exact_first])
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -74,8 +87,8 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, in any row order and up to floating-point noise."""
-    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    shapes = [[(field.name, str(_plain(field.type))) for field in table.schema] for table in (actual, expected)]
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    shapes = [[(field.name, str(_plain(field.type))) for field in rows.schema] for rows in (actual, expected)]
     assert shapes[0] == shapes[1], shapes
     for got, wanted in zip(records(actual), records(expected)):
         different = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
