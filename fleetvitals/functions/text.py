@@ -13,6 +13,8 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Matching only what has to change leaves most texts without a match, which is several times faster.
+_NOT_ONE_SPACE = r"(?U)\s(?:\s++|(?<! ))"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -34,7 +36,7 @@ def has_text(text: Column | str) -> Column:
 
 def collapsed(text: Column | str) -> Column:
     """The trimmed text with one space for each stretch of white space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(text, _NOT_ONE_SPACE, " "))
 
 
 def unix_newlines(text: Column | str) -> Column:

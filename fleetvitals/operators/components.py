@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetvitals.runtime import materialize
+from fleetvitals.runtime import join_lookup, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -31,13 +31,15 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its children over to its lowest parent."""
     above = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    raised = join_lookup(edges, above, ["parent"], "left")
+    return raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node keeps only its lowest parent, and hangs its other parents under that one."""
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(_lowest_parents(edges), "node").select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
+    joined = join_lookup(edges, _lowest_parents(edges), ["node"])
+    return joined.select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -16,7 +16,7 @@ from fleetvitals.operators.components import component_roots
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import descending_by, ranked
 from fleetvitals.operators.trends import week_before
-from fleetvitals.runtime import materialize
+from fleetvitals.runtime import join_lookup, materialize
 
 
 def deduplicated(deliveries: DataFrame) -> DataFrame:
@@ -116,8 +116,7 @@ def statements_at_peaks(deliveries: DataFrame, samples: DataFrame, reach_seconds
     peak = [*RUN, "peak_rank", "peak_ts", "cpu_pct"]
     # An execution meets at most five peaks, and the few that are near one are all that has to be deduplicated.
     near = (
-        deliveries.where(has_text("statement"))
-        .join(cpu_peaks, RUN)
+        join_lookup(deliveries.where(has_text("statement")), cpu_peaks, RUN)
         .where(F.abs(micros_between("peak_ts", "ts")) <= reach_seconds * 1e6)
         .dropDuplicates(["execution_id", "peak_rank"])
     )
@@ -134,12 +133,11 @@ def shared_client_groups(deliveries: DataFrame) -> DataFrame:
     visits = materialize(deliveries.select("instance", address.alias("src_ip")).distinct())
     # Linking each user of an address to the first of them connects them all, without forming their pairs.
     hubs = visits.groupBy("src_ip").agg(F.min("instance").alias("parent"), F.count("*").alias("users")).where("users > 1")
-    shared = visits.join(hubs, "src_ip")
-    edges = shared.select(F.col("instance").alias("node"), "parent").where(F.col("node") != F.col("parent"))
+    linked = join_lookup(visits, hubs, ["src_ip"], "left")
+    edges = linked.select(F.col("instance").alias("node"), "parent").where(F.col("node") != F.col("parent"))
     roots = component_roots(edges).toDF("instance", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    counts = visits.join(hubs, "src_ip", "left").groupBy("instance").agg(F.count("users").alias("shared_clients"))
+    counts = linked.groupBy("instance").agg(F.count("users").alias("shared_clients"))
     members = counts.join(roots, "instance", "left").withColumn("group_id", F.coalesce("group_id", "instance"))
-    return members.join(sizes, "group_id", "left").fillna(1, "group_size").select(
-        "instance", "group_id", "group_size", "shared_clients"
-    )
+    sized = join_lookup(members, sizes, ["group_id"], "left").fillna(1, "group_size")
+    return sized.select("instance", "group_id", "group_size", "shared_clients")

@@ -14,7 +14,7 @@ from fleetvitals.operators import series, skew
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from fleetvitals.operators.trends import week_before
-from fleetvitals.runtime import checkpoint, materialize
+from fleetvitals.runtime import checkpoint, join_lookup, materialize
 
 # Without a usable history, the odds of a high week are even at the threshold and grow e-fold per ten CPU points.
 _PRIOR_SLOPE = 0.1
@@ -42,31 +42,30 @@ def anomalies(samples: DataFrame, max_score: float = 5.189, min_training_points:
     The level is the median of the earlier weeks and the spread their median absolute deviation, which past incidents
     hardly move. The default ``max_score`` equals a modified z-score of 3.5.
     """
-    model = ["instance", "metric", "hour"]
+    hour, columns = ["instance", "hour"], {metric: metrics.MEASURED[metric] for metric in metrics.WORKLOAD}
     newest = materialize(samples.groupBy("instance").agg(F.max("week").alias("newest_week")))
-    hourly = series.points(samples, metrics.WORKLOAD).join(newest, "instance").withColumn("hour", times.utc_hour("ts"))
-    hourly = checkpoint(hourly)
-    history = hourly.where(F.col("week") < F.col("newest_week"))
-
-    levels = aggregate_with_percentiles(history, model, {"baseline": ("value", 0.5)}, F.count("*").alias("training_points"))
-    levels = materialize(levels.where(F.col("training_points") >= min_training_points))
-    deviation = F.col("value") - F.col("baseline")
-    models = aggregate_with_percentiles(
-        history.join(levels, model).withColumn("distance", F.abs(deviation)),
-        model,
-        {"spread": ("distance", 0.5)},
-        F.max("baseline").alias("baseline"),
-        F.max("training_points").alias("training_points"),
-        sizes=levels.withColumnRenamed("training_points", "group_rows"),
-    )
-    scored = (
-        hourly.where(F.col("week") == F.col("newest_week"))
-        .join(models.where(F.col("spread") > 0), model)
-        .withColumn("score", F.try_divide(deviation, F.col("spread")))
-    )
-    return scored.where(F.abs("score") > max_score).select(
-        *RUN, "metric", "ts", "value", "baseline", "spread", "training_points", "score"
+    readings = series.pivot(samples, metrics.WORKLOAD).withColumn("hour", times.utc_hour("ts"))
+    readings = checkpoint(join_lookup(readings, newest, ["instance"]))
+    history = readings.where(F.col("week") < F.col("newest_week"))
+    sizes = checkpoint(skew.group_sizes(history, hour))
+
+    medians = {f"{column}_baseline": (column, 0.5) for column in columns.values()}
+    counts = (F.count(column).alias(f"{column}_points") for column in columns.values())
+    levels = materialize(aggregate_with_percentiles(history, hour, medians, *counts, sizes=sizes))
+    distances = {column: F.abs(F.col(column) - F.col(f"{column}_baseline")) for column in columns.values()}
+    medians = {f"{column}_spread": (column, 0.5) for column in columns.values()}
+    deviations = join_lookup(history, levels, hour).withColumns(distances)
+    models = levels.join(aggregate_with_percentiles(deviations, hour, medians, sizes=sizes), hour)
+
+    modelled = join_lookup(readings.where(F.col("week") == F.col("newest_week")), models, hour)
+    by_metric = (
+        F.expr(f"struct('{metric}' AS metric, ts, {column} AS value, {column}_baseline AS baseline, "
+               f"{column}_spread AS spread, {column}_points AS training_points)")
+        for metric, column in columns.items()
     )
+    score = F.try_divide(F.col("value") - F.col("baseline"), F.col("spread"))
+    scored = modelled.select(*RUN, F.inline(F.array(*by_metric))).withColumn("score", score)
+    return scored.where((F.col("training_points") >= min_training_points) & (F.abs("score") > max_score))
 
 
 def cpu_pressure(samples: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -75,7 +74,7 @@ def cpu_pressure(samples: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
     A logistic regression learns from all earlier pairs of consecutive weeks how one week's p95 foretells the next.
     The newest week takes no part in the fit, so ``actual_high`` is an honest test of the prediction.
     """
-    sizes = skew.group_sizes(samples.where(F.col("metric") == metrics.CPU), RUN)
+    sizes = checkpoint(samples.groupBy(*RUN).agg(F.count_if(F.col("metric") == metrics.CPU).alias("group_rows")))
     levels = aggregate_with_percentiles(series.points(samples, [metrics.CPU]), RUN, {"p95": ("value", 0.95)}, sizes=sizes)
     pairs = levels.select(
         *RUN,
@@ -83,7 +82,7 @@ def cpu_pressure(samples: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
         (settled("p95") >= limits.cpu_p95).alias("actual_high"),
     )
     pairs = checkpoint(pairs.where(F.col("previous_cpu_p95").isNotNull()))
-    newest_week = F.lit(samples.agg(F.max("week")).first()[0])
+    newest_week = F.lit(sizes.agg(F.max("week")).first()[0])
     excess = F.col("previous_cpu_p95") - limits.cpu_p95
     log_odds = _fitted_log_odds(pairs.where(F.col("week") < newest_week), excess)
     return pairs.where(F.col("week") == newest_week).select(

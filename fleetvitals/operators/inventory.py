@@ -24,6 +24,7 @@ from fleetvitals.functions.numbers import spaced_number
 from fleetvitals.functions.text import collapsed, empty_to_null, first_match
 from fleetvitals.operators import skew
 from fleetvitals.operators.ranking import ranked
+from fleetvitals.runtime import join_lookup
 from fleetvitals.sources.configs import hint_has
 
 CLASSIFICATION = ["deployment_type", "engine_family", "minor_key", "major_key"]
@@ -149,12 +150,9 @@ def normalized_sheets(rows: DataFrame, settings: DataFrame) -> DataFrame:
     field = [*RUN, "field"]
     fields = collapse(rows)
     known = F.map_from_arrays(F.lit(list(LABELS.values())), F.array(*LABELS))
-    final = fields.join(settings.select(*RUN, known.alias("known")), RUN).select(
-        *field,
-        "section",
-        F.when(F.col("field").isin(*LABELS.values()), F.col("known")[F.col("field")]).otherwise(F.col("value")).alias("value"),
-    )
-    original = clean_rows(rows).select(*field, "row_no").join(final, field).withColumn("appended", F.lit(False))
+    value = F.when(F.col("field").isin(*LABELS.values()), F.col("known")[F.col("field")]).otherwise(F.col("value"))
+    final = join_lookup(fields, settings.select(*RUN, known.alias("known")), RUN).withColumn("value", value)
+    original = join_lookup(clean_rows(rows).select(*field, "row_no"), final.drop("known"), field)
 
     candidates = (
         F.struct(F.lit(row_no), F.lit(section), F.lit(label), F.col(column).alias("value"))
@@ -166,9 +164,8 @@ def normalized_sheets(rows: DataFrame, settings: DataFrame) -> DataFrame:
         .join(fields, field, "left_anti")
         .withColumn("appended", F.lit(True))
     )
-    numbered = ranked(
-        original.unionByName(appended), RUN, ["appended", "row_no"], name="list_no", sizes=skew.group_sizes(rows, RUN)
-    )
+    sheets = original.withColumn("appended", F.lit(False)).unionByName(appended)
+    numbered = ranked(sheets, RUN, ["appended", "row_no"], name="list_no", sizes=skew.group_sizes(rows, RUN))
     return numbered.select(*RUN, "list_no", "section", "field", "value", "appended")
 
 

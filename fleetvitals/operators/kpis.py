@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from fleetvitals.catalog.metrics import WIDE_COLUMNS
 from fleetvitals.operators import series
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import ranked
-from fleetvitals.runtime import materialize
+from fleetvitals.runtime import join_lookup, materialize
 
 
 class Kpi(NamedTuple):
@@ -68,7 +68,7 @@ def vitals(wide: DataFrame, monitored: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         *(F.expr(basics.format(name)) for name in KPIS),
-        sizes=monitored.withColumnRenamed("datapoints", "group_rows"),
+        sizes=monitored.select(*RUN, F.col("datapoints").alias("group_rows")),
     )
 
     def figures(name: str, kpi: Kpi) -> Column:
@@ -93,19 +93,26 @@ def kpi_table(run_vitals: DataFrame) -> DataFrame:
     return rows.where(F.col("figures").isNotNull()).select(*RUN, "metric", "unit", "figures.points", *statistics)
 
 
-def peaks(metric_points: DataFrame, direction: str = "max", count: int = 5) -> DataFrame:
+def peaks(points: DataFrame, directions: Sequence[str] = ("max",), count: int = 5) -> DataFrame:
     """The highest ('max') or lowest ('min') `series.points` of each run and metric; ties go to the earlier time."""
-    order = {"max": F.desc("value"), "min": F.asc("value")}[direction]
-    top = ranked(metric_points, [*RUN, "metric"], [order, "ts"], count)
-    return top.select(*RUN, "metric", F.lit(direction).alias("direction"), "rank", "ts", "value")
+    directed = points.withColumn("direction", F.explode(F.lit(list(directions))))
+    depth = F.when(F.col("direction") == "max", -F.col("value")).otherwise(F.col("value"))
+    keys = [*RUN, "metric", "direction"]
+    return ranked(directed, keys, [depth, "ts"], count).select(*keys, "rank", "ts", "value")
 
 
-def peak_snapshots(wide: DataFrame, count: int = 5) -> DataFrame:
-    """The other vital signs in `series.with_headroom` at the very times of each run's highest CPU and load peaks."""
+def all_peaks(samples: DataFrame, count: int = 5) -> DataFrame:
+    """The `peaks` of every metric, known or not, in both directions."""
+    unknown = series.points(samples.where(~F.col("metric").isin(*metrics.MEASURED)))
+    return peaks(_contenders(series.pivot(samples), count).unionByName(unknown), ("max", "min"), count)
+
+
+def peak_snapshots(readings: DataFrame, monitored: DataFrame, count: int = 5) -> DataFrame:
+    """The other vital signs at the very times of each run's highest CPU and load peaks."""
     cpu, load = WIDE_COLUMNS[metrics.CPU], WIDE_COLUMNS[metrics.LOAD]
-    events = wide.select("*", F.stack(F.lit(2), F.lit("cpu"), cpu, F.lit("load"), load).alias("event", "height"))
+    events = readings.select("*", F.stack(F.lit(2), F.lit("cpu"), cpu, F.lit("load"), load).alias("event", "height"))
     top = ranked(events.where(F.col("height").isNotNull()), [*RUN, "event"], [F.desc("height"), "ts"], count)
-    return top.select(
+    return series.with_headroom(top, monitored).select(
         *RUN,
         "event",
         "rank",
@@ -119,3 +126,26 @@ def peak_snapshots(wide: DataFrame, count: int = 5) -> DataFrame:
         "mem_free_pct",
         "storage_free_pct",
     )
+
+
+def _contenders(readings: DataFrame, count: int) -> DataFrame:
+    """The few points of each series that may be among its extremes, which spares sorting all the others.
+
+    A run's times are dealt into hands. If ``count`` hands hold a value of some height, nothing lower can be a peak.
+    """
+    columns = metrics.MEASURED.values()
+    hands = readings.groupBy(*RUN, F.pmod(F.xxhash64("ts"), F.lit(2 * count))).agg(
+        *(F.expr(f"{extreme}({column}) AS {extreme}_{column}") for extreme in ("min", "max") for column in columns)
+    )
+
+    def bounds(extreme: str) -> Column:
+        ordered = (F.sort_array(F.collect_list(f"{extreme}_{column}"), asc=extreme == "min") for column in columns)
+        return F.array(*(F.get(values, count - 1) for values in ordered))
+
+    limits = hands.groupBy(*RUN).agg(bounds("min").alias("lows"), bounds("max").alias("highs"))
+    bounded = join_lookup(readings, limits, RUN)
+    points = bounded.select(*RUN, "ts", "lows", "highs", F.posexplode(F.array(*columns)).alias("index", "value"))
+    value = F.col("value")
+    middling = (value > F.get("lows", "index")) & (value < F.get("highs", "index"))
+    contenders = points.where(value.isNotNull() & ~middling.eqNullSafe(True))
+    return contenders.select(*RUN, F.get(F.lit(list(metrics.MEASURED)), "index").alias("metric"), "ts", "value")

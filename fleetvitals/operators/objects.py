@@ -13,6 +13,7 @@ from fleetvitals.operators import skew
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import descending_by, ranked
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds
+from fleetvitals.runtime import join_lookup
 
 # The rule that judges each of these datasets.
 RULES = {"table_fragmentation": "fragmentation", "top_indexes_by_tables": "many_indexes"}
@@ -61,7 +62,7 @@ def numbered_cells(records: DataFrame) -> DataFrame:
     """One row per record of an unknown file and column, named col1 and so on up to the file's widest line."""
     file = [*RUN, "dataset"]
     widths = records.groupBy(*file).agg(F.max(F.size("cells")).alias("width"))
-    cells = records.join(widths, file).withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
+    cells = join_lookup(records, widths, file).withColumn("column_no", F.explode(F.sequence(F.lit(1), "width")))
     return cells.select(
         *file,
         "line_no",

@@ -1,9 +1,9 @@
 """Exact, linearly interpolated percentiles of groups of any size.
 
-Spark's ``percentile`` holds every distinct value of a group in one task's memory. For a hot group, a mergeable
-sketch first finds a narrow band of values that is certain to contain the two ranks being interpolated. Moving all
-values outside the band onto its edges changes neither of those ranks, so the percentile stays exact while only about
-the square root of the group's values remain distinct.
+A group that is known to be small is sorted in one task. For a hot group, a mergeable sketch first finds a narrow band
+of values that is certain to contain the two ranks being interpolated. Moving all values outside the band onto its edges
+changes neither of those ranks, so the percentile stays exact, while the tally of distinct values that Spark's
+``percentile`` keeps shrinks to about the square root of the group's size.
 """
 
 from __future__ import annotations
@@ -15,47 +15,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.operators import skew
-from fleetvitals.runtime import materialize
+
+Percentiles = Mapping[str, tuple[str, float]]
 
 _MIN_ACCURACY = 1000
 
 
 def aggregate_with_percentiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    percentiles: Mapping[str, tuple[str, float]],
-    *others: Column,
-    sizes: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *others: Column, sizes: DataFrame | None = None
 ) -> DataFrame:
-    """Group by ``keys`` and compute ``percentiles``, given as ``{result: (column, fraction)}``, and ``others``.
+    """Group by ``keys`` and compute ``others`` and ``percentiles``, given as ``{result: (column, fraction)}``.
 
     ``sizes`` may give an upper bound on each group's rows (see `skew.group_sizes`) where that is cheaper to get than
     counting ``rows``.
     """
-    values = {name: F.col(column) for name, (column, _) in percentiles.items()}
     hot = skew.hot_groups(skew.group_sizes(rows, keys) if sizes is None else sizes, keys)
-    if hot:
-        rows = skew.with_group(rows, keys)
-        rows = rows.join(_bands(rows, hot, percentiles), "group", "left")
-        values = {name: _clamped(value, F.col(f"{name}_band")) for name, value in values.items()}
-    exact = (F.percentile(values[name], fraction).alias(name) for name, (_, fraction) in percentiles.items())
-    return rows.groupBy(*keys).agg(*others, *exact)
+    if not hot:
+        return _by_sorting(rows, keys, percentiles, others)
+    ordinary_rows, hot_rows = hot.split(rows)
+    return _by_sorting(ordinary_rows, keys, percentiles, others).union(_by_bands(hot_rows, hot, percentiles, others))
+
+
+def _by_sorting(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, others: Sequence[Column]) -> DataFrame:
+    ordered = (F.sort_array(F.collect_list(column)).alias(name) for name, (column, _) in percentiles.items())
+    # Lists do not shrink in a partial aggregation, so it is cheaper to shuffle the plain rows.
+    groups = rows.repartition(*keys).groupBy(*keys).agg(*others, *ordered)
+    return groups.withColumns({name: _interpolated(name, fraction) for name, (_, fraction) in percentiles.items()})
+
 
+def _interpolated(ordered: str, fraction: float) -> Column:
+    position = f"({fraction}D * (size({ordered}) - 1))"
+    lower, upper = (f"get({ordered}, int({nearest}{position}))" for nearest in ("floor", "ceil"))
+    return F.expr(f"{lower} + ({upper} - {lower}) * ({position} % 1)")
 
-def _bands(rows: DataFrame, hot: skew.HotGroups, percentiles: Mapping[str, tuple[str, float]]) -> DataFrame:
-    limit = skew.group_limit(rows.sparkSession)
+
+def _by_bands(rows: DataFrame, hot: skew.HotGroups, percentiles: Percentiles, others: Sequence[Column]) -> DataFrame:
     accuracy = max(_MIN_ACCURACY, math.isqrt(hot.largest))
+    fewest_values = max(skew.group_limit(rows.sparkSession), math.isqrt(hot.largest))
     # Twice the sketch's guaranteed rank error, and three ranks for rounding in the smallest group that gets a band.
-    fewest_values = max(limit, math.isqrt(hot.largest))
     margin = 2 / accuracy + 3 / fewest_values
 
-    def band(column: str, fraction: float) -> Column:
+    bands, exact = [], []
+    for name, (column, fraction) in percentiles.items():
         edges = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
-        return F.when(F.count(column) >= fewest_values, F.percentile_approx(column, edges, accuracy))
-
-    bands = (band(column, fraction).alias(f"{name}_band") for name, (column, fraction) in percentiles.items())
-    return materialize(rows.join(hot.table, "group", "left_semi").groupBy("group").agg(*bands))
-
+        bands.append(F.when(F.count(column) >= fewest_values, F.percentile_approx(column, edges, accuracy)).alias(name))
+        value, low, high = F.col(column), F.col(name)[0], F.col(name)[1]
+        clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
+        exact.append(F.percentile(clamped, fraction).alias(name))
 
-def _clamped(value: Column, band: Column) -> Column:
-    return F.when(value < band[0], band[0]).when(value > band[1], band[1]).otherwise(value)
+    banded = hot.join(rows, "inner", skew.with_group(rows, hot.keys).groupBy("group").agg(*bands))
+    return banded.groupBy(*hot.keys).agg(*others, *exact)

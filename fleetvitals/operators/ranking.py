@@ -32,10 +32,8 @@ def ranked(
 
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     if hot:
-        rows = skew.with_group(rows, keys)
-        ordinary = rows.join(hot.table, "group", "left_anti").withColumn(name, position)
-        split = _ranked_by_ranges(rows.join(hot.table, "group", "left_semi"), order, name)
-        numbered = ordinary.unionByName(split).drop("group")
+        ordinary_rows, hot_rows = hot.split(rows)
+        numbered = ordinary_rows.withColumn(name, position).union(_ranked_by_ranges(hot_rows, keys, order, name))
     else:
         numbered = rows.withColumn(name, position)
     return numbered if limit is None else numbered.where(F.col(name) <= limit)
@@ -46,14 +44,11 @@ def descending_by(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *(F.asc_nulls_last(column) for column in tie_breakers)]
 
 
-def _ranked_by_ranges(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def _ranked_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort across many tasks, then shift each task's own numbering by the group's rows in the tasks before it."""
     # The checkpoint pins the sampled ranges, which both the counts and the rows below depend on.
-    pinned = checkpoint(
-        rows.orderBy("group", *order).withColumns(
-            {"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
-        )
-    )
+    ordered = skew.with_group(rows.orderBy(*keys, *order), keys)
+    pinned = checkpoint(ordered.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
     pieces = pinned.groupBy("group", "piece").agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
     last_position = F.sum("length").over(Window.partitionBy("group").orderBy("piece"))
     shifts = materialize(pieces.select("group", "piece", (last_position - F.col("last_serial")).alias("shift")))

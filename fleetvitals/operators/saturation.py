@@ -76,7 +76,7 @@ def episodes(samples: DataFrame, min_load: float = 1, max_gap_seconds: int = 360
 
 def load_correlations(samples: DataFrame) -> DataFrame:
     """Pearson's coefficient between load and each suspect metric, per run, over the times that have both."""
-    readings = series.Series.from_samples(samples.where(F.col("metric").isin(metrics.LOAD, *_LOAD_SUSPECTS))).readings
+    readings = series.pivot(samples, (metrics.LOAD, *_LOAD_SUSPECTS))
     suspects = F.array(*(metrics.MEASURED[metric] for metric in _LOAD_SUSPECTS))
     pairs = readings.select(*RUN, F.col(metrics.MEASURED[metrics.LOAD]).alias("load"), F.posexplode(suspects).alias("suspect", "value"))
     varies = (F.min("load") < F.max("load")) & (F.min("value") < F.max("value"))
@@ -103,7 +103,6 @@ def triage(vitals: DataFrame, summaries: DataFrame, records: DataFrame, limits:
         F.col(f"{metrics.LOAD}.p95").alias("load_p95"),
     )
     cases = materialize(diagnosed.where(F.col("diagnosis").isNotNull()))
-    summaries, records = (rows.join(cases, RUN, "left_semi") for rows in (summaries, records))
 
     leads = (
         slowlog.costliest(summaries, "top_sql_total_time", 1).selectExpr(*RUN, "statement AS top_statement", "total_query_time_s"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,7 @@ from fleetvitals.catalog.metrics import (
     WRITE_IOPS,
 )
 from fleetvitals.functions.numbers import is_finite
+from fleetvitals.runtime import join_lookup
 
 MEMORY_HEADROOM = ["mem_free_gib", "mem_free_pct"]
 STORAGE_HEADROOM = ["storage_free_gib", "storage_used_gib", "storage_free_pct", "storage_used_pct"]
@@ -37,12 +38,11 @@ class Series:
     reported: DataFrame
 
     @classmethod
-    def from_samples(cls, samples: DataFrame) -> Series:
-        """Average the long samples per time, across resources, statistics and repeats."""
-        means = (_mean_of(metric).alias(column) for metric, column in MEASURED.items())
-        readings = valued(samples, MEASURED).groupBy(*RUN, "ts").agg(*means)
+    def from_samples(cls, samples: DataFrame, counts: DataFrame | None = None) -> Series:
+        """Pivot long samples. Their `datapoint_counts` may be passed in where they are at hand."""
+        counts = datapoint_counts(samples) if counts is None else counts
         total = F.zeroifnull("read_iops") + F.zeroifnull("write_iops")
-        return cls(readings.withColumn("total_iops", total), reported_metrics(datapoint_counts(samples)))
+        return cls(pivot(samples).withColumn("total_iops", total), reported_metrics(counts))
 
     @classmethod
     def from_sheets(cls, rows: DataFrame, sheets: DataFrame) -> Series:
@@ -57,12 +57,12 @@ class Series:
         """Blank ``total_iops`` in rows taken from the readings of runs that lack it."""
         lacking = self.reported.where(~has_metric(TOTAL_IOPS)).select(*RUN, F.lit(True).alias("lacks_total"))
         total = F.when(F.col("lacks_total").isNull(), F.col("total_iops"))
-        return rows.join(lacking, RUN, "left").withColumn("total_iops", total).select(*rows.columns)
+        return join_lookup(rows, lacking, RUN, "left").withColumn("total_iops", total).select(*rows.columns)
 
     def filled_from(self, other: Series) -> Series:
         """These runs, and those of ``other`` that are not among them."""
         return Series(
-            self.readings.unionByName(other.readings.join(self.reported, RUN, "left_anti")),
+            self.readings.unionByName(join_lookup(other.readings, self.reported, RUN, "left_anti")),
             self.reported.unionByName(other.reported.join(self.reported, RUN, "left_anti")),
         )
 
@@ -78,6 +78,15 @@ def points(samples: DataFrame, metrics: Iterable[str] | None = None, keys: Seque
     return valued(samples, metrics).groupBy(*keys, "metric", "ts").agg(F.avg("value").alias("value"))
 
 
+def pivot(samples: DataFrame, metrics: Collection[str] = MEASURED) -> DataFrame:
+    """The `points` of known metrics side by side, in one row per run and time at which any of them has one.
+
+    The metrics of a time are combined before the shuffle, so this moves far fewer rows than `points` does.
+    """
+    means = (_mean_of(metric).alias(MEASURED[metric]) for metric in metrics)
+    return valued(samples, metrics).groupBy(*RUN, "ts").agg(*means)
+
+
 def datapoint_counts(samples: DataFrame) -> DataFrame:
     """The rows per run and metric, with or without a value."""
     return samples.groupBy(*RUN, "metric").agg(F.count("*").alias("datapoints"))
@@ -105,7 +114,7 @@ def derived_total_iops(samples: DataFrame) -> DataFrame:
     )
     total = F.zeroifnull(_mean_of(READ_IOPS)) + F.zeroifnull(_mean_of(WRITE_IOPS))
     totals = iops.fillna("", "resource_id").groupBy(*RUN, "resource_id", "ts").agg(total.alias("value"))
-    return totals.join(both.where("has_both"), RUN, "left_semi").select(
+    return join_lookup(totals, both.where("has_both"), RUN, "left_semi").select(
         *RUN,
         "resource_id",
         "ts",
@@ -137,13 +146,13 @@ def has_storage_headroom() -> Column:
 
 def memory_headroom(samples: DataFrame, modes: DataFrame) -> DataFrame:
     """Free memory over time, for the runs in `inventory.engine_modes` whose RAM is known."""
-    free = points(samples, [FREE_MEMORY]).join(modes.where(has_memory_headroom()), RUN)
+    free = join_lookup(points(samples, [FREE_MEMORY]), modes.where(has_memory_headroom()), RUN)
     return free.withColumns(_memory_headroom(F.col("value"))).select(*RUN, "ts", "ram_gib", *MEMORY_HEADROOM)
 
 
 def storage_headroom(samples: DataFrame, modes: DataFrame) -> DataFrame:
     """Free and used storage over time, for the runs in `inventory.engine_modes` whose allocation is known."""
-    free = points(samples, [FREE_STORAGE]).join(modes.where(has_storage_headroom()), RUN)
+    free = join_lookup(points(samples, [FREE_STORAGE]), modes.where(has_storage_headroom()), RUN)
     return free.withColumns(_storage_headroom(F.col("value"))).select(*RUN, "ts", *STORAGE_HEADROOM)
 
 
@@ -154,7 +163,7 @@ def with_headroom(readings: DataFrame, monitored: DataFrame) -> DataFrame:
         **_memory_headroom(F.when(has_memory_headroom(), F.col(MEASURED[FREE_MEMORY]))),
         **_storage_headroom(F.when(has_storage_headroom(), F.col(MEASURED[FREE_STORAGE]))),
     }
-    return readings.join(monitored, RUN).withColumns(derived).select(*readings.columns, *MEMORY_HEADROOM, *STORAGE_HEADROOM)
+    return join_lookup(readings, monitored, RUN).withColumns(derived).select(*dict.fromkeys([*readings.columns, *derived]))
 
 
 def _mean_of(metric: str) -> Column:

@@ -13,18 +13,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.runtime import checkpoint, materialize
+from fleetvitals.runtime import checkpoint, join_lookup
 
 GROUP_LIMIT_SETTING = "spark.fleetvitals.maxGroupRows"
-_DEFAULT_GROUP_LIMIT = 200_000
+
+# Enough for a week of all metrics by the minute from two servers.
+_DEFAULT_GROUP_LIMIT = 250_000
+_PAYLOAD_BYTES_PER_GROUP = 1024
 
 
 @dataclass(frozen=True)
 class HotGroups:
     """``table`` holds the ``group`` (see `with_group`) and ``group_rows`` of each; ``largest`` is the most rows."""
 
+    keys: Sequence[str]
     table: DataFrame
     largest: int
+    size_bytes: int
+
+    def join(self, rows: DataFrame, how: str, per_group: DataFrame | None = None) -> DataFrame:
+        """Join rows to `table`, or to a few figures ``per_group``; by broadcast if the measured size allows it."""
+        lookup = self.table if per_group is None else per_group
+        if self.size_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+            lookup = F.broadcast(lookup)
+        return join_lookup(with_group(rows, self.keys), lookup, ["group"], how).drop("group")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups, and those of the hot ones."""
+        return self.join(rows, "left_anti"), self.join(rows, "left_semi")
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -47,4 +63,5 @@ def hot_groups(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     hot = checkpoint(with_group(oversize, keys).select("group", "group_rows"))
     if hot.isEmpty():
         return None
-    return HotGroups(materialize(hot), hot.agg(F.max("group_rows")).first()[0])
+    group_bytes = F.octet_length(F.col("group").cast("string")) + _PAYLOAD_BYTES_PER_GROUP
+    return HotGroups(keys, hot, *hot.agg(F.max("group_rows"), F.sum(group_bytes)).first())

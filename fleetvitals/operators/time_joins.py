@@ -1,21 +1,23 @@
 """Joins by closeness in time that never form the pairs of probes and samples.
 
-Time is cut into slots twice as long as the reach. A probe goes to the one slot boundary within its reach, and a
-sample to the boundaries on both sides of it, so they meet whenever they are close enough. Each slot is then sorted and
-scanned once in either direction. Where a burst crowds a slot, its probes are dealt out to several lanes, each of which
-gets a copy of the slot's samples.
+Time is cut into slots such that a probe lies in one slot together with all samples within its reach. Each slot is then
+sorted and scanned. Where a burst crowds a slot, its probes are dealt out to several lanes, each of which gets a copy of
+the slot's samples.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import micros_between
 from fleetvitals.operators import skew
 
+# With slots this many times as long as the reach, a quarter of the samples is needed in two of them.
+_REACHES_PER_SLOT = 8
+
 
 def nearest(probes: DataFrame, samples: DataFrame, keys: Sequence[str], reach_seconds: float) -> DataFrame:
     """Give each probe, as struct ``match``, the sample with the same keys whose ``ts`` is nearest to its own.
@@ -23,13 +25,22 @@ def nearest(probes: DataFrame, samples: DataFrame, keys: Sequence[str], reach_se
     A tie goes to the earlier sample, and probes with no sample within the reach, inclusive, are dropped.
     Samples must be unique by keys and ``ts``.
     """
-    reach = round(reach_seconds * 1e6)
-    sample = F.struct(*(column for column in samples.columns if column not in keys))
-    marks = _on_both_boundaries(samples, reach).select(*keys, "slot", F.unix_micros("ts").alias("at"), sample.alias("mark"))
-    scanned = _scan(probes, marks, keys, reach, lambda _: F.last("mark", ignorenulls=True))
-    behind, ahead = micros_between("behind.ts", "ts"), micros_between("ts", "ahead.ts")
-    match = F.when(behind <= F.least(ahead, F.lit(reach)), F.col("behind")).when(ahead <= reach, F.col("ahead"))
-    return scanned.select(*probes.columns, match.alias("match")).where(F.col("match").isNotNull())
+    at, reach = F.unix_micros("ts"), round(reach_seconds * 1e6)
+    length = _REACHES_PER_SLOT * reach + 1
+    marks = samples.select(
+        *keys,
+        F.explode(F.array_distinct(F.array(_floor(at - reach, length), _floor(at + reach, length)))).alias("slot"),
+        at.alias("at"),
+        F.struct(*samples.drop(*keys).columns).alias("mark"),
+    )
+    rows, lane = _interleaved(probes.withColumn("slot", _floor(at, length)), marks, keys)
+    in_time = lane.orderBy("at", "is_probe")
+    scanned = rows.withColumns(
+        {"before": F.expr("lag(mark) IGNORE NULLS").over(in_time), "after": F.expr("lead(mark) IGNORE NULLS").over(in_time)}
+    )
+    behind, ahead = micros_between("before.ts", "ts"), micros_between("ts", "after.ts")
+    match = F.when(behind <= F.least(ahead, F.lit(reach)), F.col("before")).when(ahead <= reach, F.col("after"))
+    return _matched(scanned.withColumn("match", match), probes)
 
 
 def greatest_nearby(
@@ -38,51 +49,45 @@ def greatest_nearby(
     """Give each probe, as ``match``, the greatest ``value`` of the samples with the same keys within its reach.
 
     Probes without such a sample are dropped.
-    """
-    reach = round(reach_seconds * 1e6)
-    # A sample after the boundary counts for all probes from some time on; one before it, for all up to some time.
-    after = F.unix_micros("ts") >= F.col("slot")
-    at = F.unix_micros("ts") + F.when(after, -reach).otherwise(reach)
-    marks = _on_both_boundaries(samples, reach).select(*keys, "slot", at.alias("at"), after.alias("after"), value.alias("mark"))
-    scanned = _scan(probes, marks, keys, reach, lambda forward: F.max(F.when(F.col("after") == forward, F.col("mark"))))
-    return scanned.select(*probes.columns, F.greatest("behind", "ahead").alias("match")).where(F.col("match").isNotNull())
-
-
-def _slot_length(reach: int) -> int:
-    """As many microseconds as a probe can reach, so that exactly one boundary is among them."""
-    return 2 * reach + 1
-
-
-def _boundary_up_to(micros: Column, reach: int) -> Column:
-    return micros - F.pmod(micros, F.lit(_slot_length(reach)))
-
 
-def _on_both_boundaries(samples: DataFrame, reach: int) -> DataFrame:
-    before = _boundary_up_to(F.unix_micros("ts"), reach)
-    return samples.withColumn("slot", F.explode(F.array(before, before + _slot_length(reach))))
+    Boundaries are set so that each probe reaches exactly one, which is its slot. A sample after that boundary counts
+    for all probes from some time on, and a sample before it for all up to some time. So the sliding maximum is the
+    greater of two running maxima, one forward and one backward.
+    """
+    at, reach = F.unix_micros("ts"), round(reach_seconds * 1e6)
+    length, follows = 2 * reach + 1, at >= F.col("slot")
+    marks = samples.withColumn("slot", F.explode(F.array(_floor(at, length), _floor(at, length) + length))).select(
+        *keys,
+        "slot",
+        F.when(follows, at - reach).otherwise(at + reach).alias("at"),
+        F.when(follows, value).alias("from_here"),
+        F.when(~follows, value).alias("up_to_here"),
+    )
+    rows, lane = _interleaved(probes.withColumn("slot", _floor(at + reach, length)), marks, keys)
+    so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    forward = F.max("from_here").over(so_far.orderBy("at", "is_probe"))
+    backward = F.max("up_to_here").over(so_far.orderBy(F.desc("at"), "is_probe"))
+    return _matched(rows.withColumn("match", F.greatest(forward, backward)), probes)
+
+
+def _floor(micros: Column, length: int) -> Column:
+    return micros - F.pmod(micros, F.lit(length))
+
+
+def _interleaved(probes: DataFrame, marks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
+    """Probes and marks in one table, and the window of a lane of a slot."""
+    partition = [*keys, "slot"]
+    placed = probes.withColumns({"at": F.unix_micros("ts"), "is_probe": F.lit(True)})
+    rows = placed.unionByName(marks.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
+    crowded = skew.hot_groups(skew.group_sizes(probes, partition), partition)
+    if not crowded:
+        return rows, Window.partitionBy(*partition)
 
+    lanes = F.coalesce(F.ceil(F.col("group_rows") / skew.group_limit(probes.sparkSession)), F.lit(1))
+    own_lane = F.array(F.pmod(F.xxhash64(*probes.columns), lanes))
+    lane = F.explode(F.when(F.col("is_probe"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1)))
+    return crowded.join(rows, "left").withColumn("lane", lane), Window.partitionBy(*partition, "lane")
 
-def _scan(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], reach: int, seen: Callable[[bool], Column]
-) -> DataFrame:
-    """The probes with what ``seen(forward)`` aggregates from the marks ``behind`` and ``ahead`` of them."""
-    at = F.unix_micros("ts")
-    placed = probes.withColumns({"slot": _boundary_up_to(at + reach, reach), "at": at, "is_probe": F.lit(True)})
-    rows = placed.unionByName(marks.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
-    partition = [*keys, "slot"]
 
-    crowded = skew.hot_groups(skew.group_sizes(placed, partition), partition)
-    if crowded:
-        lanes = F.coalesce(F.ceil(F.col("group_rows") / skew.group_limit(probes.sparkSession)), F.lit(1))
-        own_lane = F.array(F.pmod(F.xxhash64(*probes.columns), lanes))
-        lane = F.explode(F.when(F.col("is_probe"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1)))
-        rows = skew.with_group(rows, partition).join(crowded.table, "group", "left").withColumn("lane", lane)
-        partition.append("lane")
-
-    so_far = Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns(
-        {
-            "behind": seen(True).over(so_far.orderBy("at", "is_probe")),
-            "ahead": seen(False).over(so_far.orderBy(F.desc("at"), "is_probe")),
-        }
-    ).where("is_probe")
+def _matched(scanned: DataFrame, probes: DataFrame) -> DataFrame:
+    return scanned.where(F.col("is_probe") & F.col("match").isNotNull()).select(*probes.columns, "match")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import RUN, WARNING
 from fleetvitals.operators import objects
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, fired_rules
+from fleetvitals.runtime import join_lookup
 
 
 def weekly(*keys: str) -> WindowSpec:
@@ -94,5 +95,5 @@ def persistently_unused_indexes(records: DataFrame, min_weeks: int = 2) -> DataF
         .groupBy("instance", *names)
         .agg(F.count("*").alias("weeks_seen"), F.max("week").alias("last_week"), F.max_by("size", "week").alias("approx_index_mb"))
     )
-    always = indexes.join(observed.where(F.col("weeks_seen") >= min_weeks), ["instance", "weeks_seen"], "left_semi")
-    return always.select(*indexes.columns)
+    always = join_lookup(indexes, observed, ["instance", "weeks_seen"], "left_semi")
+    return always.where(F.col("weeks_seen") >= min_weeks).select(*indexes.columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import RUN, metrics
 from fleetvitals.operators import series, skew
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
-from fleetvitals.runtime import checkpoint, concurrently
+from fleetvitals.runtime import checkpoint, concurrently, join_lookup
 
 # The features: the p95 of each of these metrics.
 _FEATURES = dict(zip(("cpu_p95", "load_p95", "connections_p95", "read_latency_p95", "write_latency_p95"), metrics.WORKLOAD))
@@ -27,8 +26,10 @@ def clusters(samples: DataFrame, count: int = 4, starts: int = 8) -> DataFrame:
     centre on an outlier.
     """
     features = checkpoint(_features(samples))
+    # Seeds pick rows by their place and sums depend on their order, so the layout must follow from the rows alone.
+    tasks = features.count() // _RUNS_PER_TASK + 1
+    features = checkpoint(features.repartition(tasks, *RUN).sortWithinPartitions(*RUN))
     figures = features.agg(
-        F.count("*").alias("runs"),
         F.array(*(F.avg(name) for name in _FEATURES)).alias("means"),
         F.array(*(F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in _FEATURES)).alias("spreads"),
     ).first()
@@ -39,39 +40,32 @@ def clusters(samples: DataFrame, count: int = 4, starts: int = 8) -> DataFrame:
     placed = features.withColumn("position", F.array(*scores))
 
     distinct = [row.position for row in placed.select("position").distinct().take(count + 1)]
-    centres = _fitted_centres(placed, figures.runs, count, starts) if len(distinct) > count else distinct
+    centres = _fitted_centres(placed, count, starts) if len(distinct) > count else distinct
     distances = F.array(*(_distance(F.lit(centre)) for centre in sorted(centres))).cast("array<double>")
     assigned = placed.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
     centre = F.array(*(F.avg(F.col("position")[axis]) for axis in range(len(_FEATURES))))
-    return assigned.join(assigned.groupBy("cluster").agg(centre.alias("centre")), "cluster").select(
+    return join_lookup(assigned, assigned.groupBy("cluster").agg(centre.alias("centre")), ["cluster"]).select(
         *RUN, "cpu_p95", "load_p95", "cluster", _distance(F.col("centre")).alias("distance")
     )
 
 
 def _features(samples: DataFrame) -> DataFrame:
-    used = samples.where(F.col("metric").isin(*metrics.WORKLOAD))
     levels = {name: (metrics.MEASURED[metric], 0.95) for name, metric in _FEATURES.items()}
-    readings = series.Series.from_samples(used).readings
-    return aggregate_with_percentiles(readings, RUN, levels, sizes=skew.group_sizes(used, RUN)).dropna()
-
-
-def _fitted_centres(placed: DataFrame, runs: int, count: int, starts: int) -> list[list[float]]:
-    # A seed picks rows by their place, so the layout must depend on the rows alone for the result to repeat.
-    laid_out = placed.repartition(runs // _RUNS_PER_TASK + 1, *RUN).sortWithinPartitions(*RUN)
-    vectors = checkpoint(laid_out.select(array_to_vector(F.col("position")).alias("features")))
-
-    def fit(seed: int) -> tuple[float, list[list[float]]] | None:
-        model = KMeans(k=count, seed=seed, initSteps=3).fit(vectors)
-        summary = model.summary
-        if sum(size > 0 for size in summary.clusterSizes) < count:
-            return None
-        return summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
-
-    for first_seed in itertools.count(0, starts):
-        seeds = range(first_seed, first_seed + starts)
-        fits = concurrently(placed.sparkSession, *(partial(fit, seed) for seed in seeds))
-        if any(fits):
-            return min(filter(None, fits))[1]
+    readings = series.pivot(samples, metrics.WORKLOAD)
+    return aggregate_with_percentiles(readings, RUN, levels, sizes=skew.group_sizes(samples, RUN)).dropna()
+
+
+def _fitted_centres(placed: DataFrame, count: int, starts: int) -> list[list[float]]:
+    vectors = placed.select(array_to_vector(F.col("position")).alias("features"))
+
+    def fit(seed: int) -> tuple[int, float, list[list[float]]]:
+        # One seeding step per centre finds enough of them even where a single outlier dwarfs all other distances.
+        model = KMeans(k=count, seed=seed, initSteps=count).fit(vectors)
+        unused = count - sum(size > 0 for size in model.summary.clusterSizes)
+        return unused, model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
+
+    *_, centres = min(concurrently(placed.sparkSession, *(partial(fit, seed) for seed in range(starts))))
+    return centres
 
 
 def _distance(centre: Column) -> Column:

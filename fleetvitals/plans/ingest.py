@@ -78,7 +78,7 @@ def ingest_metrics(
         )
         counts = files.groupBy(*RUN, "metric").agg(F.sum("datapoints").alias("datapoints"))
         load.append_all(
-            wide=series.Series.from_samples(samples).wide(),
+            wide=series.Series.from_samples(samples, counts).wide(),
             manifest=files,
             rejected=_rejected(files.withColumn("status", status)),
             deliveries=deliveries.withColumn("no_datapoints", F.col("datapoints") == 0),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import inventory, kpis, lifecycle, series, slowlog
 from fleetvitals.plans.warehouse import Warehouse
-from fleetvitals.runtime import work_folder
+from fleetvitals.runtime import across_cores, work_folder
 from fleetvitals.sources import calendars, configs, object_files, tables
 from fleetvitals.sources.landing import LandingTable
 
@@ -40,9 +40,7 @@ class Inputs:
 
     @cached_property
     def landing(self) -> LandingTable:
-        files, cores = self.table("input_files"), self.spark.sparkContext.defaultParallelism
-        # Text compresses so well that a table of a few splits can still be much work to parse.
-        return LandingTable(files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files)
+        return LandingTable(across_cores(self.table("input_files"), "path"))
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -83,13 +81,9 @@ class Inputs:
     def monitored(self) -> DataFrame:
         return kpis.monitored_runs(self.monitoring.reported, self.modes)
 
-    @cached_property
-    def wide(self) -> DataFrame:
-        return series.with_headroom(self.monitoring.readings, self.monitored)
-
     @cached_property
     def vitals(self) -> DataFrame:
-        return kpis.vitals(self.wide, self.monitored)
+        return kpis.vitals(series.with_headroom(self.monitoring.readings, self.monitored), self.monitored)
 
     @cached_property
     def summaries(self) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import METRICS, RUN
 from fleetvitals.functions.numbers import finite
+from fleetvitals.functions.times import utc_day
 from fleetvitals.operators import coverage, inventory, kpis, rules, series
 from fleetvitals.plans import history, ingest, reports
 from fleetvitals.queries.inputs import Inputs
-from fleetvitals.runtime import concurrently, work_folder
+from fleetvitals.runtime import across_cores, concurrently, work_folder
 from fleetvitals.sources import metric_exports
 from fleetvitals.sources.landing import runs_of
 from fleetvitals.sources.store import RunStore
@@ -54,8 +55,8 @@ def collected_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def archive(file_format: str) -> DataFrame:
         store = RunStore(spark, work_folder(spark, "archive"), {"samples": SCHEMAS["metric_samples"]}, file_format)
-        store.replace("samples", samples)
-        store.replace("samples", newest)
+        for rows in (samples, newest):
+            store.replace("samples", across_cores(rows, *RUN, utc_day("ts")) if file_format == "csv" else rows)
         return store.read("samples").withColumn("format", F.lit(file_format))
 
     archived = DataFrame.union(*concurrently(spark, partial(archive, "parquet"), partial(archive, "csv")))
@@ -132,13 +133,13 @@ def metric_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest and the five lowest points of every metric of every run."""
-    points = series.points(Inputs(spark, data_dir).table("metric_samples"))
-    return kpis.peaks(points, "max").union(kpis.peaks(points, "min"))
+    return kpis.all_peaks(Inputs(spark, data_dir).table("metric_samples"))
 
 
 def peak_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vital signs at each run's five highest CPU and load peaks."""
-    return kpis.peak_snapshots(Inputs(spark, data_dir).wide)
+    data = Inputs(spark, data_dir)
+    return kpis.peak_snapshots(data.monitoring.readings, data.monitored)
 
 
 def metric_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.operators import lifecycle, objects, rules, summary
 from fleetvitals.plans import assessment, ingest, pages, reports
 from fleetvitals.queries.inputs import Inputs
-from fleetvitals.runtime import concurrently
+from fleetvitals.runtime import concurrently, join_lookup
 from fleetvitals.sources.landing import LandingTable
 
 
@@ -50,7 +50,7 @@ def report_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five reports of every accepted run, publish them as HTML pages, and list the files."""
     data = Inputs(spark, data_dir)
     warehouse, runs = data.warehouse, data.runs
-    records, summaries = (rows.join(runs, RUN, "left_semi") for rows in (data.object_records(), data.summaries))
+    records, summaries = (join_lookup(rows, runs, RUN, "left_semi") for rows in (data.object_records(), data.summaries))
     concurrently(
         spark,
         lambda: reports.report_inventory(warehouse.inventory_report, data.full_profiles, runs),

@@ -1,10 +1,10 @@
-"""Intermediate results that survive the loss of an executor, and concurrent Spark actions."""
+"""Helpers that shape how a plan runs, and intermediate results that survive the loss of an executor."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -67,6 +67,24 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have a large share, to a table with a few rows per key.
+
+    Spark broadcasts the lookup if it is small. Otherwise adaptive execution splits the hot key, but only if both sides
+    come straight from a shuffle and nothing after the join relies on its partitioning. Adding a hash to the keys
+    ensures both, also where the lookup was just aggregated by them or the result is about to be.
+    """
+    hashed = F.xxhash64(*keys)
+    joined = rows.withColumn("key_hash", hashed).join(lookup.withColumn("key_hash", hashed), ["key_hash", *keys], how)
+    return joined.drop("key_hash")
+
+
+def across_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of work that is heavy for its size in bytes."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side; wait for all of them, then raise the first failure, if any."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

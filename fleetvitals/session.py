@@ -10,11 +10,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot run in a join even where that costs the following aggregation a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Monitoring data compresses so well in a shuffle that a partition of this size is already millions of rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Sketches and percentiles otherwise start sorting their input as soon as a task has met 128 groups.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,6 +9,7 @@ from fleetvitals.catalog import DEFAULT_TZ_OFFSET_HOURS, RUN
 from fleetvitals.functions.numbers import number
 from fleetvitals.functions.text import blank_to_null
 from fleetvitals.functions.times import free_form_date
+from fleetvitals.runtime import join_lookup
 from fleetvitals.sources import trees
 
 ACCEPTED = "accepted"
@@ -34,7 +35,7 @@ def validate_configs(configs: DataFrame) -> DataFrame:
     resolved = _with_defaults(configs)
     repeated = resolved.groupBy(*RUN).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     status = F.when(F.col("week").isNull(), "no_week").when(F.col("copies") > 1, "duplicate").otherwise(ACCEPTED)
-    return resolved.join(repeated, RUN, "left").select(*resolved.columns, status.alias("status"))
+    return join_lookup(resolved, repeated, RUN, "left").select(*resolved.columns, status.alias("status"))
 
 
 def accepted_runs(configs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, LAYERS, METRICS, OBJECTS, RUN, SLOWLOG
-from fleetvitals.runtime import checkpoint
+from fleetvitals.runtime import checkpoint, join_lookup
 from fleetvitals.sources import trees
 
 # The file names that each layer takes.
@@ -83,4 +83,4 @@ def _of_runs(files: DataFrame, runs: DataFrame, names: dict[str, str]) -> DataFr
     located = files.where(nearby & path.rlike(rf"/(?:{endings})\z")).withColumns(
         {"instance": instance, "week": week.try_cast("date"), "layer": layer, "file_name": file_name}
     )
-    return located.join(runs, RUN)
+    return join_lookup(located, runs, RUN)

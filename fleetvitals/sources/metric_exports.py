@@ -78,20 +78,21 @@ def datapoints(exports: DataFrame) -> DataFrame:
     carried = [*RUN, "source_file", "metric", *LABEL_COLUMNS, "modified_at", "tz_offset_hours"]
     rows = with_labels(exports.where("included")).select(*carried, F.posexplode(lines("content")).alias("index", "line"))
     ts = times.local_time(line, F.col("tz_offset_hours").cast("bigint") * times.HOUR)
-    value = number(F.btrim(trimmed(F.substr(line, F.lit(_VALUE_START))), F.lit('"')))
-    return rows.where(line.rlike(_DATAPOINT)).select(
+    text = F.btrim(trimmed(F.substr(line, F.lit(_VALUE_START))), F.lit('"'))
+    timed = computed_once(rows.where(line.rlike(_DATAPOINT)), ts=ts, text=text).where(F.col("ts").isNotNull())
+    return timed.select(
         *RUN,
         "source_file",
         (F.col("index").cast("bigint") + 1).alias("line_no"),
-        ts.alias("ts"),
+        "ts",
         "resource_id",
         "metric",
         "metric_label",
         "stat",
         "period_sec",
-        value.alias("value"),
+        number(F.col("text")).alias("value"),
         F.col("modified_at").alias("received_at"),
-    ).where(F.col("ts").isNotNull())
+    )
 
 
 def export_manifest(exports: DataFrame, samples: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import RUN
 from fleetvitals.catalog.objects import ALIAS, ALIASED, COLUMNS
 from fleetvitals.functions.text import first_match, has_text, lines, lookup, without_suffix
+from fleetvitals.runtime import join_lookup
 
 _ENDING = ".tsv"
 
@@ -37,7 +38,7 @@ def choose_sources(rows: DataFrame) -> DataFrame:
     """Add the ``dataset`` of files or lines, and drop the alias in runs that have the proper file, even an empty one."""
     proper = rows.where(F.col("file_name") == ALIASED + _ENDING)
     outranked = proper.select(*RUN, F.lit(ALIAS + _ENDING).alias("file_name")).distinct()
-    return _with_dataset(rows.join(outranked, [*RUN, "file_name"], "left_anti"))
+    return _with_dataset(join_lookup(rows, outranked, [*RUN, "file_name"], "left_anti"))
 
 
 def file_records(sources: DataFrame) -> DataFrame:

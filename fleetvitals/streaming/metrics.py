@@ -12,7 +12,7 @@ from fleetvitals.functions.text import first_match
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, percent_of
 from fleetvitals.operators.series import valued
 from fleetvitals.plans import warehouse
-from fleetvitals.runtime import cached
+from fleetvitals.runtime import across_cores, cached
 from fleetvitals.sources import metric_exports
 from fleetvitals.sources.landing import LandingTable
 from fleetvitals.sources.store import Load, Table
@@ -36,7 +36,7 @@ class ExportIngest(StreamJob):
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         series = [*RUN, "metric"]
-        samples = load.append("samples", metric_exports.datapoints(batch))
+        samples = load.append("samples", metric_exports.datapoints(across_cores(batch, "path")))
         files = batch.groupBy(*series).agg(F.count("*").alias("files"), F.max("modified_at").alias("last_file_at"))
         figures = samples.groupBy(*series).agg(
             F.count("*").alias("datapoints"),

@@ -16,7 +16,7 @@ from fleetvitals.functions.numbers import finite
 from fleetvitals.operators import time_joins
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS
 from fleetvitals.operators.series import valued
-from fleetvitals.runtime import cached
+from fleetvitals.runtime import cached, join_lookup
 from fleetvitals.sources.store import Load, Table
 from fleetvitals.streaming.job import StreamJob
 
@@ -147,7 +147,7 @@ class SpikeExecutions(StreamJob):
             new_spikes = self.append_unseen(load, "spikes", batch.where(is_spike), ["instance", "ts", "value"])
         # Stored executions have met the stored spikes, and only need to meet the new ones near them.
         spans = new_spikes.groupBy("instance").agg((F.min("ts") - reach).alias("since"), (F.max("ts") + reach).alias("until"))
-        concerned = old_executions.join(spans, "instance").where(F.col("ts").between(F.col("since"), F.col("until")))
+        concerned = join_lookup(old_executions, spans, ["instance"]).where(F.col("ts").between(F.col("since"), F.col("until")))
         matches = self._matches(new_executions, new_spikes.union(old_spikes))
         if self.store.partitions("executions"):
             matches = matches.union(self._matches(concerned.select(*old_executions.columns), new_spikes))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetvitals.operators import percentiles, skew, time_joins
 from fleetvitals.operators.components import component_roots
 from fleetvitals.operators.ranking import descending_by, ranked
+from fleetvitals.runtime import join_lookup
 from tests.support import at, tuples
 
 
@@ -23,6 +24,15 @@ def test_only_groups_above_the_limit_are_hot(spark, configure):
     assert tuples(hot.table.select("group.key")) == [("b",), (None,)]
 
 
+def test_a_hot_key_is_split_in_a_join_between_two_aggregations_on_it(spark, cluster_like, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(80_000, numPartitions=8).selectExpr("id", "if(id % 10 > 0, -1, id) AS key")
+    joined = join_lookup(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"), F.sum("id"))
+    assert max(len(task_ids) for _, task_ids, _ in tasks.collect()) >= 4
+
+
 @pytest.mark.parametrize("limit", [1, 300, 10**6])
 def test_percentiles_are_exact(spark, configure, limit):
     configure(skew.GROUP_LIMIT_SETTING, limit)
