@@ -79,7 +79,8 @@ def regressions(shapes: DataFrame, factor: float = 2, min_calls: int = 5) -> Dat
     """The `digests` whose mean time grew by at least ``factor`` since the week directly before."""
     mean = F.col("total_query_time_s") / F.col("timed_calls")
     frequent = shapes.where(F.col("timed_calls") >= min_calls).withColumn("avg_query_time_s", mean)
-    compared = frequent.withColumn("before", week_before(F.struct("timed_calls", "avg_query_time_s"), "instance", "digest"))
+    figures = F.struct("timed_calls", "avg_query_time_s")
+    compared = frequent.withColumn("before", week_before(figures, "instance", "digest"))
     now, before = F.col("avg_query_time_s"), F.col("before.avg_query_time_s")
     return compared.where((before > 0) & (now >= factor * before)).select(
         *RUN,
@@ -95,7 +96,12 @@ def regressions(shapes: DataFrame, factor: float = 2, min_calls: int = 5) -> Dat
 def with_nearest_sample(deliveries: DataFrame, monitoring: series.Series, tolerance_seconds: float = 300) -> DataFrame:
     """What the server was doing at each execution, by the nearest reading of its run within the tolerance."""
     probes = deliveries.select("execution_id", *RUN, "ts").distinct()
-    shown = {"cpu_pct": metrics.CPU, "db_load": metrics.LOAD, "connections": metrics.CONNECTIONS, "total_iops": metrics.TOTAL_IOPS}
+    shown = {
+        "cpu_pct": metrics.CPU,
+        "db_load": metrics.LOAD,
+        "connections": metrics.CONNECTIONS,
+        "total_iops": metrics.TOTAL_IOPS,
+    }
     values = (F.col(metrics.WIDE_COLUMNS[metric]).alias(name) for name, metric in shown.items())
     matched = time_joins.nearest(probes, monitoring.readings.select(*RUN, "ts", *values), RUN, tolerance_seconds)
     return monitoring.mask_total_iops(
@@ -108,7 +114,9 @@ def with_nearest_sample(deliveries: DataFrame, monitoring: series.Series, tolera
     )
 
 
-def statements_at_peaks(deliveries: DataFrame, samples: DataFrame, reach_seconds: float = 300, count: int = 3) -> DataFrame:
+def statements_at_peaks(
+    deliveries: DataFrame, samples: DataFrame, reach_seconds: float = 300, count: int = 3
+) -> DataFrame:
     """The statements that took the most time around each run's five highest CPU peaks."""
     cpu_peaks = kpis.peaks(series.points(samples, [metrics.CPU])).select(
         *RUN, F.col("rank").alias("peak_rank"), F.col("ts").alias("peak_ts"), F.col("value").alias("cpu_pct")
@@ -124,7 +132,9 @@ def statements_at_peaks(deliveries: DataFrame, samples: DataFrame, reach_seconds
         F.count("*").alias("calls"), F.sum(finite("query_time_s")).alias("total_query_time_s")
     )
     top = ranked(totals, [*RUN, "peak_rank"], descending_by("total_query_time_s", "statement"), count, "statement_rank")
-    return top.select(*RUN, "peak_rank", "statement_rank", "peak_ts", "cpu_pct", "statement", "calls", "total_query_time_s")
+    return top.select(
+        *RUN, "peak_rank", "statement_rank", "peak_ts", "cpu_pct", "statement", "calls", "total_query_time_s"
+    )
 
 
 def shared_client_groups(deliveries: DataFrame) -> DataFrame:
@@ -132,8 +142,8 @@ def shared_client_groups(deliveries: DataFrame) -> DataFrame:
     address = F.when(has_text("src_ip"), F.col("src_ip"))
     visits = materialize(deliveries.select("instance", address.alias("src_ip")).distinct())
     # Linking each user of an address to the first of them connects them all, without forming their pairs.
-    hubs = visits.groupBy("src_ip").agg(F.min("instance").alias("parent"), F.count("*").alias("users")).where("users > 1")
-    linked = join_lookup(visits, hubs, ["src_ip"], "left")
+    hubs = visits.groupBy("src_ip").agg(F.min("instance").alias("parent"), F.count("*").alias("users"))
+    linked = join_lookup(visits, hubs.where(F.col("users") > 1), ["src_ip"], "left")
     edges = linked.select(F.col("instance").alias("node"), "parent").where(F.col("node") != F.col("parent"))
     roots = component_roots(edges).toDF("instance", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))

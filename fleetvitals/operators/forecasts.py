@@ -24,7 +24,9 @@ def storage_full(samples: DataFrame, min_points: int = 3) -> DataFrame:
     """Fit a line to each run's free storage and, where it falls, count the days until none is left."""
     # Days are counted from the run's week, where a double resolves them far better than from the epoch.
     days = (F.unix_micros("ts") - F.unix_date("week").cast("bigint") * times.DAY * 1_000_000) / (times.DAY * 1e6)
-    free = series.points(samples, [metrics.FREE_STORAGE]).withColumns({"days": days, "gib": F.col("value") / metrics.GIB})
+    free = series.points(samples, [metrics.FREE_STORAGE]).withColumns(
+        {"days": days, "gib": F.col("value") / metrics.GIB}
+    )
     lines = free.groupBy(*RUN).agg(
         F.count("*").alias("points"),
         F.max("ts").alias("last_ts"),
@@ -50,7 +52,7 @@ def anomalies(samples: DataFrame, max_score: float = 5.189, min_training_points:
     sizes = checkpoint(skew.group_sizes(history, hour))
 
     medians = {f"{column}_baseline": (column, 0.5) for column in columns.values()}
-    counts = (F.count(column).alias(f"{column}_points") for column in columns.values())
+    counts = (F.count(column).alias(f"{column}_training_points") for column in columns.values())
     levels = materialize(aggregate_with_percentiles(history, hour, medians, *counts, sizes=sizes))
     distances = {column: F.abs(F.col(column) - F.col(f"{column}_baseline")) for column in columns.values()}
     medians = {f"{column}_spread": (column, 0.5) for column in columns.values()}
@@ -59,8 +61,12 @@ def anomalies(samples: DataFrame, max_score: float = 5.189, min_training_points:
 
     modelled = join_lookup(readings.where(F.col("week") == F.col("newest_week")), models, hour)
     by_metric = (
-        F.expr(f"struct('{metric}' AS metric, ts, {column} AS value, {column}_baseline AS baseline, "
-               f"{column}_spread AS spread, {column}_points AS training_points)")
+        F.struct(
+            F.lit(metric).alias("metric"),
+            "ts",
+            F.col(column).alias("value"),
+            *(F.col(f"{column}_{figure}").alias(figure) for figure in ("baseline", "spread", "training_points")),
+        )
         for metric, column in columns.items()
     )
     score = F.try_divide(F.col("value") - F.col("baseline"), F.col("spread"))
@@ -75,7 +81,9 @@ def cpu_pressure(samples: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
     The newest week takes no part in the fit, so ``actual_high`` is an honest test of the prediction.
     """
     sizes = checkpoint(samples.groupBy(*RUN).agg(F.count_if(F.col("metric") == metrics.CPU).alias("group_rows")))
-    levels = aggregate_with_percentiles(series.points(samples, [metrics.CPU]), RUN, {"p95": ("value", 0.95)}, sizes=sizes)
+    levels = aggregate_with_percentiles(
+        series.points(samples, [metrics.CPU]), RUN, {"p95": ("value", 0.95)}, sizes=sizes
+    )
     pairs = levels.select(
         *RUN,
         week_before("p95", "instance").alias("previous_cpu_p95"),
@@ -92,7 +100,9 @@ def cpu_pressure(samples: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) ->
 
 def _fitted_log_odds(history: DataFrame, excess: Column) -> Column:
     """The fitted model, or the prior if the history has one outcome only or says that more CPU means less risk."""
-    examples = history.select(array_to_vector(F.array(excess)).alias("features"), F.col("actual_high").cast("double").alias("label"))
+    examples = history.select(
+        array_to_vector(F.array(excess)).alias("features"), F.col("actual_high").cast("double").alias("label")
+    )
     if examples.agg(F.min("label") < F.max("label")).first()[0]:
         # The penalty keeps the slope finite where a threshold separates the history perfectly.
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)

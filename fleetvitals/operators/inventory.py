@@ -180,7 +180,9 @@ def _classified(sheets: DataFrame) -> DataFrame:
         | F.lower("engine").contains("aurora")
         | F.lower(version).contains("mysql_aurora")
     )
-    deployment = first_match([(F.lower("instance_class") == _SERVERLESS_CLASS, SERVERLESS), (looks_aurora, PROVISIONED)], RDS)
+    deployment = first_match(
+        [(F.lower("instance_class") == _SERVERLESS_CLASS, SERVERLESS), (looks_aurora, PROVISIONED)], RDS
+    )
 
     is_aurora = F.col("deployment_type").isin(*AURORA)
     major, minor = (empty_to_null(F.regexp_extract(version, r"mysql_aurora\.(\d+)\.(\d+)", group)) for group in (1, 2))
@@ -206,6 +208,9 @@ def _with_defaults(classified: DataFrame) -> DataFrame:
             "engine": F.coalesce("engine", default_engine),
             "enhanced_monitoring_interval_sec": F.when(monitored, F.col("enhanced_monitoring_interval_sec")),
             "instance_class": F.when(serverless, _SERVERLESS_CLASS).otherwise(F.col("instance_class")),
-            **{acu: F.when(serverless, F.translate(acu, ",", ".")).otherwise(F.col(acu)) for acu in ("min_acu", "max_acu")},
+            **{
+                acu: F.when(serverless, F.translate(acu, ",", ".")).otherwise(F.col(acu))
+                for acu in ("min_acu", "max_acu")
+            },
         }
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import CRITICAL, OK, RUN, WARNING
@@ -21,7 +22,7 @@ _COUNTDOWNS = {
     "year3_start": "year3_days",
     "extended_end": "extended_days",
 }
-SUPPORT = ["engine_family", "minor_key", "major_key", "compatible_mysql", *sum(_COUNTDOWNS.items(), ())]
+SUPPORT = ["engine_family", "minor_key", "major_key", "compatible_mysql", *chain.from_iterable(_COUNTDOWNS.items())]
 ADVICE = ["minor_days", "level", "expired", "advise_upgrade", "advise_manual_patching", "message"]
 
 
@@ -44,7 +45,7 @@ def with_support(profiles: DataFrame, calendar: DataFrame, as_of: date | None =
 
 
 def with_alerts(support: DataFrame) -> DataFrame:
-    """Add ``warning_level`` and ``warning_reasons``: the early warning that is stored with the profile, for planning."""
+    """Add ``warning_level`` and ``warning_reasons``: the early warning that is stored with the profile."""
     minor, major, year1 = F.col("minor_days"), F.col("major_days"), F.col("year1_days")
     surcharge_near = (year1 <= 30) & (F.col("extended_support_enabled") == "Yes")
     reasons = F.concat_ws(
@@ -95,7 +96,10 @@ def with_advice(support: DataFrame) -> DataFrame:
 def profile_items(advised: DataFrame) -> DataFrame:
     """Lay out each full profile as the ``section``, ``item`` and text ``value`` of a report, leaving out the blanks."""
     attributes = F.from_json("attributes_json", "map<string, string>")
-    texts = {field.column: F.col(field.column) if field.type == "string" else whole_text(F.col(field.column)) for field in FIELDS}
+    texts = {
+        field.column: F.col(field.column) if field.type == "string" else whole_text(F.col(field.column))
+        for field in FIELDS
+    }
     # Capacity units come in halves, so they are shown as the sheet has them.
     for acu in ("min_acu", "max_acu"):
         texts[acu] = F.when(F.col(acu).isNotNull(), attributes[LABELS[acu]])
@@ -130,8 +134,5 @@ def upgrade_backlog(alerts: DataFrame) -> DataFrame:
             F.min("minor_end").alias("earliest_minor_end"),
         )
     )
-    return totals.select(_grain(levels).alias("grain"), "*").fillna("all", levels)
-
-
-def _grain(levels: list[str]) -> Column:
-    return first_match(((F.col(level).isNull(), grain) for level, grain in zip(levels, ("fleet", "family", "major"))), "minor")
+    grain = first_match(zip(map(F.isnull, levels), ("fleet", "family", "major")), default="minor")
+    return totals.select(grain.alias("grain"), "*").fillna("all", levels)

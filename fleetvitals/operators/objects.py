@@ -37,7 +37,9 @@ def as_records(table: DataFrame, dataset: str) -> DataFrame:
 def typed(records: DataFrame, dataset: str) -> DataFrame:
     """Like `conformed`, with sizes and counts as numbers."""
     types = {column: column_type(column) for column in COLUMNS[dataset]}
-    numbers = {column: spaced_number(column, kind, decimal_comma=True) for column, kind in types.items() if kind != "string"}
+    numbers = {
+        column: spaced_number(column, kind, decimal_comma=True) for column, kind in types.items() if kind != "string"
+    }
     return conformed(records, dataset).withColumns(numbers).drop("surplus")
 
 
@@ -74,7 +76,9 @@ def numbered_cells(records: DataFrame) -> DataFrame:
 def server_facts(records: DataFrame) -> DataFrame:
     """The first line of each run's server facts, as one row per ``fact``."""
     first = ranked(records.where(F.col("dataset") == FACTS), RUN, ["line_no"], limit=1)
-    return named_cells(first).select(*RUN, F.col("column_name").alias("fact"), F.col("column_no").alias("list_no"), "value")
+    return named_cells(first).select(
+        *RUN, F.col("column_name").alias("fact"), F.col("column_no").alias("list_no"), "value"
+    )
 
 
 def largest(records: DataFrame, dataset: str, limit: int | None = None) -> DataFrame:
@@ -89,7 +93,10 @@ def first_lines(records: DataFrame, limit: int | None = None) -> DataFrame:
 
     ``limit`` changes the length of all listings but the two top-ten ones.
     """
-    limits = {dataset: listing.limit if listing.limit == 10 else limit or listing.limit for dataset, listing in LISTINGS.items()}
+    limits = {
+        dataset: listing.limit if listing.limit == 10 else limit or listing.limit
+        for dataset, listing in LISTINGS.items()
+    }
     listed = records.where(F.col("dataset").isin(*LISTINGS))
     numbered = ranked(listed, [*RUN, "dataset"], ["line_no"], max(limits.values()), name="list_no")
     return numbered.where(F.col("list_no") <= lookup(F.col("dataset"), limits))

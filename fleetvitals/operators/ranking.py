@@ -48,7 +48,9 @@ def _ranked_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Colu
     """Sort across many tasks, then shift each task's own numbering by the group's rows in the tasks before it."""
     # The checkpoint pins the sampled ranges, which both the counts and the rows below depend on.
     ordered = skew.with_group(rows.orderBy(*keys, *order), keys)
-    pinned = checkpoint(ordered.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    pinned = checkpoint(
+        ordered.withColumns({"piece": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
     pieces = pinned.groupBy("group", "piece").agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
     last_position = F.sum("length").over(Window.partitionBy("group").orderBy("piece"))
     shifts = materialize(pieces.select("group", "piece", (last_position - F.col("last_serial")).alias("shift")))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN, metrics
 from fleetvitals.functions import times
-from fleetvitals.functions.numbers import settled, zero_if_tiny
+from fleetvitals.functions.numbers import settled, spaced_number, zero_if_tiny
 from fleetvitals.functions.text import first_match
-from fleetvitals.operators import objects, series, slowlog
+from fleetvitals.operators import kpis, objects, series, slowlog
 from fleetvitals.operators.ranking import ranked
-from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, metric_rules
+from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, metric_rules, percent_of
 from fleetvitals.runtime import materialize
 
 _LOAD_SUSPECTS = (
@@ -35,7 +35,8 @@ def episodes(samples: DataFrame, min_load: float = 1, max_gap_seconds: int = 360
     load = load.withColumn("day", times.slot("ts", max(times.DAY, max_gap_seconds)))
 
     in_day = Window.partitionBy("instance", "day").orderBy("ts")
-    continues = (F.lag("value").over(in_day) >= min_load) & (times.micros_between(F.lag("ts").over(in_day), "ts") <= max_gap)
+    pause = times.micros_between(F.lag("ts").over(in_day), "ts")
+    continues = (F.lag("value").over(in_day) >= min_load) & (pause <= max_gap)
     marked = load.withColumns(
         {
             "starts": ~continues.eqNullSafe(True),
@@ -78,19 +79,43 @@ def load_correlations(samples: DataFrame) -> DataFrame:
     """Pearson's coefficient between load and each suspect metric, per run, over the times that have both."""
     readings = series.pivot(samples, (metrics.LOAD, *_LOAD_SUSPECTS))
     suspects = F.array(*(metrics.MEASURED[metric] for metric in _LOAD_SUSPECTS))
-    pairs = readings.select(*RUN, F.col(metrics.MEASURED[metrics.LOAD]).alias("load"), F.posexplode(suspects).alias("suspect", "value"))
+    pairs = readings.select(
+        *RUN, F.col(metrics.MEASURED[metrics.LOAD]).alias("load"), F.posexplode(suspects).alias("suspect", "value")
+    )
     varies = (F.min("load") < F.max("load")) & (F.min("value") < F.max("value"))
     # Spark's own corr fails in ANSI mode when one side is constant.
     coefficient = F.try_divide(F.covar_pop("load", "value"), F.stddev_pop("load") * F.stddev_pop("value"))
     summary = (
         pairs.where(F.col("load").isNotNull() & F.col("value").isNotNull())
         .groupBy(*RUN, "suspect")
-        .agg(F.count("*").alias("pairs"), F.when((F.count("*") >= 3) & varies, zero_if_tiny(coefficient)).alias("correlation"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.when((F.count("*") >= 3) & varies, zero_if_tiny(coefficient)).alias("correlation"),
+        )
     )
     return summary.select(*RUN, F.get(F.lit(list(_LOAD_SUSPECTS)), "suspect").alias("metric"), "pairs", "correlation")
 
 
-def triage(vitals: DataFrame, summaries: DataFrame, records: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def connection_headroom(samples: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each run's peak of connections against the limit in its `objects.server_facts`.
+
+    A small server starts refusing clients long before the fixed threshold of the connection rule is reached.
+    """
+    limit = spaced_number("value", "bigint").alias("max_connections")
+    limits = facts.where(F.col("fact") == "max_connections").select(*RUN, limit).where(F.col("max_connections") > 0)
+    highest = kpis.peaks(series.points(samples, [metrics.CONNECTIONS]), count=1)
+    return highest.join(limits, RUN).select(
+        *RUN,
+        "max_connections",
+        F.col("ts").alias("peak_ts"),
+        F.col("value").alias("peak_connections"),
+        percent_of(F.col("value"), "max_connections").alias("used_pct"),
+    )
+
+
+def triage(
+    vitals: DataFrame, summaries: DataFrame, records: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
     """A work list per week of the runs whose sessions queue, the worst first, with leads from the other layers.
 
     Takes `kpis.vitals`, `slowlog.typed` summaries and object records.
@@ -104,12 +129,17 @@ def triage(vitals: DataFrame, summaries: DataFrame, records: DataFrame, limits:
     )
     cases = materialize(diagnosed.where(F.col("diagnosis").isNotNull()))
 
+    slowest = slowlog.costliest(summaries, "top_sql_total_time", limit=1)
+    most_locked = slowlog.costliest(summaries, "top_sql_lock_total", limit=1)
+    busiest_user = slowlog.costliest(summaries, "top_users_total_time", limit=1)
+    most_scanned = objects.largest(records, "table_scans", limit=1)
+    fragmented = objects.object_findings(records.where(F.col("dataset") == "table_fragmentation"), limits)
     leads = (
-        slowlog.costliest(summaries, "top_sql_total_time", 1).selectExpr(*RUN, "statement AS top_statement", "total_query_time_s"),
-        slowlog.costliest(summaries, "top_sql_lock_total", 1).selectExpr(*RUN, "statement AS top_lock_statement", "total_lock_time_s"),
-        slowlog.costliest(summaries, "top_users_total_time", 1).selectExpr(*RUN, "db_user AS top_user"),
-        objects.largest(records, "table_scans", 1).selectExpr(*RUN, "db AS scan_db", "table_name AS scan_table", "rows_full_scanned"),
-        objects.object_findings(records.where(F.col("dataset") == "table_fragmentation"), limits).selectExpr(*RUN, "true AS fragmented"),
+        slowest.selectExpr(*RUN, "statement AS top_statement", "total_query_time_s"),
+        most_locked.selectExpr(*RUN, "statement AS top_lock_statement", "total_lock_time_s"),
+        busiest_user.selectExpr(*RUN, "db_user AS top_user"),
+        most_scanned.selectExpr(*RUN, "db AS scan_db", "table_name AS scan_table", "rows_full_scanned"),
+        fragmented.selectExpr(*RUN, "true AS fragmented"),
     )
     work_list = ranked(cases, ["week"], [settled("load_p95").desc(), "instance"], name="priority")
     work_list = work_list.select(*RUN, "diagnosis", "priority", "cpu_p95", "load_p95")

@@ -78,13 +78,13 @@ def points(samples: DataFrame, metrics: Iterable[str] | None = None, keys: Seque
     return valued(samples, metrics).groupBy(*keys, "metric", "ts").agg(F.avg("value").alias("value"))
 
 
-def pivot(samples: DataFrame, metrics: Collection[str] = MEASURED) -> DataFrame:
-    """The `points` of known metrics side by side, in one row per run and time at which any of them has one.
+def pivot(samples: DataFrame, metrics: Collection[str] = MEASURED, keys: Sequence[str] = RUN) -> DataFrame:
+    """The `points` of known metrics side by side, in one row per keys and time at which any of them has one.
 
     The metrics of a time are combined before the shuffle, so this moves far fewer rows than `points` does.
     """
     means = (_mean_of(metric).alias(MEASURED[metric]) for metric in metrics)
-    return valued(samples, metrics).groupBy(*RUN, "ts").agg(*means)
+    return valued(samples, metrics).groupBy(*keys, "ts").agg(*means)
 
 
 def datapoint_counts(samples: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def with_headroom(readings: DataFrame, monitored: DataFrame) -> DataFrame:
         **_memory_headroom(F.when(has_memory_headroom(), F.col(MEASURED[FREE_MEMORY]))),
         **_storage_headroom(F.when(has_storage_headroom(), F.col(MEASURED[FREE_STORAGE]))),
     }
-    return join_lookup(readings, monitored, RUN).withColumns(derived).select(*dict.fromkeys([*readings.columns, *derived]))
+    return join_lookup(readings, monitored, RUN).withColumns(derived).drop(*monitored.drop(*RUN).columns)
 
 
 def _mean_of(metric: str) -> Column:

@@ -47,7 +47,10 @@ def distinct_workload(deliveries: DataFrame) -> DataFrame:
     """HyperLogLog counts of each instance's statements and clients per week; 'all' merges the weekly sketches."""
     counted = {"distinct_statements": "statement", "distinct_clients": "src_ip"}
     weekly = deliveries.groupBy("instance", "week").agg(
-        *(F.hll_sketch_agg(F.when(has_text(column), F.col(column)), _REGISTER_BITS).alias(name) for name, column in counted.items()),
+        *(
+            F.hll_sketch_agg(F.when(has_text(column), F.col(column)), _REGISTER_BITS).alias(name)
+            for name, column in counted.items()
+        ),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

@@ -29,7 +29,9 @@ def costliest(summaries: DataFrame, dataset: str, limit: int | None = None) -> D
     """Each run's `typed` rows of a dataset, ranked by its measure; ``limit`` overrides the listing's usual length."""
     listing = LISTINGS[dataset]
     order = descending_by(listing.measure, listing.subject, "source_file", "row_no")
-    rows = summaries.where(F.col("dataset") == dataset).select(*RUN, "source_file", "row_no", listing.subject, *listing.columns)
+    rows = summaries.where(F.col("dataset") == dataset).select(
+        *RUN, "source_file", "row_no", listing.subject, *listing.columns
+    )
     return ranked(rows, RUN, order, limit or listing.limit).select(*RUN, "rank", listing.subject, *listing.columns)
 
 
@@ -38,4 +40,5 @@ def in_file_order(summaries: DataFrame, preview_chars: int = 800) -> DataFrame:
     listed = summaries.where(F.col("dataset").isin(*LISTINGS))
     numbered = ranked(listed, [*RUN, "dataset"], ["source_file", "row_no"], name="list_no")
     subject = lookup(F.col("dataset"), {dataset: F.col(listing.subject) for dataset, listing in LISTINGS.items()})
-    return numbered.withColumn("full_text", unix_newlines(subject)).withColumn("preview", preview("full_text", preview_chars))
+    texts = numbered.withColumn("full_text", unix_newlines(subject))
+    return texts.withColumn("preview", preview("full_text", preview_chars))

@@ -36,7 +36,10 @@ def nearest(probes: DataFrame, samples: DataFrame, keys: Sequence[str], reach_se
     rows, lane = _interleaved(probes.withColumn("slot", _floor(at, length)), marks, keys)
     in_time = lane.orderBy("at", "is_probe")
     scanned = rows.withColumns(
-        {"before": F.expr("lag(mark) IGNORE NULLS").over(in_time), "after": F.expr("lead(mark) IGNORE NULLS").over(in_time)}
+        {
+            "before": F.expr("lag(mark) IGNORE NULLS").over(in_time),
+            "after": F.expr("lead(mark) IGNORE NULLS").over(in_time),
+        }
     )
     behind, ahead = micros_between("before.ts", "ts"), micros_between("ts", "after.ts")
     match = F.when(behind <= F.least(ahead, F.lit(reach)), F.col("before")).when(ahead <= reach, F.col("after"))

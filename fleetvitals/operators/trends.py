@@ -93,7 +93,11 @@ def persistently_unused_indexes(records: DataFrame, min_weeks: int = 2) -> DataF
         listed.groupBy(*RUN, *names)
         .agg(F.max("approx_index_mb").alias("size"))
         .groupBy("instance", *names)
-        .agg(F.count("*").alias("weeks_seen"), F.max("week").alias("last_week"), F.max_by("size", "week").alias("approx_index_mb"))
+        .agg(
+            F.count("*").alias("weeks_seen"),
+            F.max("week").alias("last_week"),
+            F.max_by("size", "week").alias("approx_index_mb"),
+        )
     )
     always = join_lookup(indexes, observed, ["instance", "weeks_seen"], "left_semi")
     return always.where(F.col("weeks_seen") >= min_weeks).select(*indexes.columns)

@@ -15,7 +15,13 @@ from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.runtime import checkpoint, concurrently, join_lookup
 
 # The features: the p95 of each of these metrics.
-_FEATURES = dict(zip(("cpu_p95", "load_p95", "connections_p95", "read_latency_p95", "write_latency_p95"), metrics.WORKLOAD))
+_FEATURES = {
+    "cpu_p95": metrics.CPU,
+    "load_p95": metrics.LOAD,
+    "connections_p95": metrics.CONNECTIONS,
+    "read_latency_p95": metrics.READ_LATENCY,
+    "write_latency_p95": metrics.WRITE_LATENCY,
+}
 _RUNS_PER_TASK = 100_000
 
 

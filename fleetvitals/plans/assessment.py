@@ -140,7 +140,7 @@ class _Assessment:
     def _label(self) -> str:
         hashes = (rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in (self.deliveries, self.calendar))
         inputs_hash = DataFrame.union(*hashes).agg(F.bit_xor("hash")).first()[0]
-        last_complete = self.warehouse.assessments.last_commit().load
+        last_complete = self.warehouse.assessments.last_commit().number
         return hashlib.sha256(f"{last_complete} {inputs_hash} {self.options}".encode()).hexdigest()[:16]
 
     def _step(self, job: Callable[..., None], store: RunStore, *arguments: object) -> Callable[[str], DataFrame]:

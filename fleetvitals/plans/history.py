@@ -16,7 +16,9 @@ class SampleHistory:
     """The long samples of all weeks, in which a run that is delivered again replaces the stored one as a whole."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = RunStore(spark, root, {"samples": SCHEMAS["metric_samples"], "runs": f"{RUN_SCHEMA}, origin string"})
+        self.store = RunStore(
+            spark, root, {"samples": SCHEMAS["metric_samples"], "runs": f"{RUN_SCHEMA}, origin string"}
+        )
 
     def merge(self, delivery: DataFrame) -> None:
         """Add or replace the runs that ``delivery`` has a sample of. No stored sample is read for this."""
@@ -54,7 +56,9 @@ class CurrentInventory:
 
     def __init__(self, spark: SparkSession, root: str):
         profile = ", ".join(f"{column} {kind}" for column, kind in self._PROFILE.items())
-        self.store = Store(spark, root, {"current": Table(f"{RUN_SCHEMA}, weeks array<date>, {profile}", partition=None)})
+        self.store = Store(
+            spark, root, {"current": Table(f"{RUN_SCHEMA}, weeks array<date>, {profile}", partition=None)}
+        )
 
     def upsert(self, profiles: DataFrame) -> None:
         """Apply profiles of any weeks; a week that is sent again replaces itself."""
@@ -71,13 +75,16 @@ class CurrentInventory:
     def catch_up(self, profiles: DataFrame) -> None:
         """Apply, one week at a time, the profiles that the table has not seen. After a stop, this resumes."""
         seen = self.store.read("current").select("instance", F.explode("weeks").alias("week"))
-        pending = materialize(profiles.select(*RUN, *self._PROFILE).join(seen, RUN, "left_anti").sortWithinPartitions("week"))
+        pending = materialize(profiles.select(*RUN, *self._PROFILE).join(seen, RUN, "left_anti"))
         for (week,) in sorted(pending.select("week").distinct().collect()):
             self.upsert(pending.where(F.col("week") == week))
 
     def contents(self) -> DataFrame:
         return self.store.read("current").select(
-            *RUN, F.array_min("weeks").alias("first_week"), F.size("weeks").cast("bigint").alias("weeks_seen"), *self._PROFILE
+            *RUN,
+            F.array_min("weeks").alias("first_week"),
+            F.size("weeks").cast("bigint").alias("weeks_seen"),
+            *self._PROFILE,
         )
 
 

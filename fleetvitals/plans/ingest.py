@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
-from fleetvitals.functions.text import first_match
 from fleetvitals.operators import coverage, inventory, lifecycle, objects, series, slowlog
 from fleetvitals.runtime import checkpoint
 from fleetvitals.sources import configs, inventory_sheets, metric_exports, object_files, slowlog_exports, wide_sheets
@@ -38,7 +37,8 @@ def register_runs(store: RunStore, run_configs: DataFrame) -> DataFrame:
 def scan_sheets(load: Load, inputs: DataFrame) -> DataFrame:
     """Store the inventory sheets' rows as they were written, set unusable sheets aside, and return the rows."""
     sheets = checkpoint(inventory_sheets.open_sheets(_layer(inputs, INVENTORY)))
-    return load.append_all(manifest=sheets, rejected=_rejected(sheets), sheet_rows=inventory_sheets.sheet_rows(sheets))["sheet_rows"]
+    rows = inventory_sheets.sheet_rows(sheets)
+    return load.append_all(manifest=sheets, rejected=_rejected(sheets), sheet_rows=rows)["sheet_rows"]
 
 
 def ingest_inventory(
@@ -70,7 +70,6 @@ def ingest_metrics(
     with store.replacing(runs, label) as load:
         samples = load.append("samples", metric_exports.datapoints(exports))
         files = checkpoint(metric_exports.export_manifest(exports, samples))
-        status = first_match([(~F.col("included"), "metric_not_allowed"), (F.col("datapoints") == 0, "no_datapoints")], "ok")
         deliveries = files.groupBy(*RUN).agg(
             F.count("*").alias("files"),
             F.count_if("included").alias("included_files"),
@@ -80,7 +79,7 @@ def ingest_metrics(
         load.append_all(
             wide=series.Series.from_samples(samples, counts).wide(),
             manifest=files,
-            rejected=_rejected(files.withColumn("status", status)),
+            rejected=_rejected(files),
             deliveries=deliveries.withColumn("no_datapoints", F.col("datapoints") == 0),
             datapoints=coverage.datapoint_audit(counts, runs.join(deliveries, RUN, "left_semi")),
         )
@@ -125,9 +124,12 @@ def ingest_objects(store: RunStore, inputs: DataFrame, runs: DataFrame, label: s
         )
 
 
-def ingest_slowlog(store: RunStore, inputs: DataFrame, runs: DataFrame, label: str | None = None) -> None:
-    """Layer C: the typed rows of all recognized exports, and the manifest."""
-    exports = checkpoint(slowlog_exports.recognize(slowlog_exports.open_exports(_layer(inputs, SLOWLOG))))
+def ingest_slowlog(
+    store: RunStore, inputs: DataFrame, runs: DataFrame, by_content: bool = False, label: str | None = None
+) -> None:
+    """Layer C: the typed rows of all recognized exports, and the manifest. ``by_content`` disregards file names."""
+    recognize = slowlog_exports.recognize_by_content if by_content else slowlog_exports.recognize
+    exports = checkpoint(recognize(slowlog_exports.open_exports(_layer(inputs, SLOWLOG))))
     with store.replacing(runs, label) as load:
         load.append_all(
             manifest=exports,

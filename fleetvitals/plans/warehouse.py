@@ -46,7 +46,9 @@ INVENTORY = {
 }
 
 METRICS = {
-    "manifest": "source_file string, metric_id string, metric string, included boolean, datapoints bigint, valued bigint",
+    "manifest": (
+        "source_file string, metric_id string, metric string, included boolean, datapoints bigint, valued bigint"
+    ),
     "rejected": _REJECTED,
     "samples": (
         "source_file string, line_no bigint, ts timestamp, resource_id string, metric string, metric_label string, "
@@ -64,7 +66,9 @@ WIDE_SHEETS = {
 }
 
 OBJECTS = {
-    "manifest": "dataset string, source_file string, status string, row_count bigint, column_count int, source_bytes bigint",
+    "manifest": (
+        "dataset string, source_file string, status string, row_count bigint, column_count int, source_bytes bigint"
+    ),
     "extra_tables": "dataset string, line_no bigint, column_name string, value string",
     **{
         dataset: f"line_no bigint, {_columns(columns, 'string')}, surplus array<string>"
@@ -92,7 +96,10 @@ METRIC_REPORT = {
         f"{_WIDE}, mem_free_gib double, mem_free_pct double, storage_free_gib double, storage_used_gib double, "
         "storage_free_pct double, storage_used_pct double"
     ),
-    "kpis": "metric string, unit string, points bigint, min_value double, avg_value double, p95_value double, max_value double",
+    "kpis": (
+        "metric string, unit string, points bigint, min_value double, avg_value double, p95_value double, "
+        "max_value double"
+    ),
     "findings": _FINDING,
     "gaps": "metric string",
     "peaks": (

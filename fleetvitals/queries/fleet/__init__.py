@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.operators import coverage, executions, forecasts, kpis, saturation, sketches, trends, workloads
+from fleetvitals.catalog.objects import FACTS
+from fleetvitals.operators import (
+    coverage,
+    executions,
+    forecasts,
+    kpis,
+    objects,
+    saturation,
+    sketches,
+    trends,
+    workloads,
+)
 from fleetvitals.queries.inputs import Inputs
 from fleetvitals.sources.tables import read_table
 
@@ -20,6 +31,13 @@ def saturation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return saturation.episodes(read_table(spark, data_dir, "metric_samples"))
 
 
+def connection_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each run came to its server's own limit on connections."""
+    data = Inputs(spark, data_dir)
+    facts = objects.server_facts(data.object_records([FACTS]))
+    return saturation.connection_headroom(data.table("metric_samples"), facts)
+
+
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each run's load follows CPU, connections, latency and IOPS."""
     return saturation.load_correlations(read_table(spark, data_dir, "metric_samples"))

@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.catalog import METRICS, RUN
+from fleetvitals.catalog import INVENTORY, METRICS, RUN
 from fleetvitals.functions.numbers import finite
 from fleetvitals.functions.times import utc_day
 from fleetvitals.operators import coverage, inventory, kpis, rules, series
 from fleetvitals.plans import history, ingest, reports
 from fleetvitals.queries.inputs import Inputs
-from fleetvitals.runtime import across_cores, concurrently, work_folder
-from fleetvitals.sources import metric_exports
+from fleetvitals.runtime import across_cores, checkpoint, concurrently, work_folder
+from fleetvitals.sources import inventory_sheets, metric_exports, wide_sheets
 from fleetvitals.sources.landing import runs_of
 from fleetvitals.sources.store import RunStore
 from fleetvitals.sources.tables import SCHEMAS
@@ -23,7 +23,7 @@ from fleetvitals.sources.tables import SCHEMAS
 def metric_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export with its metric, whether the run's engine allows that, and its datapoints."""
     exports = metric_exports.name_exports(Inputs(spark, data_dir).files(METRICS))
-    return metric_exports.export_manifest(exports, metric_exports.datapoints(exports)).drop("path")
+    return metric_exports.export_manifest(exports, metric_exports.datapoints(exports)).drop("path", "status")
 
 
 def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,17 @@ def metric_wide_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.warehouse.wide_sheets.read("wide")
 
 
+def wide_sheet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPIs of the hand-made metric sheets, against the capacities in the inventory sheets that came with them."""
+    data = Inputs(spark, data_dir)
+    rows = inventory_sheets.sheet_rows(inventory_sheets.open_sheets(data.files(INVENTORY)))
+    modes = inventory.engine_modes(data.runs, inventory.profiles(inventory.sheet_settings(rows, data.runs)))
+    sheets = checkpoint(wide_sheets.open_wide_sheets(data.landing.wide_sheets(data.runs)))
+    monitoring = series.Series.from_sheets(wide_sheets.wide_rows(sheets), sheets)
+    monitored = kpis.monitored_runs(monitoring.reported, modes)
+    return kpis.kpi_table(kpis.vitals(series.with_headroom(monitoring.readings, monitored), monitored))
+
+
 def collected_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the samples as Parquet and as CSV, store the newest week again, and describe what each archive holds."""
     samples = Inputs(spark, data_dir).table("metric_samples")

@@ -9,6 +9,7 @@ from fleetvitals.operators import lifecycle, objects, rules, summary
 from fleetvitals.plans import assessment, ingest, pages, reports
 from fleetvitals.queries.inputs import Inputs
 from fleetvitals.runtime import concurrently, join_lookup
+from fleetvitals.sources.configs import validate_configs
 from fleetvitals.sources.landing import LandingTable
 
 
@@ -34,6 +35,12 @@ def input_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.select("path", *RUN, "layer", "file_name", "size_bytes", "modified_at")
 
 
+def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered but will never be read, and why."""
+    data = Inputs(spark, data_dir)
+    return LandingTable(data.table("input_files")).ignored(validate_configs(data.table("run_configs")))
+
+
 def combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every accepted run: the layers it has, its number of findings and the worst of them."""
     data = Inputs(spark, data_dir)

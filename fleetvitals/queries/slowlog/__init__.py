@@ -25,7 +25,8 @@ def slowlog_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowlog_classify_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset of every export as told by its content, whatever its name."""
-    return slowlog_exports.recognize_by_content(_exports(spark, data_dir))
+    recognized = slowlog_exports.recognize_by_content(_exports(spark, data_dir).where("row_count > 0"))
+    return recognized.select(*slowlog_exports.FILE, "dataset", "matched_by", "row_count")
 
 
 def slowlog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,9 @@ def unify_calendars(records: DataFrame) -> DataFrame:
     file_name = F.col("file_name")
 
     def own(column: str) -> Column:
-        return lookup(file_name, {file: F.col(names[column]) for file, (_, _, names) in CALENDARS.items() if column in names})
+        return lookup(
+            file_name, {file: F.col(names[column]) for file, (_, _, names) in CALENDARS.items() if column in names}
+        )
 
     keyed = records.select(
         lookup(file_name, {file: family for file, (family, _, _) in CALENDARS.items()}).alias("family"),

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, LAYERS, METRICS, OBJECTS, RUN, SLOWLOG
+from fleetvitals.functions.text import first_match
 from fleetvitals.runtime import checkpoint, join_lookup
 from fleetvitals.sources import trees
+from fleetvitals.sources.configs import ACCEPTED
 
 # The file names that each layer takes.
 _INPUT_NAMES = {
@@ -19,6 +23,7 @@ _INPUT_NAMES = {
     OBJECTS: r"[^/]*\.tsv",
     SLOWLOG: r"[^/]*\.csv",
 }
+_WIDE_SHEET_NAMES = {f"layer{METRICS}/collected": r"cloudwatch_wide\.csv"}
 
 
 class Landing(ABC):
@@ -29,11 +34,11 @@ class Landing(ABC):
     """
 
     def inputs(self, runs: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
-        return self._find(runs, {f"layer{layer}/inputs": _INPUT_NAMES[layer] for layer in layers})
+        return self._find(runs, _input_names(layers))
 
     def wide_sheets(self, runs: DataFrame) -> DataFrame:
         """The hand-made sheets with one column per metric that some runs have instead of exports."""
-        return self._find(runs, {f"layer{METRICS}/collected": r"cloudwatch_wide\.csv"})
+        return self._find(runs, _WIDE_SHEET_NAMES)
 
     @abstractmethod
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -46,8 +51,21 @@ class LandingTable(Landing):
     def __init__(self, files: DataFrame):
         self.files = files
 
+    def ignored(self, checked_configs: DataFrame) -> DataFrame:
+        """The files that no assessment will read, given the result of `configs.validate_configs`.
+
+        The ``reason`` is 'stray' for a path outside the layout, and otherwise 'no_config' or 'duplicate_config'.
+        """
+        names = {**_input_names(LAYERS), **_WIDE_SHEET_NAMES}
+        files, status = self.files.select("path", "modified_at"), F.col("status")
+        placed = join_lookup(_located(files, names), checked_configs.select(*RUN, "status").distinct(), RUN, "left")
+        reason = first_match([(F.isnull("week"), "stray"), (status.isNull(), "no_config")], default="duplicate_config")
+        both = placed.unionByName(files.where(~_has_name(names)), allowMissingColumns=True)
+        return both.where(~status.eqNullSafe(ACCEPTED)).select("path", *RUN, reason.alias("reason"), "modified_at")
+
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
-        return _of_runs(self.files.withColumn("size_bytes", F.octet_length("content").cast("bigint")), runs, names)
+        sized = self.files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+        return join_lookup(_located(sized, names), runs, RUN)
 
 
 class LandingFolder(Landing):
@@ -62,7 +80,7 @@ class LandingFolder(Landing):
         folders = inside.withColumn("folder", F.explode(F.lit(list(names))))
         folders = folders.select(F.concat_ws("/", "instance", "folder", F.col("week").cast("string")).alias("path"))
         # The listing is taken once, so that every step and every retried task sees the same files.
-        listing = checkpoint(_of_runs(trees.list_files(folders, self.root), runs, names))
+        listing = checkpoint(join_lookup(_located(trees.list_files(folders, self.root), names), runs, RUN))
         return trees.with_content(listing, self.root)
 
 
@@ -71,16 +89,21 @@ def runs_of(inputs: DataFrame) -> DataFrame:
     return inputs.select(*RUN, "engine_hint", "tz_offset_hours").distinct()
 
 
-def _of_runs(files: DataFrame, runs: DataFrame, names: dict[str, str]) -> DataFrame:
+def _input_names(layers: Sequence[str]) -> dict[str, str]:
+    return {f"layer{layer}/inputs": _INPUT_NAMES[layer] for layer in layers}
+
+
+def _has_name(names: dict[str, str]) -> Column:
     path = F.col("path")
     # Unlike the pattern, the substring test reaches the Parquet reader.
-    nearby = F.lit(False)
-    for folder in names:
-        nearby |= path.contains(f"/{folder}/")
+    in_folder = reduce(operator.or_, (path.contains(f"/{folder}/") for folder in names))
     endings = "|".join(rf"{folder}/\d{{4}}-\d\d-\d\d/{name}" for folder, name in names.items())
+    return in_folder & path.rlike(rf"/(?:{endings})\z")
+
+
+def _located(files: DataFrame, names: dict[str, str]) -> DataFrame:
     parts = r"(?s)^(.*)/layer(.)/[^/]+/([^/]+)/([^/]+)\z"
-    instance, layer, week, file_name = (F.regexp_extract(path, parts, group) for group in (1, 2, 3, 4))
-    located = files.where(nearby & path.rlike(rf"/(?:{endings})\z")).withColumns(
+    instance, layer, week, file_name = (F.regexp_extract("path", parts, group) for group in (1, 2, 3, 4))
+    return files.where(_has_name(names)).withColumns(
         {"instance": instance, "week": week.try_cast("date"), "layer": layer, "file_name": file_name}
     )
-    return join_lookup(located, runs, RUN)

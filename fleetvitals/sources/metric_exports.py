@@ -47,7 +47,7 @@ def name_exports(files: DataFrame) -> DataFrame:
 
 
 def with_labels(files: DataFrame) -> DataFrame:
-    """Add what the preamble says, from a line like 'Full label,AWS/RDS DBInstanceIdentifier:db1 ReadIOPS Average 60'."""
+    """Add what the preamble says in a line like 'Full label,AWS/RDS DBInstanceIdentifier:db ReadIOPS Average 60'."""
     preamble = F.slice(lines("content", _PREAMBLE_LINES + 1), 1, _PREAMBLE_LINES)
     files = computed_once(files, preamble=preamble)
     words = F.regexp_extract_all(_preamble_entry("Full label"), F.lit(r"(?U)\S+"), 0)
@@ -76,7 +76,8 @@ def datapoints(exports: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     carried = [*RUN, "source_file", "metric", *LABEL_COLUMNS, "modified_at", "tz_offset_hours"]
-    rows = with_labels(exports.where("included")).select(*carried, F.posexplode(lines("content")).alias("index", "line"))
+    labelled = with_labels(exports.where("included"))
+    rows = labelled.select(*carried, F.posexplode(lines("content")).alias("index", "line"))
     ts = times.local_time(line, F.col("tz_offset_hours").cast("bigint") * times.HOUR)
     text = F.btrim(trimmed(F.substr(line, F.lit(_VALUE_START))), F.lit('"'))
     timed = computed_once(rows.where(line.rlike(_DATAPOINT)), ts=ts, text=text).where(F.col("ts").isNotNull())
@@ -96,11 +97,13 @@ def datapoints(exports: DataFrame) -> DataFrame:
 
 
 def export_manifest(exports: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row per file of `name_exports`, with the `datapoints` it gave; the counts of skipped files are null."""
+    """One row per file of `name_exports`, with its ``status`` and, if included, the `datapoints` it gave."""
     file = [*RUN, "source_file"]
     counts = samples.groupBy(*file).agg(F.count("*").alias("datapoints"), F.count("value").alias("valued"))
     zero_filled = {name: F.when(F.col("included"), F.coalesce(name, F.lit(0))) for name in ("datapoints", "valued")}
-    return exports.select(*file, "path", "metric_id", "metric", "included").join(counts, file, "left").withColumns(zero_filled)
+    names = exports.select(*file, "path", "metric_id", "metric", "included")
+    faults = [(~F.col("included"), "metric_not_allowed"), (F.col("datapoints").isNull(), "no_datapoints")]
+    return names.join(counts, file, "left").withColumns({**zero_filled, "status": first_match(faults, default="ok")})
 
 
 def _preamble_entry(key: str) -> Column:

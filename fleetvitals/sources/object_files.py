@@ -35,7 +35,7 @@ def unknown_records(object_lines: DataFrame) -> DataFrame:
 
 
 def choose_sources(rows: DataFrame) -> DataFrame:
-    """Add the ``dataset`` of files or lines, and drop the alias in runs that have the proper file, even an empty one."""
+    """Add the ``dataset`` of files or lines, and drop the alias in runs with the proper file, even an empty one."""
     proper = rows.where(F.col("file_name") == ALIASED + _ENDING)
     outranked = proper.select(*RUN, F.lit(ALIAS + _ENDING).alias("file_name")).distinct()
     return _with_dataset(join_lookup(rows, outranked, [*RUN, "file_name"], "left_anti"))

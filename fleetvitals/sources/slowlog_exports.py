@@ -74,24 +74,18 @@ def export_cells(exports: DataFrame) -> DataFrame:
 def recognize(exports: DataFrame) -> DataFrame:
     """Add each file's ``dataset``, by name or else by header (``matched_by``), and its ``status``."""
     stem = F.lower(trimmed(without_suffix("source_file", ".csv")))
-    has_rows = F.col("row_count") > 0
-    guesses = computed_once(
-        exports,
-        by_name=F.when(has_rows, lookup(stem, {**{name: name for name in LISTINGS}, **_FILE_ALIASES})),
-        by_header=F.when(has_rows, _by_signature(_HEADER_SIGNATURES)),
-    )
-    status = first_match([(~has_rows, "empty_or_unreadable"), (F.col("dataset").isNull(), "unrecognized")], "ok")
-    return _first_guess(guesses, "name", "header").withColumn("status", status)
+    by_name = lookup(stem, {**{name: name for name in LISTINGS}, **_FILE_ALIASES})
+    return _first_guess(exports, name=by_name, header=_by_signature(_HEADER_SIGNATURES))
 
 
 def recognize_by_content(exports: DataFrame) -> DataFrame:
-    """Name the ``dataset`` of each file with records, from a constant 'dataset' column or else from its header."""
+    """Like `recognize`, but from a 'dataset' column that holds one value, or else from the header."""
     index = delimited.column_index(["dataset"])
     stated = F.transform("records", lambda record: trimmed(F.get(delimited.cells(record), index)))
     stated = F.when(index.isNotNull(), F.array_except(stated, F.array(F.lit(""), F.lit(None))))
-    files = computed_once(exports.where(F.col("row_count") > 0), stated=stated, by_header=_by_signature(_CONTENT_SIGNATURES))
-    guesses = files.withColumn("by_column", F.when(F.size("stated") == 1, F.get("stated", 0)))
-    return _first_guess(guesses, "column", "header").select(*FILE, "dataset", "matched_by", "row_count")
+    by_column = F.when(F.size("stated") == 1, F.get("stated", 0))
+    files = computed_once(exports, stated=stated)
+    return _first_guess(files, column=by_column, header=_by_signature(_CONTENT_SIGNATURES)).drop("stated")
 
 
 def summary_texts(recognized: DataFrame) -> DataFrame:
@@ -110,7 +104,14 @@ def _by_signature(signatures: Sequence[tuple[str, Sequence[str], Sequence[str]]]
     )
 
 
-def _first_guess(files: DataFrame, *methods: str) -> DataFrame:
-    guesses = [f"by_{method}" for method in methods]
-    matched_by = first_match((F.col(guess).isNotNull(), method) for guess, method in zip(guesses, methods))
-    return files.withColumns({"dataset": F.coalesce(*guesses), "matched_by": matched_by}).drop(*guesses)
+def _first_guess(exports: DataFrame, **methods: Column) -> DataFrame:
+    """Let the first method that names a dataset decide, for the files that have records."""
+    has_rows = F.col("row_count") > 0
+    guesses = {f"by_{method}": F.when(has_rows, guess) for method, guess in methods.items()}
+    dataset = F.coalesce(*guesses)
+    verdict = {
+        "dataset": dataset,
+        "matched_by": first_match(zip(map(F.isnotnull, guesses), methods)),
+        "status": first_match([(~has_rows, "empty_or_unreadable"), (dataset.isNull(), "unrecognized")], default="ok"),
+    }
+    return computed_once(exports, **guesses).withColumns(verdict).drop(*guesses)

@@ -1,8 +1,8 @@
 """Parquet or CSV tables that are changed together, in loads that count wholly or not at all.
 
 Overwriting partitions in place would not do: it leaves a run half replaced if the job stops, keeps stale rows when a
-run's new result is empty, and needs a folder per run and table. Instead, each load writes new folders and then one
-small file that names the folders now in force::
+run's new result is empty, and needs a folder per run and table. Instead, each load writes new folders with Spark's
+ordinary writer, and then one small file that names the folders now in force::
 
     <root>/<table>/load=<id>/week=<date>/part-…
     <root>/_commits/<number>.json
@@ -15,34 +15,26 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fleetvitals.catalog import RUN, RUN_SCHEMA
 from fleetvitals.runtime import concurrently
 from fleetvitals.sources.folders import Folder
+from fleetvitals.sources.formats import FORMATS
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = ""
+Partitions = Collection[date | None]
 
-_CSV = {
-    "header": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}}
-# A null is written as an empty cell and an empty text as "". Spark's reader tells the two apart only if it is given
-# some other spelling of null; this one is made of Unicode non-characters, which no text holds.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": "true", "nullValue": "\ufdd0\ufdd1"}}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -54,99 +46,115 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+class Piece(NamedTuple):
+    """What one load wrote to one partition. ``subfolder`` is like 'week=2025-09-01', or empty without partitions."""
+
+    table: str
+    load: str
+    subfolder: str
+
+    @property
+    def path(self) -> str:
+        return f"{self.table}/load={self.load}/{self.subfolder}"
+
+    @property
+    def partition(self) -> date | None:
+        value = self.subfolder.partition("=")[2]
+        return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+
+    def is_in(self, table: str, partitions: Partitions | None = None) -> bool:
+        return self.table == table and (partitions is None or self.partition in partitions)
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The state after a load. ``folders`` lists, per table and partition, the loads that hold its rows."""
+    """The ``pieces`` in force, and the ``label`` and ``written`` pieces of the last load that brought rows."""
 
     number: int = 0
-    load: str | None = None
     label: str | None = None
-    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    pieces: Sequence[Piece] = ()
+    written: Sequence[Piece] = ()
 
 
 class Store:
     """A set of tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Mapping[str, Table], file_format: str = "parquet"):
-        if file_format not in _WRITE_OPTIONS:
-            raise ValueError(f"Unknown format {file_format!r}; use one of {sorted(_WRITE_OPTIONS)}.")
+        if file_format not in FORMATS:
+            raise ValueError(f"Unknown format {file_format!r}; use one of {sorted(FORMATS)}.")
         self.spark = spark
         self.folder = Folder(spark, root)
         self.tables = dict(tables)
-        self.file_format = file_format
+        self.format = FORMATS[file_format]
         self._known = Commit()
 
     def last_commit(self) -> Commit:
-        number = self._known.number or sum(name.endswith(".json") for name in self.folder.children("_commits"))
+        number = self._known.number
+        if not number:
+            names = (name for name in self.folder.children("_commits") if name.endswith(".json"))
+            number = max((int(name.removesuffix(".json")) for name in names), default=0)
         while self.folder.exists(_commit_file(number + 1)):
             number += 1
         if number > self._known.number:
-            self._known = Commit(**json.loads(self.folder.read_text(_commit_file(number))))
+            state = json.loads(self.folder.read_text(_commit_file(number)))
+            pieces, written = ([Piece(*piece) for piece in state[name]] for name in ("pieces", "written"))
+            self._known = Commit(number, state["label"], pieces, written)
         return self._known
 
-    def partitions(self, name: str) -> list[date | None]:
-        """The partitions of a table that hold rows; None stands for a null date or an unpartitioned table."""
-        return [_partition_value(partition) for partition in self.last_commit().folders.get(name, {})]
+    def partitions(self, name: str) -> set[date | None]:
+        """The partitions of a table that were written; None stands for a null date or an unpartitioned table."""
+        return {piece.partition for piece in self.last_commit().pieces if piece.table == name}
 
-    def read(self, name: str, partitions: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """The current rows of a table or of some of its partitions. A table never written is empty."""
-        folders = self.last_commit().folders.get(name, {})
-        if partitions is not None:
-            wanted = set(partitions)
-            folders = {partition: ids for partition, ids in folders.items() if _partition_value(partition) in wanted}
-        return self._current(name, folders).drop("load")
+        pieces = [piece for piece in self.last_commit().pieces if piece.is_in(name, partitions)]
+        return self._current(name, pieces).drop("load")
 
     def read_last_load(self, name: str) -> DataFrame:
         """Just the rows that the latest load wrote to a table."""
-        commit = self.last_commit()
-        folders = {partition: [commit.load] for partition, ids in commit.folders.get(name, {}).items() if commit.load in ids}
-        return self.scan(name, folders).drop("load")
+        return self.scan(name, [piece for piece in self.last_commit().written if piece.table == name]).drop("load")
+
+    def scan(self, name: str, pieces: Sequence[Piece]) -> DataFrame:
+        """All rows in some pieces of a table, superseded or not, with the id of their ``load``."""
+        schema = StructType.fromDDL(f"{self.tables[name].schema}, load string")
+        if not pieces:
+            return self.spark.range(1).select().to(schema).limit(0)
+        paths = [f"{self.folder.uri}/{piece.path}" for piece in pieces]
+        return self.format.read(self.spark, f"{self.folder.uri}/{name}", paths, schema).selectExpr(*schema.names)
 
     @contextmanager
     def load(self, label: str | None = None) -> Iterator[Load]:
         """Commit all writes of the block when it ends without an error; ``label`` says what they were for."""
-        load = Load(self, self.last_commit())
+        load = Load(self)
         yield load
-        commit = Commit(load.number, load.id, label, load.folders)
+        self._commit(Commit(load.number, label, load.kept + load.written, load.written))
+
+    def compact(self, max_pieces: int = 1) -> None:
+        """Rewrite the partitions that have more than ``max_pieces`` pieces in one, without their superseded rows."""
+        load = Load(self)
+        for name in self.tables:
+            if scattered := self._scattered(name, max_pieces):
+                load.overwrite(name, self.read(name, scattered), scattered)
+        if load.kept != list(load.base.pieces):
+            self._commit(Commit(load.number, load.base.label, load.kept + load.written, load.base.written))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of loads that were compacted away or never committed, for housekeeping between jobs."""
+        commit = self.last_commit()
+        needed = {(piece.table, f"load={piece.load}") for piece in (*commit.pieces, *commit.written)}
+        found = {(name, child) for name in self.tables for child in self.folder.children(name)}
+        return sorted(f"{self.folder.uri}/{name}/{child}" for name, child in found - needed)
+
+    def _commit(self, commit: Commit) -> None:
         self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
-    def compact(self, max_loads: int = 1) -> None:
-        """Rewrite the partitions that are spread over more than ``max_loads`` loads, without superseded rows."""
-        commit = self.last_commit()
-        scattered = {
-            name: [_partition_value(partition) for partition, ids in folders.items() if len(ids) > max_loads]
-            for name, folders in commit.folders.items()
-        }
-        if any(scattered.values()):
-            with self.load(commit.label) as load:
-                for name, partitions in scattered.items():
-                    if partitions:
-                        load.overwrite(name, self.read(name, partitions), partitions)
-
-    def scan(self, name: str, folders: Mapping[str, list[str]]) -> DataFrame:
-        """All rows in the given folders, superseded or not, with the id of their load."""
-        table, base = self.tables[name], f"{self.folder.uri}/{name}"
-        schema = StructType.fromDDL(f"{table.schema}, load string")
-        paths = [
-            f"{base}/load={load}" + (f"/{table.partition}={partition}" if table.partition else "")
-            for partition, ids in folders.items()
-            for load in ids
-        ]
-        if not paths:
-            return self.spark.range(1).select().to(schema).limit(0)
-        as_json = self.json_columns(schema)
-        stored = StructType([StructField(column.name, StringType()) if column.name in as_json else column for column in schema])
-        rows = self.spark.read.load(paths, self.file_format, stored, basePath=base, **_READ_OPTIONS[self.file_format])
-        restored = {column: f"from_json({column}, '{schema[column].dataType.simpleString()}') AS {column}" for column in as_json}
-        return rows.selectExpr(*(restored.get(column, column) for column in schema.names))
-
-    def json_columns(self, schema: StructType) -> list[str]:
-        """CSV has no arrays, so there they are held as JSON text."""
-        return [column.name for column in schema if self.file_format == "csv" and isinstance(column.dataType, ArrayType)]
-
-    def _current(self, name: str, folders: Mapping[str, list[str]]) -> DataFrame:
-        rows, key = self.scan(name, folders), self.tables[name].key
-        if not key or all(len(ids) == 1 for ids in folders.values()):
+    def _scattered(self, name: str, max_pieces: int) -> Partitions:
+        counts = Counter(piece.partition for piece in self.last_commit().pieces if piece.table == name)
+        return {partition for partition, count in counts.items() if count > max_pieces}
+
+    def _current(self, name: str, pieces: Sequence[Piece]) -> DataFrame:
+        rows, key = self.scan(name, pieces), self.tables[name].key
+        if not key or len({piece.partition for piece in pieces}) == len(pieces):
             return rows
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("load")))
         return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
@@ -155,46 +163,43 @@ class Store:
 class Load:
     """Writes that are not committed yet. Each returns the written rows, so dependent tables can build on them."""
 
-    def __init__(self, store: Store, previous: Commit):
+    def __init__(self, store: Store):
         self.store = store
-        self.number = previous.number + 1
+        self.base = store.last_commit()
+        self.number = self.base.number + 1
+        # Ids sort in the order of their commits, and a second attempt never meets the files of the first.
         self.id = f"{self.number:09d}-{uuid.uuid4().hex[:8]}"
-        self.folders = {name: dict(previous.folders.get(name, {})) for name in (*previous.folders, *store.tables)}
+        self.kept = list(self.base.pieces)
+        self.written: list[Piece] = []
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, once per table and load. In a table with a key, they supersede the rows with the same key."""
         store, table = self.store, self.store.tables[name]
-        folder = f"{name}/load={self.id}"
-        schema = StructType.fromDDL(table.schema)
-        encoded = {column: f"to_json({column}) AS {column}" for column in store.json_columns(schema)}
-        writer = rows.selectExpr(*(encoded.get(column, column) for column in schema.names)).write
-        writer.options(**_WRITE_OPTIONS[store.file_format]).save(
-            f"{store.folder.uri}/{folder}", store.file_format, partitionBy=table.partition
-        )
-        written = [_WHOLE_TABLE]
+        whole = Piece(name, self.id, "")
+        columns = StructType.fromDDL(table.schema).names
+        store.format.write(rows.selectExpr(*columns), f"{store.folder.uri}/{whole.path}", table.partition)
+        pieces = [whole]
         if table.partition:
-            prefix = f"{table.partition}="
-            written = [child.removeprefix(prefix) for child in store.folder.children(folder) if child.startswith(prefix)]
-        for partition in written:
-            self.folders[name][partition] = [*self.folders[name].get(partition, []), self.id]
-        return store.scan(name, {partition: [self.id] for partition in written}).drop("load")
+            pieces = [Piece(name, self.id, child) for child in store.folder.children(whole.path) if "=" in child]
+        self.written.extend(pieces)
+        return store.scan(name, pieces).drop("load")
 
     def append_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Append to several tables side by side."""
         writes = (partial(self.append, name, rows) for name, rows in tables.items())
         return dict(zip(tables, concurrently(self.store.spark, *writes)))
 
-    def overwrite(self, name: str, rows: DataFrame, partitions: Iterable[date | None] | None = None) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame, partitions: Partitions | None = None) -> DataFrame:
         """Put ``rows`` in place of some partitions of a table, or of all of it."""
-        replaced = set(self.store.partitions(name) if partitions is None else partitions)
-        self.folders[name] = {
-            partition: ids for partition, ids in self.folders[name].items() if _partition_value(partition) not in replaced
-        }
+        self.kept = [piece for piece in self.kept if not piece.is_in(name, partitions)]
         return self.append(name, rows)
 
 
 class RunStore(Store):
-    """A store whose loads replace whole runs, at a cost that depends on the new rows alone."""
+    """A store whose loads replace whole runs, at a cost that depends on the new rows alone.
+
+    A load lists the runs that it takes over in the table ``replaced_runs``, and readers skip their earlier rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], file_format: str = "parquet"):
         tables = {name: Table(schema) for name, schema in {**schemas, "replaced_runs": RUN_SCHEMA}.items()}
@@ -214,16 +219,20 @@ class RunStore(Store):
 
     def retire(self, load: Load, runs: DataFrame) -> None:
         """Record that ``load`` takes over these runs. Weeks that are new to the store need no such record."""
-        stored_weeks = {week for weeks in self.last_commit().folders.values() for week in weeks}
-        if stored_weeks:
-            week = F.coalesce(F.col("week").cast("string"), F.lit(_NULL_PARTITION))
-            load.append("replaced_runs", runs.where(week.isin(*stored_weeks)).select(*RUN).distinct())
-
-    def _current(self, name: str, folders: Mapping[str, list[str]]) -> DataFrame:
-        rows = self.scan(name, folders)
-        replacements = self.last_commit().folders.get("replaced_runs", {})
-        later = {week: [load for load in replacements.get(week, []) if load > min(ids)] for week, ids in folders.items()}
-        if not any(later.values()):
+        if stored_weeks := {piece.partition for piece in load.kept}:
+            stored = F.col("week").isin(*stored_weeks) | F.col("week").isNull()
+            load.append("replaced_runs", runs.where(stored).select(*RUN).distinct())
+
+    def _scattered(self, name: str, max_pieces: int) -> Partitions:
+        # Under a later load's id, the records would retire the very rows that they came with.
+        return set() if name == "replaced_runs" else super()._scattered(name, max_pieces)
+
+    def _current(self, name: str, pieces: Sequence[Piece]) -> DataFrame:
+        rows = self.scan(name, pieces)
+        first_loads = {piece.partition: piece.load for piece in sorted(pieces, reverse=True)}
+        records = [piece for piece in self.last_commit().pieces if piece.is_in("replaced_runs", first_loads)]
+        later = [piece for piece in records if piece.load > first_loads[piece.partition]]
+        if not later:
             return rows
         replaced = self.scan("replaced_runs", later).select(F.struct(*RUN).alias("run"), F.col("load").alias("since"))
         return rows.join(replaced, (F.struct(*RUN) == F.col("run")) & (F.col("load") < F.col("since")), "left_anti")
@@ -231,7 +240,3 @@ class RunStore(Store):
 
 def _commit_file(number: int) -> str:
     return f"_commits/{number:09d}.json"
-
-
-def _partition_value(partition: str) -> date | None:
-    return None if partition in (_NULL_PARTITION, _WHOLE_TABLE) else date.fromisoformat(partition)

@@ -8,7 +8,7 @@ A micro-batch reads only the partitions that its rows fall in and writes only th
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from typing import ClassVar
 
@@ -65,10 +65,11 @@ class StreamJob(ABC):
         """Append in few files; Spark splits a partition that is too large for one task."""
         return load.append(name, rows.hint("rebalance", self.tables[name].partition))
 
-    def append_unseen(self, load: Load, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def append_unseen(self, load: Load, name: str, rows: DataFrame, identity: list[str]) -> DataFrame:
         """Append and return, once each, the rows whose ``identity`` the table does not have yet."""
-        unseen = rows.dropDuplicates(identity).join(self.stored_beside(name, rows), list(identity), "left_anti")
-        return self.append(load, name, unseen)
+        # Narrowing the stored rows to the batch first lets Spark broadcast a small batch instead of shuffling them.
+        repeats = self.stored_beside(name, rows).join(rows, identity, "left_semi")
+        return self.append(load, name, rows.dropDuplicates(identity).join(repeats, identity, "left_anti"))
 
     def accumulate(self, load: Load, name: str, changes: DataFrame, **combine: Callable[[str], Column]) -> None:
         """Upsert ``changes``, one row per key; ``combine`` aggregates each other column with its stored value."""

@@ -100,8 +100,9 @@ class MetricWindows(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        windows = self.store.read("windows").withColumn("sum_value", F.try_divide("sum_value", "valued"))
-        return windows.withColumnRenamed("sum_value", "avg_value").drop("day")
+        values = ("min_value", F.try_divide("sum_value", "valued").alias("avg_value"), "max_value")
+        windows = self.store.read("windows")
+        return windows.select("instance", "metric", "window_start", "datapoints", "valued", "late_rows", *values)
 
 
 class LatestSamples(StreamJob):
@@ -162,7 +163,9 @@ class HeadroomAlerts(StreamJob):
             ((metric == metrics.FREE_STORAGE) & F.col("is_rds") & (observed <= limits.storage_free_pct), "storage_low"),
         ]
         judged = watched.join(modes, RUN).withColumn("observed", first_match(shares, value))
-        breaches = judged.select(*RUN, first_match(rules).alias("rule_id"), times.utc_day("ts").alias("alert_day"), "ts", "observed")
+        breaches = judged.select(
+            *RUN, first_match(rules).alias("rule_id"), times.utc_day("ts").alias("alert_day"), "ts", "observed"
+        )
         return breaches.where(F.col("rule_id").isNotNull())
 
     def apply(self, load: Load, batch: DataFrame) -> None:

@@ -55,8 +55,17 @@ class StatementRollup(StreamJob):
         self.accumulate(load, "summary", changes, **dict.fromkeys(sums, F.sum), worst_query_time_s=F.max, last_ts=F.max)
 
     def result(self) -> DataFrame:
-        summary = self.store.read("summary").withColumn("timed_calls", F.try_divide("total_query_time_s", "timed_calls"))
-        return summary.withColumnRenamed("timed_calls", "avg_query_time_s")
+        return self.store.read("summary").select(
+            *RUN,
+            "statement",
+            "calls",
+            "total_query_time_s",
+            F.try_divide("total_query_time_s", "timed_calls").alias("avg_query_time_s"),
+            "worst_query_time_s",
+            "total_lock_time_s",
+            "total_rows_examined",
+            "last_ts",
+        )
 
 
 class SlowBursts(StreamJob):
@@ -94,7 +103,8 @@ class SlowBursts(StreamJob):
             F.sum("lock_time_s").alias("total_lock_time_s"),
         )
         within_reach = [day for day in self.store.partitions("sessions") if day >= first_day]
-        sessions = self._merged(slots.drop("slot").unionByName(self.store.read("sessions", within_reach).drop("end_day")))
+        stored = self.store.read("sessions", within_reach)
+        sessions = self._merged(slots.drop("slot").unionByName(stored.drop("end_day")))
         load.overwrite("sessions", sessions.hint("rebalance", "end_day"), within_reach)
 
     def result(self) -> DataFrame:
@@ -146,18 +156,20 @@ class SpikeExecutions(StreamJob):
             new_executions = self.append_unseen(load, "executions", batch.where(~is_spike), ["execution_id"])
             new_spikes = self.append_unseen(load, "spikes", batch.where(is_spike), ["instance", "ts", "value"])
         # Stored executions have met the stored spikes, and only need to meet the new ones near them.
-        spans = new_spikes.groupBy("instance").agg((F.min("ts") - reach).alias("since"), (F.max("ts") + reach).alias("until"))
-        concerned = join_lookup(old_executions, spans, ["instance"]).where(F.col("ts").between(F.col("since"), F.col("until")))
+        spans = new_spikes.groupBy("instance").agg(
+            (F.min("ts") - reach).alias("since"), (F.max("ts") + reach).alias("until")
+        )
+        concerned = join_lookup(old_executions, spans, ["instance"]).where(
+            F.col("ts").between(F.col("since"), F.col("until"))
+        )
         matches = self._matches(new_executions, new_spikes.union(old_spikes))
         if self.store.partitions("executions"):
             matches = matches.union(self._matches(concerned.select(*old_executions.columns), new_spikes))
         self.accumulate(load, "marked", matches, **dict.fromkeys(("instance", "ts", "db_user", "spike"), F.max))
 
     def result(self) -> DataFrame:
-        spike_ts = F.timestamp_micros(-F.col("spike.earliness"))
-        return self.store.read("marked").select(
-            "execution_id", "instance", "ts", "db_user", spike_ts.alias("spike_ts"), F.col("spike.value").alias("peak_cpu")
-        )
+        spike = {"spike_ts": F.timestamp_micros(-F.col("spike.earliness")), "peak_cpu": F.col("spike.value")}
+        return self.store.read("marked").withColumns(spike).drop("day", "spike")
 
     def _matches(self, executions: DataFrame, spikes: DataFrame) -> DataFrame:
         """The executions with their best spike, in a form whose maximum is the highest and, of those, the earliest."""

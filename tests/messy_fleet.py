@@ -17,11 +17,44 @@ from tests.support import WEEK, at, week
 INSTANCES = ["alpha", "Alpha", "b [1]+x", "ção", "_e=1%20", "f<b>&", "g😀", "h～"]
 _NAN, _INF = float("nan"), float("inf")
 
-_HINTS = [None, " ", "mysql_community", " MySQL_Community", "mysql", "AURORA ", "Aurora Serverless", "aurora_serverless_v2"]
-_NUMBERS = ["1", "20", "20", "19.9", "40", "-3.7", "0", "+.5", "7.", "1 200", "1\xa0000", "2,5", "1.2E+03", "1e999", "1d"]
+_HINTS = [
+    None,
+    " ",
+    "mysql_community",
+    " MySQL_Community",
+    "mysql",
+    "AURORA ",
+    "Aurora Serverless",
+    "aurora_serverless_v2",
+]
+_NUMBERS = [
+    "1",
+    "20",
+    "20",
+    "19.9",
+    "40",
+    "-3.7",
+    "0",
+    "+.5",
+    "7.",
+    "1 200",
+    "1\xa0000",
+    "2,5",
+    "1.2E+03",
+    "1e999",
+    "1d",
+]
 _NUMBERS += ["NaN", "N/A", "", " ", "\t8\n", "0x10", "١", "3000000000", "1e30", "--1", "."]
 _NAMES = ["a", "A", "b", " b\u2003", "é", "z😀", "z～", "NULL", "\\N", '"', "", "\xa0", "x" * 230]
-_VERSIONS = ["8.0.35", "8.0.36", "8.0", "5.7.44-rds.1", "8.0.mysql_aurora.3.4.1", "8.0.mysql_aurora.3.100", "MYSQL_AURORA.3.4"]
+_VERSIONS = [
+    "8.0.35",
+    "8.0.36",
+    "8.0",
+    "5.7.44-rds.1",
+    "8.0.mysql_aurora.3.4.1",
+    "8.0.mysql_aurora.3.100",
+    "MYSQL_AURORA.3.4",
+]
 _STATEMENTS = [
     None,
     "",
@@ -93,7 +126,11 @@ def _inventory_rows(random: Random, *_):
         "Engine version": _VERSIONS,
         "Instance class": ["db.m5.large"] * 3 + ["DB.Serverless "],
         **dict.fromkeys(inventory.YES_NO_LABELS, ["Sim", "ON", "NÃ£o", "NÃO", "não", "0", "maybe", ""]),
-        **{field.label: ["16", "100", "100", "-8", *random.sample(_NUMBERS, 3)] for field in inventory.FIELDS if field.type != "string"},
+        **{
+            field.label: ["16", "100", "100", "-8", *random.sample(_NUMBERS, 3)]
+            for field in inventory.FIELDS
+            if field.type != "string"
+        },
     }
     labels = [*inventory.LABELS.values(), "Secondary AZ", "Deployment type", "note", "Note", 'a "b" \\ ç', "", None]
     labels = random.choice([_some(random, labels) + random.sample(labels, 4)] * 12 + [[None, " "]])
@@ -141,9 +178,15 @@ def _object_lines(random: Random, *_):
         columns = [*shapes[dataset], "x", "y"]
         for line_no in range(random.choice([1, 4, 12, 12, 55])):
             width = random.choice([len(columns) - 2] * 5 + [0, 1, len(columns)])
-            cells = (random.choice(_NAMES if objects.column_type(name) == "string" else _NUMBERS) for name in columns[:width])
+            cells = (
+                random.choice(_NAMES if objects.column_type(name) == "string" else _NUMBERS) for name in columns[:width]
+            )
             yield {"file_name": f"{dataset}.tsv", "line_no": 2 * line_no, "line": "\t".join(cells)}
-        yield {"file_name": f"{dataset}.tsv", "line_no": 1, "line": random.choice(["d\tt\ti\t0\t4"] * 8 + ["\t \u2003"])}
+        yield {
+            "file_name": f"{dataset}.tsv",
+            "line_no": 1,
+            "line": random.choice(["d\tt\ti\t0\t4"] * 8 + ["\t \u2003"]),
+        }
 
 
 def _summaries(random: Random, *_):
@@ -188,7 +231,9 @@ def _files(random: Random, instance: str, label: date):
         name = f"B/inputs/{line['file_name']}"
         contents[name] = contents.get(name, "") + line["line"] + random.choice(["\n", "\r\n", "\r"])
     contents |= {f"C/inputs/{name}": text for name, text in _slowlog_exports(random)}
-    contents |= dict.fromkeys(["A/inputs/old/ReadIOPS.csv", "A/inputs/ReadIOPS.CSV", "0/inputs/x.csv", "D/inputs/x.csv"], "x")
+    contents |= dict.fromkeys(
+        ["A/inputs/old/ReadIOPS.csv", "A/inputs/ReadIOPS.CSV", "0/inputs/x.csv", "D/inputs/x.csv"], "x"
+    )
     layers = _some(random, "0ABCD", 0.85)
     for name, content in contents.items():
         layer, area, file_name = name.split("/", 2)
@@ -223,7 +268,13 @@ def _metric_exports(random: Random):
         "Label,",
         "Messages,\n" * 37,
     ]
-    odd_lines = ["2025/02/30 00:00:00,1", "2025/09/01 24:00:00,1", "2025/09/01 00:00:60,1", " 2025/09/01 00:00:00,1", ""]
+    odd_lines = [
+        "2025/02/30 00:00:00,1",
+        "2025/09/01 24:00:00,1",
+        "2025/09/01 00:00:60,1",
+        " 2025/09/01 00:00:00,1",
+        "",
+    ]
     endings = ["-2025_09_01_00_00_00-2025_09_08_00_00_00-UTC+3.csv", "_(Average).csv", "-week (1).csv"]
     for metric in _some(random, [*metrics.MEASURED, " Swap ", "-"]):
         lines = random.sample(labels, 3) + random.sample(odd_lines, 2)
@@ -251,6 +302,8 @@ def _slowlog_exports(random: Random):
         header = random.choice([random.sample(header, len(header))] * 15 + [["@ptr", " "]])
         values = {**dict.fromkeys(subjects, _STATEMENTS), "dataset": random.choice([["mine", " mine", ""], ["a", "b"]])}
         rows = [[random.choice(values.get(name, _NUMBERS)) for name in header] for _ in range(4)]
-        name = random.choice([dataset, f" {dataset.upper()} ", f"export-{number}", f"_{number}", "top_sql_lock" + " " * number])
+        name = random.choice(
+            [dataset, f" {dataset.upper()} ", f"export-{number}", f"_{number}", "top_sql_lock" + " " * number]
+        )
         padded = [random.choice([column, f" {column}\xa0"]) for column in header]
         yield f"{name}.csv", _delimited(random, padded, rows, random.choice(",\t"))

@@ -14,9 +14,9 @@ from fleetvitals.plans.warehouse import Warehouse
 from tests.support import WEEK, records, tuples, week, write_tree
 
 FILES = {
-    "calendars/support_calendar_minor_mysql_rds.csv": "engine_version,end_of_standard_support_date\n8.0.35,2025-09-11\n",
+    "calendars/support_calendar_minor_mysql_rds.csv": "engine_version,end_of_standard_support_date\n8.0.35,2025-09-11",
     "in/shop/run.yaml": f"week: {WEEK}\nengine: mysql_community\n",
-    f"in/shop/layer0/inputs/{WEEK}/layer0_inventory.csv": "secao,campo,primary\n,Engine version,8.0.35\n,RAM (GiB),16\n",
+    f"in/shop/layer0/inputs/{WEEK}/layer0_inventory.csv": "secao,campo,primary\n,Engine version,8.0.35\n,RAM (GiB),16",
     f"in/shop/layerA/inputs/{WEEK}/CPUUtilization.csv": "2025/09/01 00:00:00,95\n2025/09/01 00:05:00,80\n",
     f"in/shop/layerA/inputs/{WEEK}/FreeableMemory.csv": "2025/09/01 00:00:00,1000\n",
     f"in/shop/layerA/inputs/{WEEK}/SwapUsage.csv": "2025/09/01 00:00:00,1\n",
@@ -76,7 +76,9 @@ def test_rejected_configs_and_files_are_recorded_with_reasons(assessed):
         "SwapUsage.csv": "metric_not_allowed",
         "errors.csv": "unrecognized",
     }
-    assert tuples(assessed.metrics.read("deliveries"), "instance", "no_datapoints") == [("broken", True), ("shop", False)]
+    assert tuples(
+        assessed.metrics.read("deliveries"), "instance", "no_datapoints"
+    ) == [("broken", True), ("shop", False)]
 
 
 def test_every_step_of_every_run_is_logged(assessed):
@@ -91,7 +93,9 @@ def test_object_tables_are_padded_and_keep_what_does_not_fit(assessed):
     conformed = assessed.objects.read("top_indexes_by_tables")
     assert tuples(conformed, "line_no", "index_count", "surplus") == [(1, "25", ["surplus"]), (2, None, [])]
     assert tuples(assessed.objects.read("extra_tables"), "column_name", "value") == [("col1", "x"), ("col2", "y")]
-    assert tuples(assessed.object_report.read("top_indexes_by_tables"), "list_no", "index_count") == [(1, 25), (2, None)]
+    assert tuples(
+        assessed.object_report.read("top_indexes_by_tables"), "list_no", "index_count"
+    ) == [(1, 25), (2, None)]
     assert tuples(assessed.objects.read("top_tables"), "total_mb") == []
 
 
@@ -109,13 +113,18 @@ def test_a_stopped_assessment_resumes_where_it_was(spark, folder, assessed, monk
         assess(spark, folder)
     with caplog.at_level(logging.INFO, "fleetvitals"):
         assert assess(spark, folder) == [BROKEN, SHOP]
-    assert [line for line in caplog.messages if line.endswith(": done")] == ["report_metrics: done", "report_combined: done"]
+    assert [
+        line for line in caplog.messages if line.endswith(": done")
+    ] == ["report_metrics: done", "report_combined: done"]
     assert everything(Warehouse(spark, folder / "out")) == everything(assessed)
 
 
 def test_assessing_one_week_again_replaces_only_its_runs(spark, folder):
     assess(spark, folder)
-    changes = {f"in/shop/layerA/inputs/{WEEK}/CPUUtilization.csv": "2025/09/01 00:00:00,5", "in/undated/run.yaml": f"week: {WEEK}"}
+    changes = {
+        f"in/shop/layerA/inputs/{WEEK}/CPUUtilization.csv": "2025/09/01 00:00:00,5",
+        "in/undated/run.yaml": f"week: {WEEK}",
+    }
     write_tree(folder, changes)
     calmer = (*SHOP[:3], 2, *SHOP[4:-1], "many_indexes,memory_low")
     assert assess(spark, folder, week=WEEK) == [calmer]
@@ -138,9 +147,17 @@ def test_standing_configs_apply_to_any_week(spark, folder):
 
 
 def test_command_line(spark, folder, capsys):
-    paths = [f"--inputs={folder}/in", f"--calendars={folder}/calendars", f"--output={folder}/out", f"--pages={folder}/pages"]
+    paths = [
+        f"--inputs={folder}/in",
+        f"--calendars={folder}/calendars",
+        f"--output={folder}/out",
+        f"--pages={folder}/pages",
+    ]
     main(["assess", *paths, f"--week={WEEK}", "--wide-sheets", "--format=csv", "--as-of=2025-01-01"])
     assert "connections_high" in capsys.readouterr().out
     results = Warehouse(spark, folder / "out", "csv").assessments.read("results")
-    assert tuples(results, "instance", "lifecycle_level", "findings") == [("manual", None, "connections_high"), ("shop", "OK", SHOP[-1])]
+    assert tuples(results, "instance", "lifecycle_level", "findings") == [
+        ("manual", None, "connections_high"),
+        ("shop", "OK", SHOP[-1]),
+    ]
     assert "Connections reached 2500" in (folder / f"pages/manual/{WEEK}/metrics.html").read_text()

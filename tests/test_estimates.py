@@ -63,7 +63,9 @@ def test_distinct_workload(spark, folder):
     groups = by_period(frame(folder, "executions"), "instance")
     for row in records(fleet.distinct_workload_approx(spark, folder)):
         group = groups.pop((row["instance"], row["period"]))
-        assert [row[bound].replace(tzinfo=None) for bound in ("first_ts", "last_ts")] == [group.ts.min(), group.ts.max()]
+        assert [
+            row[bound].replace(tzinfo=None) for bound in ("first_ts", "last_ts")
+        ] == [group.ts.min(), group.ts.max()]
         for estimate, column in (("distinct_statements", "statement"), ("distinct_clients", "src_ip")):
             assert row[estimate] == pytest.approx(with_text(group, column)[column].nunique(), rel=0.03)
     assert not groups
@@ -72,7 +74,9 @@ def test_distinct_workload(spark, folder):
 def test_frequent_statements(spark, folder):
     executions = with_text(frame(folder, "executions"), "statement")
     totals = executions.groupby("week").size()
-    reported = {(row["week"], row["statement"]): row for row in records(fleet.frequent_statements_approx(spark, folder))}
+    reported = {
+        (row["week"], row["statement"]): row for row in records(fleet.frequent_statements_approx(spark, folder))
+    }
     for (label, statement), calls in executions.groupby(["week", "statement"]).size().items():
         if row := reported.pop((label, statement), None):
             assert row["week_calls"] == totals[label] and calls >= 0.005 * totals[label]
@@ -83,17 +87,21 @@ def test_frequent_statements(spark, folder):
 
 
 def test_sketches_hold_once_they_overflow(spark):
-    statement = "CASE WHEN id < 2000 THEN 'frequent' WHEN id < 2999 THEN 'rare' ELSE concat('once ', id) END AS statement"
+    statement = "CASE WHEN id < 2000 THEN 'frequent' WHEN id < 2999 THEN 'rare' ELSE 'once ' || id END AS statement"
     fixed = ["'db' AS instance", "DATE '2025-09-01' AS week", "timestamp_seconds(id) AS ts", "' ' AS src_ip"]
     times = ["1D AS query_time_s", "0D AS lock_time_s"]
     executions = spark.range(200_000).selectExpr("id AS execution_id", statement, *fixed, *times)
-    assert tuples(sketches.frequent_statements(executions), "statement", "estimated_calls") == [("frequent", pytest.approx(2000, abs=200))]
+    assert tuples(
+        sketches.frequent_statements(executions), "statement", "estimated_calls"
+    ) == [("frequent", pytest.approx(2000, abs=200))]
     counts = tuples(sketches.distinct_workload(executions), "distinct_statements", "distinct_clients")
     assert counts == [(pytest.approx(197_003, rel=0.03), 0)] * 2
 
 
 def spread_within(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    return np.array([np.linalg.norm(point - points[labels == label].mean(axis=0)) for point, label in zip(points, labels)])
+    return np.array(
+        [np.linalg.norm(point - points[labels == label].mean(axis=0)) for point, label in zip(points, labels)]
+    )
 
 
 def best_cost(points: np.ndarray, starts: int = 300) -> float:
@@ -137,7 +145,9 @@ def flat_runs(spark, cpu_levels):
     ],
 )
 def test_clusters_of_few_distinct_runs(spark, levels, expected):
-    assert [cluster for _, cluster in tuples(workloads.clusters(flat_runs(spark, levels)), "instance", "cluster")] == expected
+    assert [
+        cluster for _, cluster in tuples(workloads.clusters(flat_runs(spark, levels)), "instance", "cluster")
+    ] == expected
 
 
 def test_clusters_do_not_depend_on_the_layout_of_the_input(spark):

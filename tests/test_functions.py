@@ -47,13 +47,17 @@ def test_only_finite_decimal_text_is_a_number(check):
 
 def test_integers_drop_the_fraction_and_keep_every_digit(check):
     exact = {"9007199254740993": 9007199254740993, "-9223372036854775808.9": -(2**63), "9223372036854775808": None}
-    check(lambda column: numbers.number(column, "bigint"), {**exact, "-2.9": -2, "-.5": 0, "1.2E+03": 1200, "1e19": None})
+    check(
+        lambda column: numbers.number(column, "bigint"), {**exact, "-2.9": -2, "-.5": 0, "1.2E+03": 1200, "1e19": None}
+    )
     check(lambda column: numbers.number(column, "int"), {"2147483647.9": 2147483647, "2147483648": None, "3e9": None})
 
 
 def test_a_decimal_comma_counts_only_on_request(check):
     check(numbers.spaced_number, {"\t1 200\xa0000 ": 1200000.0, "1,5": None, "1\t2": None})
-    check(lambda column: numbers.spaced_number(column, decimal_comma=True), {"0,5": 0.5, "1.000,5": None, "16 GiB": None})
+    check(
+        lambda column: numbers.spaced_number(column, decimal_comma=True), {"0,5": 0.5, "1.000,5": None, "16 GiB": None}
+    )
 
 
 def test_whole_numbers_are_written_plainly(check):
@@ -61,13 +65,33 @@ def test_whole_numbers_are_written_plainly(check):
 
 
 def test_dates_in_many_spellings(check):
-    valid = ["2026-09-05T10:00", "20260905", "5-Sep-2026", "05-SEPTEMBER-2026", " 5  sept\xa02026 ", "5 September, 2026"]
-    invalid = ["September 5, 2026", "March 2026", "31-Feb-2026", "2026-9-5", "5-Sep 2026", "5 Set 2026", "0000-01-01", ""]
+    valid = [
+        "2026-09-05T10:00",
+        "20260905",
+        "5-Sep-2026",
+        "05-SEPTEMBER-2026",
+        " 5  sept\xa02026 ",
+        "5 September, 2026",
+    ]
+    invalid = [
+        "September 5, 2026",
+        "March 2026",
+        "31-Feb-2026",
+        "2026-9-5",
+        "5-Sep 2026",
+        "5 Set 2026",
+        "0000-01-01",
+        "",
+    ]
     check(times.free_form_date, {**dict.fromkeys(valid, date(2026, 9, 5)), **dict.fromkeys(invalid)})
 
 
 def test_times_are_utc_also_before_the_epoch(check):
-    cases = {"1969/12/31 20:59:59": "1969-12-31 23:59", "2025-03-09 23:30:00": "2025-03-10 02:30", "2025-02-29 00:00:00": None}
+    cases = {
+        "1969/12/31 20:59:59": "1969-12-31 23:59",
+        "2025-03-09 23:30:00": "2025-03-10 02:30",
+        "2025-02-29 00:00:00": None,
+    }
     check(lambda column: times.utc_text(times.local_time(column, F.lit(-3 * times.HOUR))), cases)
 
 

@@ -41,19 +41,27 @@ def test_drift_ignores_arrival_order(spark, tmp_path, messy_dir):
 
 def test_a_corrected_week_heals_the_periods_around_it(spark, tmp_path):
     def fields(values: dict[int, str]):
-        rows = [{"week": week(no), "row_no": 1, "campo": "vCPU", "primary_value": value} for no, value in values.items()]
+        rows = [
+            {"week": week(no), "row_no": 1, "campo": "vCPU", "primary_value": value} for no, value in values.items()
+        ]
         return inventory.collapse(table(spark, "inventory_rows", rows))
 
     drift = DriftHistory(spark, tmp_path)
     drift.merge(fields({0: "4", 1: "44", 3: "4"}))
-    assert tuples(drift.contents(), "version", "value", "valid_to") == [(1, "4", week(1)), (2, "44", week(3)), (3, "4", None)]
+    assert tuples(drift.contents(), "version", "value", "valid_to") == [
+        (1, "4", week(1)),
+        (2, "44", week(3)),
+        (3, "4", None),
+    ]
     drift.merge(fields({1: "4"}))
     assert tuples(drift.contents(), "version", "weeks_seen", "valid_to") == [(1, 3, None)]
 
 
 def test_a_delivery_replaces_whole_runs_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def samples(*rows):
-        return table(spark, "metric_samples", [{"instance": name, "metric": metric, "ts": at()} for name, metric in rows])
+        return table(
+            spark, "metric_samples", [{"instance": name, "metric": metric, "ts": at()} for name, metric in rows]
+        )
 
     def stop(*_):
         raise InterruptedError

@@ -57,14 +57,18 @@ def test_a_serverless_hint_decides_the_metrics_but_not_the_deployment(spark):
 
 def test_invalid_json_has_no_attributes(spark):
     stored = [("db", WEEK, text) for text in ('{"b": null, "B": "\\"é", "a": "1"}', '{"a": ', "[1]", "", None)]
-    attributes = inventory.expand_attributes(spark.createDataFrame(stored, "instance string, week date, attributes_json string"))
+    attributes = inventory.expand_attributes(
+        spark.createDataFrame(stored, "instance string, week date, attributes_json string")
+    )
     assert tuples(attributes, "list_no", "field", "value") == [(1, "a", "1"), (2, "B", '"é'), (3, "b", None)]
 
 
 def test_days_are_counted_from_the_week_or_a_given_day(spark):
     *_, settings = sheet(spark, (None, "Engine version", "8.0.35"))
     entry = {"engine_version": "8.0.35", "end_of_standard_support_date": "11-Sep-2025"}
-    entries = table(spark, "support_calendars", [{"file_name": "support_calendar_minor_mysql_rds.csv", "row_no": 1, **entry}])
+    entries = table(
+        spark, "support_calendars", [{"file_name": "support_calendar_minor_mysql_rds.csv", "row_no": 1, **entry}]
+    )
     for as_of, days in ((None, 10), (date(2025, 9, 19), -8)):
         support = lifecycle.with_support(inventory.profiles(settings), calendars.unify_calendars(entries), as_of)
         assert tuples(support, "minor_days", "major_days") == [(days, None)]
@@ -87,13 +91,17 @@ def test_the_two_policies_at_their_limits(spark):
         (91, "OK", "OK"),
         (None, "OK", "OK"),
     ]
-    graded = lifecycle.with_advice(lifecycle.with_alerts(countdowns(spark, *((row[0], None, None, None) for row in expected))))
+    graded = lifecycle.with_advice(
+        lifecycle.with_alerts(countdowns(spark, *((row[0], None, None, None) for row in expected)))
+    )
     assert tuples(graded, "minor_days", "warning_level", "level") == expected
 
 
 def test_reasons_are_listed_in_order(spark):
     support = countdowns(spark, (-8, 180, 30, "Yes"), (91, 90, 30, "No"), (92, 181, 31, "Yes"))
-    reasons = "Minor support ends in -8d; Major standard support ends in 180d; Extended Support year1 pricing starts in 30d"
+    reasons = (
+        "Minor support ends in -8d; Major standard support ends in 180d; Extended Support year1 pricing starts in 30d"
+    )
     assert tuples(lifecycle.with_alerts(support), "minor_days", "warning_level", "warning_reasons") == [
         (-8, "CRITICAL", reasons),
         (91, "CRITICAL", "Major standard support ends in 90d"),

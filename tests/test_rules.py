@@ -6,8 +6,9 @@ import pytest
 
 from fleetvitals.catalog import metrics
 from fleetvitals.operators import kpis, objects, rules, series
+from fleetvitals.queries.metrics import wide_sheet_kpis
 from fleetvitals.sources.object_files import known_records
-from tests.support import WEEK, assert_same, at, records, table, tuples
+from tests.support import WEEK, assert_same, at, records, table, tuples, write_tables
 
 RDS = {
     "is_rds": True,
@@ -38,9 +39,17 @@ CASES = [
     ({metrics.FREE_MEMORY: None}, {"ram_gib": 0.0}, ["ram_unknown"]),
     ({metrics.FREE_MEMORY: 1}, {"ram_gib": 0.0, "is_rds": False, "is_aurora": True}, []),
     ({metrics.FREE_STORAGE: 15.001 * metrics.GIB}, {"max_storage_threshold_gib": 150.0}, []),
-    ({metrics.FREE_STORAGE: 15 * metrics.GIB}, {"max_storage_threshold_gib": 150.0}, ["storage_low", "storage_low_vs_max"]),
+    (
+        {metrics.FREE_STORAGE: 15 * metrics.GIB},
+        {"max_storage_threshold_gib": 150.0},
+        ["storage_low", "storage_low_vs_max"],
+    ),
     ({metrics.FREE_STORAGE: 1}, {"is_rds": False}, []),
-    ({metrics.FREE_STORAGE: 1}, {"allocated_storage_gib": 0.0, "max_storage_threshold_gib": 9.0}, ["allocation_unknown"]),
+    (
+        {metrics.FREE_STORAGE: 1},
+        {"allocated_storage_gib": 0.0, "max_storage_threshold_gib": 9.0},
+        ["allocation_unknown"],
+    ),
     ({metrics.READ_IOPS: 799, metrics.WRITE_IOPS: None}, {}, []),
     ({metrics.READ_IOPS: 800, metrics.WRITE_IOPS: None}, {}, ["iops_high"]),
     ({metrics.READ_IOPS: 800}, {}, []),
@@ -63,7 +72,9 @@ def test_every_rule_at_its_threshold(spark):
         for metric, value in values.items()
     ]
     modes = [{"instance": str(no), **mode} for no, (_, mode, _) in enumerate(CASES)]
-    findings = records(rules.metric_findings(vitals(spark, samples, modes)), "rule_order", "instance", "rule_id", "message")
+    findings = records(
+        rules.metric_findings(vitals(spark, samples, modes)), "rule_order", "instance", "rule_id", "message"
+    )
     for no, (values, mode, expected) in enumerate(CASES):
         assert [row["rule_id"] for row in findings if row["instance"] == str(no)] == expected, (values, mode)
     assert len({row["rule_id"] for row in findings}) == 15
@@ -82,8 +93,15 @@ def test_key_figures_are_taken_over_one_mean_per_time(spark):
 
 
 def test_total_iops_is_appended_without_touching_the_samples(spark):
-    values = [("a", metrics.READ_IOPS, 1), ("a", metrics.READ_IOPS, 3), ("a", metrics.WRITE_IOPS, 5), (None, metrics.READ_IOPS, 9)]
-    samples = table(spark, "metric_samples", [{"ts": at(), **dict(zip(("resource_id", "metric", "value"), row))} for row in values])
+    values = [
+        ("a", metrics.READ_IOPS, 1),
+        ("a", metrics.READ_IOPS, 3),
+        ("a", metrics.WRITE_IOPS, 5),
+        (None, metrics.READ_IOPS, 9),
+    ]
+    samples = table(
+        spark, "metric_samples", [{"ts": at(), **dict(zip(("resource_id", "metric", "value"), row))} for row in values]
+    )
     extended = series.with_total_iops(samples)
     assert_same(extended.where("source_file IS NULL").select(samples.columns), samples)
     assert tuples(extended.where("metric = 'TotalIOPS'"), "resource_id", "value") == [("", 9), ("a", 7)]
@@ -107,3 +125,25 @@ def test_object_rules_see_raw_numbers(spark):
         ("busy", "fragmentation", 38, 2),
         ("busy", "many_indexes", 1000, 1),
     ]
+
+
+def test_key_figures_of_a_hand_made_sheet_count_every_record(spark, tmp_path):
+    files = {
+        f"db/layer0/inputs/{WEEK}/layer0_inventory.csv": "secao,campo,primary\n,Allocated storage (GiB),4",
+        f"db/layerA/collected/{WEEK}/cloudwatch_wide.csv": (
+            "timestamp,TotalIOPS,ReadLatency,FreeStorageSpace\n"
+            f"2025-09-01 00:00:00,10,,{metrics.GIB}\n2025-09-01 00:00:00,30,NaN\ntotal,40\n"
+        ),
+    }
+    folder = write_tables(
+        tmp_path,
+        run_configs=[{"config_path": "db/run.yaml", "week": WEEK}],
+        input_files=[{"path": path, "content": content} for path, content in files.items()],
+    )
+    assert tuples(wide_sheet_kpis(spark, folder), "metric", "points", "avg_value", "p95_value") == [
+        (metrics.READ_LATENCY, 0, None, None),
+        ("StorageFreeGiB", 1, 1, 1),
+        ("StorageFreePct", 1, 25, 25),
+        ("StorageUsedPct", 1, 75, 75),
+        (metrics.TOTAL_IOPS, 2, 20, 29),
+    ]

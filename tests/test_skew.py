@@ -64,10 +64,14 @@ def test_percentiles_are_exact(spark, configure, limit):
 def test_ranks_follow_the_order_through_ties_and_nulls(spark, cluster_like, limit):
     random = Random(2)
     keys = ["hot"] * 2000 + [None] * 50 + ["small"] * 3
-    rows = [(key, random.choice([1, 1, 1, 2, None]), random.choice(["a", "é", None]), no) for no, key in enumerate(keys)]
+    rows = [
+        (key, random.choice([1, 1, 1, 2, None]), random.choice(["a", "é", None]), no) for no, key in enumerate(keys)
+    ]
     expected = {}
     for key in set(keys):
-        group = sorted((row for row in rows if row[0] == key), key=lambda row: (-(row[1] or 0), row[2] is None, row[2], row[3]))
+        group = sorted(
+            (row for row in rows if row[0] == key), key=lambda row: (-(row[1] or 0), row[2] is None, row[2], row[3])
+        )
         expected |= {row[3]: rank for rank, row in enumerate(group[:limit], start=1)}
     table = spark.createDataFrame(rows, "key string, calls int, name string, no int")
     result = ranked(table, ["key"], descending_by("calls", "name", "no"), limit)
@@ -87,8 +91,12 @@ def timeline(request, spark, configure):
     """Probes and samples on a coarse grid, so that ties and distances of exactly the reach are frequent."""
     configure(skew.GROUP_LIMIT_SETTING, request.param)
     random = Random(3)
-    probes = [(no, random.choice("abc"), at(random.randrange(-80, 80) * 5 + random.choice([0, 0, 1e-6]))) for no in range(600)]
-    samples = [(key, at(second * 10), random.randrange(5)) for key in "ab" for second in random.sample(range(-40, 40), 25)]
+    probes = [
+        (no, random.choice("abc"), at(random.randrange(-80, 80) * 5 + random.choice([0, 0, 1e-6]))) for no in range(600)
+    ]
+    samples = [
+        (key, at(second * 10), random.randrange(5)) for key in "ab" for second in random.sample(range(-40, 40), 25)
+    ]
     frames = (
         spark.createDataFrame(probes, "no int, key string, ts timestamp"),
         spark.createDataFrame(samples, "key string, ts timestamp, value int"),

@@ -32,7 +32,9 @@ def landed(spark, run):
 
 
 def test_a_folder_tree_gives_the_same_files_as_a_table(spark, tmp_path, messy_tables, messy_dir):
-    tree = LandingFolder(write_tree(tmp_path / "a [b]", {row["path"]: row["content"] for row in messy_tables["input_files"]}))
+    tree = LandingFolder(
+        write_tree(tmp_path / "a [b]", {row["path"]: row["content"] for row in messy_tables["input_files"]})
+    )
     held = LandingTable(tables.read_table(spark, messy_dir, "input_files"))
     runs = configs.accepted_runs(tables.read_table(spark, messy_dir, "run_configs"))
     columns = ["path", "instance", "week", "layer", "file_name", "size_bytes", "content"]
@@ -42,7 +44,11 @@ def test_a_folder_tree_gives_the_same_files_as_a_table(spark, tmp_path, messy_ta
 
 
 def test_bad_bytes_and_misplaced_entries_stop_nothing(tmp_path, run):
-    files = {f"db/layerA/inputs/{WEEK}/a.csv": b"caf\xe9", f"db/layerB/inputs/{WEEK}": "", f"db/layerC/inputs/{WEEK}/b.csv/c": ""}
+    files = {
+        f"db/layerA/inputs/{WEEK}/a.csv": b"caf\xe9",
+        f"db/layerB/inputs/{WEEK}": "",
+        f"db/layerC/inputs/{WEEK}/b.csv/c": "",
+    }
     assert tuples(LandingFolder(write_tree(tmp_path, files)).inputs(run), "content") == [("caf�",)]
 
 
@@ -53,7 +59,9 @@ def test_an_instance_name_cannot_lead_out_of_the_root(tmp_path, run):
 
 def test_configs_are_read_from_yaml(spark, tmp_path):
     files = {
-        "a/run.yaml": "# note\ninstance: shop#1  # why\nengine: 'aurora # x'\nweek: \"2025-09-01\"\r\ntz_offset_hours: +1\n",
+        "a/run.yaml": (
+            "# note\ninstance: shop#1  # why\nengine: 'aurora # x'\nweek: \"2025-09-01\"\r\ntz_offset_hours: +1\n"
+        ),
         "b/run.yml": "layerA:\n  week: 2020-01-01\ninstance: ~\nengine:   # none\n",
         "b/notes.txt": "week: 2025-09-01",
         "c/empty.yaml": "",
@@ -116,7 +124,9 @@ def test_a_metric_export(landed):
     samples = metric_exports.datapoints(exports)
     assert tuples(samples, "line_no", "ts", "value") == [(3, at(10800), 10), (4, at(11100), 15), (5, at(11400), None)]
     assert set(tuples(samples, *metric_exports.LABEL_COLUMNS)) == {("db-0", "CPU Utilization", "Average", 300)}
-    assert tuples(metric_exports.export_manifest(exports, samples), "metric_id", "included", "datapoints", "valued") == [
+    assert tuples(
+        metric_exports.export_manifest(exports, samples), "metric_id", "included", "datapoints", "valued"
+    ) == [
         ("ACUUtilization", False, None, None),
         ("CPUUtilization_(Average)", True, 3, 2),
     ]
@@ -127,5 +137,8 @@ def test_the_two_ways_to_recognize_an_export_may_disagree(landed):
     exports = slowlog_exports.open_exports(landed("C", {"export-1.csv": content}))
     assert tuples(slowlog_exports.recognize(exports), "dataset", "matched_by") == [("top_sql_total_time", "header")]
     assert tuples(slowlog_exports.recognize_by_content(exports), "dataset", "row_count") == [(None, 2)]
-    first = {cell["column_name"]: cell["value"] for cell in records(slowlog_exports.export_cells(exports).where("row_no = 1"))}
+    first = {
+        cell["column_name"]: cell["value"]
+        for cell in records(slowlog_exports.export_cells(exports).where("row_no = 1"))
+    }
     assert first == {"stmt": "SELECT a,\n b", "calls": "1 200", "total_query_time_s": "36.5"}

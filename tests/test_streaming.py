@@ -53,14 +53,18 @@ def test_order_batches_and_stops_do_not_matter(spark, tmp_path, monkeypatch, mes
         if batch in (1, 2):
             # One stop comes just before the job's commit, the other between that and the checkpoint's.
             doomed = job_class(spark, tmp_path / "job")
-            monkeypatch.setattr(*((doomed.store.folder, "create_text") if batch == 1 else (doomed.store, "compact")), stop)
+            monkeypatch.setattr(
+                *((doomed.store.folder, "create_text") if batch == 1 else (doomed.store, "compact")), stop
+            )
             with pytest.raises(StreamingQueryException):
                 run(doomed)
         result = run(job_class(spark, tmp_path / "job"))
 
     assert_same(result, duck(messy_dir, expected_sql(name)))
     if job_class is ExportIngest:
-        assert_same(job_class(spark, tmp_path / "job").store.read("samples"), duck(messy_dir, expected_sql("metric_ingest")))
+        assert_same(
+            job_class(spark, tmp_path / "job").store.read("samples"), duck(messy_dir, expected_sql("metric_ingest"))
+        )
 
 
 def entries(*seconds: float) -> list[dict]:
@@ -83,7 +87,9 @@ def test_a_late_entry_joins_two_sessions_across_midnight(spark, tmp_path):
 
 def test_a_running_job_follows_its_input_and_writes_only_what_changes(spark, tmp_path):
     job = StatementRollup(spark, tmp_path / "job")
-    deliver(tmp_path, "slow_executions", [{**row, "statement": f"CALL p{row['execution_id']}"} for row in entries(1, 2, 3)])
+    deliver(
+        tmp_path, "slow_executions", [{**row, "statement": f"CALL p{row['execution_id']}"} for row in entries(1, 2, 3)]
+    )
     query = job.start(stream_table(spark, str(tmp_path), "slow_executions"), every="100 milliseconds")
     try:
         query.processAllAvailable()
