@@ -122,7 +122,7 @@ class _Assessment:
         self.deliveries = materialize(
             files.groupBy(*accepted.columns).agg(
                 F.sort_array(F.collect_set("layer")).alias("layers"),
-                F.bit_xor(F.xxhash64("path", "size_bytes", "modified_at")).alias("files_hash"),
+                F.bit_xor(F.xxhash64("path", "modified_at")).alias("files_hash"),
             )
         )
         self.runs = self.deliveries.select(*accepted.columns)

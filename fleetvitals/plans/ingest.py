@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import coverage, inventory, lifecycle, objects, series, slowlog
-from fleetvitals.runtime import checkpoint
+from fleetvitals.runtime import checkpoint, materialize
 from fleetvitals.sources import configs, inventory_sheets, metric_exports, object_files, slowlog_exports, wide_sheets
 from fleetvitals.sources.store import Load, RunStore
 
@@ -114,8 +114,9 @@ def ingest_wide_sheets(store: RunStore, files: DataFrame, runs: DataFrame, label
 
 def ingest_objects(store: RunStore, inputs: DataFrame, runs: DataFrame, label: str | None = None) -> None:
     """Layer B: the eight conformed tables, the files that fit none of them, and the manifest."""
-    sources = object_files.choose_sources(_layer(inputs, OBJECTS))
-    records = checkpoint(object_files.file_records(sources))
+    # The files are fetched once. Sorted like this, each table's writer can skip the pages of the other datasets.
+    sources = materialize(object_files.choose_sources(_layer(inputs, OBJECTS)).sortWithinPartitions("dataset"))
+    records = object_files.file_records(sources)
     with store.replacing(runs, label) as load:
         load.append_all(
             manifest=object_files.source_manifest(sources, records),
