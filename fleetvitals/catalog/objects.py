@@ -44,10 +44,11 @@ class Listing(NamedTuple):
     limit: int
 
 
+TOP_TEN = 10
 LISTINGS = {
     "db_sizes": Listing("Databases by size", "size_mb", 50),
-    "top_tables": Listing("Largest tables", "total_mb", 10),
-    "top_indexes": Listing("Largest indexes", "approx_index_mb", 10),
+    "top_tables": Listing("Largest tables", "total_mb", TOP_TEN),
+    "top_indexes": Listing("Largest indexes", "approx_index_mb", TOP_TEN),
     "unused_indexes": Listing("Possibly unused indexes", "approx_index_mb", 50),
     "table_fragmentation": Listing("Fragmented tables", "free_pct", 50),
     "table_scans": Listing("Tables read by full scans", "rows_full_scanned", 50),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN, WARNING
-from fleetvitals.catalog.objects import COLUMNS, FACTS, LISTINGS, NAME_COLUMNS, column_type
+from fleetvitals.catalog.objects import COLUMNS, FACTS, LISTINGS, NAME_COLUMNS, TOP_TEN, column_type
 from fleetvitals.functions.numbers import settled, spaced_number
 from fleetvitals.functions.text import blank_to_null, lookup, shortened
 from fleetvitals.operators import skew
@@ -89,22 +89,20 @@ def largest(records: DataFrame, dataset: str, limit: int | None = None) -> DataF
 
 
 def first_lines(records: DataFrame, limit: int | None = None) -> DataFrame:
-    """The records that open each listing, with a ``list_no``. The collecting query has already ordered the files.
+    """The records that a report shows, with a ``list_no``: the first server facts, and the start of each listing.
 
-    ``limit`` changes the length of all listings but the two top-ten ones.
+    The collecting queries have already ordered the files. ``limit`` is the length of all but the top-ten listings.
     """
-    limits = {
-        dataset: listing.limit if listing.limit == 10 else limit or listing.limit
-        for dataset, listing in LISTINGS.items()
-    }
-    listed = records.where(F.col("dataset").isin(*LISTINGS))
-    numbered = ranked(listed, [*RUN, "dataset"], ["line_no"], max(limits.values()), name="list_no")
+    limits = {FACTS: 1}
+    for dataset, listing in LISTINGS.items():
+        limits[dataset] = limit if limit and listing.limit != TOP_TEN else listing.limit
+    numbered = ranked(records, [*RUN, "dataset"], ["line_no"], max(limits.values()), name="list_no")
     return numbered.where(F.col("list_no") <= lookup(F.col("dataset"), limits))
 
 
 def overview(listed: DataFrame, preview_chars: int = 220) -> DataFrame:
-    """All `first_lines` in one shape: what the line is about, and the measure of its listing."""
-    return listed.select(
+    """The listings in `first_lines` in one shape: what each line is about, and the measure of its listing."""
+    return listed.where(F.col("dataset") != FACTS).select(
         *RUN,
         "dataset",
         "list_no",

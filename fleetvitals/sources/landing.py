@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, LAYERS, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.functions.text import first_match
-from fleetvitals.runtime import checkpoint, join_lookup
+from fleetvitals.runtime import join_lookup
 from fleetvitals.sources import trees
 from fleetvitals.sources.configs import ACCEPTED
 
@@ -79,8 +79,7 @@ class LandingFolder(Landing):
         inside = runs.where(~F.col("instance").rlike(r"(?:^|/)\.\.(?:/|\z)"))
         folders = inside.withColumn("folder", F.explode(F.lit(list(names))))
         folders = folders.select(F.concat_ws("/", "instance", "folder", F.col("week").cast("string")).alias("path"))
-        # The listing is taken once, so that every step and every retried task sees the same files.
-        listing = checkpoint(join_lookup(_located(trees.list_files(folders, self.root), names), runs, RUN))
+        listing = join_lookup(_located(trees.list_files(folders, self.root), names), runs, RUN)
         return trees.with_content(listing, self.root)
 
 

@@ -33,17 +33,19 @@ def name_exports(files: DataFrame) -> DataFrame:
         empty_to_null(F.regexp_extract("file_name", _DOWNLOAD_NAME, 1)),
         F.substring_index(without_suffix("file_name", ".csv"), "-", 1),
     )
-    named = computed_once(files, metric_id=metric_id, letters=F.lower(F.regexp_replace(metric_id, "[^A-Za-z0-9]", "")))
     # File names spell the statistic in many ways, so only the part of a metric's name before it has to match.
-    known = first_match((F.col("letters").startswith(name.split("_")[0].lower()), name) for name in metrics.MEASURED)
-    named = computed_once(named, known=known).withColumns(
+    prefixes = [name.split("_")[0].lower() for name in metrics.MEASURED]
+    letters = F.lower(F.regexp_replace(metric_id, "[^A-Za-z0-9]", ""))
+    prefix = F.regexp_extract(letters, f"^({'|'.join(prefixes)})", 1)
+    known = F.try_element_at(F.map_from_arrays(F.lit(prefixes), F.lit(list(metrics.MEASURED))), prefix)
+    return files.withColumns(
         {
             "source_file": F.col("file_name"),
-            "metric": F.coalesce("known", trimmed("metric_id")),
-            "included": F.col("known").isNotNull() & is_allowed(F.col("known")),
+            "metric_id": metric_id,
+            "metric": F.coalesce(known, trimmed(metric_id)),
+            "included": known.isNotNull() & is_allowed(known),
         }
     )
-    return named.drop("letters", "known")
 
 
 def with_labels(files: DataFrame) -> DataFrame:

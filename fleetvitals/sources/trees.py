@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.runtime import checkpoint
 from fleetvitals.sources import task_io
 from fleetvitals.sources.folders import Folder
 
+_BYTES_PER_TASK = 256 * 2**20
+# Opening a file or listing a folder takes about as long as handling this many bytes.
+_BYTES_PER_CALL = 128 * 2**10
+
 
 def list_root(spark: SparkSession, root: str) -> DataFrame:
     """The entries directly in ``root``: ``path``, ``is_folder``, ``size_bytes`` and ``modified_at``."""
@@ -23,7 +28,7 @@ def list_root(spark: SparkSession, root: str) -> DataFrame:
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
     """The files directly in the folders named by column ``path``; a folder that does not exist has none."""
-    return _entries(_spread(folders.select("path")), root).where(~F.col("is_folder")).drop("is_folder")
+    return _entries(_spread(folders.select("path"), F.lit(0)), root).where(~F.col("is_folder")).drop("is_folder")
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
@@ -34,7 +39,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return task_io.read_texts(uri, paths)
 
-    return _spread(files).withColumn("content", content("path"))
+    return _spread(files, F.col("size_bytes")).withColumn("content", content("path"))
 
 
 def _entries(folders: DataFrame, root: str) -> DataFrame:
@@ -42,8 +47,12 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     return folders.mapInArrow(lambda batches: task_io.list_entries(uri, batches), task_io.ENTRY_SCHEMA)
 
 
-def _spread(paths: DataFrame) -> DataFrame:
-    """A path is a few bytes but stands for a slow call, so Spark's size-based partitioning would use too few tasks."""
-    spark = paths.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return paths.repartition(tasks, "path")
+def _spread(paths: DataFrame, size_bytes: Column) -> DataFrame:
+    """Fix the paths, so that every step and retried task sees the same ones, and share out the work they stand for.
+
+    Spark would go by the size of the paths themselves, and use far too few tasks.
+    """
+    paths = checkpoint(paths)
+    count, work = paths.agg(F.count("*"), F.sum(size_bytes + _BYTES_PER_CALL)).first()
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    return paths.repartition(max(min(count, cores), (work or 0) // _BYTES_PER_TASK + 1), "path")

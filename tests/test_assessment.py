@@ -76,9 +76,8 @@ def test_rejected_configs_and_files_are_recorded_with_reasons(assessed):
         "SwapUsage.csv": "metric_not_allowed",
         "errors.csv": "unrecognized",
     }
-    assert tuples(
-        assessed.metrics.read("deliveries"), "instance", "no_datapoints"
-    ) == [("broken", True), ("shop", False)]
+    deliveries = assessed.metrics.read("deliveries")
+    assert tuples(deliveries, "instance", "no_datapoints") == [("broken", True), ("shop", False)]
 
 
 def test_every_step_of_every_run_is_logged(assessed):
@@ -93,9 +92,8 @@ def test_object_tables_are_padded_and_keep_what_does_not_fit(assessed):
     conformed = assessed.objects.read("top_indexes_by_tables")
     assert tuples(conformed, "line_no", "index_count", "surplus") == [(1, "25", ["surplus"]), (2, None, [])]
     assert tuples(assessed.objects.read("extra_tables"), "column_name", "value") == [("col1", "x"), ("col2", "y")]
-    assert tuples(
-        assessed.object_report.read("top_indexes_by_tables"), "list_no", "index_count"
-    ) == [(1, 25), (2, None)]
+    listing = assessed.object_report.read("top_indexes_by_tables")
+    assert tuples(listing, "list_no", "index_count") == [(1, 25), (2, None)]
     assert tuples(assessed.objects.read("top_tables"), "total_mb") == []
 
 
@@ -113,9 +111,8 @@ def test_a_stopped_assessment_resumes_where_it_was(spark, folder, assessed, monk
         assess(spark, folder)
     with caplog.at_level(logging.INFO, "fleetvitals"):
         assert assess(spark, folder) == [BROKEN, SHOP]
-    assert [
-        line for line in caplog.messages if line.endswith(": done")
-    ] == ["report_metrics: done", "report_combined: done"]
+    repeated = [line for line in caplog.messages if line.endswith(": done")]
+    assert repeated == ["report_metrics: done", "report_combined: done"]
     assert everything(Warehouse(spark, folder / "out")) == everything(assessed)
 
 

@@ -63,9 +63,8 @@ def test_distinct_workload(spark, folder):
     groups = by_period(frame(folder, "executions"), "instance")
     for row in records(fleet.distinct_workload_approx(spark, folder)):
         group = groups.pop((row["instance"], row["period"]))
-        assert [
-            row[bound].replace(tzinfo=None) for bound in ("first_ts", "last_ts")
-        ] == [group.ts.min(), group.ts.max()]
+        bounds = [row[bound].replace(tzinfo=None) for bound in ("first_ts", "last_ts")]
+        assert bounds == [group.ts.min(), group.ts.max()]
         for estimate, column in (("distinct_statements", "statement"), ("distinct_clients", "src_ip")):
             assert row[estimate] == pytest.approx(with_text(group, column)[column].nunique(), rel=0.03)
     assert not groups
@@ -91,9 +90,8 @@ def test_sketches_hold_once_they_overflow(spark):
     fixed = ["'db' AS instance", "DATE '2025-09-01' AS week", "timestamp_seconds(id) AS ts", "' ' AS src_ip"]
     times = ["1D AS query_time_s", "0D AS lock_time_s"]
     executions = spark.range(200_000).selectExpr("id AS execution_id", statement, *fixed, *times)
-    assert tuples(
-        sketches.frequent_statements(executions), "statement", "estimated_calls"
-    ) == [("frequent", pytest.approx(2000, abs=200))]
+    frequent = tuples(sketches.frequent_statements(executions), "statement", "estimated_calls")
+    assert frequent == [("frequent", pytest.approx(2000, abs=200))]
     counts = tuples(sketches.distinct_workload(executions), "distinct_statements", "distinct_clients")
     assert counts == [(pytest.approx(197_003, rel=0.03), 0)] * 2
 
@@ -145,9 +143,8 @@ def flat_runs(spark, cpu_levels):
     ],
 )
 def test_clusters_of_few_distinct_runs(spark, levels, expected):
-    assert [
-        cluster for _, cluster in tuples(workloads.clusters(flat_runs(spark, levels)), "instance", "cluster")
-    ] == expected
+    clusters = tuples(workloads.clusters(flat_runs(spark, levels)), "instance", "cluster")
+    assert [cluster for _, cluster in clusters] == expected
 
 
 def test_clusters_do_not_depend_on_the_layout_of_the_input(spark):

@@ -10,7 +10,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetvitals.sources import calendars, configs, delimited, inventory_sheets, metric_exports, slowlog_exports, tables
+from fleetvitals.sources import (
+    calendars,
+    configs,
+    delimited,
+    inventory_sheets,
+    metric_exports,
+    slowlog_exports,
+    tables,
+    task_io,
+)
 from fleetvitals.sources.landing import LandingFolder, LandingTable
 from tests.support import WEEK, assert_same, at, records, table, tuples, write_tree
 
@@ -52,6 +61,23 @@ def test_bad_bytes_and_misplaced_entries_stop_nothing(tmp_path, run):
     assert tuples(LandingFolder(write_tree(tmp_path, files)).inputs(run), "content") == [("caf�",)]
 
 
+def test_an_export_of_a_metric_that_is_not_allowed_is_never_opened(tmp_path, run):
+    folder = f"db/layerA/inputs/{WEEK}"
+    write_tree(tmp_path, {f"{folder}/ReadIOPS.csv": "2025/09/01 00:00:00,1", f"{folder}/SwapUsage.csv": ""})
+    exports = metric_exports.name_exports(LandingFolder(tmp_path).inputs(run))
+    # Once it has been listed, the file turns into a folder, which would fail any attempt to read it.
+    (tmp_path / folder / "SwapUsage.csv").unlink()
+    (tmp_path / folder / "SwapUsage.csv").mkdir()
+    manifest = metric_exports.export_manifest(exports, metric_exports.datapoints(exports))
+    assert tuples(manifest, "metric", "datapoints") == [("ReadIOPS", 1), ("SwapUsage", None)]
+
+
+def test_large_files_are_read_whole_in_several_batches(tmp_path, run, monkeypatch):
+    monkeypatch.setattr(task_io, "_BATCH_CHARACTERS", 10)
+    files = {f"db/layerA/inputs/{WEEK}/{no:02}.csv": "é" * 1000 * no for no in range(60)}
+    assert tuples(LandingFolder(write_tree(tmp_path, files)).inputs(run), "path", "content") == list(files.items())
+
+
 def test_an_instance_name_cannot_lead_out_of_the_root(tmp_path, run):
     write_tree(tmp_path, {"root/notes.txt": "", f"outside/layerA/inputs/{WEEK}/a.csv": "x"})
     assert LandingFolder(tmp_path / "root").inputs(run.withColumn("instance", F.lit("../outside"))).isEmpty()
@@ -124,9 +150,8 @@ def test_a_metric_export(landed):
     samples = metric_exports.datapoints(exports)
     assert tuples(samples, "line_no", "ts", "value") == [(3, at(10800), 10), (4, at(11100), 15), (5, at(11400), None)]
     assert set(tuples(samples, *metric_exports.LABEL_COLUMNS)) == {("db-0", "CPU Utilization", "Average", 300)}
-    assert tuples(
-        metric_exports.export_manifest(exports, samples), "metric_id", "included", "datapoints", "valued"
-    ) == [
+    manifest = metric_exports.export_manifest(exports, samples)
+    assert tuples(manifest, "metric_id", "included", "datapoints", "valued") == [
         ("ACUUtilization", False, None, None),
         ("CPUUtilization_(Average)", True, 3, 2),
     ]
