@@ -39,6 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow the same table as a stream of the files added to it."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default Spark would pass over a file that is copied in with a time stamp more than a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # The stream source insists on a folder unless it is given a pattern; this one matches a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

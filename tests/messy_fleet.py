@@ -176,11 +176,10 @@ def _object_lines(random: Random, *_):
     shapes = {**objects.COLUMNS, objects.ALIAS: objects.COLUMNS[objects.ALIASED], "Top_Tables": "ab", "": "a"}
     for dataset in _some(random, shapes, 0.7):
         columns = [*shapes[dataset], "x", "y"]
+        numeric = {"max_connections", *(name for name in columns if objects.column_type(name) != "string")}
         for line_no in range(random.choice([1, 4, 12, 12, 55])):
             width = random.choice([len(columns) - 2] * 5 + [0, 1, len(columns)])
-            cells = (
-                random.choice(_NAMES if objects.column_type(name) == "string" else _NUMBERS) for name in columns[:width]
-            )
+            cells = (random.choice(_NUMBERS if name in numeric else _NAMES) for name in columns[:width])
             yield {"file_name": f"{dataset}.tsv", "line_no": 2 * line_no, "line": "\t".join(cells)}
         yield {
             "file_name": f"{dataset}.tsv",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -85,6 +86,15 @@ def test_a_late_entry_joins_two_sessions_across_midnight(spark, tmp_path):
         assert tuples(bursts, "start_ts", "end_ts", "calls") == expected
 
 
+def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
+    job = StatementRollup(spark, tmp_path / "job")
+    deliver(tmp_path, "slow_executions", entries(1))
+    job.catch_up(stream_table(spark, str(tmp_path), "slow_executions"))
+    deliver(tmp_path, "slow_executions", entries(2))
+    os.utime(tmp_path / "slow_executions.parquet/part-1.parquet", (1e9, 1e9))
+    assert tuples(job.catch_up(stream_table(spark, str(tmp_path), "slow_executions")), "calls") == [(2,)]
+
+
 def test_a_running_job_follows_its_input_and_writes_only_what_changes(spark, tmp_path):
     job = StatementRollup(spark, tmp_path / "job")
     deliver(
