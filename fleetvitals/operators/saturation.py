@@ -9,7 +9,7 @@ from fleetvitals.catalog import RUN, metrics
 from fleetvitals.functions import times
 from fleetvitals.functions.numbers import settled, spaced_number, zero_if_tiny
 from fleetvitals.functions.text import first_match
-from fleetvitals.operators import kpis, objects, series, slowlog
+from fleetvitals.operators import kpis, objects, series, skew, slowlog
 from fleetvitals.operators.ranking import ranked
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, metric_rules, percent_of
 from fleetvitals.runtime import materialize
@@ -27,51 +27,47 @@ _LOAD_SUSPECTS = (
 def episodes(samples: DataFrame, min_load: float = 1, max_gap_seconds: int = 3600) -> DataFrame:
     """The unbroken stretches in which an instance had at least ``min_load`` active sessions per vCPU.
 
-    Points are ordered only within a day. Of a day's pieces, just the two at its edges can belong to a longer episode,
-    so only those are ordered across the instance's history.
+    Points are ordered only within a slice of time. Just the stretches at the two edges of a slice can go on in
+    another, so only those are ordered across the instance's history.
     """
-    max_gap = max_gap_seconds * 1_000_000
-    load = series.points(samples, [metrics.LOAD], keys=["instance"])
-    load = load.withColumn("day", times.slot("ts", max(times.DAY, max_gap_seconds)))
-
-    in_day = Window.partitionBy("instance", "day").orderBy("ts")
-    pause = times.micros_between(F.lag("ts").over(in_day), "ts")
-    continues = (F.lag("value").over(in_day) >= min_load) & (pause <= max_gap)
-    marked = load.withColumns(
-        {
-            "starts": ~continues.eqNullSafe(True),
-            "opens_day": F.lag("ts").over(in_day).isNull(),
-            "closes_day": F.lead("ts").over(in_day).isNull(),
-        }
-    ).where(F.col("value") >= min_load)
-    pieces = (
-        marked.withColumn("start_ts", F.max(F.when(F.col("starts"), F.col("ts"))).over(in_day))
-        .groupBy("instance", "day", "start_ts")
-        .agg(
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("points"),
-            F.sum("value").alias("total_load"),
-            F.max("value").alias("peak_load"),
-            F.bool_or("opens_day").alias("opens_day"),
-            F.bool_or("closes_day").alias("closes_day"),
-        )
-        .withColumn("inner_day", F.when(~F.col("opens_day") & ~F.col("closes_day"), F.col("day")))
+    sizes = skew.group_sizes(samples.where(F.col("metric") == metrics.LOAD), ["instance"])
+    load = skew.with_time_slice(series.points(samples, [metrics.LOAD], keys=["instance"]), ["instance"], sizes)
+    in_slice = Window.partitionBy("instance", "slice").orderBy("ts")
+    single_points = load.select(
+        "instance",
+        "slice",
+        (F.col("value") >= min_load).alias("saturated"),
+        F.col("ts").alias("start_ts"),
+        F.col("ts").alias("end_ts"),
+        F.lit(1).alias("points"),
+        F.col("value").alias("total_load"),
+        F.col("value").alias("peak_load"),
+        (F.lag("ts").over(in_slice).isNull() | F.lead("ts").over(in_slice).isNull()).alias("at_edge"),
+    )
+    pieces = _joined_stretches(single_points, max_gap_seconds).where(F.col("saturated") | F.col("at_edge"))
+    whole = _joined_stretches(pieces, max_gap_seconds, across_slices=True).where("saturated")
+    mean = (F.col("total_load") / F.col("points")).alias("avg_load")
+    return whole.select("instance", "start_ts", "end_ts", "points", mean, "peak_load")
+
+
+def _joined_stretches(stretches: DataFrame, max_gap_seconds: int, across_slices: bool = False) -> DataFrame:
+    """Merge close neighbours that are both saturated or both calm: within each slice, or from one to the next."""
+    scope = F.when(~F.col("at_edge"), F.col("slice")) if across_slices else F.col("slice")
+    in_time = Window.partitionBy("instance", "scope").orderBy("start_ts")
+    continues = (
+        (F.col("saturated") == F.lag("saturated").over(in_time))
+        & (times.micros_between(F.lag("end_ts").over(in_time), "start_ts") <= max_gap_seconds * 1_000_000)
+        & ((F.col("slice") != F.lag("slice").over(in_time)) == across_slices)
     )
-
-    across_days = Window.partitionBy("instance", "inner_day").orderBy("start_ts")
-    open_end = F.lag(F.when(F.col("closes_day"), F.col("end_ts"))).over(across_days)
-    joins = F.col("opens_day") & (times.micros_between(open_end, "start_ts") <= max_gap)
     return (
-        pieces.withColumn("own_start", F.when(~joins.eqNullSafe(True), F.col("start_ts")))
-        .withColumn("start_ts", F.max("own_start").over(across_days))
-        .groupBy("instance", "inner_day", "start_ts")
+        stretches.withColumn("scope", scope)
+        .withColumn("own_start", F.when(~continues.eqNullSafe(True), F.col("start_ts")))
+        .withColumn("start_ts", F.max("own_start").over(in_time))
+        .groupBy("instance", "scope", "saturated", "start_ts")
         .agg(
-            F.max("end_ts").alias("end_ts"),
-            F.sum("points").alias("points"),
-            (F.sum("total_load") / F.sum("points")).alias("avg_load"),
-            F.max("peak_load").alias("peak_load"),
+            *(F.max(column).alias(column) for column in ("slice", "end_ts", "peak_load", "at_edge")),
+            *(F.sum(column).alias(column) for column in ("points", "total_load")),
         )
-        .drop("inner_day")
     )
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.times import DAY
 from fleetvitals.runtime import checkpoint, join_lookup
 
 GROUP_LIMIT_SETTING = "spark.fleetvitals.maxGroupRows"
@@ -48,6 +49,11 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
+def parts_needed(spark: SparkSession) -> Column:
+    """After a left `HotGroups.join`: into how many parts the row's group must be cut to stay within the limit."""
+    return F.coalesce(F.ceil(F.col("group_rows") / group_limit(spark)), F.lit(1))
+
+
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
 
@@ -65,3 +71,15 @@ def hot_groups(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
         return None
     group_bytes = F.octet_length(F.col("group").cast("string")) + _PAYLOAD_BYTES_PER_GROUP
     return HotGroups(keys, hot, *hot.agg(F.max("group_rows"), F.sum(group_bytes)).first())
+
+
+def with_time_slice(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Add the number of the ``slice`` of time that holds ``ts``, so that a group can be ordered slice by slice.
+
+    A slice is a day. For a hot group it is shorter, enough so even if all the group's rows lay in one day.
+    """
+    slices = F.unix_micros("ts") / (DAY * 1e6)
+    if hot := hot_groups(sizes, keys):
+        rows, slices = hot.join(rows, "left"), slices * parts_needed(rows.sparkSession)
+    # Being never null spares the joins on it a filter, which would keep their sides from sharing a shuffle.
+    return rows.withColumn("slice", F.zeroifnull(F.floor(slices))).drop("group_rows")

@@ -86,7 +86,7 @@ def _interleaved(probes: DataFrame, marks: DataFrame, keys: Sequence[str]) -> tu
     if not crowded:
         return rows, Window.partitionBy(*partition)
 
-    lanes = F.coalesce(F.ceil(F.col("group_rows") / skew.group_limit(probes.sparkSession)), F.lit(1))
+    lanes = skew.parts_needed(probes.sparkSession)
     own_lane = F.array(F.pmod(F.xxhash64(*probes.columns), lanes))
     lane = F.explode(F.when(F.col("is_probe"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1)))
     return crowded.join(rows, "left").withColumn("lane", lane), Window.partitionBy(*partition, "lane")

@@ -13,6 +13,8 @@ SETTINGS = {
     # Monitoring data compresses so well in a shuffle that a partition of this size is already millions of rows.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A load rarely spans more than a few weeks, so its rows need not be sorted by week on their way out.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fleetvitals.catalog import RUN_SCHEMA, slowlog
 from fleetvitals.sources.calendars import RECORD_SCHEMA
+from fleetvitals.sources.folders import Folder
 
 SCHEMAS = {
     "run_configs": f"config_path string, {RUN_SCHEMA}, engine_hint string, tz_offset_hours int",
@@ -38,8 +41,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow the same table as a stream of the files added to it."""
+    # The stream source insists on a folder unless it is given a pattern; this one matches a single file as well.
+    return _stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_landed_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """Follow one layer of a real landing folder as a stream of ``input_files`` rows. Empty files do not show."""
+    uri = Folder(spark, root).uri
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return _stream_reader(spark).load(f"{uri}/*/layer{layer}/inputs/*", "binaryFile", schema).select(
+        F.substr("path", F.lit(len(uri) + 2)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark would pass over a file that is copied in with a time stamp more than a week old.
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    # The stream source insists on a folder unless it is given a pattern; this one matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from fleetvitals.queries.inputs import Inputs
 from fleetvitals.queries.sql import expected_sql
-from fleetvitals.sources.tables import stream_table
+from fleetvitals.sources.configs import accepted_runs
+from fleetvitals.sources.tables import stream_landed_files, stream_table
 from fleetvitals.streaming import job as stream_job
 from fleetvitals.streaming.metrics import ExportIngest, HeadroomAlerts, LatestSamples, MetricWindows
 from fleetvitals.streaming.slowlog import SlowBursts, SpikeExecutions, StatementRollup
-from tests.support import WEEK, arrow_table, assert_same, at, duck, tuples
+from tests.support import WEEK, arrow_table, assert_same, at, duck, table, tuples, write_tree
 
 # Each job with its streamed tables and its static input.
 JOBS = {
@@ -30,9 +31,9 @@ JOBS = {
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    table = folder / f"{name}.parquet"
-    table.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    parts = folder / f"{name}.parquet"
+    parts.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def stop(*_):
@@ -45,12 +46,12 @@ def test_order_batches_and_stops_do_not_matter(spark, tmp_path, monkeypatch, mes
     monkeypatch.setattr(stream_job, "_LOADS_BEFORE_COMPACTION", 2)
 
     def run(job):
-        streams = [stream_table(spark, str(tmp_path), table) for table in streamed]
+        streams = [stream_table(spark, str(tmp_path), source) for source in streamed]
         return job.catch_up(*streams, *([getattr(Inputs(spark, messy_dir), static)] if static else []))
 
     for batch in range(4):
-        for table in streamed:
-            deliver(tmp_path, table, messy_tables[table][batch::4])
+        for source in streamed:
+            deliver(tmp_path, source, messy_tables[source][batch::4])
         if batch in (1, 2):
             # One stop comes just before the job's commit, the other between that and the checkpoint's.
             doomed = job_class(spark, tmp_path / "job")
@@ -95,6 +96,16 @@ def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
     assert tuples(job.catch_up(stream_table(spark, str(tmp_path), "slow_executions")), "calls") == [(2,)]
 
 
+def test_exports_are_ingested_as_they_land_in_a_real_folder(spark, tmp_path):
+    job, folder = ExportIngest(spark, tmp_path / "job"), f"my db/layerA/inputs/{WEEK}"
+    runs = accepted_runs(table(spark, "run_configs", [{"config_path": "x/run.yaml", "instance": "my db"}]))
+    deliveries = [{"ReadIOPS_(Average)-UTC+1.csv": 7, "old/ReadIOPS.csv": 99}, {"ReadIOPS (1).csv": 5}]
+    for count, files in enumerate(deliveries, start=1):
+        texts = {f"{folder}/{name}": f"2025/09/01 00:00:00,{value}" for name, value in files.items()}
+        audit = job.catch_up(stream_landed_files(spark, write_tree(tmp_path / "landing", texts), "A"), runs)
+        assert tuples(audit, "instance", "files", "datapoints", "max_value") == [("my db", count, count, 7)]
+
+
 def test_a_running_job_follows_its_input_and_writes_only_what_changes(spark, tmp_path):
     job = StatementRollup(spark, tmp_path / "job")
     deliver(
