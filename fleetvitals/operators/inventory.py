@@ -20,6 +20,7 @@ from fleetvitals.catalog.inventory import (
     YES_WORDS,
     Field,
 )
+from fleetvitals.functions.json_text import json_entries
 from fleetvitals.functions.numbers import spaced_number
 from fleetvitals.functions.text import collapsed, empty_to_null, first_match
 from fleetvitals.operators import skew
@@ -135,7 +136,7 @@ def with_attributes_json(settings: DataFrame, rows: DataFrame) -> DataFrame:
 
 def expand_attributes(stored: DataFrame) -> DataFrame:
     """One row per entry of ``attributes_json``, numbered in name order. Invalid JSON has no entries."""
-    entries = F.map_entries(F.from_json("attributes_json", "map<string, string>"))
+    entries = json_entries("attributes_json")
     ordered = F.sort_array(F.transform(entries, lambda entry: F.struct(F.lower(entry["key"]), entry.alias("entry"))))
     return stored.select(*RUN, F.posexplode(ordered).alias("index", "item")).select(
         *RUN,

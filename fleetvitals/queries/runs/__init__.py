@@ -44,11 +44,13 @@ def ignored_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every accepted run: the layers it has, its number of findings and the worst of them."""
     data = Inputs(spark, data_dir)
-    findings = summary.all_findings(
-        lifecycle.with_advice(data.support),
-        rules.metric_findings(data.vitals),
-        objects.object_findings(data.object_records(objects.RULES)),
+    layers = concurrently(
+        spark,
+        lambda: lifecycle.with_advice(data.support),
+        lambda: rules.metric_findings(data.vitals),
+        lambda: objects.object_findings(data.object_records(objects.RULES)),
     )
+    findings = summary.all_findings(*layers)
     reports.report_combined(data.warehouse.combined_report, _evidence(data, data.monitored), findings, data.runs)
     return data.warehouse.combined_report.read("summary")
 
