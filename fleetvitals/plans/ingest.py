@@ -36,7 +36,7 @@ def register_runs(store: RunStore, run_configs: DataFrame) -> DataFrame:
 
 def scan_sheets(load: Load, inputs: DataFrame) -> DataFrame:
     """Store the inventory sheets' rows as they were written, set unusable sheets aside, and return the rows."""
-    sheets = checkpoint(inventory_sheets.open_sheets(_layer(inputs, INVENTORY)))
+    sheets = materialize(inventory_sheets.open_sheets(_layer(inputs, INVENTORY)))
     rows = inventory_sheets.sheet_rows(sheets)
     return load.append_all(manifest=sheets, rejected=_rejected(sheets), sheet_rows=rows)["sheet_rows"]
 
@@ -107,7 +107,7 @@ def require_metrics(store: RunStore) -> None:
 
 def ingest_wide_sheets(store: RunStore, files: DataFrame, runs: DataFrame, label: str | None = None) -> None:
     """Layer A, for runs that have a hand-made sheet instead of exports."""
-    sheets = checkpoint(wide_sheets.open_wide_sheets(files))
+    sheets = materialize(wide_sheets.open_wide_sheets(files))
     with store.replacing(runs, label) as load:
         load.append_all(manifest=sheets, rejected=_rejected(sheets), wide=wide_sheets.wide_rows(sheets))
 
@@ -130,7 +130,7 @@ def ingest_slowlog(
 ) -> None:
     """Layer C: the typed rows of all recognized exports, and the manifest. ``by_content`` disregards file names."""
     recognize = slowlog_exports.recognize_by_content if by_content else slowlog_exports.recognize
-    exports = checkpoint(recognize(slowlog_exports.open_exports(_layer(inputs, SLOWLOG))))
+    exports = materialize(recognize(slowlog_exports.open_exports(_layer(inputs, SLOWLOG))))
     with store.replacing(runs, label) as load:
         load.append_all(
             manifest=exports,

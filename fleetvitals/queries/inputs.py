@@ -16,6 +16,8 @@ from fleetvitals.sources.landing import LandingTable
 
 
 class Inputs:
+    """Builds each intermediate result when a query first asks for it."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir)

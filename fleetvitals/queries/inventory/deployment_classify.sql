@@ -12,5 +12,6 @@ WITH typed AS (
 )
 SELECT instance, week, deployment_type, if(aurora, 'Aurora MySQL', 'RDS MySQL Community') AS engine_family,
        if(aurora, x || '.' || repeat('0', 2 - length(y)) || y, version) AS minor_key,
-       if(aurora, 'Aurora MySQL ' || x, 'MySQL ' || nullif(regexp_extract(version, '^(\d+\.\d+)\.', 1), '')) AS major_key
+       if(aurora, 'Aurora MySQL ' || x, 'MySQL ' || nullif(regexp_extract(version, '^(\d+\.\d+)\.', 1), ''))
+           AS major_key
 FROM typed

@@ -9,7 +9,8 @@ WITH runs AS (
     ))) AS field
     FROM runs
 )
-SELECT instance, week, field, row_number() OVER (PARTITION BY instance, week ORDER BY lower(field), field)::INT AS list_no,
+SELECT instance, week, field,
+       row_number() OVER (PARTITION BY instance, week ORDER BY lower(field), field)::INT AS list_no,
        CASE WHEN field = 'Engine' AND fields[field] IS NULL
             THEN if(deployment_type LIKE 'aurora%', 'Aurora MySQL (aurora-mysql)', 'MySQL Community')
             WHEN field = 'Enhanced Monitoring interval (sec)' AND unmonitored THEN NULL

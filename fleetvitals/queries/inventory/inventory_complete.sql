@@ -1,5 +1,6 @@
 WITH identity_rows AS (
-    SELECT instance, week, unnest([1, 2, 3]) AS row_no, unnest(['Topologia', 'Identidade', 'Engine & suporte']) AS section,
+    SELECT instance, week, unnest([1, 2, 3]) AS row_no,
+           unnest(['Topologia', 'Identidade', 'Engine & suporte']) AS section,
            unnest(['Deployment type', 'DB identifier', 'Engine']) AS field,
            unnest([deployment_type, a['DB name'], a['Engine']]) AS value
     FROM attribute_maps

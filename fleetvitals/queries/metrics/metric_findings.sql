@@ -5,7 +5,8 @@ WITH figures AS (
     GROUP BY ALL
 ), runs AS (
     SELECT *, p95['CPUUtilization'] AS cpu, round(p95['DBLoadRelativeToNumVCPUs'], 9) >= 1 AS queueing,
-           if(max_storage_threshold_gib > 0, 100 * low['StorageFreeGiB'] / max_storage_threshold_gib, NULL) AS of_ceiling,
+           if(max_storage_threshold_gib > 0, 100 * low['StorageFreeGiB'] / max_storage_threshold_gib, NULL)
+               AS of_ceiling,
            if(provisioned_iops > 0, 100 * p95['TotalIOPS'] / provisioned_iops, NULL) AS of_iops
     FROM engine_mode
     JOIN reported_metrics USING (instance, week)

@@ -22,7 +22,8 @@ SELECT instance, week, row_no,
        v[list_position(header, 'DBLoadRelativeToNumVCPUs')] AS db_load_relative_to_num_vcpus,
        v[list_position(header, 'DatabaseConnections')] AS database_connections,
        v[list_position(header, 'FreeableMemory')] AS freeable_memory,
-       v[coalesce(list_position(header, 'FreeStorageSpace_Minimum'), list_position(header, 'FreeStorageSpace_(Minimum)'),
+       v[coalesce(list_position(header, 'FreeStorageSpace_Minimum'),
+                  list_position(header, 'FreeStorageSpace_(Minimum)'),
                   list_position(header, 'FreeStorageSpace_(_Minimum_)'), list_position(header, 'FreeStorageSpace'))]
            AS free_storage_space_minimum,
        v[list_position(header, 'ReadLatency')] AS read_latency,

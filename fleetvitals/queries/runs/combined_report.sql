@@ -3,7 +3,8 @@ WITH findings AS (
     UNION ALL
     SELECT instance, week, severity FROM object_findings
 ), tallies AS (
-    SELECT instance, week, count(*) FILTER (severity = 'WARNING') AS warnings, count(*) FILTER (severity = 'INFO') AS notes
+    SELECT instance, week, count(*) FILTER (severity = 'WARNING') AS warnings,
+           count(*) FILTER (severity = 'INFO') AS notes
     FROM findings
     GROUP BY ALL
 ), layers AS (

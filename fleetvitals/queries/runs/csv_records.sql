@@ -2,7 +2,8 @@
 -- an even number of quotes precedes it.
 WITH files AS (
     SELECT path, regexp_replace(content, '^' || chr(65279), '') AS text,
-           CASE WHEN layer = '0' OR contains(regexp_extract(text, '[^\r\n]+'), ',') THEN ',' ELSE chr(9) END AS delimiter
+           CASE WHEN layer = '0' OR contains(regexp_extract(text, '[^\r\n]+'), ',') THEN ','
+                ELSE chr(9) END AS delimiter
     FROM landed_files
     WHERE layer IN ('0', 'C') AND len(string_split(content, '"')) % 2 = 1
 ), tokens AS (

@@ -3,7 +3,8 @@
 -- In place of object_lines: landed_object_lines
 WITH fired AS (
     SELECT instance, week, string_agg(rule_id, ',' ORDER BY rule_id) AS rules
-    FROM (SELECT instance, week, rule_id FROM metric_findings UNION ALL SELECT instance, week, rule_id FROM object_findings)
+    FROM (SELECT instance, week, rule_id FROM metric_findings
+          UNION ALL SELECT instance, week, rule_id FROM object_findings)
     GROUP BY ALL
 )
 SELECT instance, week, deployment_type IS NOT NULL AS has_inventory, coalesce(a, 0) AS datapoints,

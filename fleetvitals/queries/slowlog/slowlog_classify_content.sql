@@ -14,4 +14,7 @@ SELECT instance, week, source_file,
             THEN 'top_srcip_total_time' END AS dataset,
        CASE WHEN len(stated) = 1 THEN 'column' WHEN dataset IS NOT NULL THEN 'header' END AS matched_by,
        records AS row_count
-FROM (SELECT *, list_has_any(names, ['statement', 'stmt', 'hc_stmt', 'hc_stmt_txt']) AS of_statements FROM export_shapes)
+FROM (
+    SELECT *, list_has_any(names, ['statement', 'stmt', 'hc_stmt', 'hc_stmt_txt']) AS of_statements
+    FROM export_shapes
+)

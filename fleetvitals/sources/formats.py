@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 class Parquet:
+    """The default, which needs no precautions."""
+
     def write(self, rows: DataFrame, path: str, partition: str | None) -> None:
         rows.write.parquet(path, partitionBy=partition)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,10 +55,8 @@ class StreamJob(ABC):
 
     def stored_beside(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored rows in those partitions of a table that ``rows`` fall in."""
-        return self.store.read(name, self.partitions_of(name, rows) if self.store.partitions(name) else [])
-
-    def partitions_of(self, name: str, rows: DataFrame) -> list[date]:
-        return [day for (day,) in rows.select(self.tables[name].partition).distinct().collect()]
+        dates = rows.select(self.tables[name].partition).distinct().collect() if self.store.partitions(name) else []
+        return self.store.read(name, {date for (date,) in dates})
 
     def append(self, load: Load, name: str, rows: DataFrame) -> DataFrame:
         """Append in few files; Spark splits a partition that is too large for one task."""

@@ -158,3 +158,10 @@ def test_command_line(spark, folder, capsys):
         ("shop", "OK", SHOP[-1]),
     ]
     assert "Connections reached 2500" in (folder / f"pages/manual/{WEEK}/metrics.html").read_text()
+
+
+def test_the_files_have_the_declared_types(spark, assessed):
+    for store in assessed.stores().values():
+        for piece in store.last_commit().pieces:
+            written = spark.read.parquet(f"{store.folder.uri}/{piece.path}")
+            assert written.dtypes == store.read(piece.table).drop("week").dtypes, piece
