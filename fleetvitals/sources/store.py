@@ -105,10 +105,16 @@ class Store:
         """The partitions of a table that were written; None stands for a null date or an unpartitioned table."""
         return {piece.partition for piece in self.last_commit().pieces if piece.table == name}
 
-    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows of a table or of some of its partitions. A table never written is empty."""
+    def read(self, name: str, partitions: Partitions | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or those in some partitions or with some values of its key columns.
+
+        A table that was never written is empty.
+        """
         pieces = [piece for piece in self.last_commit().pieces if piece.is_in(name, partitions)]
-        return self._current(name, pieces).drop("load")
+        rows = self.scan(name, pieces)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+        return self._current(name, pieces, rows).drop("load")
 
     def read_last_load(self, name: str) -> DataFrame:
         """Just the rows that the latest load wrote to a table."""
@@ -152,8 +158,8 @@ class Store:
         counts = Counter(piece.partition for piece in self.last_commit().pieces if piece.table == name)
         return {partition for partition, count in counts.items() if count > max_pieces}
 
-    def _current(self, name: str, pieces: Sequence[Piece]) -> DataFrame:
-        rows, key = self.scan(name, pieces), self.tables[name].key
+    def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame) -> DataFrame:
+        key = self.tables[name].key
         if not key or len({piece.partition for piece in pieces}) == len(pieces):
             return rows
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("load")))
@@ -227,8 +233,7 @@ class RunStore(Store):
         # Under a later load's id, the records would retire the very rows that they came with.
         return set() if name == "replaced_runs" else super()._scattered(name, max_pieces)
 
-    def _current(self, name: str, pieces: Sequence[Piece]) -> DataFrame:
-        rows = self.scan(name, pieces)
+    def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame) -> DataFrame:
         first_loads = {piece.partition: piece.load for piece in sorted(pieces, reverse=True)}
         records = [piece for piece in self.last_commit().pieces if piece.is_in("replaced_runs", first_loads)]
         later = [piece for piece in records if piece.load > first_loads[piece.partition]]

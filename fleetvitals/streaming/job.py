@@ -8,7 +8,7 @@ A micro-batch reads only the partitions that its rows fall in and writes only th
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,10 +53,13 @@ class StreamJob(ABC):
         self.start(*inputs).awaitTermination()
         return self.result()
 
-    def stored_beside(self, name: str, rows: DataFrame) -> DataFrame:
-        """The stored rows in those partitions of a table that ``rows`` fall in."""
+    def stored_beside(self, name: str, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
+        """The stored rows in the partitions that ``rows`` fall in, or just those ``matching`` them in some columns.
+
+        Spark broadcasts a small batch for the match, so the other stored rows are never shuffled.
+        """
         dates = rows.select(self.tables[name].partition).distinct().collect() if self.store.partitions(name) else []
-        return self.store.read(name, {date for (date,) in dates})
+        return self.store.read(name, {date for (date,) in dates}, rows.select(*matching) if matching else None)
 
     def append(self, load: Load, name: str, rows: DataFrame) -> DataFrame:
         """Append in few files; Spark splits a partition that is too large for one task."""
@@ -64,8 +67,7 @@ class StreamJob(ABC):
 
     def append_unseen(self, load: Load, name: str, rows: DataFrame, identity: list[str]) -> DataFrame:
         """Append and return, once each, the rows whose ``identity`` the table does not have yet."""
-        # Narrowing the stored rows to the batch first lets Spark broadcast a small batch instead of shuffling them.
-        repeats = self.stored_beside(name, rows).join(rows, identity, "left_semi")
+        repeats = self.stored_beside(name, rows, identity)
         return self.append(load, name, rows.dropDuplicates(identity).join(repeats, identity, "left_anti"))
 
     def accumulate(self, load: Load, name: str, changes: DataFrame, **combine: Callable[[str], Column]) -> None:
@@ -75,7 +77,7 @@ class StreamJob(ABC):
             self.append(load, name, changes)
             return
         with cached(changes):
-            stored = self.stored_beside(name, changes).join(changes, list(table.key), "left_semi")
+            stored = self.stored_beside(name, changes, table.key)
             both = changes.unionByName(stored).groupBy(*dict.fromkeys((*table.key, table.partition)))
             self.append(load, name, both.agg(*(function(column).alias(column) for column, function in combine.items())))
 

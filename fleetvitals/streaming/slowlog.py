@@ -71,7 +71,8 @@ class StatementRollup(StreamJob):
 class SlowBursts(StreamJob):
     """Finds each instance's bursts: sessions of at least five slow queries with no pause of over five minutes.
 
-    Smaller sessions are stored too, since a late entry may extend them or join two into one.
+    Smaller sessions are stored too, since a late entry may extend them or join two into one. A session that has gone
+    into another is left with no calls.
     """
 
     tables = {
@@ -80,6 +81,7 @@ class SlowBursts(StreamJob):
             "instance string, start_ts timestamp, end_ts timestamp, calls bigint, total_query_time_s double, "
             "total_lock_time_s double, end_day date",
             partition="end_day",
+            key=("instance", "start_ts", "end_day"),
         ),
     }
     max_pause_seconds = 300
@@ -90,7 +92,8 @@ class SlowBursts(StreamJob):
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         fresh = self.append_unseen(load, "executions", batch, ["execution_id"])
-        first_day = fresh.agg(times.utc_day(F.min("ts") - F.lit(timedelta(seconds=self.max_pause_seconds)))).first()[0]
+        spans = _spans(fresh, self.max_pause_seconds)
+        first_day = spans.agg(times.utc_day(F.min("since"))).first()[0]
         if first_day is None:
             return
         # The entries of a slot as long as the pause are certain to share a session, so however busy an instance
@@ -103,19 +106,21 @@ class SlowBursts(StreamJob):
             F.sum("lock_time_s").alias("total_lock_time_s"),
         )
         within_reach = [day for day in self.store.partitions("sessions") if day >= first_day]
-        stored = self.store.read("sessions", within_reach)
-        sessions = self._merged(slots.drop("slot").unionByName(stored.drop("end_day")))
-        load.overwrite("sessions", sessions.hint("rebalance", "end_day"), within_reach)
+        stored = self.store.read("sessions", within_reach, spans.select("instance")).where(F.col("calls") > 0)
+        near = _overlapping(stored, "start_ts", "end_ts", spans)
+        sessions = self._merged(slots.drop("slot").unionByName(near.drop("end_day")))
+        absorbed = near.join(sessions, list(self.tables["sessions"].key), "left_anti").withColumn("calls", F.lit(0))
+        self.append(load, "sessions", sessions.unionByName(absorbed))
 
     def result(self) -> DataFrame:
         return self.store.read("sessions").where(F.col("calls") >= self.min_calls).drop("end_day")
 
-    def _merged(self, spans: DataFrame) -> DataFrame:
+    def _merged(self, sessions: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("instance").orderBy("start_ts")
         reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = times.micros_between(reached, "start_ts") <= self.max_pause_seconds * 1_000_000
         return (
-            spans.withColumn("own_start", F.when(~continues.eqNullSafe(True), F.col("start_ts")))
+            sessions.withColumn("own_start", F.when(~continues.eqNullSafe(True), F.col("start_ts")))
             .withColumn("start_ts", F.max("own_start").over(in_time))
             .groupBy("instance", "start_ts")
             .agg(
@@ -155,16 +160,11 @@ class SpikeExecutions(StreamJob):
             old_executions, old_spikes = self.stored_beside("executions", nearby), self.stored_beside("spikes", nearby)
             new_executions = self.append_unseen(load, "executions", batch.where(~is_spike), ["execution_id"])
             new_spikes = self.append_unseen(load, "spikes", batch.where(is_spike), ["instance", "ts", "value"])
-        # Stored executions have met the stored spikes, and only need to meet the new ones near them.
-        spans = new_spikes.groupBy("instance").agg(
-            (F.min("ts") - reach).alias("since"), (F.max("ts") + reach).alias("until")
-        )
-        concerned = join_lookup(old_executions, spans, ["instance"]).where(
-            F.col("ts").between(F.col("since"), F.col("until"))
-        )
         matches = self._matches(new_executions, new_spikes.union(old_spikes))
         if self.store.partitions("executions"):
-            matches = matches.union(self._matches(concerned.select(*old_executions.columns), new_spikes))
+            # Stored executions have met the stored spikes, and only need to meet the new ones near them.
+            concerned = _overlapping(old_executions, "ts", "ts", _spans(new_spikes, self.reach_seconds))
+            matches = matches.union(self._matches(concerned, new_spikes))
         self.accumulate(load, "marked", matches, **dict.fromkeys(("instance", "ts", "db_user", "spike"), F.max))
 
     def result(self) -> DataFrame:
@@ -178,6 +178,17 @@ class SpikeExecutions(StreamJob):
         return matched.withColumnRenamed("match", "spike")
 
 
+def _spans(rows: DataFrame, margin_seconds: int) -> DataFrame:
+    """The times of each instance's rows, with a margin: all that they can affect."""
+    margin = F.lit(timedelta(seconds=margin_seconds))
+    return rows.groupBy("instance").agg((F.min("ts") - margin).alias("since"), (F.max("ts") + margin).alias("until"))
+
+
+def _overlapping(rows: DataFrame, start: str, end: str, spans: DataFrame) -> DataFrame:
+    overlaps = (F.col(end) >= F.col("since")) & (F.col(start) <= F.col("until"))
+    return join_lookup(rows, spans, ["instance"]).where(overlaps).select(rows.columns)
+
+
 def _entries(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumns(
         {"day": times.utc_day("ts"), "query_time_s": finite("query_time_s"), "lock_time_s": finite("lock_time_s")}
