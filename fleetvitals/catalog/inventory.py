@@ -56,9 +56,15 @@ LABELS = {field.column: field.label for field in FIELDS}
 
 # The fields that are answered with yes or no, and the Portuguese and English words used for either answer.
 YES_NO_LABELS = (
-    *(label for label in LABELS.values() if label.endswith(("(Yes/No)", "(Enabled/Disabled)"))),
-    LABELS["monitoring_type"],
+    "RDS Extended Support (Enabled/Disabled)",
+    "Auto minor version upgrade (Yes/No)",
     "Secondary AZ",
+    "Publicly accessible (Yes/No)",
+    "Deletion protection (Enabled/Disabled)",
+    "Enhanced Monitoring (Enabled/Disabled)",
+    "Monitoring type (Database Insights)",
+    "Performance Insights enabled (Yes/No)",
+    "Storage autoscaling (Enabled/Disabled)",
 )
 YES_WORDS = ("sim", "yes", "y", "true", "1", "enabled", "on", "ativo", "habilitado")
 NO_WORDS = ("nao", "não", "no", "n", "false", "0", "disabled", "off", "inativo", "desabilitado")

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN, metrics
-from fleetvitals.catalog.slowlog import SUBJECTS
+from fleetvitals.catalog.slowlog import LISTINGS, MEASURES, SUBJECTS
 from fleetvitals.functions.numbers import finite
 from fleetvitals.functions.statements import digest
-from fleetvitals.functions.text import has_text
+from fleetvitals.functions.text import blank_to_null, has_text, lookup
 from fleetvitals.functions.times import micros_between
-from fleetvitals.operators import kpis, series, skew, time_joins
+from fleetvitals.operators import kpis, series, skew, slowlog, time_joins
 from fleetvitals.operators.components import component_roots
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import descending_by, ranked
@@ -52,6 +52,26 @@ def rollup(deliveries: DataFrame) -> DataFrame:
     return summary.select(*keys, "calls", total, mean, "p95_query_time_s", *others, "total_rows_sent")
 
 
+def as_summaries(rolled_up: DataFrame) -> DataFrame:
+    """Lay out a `rollup` as the seven exported datasets, each in order of its measure, for the slow-log report."""
+    dimension = F.col("dimension")
+    datasets = {
+        subject: F.lit([dataset for dataset, listing in LISTINGS.items() if listing.subject == subject])
+        for subject in SUBJECTS
+    }
+    rows = rolled_up.withColumn("dataset", F.explode(lookup(dimension, datasets))).withColumns(
+        {
+            **{subject: F.when(dimension == subject, blank_to_null("subject")) for subject in SUBJECTS},
+            **{f"{figure}_time_s": F.col(f"{figure}_query_time_s") for figure in ("total", "avg", "p95", "worst")},
+            "measure": slowlog.headline_measure().cast("double"),
+            "source_file": F.lit("slow log"),
+        }
+    )
+    ordered = ranked(rows, [*RUN, "dataset"], descending_by("measure", "subject"))
+    row_no = F.col("rank").cast("bigint").alias("row_no")
+    return ordered.select(*RUN, "source_file", row_no, "dataset", *SUBJECTS, *MEASURES, "measure")
+
+
 def digests(deliveries: DataFrame) -> DataFrame:
     """Summarize each run's executions by statement shape. Each distinct text is rewritten only once."""
     by_text = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN
@@ -13,14 +13,18 @@ from fleetvitals.functions.text import blank_to_null, lookup, unix_newlines
 from fleetvitals.operators.ranking import descending_by, ranked
 
 
+def headline_measure() -> Column:
+    """The one measure of a row that its dataset is about."""
+    return lookup(F.col("dataset"), {dataset: F.col(listing.measure) for dataset, listing in LISTINGS.items()})
+
+
 def typed(texts: DataFrame) -> DataFrame:
-    """Trim the subjects and parse the measures of exported summaries; ``measure`` is the one their dataset is about."""
-    headline = lookup(F.col("dataset"), {dataset: F.col(listing.measure) for dataset, listing in LISTINGS.items()})
+    """Trim the subjects and parse the measures of exported summaries; ``measure`` is the `headline_measure`."""
     return texts.withColumns(
         {
             **{subject: blank_to_null(subject) for subject in SUBJECTS},
             **{measure: spaced_number(measure, kind) for measure, kind in MEASURES.items()},
-            "measure": spaced_number(headline),
+            "measure": spaced_number(headline_measure()),
         }
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.__main__ import main
 from fleetvitals.catalog import SLOWLOG
+from fleetvitals.operators import executions
 from fleetvitals.plans import ingest, reports
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.queries import inputs, metrics, slowlog
@@ -62,6 +63,20 @@ def test_the_slow_log_report_shortens_previews_and_lists_all_files(spark, wareho
     assert_same(warehouse.slowlog_report.read("files"), duck(messy_dir, files))
 
 
+def test_single_log_entries_can_feed_the_slow_log_report(spark, warehouse, messy_dir):
+    entries = inputs.Inputs(spark, messy_dir).table("slow_executions")
+    runs = entries.select("instance", "week").distinct()
+    reports.report_slowlog(warehouse.slowlog_report, executions.as_summaries(executions.rollup(entries)), runs)
+    expected = f"""
+        SELECT instance, week, calls, p95_query_time_s AS p95_time_s,
+               row_number() OVER (PARTITION BY instance, week ORDER BY calls DESC, subject)::INT AS list_no
+        FROM ({expected_sql("slowlog_rollup")}) WHERE dimension = 'statement'
+    """
+    by_calls = warehouse.slowlog_report.read("listings").where("dataset = 'top_sql_calls'")
+    assert_same(by_calls.select("instance", "week", "calls", "p95_time_s", "list_no"), duck(messy_dir, expected))
+    assert warehouse.slowlog_report.read("gaps").isEmpty()
+
+
 def test_a_shorter_listing_spares_the_top_tens_and_the_findings(spark, warehouse, messy_dir, assert_stored):
     object_records = inputs.Inputs(spark, messy_dir).object_records()
     reports.report_objects(warehouse.object_report, object_records, object_records, limit=3)
