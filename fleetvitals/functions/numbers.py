@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.text import trimmed
-
-_DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NOT_DECIMAL = r"(?s)^(?![+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z).*"
 _WITHOUT_EXPONENT = r"^[+-]?\d++(?:\.\d*+)?\z"
+# White space at either end, and spaces and no-break spaces anywhere.
+_PADDING = r"(?U)^\s++|(?<!\s)\s++\z|[ \xa0]"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -23,7 +23,9 @@ def finite(value: Column | str) -> Column:
 
 def number(text: Column, data_type: str = "double") -> Column:
     """A finite decimal number or null. Integer types drop the fraction and are null out of range."""
-    value = F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    parsed = F.regexp_replace(text, _NOT_DECIMAL, "NaN").cast("double")
+    # Infinity times zero is NaN too. Written without a condition, the text is cleaned and parsed only once.
+    value = F.nanvl(parsed + parsed * 0, F.lit(None))
     if data_type == "double":
         return value
     # Counts above 2^53 would lose digits on a detour through a double.
@@ -33,7 +35,8 @@ def number(text: Column, data_type: str = "double") -> Column:
 
 def spaced_number(text: Column | str, data_type: str = "double", decimal_comma: bool = False) -> Column:
     """A number as people and spreadsheets write it: '1 200', and with ``decimal_comma`` also '0,5'."""
-    return number(F.translate(trimmed(text), ", \xa0", "." if decimal_comma else ","), data_type)
+    text = F.regexp_replace(text, _PADDING, "")
+    return number(F.replace(text, F.lit(","), F.lit(".")) if decimal_comma else text, data_type)
 
 
 def settled(value: Column | str) -> Column:
