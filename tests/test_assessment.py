@@ -11,6 +11,7 @@ from fleetvitals.__main__ import main
 from fleetvitals.plans import ingest, reports
 from fleetvitals.plans.assessment import Options, run_assessment
 from fleetvitals.plans.warehouse import Warehouse
+from fleetvitals.runtime import concurrently
 from tests.support import WEEK, records, tuples, week, write_tree
 
 FILES = {
@@ -44,12 +45,13 @@ def assess(spark, folder: Path, **arguments) -> list[tuple]:
 
 
 def everything(warehouse: Warehouse) -> dict:
-    return {
-        (folder, name): records(store.read(name))
+    tables = {
+        (folder, name): store.read(name).toArrow
         for folder, store in warehouse.stores().items()
         for name in store.tables
         if name != "replaced_runs"
     }
+    return dict(zip(tables, map(records, concurrently(warehouse.spark, *tables.values()))))
 
 
 @pytest.fixture

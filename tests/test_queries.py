@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetvitals.queries.registry import all_queries
@@ -29,31 +31,36 @@ SPLITTING = [
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def folders(tmp_path_factory, messy_dir):
+    return {"sample": data_dir("sf0.01"), "messy": messy_dir, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
 
-def check(spark, name: str, folder: str) -> int:
-    expected = duck(folder, expected_sql(name))
-    assert_same(QUERIES[name](spark, folder), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The queries of all selected tests, run side by side, since on small tables each keeps just one core busy."""
 
+    def run(fleet: str, name: str):
+        return QUERIES[name](spark, folders[fleet]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_fleet(spark, name):
-    assert check(spark, name, data_dir("sf0.01")) > 0
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {(case["fleet"], case["name"]): pool.submit(run, **case) for case in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_messy_fleet(spark, messy_dir, name):
-    assert check(spark, name, messy_dir) > 0
+@pytest.mark.parametrize("fleet", ["sample", "messy"])
+def test_a_query_returns_what_its_sql_states(results, folders, fleet, name):
+    expected = duck(folders[fleet], expected_sql(name))
+    assert expected.num_rows > 0
+    assert_same(results[fleet, name].result(), expected)
 
 
-@pytest.mark.parametrize("name", SPLITTING)
-def test_hot_groups_give_the_same_rows(spark, cluster_like, messy_dir, name):
-    check(spark, name, messy_dir)
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("fleet", ["empty"])
+def test_empty_tables_give_no_rows(results, fleet, name):
+    assert results[fleet, name].result().num_rows == 0
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", SPLITTING)
+def test_hot_groups_give_the_same_rows(spark, cluster_like, messy_dir, name):
+    assert_same(QUERIES[name](spark, messy_dir), duck(messy_dir, expected_sql(name)))
