@@ -26,6 +26,7 @@ from fleetvitals.plans import ingest, pages, reports
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.runtime import concurrently, materialize
 from fleetvitals.sources import calendars, configs
+from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.landing import Landing, LandingFolder
 from fleetvitals.sources.store import RunStore
 
@@ -71,6 +72,10 @@ def run_assessment(
     options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Assess the runs configured under ``input_root``, or those of one ``week``, and return a line for each."""
+    if not Folder(spark, input_root).exists():
+        raise FileNotFoundError(f"There is no landing folder at {input_root}.")
+    if not Folder(spark, calendar_dir).exists():
+        log.warning("There is no calendar folder at %s, so no end of support will be reported.", calendar_dir)
     return assess(
         Warehouse(spark, output_root, options.file_format),
         configs.read_configs(spark, input_root),

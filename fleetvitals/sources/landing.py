@@ -75,8 +75,8 @@ class LandingFolder(Landing):
         self.root = str(root)
 
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
-        # An instance name comes from a config file and must not lead out of the root.
-        inside = runs.where(~F.col("instance").rlike(r"(?:^|/)\.\.(?:/|\z)"))
+        # An instance name comes from a config file. One that leaves the root or cannot name a folder has no files.
+        inside = runs.where(~F.col("instance").rlike(r"(?:^|/)\.\.(?:/|\z)|\x00") & (F.octet_length("instance") < 256))
         folders = inside.withColumn("folder", F.explode(F.lit(list(names))))
         folders = folders.select(F.concat_ws("/", "instance", "folder", F.col("week").cast("string")).alias("path"))
         listing = join_lookup(_located(trees.list_files(folders, self.root), names), runs, RUN)

@@ -145,6 +145,11 @@ def test_standing_configs_apply_to_any_week(spark, folder):
     assert results == [("undated", week(5), False, 0, 0, 1, None, None, "")]
 
 
+def test_a_mistyped_landing_folder_is_an_error_not_an_empty_fleet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        assess(spark, tmp_path)
+
+
 def test_command_line(spark, folder, capsys):
     paths = [
         f"--inputs={folder}/in",

@@ -78,9 +78,10 @@ def test_large_files_are_read_whole_in_several_batches(tmp_path, run, monkeypatc
     assert tuples(LandingFolder(write_tree(tmp_path, files)).inputs(run), "path", "content") == list(files.items())
 
 
-def test_an_instance_name_cannot_lead_out_of_the_root(tmp_path, run):
+@pytest.mark.parametrize("name", ["../outside", "a\x00b", "é" * 200], ids=["outside", "null character", "too long"])
+def test_an_impossible_instance_name_finds_no_files(tmp_path, run, name):
     write_tree(tmp_path, {"root/notes.txt": "", f"outside/layerA/inputs/{WEEK}/a.csv": "x"})
-    assert LandingFolder(tmp_path / "root").inputs(run.withColumn("instance", F.lit("../outside"))).isEmpty()
+    assert LandingFolder(tmp_path / "root").inputs(run.withColumn("instance", F.lit(name))).isEmpty()
 
 
 def test_configs_are_read_from_yaml(spark, tmp_path):
