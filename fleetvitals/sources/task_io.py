@@ -26,7 +26,7 @@ _BATCH_CHARACTERS = 32 * 2**20
 
 def list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the folders in column ``path``, which are relative to ``root`` like the paths returned."""
-    files, base = _connect(root)
+    files, base = connect(root)
     for batch in batches:
         for folder in batch["path"].to_pylist():
             try:
@@ -50,7 +50,7 @@ def read_texts(root: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     A file that has vanished or is locked reads as empty, which every layer reports; other errors fail the task, so
     that Spark tries it again.
     """
-    files, base = _connect(root)
+    files, base = connect(root)
     for paths in batches:
         texts, size = [], 0
         for path in paths.to_pylist():
@@ -71,7 +71,7 @@ def write_texts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
     Each file is moved into place when it is complete, so a task that is lost or run twice does no harm.
     """
-    files, base = _connect(root)
+    files, base = connect(root)
     pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
     for path, texts in itertools.groupby(pieces, key=lambda piece: piece[0]):
         target = f"{base}/{path}"
@@ -83,7 +83,7 @@ def write_texts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield pa.record_batch({"path": [path], "size_bytes": [size]})
 
 
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
+def connect(root: str) -> tuple[fs.FileSystem, str]:
     """Translate a path as Hadoop qualifies it."""
     scheme, _, location = root.partition(":")
     if scheme == "file":
