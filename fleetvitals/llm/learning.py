@@ -23,9 +23,13 @@ class Adam:
         self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
         self._steps = 0
 
-    def step(self, gradients: Sequence[np.ndarray], rate: float) -> None:
+    def step(self, gradients: Sequence[np.ndarray], rate: float, shrinkage: float = 0.0) -> None:
+        """Move against the gradients, then towards zero as an L1 penalty of weight ``shrinkage`` demands."""
         self._steps += 1
         for (values, mean, square), gradient in zip(self._state, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            values -= rate * mean / (1 - 0.9**self._steps) / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8)
+            stride = rate / (np.sqrt(square / (1 - 0.99**self._steps)) + 1e-8)
+            values -= stride * mean / (1 - 0.9**self._steps)
+            if shrinkage:
+                values -= np.clip(values, -stride * shrinkage, stride * shrinkage)

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import os
+from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.llm import bpe, language_id, simhash
-from fleetvitals.runtime import across_cores
+from fleetvitals.llm import (
+    bpe,
+    html_extraction,
+    impact_search,
+    language_id,
+    layouts,
+    mixing,
+    quality_grades,
+    quality_rules,
+    secret_scan,
+    simhash,
+    warc,
+)
+from fleetvitals.runtime import across_cores, work_folder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS = 4
@@ -29,6 +42,85 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
+def secrets_in(docs: DataFrame) -> DataFrame:
+    """Scan the documents with a randomness model to which their own words are ordinary."""
+    return secret_scan.scan_secrets(docs, secret_scan.fit_randomness_model(secret_scan.bootstrap_samples(docs)))
+
+
+def tiered_mix(docs: DataFrame) -> mixing.Mix:
+    """One and a half times all words, shared by the sources in name order as 5 : 2 : 1 : 5 : ..., in two epochs at most."""
+
+    def weights(sources: list[str | None]) -> list[int]:
+        return list(islice(cycle((5, 2, 1)), len(sources)))
+
+    return mixing.mix_sources(docs, "text", mixing.word_count("text"), weights, budget=1.5, max_epochs=2)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the base rules and the trees learned from ``labels``."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_rules.fit_quality_trees(docs, read_corpus(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality_rules.judge_quality(across_cores(docs), model)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "quality_score")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, without menus, adverts, comments and other furniture."""
+    model = html_extraction.fit_extractor(layouts.layout_samples(spark))
+    pages = html_extraction.extract_main_text(across_cores(read_corpus(spark, data_dir, "pages")), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others with the greatest inner product, in 1/256ths."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", impact_search.fixed_point("embedding", 256).alias("vector"))
+    queries = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
+    return impact_search.search(impact_search.build_index(vectors), queries, k=5, exclude_own_id=True)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with the counts and a digest of those that patterns found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    return secrets_in(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listed(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the `tiered_mix` takes from each document, beside its source's size and target."""
+    return tiered_mix(read_corpus(spark, data_dir, "documents")).usage()
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and describe each record that is read back."""
+    folder = work_folder(spark, "warc")
+    warc.write_archive(read_corpus(spark, data_dir, "pages"), folder)
+    records = warc.read_archive(spark, folder, with_payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def expected_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of the top grade, and whether that gets it selected.
+
+    The ratings come from ``labels``: a point for good quality and a point for not being toxic.
+    """
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    ratings = read_corpus(spark, data_dir, "labels").withColumn("grade", F.col("quality") + 1 - F.col("toxic"))
+    model = quality_grades.fit_ordinal_model(docs, ratings)
+    return quality_grades.grade_documents(across_cores(docs), model, min_grade=2).drop("text")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hex, and the smallest id in its group of near copies."""
     docs = across_cores(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))

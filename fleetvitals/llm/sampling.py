@@ -17,6 +17,14 @@ def bounded_sample(rows: DataFrame, limit: int, key: Column, population: int | N
     return rows.where(_uniform(key) <= _share(limit, population)).orderBy(_uniform(key)).limit(limit)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """``text`` and ``label`` of the documents behind a `bounded_sample` of the non-null labels, matched by ``doc_id``."""
+    chosen = bounded_sample(labels.select("doc_id", label).dropna(), limit, F.struct("doc_id", label))
+    # The sample has at most ``limit`` narrow rows, so it can be broadcast; documents that repeat an id count once.
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return joined.groupBy("doc_id", label).agg(F.min("text").alias("text")).drop("doc_id")
+
+
 def stratified_sample(rows: DataFrame, label: str, limit: int, key: Column, max_labels: int) -> DataFrame:
     """A `bounded_sample` of each non-null value of the string column ``label``."""
     rows = rows.where(F.col(label).isNotNull())
