@@ -27,6 +27,7 @@ from fleetvitals.runtime import materialize
 
 # A word with the white space around it that no earlier word has taken, so that the words add up to the text again.
 _SPACED_WORD = r"\G\s*+\S++\s*+"
+_GROUPS_PER_LEVEL = 128
 _SLOT_COLUMNS = ("shard", "slot", "source_no", "epoch", "block", "length")
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -178,17 +179,19 @@ class Schedule:
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """For each source, its slots in the shards before this one and in this one.
 
-        The range of shards is halved until this one is left, and each halving draws the counts of its first half.
+        Counts are drawn for groups of shards in turn, then for the groups within this shard's group, and so on. That
+        takes a logarithmic number of draws, the same in every task, and the totals come out exactly.
         """
-        before, counts, low, high = np.zeros_like(self.sizes), self.draws, 0, self.shards
-        while high - low > 1:
-            middle = (low + high) // 2
-            random = np.random.default_rng([self.seed, low, high])
-            first_half = _capped_multinomial(random, (middle - low) * self.shard_blocks, counts)
-            if shard < middle:
-                counts, high = first_half, middle
-            else:
-                before, counts, low = before + first_half, counts - first_half, middle
+        before, counts, first, span = np.zeros_like(self.sizes), self.draws, 0, 1
+        while span < self.shards:
+            span *= _GROUPS_PER_LEVEL
+        while span > 1:
+            random, span = np.random.default_rng([self.seed, first, span]), span // _GROUPS_PER_LEVEL
+            drawn = _capped_multinomial(random, span * self.shard_blocks, counts)
+            while first + span <= shard:
+                before, counts, first = before + drawn, counts - drawn, first + span
+                drawn = _capped_multinomial(random, span * self.shard_blocks, counts)
+            counts = drawn
         return before, counts
 
     def slots(self, shard: int) -> pa.RecordBatch:
@@ -212,7 +215,7 @@ class Schedule:
 def _capped_multinomial(random: np.random.Generator, slots: int, available: np.ndarray) -> np.ndarray:
     """Draw ``slots`` sources in proportion to what is available, and draw again for what a source cannot supply."""
     counts = np.zeros_like(available)
-    while missing := slots - counts.sum():
+    while missing := min(slots, available.sum()) - counts.sum():
         spare = available - counts
         counts += np.minimum(random.multinomial(missing, spare / spare.sum()), spare)
     return counts

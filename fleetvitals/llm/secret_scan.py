@@ -216,7 +216,7 @@ def _chain(counts: dict[int, int]) -> list[float]:
 
 
 def _identifier(words: Column, seed: Column) -> Column:
-    """Three of the words in one of the usual naming styles, or a long number."""
+    """Three of the words in one of the usual naming styles, a long number, or filler of one repeated character."""
 
     def draw(purpose: Column | str, choices: Column | int) -> Column:
         return F.pmod(F.hash(seed, F.lit(purpose)), F.lit(choices))
@@ -231,6 +231,7 @@ def _identifier(words: Column, seed: Column) -> Column:
             F.concat(parts[0], capitalised[1], number),
             F.concat_ws("_", parts[0], number, parts[1]),
             F.concat_ws("-", number, F.abs(F.hash(seed).cast("bigint"))),
+            F.repeat(F.substr(F.lit(_ALPHABET), draw("filler", len(_ALPHABET)) + 1, F.lit(1)), 8),
         ]
         return F.get(F.array(*styles), draw("style", len(styles)))
 
