@@ -82,14 +82,14 @@ def fit_trees(
         feature, last_left_bin, leaf = _grow(
             binned[drawn], (error / chance)[drawn], (curvature / chance)[drawn], np.array(directions), usable, depth
         )
-        model.feature[tree], model.threshold[tree], model.leaf[tree] = feature, cuts[feature, last_left_bin], rate * leaf
-        newest = slice(tree, tree + 1)
-        log_odds += BoostedTrees(0.0, model.feature[newest], model.threshold[newest], model.leaf[newest]).log_odds(features)
+        newest = BoostedTrees(0.0, feature[None], cuts[feature, last_left_bin][None], rate * leaf[None])
+        model.feature[tree], model.threshold[tree], model.leaf[tree] = newest.feature, newest.threshold, newest.leaf
+        log_odds += newest.log_odds(features)
     return model
 
 
 def _cuts(column: np.ndarray) -> np.ndarray:
-    """Upper bounds of the bins: midpoints at quantiles of the distinct values and in their widest gaps, then infinity."""
+    """The bins' upper bounds: at quantiles of the distinct values and in their widest gaps, then infinity."""
     values = np.unique(column)
     cuts = values[:-1] + np.diff(values) / 2
     if len(cuts) >= _BINS:

@@ -29,16 +29,22 @@ _TAG_ROLES = {
 _TOKEN_ROLES = {
     "content": "article content entry main post story body text prose",
     "header": "header head masthead topbar logo brand",
-    "furniture": """nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toc skip sidebar side
-        aside rail widget complementary related recommended popular trending footer foot contentinfo copyright legal
-        share sharing social tags byline meta ad ads adv advert adverts advertisement advertising adsbygoogle sponsor
-        sponsored promo promotion banner cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer
-        paywall newsletter subscribe signup login search comment comments reply replies respond discussion""",
+    "furniture": """
+        nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toc skip
+        sidebar side aside rail widget complementary related recommended popular trending
+        footer foot contentinfo copyright legal share sharing social tags byline meta
+        ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner
+        cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer paywall
+        newsletter subscribe signup login search comment comments reply replies respond discussion
+    """,
 }
 ROLES = {role: 1 << bit for bit, role in enumerate(_TAG_ROLES | _TOKEN_ROLES)}
 _ROLE_OF_TAG = {tag: ROLES[role] for role, tags in _TAG_ROLES.items() for tag in tags.split()}
 _ROLE_OF_TOKEN = {token: ROLES[role] for role, tokens in _TOKEN_ROLES.items() for token in tokens.split()}
 
+# The first of the `node_features` count furniture around a node, which can only speak against it.
+ADVERSE_FEATURES = 4
+
 # Element categories of the HTML standard.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong sub "
@@ -67,9 +73,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Forest:
     """The nodes of several pages in document order, so that node ``n``'s subtree is ``range(n, end[n])``.
 
-    Nodes are block elements, inline elements marked as furniture, and runs of text. A page's root is its own ``parent``.
-    ``roles`` are bits of `ROLES`, and ``look`` is equal for equal tags and classes. Runs of text have a ``text``, with
-    ``chars`` and ``link_chars``; those of one ``block`` follow each other without a break.
+    Nodes are block elements, inline elements marked as furniture, and runs of text. A page's root is its own
+    ``parent``. ``roles`` are bits of `ROLES`, and ``look`` is equal for equal tags and classes. Runs of text have a
+    ``text``, with ``chars`` and ``link_chars``; those of one ``block`` follow each other without a break.
     """
 
     parent: np.ndarray
@@ -128,21 +134,28 @@ def node_features(forest: Forest) -> np.ndarray:
     holder = forest.nearest(~forest.has("text", "paragraph", "heading", "headline", "list"))
     mass = np.bincount(holder, unlinked, len(parent))
     mass = mass / np.maximum(_largest_by(root, mass), 1)
-    _, family, twins = np.unique(parent * (forest.look.max() + 1) + forest.look, return_inverse=True, return_counts=True)
-    twins = twins[family]
+    _, family = np.unique(parent * (forest.look.max() + 1) + forest.look, return_inverse=True)
+    twins = np.bincount(family)[family]
 
-    has_headline = forest.below(forest.has("headline")) > 0
     marked_aside = forest.has("furniture", "header", "form", "control")
     marked_content = forest.has("article", "main", "content") & ~marked_aside
     aside, content = forest.nearest(marked_aside), forest.nearest(marked_content)
+    # An h1 in a small piece of furniture outside the content is the site's name.
+    headline = forest.has("headline") & ((share[aside] > 0.5) | marked_content[content])
+    has_headline = forest.below(headline) > 0
     with_headline = forest.nearest(has_headline)
     holds_content = forest.below(marked_content) > 0
+    furniture_around = [
+        forest.above(marked_aside & ~has_headline),
+        forest.above(marked_aside & ~has_headline & ~holds_content),
+        forest.above(forest.has("furniture")),
+        forest.above(forest.has("control")),
+    ]
     columns = [
+        *furniture_around,
         *(forest.has(role) for role in ROLES),
         *(forest.has(role)[parent] for role in ("headline", "heading", "paragraph", "list", "table")),
-        *(forest.above(forest.has(role)) for role in ("article", "main", "furniture", "header", "control")),
-        forest.above(marked_aside & ~has_headline),
-        forest.above(marked_aside & ~has_headline & ~holds_content),
+        *(forest.above(forest.has(role)) for role in ("article", "main", "header")),
         forest.above(marked_content),
         *(value[at] for value in (link_density, share, runs) for at in (number, holder, parent[holder])),
         *(value[at] for value in (share, has_headline) for at in (aside, content)),
@@ -153,14 +166,16 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.depth,
         forest.depth[content] - forest.depth[aside],
         forest.depth[holder] - forest.depth[with_headline],
-        _largest_by(root, forest.depth * forest.has("headline")) - forest.depth[with_headline],
-        np.cumsum(forest.has("headline")) - np.cumsum(forest.has("headline"))[root],
+        _largest_by(root, forest.depth * headline) - forest.depth[with_headline],
+        np.cumsum(headline) - np.cumsum(headline)[root] - has_headline[root],
+        has_headline[root],
         has_headline,
         holds_content,
         holds_content[root],
         forest.below(forest.has("article"))[root],
         forest.below(forest.has("control"))[holder],
         mass[holder],
+        _largest_by(family, mass)[holder],
         forest.above(mass == 1),
         forest.below(mass == 1),
         np.bincount(parent)[parent],
@@ -191,7 +206,7 @@ class _Builder:
 
     def add_page(self, page: str) -> None:
         self._push("#page", 0, "", False)
-        parts, in_link = _MARKUP.split(page.removeprefix("﻿")), False
+        parts, in_link = _MARKUP.split(page.removeprefix("\ufeff")), False
         for text, tag, attributes in zip(parts[::4], [*parts[2::4], "/#page"], [*parts[3::4], ""]):
             if text:
                 self._run.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)

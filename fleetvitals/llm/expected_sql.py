@@ -44,7 +44,8 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(
-           range(32), lambda i: substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, 5 * i + 1, 5))::INT + 1, 1)
+           range(32),
+           lambda i: substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, 5 * i + 1, 5))::INT + 1, 1)
        ), '') AS payload_digest,
        if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to
 FROM payloads

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm.batches import over_texts
 from fleetvitals.llm.boosting import BoostedTrees, fit_trees
-from fleetvitals.llm.dom import Forest, node_features, parse_pages
+from fleetvitals.llm.dom import ADVERSE_FEATURES, Forest, node_features, parse_pages
 from fleetvitals.llm.sampling import bounded_sample
 
 
-def fit_extractor(labelled: DataFrame, sample_pages: int = 1000, nodes_per_page: int = 250) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, sample_pages: int = 1500, nodes_per_page: int = 200) -> BoostedTrees:
     """Learn from pages (``html``, ``main_text``); a run of text counts as main if ``main_text`` contains it.
 
     At most ``sample_pages`` pages and ``nodes_per_page`` nodes of each are used. Rows with a null teach nothing, and a
@@ -39,7 +39,8 @@ def fit_extractor(labelled: DataFrame, sample_pages: int = 1000, nodes_per_page:
     packed = sample.select(F.arrow_udf(compute, "binary")(F.struct("*"))).toArrow()[0].to_pylist()
     width = 1 + node_features(parse_pages([""])).shape[1]
     rows = np.frombuffer(b"".join(sorted(packed)), np.float32).reshape(-1, width)
-    return fit_trees(rows[:, 1:], rows[:, 0] > 0, [0] * (width - 1), trees=40, depth=6, rate=0.35, rows_per_tree=6000)
+    directions = [-1] * ADVERSE_FEATURES + [0] * (width - 1 - ADVERSE_FEATURES)
+    return fit_trees(rows[:, 1:], rows[:, 0] > 0, directions, trees=50, depth=6, rows_per_tree=6000, feature_share=0.7)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees, html: str = "html") -> DataFrame:

@@ -34,7 +34,7 @@ _MARKS = {
 }
 
 
-def layout_samples(spark: SparkSession, pages: int = 800, seed: int = 0) -> DataFrame:
+def layout_samples(spark: SparkSession, pages: int = 1500, seed: int = 0) -> DataFrame:
     """That many rows of ``html`` with its ``main_text``."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +50,11 @@ class _Layout:
     def __init__(self, seed: int, number: int):
         self._random = random.Random(f"{seed}/{number}")
         self._tagged, self._named = self._random.choice([(1, 0), (1, 1), (0, 1), (0, 0), (0.6, 0.6)])
-        self._paragraph_words = self._random.choice([2, 10, 30, 60, 60, 150] if self._tagged or self._named else [30, 70])
-        self._classes = {part: "".join(self._random.choices("qxzjk", k=4)) for part in _MARKS}
+        # Without any marks, nobody could tell a very short article from the furniture.
+        lengths = [2, 10, 30, 60, 60, 150] if self._tagged or self._named else [30, 70]
+        self._paragraph_words = self._random.choice(lengths)
+        letters = self._random.choice([0, 4, 4])
+        self._classes = {part: "".join(self._random.choices("qxzjk", k=letters)) for part in _MARKS}
         self._main: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -59,29 +62,32 @@ class _Layout:
         column += self._some(0.3, self._links, self._comments, self._form, self._advert)
         columns = [self._box("column", column) if self._chance(0.5) else column, self._some(0.5, self._sidebar)]
         self._random.shuffle(columns)
-        body = "".join(columns)
-        if self._chance(0.08):
-            body = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"
         before = self._some(0.5, self._header, self._menu, self._advert, self._notice)
         after = self._some(0.15, self._comments, self._links, self._advert, self._form) + self._some(0.9, self._footer)
-        body = self._wrapped(before + self._wrapped(body) + after) + self._some(0.2, self._notice)
+        body = before + self._wrapped("".join(columns)) + after
+        if self._chance(0.1):
+            last_row = after if self._chance(0.5) else self._filler(8)
+            body = f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{last_row}</table>"
+        body = self._wrapped(body) + self._some(0.2, self._notice)
         body = f"<form>{body}</form>" if self._chance(0.04) else body
         return {"html": f"<body>{body}</body>" if self._chance(0.9) else body, "main_text": " ".join(self._main)}
 
     def _article(self) -> str:
         level = self._random.choice(["h1"] * 6 + ["h2"])
-        title = f"<{level}>{self._prose(6)}</{level}>" if self._chance(0.85) else ""
-        if title and self._named == 1 and self._chance(0.4):
-            title = self._box("title", title + self._box("byline", self._filler(5)))
-        plain = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
-        sections = self._random.choice([1, 1, 1, 1, 2, 4])
+        title = f"<{level}>{self._prose(6)}</{level}>" if self._chance(0.75) else ""
+        if title and self._chance(0.3):
+            byline = self._box("byline", self._filler(5)) if self._named == 1 and self._chance(0.7) else ""
+            title = self._box("title", title + byline)
+        plain = self._random.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
+        sections, tag = self._random.choice([1, 1, 1, 2, 2, 4]), self._random.choice(["section", "div"])
         body = ""
         for _ in range(sections):
             blocks = self._repeat(lambda: self._block(plain), 0, self._random.choice([0, 2, 5, 12]))
             section = blocks + plain.format(self._prose(self._paragraph_words))
-            body += section if sections == 1 and self._chance(0.8) else f"<section>{section}</section>"
+            body += section if sections == 1 and self._chance(0.8) else f"<{tag}>{section}</{tag}>"
         body += self._some(0.12, self._links, self._comments, self._form, *([self._footer] * (self._tagged == 1)))
-        return self._box("article", title + body) if self._chance(0.85) else title + self._box("article", body)
+        part = self._random.choice(["article"] * 4 + ["column"])
+        return self._box(part, title + body) if self._chance(0.85) else title + self._box(part, body)
 
     def _block(self, plain: str) -> str:
         def row() -> str:
@@ -92,6 +98,7 @@ class _Layout:
             lambda: "<ul>" + self._repeat(lambda: f"<li>{self._prose(8)}</li>", 1, 4) + "</ul>",
             lambda: f"<blockquote><p>{self._prose(20)}</p></blockquote>",
             lambda: f"<pre>{self._prose(15)}</pre>",
+            lambda: f"<figure><img><figcaption>{self._prose(8)}</figcaption></figure>",
             lambda: f"<table>{self._repeat(row, 1, 3)}</table>",
             self._advert,
             self._links,
@@ -127,7 +134,8 @@ class _Layout:
         return self._box("form", self._some(0.4, self._heading, self._note) + fields)
 
     def _comments(self) -> str:
-        author = self._random.choice(["<b>{}</b>", "<a>{}</a>", "<h4>{}</h4>", "<div>{}</div>"] + [""] * (self._named == 1))
+        signed = self._named < 1 or self._chance(0.8)
+        author = self._random.choice(["<b>{}</b>", "<a>{}</a>", "<h4>{}</h4>", "<div>{}</div>"]) if signed else ""
         boxed, listed = self._chance(0.4), self._chance(0.25)
 
         def comment() -> str:
@@ -139,7 +147,8 @@ class _Layout:
         return self._box("comments", self._some(0.6, self._heading) + (f"<ol>{comments}</ol>" if listed else comments))
 
     def _footer(self) -> str:
-        return self._box("footer", self._some(0.3, self._menu) + (self._note() if self._chance(0.5) else self._filler(10)))
+        small_print = self._note() if self._chance(0.5) else self._filler(10)
+        return self._box("footer", self._some(0.3, self._menu) + small_print)
 
     def _heading(self) -> str:
         return f"<h3>{self._filler(2)}</h3>"

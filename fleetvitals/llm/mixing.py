@@ -68,22 +68,22 @@ class Mix:
 
         All are full, but for the block at the end of a source and the last block drawn from it.
         """
-        part = F.slice(F.col("row")[self.content], F.col("piece.first").cast("int") + 1, F.col("piece.tokens").cast("int"))
         parts = self._with_pieces(docs, "position").select("row", "position", F.explode("pieces").alias("piece"))
-        parts = parts.select("piece.shard", "piece.slot", "row.source", F.struct("position", part.alias("run")).alias("part"))
+        part = F.struct("position", _run(F.col("row")[self.content], F.col("piece")).alias("run"))
+        parts = parts.select("piece.shard", "piece.slot", "row.source", part.alias("part"))
         in_order = F.flatten(F.sort_array(F.collect_list("part"))["run"])
         return parts.groupBy("shard", "slot", "source").agg(in_order.alias("tokens"))
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mix as rows of ``docs``, where the content is text and its size is the `word_count`.
 
-        A document appears once for each epoch that takes any of it: unchanged if taken whole, else with the words taken.
+        A document appears once for each epoch that takes any of it: unchanged if taken whole, else with the words
+        taken.
         """
         text = F.col("row")[self.content]
 
         def passages(words: Column) -> Column:
-            runs = F.transform("pieces", lambda piece: F.slice(words, piece.first.cast("int") + 1, piece.tokens.cast("int")))
-            return F.array_join(F.flatten(runs), "")
+            return F.array_join(F.flatten(F.transform("pieces", lambda piece: _run(words, piece))), "")
 
         whole = F.aggregate(F.col("pieces.tokens"), F.lit(0).cast("bigint"), lambda a, b: a + b) == F.col("size")
         cut = F.transform(F.array(F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)), passages)[0]
@@ -201,7 +201,7 @@ class Schedule:
         return pa.record_batch([np.full(len(slot), shard), slot, *np.hstack(drawn)], list(_SLOT_COLUMNS))
 
     def _blocks(self, source: int, draws: np.ndarray) -> np.ndarray:
-        """Source, epoch, block and length for these of a source's slots. A short last block stays last in each epoch."""
+        """Source, epoch, block and length of these slots of a source. A short last block stays last in each epoch."""
         size = int(self.sizes[source])
         epoch, place = np.divmod(draws, -(-size // self.block_tokens))
         block, full_blocks = place.copy(), size // self.block_tokens
@@ -221,6 +221,10 @@ def _capped_multinomial(random: np.random.Generator, slots: int, available: np.n
     return counts
 
 
+def _run(tokens: Column, piece: Column) -> Column:
+    return F.slice(tokens, piece.first.cast("int") + 1, piece.tokens.cast("int"))
+
+
 def _row_key(content: str) -> Column:
     """Equal for rows with the same id, source and content."""
     digest = F.xxhash64(F.col("source").isNull(), "source", F.col(f"`{content}`"))
@@ -247,7 +251,8 @@ def _pieces(placed: DataFrame, slots: DataFrame, block_tokens: int) -> DataFrame
     """Join each slot to the documents that its block overlaps."""
     end = F.col("position") + F.col("size")
     overlapped = F.sequence(*(F.call_function("div", at, F.lit(block_tokens)) for at in (F.col("position"), end - 1)))
-    joined = placed.where(F.col("size") > 0).withColumn("block", F.explode(overlapped)).join(slots, ["source_no", "block"])
+    packed = placed.where(F.col("size") > 0).withColumn("block", F.explode(overlapped))
+    joined = packed.join(slots, ["source_no", "block"])
     block_start = F.col("block") * block_tokens
     start, stop = F.greatest("position", block_start), F.least(end, block_start + F.col("length"))
     pieces = joined.withColumns({"first": start - F.col("position"), "tokens": stop - start})

@@ -22,13 +22,15 @@ from fleetvitals.llm.sampling import labelled_sample
 _BUCKET_BITS = 20
 # The first buckets are kept for the shares of tokens that repeat an earlier sequence of these lengths.
 _REPEAT_LENGTHS = (2, 4, 8)
+# Tokens also count under their first so many bytes, which lets rare words of one stem share a weight.
+_STEM_BYTES = (4, 6)
 _SPACE, _WORD, _SIGN = range(3)
 _ENTRIES_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """The ascending ``grades``, a threshold for each but the first, and the ``weights`` of the ``buckets`` that have one."""
+    """The ascending ``grades``, a threshold for each but the first, and the non-zero ``weights`` by ``buckets``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -106,13 +108,15 @@ def grade_documents(
 
 
 def hashed_features(texts: pa.Array) -> Features:
-    """For each whole text: how much of it repeats itself, and the square roots of its hashed tokens' frequencies."""
-    owner, hashes = _tokens(texts)
+    """For each whole text: how much of it repeats itself, and the square roots of its token and stem frequencies."""
+    owner, hashes, stems = _tokens(texts)
     totals = np.maximum(np.bincount(owner, minlength=len(texts)), 1)
     reserved = len(_REPEAT_LENGTHS)
-    buckets = np.maximum(hashes >> (64 - _BUCKET_BITS), reserved).astype(np.int64)
+    buckets = np.maximum(np.vstack((hashes, stems)) >> (64 - _BUCKET_BITS), reserved).astype(np.int64)
+    token_cells = owner << _BUCKET_BITS | buckets
     repeat_cells = np.add.outer(np.arange(len(texts)) << _BUCKET_BITS, np.arange(reserved)).ravel()
-    cells, counts = np.unique(np.concatenate((repeat_cells, owner << _BUCKET_BITS | buckets)), return_counts=True)
+    counted = np.concatenate((repeat_cells, token_cells[0], token_cells[1:][stems != hashes]))
+    cells, counts = np.unique(counted, return_counts=True)
     row, bucket = np.divmod(cells, 2**_BUCKET_BITS)
     offsets, values = offsets_of(np.bincount(row)), np.sqrt(counts / totals[row]).astype(np.float32)
 
@@ -126,8 +130,8 @@ def hashed_features(texts: pa.Array) -> Features:
     return Features(offsets, bucket.astype(np.int32), values)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every token: a run of ASCII punctuation, or of word characters with A-Z lower-cased."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, hash and stem hashes of every token: a run of ASCII punctuation, or a word with A-Z lower-cased."""
     kinds = np.full(256, _WORD, np.uint8)
     kinds[list(string.punctuation.encode())], kinds[list(string.whitespace.encode())] = _SIGN, _SPACE
     data, offsets = flat_bytes(texts)
@@ -138,14 +142,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = bounds[:-1]
     place = np.arange(len(data)) - np.repeat(starts, np.diff(bounds))
     lower = np.frombuffer(bytes(range(256)).lower(), np.uint8).take(data)
-    hashes = np.add.reduceat(scramble((place << 8 | lower).view(np.uint64)), starts)
-    visible = kind[starts] != _SPACE
+    # A token's hash is the sum of those of its bytes at their places, so any stem is a difference of running sums.
+    sums = np.cumulative_sum(scramble((place << 8 | lower).view(np.uint64)), include_initial=True)
+    starts, ends = np.stack((starts, bounds[1:]))[:, kind[starts] != _SPACE]
     owner = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return owner[visible], hashes[visible]
+    return owner, sums[ends] - sums[starts], sums[np.minimum(np.add.outer(_STEM_BYTES, starts), ends)] - sums[starts]
 
 
-def _fit(features: Features, width: int, ranks: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the penalised likelihood. Thresholds are a start and the logarithms of their gaps, so they stay ordered."""
+def _fit(
+    features: Features, width: int, ranks: np.ndarray, penalty: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise the penalised likelihood. Thresholds are kept in order by learning the logarithms of their gaps."""
     below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     prior = np.log(below / (1 - below))
     weights, spacing = np.zeros(width, np.float32), np.concatenate((prior[:1], np.log(np.diff(prior))))
@@ -173,5 +180,6 @@ def loss_gradients(scores: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray
     edges = np.concatenate(([-np.inf], thresholds, [np.inf]))
     lower, upper = edges[ranks], edges[ranks + 1]
     too_low, too_high, squeeze = sigmoid(lower - scores), sigmoid(scores - upper), 1 / np.expm1(upper - lower)
-    at_edges = np.bincount(ranks, too_low + squeeze, len(edges)) - np.bincount(ranks + 1, too_high + squeeze, len(edges))
+    at_edges = np.bincount(ranks, too_low + squeeze, len(edges))
+    at_edges -= np.bincount(ranks + 1, too_high + squeeze, len(edges))
     return (too_high - too_low) / len(ranks), at_edges[1:-1] / len(ranks)

@@ -48,7 +48,7 @@ def secrets_in(docs: DataFrame) -> DataFrame:
 
 
 def tiered_mix(docs: DataFrame) -> mixing.Mix:
-    """One and a half times all words, shared by the sources in name order as 5 : 2 : 1 : 5 : ..., in two epochs at most."""
+    """150% of all words in two epochs at most; the sources weigh 5, 2, 1, 5 and so on in the order of their names."""
 
     def weights(sources: list[str | None]) -> list[int]:
         return list(islice(cycle((5, 2, 1)), len(sources)))

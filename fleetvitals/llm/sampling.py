@@ -18,7 +18,7 @@ def bounded_sample(rows: DataFrame, limit: int, key: Column, population: int | N
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """``text`` and ``label`` of the documents behind a `bounded_sample` of the non-null labels, matched by ``doc_id``."""
+    """``text`` and ``label`` of the documents behind a `bounded_sample` of the non-null labels."""
     chosen = bounded_sample(labels.select("doc_id", label).dropna(), limit, F.struct("doc_id", label))
     # The sample has at most ``limit`` narrow rows, so it can be broadcast; documents that repeat an id count once.
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -33,7 +33,8 @@ def stratified_sample(rows: DataFrame, label: str, limit: int, key: Column, max_
         return rows
     shares = F.create_map(*(F.lit(cell) for value, count in counts for cell in (value, _share(limit, count))))
     position = F.row_number().over(Window.partitionBy(label).orderBy(_uniform(key)))
-    numbered = rows.where(_uniform(key) <= shares[F.col(label)]).select(F.struct("*").alias("row"), position.alias("at"))
+    thinned = rows.where(_uniform(key) <= shares[F.col(label)])
+    numbered = thinned.select(F.struct("*").alias("row"), position.alias("at"))
     return numbered.where(F.col("at") <= limit).select("row.*")
 
 

@@ -102,8 +102,8 @@ def scan_secrets(
 
     Positions count code points from 0, the end excluded. Each of the `PATTERNS` is matched from the left without
     overlaps. A token of ``min_length`` or more adds a span of `RANDOM_KIND` if it passes both thresholds, unless a
-    pattern found just that span. Null and empty texts have no spans. Every row stays, repeated ones too, and an existing
-    column ``secrets`` is replaced.
+    pattern found just that span. Null and empty texts have no spans. Every row stays, repeated ones too, and an
+    existing column ``secrets`` is replaced.
     """
     content = F.coalesce(text, F.lit(""))
 
@@ -123,8 +123,8 @@ def scan_secrets(
         return F.sort_array(F.concat(*(ranked(spans, rank) for rank, spans in enumerate(kinds))))
 
     by_kind = F.array(*(_spans(content, pattern, group, long_enough(n)) for pattern, group, n in PATTERNS.values()))
-    names = F.lit([*PATTERNS, RANDOM_KIND])
-    spans = F.transform(_let(by_kind, merged), lambda span: _struct(kind=names[span.rank], start=span.start, end=span.end))
+    names, ordered = F.lit([*PATTERNS, RANDOM_KIND]), _let(by_kind, merged)
+    spans = F.transform(ordered, lambda span: _struct(kind=names[span.rank], start=span.start, end=span.end))
     return computed_once(docs.drop("secrets"), secrets=spans)
 
 
@@ -141,7 +141,8 @@ def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
             return F.decode(marked, "UTF-32")
 
         def up_to(span: Column, index: Column) -> Column:
-            return F.when(span.start >= given.reach[index], F.concat(piece(given.reach[index], span.start), F.lit(marker)))
+            covered = given.reach[index]
+            return F.when(span.start >= covered, F.concat(piece(covered, span.start), F.lit(marker)))
 
         rest = piece(F.element_at(given.reach, -1), F.length(given.wide))
         return F.concat(F.array_join(F.transform(secrets, up_to), ""), rest)
@@ -150,7 +151,7 @@ def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
 
 
 def _spans(text: Column, pattern: str, group: int, accepts: Callable[[Column], Column]) -> Column:
-    """Start and end of the accepted groups. A match ends where the lengths of the gaps and matches up to it add up to."""
+    """Start and end of the accepted groups. The gaps and matches up to a match add up to its end."""
 
     def located(lengths: Column) -> Column:
         matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
@@ -159,7 +160,8 @@ def _spans(text: Column, pattern: str, group: int, accepts: Callable[[Column], C
         return F.when(F.exists(lengths, F.isnotnull), F.filter(spans, lambda span: span.start.isNotNull()))
 
     secrets = F.regexp_extract_all(text, F.lit(pattern), group)
-    return F.coalesce(_let(F.transform(secrets, lambda each: F.when(accepts(each), F.length(each))), located), F.array())
+    accepted_lengths = F.transform(secrets, lambda secret: F.when(accepts(secret), F.length(secret)))
+    return F.coalesce(_let(accepted_lengths, located), F.array())
 
 
 def _without(spans: Column, others: Column) -> Column:
@@ -174,7 +176,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Running totals of non-negative values, in passes of doubling stride, since appending one by one is quadratic."""
 
     def one_pass(totals: Column, stride: Column) -> Column:
-        combined = F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
+        combined = F.transform(totals, lambda total, at: combine(total, F.zeroifnull(F.get(totals, at - stride))))
         return F.when(stride < F.size(totals), combined).otherwise(totals)
 
     return F.aggregate(F.lit([2**power for power in range(31)]), values.cast("array<int>"), one_pass)
@@ -192,7 +194,7 @@ def _struct(**values: Column) -> Column:
 def _transitions(token: Column) -> Column:
     """The number of each pair of neighbouring characters that are both in the alphabet."""
     codes = F.transform(F.split(token, ""), lambda char: F.nullif(F.instr(F.lit(_ALPHABET), char), F.lit(0)) - 1)
-    pairs = _let(codes, lambda all_codes: F.transform(all_codes, lambda b, at: F.get(all_codes, at - 1) * len(_ALPHABET) + b))
+    pairs = _let(codes, lambda known: F.transform(known, lambda b, at: F.get(known, at - 1) * len(_ALPHABET) + b))
     return F.filter(pairs, F.isnotnull)
 
 
@@ -241,7 +243,7 @@ def _identifier(words: Column, seed: Column) -> Column:
 def _random_key(seed: Column) -> Column:
     digest = F.sha2(seed.cast("string"), 256)
     encoded = F.base64(F.unhex(digest))
-    plain = F.translate(encoded, "+/=", "")
-    spellings = [encoded, F.translate(encoded, "+/", "-_"), plain, F.upper(plain), F.lower(plain), F.left(digest, F.lit(24))]
-    spellings.append(F.upper(spellings[-1]))
+    plain, digits = F.translate(encoded, "+/=", ""), F.left(digest, F.lit(24))
+    one_case = (case(text) for text in (plain, digits) for case in (F.upper, F.lower))
+    spellings = [encoded, F.translate(encoded, "+/", "-_"), plain, *one_case]
     return F.get(F.array(*spellings), (seed % len(spellings)).cast("int"))

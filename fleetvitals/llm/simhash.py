@@ -78,10 +78,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int) -
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     shared = shared.select("bucket", F.ceil(F.col("count") / cell_size).alias("cells"))
     salted = join_lookup(members, shared, ["bucket"]).withColumn("cell", F.pmod(F.xxhash64("fingerprint"), "cells"))
-    cells = salted.groupBy("bucket", "cells", "cell").agg(F.collect_list("fingerprint").alias("right"))
-    cells = materialize(cells)
-    partner = F.explode(F.sequence("cell", F.col("cells") - 1))
-    meetings = cells.select("bucket", F.col("right").alias("left"), partner.alias("cell")).join(cells, ["bucket", "cell"])
+    cells = materialize(salted.groupBy("bucket", "cells", "cell").agg(F.collect_list("fingerprint").alias("right")))
+    partner = F.explode(F.sequence("cell", F.col("cells") - 1)).alias("cell")
+    meetings = cells.select("bucket", F.col("right").alias("left"), partner).join(cells, ["bucket", "cell"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

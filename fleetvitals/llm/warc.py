@@ -1,8 +1,8 @@
 """Writing and reading WARC 1.1 archives that are compressed with a Zstandard dictionary.
 
 A ``.warc.zst`` file starts with a skippable frame that holds the dictionary, and each record is a frame of its own. So
-any record can be read alone, while the headers and markup that records share are still compressed away. Pages with equal
-payloads are stored once; the others become revisit records.
+any record can be read alone, while the headers and markup that records share are still compressed away. Pages with
+equal payloads are stored once; the others become revisit records.
 
 Tasks stream their own files, under names that no other attempt uses. A manifest that Spark commits lists the files that
 count, so a lost or doubled task leaves nothing half-done or twice in an archive.
@@ -154,8 +154,8 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add the ``original`` (``page_id``, ``url``) that a row revisits. Only repeated payloads enter the lookup."""
     # SHA-1 has known collisions, so equality is decided by a stronger hash than the one that the format records.
     keyed = rows.withColumn("key", F.unhex(F.sha2("payload", 256)))
-    eligible = keyed.where(F.length("payload") >= min_revisit_bytes)
-    groups = eligible.groupBy("key").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("rows"))
+    eligible, latest = keyed.where(F.length("payload") >= min_revisit_bytes), F.max(F.struct("page_id", "url"))
+    groups = eligible.groupBy("key").agg(latest.alias("original"), F.count("*").alias("rows"))
     joined = join_lookup(keyed, materialize(groups.where(F.col("rows") > 1).drop("rows")), ["key"], "left")
     revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     return joined.select(*rows.columns, F.when(revisits, F.col("original")).alias("original"))

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12 + 34 = 46",
-    "no\xa0break em\x85next\x1cfile line",
-    "﻿Été İstanbul 😀😀 漢字 \x00 end\r\nend\r\n\n \n \nend",
+    "no\xa0break\u2003em\x85next\x1cfile\u2028line",
+    "\ufeffÉté İstanbul 😀😀 漢字 \x00 end\r\nend\r\n\n \n \nend",
     "a a a a a a a a",
     "<|endoftext|> <unk> � ▁ don't   I'LL  \n\n x",
     "x" * 300_000,
@@ -43,7 +43,9 @@ _SYLLABLES = {
 def prose(random: Random, words: int, lang: str = "en") -> str:
     syllables = _SYLLABLES[lang].split()
     endings = [" "] * 10 + [", ", ". ", ".\n"]
-    return "".join("".join(random.choices(syllables, k=random.randint(1, 4))) + random.choice(endings) for _ in range(words))
+    return "".join(
+        "".join(random.choices(syllables, k=random.randint(1, 4))) + random.choice(endings) for _ in range(words)
+    )
 
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:

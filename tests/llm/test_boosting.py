@@ -41,7 +41,9 @@ def test_vectorised_scores_equal_a_walk_through_each_tree(points):
             node = 2 * node + (np.float32(row[model.feature[tree, node]]) > model.threshold[tree, node])
         return model.leaf[tree, node - 8]
 
-    assert model.log_odds(points[:50]) == pytest.approx([model.bias + sum(walk(n, row) for n in range(5)) for row in points[:50]])
+    assert model.log_odds(points[:50]) == pytest.approx(
+        [model.bias + sum(walk(n, row) for n in range(5)) for row in points[:50]]
+    )
 
 
 def test_no_rows_or_one_class_give_a_constant(points):

@@ -28,7 +28,7 @@ def library():
 
 def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tmp_path, library):
     random = Random(1)
-    pieces = [*" \t\n\r\x0b\x1c\x85\xa0'sStTaé1٣½_-.😀漢́", "'re", "  ", "the", "aaa"]
+    pieces = [*" \t\n\r\x0b\x1c\x85\xa0'sStTaé1٣½_-.😀漢\u0301", "'re", "  ", "the", "aaa"]
     texts = [text for text in ODD_TEXTS if not text or " " in text or len(text) < 100] + ["ab" * 5000]
     texts += ["".join(random.choices(pieces, k=40)) for _ in range(500)]
     texts += [prose(random, 300, lang) for lang in ("en", "de", "ru")]

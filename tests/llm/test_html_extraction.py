@@ -14,8 +14,9 @@ from tests.llm.support import duck, frame
 from tests.support import data_dir, tuples
 
 FIRST = "The river rose through the night and by morning had covered the lower meadows, as it does in most wet years."
-SECOND = "Farmers moved their sheep to higher ground, and the old bridge was closed until engineers could look at its piers."
+SECOND = "Farmers moved their sheep to higher ground, and the old bridge was closed until engineers could inspect it."
 REMARK = "I have lived here for forty years and never seen anything like it, although my neighbour says that she has."
+COMMENT = f'<div class="c"><b>Kim</b><p>{REMARK}</p></div>'
 STORY = f"<h1>Flood in the valley</h1><p>{FIRST}</p><p>{SECOND}</p>"
 MENU = '<ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li><li><a href="/about">About us</a></li></ul>'
 
@@ -23,11 +24,12 @@ SITES = {
     "semantic": f"""<body><header><h1><a href="/">The Post</a></h1><p>News since 1900</p></header><nav>{MENU}</nav>
         <main><article>{STORY}</article><section id="comments"><h2>Comments</h2><article><p>{REMARK}</p></article>
         </section></main><aside><h3>About</h3><p>{REMARK}</p></aside><footer>All rights reserved.</footer>""",
-    "class names": f"""<div id="cookieNotice">We use cookies. <button>Accept</button></div><div class="topMenu">{MENU}</div>
-        <div class="wrap with-sidebar"><div class="post-content">{STORY}</div><div class="sidebar"><p>{REMARK}</p></div></div>
-        <div class="comment-area">{f'<div class="c"><b>Kim</b><p>{REMARK}</p></div>' * 6}</div><div id="foot">2025</div>""",
-    "furniture inside the article": f"""<article><h1>Flood in the valley</h1><div class="share-bar">{MENU}</div><p>{FIRST}
-        </p><div class="advert">Buy boots at half price, only this week.</div><p>{SECOND}</p>
+    "class names": f"""<div id="cookieNotice">We use cookies. <button>Accept</button></div>
+        <div class="topMenu">{MENU}</div><div class="wrap with-sidebar"><div class="post-content">{STORY}</div>
+        <div class="sidebar"><p>{REMARK}</p></div></div>
+        <div class="comment-area">{COMMENT * 6}</div><div id="foot">2025</div>""",
+    "furniture inside the article": f"""<article><h1>Flood in the valley</h1><div class="share-bar">{MENU}</div>
+        <p>{FIRST}</p><div class="advert">Buy boots at half price, only this week.</div><p>{SECOND}</p>
         <form><label>Your address</label><input name="mail"><button>Subscribe</button></form>
         <div class="comments"><p>{REMARK}</p><p>{REMARK}</p><p>{REMARK}</p></div></article>""",
     "no helpful markup": f"""<div class="a1">{MENU}</div><div class="b2"><div class="c3">{STORY}</div>

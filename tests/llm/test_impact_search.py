@@ -28,7 +28,9 @@ def test_many_shards_and_blocks_give_exact_results_through_ties(spark):
     asked = {number: vectors[number] for number in range(0, 300, 7)} | {1000: [1] * 9}
     expected = []
     for query_id, query in asked.items():
-        losses = sorted((-sum(a * b for a, b in zip(query, vector)), n) for n, vector in vectors.items() if n != query_id)
+        losses = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), n) for n, vector in vectors.items() if n != query_id
+        )
         expected += [(query_id, rank, n, -loss) for rank, (loss, n) in enumerate(losses[:4], start=1)]
 
     def table(rows: dict):

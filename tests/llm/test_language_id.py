@@ -21,13 +21,17 @@ def labelled_rows() -> list[tuple]:
 @pytest.fixture(scope="module")
 def model(spark):
     useless = [(100, None, "xx"), (101, "123", "yy"), (102, "no language", None), (None, "th er on", "en")]
-    return language_id.fit_language_model(frame(spark, "documents", labelled_rows() + useless, "windows row at"), steps=150)
+    return language_id.fit_language_model(
+        frame(spark, "documents", labelled_rows() + useless, "windows row at"), steps=150
+    )
 
 
 def test_held_out_documents_are_identified(spark):
     truth = dict(tuples(duck(data_dir("sf0.01"), "SELECT doc_id, lang FROM documents")))
     predicted = records(queries.language_predictions(spark, data_dir("sf0.01")))
-    assert [(row["doc_id"], row["held_out"]) for row in predicted] == [(n, zlib.crc32(b"%d" % n) % 3 == 1) for n in truth]
+    assert [(row["doc_id"], row["held_out"]) for row in predicted] == [
+        (n, zlib.crc32(b"%d" % n) % 3 == 1) for n in truth
+    ]
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in predicted if row["held_out"]]) > 0.98
 
 
@@ -40,7 +44,9 @@ def test_the_labels_of_held_out_documents_are_never_learned(spark, tmp_path):
 def test_the_whole_text_decides(spark, model):
     random = Random(6)
     text = prose(random, 20_000, "en") + prose(random, 40_000, "de")
-    ((language, score),) = tuples(language_id.identify_language(frame(spark, "documents", [(1, text)]), model), "lang_pred", "score")
+    ((language, score),) = tuples(
+        language_id.identify_language(frame(spark, "documents", [(1, text)]), model), "lang_pred", "score"
+    )
     assert language == "de"
     assert 0.6 < score < 0.8
 

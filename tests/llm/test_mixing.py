@@ -45,7 +45,9 @@ def test_each_source_gives_its_target_and_reruns_agree(spark, tmp_path):
 
 def test_blocks_hold_the_tokens_that_the_mix_takes(spark):
     random = Random(18)
-    rows = [(n, "abc"[n % 3], [100 * n + at for at in range(random.randrange(40))]) for n in range(150)] + [(150, "a", None)]
+    rows = [
+        (n, "abc"[n % 3], [100 * n + at for at in range(random.randrange(40))]) for n in range(150)
+    ] + [(150, "a", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, ids array<int>")
     mix = mixing.mix_sources(docs, "ids", F.size("ids"), {"a": 3, "b": 1}, 0.7, block_tokens=16, shard_blocks=10)
     blocks = records(mix.blocks(docs))

@@ -74,14 +74,18 @@ def test_the_sources_reach_their_targets(stages):
     mixed, words = records(stages["source_mixing"]), Counter()
     for row in mixed:
         words[row["source"]] += len(row["text"].split())
-    assert words == pytest.approx(dict(tuples(queries.tiered_mix(stages["secret_scan"]).sources, "source", "target")), abs=0.5)
+    assert words == pytest.approx(
+        dict(tuples(queries.tiered_mix(stages["secret_scan"]).sources, "source", "target")), abs=0.5
+    )
     assert max(Counter(row["doc_id"] for row in mixed).values()) == 2
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
 
 
 def test_the_ids_decode_to_the_mixed_texts(stages):
     decoded = bpe.decode(stages["byte_bpe"], queries.multilingual_tokenizer())
-    assert tuples(decoded.select("doc_id", F.col("decoded").cast("string"))) == tuples(stages["source_mixing"], "doc_id", "text")
+    assert tuples(decoded.select("doc_id", F.col("decoded").cast("string"))) == tuples(
+        stages["source_mixing"], "doc_id", "text"
+    )
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

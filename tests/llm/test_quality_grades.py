@@ -63,7 +63,9 @@ def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
 def test_odd_rows(spark, grades):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]
     docs = frame(spark, "documents", rows, "kept grade buckets")
-    model = quality_grades.fit_ordinal_model(docs, spark.createDataFrame(list(enumerate(grades)), "doc_id long, grade int"))
+    model = quality_grades.fit_ordinal_model(
+        docs, spark.createDataFrame(list(enumerate(grades)), "doc_id long, grade int")
+    )
     graded, known = records(quality_grades.grade_documents(docs, model, 2)), [grade for grade in grades if grade] or [0]
     assert len(graded) == len(rows)
     assert not any(row["kept"] for row in graded[:3])

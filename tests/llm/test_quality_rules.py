@@ -21,7 +21,9 @@ def sample(spark):
 def test_base_statistics_are_those_of_the_sql(spark, tmp_path):
     random, distinct = Random(9), [f"w{number}" for number in range(60)]
     texts = ODD_TEXTS + ["".join(random.choices(["a", "é", "#", " ", " ", "\n", "\r"], k=60)) for _ in range(300)]
-    texts += [" ".join(words) for words in (distinct[:49], distinct[:50], distinct + distinct[:20], distinct + distinct[:21])]
+    texts += [
+        " ".join(words) for words in (distinct[:49], distinct[:50], distinct + distinct[:20], distinct + distinct[:21])
+    ]
     for folder in (data_dir("sf0.001"), write_corpus(tmp_path, documents=list(enumerate(texts)))):
         result, expected = queries.quality_verdicts(spark, folder).toArrow(), duck(folder, expected_sql.BASE_STATISTICS)
         assert_same(result.select(expected.column_names), expected)

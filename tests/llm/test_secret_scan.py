@@ -23,8 +23,9 @@ RULES = {
 KEY = "q7ZfX2kLp9VwB4nRt8YcJ3mH"
 ORDINARY = """
     internationalization Donaudampfschifffahrtsgesellschaft calculateMonthlyInterestRate MAX_RETRY_BACKOFF_MILLIS
-    usr/share/doc/python3/changelog state-of-the-art-benchmark XMLHttpRequestUpload 4111111111111111 2025-09-01-release-notes
-    snake_case_variable_name counterrevolutionaries AbstractSingletonProxyFactoryBean ------------------------ parseUtf8ByteOrderMark
+    usr/share/doc/python3/changelog state-of-the-art-benchmark XMLHttpRequestUpload 4111111111111111
+    2025-09-01-release-notes snake_case_variable_name counterrevolutionaries AbstractSingletonProxyFactoryBean
+    ------------------------ parseUtf8ByteOrderMark
 """.split()
 
 
@@ -46,7 +47,23 @@ def model(spark):
 
 def test_base_spans_are_those_of_the_patterns(spark, tmp_path):
     random = Random(15)
-    pieces = ["token", "API_Key", "paſſword", "toKen", "=", ": ", "'", '"', " ", "\n", "é😀", "abc", "0123456789ab", "AKIA", "ABCDEFGH"]
+    pieces = [
+        "token",
+        "API_Key",
+        "paſſword",
+        "toKen",
+        "=",
+        ": ",
+        "'",
+        '"',
+        " ",
+        "\n",
+        "é😀",
+        "abc",
+        "0123456789ab",
+        "AKIA",
+        "ABCDEFGH",
+    ]
     texts = ODD_TEXTS + ["".join(random.choices(pieces, k=40)) for _ in range(600)]
     texts += ["token=token = abcdefgh", "f" * 23 + " " + "f" * 24, "😀 passwd:abcdef " * 20_000, "9a" * 100_000]
     result = records(queries.secret_spans(spark, write_corpus(tmp_path, documents=list(enumerate(texts)))))
@@ -60,11 +77,15 @@ def test_base_spans_are_those_of_the_patterns(spark, tmp_path):
 
 def test_unmarked_keys_are_found_and_ordinary_names_are_not(spark, model):
     random = Random(16)
-    alphabets = [string.ascii_letters + string.digits + more for more in ("", "+/", "-_")] + [string.ascii_uppercase + "234567"]
+    alphabets = [string.ascii_letters + string.digits + more for more in ("", "+/", "-_")] + [
+        string.ascii_uppercase + "234567"
+    ]
     keys = ["".join(random.choices(alphabet, k=random.randint(20, 44))) for alphabet in alphabets * 100]
     docs = frame(spark, "documents", [(number, f"é {token}.") for number, token in enumerate(keys + ORDINARY)])
     found = [spans for _, spans in tuples(secret_scan.scan_secrets(docs, model), "doc_id", "secrets")]
-    assert np.mean([{"kind": "random", "start": 2, "end": 2 + len(key)} in spans for key, spans in zip(keys, found)]) > 0.98
+    assert np.mean(
+        [{"kind": "random", "start": 2, "end": 2 + len(key)} in spans for key, spans in zip(keys, found)]
+    ) > 0.98
     assert [name for name, spans in zip(ORDINARY, found[len(keys) :]) if spans] == []
 
 
@@ -76,7 +97,9 @@ def test_unseen_prose_has_no_random_spans_and_needs_no_python_or_shuffle(spark,
 
 
 def test_the_chains_follow_their_samples(spark):
-    samples = spark.createDataFrame([("ababab", True), ("aaaa", False), (None, True), ("zz", None)], ["sample", "is_random"])
+    samples = spark.createDataFrame(
+        [("ababab", True), ("aaaa", False), (None, True), ("zz", None)], ["sample", "is_random"]
+    )
     ratio = secret_scan.fit_randomness_model(samples).log_likelihood_ratio
     random, ordinary, foreign = spark.range(1).select(*(ratio(F.lit(text)) for text in ("abab", "aaa", "a b"))).first()
     assert ordinary < foreign == 0 < random
@@ -84,11 +107,13 @@ def test_the_chains_follow_their_samples(spark):
 
 def test_redaction_replaces_each_stretch_of_spans_once(spark, model):
     cases = {
-        f"﻿😀 token = '{'ab12' * 8}' and {KEY}﻿": "﻿😀 token = '[SECRET]' and [SECRET]﻿",
+        f"\ufeff😀 token = '{'ab12' * 8}' and {KEY}\ufeff": "\ufeff😀 token = '[SECRET]' and [SECRET]\ufeff",
         f"secret: x.{'0' * 24}.y.{'1' * 24}.z!": "secret: [SECRET]!",
         f"é {KEY}" * 5000: "é [SECRET]" * 5000,
         **{text: text for text in ODD_TEXTS[:10]},
     }
-    scanned = secret_scan.scan_secrets(frame(spark, "documents", [(None, text) for text in cases] * 2, "secrets"), model)
+    scanned = secret_scan.scan_secrets(
+        frame(spark, "documents", [(None, text) for text in cases] * 2, "secrets"), model
+    )
     pairs = tuples(scanned.select("text", secret_scan.redacted(F.col("text"), F.col("secrets")).alias("clean")))
     assert (len(pairs), dict(pairs)) == (2 * len(cases), cases)

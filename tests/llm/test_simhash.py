@@ -69,7 +69,9 @@ def test_close_fingerprints_share_a_block_however_many_are_chosen(max_distance,
 
 def test_a_dense_group_is_cut_into_cells_and_linked_without_listing_its_pairs(spark):
     random = Random(4)
-    prints = {center ^ sum(1 << bit for bit in random.sample(range(0, 63, 3), 3)) for center in (0, -1) for _ in range(700)}
+    prints = {
+        center ^ sum(1 << bit for bit in random.sample(range(0, 63, 3), 3)) for center in (0, -1) for _ in range(700)
+    }
     prints |= {random.getrandbits(18) << 40 for _ in range(150)}
     close = [pair for pair in combinations(prints, 2) if distance(*pair) <= 4]
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
@@ -79,10 +81,28 @@ def test_a_dense_group_is_cut_into_cells_and_linked_without_listing_its_pairs(sp
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (7, "A  B C"), (None, "a b c"), (None, "no id"), (8, None), (9, ""), (6, "other")]
+    rows = [
+        (5, "a b c"),
+        (5, "a b c"),
+        (7, "A  B C"),
+        (None, "a b c"),
+        (None, "no id"),
+        (8, None),
+        (9, ""),
+        (6, "other"),
+    ]
     docs = frame(spark, "documents", rows, "fingerprint component_id")
     groups = simhash.near_duplicate_groups(docs)
-    assert tuples(groups, "doc_id", "component_id") == [(5, 5), (5, 5), (6, 6), (7, 5), (8, 8), (9, 8), (None, 5), (None, None)]
+    assert tuples(groups, "doc_id", "component_id") == [
+        (5, 5),
+        (5, 5),
+        (6, 6),
+        (7, 5),
+        (8, 8),
+        (9, 8),
+        (None, 5),
+        (None, None),
+    ]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "component_id") == [(5, "other"), (6, "other"), (8, "other")]

@@ -37,7 +37,12 @@ def test_the_query_returns_what_its_sql_states(spark, tmp_path):
 
 def test_payloads_and_addresses_come_back(spark, tmp_path, cluster_like):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    rows = [(1, "http://a.example/é x\r\nWARC-Type: x", tricky), (2, None, tricky), (2, None, tricky), (None, "", tricky)]
+    rows = [
+        (1, "http://a.example/é x\r\nWARC-Type: x", tricky),
+        (2, None, tricky),
+        (2, None, tricky),
+        (None, "", tricky),
+    ]
     rows += [(4, "http://b.example/", "ab"), (5, "http://c.example/", "ab")]
     warc.write_archive(frame(spark, "pages", rows, "payload key original"), str(tmp_path), min_revisit_bytes=3)
     assert tuples(warc.read_archive(spark, str(tmp_path)), "page_id", "url", "record_type", "refers_to", "payload") == [
@@ -59,7 +64,9 @@ def test_each_record_is_a_frame_that_the_leading_dictionary_shrinks(spark, tmp_p
     found = sum(by_file, [])
     assert len(found) == pages.count()
     assert all(record.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2025-09-01T00:00:00Z" in record for record in found)
-    assert sum(entry["size_bytes"] for entry in manifest) < 0.85 * sum(len(zstandard.compress(record)) for record in found)
+    assert sum(entry["size_bytes"] for entry in manifest) < 0.85 * sum(
+        len(zstandard.compress(record)) for record in found
+    )
 
 
 def test_files_of_lost_tasks_are_not_read_and_damage_is_noticed(spark, tmp_path):
