@@ -1,8 +1,8 @@
 """From raw documents to token ids: identify languages, drop near copies, redact secrets, mix the sources, encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of ``documents``. `run` stores each result as Parquet in the shared folder, so a lost executor costs only its own
-tasks.
+columns of ``documents``. `run` stores each result as Parquet in the shared folder, so a lost executor costs only its
+own tasks.
 """
 
 from __future__ import annotations
