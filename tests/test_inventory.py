@@ -71,6 +71,14 @@ def test_attributes_of_any_length_survive_their_json(spark):
     assert dict(tuples(attributes, "field", "value")) == {long_name: "null", "note": long_value, **defaults}
 
 
+def test_members_that_are_no_text_are_kept_beside_short_and_long_names(spark):
+    members = {"a": "1.5", "b": "true", "c": '{"#0":["x",null]}'}
+    for name in ("d", "d" * 60_000):
+        text = "{" + "".join(f'"{key}": {value}, ' for key, value in members.items()) + f'"{name}": "#1"}}'
+        stored = spark.createDataFrame([("db", WEEK, text)], "instance string, week date, attributes_json string")
+        assert dict(tuples(inventory.expand_attributes(stored), "field", "value")) == {**members, name: "#1"}
+
+
 def test_days_are_counted_from_the_week_or_a_given_day(spark):
     *_, settings = sheet(spark, (None, "Engine version", "8.0.35"))
     entry = {"engine_version": "8.0.35", "end_of_standard_support_date": "11-Sep-2025"}
