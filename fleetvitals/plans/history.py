@@ -72,12 +72,13 @@ class CurrentInventory:
         with self.store.load() as load:
             load.overwrite("current", merged.select("instance", "weeks", "latest.*"))
 
-    def catch_up(self, profiles: DataFrame) -> None:
-        """Apply, one week at a time, the profiles that the table has not seen. After a stop, this resumes."""
+    def catch_up(self, profiles: DataFrame, weeks_per_commit: int = 26) -> None:
+        """Apply the profiles that the table has not seen, the oldest weeks first. After a stop, this resumes."""
         seen = self.store.read("current").select("instance", F.explode("weeks").alias("week"))
         pending = materialize(profiles.select(*RUN, *self._PROFILE).join(seen, RUN, "left_anti"))
-        for (week,) in sorted(pending.select("week").distinct().collect()):
-            self.upsert(pending.where(F.col("week") == week))
+        weeks = sorted(week for (week,) in pending.select("week").distinct().collect())
+        for first in range(0, len(weeks), weeks_per_commit):
+            self.upsert(pending.where(F.col("week").isin(weeks[first : first + weeks_per_commit])))
 
     def contents(self) -> DataFrame:
         return self.store.read("current").select(

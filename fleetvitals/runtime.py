@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +16,17 @@ T = TypeVar("T")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine of the cluster can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every machine of the cluster can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session that names none has only one machine, and uses its own folder under ``spark.local.dir``, which Spark
+    clears when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="fleetvitals-")
+        folder = f"file:{SparkFiles.getRootDirectory()}"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,7 +43,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size Spark knows.
 
     Use it for the lookup side of a join: Spark broadcasts it if it is below the broadcast threshold, before the
@@ -48,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

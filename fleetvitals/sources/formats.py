@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 class Parquet:
     """The default, which needs no precautions."""
 
-    def write(self, rows: DataFrame, path: str, partition: str | None) -> None:
+    def write(self, rows: DataFrame, path: str, partition: str | list[str] | None) -> None:
         rows.write.parquet(path, partitionBy=partition)
 
     def read(self, spark: SparkSession, base: str, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -34,7 +34,7 @@ class Csv:
     # given some other spelling of null; this one is made of Unicode non-characters, which no text holds.
     _UNUSED_TEXT = "\ufdd0\ufdd1"
 
-    def write(self, rows: DataFrame, path: str, partition: str | None) -> None:
+    def write(self, rows: DataFrame, path: str, partition: str | list[str] | None) -> None:
         flat = rows.withColumns({name: F.to_json(name) for name in _arrays(rows.schema)})
         flat.write.save(path, "csv", partitionBy=partition, timestampFormat=self._TIME_FORMAT, **self._DIALECT)
 

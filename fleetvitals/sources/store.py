@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,7 +24,7 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,11 +40,18 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, the date column it is partitioned by and, if rows are upserted, their key."""
+    """A table's columns, the date column it is partitioned by and, if rows are upserted, their key.
+
+    With ``buckets``, each partition is divided by a hash of the key, so that finding a few keys reads little of it.
+    """
 
     schema: str
     partition: str | None = "week"
     key: tuple[str, ...] = ()
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(self.buckets)) if self.buckets else F.lit(0)
 
 
 class Piece(NamedTuple):
@@ -89,12 +97,14 @@ class Store:
         self._known = Commit()
 
     def last_commit(self) -> Commit:
-        number = self._known.number
-        if not number:
-            names = (name for name in self.folder.children("_commits") if name.endswith(".json"))
-            number = max((int(name.removesuffix(".json")) for name in names), default=0)
-        while self.folder.exists(_commit_file(number + 1)):
-            number += 1
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_commit_file(number))
+
+        # Commits are numbered without gaps, so the last is found by doubling and halving, without listing them.
+        number, stride = self._known.number, 1
+        while not is_free(number + stride):
+            number, stride = number + stride, 2 * stride
+        number += bisect_left(range(number + 1, number + stride), True, key=is_free)
         if number > self._known.number:
             state = json.loads(self.folder.read_text(_commit_file(number)))
             pieces, written = ([Piece(*piece) for piece in state[name]] for name in ("pieces", "written"))
@@ -105,13 +115,19 @@ class Store:
         """The partitions of a table that were written; None stands for a null date or an unpartitioned table."""
         return {piece.partition for piece in self.last_commit().pieces if piece.table == name}
 
-    def read(self, name: str, partitions: Partitions | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or those in some partitions or with some values of its key columns.
+    def read(
+        self,
+        name: str,
+        partitions: Partitions | None = None,
+        keys: DataFrame | None = None,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The current rows of a table, or those in some partitions and buckets or with some values of its key columns.
 
         A table that was never written is empty.
         """
         pieces = [piece for piece in self.last_commit().pieces if piece.is_in(name, partitions)]
-        rows = self.scan(name, pieces)
+        rows = self.scan(name, pieces, buckets)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
         return self._current(name, pieces, rows).drop("load")
@@ -120,13 +136,19 @@ class Store:
         """Just the rows that the latest load wrote to a table."""
         return self.scan(name, [piece for piece in self.last_commit().written if piece.table == name]).drop("load")
 
-    def scan(self, name: str, pieces: Sequence[Piece]) -> DataFrame:
+    def scan(self, name: str, pieces: Sequence[Piece], buckets: Collection[int] | None = None) -> DataFrame:
         """All rows in some pieces of a table, superseded or not, with the id of their ``load``."""
-        schema = StructType.fromDDL(f"{self.tables[name].schema}, load string")
+        table = self.tables[name]
+        schema = StructType.fromDDL(f"{table.schema}, load string")
         if not pieces:
             return self.spark.range(1).select().to(schema).limit(0)
-        paths = [f"{self.folder.uri}/{piece.path}" for piece in pieces]
-        return self.format.read(self.spark, f"{self.folder.uri}/{name}", paths, schema).selectExpr(*schema.names)
+        columns, paths = list(schema.names), [f"{self.folder.uri}/{piece.path}" for piece in pieces]
+        if table.buckets:
+            schema.add("bucket", "integer")
+        rows = self.format.read(self.spark, f"{self.folder.uri}/{name}", paths, schema)
+        if table.buckets and buckets is not None:
+            rows = rows.where(F.col("bucket").isin(*buckets))
+        return rows.selectExpr(*columns)
 
     @contextmanager
     def load(self, label: str | None = None) -> Iterator[Load]:
@@ -141,8 +163,8 @@ class Store:
         for name in self.tables:
             if scattered := self._scattered(name, max_pieces):
                 load.overwrite(name, self.read(name, scattered), scattered)
-        if load.kept != list(load.base.pieces):
-            self._commit(Commit(load.number, load.base.label, load.kept + load.written, load.base.written))
+        if (pieces := self._still_needed(load.kept + load.written)) != list(load.base.pieces):
+            self._commit(Commit(load.number, load.base.label, pieces, load.base.written))
 
     def obsolete_folders(self) -> list[str]:
         """The folders of loads that were compacted away or never committed, for housekeeping between jobs."""
@@ -155,9 +177,16 @@ class Store:
         self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
     def _scattered(self, name: str, max_pieces: int) -> Partitions:
-        counts = Counter(piece.partition for piece in self.last_commit().pieces if piece.table == name)
+        counts = Counter(piece.partition for piece in self._read_for(name))
         return {partition for partition, count in counts.items() if count > max_pieces}
 
+    def _read_for(self, name: str) -> list[Piece]:
+        """The pieces that a reader of this table has to open."""
+        return [piece for piece in self.last_commit().pieces if piece.table == name]
+
+    def _still_needed(self, pieces: list[Piece]) -> list[Piece]:
+        return pieces
+
     def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame) -> DataFrame:
         key = self.tables[name].key
         if not key or len({piece.partition for piece in pieces}) == len(pieces):
@@ -182,8 +211,10 @@ class Load:
         """Add rows, once per table and load. In a table with a key, they supersede the rows with the same key."""
         store, table = self.store, self.store.tables[name]
         whole = Piece(name, self.id, "")
-        columns = StructType.fromDDL(table.schema).names
-        store.format.write(rows.selectExpr(*columns), f"{store.folder.uri}/{whole.path}", table.partition)
+        rows, folders = rows.selectExpr(*StructType.fromDDL(table.schema).names), table.partition
+        if table.buckets:
+            rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
+        store.format.write(rows, f"{store.folder.uri}/{whole.path}", folders)
         pieces = [whole]
         if table.partition:
             pieces = [Piece(name, self.id, child) for child in store.folder.children(whole.path) if "=" in child]
@@ -204,11 +235,14 @@ class Load:
 class RunStore(Store):
     """A store whose loads replace whole runs, at a cost that depends on the new rows alone.
 
-    A load lists the runs that it takes over in the table ``replaced_runs``, and readers skip their earlier rows.
+    A load lists the runs that it takes over in the table ``replaced_runs``, or in ``replaced_runs_of_<table>`` if that
+    concerns one table only, and readers skip their earlier rows. Compaction drops the lists that hide no row any more.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], file_format: str = "parquet"):
-        tables = {name: Table(schema) for name, schema in {**schemas, "replaced_runs": RUN_SCHEMA}.items()}
+        self.schemas = dict(schemas)
+        lists = dict.fromkeys(map(_list_of_replaced, (None, *schemas)), RUN_SCHEMA)
+        tables = {name: Table(schema) for name, schema in (self.schemas | lists).items()}
         super().__init__(spark, root, tables, file_format)
 
     @contextmanager
@@ -219,28 +253,43 @@ class RunStore(Store):
             self.retire(load, runs)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace exactly the runs that ``rows`` holds, in a store of one table."""
+        """Replace exactly the runs that ``rows`` holds, in this table alone."""
         with self.load() as load:
-            self.retire(load, load.append(name, rows))
+            self.retire(load, load.append(name, rows), name)
 
-    def retire(self, load: Load, runs: DataFrame) -> None:
-        """Record that ``load`` takes over these runs. Weeks that are new to the store need no such record."""
-        if stored_weeks := {piece.partition for piece in load.kept}:
+    def retire(self, load: Load, runs: DataFrame, table: str | None = None) -> None:
+        """Record that ``load`` takes over these runs, in one table or in all. New weeks need no such record."""
+        if stored_weeks := {piece.partition for piece in load.kept if table in (None, piece.table)}:
             stored = F.col("week").isin(*stored_weeks) | F.col("week").isNull()
-            load.append("replaced_runs", runs.where(stored).select(*RUN).distinct())
+            load.append(_list_of_replaced(table), runs.where(stored).select(*RUN).distinct())
 
-    def _scattered(self, name: str, max_pieces: int) -> Partitions:
-        # Under a later load's id, the records would retire the very rows that they came with.
-        return set() if name == "replaced_runs" else super()._scattered(name, max_pieces)
+    def _read_for(self, name: str) -> list[Piece]:
+        # The lists are never rewritten: under a later load's id, they would retire the very rows that they came with.
+        pieces = super()._read_for(name) if name in self.schemas else []
+        return pieces + _lists_after(name, pieces, self.last_commit().pieces)
+
+    def _still_needed(self, pieces: list[Piece]) -> list[Piece]:
+        in_use = {piece for name in self.schemas for piece in _lists_after(name, pieces, pieces)}
+        return [piece for piece in pieces if piece.table in self.schemas or piece in in_use]
 
     def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame) -> DataFrame:
-        first_loads = {piece.partition: piece.load for piece in sorted(pieces, reverse=True)}
-        records = [piece for piece in self.last_commit().pieces if piece.is_in("replaced_runs", first_loads)]
-        later = [piece for piece in records if piece.load > first_loads[piece.partition]]
-        if not later:
-            return rows
-        replaced = self.scan("replaced_runs", later).select(F.struct(*RUN).alias("run"), F.col("load").alias("since"))
-        return rows.join(replaced, (F.struct(*RUN) == F.col("run")) & (F.col("load") < F.col("since")), "left_anti")
+        lists = _lists_after(name, pieces, self.last_commit().pieces)
+        for table in sorted({piece.table for piece in lists}):
+            listed = self.scan(table, [piece for piece in lists if piece.table == table])
+            replaced = listed.select(F.struct(*RUN).alias("run"), F.col("load").alias("since"))
+            rows = rows.join(replaced, (F.struct(*RUN) == F.col("run")) & (F.col("load") < F.col("since")), "left_anti")
+        return rows
+
+
+def _list_of_replaced(table: str | None) -> str:
+    return f"replaced_runs_of_{table}" if table else "replaced_runs"
+
+
+def _lists_after(table: str, pieces: Sequence[Piece], among: Sequence[Piece]) -> list[Piece]:
+    """The lists of replaced runs that may hide rows in these pieces of a table."""
+    first_loads = {piece.partition: piece.load for piece in sorted(pieces, reverse=True) if piece.table == table}
+    lists = (piece for piece in among if piece.table in map(_list_of_replaced, (None, table)))
+    return [piece for piece in lists if piece.load > first_loads.get(piece.partition, piece.load)]
 
 
 def _commit_file(number: int) -> str:

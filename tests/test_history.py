@@ -26,13 +26,19 @@ def test_the_current_inventory_ignores_arrival_order(spark, tmp_path, messy_dir)
 
 def test_catching_up_applies_only_the_missing_weeks(spark, tmp_path, messy_dir):
     profiles = Inputs(spark, messy_dir).profiles
-    CurrentInventory(spark, tmp_path).catch_up(profiles.where(F.col("week") <= week(1)))
+    CurrentInventory(spark, tmp_path).catch_up(profiles.where(F.col("week") <= week(1)), weeks_per_commit=1)
     resumed = CurrentInventory(spark, tmp_path)
-    resumed.catch_up(profiles)
+    resumed.catch_up(profiles, weeks_per_commit=1)
     assert resumed.store.last_commit().number == profiles.select("week").distinct().count()
     assert_same(resumed.contents(), duck(messy_dir, expected_sql("current_inventory_upsert")))
 
 
+def test_a_backfill_rewrites_the_table_once_for_many_weeks(spark, tmp_path, messy_dir):
+    current = CurrentInventory(spark, tmp_path)
+    current.catch_up(Inputs(spark, messy_dir).profiles)
+    assert current.store.last_commit().number == 1
+
+
 def test_drift_ignores_arrival_order(spark, tmp_path, messy_dir):
     for rows in weeks_in_any_order_and_twice(Inputs(spark, messy_dir).table("inventory_rows")):
         DriftHistory(spark, tmp_path).merge(inventory.collapse(rows))
