@@ -13,7 +13,7 @@ from fleetvitals.catalog.metrics import WIDE_COLUMNS
 from fleetvitals.operators import series
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import ranked
-from fleetvitals.runtime import join_lookup, materialize
+from fleetvitals.runtime import computed_once, join_lookup, materialize
 
 
 class Kpi(NamedTuple):
@@ -29,6 +29,10 @@ class Kpi(NamedTuple):
         value = F.col(self.column or WIDE_COLUMNS[self.source])
         return value if self.scale == 1 else value * self.scale
 
+    def of_source(self, raw: Column) -> Column:
+        """The series' value where its source metric has this one. It is linear in it, rising or falling."""
+        return series.headroom(self.source, raw)[self.column] if self.column else raw * self.scale
+
 
 KPIS = {
     metrics.CPU: Kpi("%", metrics.CPU),
@@ -52,31 +56,41 @@ def monitored_runs(reported: DataFrame, modes: DataFrame) -> DataFrame:
     return materialize(modes.join(reported, RUN))
 
 
-def vitals(wide: DataFrame, monitored: DataFrame) -> DataFrame:
+def vitals(readings: DataFrame, monitored: DataFrame, reported: DataFrame | None = None) -> DataFrame:
     """One row per monitored run: its ``sample_times``, ``first_ts``, ``last_ts`` and a struct for each of the `KPIS`.
 
     A struct holds the series' ``points``, ``min``, ``avg``, exact ``p95`` and ``max``, and is null where the series
-    does not apply. All series of ``wide``, from `series.with_headroom`, are summarized in one aggregation.
+    does not apply. Only the source metrics are summarized, in one aggregation; units and capacities are then applied to
+    one row per run. Pass `series.Series.reported` if ``readings`` has runs that are not monitored.
     """
-    values = wide.select(*RUN, "ts", *(kpi.value().alias(name) for name, kpi in KPIS.items()))
+    sources = list(dict.fromkeys(WIDE_COLUMNS[kpi.source] for kpi in KPIS.values()))
     basics = "named_struct('points', count({0}), 'min', min({0}), 'avg', avg({0}), 'max', max({0})) AS {0}"
     summary = aggregate_with_percentiles(
-        values,
+        readings.select(*RUN, "ts", *sources),
         RUN,
-        {f"{name}_p95": (name, 0.95) for name in KPIS},
+        {f"{source}_p{percent}": (source, percent / 100) for source in sources for percent in (5, 95)},
         F.count("*").alias("sample_times"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        *(F.expr(basics.format(name)) for name in KPIS),
-        sizes=monitored.select(*RUN, F.col("datapoints").alias("group_rows")),
+        *(F.expr(basics.format(source)) for source in sources),
+        sizes=(monitored if reported is None else reported).select(*RUN, F.col("datapoints").alias("group_rows")),
     )
 
+    def levels(kpi: Kpi) -> Column:
+        raw = F.expr("array({0}.min, {0}_p5, {0}.avg, {0}_p95, {0}.max)".format(WIDE_COLUMNS[kpi.source]))
+        return F.transform(raw, lambda level: kpi.of_source(level))
+
     def figures(name: str, kpi: Kpi) -> Column:
         applies = series.has_metric(kpi.source) & kpi.applies() if kpi.applies else series.has_metric(kpi.source)
-        fields = f"zeroifnull({name}.points) AS points, {name}.min, {name}.avg, {name}_p95 AS p95, {name}.max"
+        # In a series that falls as its source rises, the levels have changed places.
+        fields = (
+            f"zeroifnull({WIDE_COLUMNS[kpi.source]}.points) AS points, least({name}[0], {name}[4]) AS min, "
+            f"{name}[2] AS avg, greatest({name}[1], {name}[3]) AS p95, greatest({name}[0], {name}[4]) AS max"
+        )
         return F.when(applies, F.expr(f"struct({fields})")).alias(name)
 
-    return monitored.join(summary, RUN, "left").select(
+    runs = computed_once(monitored.join(summary, RUN, "left"), **{name: levels(kpi) for name, kpi in KPIS.items()})
+    return runs.select(
         *monitored.columns,
         F.zeroifnull("sample_times").alias("sample_times"),
         "first_ts",

@@ -37,10 +37,12 @@ def aggregate_with_percentiles(
 
 
 def _by_sorting(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, others: Sequence[Column]) -> DataFrame:
-    ordered = (F.sort_array(F.collect_list(column)).alias(name) for name, (column, _) in percentiles.items())
+    lists = {column: f"ordered_{column}" for column, _ in percentiles.values()}
+    ordered = (F.sort_array(F.collect_list(column)).alias(name) for column, name in lists.items())
     # Lists do not shrink in a partial aggregation, so it is cheaper to shuffle the plain rows.
     groups = rows.repartition(*keys).groupBy(*keys).agg(*others, *ordered)
-    return groups.withColumns({name: _interpolated(name, fraction) for name, (_, fraction) in percentiles.items()})
+    exact = {name: _interpolated(lists[column], fraction) for name, (column, fraction) in percentiles.items()}
+    return groups.withColumns(exact).drop(*lists.values())
 
 
 def _interpolated(ordered: str, fraction: float) -> Column:

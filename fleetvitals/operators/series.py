@@ -46,8 +46,12 @@ class Series:
 
     @classmethod
     def from_sheets(cls, rows: DataFrame, sheets: DataFrame) -> Series:
-        """Take the rows of hand-made sheets as they are; both arguments come from `sources.wide_sheets`."""
-        return cls(rows.drop("row_no"), sheets.where(F.col("status") == "ok").select(*RUN, "metrics", "datapoints"))
+        """Take the rows of hand-made sheets as they are; both arguments come from `sources.wide_sheets`.
+
+        Every row counts, also one that repeats a time. A sheet with a row reports all metrics that it has a column for.
+        """
+        counts = rows.groupBy(*RUN).agg(F.count("*").alias("datapoints"))
+        return cls(rows.drop("row_no"), sheets.select(*RUN, "metrics").join(counts, RUN))
 
     def wide(self) -> DataFrame:
         """The readings, with total IOPS only in the runs that have it."""
@@ -160,12 +164,19 @@ def with_headroom(readings: DataFrame, monitored: DataFrame) -> DataFrame:
     """The wide series of the `kpis.monitored_runs`, with memory and storage headroom where the run has it."""
     derived = {
         "total_iops": F.when(has_metric(TOTAL_IOPS), F.col("total_iops")),
-        **_memory_headroom(F.when(has_memory_headroom(), F.col(MEASURED[FREE_MEMORY]))),
-        **_storage_headroom(F.when(has_storage_headroom(), F.col(MEASURED[FREE_STORAGE]))),
+        **headroom(FREE_MEMORY, F.col(MEASURED[FREE_MEMORY])),
+        **headroom(FREE_STORAGE, F.col(MEASURED[FREE_STORAGE])),
     }
     return join_lookup(readings, monitored, RUN).withColumns(derived).drop(*monitored.drop(*RUN).columns)
 
 
+def headroom(metric: str, free_bytes: Column) -> dict[str, Column]:
+    """The headroom columns for an amount of free memory or storage; null if the run's capacity is not known."""
+    if metric == FREE_MEMORY:
+        return _memory_headroom(F.when(has_memory_headroom(), free_bytes))
+    return _storage_headroom(F.when(has_storage_headroom(), free_bytes))
+
+
 def _mean_of(metric: str) -> Column:
     return F.avg(F.when(F.col("metric") == metric, F.col("value")))
 

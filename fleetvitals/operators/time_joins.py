@@ -1,12 +1,13 @@
 """Joins by closeness in time that never form the pairs of probes and samples.
 
-Time is cut into slots such that a probe lies in one slot together with all samples within its reach. Each slot is then
-sorted and scanned. Where a burst crowds a slot, its probes are dealt out to several lanes, each of which gets a copy of
-the slot's samples.
+Time is cut into slots such that a probe lies in one slot together with all samples within its reach. Each slot that has
+a probe is then sorted and scanned. A burst of samples is cut into stretches of time, which share only the few samples
+that can matter beyond their own. A burst of probes is dealt out to lanes, each with a copy of its stretch's samples.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,16 +15,20 @@ from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import micros_between
 from fleetvitals.operators import skew
+from fleetvitals.runtime import join_lookup, materialize
 
 # With slots this many times as long as the reach, a quarter of the samples is needed in two of them.
 _REACHES_PER_SLOT = 8
 
 
-def nearest(probes: DataFrame, samples: DataFrame, keys: Sequence[str], reach_seconds: float) -> DataFrame:
+def nearest(
+    probes: DataFrame, samples: DataFrame, keys: Sequence[str], reach_seconds: float, sizes: DataFrame | None = None
+) -> DataFrame:
     """Give each probe, as struct ``match``, the sample with the same keys whose ``ts`` is nearest to its own.
 
     A tie goes to the earlier sample, and probes with no sample within the reach, inclusive, are dropped.
-    Samples must be unique by keys and ``ts``.
+    Samples must be unique by keys and ``ts``. ``sizes`` may bound the samples per keys (see `skew.group_sizes`), which
+    spares counting them per slot if no keys have many.
     """
     at, reach = F.unix_micros("ts"), round(reach_seconds * 1e6)
     length = _REACHES_PER_SLOT * reach + 1
@@ -33,7 +38,7 @@ def nearest(probes: DataFrame, samples: DataFrame, keys: Sequence[str], reach_se
         at.alias("at"),
         F.struct(*samples.drop(*keys).columns).alias("mark"),
     )
-    rows, lane = _interleaved(probes.withColumn("slot", _floor(at, length)), marks, keys)
+    rows, lane = _interleaved(probes.withColumn("slot", _floor(at, length)), marks, keys, ["at", "-at"], sizes)
     in_time = lane.orderBy("at", "is_probe")
     scanned = rows.withColumns(
         {
@@ -66,7 +71,8 @@ def greatest_nearby(
         F.when(follows, value).alias("from_here"),
         F.when(~follows, value).alias("up_to_here"),
     )
-    rows, lane = _interleaved(probes.withColumn("slot", _floor(at + reach, length)), marks, keys)
+    slotted = probes.withColumn("slot", _floor(at + reach, length))
+    rows, lane = _interleaved(slotted, marks, keys, ["from_here", "up_to_here"])
     so_far = lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forward = F.max("from_here").over(so_far.orderBy("at", "is_probe"))
     backward = F.max("up_to_here").over(so_far.orderBy(F.desc("at"), "is_probe"))
@@ -77,20 +83,57 @@ def _floor(micros: Column, length: int) -> Column:
     return micros - F.pmod(micros, F.lit(length))
 
 
-def _interleaved(probes: DataFrame, marks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
-    """Probes and marks in one table, and the window of a lane of a slot."""
+def _interleaved(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], merits: Sequence[str], sizes: DataFrame | None = None
+) -> tuple[DataFrame, WindowSpec]:
+    """Probes and marks in one table, and the window of a lane of a stretch of a slot.
+
+    Seen from another stretch, only the marks with the greatest value of each of the expressions ``merits`` matter.
+    """
     partition = [*keys, "slot"]
     placed = probes.withColumns({"at": F.unix_micros("ts"), "is_probe": F.lit(True)})
-    rows = placed.unionByName(marks.withColumn("is_probe", F.lit(False)), allowMissingColumns=True)
-    crowded = skew.hot_groups(skew.group_sizes(probes, partition), partition)
+    probed = materialize(skew.group_sizes(placed, partition))
+    marks = join_lookup(marks.withColumn("is_probe", F.lit(False)), probed, partition, "left_semi")
+    may_burst = sizes is None or skew.hot_groups(sizes, keys)
+    if may_burst and (bursts := skew.hot_groups(skew.group_sizes(marks, partition), partition)):
+        placed, marks = _in_stretches(placed, marks, bursts, merits)
+        partition = [*partition, "stretch"]
+        probed = skew.group_sizes(placed, partition)
+
+    rows = placed.unionByName(marks, allowMissingColumns=True)
+    crowded = skew.hot_groups(probed, partition)
     if not crowded:
         return rows, Window.partitionBy(*partition)
-
     lanes = skew.parts_needed(probes.sparkSession)
     own_lane = F.array(F.pmod(F.xxhash64(*probes.columns), lanes))
     lane = F.explode(F.when(F.col("is_probe"), own_lane).otherwise(F.sequence(F.lit(0), lanes - 1)))
     return crowded.join(rows, "left").withColumn("lane", lane), Window.partitionBy(*partition, "lane")
 
 
+def _in_stretches(
+    probes: DataFrame, marks: DataFrame, bursts: skew.HotGroups, merits: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add the ``stretch``, cut at quantiles of a burst's times, and copy each stretch's best marks to the others."""
+    parts = math.ceil(bursts.largest / skew.group_limit(marks.sparkSession))
+    quantiles = F.percentile_approx("at", [part / parts for part in range(1, parts)], 10 * parts)
+    # A smaller burst needs only some of the quantiles of the largest.
+    step = F.floor(parts / skew.parts_needed(marks.sparkSession))
+    needed = F.array_distinct(F.filter("cuts", lambda _, index: (index + 1) % step == 0))
+    in_bursts = skew.with_group(bursts.join(marks, "inner"), bursts.keys)
+    cuts = in_bursts.groupBy("group", "group_rows").agg(quantiles.alias("cuts"))
+    cuts = materialize(cuts.select("group", needed.alias("cuts")))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        stretch = F.size(F.filter(F.coalesce("cuts", F.array()), lambda start: start <= F.col("at")))
+        return join_lookup(skew.with_group(rows, bursts.keys), cuts, ["group"], "left").withColumn("stretch", stretch)
+
+    best = F.array_compact(F.array(*(F.max_by(F.struct(*marks.columns), F.expr(merit)) for merit in merits)))
+    stretches = cut(marks).where(F.col("cuts").isNotNull()).groupBy("group", "stretch", F.size("cuts").alias("last"))
+    others = F.array_remove(F.sequence(F.lit(0), "last"), F.col("stretch"))
+    shared = stretches.agg(F.array_distinct(best).alias("best")).withColumn("stretch", F.explode(others))
+    all_marks = cut(marks).drop("group", "cuts").unionByName(shared.select(F.inline("best"), "stretch"))
+    return cut(probes).drop("group", "cuts"), all_marks
+
+
 def _matched(scanned: DataFrame, probes: DataFrame) -> DataFrame:
     return scanned.where(F.col("is_probe") & F.col("match").isNotNull()).select(*probes.columns, "match")

@@ -124,6 +124,16 @@ def test_greatest_nearby(timeline, reach):
     assert tuples(time_joins.greatest_nearby(*frames, ["key"], F.col("value"), reach), "no", "match") == expected
 
 
+def test_a_burst_of_samples_is_spread_over_tasks_and_slots_without_probes_are_dropped(spark, cluster_like, configure):
+    configure(skew.GROUP_LIMIT_SETTING, 500)
+    marks = spark.range(20_000).selectExpr("'a' AS key", "id % 2 AS slot", "id AS at")
+    probes = spark.range(0, 20_000, 100).selectExpr("'a' AS key", "0L AS slot", "timestamp_micros(id) AS ts")
+    rows, lane = time_joins._interleaved(probes, marks, ["key"], ["at", "-at"])
+    sizes = rows.select("slot", F.count("*").over(lane).alias("rows")).agg(F.max("slot"), F.max("rows"), F.count("*"))
+    last_slot, largest_lane, total = sizes.first()
+    assert (last_slot, largest_lane < 800, total < 11_500) == (0, True, True)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     nodes = Random(4).sample(range(1000), 1000)
     chain, star, ring = nodes[:700], nodes[700:990], nodes[990:]
