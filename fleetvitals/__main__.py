@@ -1,4 +1,4 @@
-"""The command line: ``python -m fleetvitals assess …`` and ``python -m fleetvitals query …``."""
+"""The command line: ``python -m fleetvitals`` with ``assess``, ``report``, ``ignored`` or ``query``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.plans.assessment import DEFAULT_OPTIONS, Options, run_assessment
+from fleetvitals.plans.assessment import find_ignored_files, report_stored, run_assessment
+from fleetvitals.plans.options import DEFAULT_OPTIONS, Options
+from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.queries.registry import all_queries
 from fleetvitals.session import build_session
 
@@ -23,16 +25,32 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _assess(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    options = Options(**{name: value for name, value in vars(arguments).items() if hasattr(DEFAULT_OPTIONS, name)})
-    return run_assessment(spark, arguments.inputs, arguments.calendars, arguments.output, arguments.week, options)
+    folders = (arguments.inputs, arguments.calendars, arguments.output)
+    return run_assessment(spark, *folders, arguments.week, _options(arguments), arguments.instances)
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.store, arguments.file_format)
+    return report_stored(warehouse, arguments.week, _options(arguments), arguments.instances)
+
+
+def _ignored(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return _saved(find_ignored_files(spark, arguments.inputs, arguments.wide_sheets), arguments.output)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    result = all_queries()[arguments.name](spark, arguments.data)
-    if not arguments.output:
+    return _saved(all_queries()[arguments.name](spark, arguments.data), arguments.output)
+
+
+def _options(arguments: argparse.Namespace) -> Options:
+    return Options(**{name: value for name, value in vars(arguments).items() if hasattr(DEFAULT_OPTIONS, name)})
+
+
+def _saved(result: DataFrame, folder: str | None) -> DataFrame:
+    if not folder:
         return result
-    result.write.parquet(arguments.output)
-    return spark.read.parquet(arguments.output)
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -40,21 +58,39 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else this machine")
     commands = parser.add_subparsers(required=True)
 
-    assess = commands.add_parser("assess", help="assess the configured runs, from raw files to reports")
+    reporting = argparse.ArgumentParser(add_help=False)
+    add = reporting.add_argument
+    add("--week", type=date.fromisoformat, help="only this week")
+    add("--instance", dest="instances", action="append", help="only this instance; may be repeated")
+    add("--pages", dest="pages_root", help="also publish HTML pages under this folder")
+    add("--format", dest="file_format", choices=["parquet", "csv"], default=DEFAULT_OPTIONS.file_format)
+    add("--listing-limit", type=int, help="length of the longer object listings")
+    add("--preview-chars", type=int, default=DEFAULT_OPTIONS.preview_chars, help="length of statement previews")
+
+    landing = argparse.ArgumentParser(add_help=False)
+    add = landing.add_argument
+    add("--inputs", required=True, help="landing folder, with one subfolder per instance")
+    add("--wide-sheets", action="store_true", help="use hand-made metric sheets for runs without exports")
+
+    assess = commands.add_parser("assess", parents=[landing, reporting], help="take raw files through to reports")
     assess.set_defaults(command=_assess)
     add = assess.add_argument
-    add("--inputs", required=True, help="landing folder, with one subfolder per instance")
     add("--calendars", required=True, help="folder of the four support calendars")
     add("--output", required=True, help="root folder of the stored tables")
-    add("--week", type=date.fromisoformat, help="assess only this week")
     add("--standing-configs", action="store_true", help="apply every config to --week, whatever week it names")
-    add("--pages", dest="pages_root", help="also publish HTML pages under this folder")
-    add("--format", dest="file_format", choices=["parquet", "csv"], default=DEFAULT_OPTIONS.file_format)
+    add("--runs-without-files", action="store_true", help="also assess configured runs for which nothing arrived")
+    add("--tz-offset-hours", type=int, default=DEFAULT_OPTIONS.tz_offset_hours, help="UTC offset if a config has none")
+    add("--engine", help="engine hint that decides which metric exports are ingested, whatever the configs say")
     add("--as-of", type=date.fromisoformat, help="count support deadlines from this day, not from each run's week")
     add("--strict", action="store_true", help="fail at the end if a run lacks a required metric")
-    add("--wide-sheets", action="store_true", help="use hand-made metric sheets for runs without exports")
-    add("--listing-limit", type=int, help="length of the longer object listings")
-    add("--preview-chars", type=int, default=DEFAULT_OPTIONS.preview_chars, help="length of statement previews")
+
+    report = commands.add_parser("report", parents=[reporting], help="build reports from the stored tables alone")
+    report.set_defaults(command=_report)
+    report.add_argument("--store", required=True, help="root folder of the stored tables")
+
+    ignored = commands.add_parser("ignored", parents=[landing], help="list the files that no assessment will read")
+    ignored.set_defaults(command=_ignored)
+    ignored.add_argument("--output", help="write the whole list to this new Parquet folder")
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.set_defaults(command=_query)

@@ -68,3 +68,6 @@ MEASURES = {
     "avg_rows_examined": "double",
     "worst_rows_examined": "bigint",
 }
+
+# Numeric columns that some exports add, and that no listing shows.
+FURTHER_MEASURES = ("rows_sent", "rows_examined", "query_time_s", "lock_time_s")

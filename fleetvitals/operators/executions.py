@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN, metrics
 from fleetvitals.catalog.slowlog import LISTINGS, MEASURES, SUBJECTS
 from fleetvitals.functions.numbers import finite
-from fleetvitals.functions.statements import digest
+from fleetvitals.functions.statements import digest, named_tables
 from fleetvitals.functions.text import blank_to_null, has_text, lookup
 from fleetvitals.functions.times import micros_between
-from fleetvitals.operators import kpis, series, skew, slowlog, time_joins
+from fleetvitals.operators import kpis, objects, series, skew, slowlog, time_joins
 from fleetvitals.operators.components import component_roots
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import descending_by, ranked
 from fleetvitals.operators.trends import week_before
 from fleetvitals.runtime import join_lookup, materialize
 
+# The figure that each of these object datasets has on a table.
+TABLE_FIGURES = {"top_tables": "total_mb", "table_fragmentation": "free_pct", "table_scans": "rows_full_scanned"}
+
 
 def deduplicated(deliveries: DataFrame) -> DataFrame:
     """Each execution once, however often the log shipper delivered it, with non-finite times as null."""
@@ -113,6 +118,25 @@ def regressions(shapes: DataFrame, factor: float = 2, min_calls: int = 5) -> Dat
     )
 
 
+def time_by_table(deliveries: DataFrame, object_records: DataFrame) -> DataFrame:
+    """Each run's calls and times per table that its statements name, beside the table's `TABLE_FIGURES`.
+
+    An execution counts fully for every table it names. Statements do not always say which database they mean, so a
+    figure is the largest for that table name in any of them.
+    """
+    # The statements are reduced to their tables before the shuffle that drops repeated deliveries.
+    uses = deliveries.select("execution_id", *RUN, "query_time_s", "lock_time_s", F.explode(named_tables("statement")))
+    table = [*RUN, "table_name"]
+    totals = uses.withColumnRenamed("col", "table_name").distinct().groupBy(*table).agg(
+        F.count("*").alias("calls"),
+        *(F.sum(finite(column)).alias(f"total_{column}") for column in ("query_time_s", "lock_time_s")),
+    )
+    listings = (objects.typed(object_records, name).select(*table, figure) for name, figure in TABLE_FIGURES.items())
+    stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), listings)
+    figures = stacked.groupBy(*table).agg(*(F.max(figure).alias(figure) for figure in TABLE_FIGURES.values()))
+    return totals.join(figures, table, "left")
+
+
 def with_nearest_sample(deliveries: DataFrame, monitoring: series.Series, tolerance_seconds: float = 300) -> DataFrame:
     """What the server was doing at each execution, by the nearest reading of its run within the tolerance."""
     probes = deliveries.select("execution_id", *RUN, "ts").distinct()
@@ -123,7 +147,8 @@ def with_nearest_sample(deliveries: DataFrame, monitoring: series.Series, tolera
         "total_iops": metrics.TOTAL_IOPS,
     }
     values = (F.col(metrics.WIDE_COLUMNS[metric]).alias(name) for name, metric in shown.items())
-    matched = time_joins.nearest(probes, monitoring.readings.select(*RUN, "ts", *values), RUN, tolerance_seconds)
+    sizes = monitoring.reported.select(*RUN, F.col("datapoints").alias("group_rows"))
+    matched = time_joins.nearest(probes, monitoring.readings.select(*RUN, "ts", *values), RUN, tolerance_seconds, sizes)
     return monitoring.mask_total_iops(
         matched.select(
             *probes.columns,

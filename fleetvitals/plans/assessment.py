@@ -7,62 +7,26 @@ all steps run anew.
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.catalog import INVENTORY, LAYER_NAMES, METRICS, OBJECTS, RUN, SLOWLOG
-from fleetvitals.catalog.objects import COLUMNS
-from fleetvitals.functions.text import first_match
-from fleetvitals.operators import inventory, objects, series, summary
-from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds
-from fleetvitals.plans import ingest, pages, reports
+from fleetvitals.plans import ingest
+from fleetvitals.plans.collection import Collection, of_instances
+from fleetvitals.plans.options import DEFAULT_OPTIONS, Options
+from fleetvitals.plans.reporting import Reporting
 from fleetvitals.plans.warehouse import Warehouse
-from fleetvitals.runtime import concurrently, materialize
+from fleetvitals.runtime import materialize
 from fleetvitals.sources import calendars, configs
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.landing import Landing, LandingFolder
-from fleetvitals.sources.store import RunStore
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Options:
-    """What can be tuned in an assessment.
-
-    Attributes:
-        standing_configs: Apply every config to the week asked for, for fleets that keep one config per instance.
-        as_of: The day from which support deadlines are counted; by default each run's week.
-        strict: Fail, after everything is stored, if a run lacks a required metric.
-        wide_sheets: Let a hand-made metric sheet stand in for the exports of a run that has none.
-        listing_limit: The length of the longer object listings.
-        preview_chars: The length of statement previews.
-        thresholds: The levels at which findings fire.
-        file_format: How `run_assessment` stores the tables, 'parquet' or 'csv'.
-        pages_root: Where to publish the reports as HTML pages, if at all.
-    """
-
-    standing_configs: bool = False
-    as_of: date | None = None
-    strict: bool = False
-    wide_sheets: bool = False
-    listing_limit: int | None = None
-    preview_chars: int = 800
-    thresholds: Thresholds = DEFAULT_THRESHOLDS
-    file_format: str = "parquet"
-    pages_root: str | None = None
-
-
-DEFAULT_OPTIONS = Options()
-
-
 def run_assessment(
     spark: SparkSession,
     input_root: str,
@@ -70,19 +34,23 @@ def run_assessment(
     output_root: str,
     week: date | None = None,
     options: Options = DEFAULT_OPTIONS,
+    instances: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Assess the runs configured under ``input_root``, or those of one ``week``, and return a line for each."""
-    if not Folder(spark, input_root).exists():
-        raise FileNotFoundError(f"There is no landing folder at {input_root}.")
+    """Assess the runs configured under ``input_root``, or those of one ``week``, and return a line for each.
+
+    With ``instances``, only their files are read, and a layer that comes without usable files stays as it is stored.
+    """
+    landing = _landing_folder(spark, input_root)
     if not Folder(spark, calendar_dir).exists():
         log.warning("There is no calendar folder at %s, so no end of support will be reported.", calendar_dir)
     return assess(
         Warehouse(spark, output_root, options.file_format),
         configs.read_configs(spark, input_root),
-        LandingFolder(input_root),
+        landing,
         calendars.read_calendar_records(spark, calendar_dir),
         week,
         options,
+        instances,
     )
 
 
@@ -93,149 +61,40 @@ def assess(
     calendar_records: DataFrame,
     week: date | None = None,
     options: Options = DEFAULT_OPTIONS,
+    instances: Sequence[str] | DataFrame | None = None,
 ) -> DataFrame:
     """`run_assessment` for inputs from anywhere. It replaces the accepted runs that have a file, and no others."""
-    if options.standing_configs:
-        if week is None:
-            raise ValueError("Standing configs need a week to be applied to.")
-        run_configs = run_configs.withColumn("week", F.lit(week))
-    elif week is not None:
-        run_configs = run_configs.where(F.col("week").isNull() | (F.col("week") == week))
-    accepted, calendar = concurrently(
-        warehouse.spark,
-        lambda: ingest.register_runs(warehouse.configs, run_configs),
-        lambda: materialize(calendars.unify_calendars(calendar_records)),
-    )
-    results = _Assessment(warehouse, landing, accepted, calendar, options).run()
+    collection = Collection(warehouse, run_configs, landing, calendar_records, week, options, instances)
+    label = f"{warehouse.assessments.last_commit().number}-{collection.fingerprint()}"
+    results = Reporting(warehouse, collection.run(label), options, label).run()
     if options.strict:
         ingest.require_metrics(warehouse.metrics)
     return results
 
 
-class _Assessment:
-    """The steps of one assessment. Each reads only what the steps before it have just stored."""
-
-    def __init__(
-        self, warehouse: Warehouse, landing: Landing, accepted: DataFrame, calendar: DataFrame, options: Options
-    ):
-        self.warehouse = warehouse
-        self.calendar = calendar
-        self.options = options
-        self.inputs = landing.inputs(accepted)
-        self.sheets = landing.wide_sheets(accepted) if options.wide_sheets else None
-        files = self.inputs.unionByName(self.sheets) if options.wide_sheets else self.inputs
-        self.deliveries = materialize(
-            files.groupBy(*accepted.columns).agg(
-                F.sort_array(F.collect_set("layer")).alias("layers"),
-                F.bit_xor(F.xxhash64("path", "modified_at")).alias("files_hash"),
-            )
-        )
-        self.runs = self.deliveries.select(*accepted.columns)
-        self.label = self._label()
-
-    def run(self) -> DataFrame:
-        # The metric report needs the capacities in the inventory; otherwise the layers are independent.
-        concurrently(self.warehouse.spark, self._inventory_and_metrics, self._objects, self._slowlog)
-        self._combined()
-        if self.options.pages_root:
-            self._step(pages.publish_pages, self.warehouse.pages, self.warehouse, self.options.pages_root)
-        with self.warehouse.assessments.replacing(self.runs, self.label) as load:
-            return load.append_all(results=self._results(), steps=self._outcomes())["results"]
-
-    def _label(self) -> str:
-        hashes = (rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in (self.deliveries, self.calendar))
-        inputs_hash = DataFrame.union(*hashes).agg(F.bit_xor("hash")).first()[0]
-        last_complete = self.warehouse.assessments.last_commit().number
-        return hashlib.sha256(f"{last_complete} {inputs_hash} {self.options}".encode()).hexdigest()[:16]
-
-    def _step(self, job: Callable[..., None], store: RunStore, *arguments: object) -> Callable[[str], DataFrame]:
-        """Run a job unless it was finished before a stop, and return the reader of what it stored."""
-        if store.last_commit().label == self.label:
-            log.info("%s: already done", job.__name__)
-            return store.read_last_load
-        try:
-            job(store, *arguments, label=self.label)
-        except Exception:
-            log.error("%s: failed, and committed nothing", job.__name__)
-            raise
-        log.info("%s: done", job.__name__)
-        return store.read_last_load
-
-    def _profiles(self) -> DataFrame:
-        store, as_of = self.warehouse.inventory, self.options.as_of
-        return self._step(ingest.ingest_inventory, store, self.inputs, self.runs, self.calendar, as_of)("profiles")
-
-    def _monitoring(self) -> series.Series:
-        stored = self._step(ingest.ingest_metrics, self.warehouse.metrics, self.inputs, self.runs)
-        exported = series.Series(stored("wide"), series.reported_metrics(stored("datapoints")))
-        if self.sheets is None:
-            return exported
-        stored = self._step(ingest.ingest_wide_sheets, self.warehouse.wide_sheets, self.sheets, self.runs)
-        return exported.filled_from(series.Series.from_sheets(stored("wide"), stored("manifest")))
-
-    def _inventory_and_metrics(self) -> None:
-        warehouse, limits = self.warehouse, self.options.thresholds
-        profiles, monitoring = concurrently(warehouse.spark, self._profiles, self._monitoring)
-        modes = inventory.engine_modes(self.runs, profiles)
-        concurrently(
-            warehouse.spark,
-            partial(self._step, reports.report_inventory, warehouse.inventory_report, profiles, self.runs),
-            partial(self._step, reports.report_metrics, warehouse.metric_report, monitoring, modes, limits),
-        )
-
-    def _objects(self) -> None:
-        stored = self._step(ingest.ingest_objects, self.warehouse.objects, self.inputs, self.runs)
-        records = reduce(DataFrame.union, (objects.as_records(stored(dataset), dataset) for dataset in COLUMNS))
-        tuning = (self.options.listing_limit, self.options.thresholds)
-        self._step(reports.report_objects, self.warehouse.object_report, records, self.runs, *tuning)
-
-    def _slowlog(self) -> None:
-        summaries = self._step(ingest.ingest_slowlog, self.warehouse.slowlog, self.inputs, self.runs)("summaries")
-        store = self.warehouse.slowlog_report
-        self._step(reports.report_slowlog, store, summaries, self.runs, self.options.preview_chars)
-
-    def _combined(self) -> None:
-        warehouse = self.warehouse
-        advice = warehouse.inventory_report.read_last_load("advice")
-        evidence = {
-            INVENTORY: advice,
-            METRICS: warehouse.metric_report.read_last_load("headlines"),
-            OBJECTS: warehouse.objects.read_last_load("manifest").where(F.col("row_count") > 0),
-            SLOWLOG: warehouse.slowlog_report.read_last_load("files"),
-        }
-        findings = summary.all_findings(
-            advice,
-            warehouse.metric_report.read_last_load("findings"),
-            warehouse.object_report.read_last_load("findings"),
-        )
-        self._step(reports.report_combined, warehouse.combined_report, evidence, findings, self.runs)
-
-    def _results(self) -> DataFrame:
-        warehouse = self.warehouse
-
-        def per_run(store: RunStore, table: str, column: str, name: str) -> DataFrame:
-            return store.read_last_load(table).groupBy(*RUN).agg(F.sum(column).alias(name))
-
-        fired = warehouse.combined_report.read_last_load("findings").where(F.col("layer") != INVENTORY)
-        parts = (
-            per_run(warehouse.metrics, "deliveries", "datapoints", "datapoints"),
-            per_run(warehouse.objects, "manifest", "row_count", "object_rows"),
-            per_run(warehouse.slowlog_report, "files", "row_count", "slowlog_rows"),
-            warehouse.inventory.read_last_load("profiles").select(*RUN, "deployment_type"),
-            fired.groupBy(*RUN).agg(F.array_join(F.sort_array(F.collect_list("rule_id")), ",").alias("findings")),
-        )
-        results = warehouse.combined_report.read_last_load("summary")
-        for part in parts:
-            results = results.join(part, RUN, "left")
-        return results.fillna(0).fillna("", "findings")
-
-    def _outcomes(self) -> DataFrame:
-        """Per run and step: 'done', 'skipped' for want of input, or 'no_usable_data' if all its files were bad."""
-        outcomes = {}
-        for layer, name in LAYER_NAMES.items():
-            usable, delivered = F.col(f"has_{name}"), F.array_contains("layers", layer)
-            outcomes[f"ingest_{name}"] = first_match([(usable, "done"), (delivered, "no_usable_data")], "skipped")
-            outcomes[f"report_{name}"] = first_match([(usable, "done")], "skipped")
-        outcomes["report_combined"] = F.lit("done")
-        layers = self.warehouse.combined_report.read_last_load("summary").join(self.deliveries, RUN)
-        return layers.withColumns(outcomes).unpivot(RUN, list(outcomes), "step", "outcome")
+def report_stored(
+    warehouse: Warehouse,
+    week: date | None = None,
+    options: Options = DEFAULT_OPTIONS,
+    instances: Sequence[str] | None = None,
+) -> DataFrame:
+    """Build the reports of all stored runs anew, or of one ``week`` or some ``instances``, and return a line for each.
+
+    Only the collected tables are read, and they stay as they are, so the raw files may be long gone.
+    """
+    if not warehouse.collected.last_commit().number:
+        raise FileNotFoundError(f"Nothing has been collected under {warehouse.root}.")
+    stored = warehouse.collected.read("runs", None if week is None else [week])
+    return Reporting(warehouse, materialize(of_instances(stored, F.col("instance"), instances)), options).run()
+
+
+def find_ignored_files(spark: SparkSession, input_root: str, wide_sheets: bool = False) -> DataFrame:
+    """The files under ``input_root`` that no assessment will read, with the reason."""
+    checked = configs.validate_configs(configs.read_configs(spark, input_root))
+    return _landing_folder(spark, input_root).ignored(checked, wide_sheets)
+
+
+def _landing_folder(spark: SparkSession, root: str) -> LandingFolder:
+    if not Folder(spark, root).exists():
+        raise FileNotFoundError(f"There is no landing folder at {root}.")
+    return LandingFolder(root)

@@ -1,11 +1,15 @@
 """The jobs that turn each layer's raw files into collected tables and manifests.
 
 Each takes the ``inputs`` found by `sources.landing`, picks its own layer from them, and replaces ``runs`` (with their
-settings) in its store. A file that cannot be used is recorded with the reason and never stops the job.
+settings) in its store. A file that cannot be used is recorded with the reason and never stops the job. Two kinds of
+runs keep what is stored for them: those with a file that cannot be read at all, whose delivery is therefore incomplete,
+and those among ``sparing`` whose files give no row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import coverage, inventory, lifecycle, objects, series, slowlog
-from fleetvitals.runtime import checkpoint, materialize
+from fleetvitals.runtime import checkpoint, join_lookup, materialize
 from fleetvitals.sources import configs, inventory_sheets, metric_exports, object_files, slowlog_exports, wide_sheets
 from fleetvitals.sources.store import Load, RunStore
 
@@ -23,22 +27,56 @@ class MissingMetricsError(RuntimeError):
     """Raised in strict mode, once the audit that names the runs and metrics has been stored."""
 
 
-def register_runs(store: RunStore, run_configs: DataFrame) -> DataFrame:
-    """Store the accepted configs, set the others aside with the reason, and return the accepted runs."""
-    checked = checkpoint(configs.validate_configs(run_configs))
+class _Intake:
+    """Decides which runs a load takes over, and records the files that it sets aside."""
+
+    def __init__(self, load: Load, runs: DataFrame, unreadable: DataFrame):
+        self.load = load
+        self.runs = runs
+        self._unreadable = unreadable
+        self._held: DataFrame | None = None
+        if load.store.partitions("manifest") and not unreadable.isEmpty():
+            self._hold(unreadable.join(load.store.read("manifest"), RUN, "left_semi"))
+
+    def spare(self, sparing: DataFrame | None, usable: DataFrame) -> None:
+        """Leave alone those of ``sparing`` that have no ``usable`` row."""
+        if sparing is not None:
+            self._hold(sparing.join(usable.select(*RUN).distinct(), RUN, "left_anti"))
+
+    def taken(self, rows: DataFrame) -> DataFrame:
+        """The rows of the runs that are not left alone."""
+        return rows if self._held is None else join_lookup(rows, self._held, RUN, "left_anti")
+
+    def rejected(self, files: DataFrame) -> DataFrame:
+        """The unreadable files, and the others whose ``status`` is not ok."""
+        faulty = files.where(F.col("status") != "ok").join(self._unreadable, [*RUN, "path"], "left_anti")
+        unreadable = self._unreadable.select(*RUN, "path", F.lit("unreadable")).distinct()
+        return faulty.select(*RUN, "path", F.col("status").alias("reason")).union(unreadable)
+
+    def retire(self) -> None:
+        self.load.store.retire(self.load, self.taken(self.runs))
+        if self._held is not None:
+            self.load.store.retire(self.load, self.runs, "rejected")
+
+    def _hold(self, runs: DataFrame) -> None:
+        runs = runs.select(*RUN)
+        self._held = materialize(runs if self._held is None else runs.union(self._held))
+
+
+def register_runs(store: RunStore, checked_configs: DataFrame) -> DataFrame:
+    """Store the accepted configs, set the others aside with the reason, and return the accepted ones."""
+    checked = checkpoint(checked_configs)
     accepted = F.col("status") == configs.ACCEPTED
-    # An instance's weekless entry is replaced too, so that a repaired config leaves the quarantine.
-    covered = checked.select("instance", F.explode(F.array("week", F.lit(None))).alias("week"))
-    with store.replacing(covered) as load:
-        written = load.append_all(accepted=checked.where(accepted), rejected=checked.where(~accepted))
-    return written["accepted"].drop("config_path", "status")
+    # Weekless entries of the instance and its folder are replaced too, so a repaired config leaves the quarantine.
+    covered = checked.select(F.explode(F.array("instance", configs.folder_name())).alias("instance"), F.lit(None))
+    with store.replacing(checked.select(*RUN).union(covered)) as load:
+        return load.append_all(accepted=checked.where(accepted), rejected=checked.where(~accepted))["accepted"]
 
 
-def scan_sheets(load: Load, inputs: DataFrame) -> DataFrame:
+def scan_sheets(store: RunStore, inputs: DataFrame, runs: DataFrame) -> DataFrame:
     """Store the inventory sheets' rows as they were written, set unusable sheets aside, and return the rows."""
-    sheets = materialize(inventory_sheets.open_sheets(_layer(inputs, INVENTORY)))
-    rows = inventory_sheets.sheet_rows(sheets)
-    return load.append_all(manifest=sheets, rejected=_rejected(sheets), sheet_rows=rows)["sheet_rows"]
+    with _sheet_intake(store, inputs, runs, None, None) as (_, rows):
+        return rows
 
 
 def ingest_inventory(
@@ -47,52 +85,66 @@ def ingest_inventory(
     runs: DataFrame,
     calendar: DataFrame,
     as_of: date | None = None,
+    sparing: DataFrame | None = None,
     label: str | None = None,
 ) -> None:
     """Layer 0: normalized sheets, and profiles with support dates from the unified ``calendar``."""
-    with store.replacing(runs, label) as load:
-        rows = scan_sheets(load, inputs)
-        settings = checkpoint(inventory.sheet_settings(rows, runs))
-        load.append_all(
-            normalized_sheets=inventory.normalized_sheets(rows, settings),
-            profiles=lifecycle.full_profiles(settings, rows, calendar, as_of),
-        )
+    with _sheet_intake(store, inputs, runs, sparing, label) as (load, rows):
+        load.append_all(**inventory_tables(rows, runs, calendar, as_of))
+
+
+def inventory_tables(rows: DataFrame, runs: DataFrame, calendar: DataFrame, as_of: date | None) -> dict[str, DataFrame]:
+    """The collected tables that follow from the rows of inventory sheets."""
+    settings = checkpoint(inventory.sheet_settings(rows, runs))
+    return {
+        "normalized_sheets": inventory.normalized_sheets(rows, settings),
+        "profiles": lifecycle.full_profiles(settings, rows, calendar, as_of),
+    }
 
 
 def ingest_metrics(
-    store: RunStore, inputs: DataFrame, runs: DataFrame, strict: bool = False, label: str | None = None
+    store: RunStore,
+    inputs: DataFrame,
+    runs: DataFrame,
+    strict: bool = False,
+    sparing: DataFrame | None = None,
+    label: str | None = None,
 ) -> None:
     """Layer A: long and wide series, and the audit of files and metrics.
 
     The exports are parsed once; all else is computed from the stored samples.
     """
     exports = metric_exports.name_exports(_layer(inputs, METRICS))
-    with store.replacing(runs, label) as load:
-        samples = load.append("samples", metric_exports.datapoints(exports))
-        files = checkpoint(metric_exports.export_manifest(exports, samples))
-        deliveries = files.groupBy(*RUN).agg(
-            F.count("*").alias("files"),
-            F.count_if("included").alias("included_files"),
-            F.zeroifnull(F.sum("datapoints")).alias("datapoints"),
-        )
-        counts = files.groupBy(*RUN, "metric").agg(F.sum("datapoints").alias("datapoints"))
-        load.append_all(
-            wide=series.Series.from_samples(samples, counts).wide(),
-            manifest=files,
-            rejected=_rejected(files),
-            deliveries=deliveries.withColumn("no_datapoints", F.col("datapoints") == 0),
-            datapoints=coverage.datapoint_audit(counts, runs.join(deliveries, RUN, "left_semi")),
-        )
+    readable, unreadable = metric_exports.split_by_access(exports)
+    with _intake(store, runs, unreadable, label) as intake:
+        samples = intake.load.append("samples", metric_exports.datapoints(intake.taken(readable)))
+        files = checkpoint(metric_exports.export_manifest(intake.taken(exports), samples))
+        intake.spare(sparing, files.where(F.col("datapoints") > 0))
+        intake.load.append_all(rejected=intake.rejected(files), **metric_tables(samples, intake.taken(files), runs))
     if strict:
         require_metrics(store)
 
 
+def metric_tables(samples: DataFrame, files: DataFrame, runs: DataFrame) -> dict[str, DataFrame]:
+    """The collected tables that follow from samples and the manifest of their ``files``."""
+    deliveries = files.groupBy(*RUN).agg(
+        F.count("source_file").alias("files"),
+        F.count_if("included").alias("included_files"),
+        F.zeroifnull(F.sum("datapoints")).alias("datapoints"),
+    )
+    counts = files.groupBy(*RUN, "metric").agg(F.sum("datapoints").alias("datapoints"))
+    return {
+        "wide": series.Series.from_samples(samples, counts).wide(),
+        "manifest": files,
+        "deliveries": deliveries.withColumn("no_datapoints", F.col("datapoints") == 0),
+        "datapoints": coverage.datapoint_audit(counts, runs.join(deliveries, RUN, "left_semi")),
+    }
+
+
 def audit_datapoints(store: RunStore, samples: DataFrame, runs: DataFrame, strict: bool = False) -> None:
-    """Store just the audit, for samples that were collected by other means."""
+    """Store just the audit, for samples that were collected by other means. No other table of the store changes."""
     counts = checkpoint(series.datapoint_counts(samples))
-    sampled = runs.join(counts, RUN, "left_semi")
-    with store.replacing(sampled) as load:
-        load.append("datapoints", coverage.datapoint_audit(counts, sampled))
+    store.replace("datapoints", coverage.datapoint_audit(counts, runs.join(counts, RUN, "left_semi")))
     if strict:
         require_metrics(store)
 
@@ -105,43 +157,88 @@ def require_metrics(store: RunStore) -> None:
         raise MissingMetricsError(f"{missing.count()} required metric(s) missing, among them: {listed}")
 
 
-def ingest_wide_sheets(store: RunStore, files: DataFrame, runs: DataFrame, label: str | None = None) -> None:
+def ingest_wide_sheets(
+    store: RunStore, files: DataFrame, runs: DataFrame, sparing: DataFrame | None = None, label: str | None = None
+) -> None:
     """Layer A, for runs that have a hand-made sheet instead of exports."""
-    sheets = materialize(wide_sheets.open_wide_sheets(files))
-    with store.replacing(runs, label) as load:
-        load.append_all(manifest=sheets, rejected=_rejected(sheets), wide=wide_sheets.wide_rows(sheets))
+    sheets = materialize(wide_sheets.open_wide_sheets(_as_read(files)))
+    rows = wide_sheets.wide_rows(sheets)
+    with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
+        intake.spare(sparing, rows)
+        intake.load.append_all(manifest=intake.taken(sheets), rejected=intake.rejected(sheets), wide=rows)
 
 
-def ingest_objects(store: RunStore, inputs: DataFrame, runs: DataFrame, label: str | None = None) -> None:
+def ingest_objects(
+    store: RunStore, inputs: DataFrame, runs: DataFrame, sparing: DataFrame | None = None, label: str | None = None
+) -> None:
     """Layer B: the eight conformed tables, the files that fit none of them, and the manifest."""
+    files = _as_read(_layer(inputs, OBJECTS))
     # The files are fetched once. Sorted like this, each table's writer can skip the pages of the other datasets.
-    sources = materialize(object_files.choose_sources(_layer(inputs, OBJECTS)).sortWithinPartitions("dataset"))
-    records = object_files.file_records(sources)
-    with store.replacing(runs, label) as load:
-        load.append_all(
-            manifest=object_files.source_manifest(sources, records),
-            extra_tables=objects.numbered_cells(records.where(~F.col("dataset").isin(*COLUMNS))),
-            **{dataset: objects.conformed(records, dataset) for dataset in COLUMNS},
+    sources = materialize(object_files.choose_sources(files).sortWithinPartitions("dataset"))
+    with _intake(store, runs, sources.where(~F.col("readable")), label) as intake:
+        intake.spare(sparing, object_files.file_records(sources))
+        records = object_files.file_records(intake.taken(sources))
+        intake.load.append_all(
+            manifest=object_files.source_manifest(intake.taken(sources), records),
+            rejected=intake.rejected(sources.withColumn("status", F.lit("ok"))),
+            **object_tables(records),
         )
 
 
+def object_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """The collected tables that follow from the records of object snapshots."""
+    extra = objects.numbered_cells(records.where(~F.col("dataset").isin(*COLUMNS)))
+    return {"extra_tables": extra, **{dataset: objects.conformed(records, dataset) for dataset in COLUMNS}}
+
+
 def ingest_slowlog(
-    store: RunStore, inputs: DataFrame, runs: DataFrame, by_content: bool = False, label: str | None = None
+    store: RunStore,
+    inputs: DataFrame,
+    runs: DataFrame,
+    by_content: bool = False,
+    sparing: DataFrame | None = None,
+    label: str | None = None,
 ) -> None:
     """Layer C: the typed rows of all recognized exports, and the manifest. ``by_content`` disregards file names."""
     recognize = slowlog_exports.recognize_by_content if by_content else slowlog_exports.recognize
-    exports = materialize(recognize(slowlog_exports.open_exports(_layer(inputs, SLOWLOG))))
-    with store.replacing(runs, label) as load:
-        load.append_all(
-            manifest=exports,
-            rejected=_rejected(exports),
-            summaries=slowlog.typed(slowlog_exports.summary_texts(exports)),
+    exports = materialize(recognize(slowlog_exports.open_exports(_as_read(_layer(inputs, SLOWLOG)))))
+    with _intake(store, runs, exports.where(~F.col("readable")), label) as intake:
+        intake.spare(sparing, exports.where(F.col("status") == "ok"))
+        intake.load.append_all(
+            manifest=intake.taken(exports),
+            rejected=intake.rejected(exports),
+            summaries=slowlog.typed(slowlog_exports.summary_texts(intake.taken(exports))),
+        )
+
+
+@contextmanager
+def _intake(store: RunStore, runs: DataFrame, unreadable: DataFrame, label: str | None) -> Iterator[_Intake]:
+    with store.load(label) as load:
+        intake = _Intake(load, runs, unreadable)
+        yield intake
+        intake.retire()
+
+
+@contextmanager
+def _sheet_intake(
+    store: RunStore, inputs: DataFrame, runs: DataFrame, sparing: DataFrame | None, label: str | None
+) -> Iterator[tuple[Load, DataFrame]]:
+    """A load that starts with the inventory sheets' manifest, rejections and rows."""
+    sheets = materialize(inventory_sheets.open_sheets(_as_read(_layer(inputs, INVENTORY))))
+    with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
+        intake.spare(sparing, sheets.where(F.col("status") == "ok"))
+        written = intake.load.append_all(
+            manifest=intake.taken(
+                sheets
+            ), rejected=intake.rejected(sheets), sheet_rows=inventory_sheets.sheet_rows(sheets)
         )
+        yield intake.load, written["sheet_rows"]
 
 
 def _layer(inputs: DataFrame, layer: str) -> DataFrame:
     return inputs.where(F.col("layer") == layer)
 
 
-def _rejected(files: DataFrame) -> DataFrame:
-    return files.where(F.col("status") != "ok").withColumnRenamed("status", "reason")
+def _as_read(files: DataFrame) -> DataFrame:
+    """Where the content is fetched and kept anyway, it is the better judge of what was readable."""
+    return files.withColumn("readable", F.isnotnull("content"))

@@ -11,6 +11,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.catalog import RUN_SCHEMA, inventory, metrics, objects, slowlog
+from fleetvitals.sources.configs import LOCATIONS
 from fleetvitals.sources.store import RunStore
 
 
@@ -18,7 +19,8 @@ def _columns(names: Iterable[str], data_type: str) -> str:
     return ", ".join(f"{name} {data_type}" for name in names)
 
 
-_CONFIG = "config_path string, engine_hint string, tz_offset_hours int, status string"
+_SETTINGS = "engine_hint string, tz_offset_hours int"
+_CONFIG = f"config_path string, {_SETTINGS}, status string, {_columns(LOCATIONS, 'string')}, ignored_keys array<string>"
 _REJECTED = "path string, reason string"
 _FINDING = "rule_id string, rule_order int, severity string, observed double, message string"
 _WIDE = f"ts timestamp, {_columns(metrics.WIDE_COLUMNS.values(), 'double')}"
@@ -30,6 +32,12 @@ _SUMMARY = (
 
 CONFIGS = {"accepted": _CONFIG, "rejected": _CONFIG}
 
+COLLECTED = {
+    "runs": f"{_SETTINGS}, layers array<string>, delivered_layers string, metric_source string",
+    "files": "layer string, path string, size_bytes bigint",
+    "dead_ends": "setting string, location string",
+}
+
 INVENTORY = {
     "manifest": "path string, status string",
     "rejected": _REJECTED,
@@ -69,6 +77,7 @@ OBJECTS = {
     "manifest": (
         "dataset string, source_file string, status string, row_count bigint, column_count int, source_bytes bigint"
     ),
+    "rejected": _REJECTED,
     "extra_tables": "dataset string, line_no bigint, column_name string, value string",
     **{
         dataset: f"line_no bigint, {_columns(columns, 'string')}, surplus array<string>"
@@ -79,7 +88,7 @@ OBJECTS = {
 SLOWLOG = {
     "manifest": "source_file string, status string, dataset string, matched_by string, row_count bigint",
     "rejected": _REJECTED,
-    "summaries": _SUMMARY,
+    "summaries": f"{_SUMMARY}, further array<struct<column_name: string, value: string, numeric_value: double>>",
 }
 
 INVENTORY_REPORT = {
@@ -160,6 +169,7 @@ class Warehouse:
     """All stores under one output root, for example ``Warehouse(spark, root).metric_report.read("kpis")``."""
 
     configs = _store("configs", CONFIGS)
+    collected = _store("collected/runs", COLLECTED)
     inventory = _store("collected/inventory", INVENTORY)
     metrics = _store("collected/metrics", METRICS)
     wide_sheets = _store("collected/wide_sheets", WIDE_SHEETS)
@@ -184,5 +194,5 @@ class Warehouse:
 
     def rejected_files(self) -> DataFrame:
         """The files of all layers that were set aside, with the reason."""
-        stores = (self.inventory, self.metrics, self.wide_sheets, self.slowlog)
+        stores = (self.inventory, self.metrics, self.wide_sheets, self.objects, self.slowlog)
         return reduce(DataFrame.union, (store.read("rejected") for store in stores))

@@ -6,11 +6,13 @@ from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetvitals.catalog import RUN
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import inventory, kpis, lifecycle, series, slowlog
 from fleetvitals.plans.warehouse import Warehouse
-from fleetvitals.runtime import across_cores, work_folder
+from fleetvitals.runtime import across_cores, materialize, work_folder
 from fleetvitals.sources import calendars, configs, object_files, tables
 from fleetvitals.sources.landing import LandingTable
 
@@ -44,6 +46,18 @@ class Inputs:
     def landing(self) -> LandingTable:
         return LandingTable(across_cores(self.table("input_files"), "path"))
 
+    @cached_property
+    def whole_landing(self) -> LandingTable:
+        """``input_files``, and the ``extra_files`` at other paths."""
+        files = self.table("input_files")
+        extra = self.table("extra_files").join(files.select("path"), "path", "left_anti")
+        return LandingTable(across_cores(files, "path").unionByName(extra))
+
+    @cached_property
+    def yaml_configs(self) -> DataFrame:
+        files = self.table("config_files").where(F.col("path").endswith(".yaml"))
+        return configs.parse_configs(across_cores(files, "path"))
+
     @cached_property
     def runs(self) -> DataFrame:
         return configs.accepted_runs(self.table("run_configs"))
@@ -79,13 +93,17 @@ class Inputs:
     def monitoring(self) -> series.Series:
         return series.Series.from_samples(self.table("metric_samples"))
 
+    @cached_property
+    def reported(self) -> DataFrame:
+        return materialize(self.monitoring.reported)
+
     @cached_property
     def monitored(self) -> DataFrame:
         return kpis.monitored_runs(self.monitoring.reported, self.modes)
 
     @cached_property
     def vitals(self) -> DataFrame:
-        return kpis.vitals(series.with_headroom(self.monitoring.readings, self.monitored), self.monitored)
+        return kpis.vitals(self.monitoring.readings, self.modes.join(self.reported, RUN), self.reported)
 
     @cached_property
     def summaries(self) -> DataFrame:

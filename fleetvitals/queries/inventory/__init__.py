@@ -25,8 +25,7 @@ def inventory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every usable sheet in file order; the other sheets are set aside with the reason."""
     data = Inputs(spark, data_dir)
     files = data.files(INVENTORY)
-    with data.warehouse.inventory.replacing(files) as load:
-        return ingest.scan_sheets(load, files)
+    return ingest.scan_sheets(data.warehouse.inventory, files, runs_of(files))
 
 
 def inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def wide_sheet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = checkpoint(wide_sheets.open_wide_sheets(data.landing.wide_sheets(data.runs)))
     monitoring = series.Series.from_sheets(wide_sheets.wide_rows(sheets), sheets)
     monitored = kpis.monitored_runs(monitoring.reported, modes)
-    return kpis.kpi_table(kpis.vitals(series.with_headroom(monitoring.readings, monitored), monitored))
+    return kpis.kpi_table(kpis.vitals(monitoring.readings, monitored))
 
 
 def collected_sink(spark: SparkSession, data_dir: str) -> DataFrame:

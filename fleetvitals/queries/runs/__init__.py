@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.operators import lifecycle, objects, rules, summary
-from fleetvitals.plans import assessment, ingest, pages, reports
+from fleetvitals.plans import assessment, collection, ingest, pages, reports
+from fleetvitals.plans.options import Options
 from fleetvitals.queries.inputs import Inputs
-from fleetvitals.runtime import concurrently, join_lookup
-from fleetvitals.sources.configs import validate_configs
+from fleetvitals.runtime import concurrently, join_lookup, materialize
+from fleetvitals.sources.configs import ACCEPTED, DUPLICATE, LOCATIONS, SETTINGS, validate_configs
 from fleetvitals.sources.landing import LandingTable
 
 
@@ -19,11 +23,80 @@ def weekly_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.assess(data.warehouse, data.table("run_configs"), data.landing, data.table("support_calendars"))
 
 
+def configured_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assess every run of the YAML configs, from the locations they name and with hand-made sheets judged like exports.
+
+    Exports are taken to be in UTC unless their config says otherwise.
+    """
+    data = Inputs(spark, data_dir)
+    warehouse, options = data.warehouse, Options(runs_without_files=True, tz_offset_hours=0, wide_sheets=True)
+    calendars = data.table("support_calendars")
+    results = assessment.assess(warehouse, data.yaml_configs, data.whole_landing, calendars, options=options)
+    sources = (warehouse.metrics.read("samples"), warehouse.wide_sheets.read("wide"))
+    times = DataFrame.union(*(rows.select(*RUN, "ts") for rows in sources))
+    starts = times.groupBy(*RUN).agg(F.min("ts").alias("first_ts"))
+    described = results.join(warehouse.collected.read("runs"), RUN).join(starts, RUN, "left")
+    monitoring = [*RUN, "has_inventory", "metric_source", "datapoints", "first_ts"]
+    return described.select(*monitoring, *results.drop(*monitoring).columns)
+
+
+def instance_reassessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the weeks held as rows, assess again the instances with new files for one of them, and list all runs.
+
+    ``delivered_layers`` are those that the new files replaced; all other layers and instances stay as they were.
+    """
+    data = Inputs(spark, data_dir)
+    warehouse, runs = data.warehouse, materialize(data.runs)
+    collection.adopt_tables(warehouse, runs, data.calendar, _evidence(data, data.table("metric_samples")))
+    assessment.report_stored(warehouse)
+    corrected = materialize(data.landing.inputs(warehouse.collected.read("runs")).select("instance").distinct())
+    calendars = data.table("support_calendars")
+    assessment.assess(warehouse, data.table("run_configs"), data.landing, calendars, instances=corrected)
+    delivered = warehouse.collected.read_last_load("runs").select(*RUN, "delivered_layers")
+    return delivered.join(warehouse.assessments.read("results"), RUN, "right").fillna("", "delivered_layers")
+
+
+def report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the newest week and then the earlier ones, report from the store alone, and count each report's rows."""
+    data = Inputs(spark, data_dir)
+    warehouse, run_configs = data.warehouse, data.table("run_configs")
+    newest = F.lit(data.landing.inputs(data.runs).agg(F.max("week")).first()[0])
+    for weeks in (F.col("week") == newest, F.col("week") < newest):
+        collection.Collection(warehouse, run_configs.where(weeks), data.landing, data.table("support_calendars")).run()
+    runs = assessment.report_stored(warehouse)
+    written = {
+        "inventory_report": warehouse.inventory_report.read("items"),
+        "metric_kpis": warehouse.metric_report.read("kpis"),
+        "metric_findings": warehouse.metric_report.read("findings"),
+        "metric_coverage_gaps": warehouse.metric_report.read("gaps"),
+        "peak_snapshots": warehouse.metric_report.read("peaks"),
+        "object_report": warehouse.object_report.read("overview"),
+        "instance_facts_unpivot": warehouse.object_report.read("facts"),
+        "object_findings": warehouse.object_report.read("findings"),
+        "slowlog_report": warehouse.slowlog_report.read("listings"),
+        "slowlog_coverage_gaps": warehouse.slowlog_report.read("gaps"),
+    }
+    rows = reduce(DataFrame.union, (table.select(*RUN, F.lit(name).alias("report")) for name, table in written.items()))
+    counts = rows.groupBy(*RUN, "report").agg(F.count("*").alias("row_count"))
+    expected = runs.select(*RUN, F.explode(F.lit(list(written))).alias("report"))
+    return expected.join(counts, [*RUN, "report"], "left").fillna(0, "row_count")
+
+
+def config_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every YAML config with its status and, unless it was unusable by itself, the run and locations it declares."""
+    data = Inputs(spark, data_dir)
+    store = data.warehouse.configs
+    ingest.register_runs(store, validate_configs(data.yaml_configs, default_offset_hours=None))
+    usable = F.col("status").isin(ACCEPTED, DUPLICATE)
+    declared = (F.when(usable, F.col(column)).alias(column) for column in (*RUN, *SETTINGS, *LOCATIONS))
+    return store.read("accepted").union(store.read("rejected")).select("config_path", "status", *declared)
+
+
 def run_config_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every config with its defaults, accepted or rejected for lacking a week or repeating a run."""
     data = Inputs(spark, data_dir)
     store = data.warehouse.configs
-    ingest.register_runs(store, data.table("run_configs"))
+    ingest.register_runs(store, validate_configs(data.table("run_configs")))
     stored = store.read("accepted").union(store.read("rejected"))
     return stored.select("config_path", *RUN, "engine_hint", "tz_offset_hours", "status")
 
@@ -51,7 +124,7 @@ def combined_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: objects.object_findings(data.object_records(objects.RULES)),
     )
     findings = summary.all_findings(*layers)
-    reports.report_combined(data.warehouse.combined_report, _evidence(data, data.monitored), findings, data.runs)
+    reports.report_combined(data.warehouse.combined_report, _evidence(data, data.reported), findings, data.runs)
     return data.warehouse.combined_report.read("summary")
 
 

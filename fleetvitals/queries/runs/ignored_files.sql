@@ -8,7 +8,8 @@ WITH placed AS (
     FROM input_files
 )
 SELECT path, instance, week,
-       CASE WHEN week IS NULL THEN 'stray' WHEN status IS NULL THEN 'no_config' ELSE 'duplicate_config' END AS reason,
+       CASE WHEN week IS NULL THEN 'stray' WHEN status IS NULL THEN 'no_config'
+            WHEN status = 'duplicate' THEN 'duplicate_config' ELSE 'unread_sheet' END AS reason,
        modified_at
 FROM placed LEFT JOIN (SELECT DISTINCT instance, week, status FROM run_config_validation) USING (instance, week)
-WHERE status IS DISTINCT FROM 'accepted'
+WHERE status IS DISTINCT FROM 'accepted' OR string_split(path, '/')[-3] = 'collected'

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN, SLOWLOG
 from fleetvitals.operators import coverage, executions, slowlog
+from fleetvitals.operators.series import Series
 from fleetvitals.plans import ingest, reports
 from fleetvitals.queries.inputs import Inputs
 from fleetvitals.sources import slowlog_exports
+from fleetvitals.sources.configs import validate_configs
 from fleetvitals.sources.landing import runs_of
 
 
@@ -34,7 +37,17 @@ def slowlog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     files = data.files(SLOWLOG)
     ingest.ingest_slowlog(data.warehouse.slowlog, files, runs_of(files))
-    return data.warehouse.slowlog.read("summaries").drop("measure")
+    return data.warehouse.slowlog.read("summaries").drop("measure", "further")
+
+
+def slowlog_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the exports that the YAML configs lead to, and return the stored cells of their further columns."""
+    data = Inputs(spark, data_dir)
+    store, landing = data.warehouse.slowlog, data.whole_landing
+    accepted = ingest.register_runs(data.warehouse.configs, validate_configs(data.yaml_configs))
+    located = landing.locate(accepted).files.where(F.col("kind") == SLOWLOG)
+    ingest.ingest_slowlog(store, landing.fetch(located).by_kind[SLOWLOG], runs_of(located))
+    return store.read("summaries").select(*slowlog_exports.FILE, "row_no", "dataset", F.inline("further"))
 
 
 def slowlog_report(spark: SparkSession, data_dir: str, preview_chars: int = 800) -> DataFrame:
@@ -101,10 +114,17 @@ def statement_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return executions.regressions(statement_digests(spark, data_dir))
 
 
+def slow_time_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where tuning pays: each run's slow time per table, beside the table's size, fragmentation and full scans."""
+    data = Inputs(spark, data_dir)
+    return executions.time_by_table(data.table("slow_executions"), data.object_records(executions.TABLE_FIGURES))
+
+
 def nearest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every execution with the reading of its run that is nearest in time, within five minutes."""
     data = Inputs(spark, data_dir)
-    return executions.with_nearest_sample(data.table("slow_executions"), data.monitoring)
+    monitoring = Series(data.monitoring.readings, data.reported)
+    return executions.with_nearest_sample(data.table("slow_executions"), monitoring)
 
 
 def statements_at_peaks(spark: SparkSession, data_dir: str) -> DataFrame:

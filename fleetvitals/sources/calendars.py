@@ -55,9 +55,13 @@ RECORD_SCHEMA = "file_name string, row_no bigint, " + ", ".join(f"{name} string"
 
 
 def read_calendar_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the calendar files in ``folder``, by column name. A file that is missing has none."""
+    """The records of the calendar files in ``folder``, by column name. A file that is missing has none.
+
+    One that is there but cannot be read is an error, since every alert that depends on it would fall silent.
+    """
     files = trees.list_root(spark, folder).where(~F.col("is_folder") & F.col("path").isin(*CALENDARS))
-    records = delimited.explode_records(delimited.split_files(trees.with_content(files, folder)))
+    texts = trees.with_content(files, folder).withColumn("content", trees.required_content())
+    records = delimited.explode_records(delimited.split_files(texts))
     named = (F.get("cells", delimited.column_index([name])).alias(name) for name in _FILE_COLUMNS)
     return records.select(F.col("path").alias("file_name"), "row_no", *named)
 

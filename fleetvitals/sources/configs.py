@@ -1,4 +1,4 @@
-"""Run configs: one small YAML file per instance and week, which decides what is assessed."""
+"""Run configs: one small YAML file per instance and week, which decides what is assessed and where its inputs lie."""
 
 from __future__ import annotations
 
@@ -6,45 +6,89 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import DEFAULT_TZ_OFFSET_HOURS, RUN
-from fleetvitals.functions.numbers import number
-from fleetvitals.functions.text import blank_to_null
-from fleetvitals.functions.times import free_form_date
-from fleetvitals.runtime import join_lookup
+from fleetvitals.functions.text import blank_to_null, first_match
+from fleetvitals.runtime import join_lookup, materialize
 from fleetvitals.sources import trees
-
-ACCEPTED = "accepted"
+from fleetvitals.sources.yaml_settings import yaml_settings
+
+ACCEPTED, DUPLICATE = "accepted", "duplicate"
+SETTINGS = ["engine_hint", "tz_offset_hours"]
+LOCATIONS = ["inventory_csv", "wide_sheet", "slowlog_dir"]
+
+# The key in the file for each column.
+_KEYS = {
+    "instance": "instance",
+    "week": "week",
+    "engine_hint": "engine",
+    "tz_offset_hours": "tz_offset_hours",
+    "inventory_csv": "layer0.inventory_csv",
+    "wide_sheet": "layerA.cloudwatch_wide",
+    "slowlog_dir": "layerC.dir",
+}
+# What configs that come as a table, rather than from files, may lack.
+_OPTIONAL = {**dict.fromkeys(LOCATIONS, "string"), "fault": "string", "ignored_keys": "array<string>"}
 
 
 def read_configs(spark: SparkSession, root: str) -> DataFrame:
-    """Read the top-level keys instance, week, engine and tz_offset_hours of every ``<root>/<folder>/*.yaml``."""
+    """`parse_configs` for every ``<root>/<folder>/*.yaml`` or ``*.yml``."""
     files = trees.list_files(trees.list_root(spark, root).where("is_folder"), root)
-    return trees.with_content(files.where(F.col("path").rlike(r"\.ya?ml\z")), root).select(
+    return parse_configs(trees.with_content(files.where(is_config_path()), root))
+
+
+def is_config_path() -> Column:
+    return F.col("path").rlike(r"^[^/]*/[^/]*\.ya?ml\z")
+
+
+def parse_configs(files: DataFrame) -> DataFrame:
+    """The settings and `LOCATIONS` in files (``path``, ``content``), with the ``ignored_keys`` and any ``fault``.
+
+    A file is 'unreadable' unless it is one YAML mapping or empty. It has a 'bad_value' if a setting is a list or a
+    mapping, the week is no real YYYY-MM-DD date, or the offset is no whole number of hours from -23 to 23.
+    """
+    parsed = materialize(files.select("path", yaml_settings("content", list(_KEYS.values())).alias("found")))
+    text = {column: blank_to_null(F.get("found.texts", index)) for index, column in enumerate(_KEYS)}
+    typed = {
+        "week": F.when(text["week"].rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text["week"].try_cast("date")),
+        "tz_offset_hours": F.regexp_substr(text["tz_offset_hours"], F.lit(r"^[+-]?0*(1?\d|2[0-3])\z")).try_cast("int"),
+    }
+    unusable = ((text[column].isNotNull() & value.isNull(), "bad_value") for column, value in typed.items())
+    fault = first_match([(F.isnull("found"), "unreadable"), (F.col("found.nested"), "bad_value"), *unusable])
+    return parsed.select(
         F.col("path").alias("config_path"),
-        _setting("instance").alias("instance"),
-        free_form_date(_setting("week")).alias("week"),
-        _setting("engine").alias("engine_hint"),
-        number(_setting("tz_offset_hours"), "int").alias("tz_offset_hours"),
+        *(value.alias(column) for column, value in (text | typed).items()),
+        fault.alias("fault"),
+        F.col("found.other_keys").alias("ignored_keys"),
     )
 
 
-def validate_configs(configs: DataFrame) -> DataFrame:
-    """Every config with its defaults and a ``status``: no_week, duplicate or accepted.
+def validate_configs(configs: DataFrame, default_offset_hours: int | None = DEFAULT_TZ_OFFSET_HOURS) -> DataFrame:
+    """Every config with its defaults and a ``status``: its fault, or else no_week, duplicate or accepted.
 
     Configs that declare the same run are all rejected, since nothing says which of them is the stray copy.
     """
-    resolved = _with_defaults(configs)
-    repeated = resolved.groupBy(*RUN).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    status = F.when(F.col("week").isNull(), "no_week").when(F.col("copies") > 1, "duplicate").otherwise(ACCEPTED)
-    return join_lookup(resolved, repeated, RUN, "left").select(*resolved.columns, status.alias("status"))
+    resolved, fault = _with_defaults(configs, default_offset_hours), F.col("fault")
+    repeated = resolved.where(fault.isNull()).groupBy(*RUN).agg(F.count("*").alias("copies")).where("copies > 1")
+    verdicts = [(fault.isNotNull(), fault), (F.isnull("week"), "no_week"), (F.col("copies") > 1, DUPLICATE)]
+    checked = join_lookup(resolved, repeated, RUN, "left")
+    return checked.select(*resolved.columns, first_match(verdicts, ACCEPTED).alias("status")).drop("fault")
 
 
 def accepted_runs(configs: DataFrame) -> DataFrame:
-    """The runs that exactly one config declares, with its ``engine_hint`` and ``tz_offset_hours``."""
-    declared = _with_defaults(configs).where(F.col("week").isNotNull())
-    settings = (F.max(column).alias(column) for column in ("engine_hint", "tz_offset_hours"))
+    """The runs that exactly one config declares, with its `SETTINGS`."""
+    declared = _with_defaults(configs, DEFAULT_TZ_OFFSET_HOURS).where(F.isnotnull("week") & F.isnull("fault"))
+    settings = (F.max(column).alias(column) for column in SETTINGS)
     return declared.groupBy(*RUN).agg(F.count("*").alias("copies"), *settings).where("copies = 1").drop("copies")
 
 
+def folder_name() -> Column:
+    return F.substring_index("config_path", "/", 1)
+
+
+def instance_name() -> Column:
+    """The instance that a config names, or else its folder."""
+    return F.coalesce(blank_to_null("instance"), folder_name())
+
+
 def hint_has(*words: str) -> Column:
     """Whether the run's ``engine_hint`` contains all these words, in any case."""
     hint = F.lower(F.coalesce("engine_hint", F.lit("")))
@@ -54,17 +98,15 @@ def hint_has(*words: str) -> Column:
     return found
 
 
-def _with_defaults(configs: DataFrame) -> DataFrame:
-    return configs.select(
-        "config_path",
-        F.coalesce(blank_to_null("instance"), F.substring_index("config_path", "/", 1)).alias("instance"),
-        "week",
-        blank_to_null("engine_hint").alias("engine_hint"),
-        F.coalesce("tz_offset_hours", F.lit(DEFAULT_TZ_OFFSET_HOURS)).alias("tz_offset_hours"),
-    )
-
-
-def _setting(key: str) -> Column:
-    """The plain or quoted scalar of an unindented key, without a trailing comment."""
-    line = rf"""(?m)^\ufeff?{key}[ \t]*:[ \t]*+(?:"([^"]*)"|'([^']*)'|null|~|(.*?))[ \t]*(?:(?<=\s)#.*)?$"""
-    return blank_to_null(F.concat(*(F.regexp_extract("content", line, group) for group in (1, 2, 3))))
+def _with_defaults(configs: DataFrame, default_offset_hours: int | None) -> DataFrame:
+    absent = {name: F.lit(None).cast(kind) for name, kind in _OPTIONAL.items() if name not in configs.columns}
+    # The instance is filled in last and in one step, so that nothing in its name is taken for a placeholder.
+    dated = F.regexp_replace("slowlog_dir", F.lit(r"\{week\}|\$week"), F.col("week").cast("string"))
+    filled = F.replace(F.replace(dated, F.lit("$instance"), F.lit("{instance}")), F.lit("{instance}"), instance_name())
+    resolved = {
+        "instance": instance_name(),
+        "engine_hint": blank_to_null("engine_hint"),
+        "tz_offset_hours": F.coalesce("tz_offset_hours", F.lit(default_offset_hours)),
+        "slowlog_dir": F.rtrim(filled, F.lit("/")),
+    }
+    return configs.withColumns(absent).withColumns(resolved).select("config_path", *RUN, *SETTINGS, *_OPTIONAL)

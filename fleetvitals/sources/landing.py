@@ -1,4 +1,8 @@
-"""The landing area: ``<instance>/layer<0|A|B|C>/inputs/<week>/<file>``, as a folder tree or as a table of files."""
+"""The landing area, as a folder tree or as a table of files.
+
+Inputs usually lie at ``<instance>/layer<0|A|B|C>/inputs/<week>/<file>``; a run's config may name other locations for
+its inventory sheet, a hand-made metric sheet and its slow-log exports.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,19 @@ import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, LAYERS, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.functions.text import first_match
-from fleetvitals.runtime import join_lookup
+from fleetvitals.runtime import join_lookup, materialize
 from fleetvitals.sources import trees
-from fleetvitals.sources.configs import ACCEPTED
+from fleetvitals.sources.configs import ACCEPTED, DUPLICATE, LOCATIONS, SETTINGS, is_config_path
+
+# The kinds of files are the layers, and this second source of layer A.
+WIDE_SHEET = "sheet"
 
 # The file names that each layer takes.
 _INPUT_NAMES = {
@@ -24,48 +32,126 @@ _INPUT_NAMES = {
     SLOWLOG: r"[^/]*\.csv",
 }
 _WIDE_SHEET_NAMES = {f"layer{METRICS}/collected": r"cloudwatch_wide\.csv"}
+_OUTSIDE_ROOT = r"(?:^|/)\.\.(?:/|\z)|\x00"
+
+
+class Located(NamedTuple):
+    """The ``files`` that runs use, each with its ``kind``, and the ``dead_ends``: configured locations without one."""
+
+    files: DataFrame
+    dead_ends: DataFrame
+
+
+class Delivery(NamedTuple):
+    """Located files with their content ``by_kind``, and a ``listing`` whose ``version`` changes when a file does."""
+
+    listing: DataFrame
+    by_kind: dict[str, DataFrame]
 
 
 class Landing(ABC):
     """Finds the files of given runs; stray files and folders are passed over.
 
-    Each file is a row with the columns of its run and ``path``, ``layer``, ``file_name``, ``size_bytes``,
-    ``modified_at`` and ``content``.
+    Each file is a row with the columns of its run, ``path``, ``layer``, ``file_name``, ``size_bytes``, ``modified_at``
+    and those of `trees.with_content`. A large metric export or object snapshot in a folder is several rows.
     """
 
     def inputs(self, runs: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
+        """The files at the usual places."""
         return self._find(runs, _input_names(layers))
 
     def wide_sheets(self, runs: DataFrame) -> DataFrame:
         """The hand-made sheets with one column per metric that some runs have instead of exports."""
         return self._find(runs, _WIDE_SHEET_NAMES)
 
+    def locate(self, accepted: DataFrame, wide_sheets: bool = False) -> Located:
+        """Choose the files of runs with their settings and locations, without reading any.
+
+        Metrics come from the first that exists: a sheet that the config places elsewhere, the exports, or the sheet at
+        the usual place. That last one counts only with ``wide_sheets`` or if the config names it.
+        """
+        places = _places(accepted, wide_sheets)
+        folder = F.when(F.col("is_folder"), F.col("location")).otherwise(_parent("location"))
+        keys = F.stack(F.lit(2), "path", F.lit(False), _parent("path"), F.lit(True)).alias("location", "is_folder")
+        listing = self._list(places.select(folder.alias("path")).distinct()).select("*", keys)
+        found = join_lookup(listing, places, ["location", "is_folder"]).where(F.endswith("path", "ending"))
+        found = materialize(found.withColumn("file_name", F.substring_index("path", "/", -1)))
+        first = found.groupBy(*RUN, "layer").agg(F.min("precedence").alias("precedence"))
+        chosen = join_lookup(found, first, first.columns, "left_semi")
+        return Located(
+            chosen.drop("location", "is_folder", "ending", "setting", "precedence"),
+            places.where(F.col("setting").isNotNull()).join(found, [*RUN, "setting"], "left_anti"),
+        )
+
+    def ignored(self, checked_configs: DataFrame, wide_sheets: bool = False) -> DataFrame:
+        """The files that no assessment will read, given the result of `configs.validate_configs`.
+
+        The ``reason`` is 'stray' outside the layout; 'no_config', 'duplicate_config' or the config's fault if the run
+        is not accepted; and else 'unread_sheet' for a hand-made sheet, or 'overridden' if the config names another
+        location.
+        """
+        checked, status = self.screened(checked_configs), F.col("status")
+        used = self.locate(checked.where(status == ACCEPTED), wide_sheets).files
+        names = {**_input_names(LAYERS), **_WIDE_SHEET_NAMES}
+        unused = self._everything(checked.sparkSession).select("path", "modified_at").join(used, "path", "left_anti")
+        # A run may have a faulty config beside a good one; 'accepted' sorts first.
+        verdicts = checked.groupBy(*RUN).agg(F.min("status").alias("status"))
+        placed = join_lookup(_located(unused, names), verdicts, RUN, "left")
+        reasons = [
+            (F.isnull("week"), "stray"),
+            (status.isNull(), "no_config"),
+            (status == DUPLICATE, "duplicate_config"),
+            (status != ACCEPTED, status),
+            (_has_name(_WIDE_SHEET_NAMES), "unread_sheet"),
+        ]
+        both = placed.unionByName(unused.where(~_has_name(names)), allowMissingColumns=True)
+        return both.select("path", *RUN, first_match(reasons, "overridden").alias("reason"), "modified_at")
+
+    def screened(self, checked_configs: DataFrame) -> DataFrame:
+        """The configs, with those rejected whose inputs this landing area must not look for."""
+        return checked_configs
+
+    @abstractmethod
+    def fetch(self, files: DataFrame) -> Delivery:
+        """Make `Located.files` readable such that no kind has to read the files of another."""
+
     @abstractmethod
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
         """``names`` maps each folder of an instance to the pattern of the files wanted in its weeks."""
 
+    @abstractmethod
+    def _list(self, folders: DataFrame) -> DataFrame:
+        """At least the files directly in these folders, without their content."""
+
+    @abstractmethod
+    def _everything(self, spark: SparkSession) -> DataFrame:
+        """All files but configs, without their content."""
+
 
 class LandingTable(Landing):
     """Files held as rows of ``path``, ``modified_at`` and ``content``, in a batch or a stream."""
 
     def __init__(self, files: DataFrame):
-        self.files = files
+        measured = {"size_bytes": F.octet_length("content").cast("bigint"), "readable": F.isnotnull("content")}
+        self.files = files.select("path", "modified_at", "content").withColumns(measured | trees.as_whole_files())
+
+    def fetch(self, files: DataFrame) -> Delivery:
+        """One pass hashes all files and splits off the small kinds; the exports, being the bulk, are not copied."""
+        files, is_export = files.drop("modified_at"), F.col("kind") == METRICS
+        kept = {"version": F.xxhash64("modified_at", "content"), "content": F.when(~is_export, F.col("content"))}
+        split = materialize(join_lookup(self.files, files, ["path"]).withColumns(kept), partition_by="kind")
+        by_kind = {kind: split.where(F.col("kind") == kind) for kind in (*LAYERS, WIDE_SHEET)}
+        exports = self.files.where(_has_name(_input_names([METRICS])))
+        return Delivery(split, by_kind | {METRICS: join_lookup(exports, files.where(is_export), ["path"])})
 
-    def ignored(self, checked_configs: DataFrame) -> DataFrame:
-        """The files that no assessment will read, given the result of `configs.validate_configs`.
+    def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
+        return join_lookup(_located(self.files, names), runs, RUN)
 
-        The ``reason`` is 'stray' for a path outside the layout, and otherwise 'no_config' or 'duplicate_config'.
-        """
-        names = {**_input_names(LAYERS), **_WIDE_SHEET_NAMES}
-        files, status = self.files.select("path", "modified_at"), F.col("status")
-        placed = join_lookup(_located(files, names), checked_configs.select(*RUN, "status").distinct(), RUN, "left")
-        reason = first_match([(F.isnull("week"), "stray"), (status.isNull(), "no_config")], default="duplicate_config")
-        both = placed.unionByName(files.where(~_has_name(names)), allowMissingColumns=True)
-        return both.where(~status.eqNullSafe(ACCEPTED)).select("path", *RUN, reason.alias("reason"), "modified_at")
+    def _list(self, folders: DataFrame) -> DataFrame:
+        return self._everything(folders.sparkSession)
 
-    def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
-        sized = self.files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
-        return join_lookup(_located(sized, names), runs, RUN)
+    def _everything(self, spark: SparkSession) -> DataFrame:
+        return self.files.select("path", "modified_at")
 
 
 class LandingFolder(Landing):
@@ -74,18 +160,76 @@ class LandingFolder(Landing):
     def __init__(self, root: str):
         self.root = str(root)
 
+    def screened(self, checked_configs: DataFrame) -> DataFrame:
+        leaves_root = F.concat_ws("/", "instance", *LOCATIONS).rlike(_OUTSIDE_ROOT) & (F.col("status") == ACCEPTED)
+        return checked_configs.withColumn("status", F.when(leaves_root, "outside_root").otherwise(F.col("status")))
+
+    def fetch(self, files: DataFrame) -> Delivery:
+        texts = trees.with_content(files, self.root, in_pieces=F.col("kind").isin(METRICS, OBJECTS))
+        by_kind = {kind: texts.where(F.col("kind") == kind) for kind in (*LAYERS, WIDE_SHEET)}
+        return Delivery(files.withColumn("version", F.xxhash64("modified_at", "size_bytes")), by_kind)
+
+    def new_inputs(self, runs: DataFrame, layer: str, known_paths: DataFrame) -> DataFrame:
+        """The `inputs` of a layer whose ``path`` is not known yet."""
+        return self._read(self._listing(runs, _input_names([layer])).join(known_paths, "path", "left_anti"))
+
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
-        # An instance name comes from a config file. One that leaves the root or cannot name a folder has no files.
-        inside = runs.where(~F.col("instance").rlike(r"(?:^|/)\.\.(?:/|\z)|\x00") & (F.octet_length("instance") < 256))
-        folders = inside.withColumn("folder", F.explode(F.lit(list(names))))
-        folders = folders.select(F.concat_ws("/", "instance", "folder", F.col("week").cast("string")).alias("path"))
-        listing = join_lookup(_located(trees.list_files(folders, self.root), names), runs, RUN)
-        return trees.with_content(listing, self.root)
+        return self._read(self._listing(runs, names))
+
+    def _listing(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
+        folders = runs.select(F.explode(F.array(*map(_usual_folder, names))).alias("path"))
+        return join_lookup(_located(self._list(folders), names), runs, RUN)
+
+    def _read(self, listing: DataFrame) -> DataFrame:
+        return trees.with_content(listing, self.root, in_pieces=_has_name(_input_names([METRICS, OBJECTS])))
+
+    def _list(self, folders: DataFrame) -> DataFrame:
+        return trees.list_files(folders.where(~F.col("path").rlike(_OUTSIDE_ROOT)), self.root)
+
+    def _everything(self, spark: SparkSession) -> DataFrame:
+        return trees.list_tree(spark, self.root).where(~is_config_path())
 
 
 def runs_of(inputs: DataFrame) -> DataFrame:
     """The runs that have a file among ``inputs``, with their settings."""
-    return inputs.select(*RUN, "engine_hint", "tz_offset_hours").distinct()
+    return inputs.select(*RUN, *SETTINGS).distinct()
+
+
+def _places(accepted: DataFrame, wide_sheets: bool) -> DataFrame:
+    """Each ``location`` where a run looks for a ``kind``: a file, or a folder of files with an ``ending``."""
+
+    def place(kind: str, location: Column, setting: str | None = None, ending: str = "", precedence: int = 0) -> Column:
+        fields = {
+            "kind": kind,
+            "layer": METRICS if kind == WIDE_SHEET else kind,
+            "location": location,
+            "is_folder": bool(ending),
+            "ending": ending,
+            "setting": F.when(F.col(setting) == location, setting) if setting else F.lit(None).cast("string"),
+            "precedence": precedence,
+        }
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    usual = {layer: _usual_folder(f"layer{layer}/inputs") for layer in LAYERS}
+    usual_inventory = F.concat(usual[INVENTORY], F.lit("/layer0_inventory.csv"))
+    usual_sheet, sheet = F.concat(_usual_folder(*_WIDE_SHEET_NAMES), F.lit("/cloudwatch_wide.csv")), F.col("wide_sheet")
+    places = F.array(
+        place(INVENTORY, F.coalesce("inventory_csv", usual_inventory), "inventory_csv"),
+        place(WIDE_SHEET, F.nullif(sheet, usual_sheet), "wide_sheet"),
+        place(METRICS, usual[METRICS], ending=".csv", precedence=1),
+        place(WIDE_SHEET, F.when((sheet == usual_sheet) | wide_sheets, usual_sheet), "wide_sheet", precedence=2),
+        place(OBJECTS, usual[OBJECTS], ending=".tsv"),
+        place(SLOWLOG, F.coalesce("slowlog_dir", usual[SLOWLOG]), "slowlog_dir", ".csv"),
+    )
+    return accepted.select(*RUN, *SETTINGS, F.inline(places)).where(F.col("location").isNotNull())
+
+
+def _usual_folder(area: str) -> Column:
+    return F.concat_ws("/", "instance", F.lit(area), F.col("week").cast("string"))
+
+
+def _parent(path: str) -> Column:
+    return F.regexp_extract(path, r"(?s)^(.*)/", 1)
 
 
 def _input_names(layers: Sequence[str]) -> dict[str, str]:

@@ -9,8 +9,9 @@ from fleetvitals.catalog import RUN, metrics
 from fleetvitals.functions import times
 from fleetvitals.functions.numbers import number
 from fleetvitals.functions.text import blank_to_null, empty_to_null, first_match, lines, trimmed, without_suffix
-from fleetvitals.runtime import computed_once
+from fleetvitals.runtime import computed_once, materialize
 from fleetvitals.sources.configs import hint_has
+from fleetvitals.sources.trees import HEAD_LINES, required_content
 
 LABEL_COLUMNS = ["resource_id", "metric_label", "stat", "period_sec"]
 
@@ -19,7 +20,6 @@ _DOWNLOAD_NAME = r"(?s)^(.+)(?:-\d{4}(?:_\d\d){5}){2}-UTC[+-]\d+\.csv\z"
 _DATAPOINT = rf"^{times.YEAR_PATTERN}[-/]\d\d[-/]\d\d {times.CLOCK_PATTERN},"
 _VALUE_START = len("2025/09/01 00:00:00,") + 1
 _RESOURCE_PREFIX = r"^(?:DBInstanceIdentifier|DBClusterIdentifier):"
-_PREAMBLE_LINES = 40
 
 
 def is_allowed(metric: Column) -> Column:
@@ -48,9 +48,20 @@ def name_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def split_by_access(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the included `name_exports`, those that can be opened, and the run and ``path`` of those that cannot.
+
+    Exports are too large to be fetched ahead. If one opens now but not when it is parsed, that is an error.
+    """
+    included = exports.where("included")
+    unreadable = materialize(included.where(~F.col("readable")).select(*RUN, "path"))
+    readable = included if unreadable.isEmpty() else included.join(unreadable, "path", "left_anti")
+    return readable.withColumn("content", required_content()), unreadable
+
+
 def with_labels(files: DataFrame) -> DataFrame:
     """Add what the preamble says in a line like 'Full label,AWS/RDS DBInstanceIdentifier:db ReadIOPS Average 60'."""
-    preamble = F.slice(lines("content", _PREAMBLE_LINES + 1), 1, _PREAMBLE_LINES)
+    preamble = F.slice(lines(F.coalesce("head", "content"), HEAD_LINES + 1), 1, HEAD_LINES)
     files = computed_once(files, preamble=preamble)
     words = F.regexp_extract_all(_preamble_entry("Full label"), F.lit(r"(?U)\S+"), 0)
     files = computed_once(files, words=F.when(F.size(words) >= 4, words), short_label=_preamble_entry("Label"))
@@ -77,7 +88,7 @@ def datapoints(exports: DataFrame) -> DataFrame:
     unusable value is, with a null ``value``, since the metric was still reported.
     """
     line = F.col("line")
-    carried = [*RUN, "source_file", "metric", *LABEL_COLUMNS, "modified_at", "tz_offset_hours"]
+    carried = [*RUN, "source_file", "metric", *LABEL_COLUMNS, "modified_at", "tz_offset_hours", "lines_before"]
     labelled = with_labels(exports.where("included"))
     rows = labelled.select(*carried, F.posexplode(lines("content")).alias("index", "line"))
     ts = times.local_time(line, F.col("tz_offset_hours").cast("bigint") * times.HOUR)
@@ -86,7 +97,7 @@ def datapoints(exports: DataFrame) -> DataFrame:
     return timed.select(
         *RUN,
         "source_file",
-        (F.col("index").cast("bigint") + 1).alias("line_no"),
+        (F.col("lines_before") + F.col("index") + 1).alias("line_no"),
         "ts",
         "resource_id",
         "metric",
@@ -103,7 +114,7 @@ def export_manifest(exports: DataFrame, samples: DataFrame) -> DataFrame:
     file = [*RUN, "source_file"]
     counts = samples.groupBy(*file).agg(F.count("*").alias("datapoints"), F.count("value").alias("valued"))
     zero_filled = {name: F.when(F.col("included"), F.coalesce(name, F.lit(0))) for name in ("datapoints", "valued")}
-    names = exports.select(*file, "path", "metric_id", "metric", "included")
+    names = exports.where(F.col("piece") == 0).select(*file, "path", "metric_id", "metric", "included")
     faults = [(~F.col("included"), "metric_not_allowed"), (F.col("datapoints").isNull(), "no_datapoints")]
     return names.join(counts, file, "left").withColumns({**zero_filled, "status": first_match(faults, default="ok")})
 

@@ -43,18 +43,20 @@ def choose_sources(rows: DataFrame) -> DataFrame:
 
 def file_records(sources: DataFrame) -> DataFrame:
     """The records of the files from `choose_sources`."""
-    rows = sources.select(*RUN, "dataset", F.posexplode(lines("content")).alias("index", "line"))
-    return _records(rows.withColumn("line_no", F.col("index").cast("bigint") + 1))
+    rows = sources.select(*RUN, "dataset", "lines_before", F.posexplode(lines("content")).alias("index", "line"))
+    return _records(rows.withColumn("line_no", F.col("lines_before") + F.col("index") + 1))
 
 
 def source_manifest(sources: DataFrame, records: DataFrame) -> DataFrame:
     """Account for the eight datasets of every run with a file, and for each unknown file that holds a record."""
     dataset = [*RUN, "dataset"]
     expected = sources.select(*RUN).distinct().withColumn("dataset", F.explode(F.lit(list(COLUMNS))))
-    files = sources.select(*dataset, F.col("file_name").alias("source_file"), F.col("size_bytes").alias("source_bytes"))
+    files = sources.where(F.col("piece") == 0).select(*dataset, "file_name", "size_bytes", "readable")
+    files = files.withColumnsRenamed({"file_name": "source_file", "size_bytes": "source_bytes"})
     shapes = records.groupBy(*dataset).agg(F.count("*").alias("row_count"), F.max(F.size("cells")).alias("widest"))
     width = lookup(F.col("dataset"), {name: len(columns) for name, columns in COLUMNS.items()})
-    status = first_match([(width.isNull(), "extra"), (F.col("source_bytes") > 0, "ok")], default="placeholder")
+    cases = [(~F.col("readable"), "unreadable"), (width.isNull(), "extra"), (F.col("source_bytes") > 0, "ok")]
+    status = first_match(cases, default="placeholder")
     return (
         expected.join(shapes, dataset, "full")
         .join(files, dataset, "left")

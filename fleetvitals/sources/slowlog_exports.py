@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN
-from fleetvitals.catalog.slowlog import LISTINGS, MEASURES, SUBJECTS
+from fleetvitals.catalog.slowlog import FURTHER_MEASURES, LISTINGS, MEASURES, SUBJECTS
+from fleetvitals.functions.numbers import spaced_number
 from fleetvitals.functions.text import blank_to_null, first_match, lookup, trimmed, without_suffix
 from fleetvitals.runtime import computed_once
 from fleetvitals.sources import delimited
@@ -89,12 +90,24 @@ def recognize_by_content(exports: DataFrame) -> DataFrame:
 
 
 def summary_texts(recognized: DataFrame) -> DataFrame:
-    """The records of all files that `recognize` accepted, under one set of column names and still as text."""
+    """The records of all files that `recognize` accepted, under one set of column names and still as text.
+
+    The cells of a file's other columns are kept in ``further``, each with its ``column_name``, its ``value`` as text
+    and, for the `FURTHER_MEASURES`, its ``numeric_value``.
+    """
     spellings = {**SUBJECTS, **{measure: (measure,) for measure in MEASURES}}
     index = F.struct(*(delimited.column_index(names).alias(column) for column, names in spellings.items()))
-    records = delimited.explode_records(computed_once(recognized.where(F.col("status") == "ok"), index=index))
+    indexed = computed_once(recognized.where(F.col("status") == "ok"), index=index)
+    named = F.array_compact(F.transform("header", lambda name, position: F.when(name.isNotNull(), position)))
+    records = delimited.explode_records(computed_once(indexed, others=F.array_except(named, F.array("index.*"))))
+
+    def further(position: Column) -> Column:
+        name, value = F.get("header", position), blank_to_null(F.get("cells", position))
+        number = F.when(name.isin(*FURTHER_MEASURES), spaced_number(value))
+        return F.struct(name.alias("column_name"), value.alias("value"), number.alias("numeric_value"))
+
     texts = (F.get("cells", F.col(f"index.{column}")).alias(column) for column in spellings)
-    return records.select(*FILE, "row_no", "dataset", *texts)
+    return records.select(*FILE, "row_no", "dataset", *texts, F.transform("others", further).alias("further"))
 
 
 def _by_signature(signatures: Sequence[tuple[str, Sequence[str], Sequence[str]]]) -> Column:

@@ -8,11 +8,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetvitals.catalog import RUN_SCHEMA, slowlog
 from fleetvitals.sources.calendars import RECORD_SCHEMA
-from fleetvitals.sources.folders import Folder
+
+_FILES = "path string, modified_at timestamp, content string"
 
 SCHEMAS = {
     "run_configs": f"config_path string, {RUN_SCHEMA}, engine_hint string, tz_offset_hours int",
-    "input_files": "path string, modified_at timestamp, content string",
+    "input_files": _FILES,
+    "extra_files": _FILES,
+    "config_files": _FILES,
     "support_calendars": RECORD_SCHEMA,
     "inventory_rows": f"{RUN_SCHEMA}, row_no bigint, secao string, campo string, primary_value string",
     "metric_samples": (
@@ -45,17 +48,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _stream_reader(spark).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def stream_landed_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    """Follow one layer of a real landing folder as a stream of ``input_files`` rows. Empty files do not show."""
-    uri = Folder(spark, root).uri
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return _stream_reader(spark).load(f"{uri}/*/layer{layer}/inputs/*", "binaryFile", schema).select(
-        F.substr("path", F.lit(len(uri) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
 def _stream_reader(spark: SparkSession) -> DataStreamReader:
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default Spark would pass over a file that is copied in with a time stamp more than a week old.

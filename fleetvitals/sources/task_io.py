@@ -5,11 +5,13 @@ The module travels to the executors with each task, so it imports nothing else f
 
 from __future__ import annotations
 
-import itertools
+import errno
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,9 +21,12 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENTRY_SCHEMA = "path string, is_folder boolean, size_bytes bigint, modified_at timestamp"
-PAGE_SCHEMA = "path string, size_bytes bigint"
 
 _BATCH_CHARACTERS = 32 * 2**20
+_SEARCH_BYTES = 2**16
+# The most that a string can hold, in Arrow and in Spark.
+_MAX_TEXT_BYTES = 2**31 - 2**10
+_LINE_END = re.compile(rb"\r\n?|\n")
 
 
 def list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,7 +36,9 @@ def list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for folder in batch["path"].to_pylist():
             try:
                 entries = files.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-            except NotADirectoryError:
+            except OSError as error:
+                if error.errno not in (errno.ENOTDIR, errno.ENAMETOOLONG):
+                    raise
                 continue
             if entries:
                 yield pa.record_batch(
@@ -44,43 +51,32 @@ def list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 )
 
 
-def read_texts(root: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The text of each file, in batches of bounded size. Bytes that are not UTF-8 are replaced.
+def read_texts(root: str, batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """For each path, start and end (null: that of the file), the whole lines that start in this range of bytes.
 
-    A file that has vanished or is locked reads as empty, which every layer reports; other errors fail the task, so
-    that Spark tries it again.
+    Bytes that are not UTF-8 are replaced. The text is null if the file has vanished or is locked, or if no string could
+    hold it; other errors fail the task, so that Spark tries it again.
     """
     files, base = connect(root)
-    for paths in batches:
+    for columns in batches:
         texts, size = [], 0
-        for path in paths.to_pylist():
+        for path, start, end in zip(*(column.to_pylist() for column in columns)):
             if size > _BATCH_CHARACTERS:
                 yield pa.array(texts, pa.string())
                 texts, size = [], 0
-            try:
-                with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                    texts.append(stream.read().decode(errors="replace"))
-            except (FileNotFoundError, PermissionError):
-                texts.append("")
-            size += len(texts[-1])
+            texts.append(_read_lines(files, f"{base}/{path}", start, end))
+            size += len(texts[-1] or "")
         yield pa.array(texts, pa.string())
 
 
-def write_texts(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream consecutive ``text`` values of one ``path`` into that file, and report its size.
-
-    Each file is moved into place when it is complete, so a task that is lost or run twice does no harm.
-    """
-    files, base = connect(root)
-    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
-    for path, texts in itertools.groupby(pieces, key=lambda piece: piece[0]):
-        target = f"{base}/{path}"
-        draft = f"{target}.{uuid.uuid4().hex}.draft"
-        files.create_dir(posixpath.dirname(target))
-        with files.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
-            size = sum(stream.write(text.encode()) for _, text in texts)
-        files.move(draft, target)
-        yield pa.record_batch({"path": [path], "size_bytes": [size]})
+@contextmanager
+def replacing_file(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream whose file is moved into place when it is complete, so a task that is lost or run twice does no harm."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    files.create_dir(posixpath.dirname(path))
+    with files.open_output_stream(draft, compression=None, buffer_size=2**16) as stream:
+        yield stream
+    files.move(draft, path)
 
 
 def connect(root: str) -> tuple[fs.FileSystem, str]:
@@ -89,3 +85,24 @@ def connect(root: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), location
     return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(location, safe='/:@')}")
+
+
+def _read_lines(files: fs.FileSystem, path: str, start: int, end: int | None) -> str | None:
+    try:
+        with files.open_input_file(path) as file:
+            start, end = _line_start(file, start), file.size() if end is None else _line_start(file, end)
+            return file.read_at(end - start, start).decode(errors="replace") if end - start <= _MAX_TEXT_BYTES else None
+    except (FileNotFoundError, NotADirectoryError, PermissionError):
+        return None
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    """The first position from ``offset`` on at which a line starts, or else the end of the file."""
+    if not offset:
+        return 0
+    for position in range(offset - 1, file.size(), _SEARCH_BYTES):
+        # The extra byte shows whether a carriage return at the end is followed by a line feed.
+        found = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, position))
+        if found and found.start() < _SEARCH_BYTES:
+            return position + found.end()
+    return file.size()

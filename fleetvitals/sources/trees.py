@@ -9,13 +9,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.runtime import checkpoint
+from fleetvitals.functions.text import lines
+from fleetvitals.runtime import checkpoint, computed_once
 from fleetvitals.sources import task_io
 from fleetvitals.sources.folders import Folder
 
+PIECE_SETTING = "spark.fleetvitals.filePieceBytes"
+HEAD_LINES = 40
+
+_DEFAULT_PIECE_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 256 * 2**20
 # Opening a file or listing a folder takes about as long as handling this many bytes.
 _BYTES_PER_CALL = 128 * 2**10
@@ -28,18 +33,76 @@ def list_root(spark: SparkSession, root: str) -> DataFrame:
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
     """The files directly in the folders named by column ``path``; a folder that does not exist has none."""
-    return _entries(_spread(folders.select("path"), F.lit(0)), root).where(~F.col("is_folder")).drop("is_folder")
+    return _list_folders(folders, root).where(~F.col("is_folder")).drop("is_folder")
 
 
-def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add each file's text. It is read last: a file that a later filter on other columns drops is never opened."""
-    uri = Folder(files.sparkSession, root).uri
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The files at any depth under ``root``, listed one level at a time."""
+    entries = level = checkpoint(list_root(spark, root))
+    while not level.where("is_folder").isEmpty():
+        level = checkpoint(_list_folders(level.where("is_folder"), root))
+        entries = entries.union(level)
+    return entries.where(~F.col("is_folder")).drop("is_folder")
 
-    @F.arrow_udf("string")
-    def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return task_io.read_texts(uri, paths)
 
-    return _spread(files, F.col("size_bytes")).withColumn("content", content("path"))
+def as_whole_files() -> dict[str, Column]:
+    """The columns of `with_content` for a file that is not cut into pieces."""
+    return {"piece": F.lit(0), "lines_before": F.lit(0).cast("bigint"), "head": F.lit(None).cast("string")}
+
+
+def with_content(files: DataFrame, root: str, in_pieces: Column | bool = False) -> DataFrame:
+    """Add each file's text as ``content``, null if it cannot be read, and ``readable``, which only opens the file.
+
+    Both are evaluated last: a file that a later filter on other columns drops is never opened. Where ``in_pieces``
+    holds, a large file becomes several rows of whole lines, each with the number of its ``piece`` from 0, the
+    ``lines_before`` it, and the first `HEAD_LINES` of the file as ``head``.
+    """
+    spark = files.sparkSession
+    uri, piece_bytes = Folder(spark, root).uri, int(spark.conf.get(PIECE_SETTING, str(_DEFAULT_PIECE_BYTES)))
+
+    @F.arrow_udf("string")
+    def read(ranges: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return task_io.read_texts(uri, ranges)
+
+    start = F.col("piece").cast("bigint") * piece_bytes
+    content = read("path", start, F.when(F.col("piece") < F.col("last_piece"), start + piece_bytes))
+    last_piece = F.when(F.lit(in_pieces), (F.col("size_bytes") / piece_bytes).cast("int")).otherwise(0)
+    # The listing is fixed here, so that every step and retried task sees the same files.
+    files = checkpoint(files.withColumn("last_piece", last_piece))
+    count, cuts, size = files.agg(F.count("*"), F.sum("last_piece"), F.sum("size_bytes")).first()
+    tasks = _tasks(spark, count + (cuts or 0), size or 0)
+    rows = files.where(F.col("last_piece") == 0).withColumns(as_whole_files())
+    if cuts:
+        pieces = files.where(F.col("last_piece") > 0).withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
+        rows = rows.unionByName(checkpoint(_numbered(pieces.repartition(tasks, "path", "piece"), content)))
+    counted = F.col("lines_before").isNotNull()
+    texts = {"content": F.when(counted, content), "readable": counted & read("path", F.lit(0), F.lit(0)).isNotNull()}
+    return rows.repartition(tasks, "path", "piece").withColumns(texts).drop("last_piece")
+
+
+def required_content() -> Column:
+    """The ``content``, for work that must stop rather than go on without a file."""
+    return F.coalesce("content", F.raise_error(F.format_string("%s cannot be read.", "path")))
+
+
+def _numbered(pieces: DataFrame, content: Column) -> DataFrame:
+    """Count the lines of large files. ``lines_before`` is null throughout a file of which any piece cannot be read."""
+    # All pieces but the last end in a line break, after which they have no further line.
+    count = F.size("lines") - (F.col("piece") < F.col("last_piece")).cast("int")
+    leading = F.slice("lines", 1, F.least(count, F.lit(HEAD_LINES)))
+    split = computed_once(pieces.withColumn("text", content), lines=lines("text"))
+    counted = split.select(*pieces.columns, count.alias("count"), leading.alias("leading"))
+    so_far = Window.partitionBy("path").orderBy("piece")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.when(F.every(F.isnotnull("leading")).over(whole), F.sum("count").over(so_far) - F.col("count"))
+    head = F.flatten(F.collect_list(F.when(F.col("lines_before") < HEAD_LINES, F.col("leading"))).over(whole))
+    numbered = counted.withColumn("lines_before", before).withColumn("head", F.array_join(head, "\n"))
+    return numbered.drop("count", "leading")
+
+
+def _list_folders(folders: DataFrame, root: str) -> DataFrame:
+    paths = checkpoint(folders.select("path"))
+    return _entries(paths.repartition(_tasks(paths.sparkSession, paths.count(), 0), "path"), root)
 
 
 def _entries(folders: DataFrame, root: str) -> DataFrame:
@@ -47,12 +110,7 @@ def _entries(folders: DataFrame, root: str) -> DataFrame:
     return folders.mapInArrow(lambda batches: task_io.list_entries(uri, batches), task_io.ENTRY_SCHEMA)
 
 
-def _spread(paths: DataFrame, size_bytes: Column) -> DataFrame:
-    """Fix the paths, so that every step and retried task sees the same ones, and share out the work they stand for.
-
-    Spark would go by the size of the paths themselves, and use far too few tasks.
-    """
-    paths = checkpoint(paths)
-    count, work = paths.agg(F.count("*"), F.sum(size_bytes + _BYTES_PER_CALL)).first()
-    cores = paths.sparkSession.sparkContext.defaultParallelism
-    return paths.repartition(max(min(count, cores), (work or 0) // _BYTES_PER_TASK + 1), "path")
+def _tasks(spark: SparkSession, calls: int, size_bytes: int) -> int:
+    """Spark would go by the size of the paths themselves, and use far too few."""
+    work = size_bytes + calls * _BYTES_PER_CALL
+    return max(min(calls, spark.sparkContext.defaultParallelism), work // _BYTES_PER_TASK + 1)

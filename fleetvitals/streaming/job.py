@@ -26,6 +26,8 @@ class StreamJob(ABC):
 
     tables: ClassVar[dict[str, Table]]
     output_mode = "append"
+    # Whether `apply` itself knows what it has done, so that a replayed micro-batch may run again.
+    repeatable = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root, self.tables)
@@ -54,21 +56,27 @@ class StreamJob(ABC):
         return self.result()
 
     def stored_beside(self, name: str, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:
-        """The stored rows in the partitions that ``rows`` fall in, or just those ``matching`` them in some columns.
+        """The stored rows in the partitions and buckets of ``rows``, or just those ``matching`` them in some columns.
 
         Spark broadcasts a small batch for the match, so the other stored rows are never shuffled.
         """
-        dates = rows.select(self.tables[name].partition).distinct().collect() if self.store.partitions(name) else []
-        return self.store.read(name, {date for (date,) in dates}, rows.select(*matching) if matching else None)
+        touched = rows.select(self.tables[name].partition, self.tables[name].bucket()).distinct()
+        places = touched.collect() if self.store.partitions(name) else []
+        dates, buckets = ({place[column] for place in places} for column in (0, 1))
+        return self.store.read(name, dates, rows.select(*matching) if matching else None, buckets)
 
     def append(self, load: Load, name: str, rows: DataFrame) -> DataFrame:
         """Append in few files; Spark splits a partition that is too large for one task."""
-        return load.append(name, rows.hint("rebalance", self.tables[name].partition))
+        table = self.tables[name]
+        return load.append(name, rows.withColumn("bucket", table.bucket()).hint("rebalance", table.partition, "bucket"))
+
+    def unseen(self, name: str, rows: DataFrame, identity: list[str]) -> DataFrame:
+        """Once each, the rows whose ``identity`` the table does not have yet."""
+        return rows.dropDuplicates(identity).join(self.stored_beside(name, rows, identity), identity, "left_anti")
 
     def append_unseen(self, load: Load, name: str, rows: DataFrame, identity: list[str]) -> DataFrame:
-        """Append and return, once each, the rows whose ``identity`` the table does not have yet."""
-        repeats = self.stored_beside(name, rows, identity)
-        return self.append(load, name, rows.dropDuplicates(identity).join(repeats, identity, "left_anti"))
+        """Append and return the `unseen` rows."""
+        return self.append(load, name, self.unseen(name, rows, identity))
 
     def accumulate(self, load: Load, name: str, changes: DataFrame, **combine: Callable[[str], Column]) -> None:
         """Upsert ``changes``, one row per key; ``combine`` aggregates each other column with its stored value."""
@@ -83,7 +91,7 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
-        if self.store.last_commit().label == label:
+        if self.store.last_commit().label == label and not self.repeatable:
             # The job stopped after its own commit but before Spark's. Stateful operators must still see the rows.
             batch.write.format("noop").mode("append").save()
             return

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import METRICS, RUN, RUN_SCHEMA, metrics
 from fleetvitals.functions import times
 from fleetvitals.functions.numbers import finite
-from fleetvitals.functions.text import first_match
+from fleetvitals.functions.text import first_match, lookup
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, percent_of
 from fleetvitals.operators.series import valued
 from fleetvitals.plans import warehouse
-from fleetvitals.runtime import across_cores, cached
+from fleetvitals.runtime import across_cores, cached, join_lookup
 from fleetvitals.sources import metric_exports
-from fleetvitals.sources.landing import LandingTable
+from fleetvitals.sources.landing import LandingFolder, LandingTable
 from fleetvitals.sources.store import Load, Table
 from fleetvitals.streaming.job import StreamJob
 
@@ -35,9 +35,14 @@ class ExportIngest(StreamJob):
         return metric_exports.name_exports(LandingTable(files).inputs(runs, [METRICS])).where("included")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
+        self.ingest(load, across_cores(batch, "path"))
+
+    def ingest(self, load: Load, exports: DataFrame) -> None:
         series = [*RUN, "metric"]
-        samples = load.append("samples", metric_exports.datapoints(across_cores(batch, "path")))
-        files = batch.groupBy(*series).agg(F.count("*").alias("files"), F.max("modified_at").alias("last_file_at"))
+        samples = load.append("samples", metric_exports.datapoints(exports))
+        files = exports.groupBy(*series).agg(
+            F.count_if(F.col("piece") == 0).alias("files"), F.max("modified_at").alias("last_file_at")
+        )
         figures = samples.groupBy(*series).agg(
             F.count("*").alias("datapoints"),
             F.count("value").alias("valued"),
@@ -58,6 +63,33 @@ class ExportIngest(StreamJob):
         return self.store.read("audit")
 
 
+class FolderExportIngest(ExportIngest):
+    """`ExportIngest` for a real landing folder.
+
+    Spark's file stream passes over empty files and names that start with an underscore. So here the stream only keeps
+    time, and each micro-batch lists the runs' folders in tasks and takes the files that it has not ``taken`` before. A
+    file that cannot be opened is tried again in the next one.
+    """
+
+    tables = {**ExportIngest.tables, "taken": Table(f"{RUN_SCHEMA}, path string")}
+    repeatable = True
+
+    def __init__(self, spark: SparkSession, root: str, landing_root: str):
+        super().__init__(spark, root)
+        self.landing = LandingFolder(landing_root)
+        self.runs: DataFrame | None = None
+
+    def prepare(self, runs: DataFrame) -> DataFrame:
+        self.runs = runs
+        return self.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def apply(self, load: Load, batch: DataFrame) -> None:
+        arrived = self.landing.new_inputs(self.runs, METRICS, self.stored_beside("taken", self.runs))
+        exports, _ = metric_exports.split_by_access(metric_exports.name_exports(arrived))
+        if not self.append(load, "taken", exports.select(*RUN, "path").distinct()).isEmpty():
+            self.ingest(load, exports)
+
+
 class MetricWindows(StreamJob):
     """Downsamples every instance's metrics to six-hour windows for charts, correcting them for late samples."""
 
@@ -136,10 +168,11 @@ class HeadroomAlerts(StreamJob):
     """One alert per run, rule and day on which a single sample breached a limit."""
 
     tables = {
-        "breaches": Table(f"{RUN_SCHEMA}, rule_id string, alert_day date, ts timestamp"),
+        "breaches": Table(f"{RUN_SCHEMA}, rule_id string, alert_day date, ts timestamp", partition="alert_day"),
         "alerts": Table(
             f"{RUN_SCHEMA}, rule_id string, alert_day date, breach_times bigint, first_ts timestamp, "
             "last_ts timestamp, worst double",
+            partition="alert_day",
             key=(*RUN, "rule_id", "alert_day"),
         ),
     }
@@ -147,34 +180,41 @@ class HeadroomAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, limits: Thresholds = DEFAULT_THRESHOLDS):
         super().__init__(spark, root)
         self.limits = limits
+        self.modes: DataFrame | None = None
 
     def prepare(self, samples: DataFrame, modes: DataFrame) -> DataFrame:
-        """``modes`` is the static table of `inventory.engine_modes`."""
+        """``modes`` is the static table of `inventory.engine_modes`. Limits that need no capacity apply at once."""
+        self.modes = modes
+        floors = {metrics.CPU: self.limits.cpu_max, metrics.CONNECTIONS: self.limits.connections_max}
+        watched = valued(samples, (*floors, metrics.FREE_MEMORY, metrics.FREE_STORAGE))
+        harmless = F.col("value") < lookup(F.col("metric"), floors)
+        return watched.where(~harmless.eqNullSafe(True)).select(*RUN, "metric", "ts", "value")
+
+    def breaches(self, batch: DataFrame) -> DataFrame:
+        """The worst value ``observed`` per run, rule and time. As a batch, the join can split a hot run."""
         metric, value, observed, limits = F.col("metric"), F.col("value"), F.col("observed"), self.limits
-        watched = valued(samples, (metrics.CPU, metrics.CONNECTIONS, metrics.FREE_MEMORY, metrics.FREE_STORAGE))
         shares = [
             (metric == metrics.FREE_MEMORY, percent_of(value / metrics.GIB, "ram_gib")),
             (metric == metrics.FREE_STORAGE, percent_of(value / metrics.GIB, "allocated_storage_gib")),
         ]
         rules = [
-            ((metric == metrics.CPU) & (observed >= limits.cpu_max), "cpu_spike"),
-            ((metric == metrics.CONNECTIONS) & (observed >= limits.connections_max), "connections_high"),
+            (metric == metrics.CPU, "cpu_spike"),
+            (metric == metrics.CONNECTIONS, "connections_high"),
             ((metric == metrics.FREE_MEMORY) & (observed <= limits.memory_free_pct), "memory_low"),
             ((metric == metrics.FREE_STORAGE) & F.col("is_rds") & (observed <= limits.storage_free_pct), "storage_low"),
         ]
-        judged = watched.join(modes, RUN).withColumn("observed", first_match(shares, value))
-        breaches = judged.select(
-            *RUN, first_match(rules).alias("rule_id"), times.utc_day("ts").alias("alert_day"), "ts", "observed"
-        )
-        return breaches.where(F.col("rule_id").isNotNull())
+        judged = join_lookup(batch, self.modes, RUN).withColumn("observed", first_match(shares, value))
+        fired = judged.withColumn("rule_id", first_match(rules)).where(F.col("rule_id").isNotNull())
+        worst = fired.groupBy(*RUN, "rule_id", "ts").agg(_worst("observed").alias("observed"))
+        return worst.withColumn("alert_day", times.utc_day("ts"))
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         alert = list(self.tables["alerts"].key)
-        with cached(batch):
+        with cached(self.breaches(batch)) as breaches:
             # Extremes can take a sample twice, but a count of distinct times must know which it has seen.
-            new_times = self.append_unseen(load, "breaches", batch, [*RUN, "rule_id", "ts"])
+            new_times = self.append_unseen(load, "breaches", breaches, [*RUN, "rule_id", "ts"])
             counts = new_times.groupBy(*alert).agg(F.count("*").alias("breach_times"))
-            extremes = batch.groupBy(*alert).agg(
+            extremes = breaches.groupBy(*alert).agg(
                 F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), _worst("observed").alias("worst")
             )
             changes = extremes.join(counts, alert, "left").fillna(0, "breach_times")

@@ -24,31 +24,38 @@ _ENTRY = "execution_id bigint, instance string, ts timestamp, day date"
 
 
 class StatementRollup(StreamJob):
-    """Keeps the calls, times and examined rows of every statement of every run."""
+    """Keeps the calls, times and examined rows of every statement of every run.
+
+    A total of examined rows that does not fit a bigint is shown as null.
+    """
 
     tables = {
-        "executions": Table(
-            f"{_ENTRY}, week date, statement string, query_time_s double, lock_time_s double, rows_examined bigint",
-            partition="day",
-        ),
+        "executions": Table("execution_id bigint, day date", partition="day"),
         "summary": Table(
             f"{RUN_SCHEMA}, statement string, calls bigint, total_query_time_s double, timed_calls bigint, "
-            "worst_query_time_s double, total_lock_time_s double, total_rows_examined bigint, last_ts timestamp",
+            "worst_query_time_s double, total_lock_time_s double, total_rows_examined decimal(38, 0), "
+            "last_ts timestamp",
             key=(*RUN, "statement"),
+            buckets=32,
         ),
     }
 
     def prepare(self, deliveries: DataFrame) -> DataFrame:
-        return _entries(deliveries).fillna("", "statement")
+        return _entries(deliveries).fillna("", "statement").drop("db_user", "src_ip", "rows_sent", "received_at")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        changes = self.append_unseen(load, "executions", batch, ["execution_id"]).groupBy(*RUN, "statement").agg(
+        with cached(self.unseen("executions", batch, ["execution_id"])) as fresh:
+            self.append(load, "executions", fresh.select("execution_id", "day"))
+            self._add_up(load, fresh)
+
+    def _add_up(self, load: Load, entries: DataFrame) -> None:
+        changes = entries.groupBy(*RUN, "statement").agg(
             F.count("*").alias("calls"),
             F.sum("query_time_s").alias("total_query_time_s"),
             F.count("query_time_s").alias("timed_calls"),
             F.max("query_time_s").alias("worst_query_time_s"),
             F.sum("lock_time_s").alias("total_lock_time_s"),
-            F.sum("rows_examined").alias("total_rows_examined"),
+            F.sum(F.col("rows_examined").cast("decimal(38, 0)")).alias("total_rows_examined"),
             F.max("ts").alias("last_ts"),
         )
         sums = ("calls", "timed_calls", "total_query_time_s", "total_lock_time_s", "total_rows_examined")
@@ -63,7 +70,7 @@ class StatementRollup(StreamJob):
             F.try_divide("total_query_time_s", "timed_calls").alias("avg_query_time_s"),
             "worst_query_time_s",
             "total_lock_time_s",
-            "total_rows_examined",
+            F.col("total_rows_examined").try_cast("bigint").alias("total_rows_examined"),
             "last_ts",
         )
 

@@ -9,7 +9,8 @@ import pytest
 
 from fleetvitals.__main__ import main
 from fleetvitals.plans import ingest, reports
-from fleetvitals.plans.assessment import Options, run_assessment
+from fleetvitals.plans.assessment import run_assessment
+from fleetvitals.plans.options import Options
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.runtime import concurrently
 from tests.support import WEEK, records, tuples, week, write_tree
@@ -48,8 +49,7 @@ def everything(warehouse: Warehouse) -> dict:
     tables = {
         (folder, name): store.read(name).toArrow
         for folder, store in warehouse.stores().items()
-        for name in store.tables
-        if name != "replaced_runs"
+        for name in store.schemas
     }
     return dict(zip(tables, map(records, concurrently(warehouse.spark, *tables.values()))))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.__main__ import main
-from fleetvitals.catalog import SLOWLOG
+from fleetvitals.catalog import METRICS, SLOWLOG
 from fleetvitals.operators import executions
 from fleetvitals.plans import ingest, reports
 from fleetvitals.plans.warehouse import Warehouse
@@ -47,6 +47,15 @@ def test_a_strict_audit_fails_after_it_is_stored(spark, warehouse, messy_dir, as
     assert_stored(warehouse.metrics.read("datapoints"), "metric_datapoint_counts")
 
 
+def test_an_audit_leaves_the_ingested_tables_alone(spark, warehouse, messy_dir):
+    data, store = inputs.Inputs(spark, messy_dir), warehouse.metrics
+    ingest.ingest_metrics(store, data.files(METRICS), data.runs)
+    before = {name: records(store.read(name)) for name in store.schemas}
+    ingest.audit_datapoints(store, store.read("samples"), data.runs)
+    assert all(before.values())
+    assert {name: records(store.read(name)) for name in store.schemas} == before
+
+
 def test_slow_log_exports_can_be_ingested_by_content(spark, warehouse, messy_dir, assert_stored):
     data = inputs.Inputs(spark, messy_dir)
     ingest.ingest_slowlog(warehouse.slowlog, data.files(SLOWLOG), data.runs, by_content=True)

@@ -6,9 +6,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
+from pyspark.sql import functions as F
 
 from fleetvitals import runtime
+from fleetvitals.queries.inputs import Inputs
 from fleetvitals.queries.registry import all_queries
+from fleetvitals.sources.configs import validate_configs
 
 
 @pytest.fixture
@@ -68,6 +72,24 @@ def test_a_profile_takes_one_shuffle_per_input(plan, cluster_like):
     assert nodes(plan("instance_profile"), "Exchange") == 2
 
 
+def test_the_wide_series_is_shuffled_twice_and_joined_only_once_it_is_summarized(spark, messy_dir, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    all_queries()["metric_kpis"](spark, messy_dir).explain("formatted")
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    assert sum(" ts#" in exchange for exchange in exchanges) == 2
+
+
+def test_the_small_layers_do_not_read_the_metric_exports(spark, messy_dir):
+    data = Inputs(spark, messy_dir)
+    accepted = validate_configs(data.table("run_configs")).where("status = 'accepted'")
+    delivery = data.landing.fetch(data.landing.locate(accepted).files)
+    for layer in "0BC":
+        scanned = {name for (name,) in delivery.by_kind[layer].select(F.input_file_name()).collect()}
+        assert scanned
+        assert all(f"/kind={layer}/" in name for name in scanned)
+    assert delivery.listing.where("layer = 'A' AND content IS NOT NULL").isEmpty()
+
+
 def test_a_file_is_split_into_records_only_once(plan):
     assert plan("slowlog_export_scan").count("(?=[^") == 1
 
@@ -80,3 +102,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_a_local_session_without_one_uses_the_folder_that_spark_clears(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+    assert runtime.shared_folder(
+        SimpleNamespace(conf={}, sparkContext=context)
+    ) == f"file:{SparkFiles.getRootDirectory()}"

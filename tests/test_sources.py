@@ -8,6 +8,7 @@ from datetime import date
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from fleetvitals.sources import (
@@ -16,9 +17,11 @@ from fleetvitals.sources import (
     delimited,
     inventory_sheets,
     metric_exports,
+    object_files,
     slowlog_exports,
     tables,
     task_io,
+    trees,
 )
 from fleetvitals.sources.landing import LandingFolder, LandingTable
 from tests.support import WEEK, assert_same, at, records, table, tuples, write_tree
@@ -84,6 +87,47 @@ def test_an_impossible_instance_name_finds_no_files(tmp_path, run, name):
     assert LandingFolder(tmp_path / "root").inputs(run.withColumn("instance", F.lit(name))).isEmpty()
 
 
+def test_no_run_is_dropped_for_the_length_of_its_name(tmp_path, run):
+    name = "/".join(["é" * 100] * 3)
+    landing = LandingFolder(write_tree(tmp_path, {f"{name}/layerA/inputs/{WEEK}/a.csv": "x"}))
+    assert tuples(landing.inputs(run.withColumn("instance", F.lit(name))), "instance", "content") == [(name, "x")]
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 200])
+def test_a_large_file_is_parsed_by_several_tasks_with_the_same_lines(
+    spark, tmp_path, run, configure, monkeypatch, piece_bytes
+):
+    configure(trees.PIECE_SETTING, piece_bytes)
+    monkeypatch.setattr(task_io, "_SEARCH_BYTES", 3)
+    random = Random(6)
+    lines = ["Label,early", *[""] * 30, "Label,café", *[""] * 10, "Label,too late"]
+    lines += [f"2025/09/01 00:{no:02}:00,{no}\té"[: random.randrange(18, 25)] for no in range(60)]
+    text = "".join(line + random.choice(["\n", "\r\n", "\r"]) for line in lines) + "2025/09/02 00:00:00,1"
+    files = {f"db/layerA/inputs/{WEEK}/ReadIOPS.csv": text, f"db/layerB/inputs/{WEEK}/db_sizes.tsv": text}
+    pieces = LandingFolder(write_tree(tmp_path, files)).inputs(run)
+    whole = LandingTable(table(spark, "input_files", [{"path": path, "content": text} for path in files])).inputs(run)
+    assert pieces.where("layer = 'A'").select(F.spark_partition_id()).distinct().count() > 1
+
+    def parsed(inputs):
+        exports = metric_exports.name_exports(inputs.where("layer = 'A'"))
+        sources = object_files.choose_sources(inputs.where("layer = 'B'"))
+        samples, cells = metric_exports.datapoints(exports).drop("received_at"), object_files.file_records(sources)
+        return samples, metric_exports.export_manifest(
+            exports, samples
+        ), cells, object_files.source_manifest(sources, cells)
+
+    for actual, expected in zip(parsed(pieces), parsed(whole)):
+        assert_same(actual, expected)
+
+
+def test_an_unreadable_calendar_is_an_error(spark, tmp_path):
+    name = "support_calendar_minor_mysql_rds.csv"
+    entries = calendars.read_calendar_records(spark, write_tree(tmp_path, {name: "engine_version\n8.0.35"}))
+    (tmp_path / name).unlink()
+    with pytest.raises(SparkRuntimeException, match="cannot be read"):
+        entries.collect()
+
+
 def test_configs_are_read_from_yaml(spark, tmp_path):
     files = {
         "a/run.yaml": (
@@ -93,7 +137,8 @@ def test_configs_are_read_from_yaml(spark, tmp_path):
         "b/notes.txt": "week: 2025-09-01",
         "c/empty.yaml": "",
     }
-    assert tuples(configs.read_configs(spark, write_tree(tmp_path, files))) == [
+    found = configs.read_configs(spark, write_tree(tmp_path, files))
+    assert tuples(found, "config_path", "instance", "week", "engine_hint", "tz_offset_hours") == [
         ("a/run.yaml", "shop#1", WEEK, "aurora # x", 1),
         ("b/run.yml", None, None, None, None),
         ("c/empty.yaml", None, None, None, None),

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetvitals.operators import executions
 from fleetvitals.queries.inputs import Inputs
 from fleetvitals.queries.sql import expected_sql
 from fleetvitals.sources.configs import accepted_runs
-from fleetvitals.sources.tables import stream_landed_files, stream_table
+from fleetvitals.sources.tables import stream_table
 from fleetvitals.streaming import job as stream_job
-from fleetvitals.streaming.metrics import ExportIngest, HeadroomAlerts, LatestSamples, MetricWindows
+from fleetvitals.streaming.metrics import ExportIngest, FolderExportIngest, HeadroomAlerts, LatestSamples, MetricWindows
 from fleetvitals.streaming.slowlog import SlowBursts, SpikeExecutions, StatementRollup
 from tests.support import WEEK, arrow_table, assert_same, at, duck, table, tuples, write_tree
 
@@ -96,14 +97,62 @@ def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
     assert tuples(job.catch_up(stream_table(spark, str(tmp_path), "slow_executions")), "calls") == [(2,)]
 
 
-def test_exports_are_ingested_as_they_land_in_a_real_folder(spark, tmp_path):
-    job, folder = ExportIngest(spark, tmp_path / "job"), f"my db/layerA/inputs/{WEEK}"
+def test_exports_are_ingested_as_they_land_in_a_real_folder(spark, tmp_path, monkeypatch):
+    folder, line = tmp_path / f"landing/my db/layerA/inputs/{WEEK}", "2025/09/01 00:00:00,"
     runs = accepted_runs(table(spark, "run_configs", [{"config_path": "x/run.yaml", "instance": "my db"}]))
-    deliveries = [{"ReadIOPS_(Average)-UTC+1.csv": 7, "old/ReadIOPS.csv": 99}, {"ReadIOPS (1).csv": 5}]
-    for count, files in enumerate(deliveries, start=1):
-        texts = {f"{folder}/{name}": f"2025/09/01 00:00:00,{value}" for name, value in files.items()}
-        audit = job.catch_up(stream_landed_files(spark, write_tree(tmp_path / "landing", texts), "A"), runs)
-        assert tuples(audit, "instance", "files", "datapoints", "max_value") == [("my db", count, count, 7)]
+    deliveries = [
+        ({"ReadIOPS_(Average)-UTC+1.csv": f"{line}7", "old/ReadIOPS.csv": f"{line}99"}, (1, 1)),
+        ({"ReadIOPS (1).csv": f"{line}5", "ReadIOPS (2).csv": "", "_ReadIOPS.csv": f"{line}6"}, (4, 3)),
+        ({}, (4, 3)),
+    ]
+    for number, (files, counts) in enumerate(deliveries):
+        if number == 1:
+            doomed = FolderExportIngest(spark, tmp_path / "job", tmp_path / "landing")
+            monkeypatch.setattr(doomed.store, "compact", stop)
+            with pytest.raises(StreamingQueryException):
+                doomed.catch_up(runs)
+        write_tree(folder, files)
+        audit = FolderExportIngest(spark, tmp_path / "job", tmp_path / "landing").catch_up(runs)
+        assert tuples(audit, "instance", "files", "datapoints", "max_value") == [("my db", *counts, 7)]
+
+
+def test_a_sum_that_overflows_is_null_as_in_the_batch_summary(spark, tmp_path):
+    job, rows = StatementRollup(spark, tmp_path / "job"), [{**row, "rows_examined": 2**62} for row in entries(1, 2, 3)]
+    for batch in (rows[:2], rows[2:]):
+        deliver(tmp_path, "slow_executions", batch)
+        result = job.catch_up(stream_table(spark, str(tmp_path), "slow_executions"))
+    whole = executions.rollup(table(spark, "slow_executions", rows)).where("dimension = 'statement'")
+    assert tuples(
+        result, "calls", "total_rows_examined"
+    ) == tuples(whole, "calls", "total_rows_examined") == [(3, None)]
+
+
+def test_a_small_batch_reads_one_bucket_of_its_week(spark, tmp_path):
+    job = StatementRollup(spark, tmp_path / "job")
+    rows = [{**row, "statement": f"CALL p{row['execution_id']}"} for row in entries(*range(640))]
+    deliver(tmp_path, "slow_executions", rows)
+    job.catch_up(stream_table(spark, str(tmp_path), "slow_executions"))
+    read = tuples(job.stored_beside("summary", table(spark, "slow_executions", rows[:1])), "statement")
+    assert ("CALL p0",) in read
+    assert len(read) < 50
+    assert job.store.read("executions").columns == ["execution_id", "day"]
+
+
+def test_a_hot_run_is_split_in_the_join_with_its_capacities(spark, tmp_path, cluster_like, configure, capsys):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    run = ["if(id % 10 > 0, 'hot', string(id % 100)) AS instance", f"DATE '{WEEK}' AS week"]
+    metric = "if(id < 60000, 'FreeableMemory', 'CPUUtilization') AS metric"
+    samples = spark.range(80_000, numPartitions=8).selectExpr(
+        *run, metric, "timestamp_seconds(id) AS ts", "1D AS value"
+    )
+    capacities = ["1D AS ram_gib", "1D AS allocated_storage_gib", "true AS is_rds"]
+    job = HeadroomAlerts(spark, tmp_path)
+    batch = job.prepare(samples, spark.range(100).selectExpr(*run, *capacities).distinct())
+    breaches = job.breaches(batch)
+    assert batch.count() == len(breaches.collect()) == 60_000
+    breaches.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_a_running_job_follows_its_input_and_writes_only_what_changes(spark, tmp_path):
