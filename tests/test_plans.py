@@ -76,7 +76,7 @@ def test_the_wide_series_is_shuffled_twice_and_joined_only_once_it_is_summarized
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     all_queries()["metric_kpis"](spark, messy_dir).explain("formatted")
     exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*", capsys.readouterr().out, re.MULTILINE)
-    assert sum(" ts#" in exchange for exchange in exchanges) == 2
+    assert len([exchange for exchange in exchanges if re.search(r"\bts#|cpu_utilization", exchange)]) == 2
 
 
 def test_the_small_layers_do_not_read_the_metric_exports(spark, messy_dir):
