@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetvitals.llm import quality_grades, queries
 from fleetvitals.llm.learning import sigmoid
 from tests.llm.support import ODD_TEXTS, frame, prose
-from tests.support import data_dir, records, tuples
+from tests.support import data_dir, records
 
 
 def test_five_grades_are_recovered_in_order(spark):
