@@ -7,6 +7,7 @@
 
 No step gathers a source: positions are summed up in buckets, permutations are computed rather than listed, and the
 join keys are single blocks. Everything follows from the seed and the rows' values, so reruns and retried tasks agree.
+Only the table of sources, whose size is checked, is broadcast; whatever grows with the corpus is joined by merging.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ class Mix:
         """For each input row: ``doc_id``, ``size``, ``source_size``, ``target``, the tokens ``taken``, ``source``."""
         document = ["source_no", "position", "size"]
         taken = self.pieces.groupBy(*document).agg(F.sum("tokens").alias("taken"))
-        filled = self.placed.where(F.col("size") > 0).join(taken, document, "left")
+        filled = self.placed.where(F.col("size") > 0).join(taken.hint("merge"), document, "left")
         rows = filled.unionByName(self.placed.where(F.col("size") == 0), allowMissingColumns=True)
         return rows.join(F.broadcast(self.sources), "source_no").select(
             "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
@@ -94,7 +95,7 @@ class Mix:
         """Each ``row`` of the input beside its ``pieces``, in order, for each value of ``keys``."""
         pieces = F.sort_array(F.collect_list(F.struct("first", "tokens", "shard", "slot")))
         rows = docs.select(_row_key(self.content), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-        return rows.join(self.pieces.groupBy("row_key", *keys).agg(pieces.alias("pieces")), "row_key")
+        return rows.join(self.pieces.groupBy("row_key", *keys).agg(pieces.alias("pieces")).hint("merge"), "row_key")
 
 
 def mix_sources(
@@ -242,7 +243,7 @@ def _laid_end_to_end(sized: DataFrame, sources: DataFrame, seed: int) -> DataFra
 
     buckets = dealt.groupBy("source_no", "bucket").agg(F.sum("size").alias("size"))
     start = tokens_before(Window.partitionBy("source_no").orderBy("bucket"))
-    starts = buckets.select("source_no", "bucket", start.alias("start"))
+    starts = buckets.select("source_no", "bucket", start.alias("start")).hint("merge")
     position = F.col("start") + tokens_before(Window.partitionBy("source_no", "bucket").orderBy(order, "row_key"))
     return dealt.join(starts, ["source_no", "bucket"]).select(*dealt.drop("bucket").columns, position.alias("position"))
 
@@ -252,7 +253,8 @@ def _pieces(placed: DataFrame, slots: DataFrame, block_tokens: int) -> DataFrame
     end = F.col("position") + F.col("size")
     overlapped = F.sequence(*(F.call_function("div", at, F.lit(block_tokens)) for at in (F.col("position"), end - 1)))
     packed = placed.where(F.col("size") > 0).withColumn("block", F.explode(overlapped))
-    joined = packed.join(slots, ["source_no", "block"])
+    # Spark takes the slots to be as few as the shards they were drawn from, and would broadcast all of them.
+    joined = packed.join(slots.hint("merge"), ["source_no", "block"])
     block_start = F.col("block") * block_tokens
     start, stop = F.greatest("position", block_start), F.least(end, block_start + F.col("length"))
     pieces = joined.withColumns({"first": start - F.col("position"), "tokens": stop - start})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
@@ -75,6 +76,14 @@ def test_documents_of_the_mix_hold_the_words_taken(spark):
     assert all(row[:2] in texts for row in rows[3:])
 
 
+def test_nothing_that_grows_with_the_corpus_is_broadcast(spark, capsys):
+    docs = frame(spark, "documents", [(number, "a few words", None, "ab"[number % 2]) for number in range(20)])
+    mix = queries.tiered_mix(docs)
+    for rows, keys in ((mix.documents(docs), []), (mix.usage(), ["source_no"])):
+        rows.explain()
+        assert re.findall(r"BroadcastHashJoin \[(.*?)\]", re.sub(r"#\w+", "", capsys.readouterr().out)) == keys
+
+
 def test_shards_draw_multinomial_counts_that_add_up_to_the_quotas():
     sizes = np.array([60_000, 30_000, 10_000, 0])
     schedule = mixing.Schedule(sizes, sizes, block_tokens=1, shard_blocks=200, seed=1)
