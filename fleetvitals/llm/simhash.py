@@ -52,22 +52,25 @@ def near_duplicate_groups(
     never names it. Other columns are ignored. ``cell_size`` only sizes the units of work.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, cell_size))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.select("fingerprint", "first_id", F.coalesce("parent", "fingerprint").alias("root"))
-    named = join_lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
+    rooted = _rooted(prints, "doc_id", max_distance, cell_size)
+    named = join_lookup(rooted, rooted.groupBy("root").agg(F.min("first").alias("component_id")), ["root"])
     return join_lookup(prints, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the smallest id in each of the `near_duplicate_groups`, with all its columns.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, cell_size: int = 512
+) -> DataFrame:
+    """Exactly one row of each of the `near_duplicate_groups`, with all its columns: that with the smallest id.
 
-    Of rows that repeat that id, one stays. Rows with a null id go.
+    A null id comes last, and a hash of the text decides between equal ids. So a text without a near copy always stays,
+    even if it has no id or shares its id with another text.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").to(docs.schema)
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    prints = docs.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
+    firsts = _rooted(prints, "key", max_distance, cell_size).groupBy("root").agg(F.min("first").alias("key"))
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
+    # The rows are partitioned and sorted by key already, and the survivors grow with the corpus.
+    return rows.join(firsts.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
@@ -109,6 +112,14 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _rooted(prints: DataFrame, key: str, max_distance: int, cell_size: int) -> DataFrame:
+    """Each distinct ``fingerprint``, the ``first`` value of ``key`` that has it, and the ``root`` of its group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
+    roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, cell_size))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return rooted.select("fingerprint", "first", F.coalesce("parent", "fingerprint").alias("root"))
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:

@@ -105,4 +105,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     ]
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "component_id") == [(5, "other"), (6, "other"), (8, "other")]
+    assert tuples(kept, "doc_id", "component_id") == [(5, "other"), (6, "other"), (8, "other"), (None, "other")]
+
+
+def test_texts_that_share_an_id_stay_or_go_with_their_own_group(spark):
+    rows = [(1, "first text"), (2, "FIRST text"), (2, "second text"), (2, "third text"), (3, "Third Text")]
+    kept = simhash.drop_near_duplicates(frame(spark, "documents", rows, "key row first root"))
+    assert tuples(kept, "doc_id", "text") == [(1, "first text"), (2, "second text"), (2, "third text")]
