@@ -129,21 +129,36 @@ class Landing(ABC):
 
 
 class LandingTable(Landing):
-    """Files held as rows of ``path``, ``modified_at`` and ``content``, in a batch or a stream."""
+    """Files held as rows of ``path``, ``modified_at`` and ``content``, in a batch or a stream.
 
-    def __init__(self, files: DataFrame):
+    Name the columns that the table is ``partitioned_by``, such as a week and a layer, and an assessment reads content
+    only from the partitions that hold its files, however long the table's history.
+    """
+
+    def __init__(self, files: DataFrame, partitioned_by: Sequence[str] = ()):
+        self._table, self._partitioned_by = files, list(partitioned_by)
         measured = {"size_bytes": F.octet_length("content").cast("bigint"), "readable": F.isnotnull("content")}
         self.files = files.select("path", "modified_at", "content").withColumns(measured | trees.as_whole_files())
 
     def fetch(self, files: DataFrame) -> Delivery:
         """One pass hashes all files and splits off the small kinds; the exports, being the bulk, are not copied."""
         files, is_export = files.drop("modified_at"), F.col("kind") == METRICS
+        contents = self._partitions_holding(files)
         kept = {"version": F.xxhash64("modified_at", "content"), "content": F.when(~is_export, F.col("content"))}
-        split = materialize(join_lookup(self.files, files, ["path"]).withColumns(kept), partition_by="kind")
+        split = materialize(join_lookup(contents, files, ["path"]).withColumns(kept), partition_by="kind")
         by_kind = {kind: split.where(F.col("kind") == kind) for kind in (*LAYERS, WIDE_SHEET)}
-        exports = self.files.where(_has_name(_input_names([METRICS])))
+        exports = contents.where(_has_name(_input_names([METRICS])))
         return Delivery(split, by_kind | {METRICS: join_lookup(exports, files.where(is_export), ["path"])})
 
+    def _partitions_holding(self, files: DataFrame) -> DataFrame:
+        """They are looked up by path, not derived from the runs, since a config may name a file of any other week."""
+        if not self._partitioned_by:
+            return self.files
+        used = self._table.join(files.select("path"), "path", "left_semi")
+        found = used.agg(*(F.collect_set(name) for name in self._partitioned_by)).first()
+        tests = (F.col(name).isin(values) | F.isnull(name) for name, values in zip(self._partitioned_by, found))
+        return LandingTable(self._table.where(reduce(operator.and_, tests))).files
+
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
         return join_lookup(_located(self.files, names), runs, RUN)
 
@@ -184,7 +199,8 @@ class LandingFolder(Landing):
         return trees.with_content(listing, self.root, in_pieces=_has_name(_input_names([METRICS, OBJECTS])))
 
     def _list(self, folders: DataFrame) -> DataFrame:
-        return trees.list_files(folders.where(~F.col("path").rlike(_OUTSIDE_ROOT)), self.root)
+        # Spark takes the files to be as few as their folders, and would broadcast a listing of any length.
+        return trees.list_files(folders.where(~F.col("path").rlike(_OUTSIDE_ROOT)), self.root).hint("merge")
 
     def _everything(self, spark: SparkSession) -> DataFrame:
         return trees.list_tree(spark, self.root).where(~is_config_path())

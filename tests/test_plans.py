@@ -13,6 +13,8 @@ from fleetvitals import runtime
 from fleetvitals.queries.inputs import Inputs
 from fleetvitals.queries.registry import all_queries
 from fleetvitals.sources.configs import validate_configs
+from fleetvitals.sources.landing import LandingFolder, LandingTable
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -90,6 +92,25 @@ def test_the_small_layers_do_not_read_the_metric_exports(spark, messy_dir):
     assert delivery.listing.where("layer = 'A' AND content IS NOT NULL").isEmpty()
 
 
+def test_a_partitioned_landing_table_is_read_only_where_the_runs_have_files(spark, messy_dir, tmp_path, capsys):
+    data = Inputs(spark, messy_dir)
+    accepted = validate_configs(data.table("run_configs")).where("status = 'accepted'")
+    current = data.table("input_files").withColumn("batch", F.when(F.hash("path") > 0, "current"))
+    archived = current.withColumns({"path": F.concat(F.lit("old/"), "path"), "batch": F.lit("archived")})
+    current.union(archived).write.parquet(str(tmp_path / "files"), partitionBy="batch")
+    partitioned = LandingTable(spark.read.parquet(str(tmp_path / "files")), partitioned_by=["batch"])
+    pruned, whole = (landing.fetch(landing.locate(accepted).files).by_kind for landing in (partitioned, data.landing))
+    for layer in "0ABC":
+        assert tuples(pruned[layer], "path", "content") == tuples(whole[layer], "path", "content") != []
+    pruned["A"].explain("formatted")
+    assert re.search(r"PartitionFilters: .*batch#\d+ = current", capsys.readouterr().out)
+
+
+def test_a_folder_listing_is_never_broadcast(spark, messy_dir, tmp_path, capsys):
+    LandingFolder(tmp_path)._listing(Inputs(spark, messy_dir).runs, {"layerA/inputs": ".*"}).explain("formatted")
+    assert nodes(capsys.readouterr().out, "BroadcastExchange") == 0
+
+
 def test_a_file_is_split_into_records_only_once(plan):
     assert plan("slowlog_export_scan").count("(?=[^") == 1
 
