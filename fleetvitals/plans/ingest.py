@@ -228,9 +228,9 @@ def _sheet_intake(
     with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
         intake.spare(sparing, sheets.where(F.col("status") == "ok"))
         written = intake.load.append_all(
-            manifest=intake.taken(
-                sheets
-            ), rejected=intake.rejected(sheets), sheet_rows=inventory_sheets.sheet_rows(sheets)
+            manifest=intake.taken(sheets),
+            rejected=intake.rejected(sheets),
+            sheet_rows=inventory_sheets.sheet_rows(sheets),
         )
         yield intake.load, written["sheet_rows"]
 

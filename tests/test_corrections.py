@@ -108,9 +108,8 @@ def test_a_file_that_changed_under_its_old_time_stamp_is_not_taken_for_done(spar
         return LandingFolder(root)
 
     def fingerprint(landing) -> str:
-        declared, entries = table(spark, "run_configs", [{"config_path": "db/run.yaml"}]), table(
-            spark, "support_calendars", []
-        )
+        declared = table(spark, "run_configs", [{"config_path": "db/run.yaml"}])
+        entries = table(spark, "support_calendars", [])
         return Collection(Warehouse(spark, tmp_path / "out"), declared, landing, entries).fingerprint()
 
     for landed, changed in ((in_table, "59"), (in_folder, "5")):
