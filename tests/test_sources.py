@@ -112,9 +112,8 @@ def test_a_large_file_is_parsed_by_several_tasks_with_the_same_lines(
         exports = metric_exports.name_exports(inputs.where("layer = 'A'"))
         sources = object_files.choose_sources(inputs.where("layer = 'B'"))
         samples, cells = metric_exports.datapoints(exports).drop("received_at"), object_files.file_records(sources)
-        return samples, metric_exports.export_manifest(
-            exports, samples
-        ), cells, object_files.source_manifest(sources, cells)
+        manifest = metric_exports.export_manifest(exports, samples)
+        return samples, manifest, cells, object_files.source_manifest(sources, cells)
 
     for actual, expected in zip(parsed(pieces), parsed(whole)):
         assert_same(actual, expected)
