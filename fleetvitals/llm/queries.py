@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm import (
     bpe,
+    embedding_dedup,
     html_extraction,
     impact_search,
     language_id,
@@ -145,3 +146,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_language_model(docs.where(~is_held_out()))
     predicted = language_id.identify_language(across_cores(docs.select("doc_id", "text")), model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, how many others have a cosine of 0.95 or more with it, and the smallest id in its group."""
+    return embedding_dedup.near_duplicate_groups(read_corpus(spark, data_dir, "embeddings"), min_cosine=0.95)

@@ -88,7 +88,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int) -
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for close in _close_pairs(batch["left"], batch["right"], max_distance):
-                yield pa.record_batch(list(_spanning_stars(*close)), ["node", "parent"])
+                yield pa.record_batch(list(spanning_stars(*close)), ["node", "parent"])
 
     return meetings.select("left", "right").mapInArrow(verify, "node bigint, parent bigint")
 
@@ -148,7 +148,7 @@ def _close_pairs(left: pa.ListArray, right: pa.ListArray, max_distance: int) ->
         yield first[close], second[close]
 
 
-def _spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace links by one edge from each node to the smallest node that these links connect it with."""
     nodes, ends = np.unique(np.concatenate((first, second)), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
