@@ -10,7 +10,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.catalog import RUN_SCHEMA, inventory, metrics, objects, slowlog
+from fleetvitals.catalog import RUN, RUN_SCHEMA, inventory, metrics, objects, slowlog
 from fleetvitals.sources.configs import LOCATIONS
 from fleetvitals.sources.store import RunStore
 
@@ -20,7 +20,10 @@ def _columns(names: Iterable[str], data_type: str) -> str:
 
 
 _SETTINGS = "engine_hint string, tz_offset_hours int"
-_CONFIG = f"config_path string, {_SETTINGS}, status string, {_columns(LOCATIONS, 'string')}, ignored_keys array<string>"
+_CONFIG = (
+    f"config_path string, {_SETTINGS}, status string, {_columns(LOCATIONS, 'string')}, ignored_keys array<string>, "
+    "support_dir string"
+)
 _REJECTED = "path string, reason string"
 _FINDING = "rule_id string, rule_order int, severity string, observed double, message string"
 _WIDE = f"ts timestamp, {_columns(metrics.WIDE_COLUMNS.values(), 'double')}"
@@ -91,6 +94,17 @@ SLOWLOG = {
     "summaries": f"{_SUMMARY}, further array<struct<column_name: string, value: string, numeric_value: double>>",
 }
 
+EXECUTIONS = {
+    "manifest": "path string, status string, entries bigint, quarantined bigint",
+    "rejected": _REJECTED,
+    "quarantine": "path string, entry_no bigint, reason string, text string",
+    "executions": (
+        "execution_id bigint, path string, entry_no bigint, ts timestamp, statement string, db_user string, "
+        "src_ip string, query_time_s double, lock_time_s double, rows_sent bigint, rows_examined bigint, "
+        "received_at timestamp"
+    ),
+}
+
 INVENTORY_REPORT = {
     "items": "section string, item string, value string",
     "advice": (
@@ -175,6 +189,7 @@ class Warehouse:
     wide_sheets = _store("collected/wide_sheets", WIDE_SHEETS)
     objects = _store("collected/objects", OBJECTS)
     slowlog = _store("collected/slowlog", SLOWLOG)
+    executions = _store("collected/executions", EXECUTIONS)
     inventory_report = _store("reports/inventory", INVENTORY_REPORT)
     metric_report = _store("reports/metrics", METRIC_REPORT)
     object_report = _store("reports/objects", OBJECT_REPORT)
@@ -192,7 +207,20 @@ class Warehouse:
         names = (name for name, member in vars(Warehouse).items() if isinstance(member, cached_property))
         return {name: getattr(self, name) for name in names}
 
+    def runs_with_rows(self) -> DataFrame:
+        """The runs that have a row in any layer, as the manifests tell."""
+        evidence = (
+            (self.inventory, "status = 'ok'"),
+            (self.metrics, "datapoints > 0"),
+            (self.wide_sheets, "status = 'ok' AND datapoints > 0"),
+            (self.objects, "row_count > 0"),
+            (self.slowlog, "status = 'ok'"),
+            (self.executions, "entries > quarantined"),
+        )
+        filled = (store.read("manifest").where(has_rows).select(*RUN) for store, has_rows in evidence)
+        return reduce(DataFrame.union, filled).distinct()
+
     def rejected_files(self) -> DataFrame:
         """The files of all layers that were set aside, with the reason."""
-        stores = (self.inventory, self.metrics, self.wide_sheets, self.objects, self.slowlog)
+        stores = (self.inventory, self.metrics, self.wide_sheets, self.objects, self.slowlog, self.executions)
         return reduce(DataFrame.union, (store.read("rejected") for store in stores))

@@ -5,15 +5,20 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any, TypeVar
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.sources.folders import Folder
+
 T = TypeVar("T")
 
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, as named by ``spark.checkpoint.dir``.
@@ -37,10 +42,36 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fleetvitals/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Free the intermediate results that are made in the block when it ends, however it ends.
+
+    Whatever is to outlive the block must be written to a place of its own within it. Outside of any such block,
+    intermediate results stay, since a DataFrame that was handed out may still read them.
+    """
+    with ExitStack() as made:
+        outer = _scratch.set(made)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A `work_folder` that lasts as long as the `scratch_space` around the call."""
+    folder = work_folder(spark, "table")
+    if _scratch.get():
+        _free_later(Folder(spark, folder))
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for several consumers."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if _scratch.get():
+        _free_later(Folder(rows.sparkSession, pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+    return pinned
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -50,11 +81,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     other side has been shuffled, and falls back to a shuffle join if it is not.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "table")
+    folder = scratch_folder(spark)
     rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` the rows, and take aggregates of them from the write itself rather than from a further job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return stored, observation.get
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` show that they are within Spark's threshold for a broadcast."""
+    size_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. It leaves no files behind, and lost parts are computed again."""
@@ -91,5 +135,10 @@ def across_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side; wait for all of them, then raise the first failure, if any."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def _free_later(folder: Folder) -> None:
+    folder.claim()
+    _scratch.get().callback(folder.release)

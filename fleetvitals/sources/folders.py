@@ -1,17 +1,25 @@
-"""Small metadata operations on any file system that the Spark session can reach."""
+"""Small metadata operations on any file system that the Spark session can reach.
+
+This is the only place where the library removes anything, and it removes only what this very process has made.
+"""
 
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 class Folder:
     """A folder, addressed like any Spark path. All arguments are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
         self._files = self._path(str(path)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(self._path(str(path))).toString().rstrip("/")
 
@@ -22,9 +30,18 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def children(self, name: str) -> list[str]:
-        if not self.exists(name):
+        folder = self._at(name)
+        if not self._files.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._at(name))]
+        # Fetched as one text, a listing takes the same few calls into the JVM however long it is.
+        paths = self._sequence(self._paths_of(self._files.listStatus(folder))).mkString("\0")
+        return [path.rpartition("/")[2] for path in paths.split("\0") if path]
+
+    def modified_at(self, name: str) -> datetime:
+        return datetime.fromtimestamp(self._files.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
+
+    def size_bytes(self, name: str = "") -> int:
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -43,3 +60,18 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.uri}/{name}")
+        self.claim(name)
+
+    def claim(self, name: str = "") -> None:
+        """Note that this process makes an entry, under a name that it has just generated itself."""
+        _made_here.add(f"{self.uri}/{name}")
+
+    def release(self, name: str = "") -> bool:
+        """Remove a claimed entry, or one directly inside it, and tell whether it was one. Anything else stays."""
+        entry = f"{self.uri}/{name}"
+        parent, _, last = entry.rpartition("/")
+        if entry not in _made_here and (parent not in _made_here or last == ".."):
+            return False
+        self._files.delete(self._at(name), True)
+        _made_here.discard(entry)
+        return True

@@ -7,20 +7,22 @@ ordinary writer, and then one small file that names the folders now in force::
     <root>/<table>/load=<id>/week=<date>/part-…
     <root>/_commits/<number>.json
 
-Nothing is overwritten or deleted, so readers are never disturbed, and what a stopped job wrote is never read.
-A store takes one writer at a time.
+Nothing is overwritten, so readers are never disturbed, and what a stopped job wrote is never read. Folders that have
+gone out of force stay until `Store.vacuum` finds that their readers have had time to finish. A store takes one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -29,13 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.catalog import RUN, RUN_SCHEMA
-from fleetvitals.runtime import concurrently
+from fleetvitals.runtime import concurrently, join_lookup
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.formats import FORMATS
 
 Partitions = Collection[date | None]
 
+FREED, IN_GRACE, RELEASABLE = "freed", "in_grace", "releasable"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOAD_FOLDER = re.compile(r"load=((\d{9})-[0-9a-f]{8})")
+_COMMIT_NAME = re.compile(r"\d{9}\.json")
 
 
 @dataclass(frozen=True)
@@ -84,6 +90,28 @@ class Commit:
     written: Sequence[Piece] = ()
 
 
+class Leftover(NamedTuple):
+    """A folder or commit file that is no longer in force, and what `Store.vacuum` made of it."""
+
+    path: str
+    size_bytes: int
+    state: str
+
+
+class Expiry(NamedTuple):
+    """``horizons`` has the oldest week (``horizon``) that stays of each ``instance``; none is after ``latest``."""
+
+    horizons: DataFrame
+    latest: date
+
+    def may_reach(self, piece: Piece) -> bool:
+        return piece.partition is not None and piece.partition < self.latest
+
+    def survivors(self, rows: DataFrame) -> DataFrame:
+        expired = F.col("week") < F.col("horizon")
+        return join_lookup(rows, self.horizons, ["instance"], "left").where(~expired.eqNullSafe(True)).drop("horizon")
+
+
 class Store:
     """A set of tables under one root folder."""
 
@@ -97,18 +125,9 @@ class Store:
         self._known = Commit()
 
     def last_commit(self) -> Commit:
-        def is_free(number: int) -> bool:
-            return not self.folder.exists(_commit_file(number))
-
-        # Commits are numbered without gaps, so the last is found by doubling and halving, without listing them.
-        number, stride = self._known.number, 1
-        while not is_free(number + stride):
-            number, stride = number + stride, 2 * stride
-        number += bisect_left(range(number + 1, number + stride), True, key=is_free)
+        number = max(self._commit_numbers(), default=0)
         if number > self._known.number:
-            state = json.loads(self.folder.read_text(_commit_file(number)))
-            pieces, written = ([Piece(*piece) for piece in state[name]] for name in ("pieces", "written"))
-            self._known = Commit(number, state["label"], pieces, written)
+            self._known = self._read_commit(number)
         return self._known
 
     def partitions(self, name: str) -> set[date | None]:
@@ -126,16 +145,22 @@ class Store:
 
         A table that was never written is empty.
         """
-        pieces = [piece for piece in self.last_commit().pieces if piece.is_in(name, partitions)]
+        commit = self.last_commit()
+        pieces = [piece for piece in commit.pieces if piece.is_in(name, partitions)]
         rows = self.scan(name, pieces, buckets)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        return self._current(name, pieces, rows).drop("load")
+        return self._current(name, pieces, rows, commit).drop("load")
 
     def read_last_load(self, name: str) -> DataFrame:
         """Just the rows that the latest load wrote to a table."""
         return self.scan(name, [piece for piece in self.last_commit().written if piece.table == name]).drop("load")
 
+    def on_disk(self, name: str) -> DataFrame:
+        """The rows in all data files of a table, whether any commit names them or not."""
+        loads = [found[1] for found in map(_LOAD_FOLDER.fullmatch, self.folder.children(name)) if found]
+        return self.scan(name, [Piece(name, load, "") for load in loads])
+
     def scan(self, name: str, pieces: Sequence[Piece], buckets: Collection[int] | None = None) -> DataFrame:
         """All rows in some pieces of a table, superseded or not, with the id of their ``load``."""
         table = self.tables[name]
@@ -167,13 +192,55 @@ class Store:
             self._commit(Commit(load.number, load.base.label, pieces, load.base.written))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of loads that were compacted away or never committed, for housekeeping between jobs."""
-        commit = self.last_commit()
-        needed = {(piece.table, f"load={piece.load}") for piece in (*commit.pieces, *commit.written)}
-        found = {(name, child) for name in self.tables for child in self.folder.children(name)}
-        return sorted(f"{self.folder.uri}/{name}/{child}" for name, child in found - needed)
+        """The folders that were compacted away, or that belong to loads which can no longer be committed."""
+        return [f"{self.folder.uri}/{name}" for name in self._unused_since(self.last_commit())]
+
+    def vacuum(self, grace: timedelta) -> list[Leftover]:
+        """Free what has been out of force for at least ``grace``, and account for all that is out of force.
+
+        Only what this process has written is removed; the rest is `RELEASABLE`. A load in progress is never touched.
+        """
+        numbers, since = self._commit_numbers(), datetime.now(UTC) - grace
+        settled = bisect_right(numbers, since, key=lambda number: self.folder.modified_at(_commit_file(number)))
+        # No reader that is still within its time started from an earlier commit than this one.
+        oldest_read = self._read_commit(numbers[settled - 1]) if settled else Commit()
+        leftovers = []
+        for name in [*self._unused_since(oldest_read), *map(_commit_file, numbers[:settled][:-1])]:
+            size_bytes = self.folder.size_bytes(name)
+            leftovers.append(Leftover(name, size_bytes, FREED if self.folder.release(name) else RELEASABLE))
+        unused = {*self._unused_since(self.last_commit()), *map(_commit_file, numbers[:-1])}
+        waiting = sorted(unused - {leftover.path for leftover in leftovers})
+        leftovers += (Leftover(name, self.folder.size_bytes(name), IN_GRACE) for name in waiting)
+        return [leftover._replace(path=f"{self.folder.uri}/{leftover.path}") for leftover in leftovers]
+
+    def _unused_since(self, commit: Commit) -> list[str]:
+        """The folders that neither this commit nor any later one names: whole loads, or some of their partitions."""
+        needed = {*commit.pieces, *commit.written}
+        in_use, unused = {(piece.table, piece.load) for piece in needed}, []
+        for name in sorted(self.tables.keys() & self.folder.children("")):
+            for folder in sorted(self.folder.children(name)):
+                found = _LOAD_FOLDER.fullmatch(folder)
+                if not found or int(found[2]) > commit.number:
+                    continue
+                if (name, found[1]) not in in_use:
+                    unused.append(f"{name}/{folder}")
+                elif self.tables[name].partition:
+                    parts = (Piece(name, found[1], child) for child in self.folder.children(f"{name}/{folder}"))
+                    unused += sorted(part.path for part in parts if "=" in part.subfolder and part not in needed)
+        return unused
+
+    def _commit_numbers(self) -> list[int]:
+        return sorted(int(name[:-5]) for name in self.folder.children("_commits") if _COMMIT_NAME.fullmatch(name))
+
+    def _read_commit(self, number: int) -> Commit:
+        state = json.loads(self.folder.read_text(_commit_file(number)))
+        pieces, written = ([Piece(*piece) for piece in state[name]] for name in ("pieces", "written"))
+        return Commit(number, state["label"], pieces, written)
 
     def _commit(self, commit: Commit) -> None:
+        # The file of a commit that others have overtaken may have been freed already.
+        if self.last_commit().number >= commit.number:
+            raise FileExistsError(f"Another writer has committed to {self.folder.uri} meanwhile.")
         self.folder.create_text(_commit_file(commit.number), json.dumps(asdict(commit)))
 
     def _scattered(self, name: str, max_pieces: int) -> Partitions:
@@ -187,7 +254,7 @@ class Store:
     def _still_needed(self, pieces: list[Piece]) -> list[Piece]:
         return pieces
 
-    def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame) -> DataFrame:
+    def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame, commit: Commit) -> DataFrame:
         key = self.tables[name].key
         if not key or len({piece.partition for piece in pieces}) == len(pieces):
             return rows
@@ -214,6 +281,7 @@ class Load:
         rows, folders = rows.selectExpr(*StructType.fromDDL(table.schema).names), table.partition
         if table.buckets:
             rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
+        store.folder.claim(whole.path.rstrip("/"))
         store.format.write(rows, f"{store.folder.uri}/{whole.path}", folders)
         pieces = [whole]
         if table.partition:
@@ -263,6 +331,43 @@ class RunStore(Store):
             stored = F.col("week").isin(*stored_weeks) | F.col("week").isNull()
             load.append(_list_of_replaced(table), runs.where(stored).select(*RUN).distinct())
 
+    def purge(self, expiry: Expiry | None = None) -> None:
+        """Commit a state whose pieces hold neither superseded nor expired rows, so that it needs no lists.
+
+        Only pieces that mix such rows with others are rewritten. If there is nothing to do, nothing is written.
+        """
+        load = Load(self)
+        spoiled = concurrently(self.spark, *(partial(self._salvage, load, name, expiry) for name in self.schemas))
+        gone = set().union(*spoiled)
+        pieces = [piece for piece in load.kept if piece.table in self.schemas and piece not in gone] + load.written
+        if pieces != load.kept:
+            written = [piece for piece in load.base.written if piece.table in self.schemas]
+            # A step whose last load is no longer whole must not be taken for done.
+            label, written = (load.base.label, written) if set(written) <= set(pieces) else (None, [])
+            self._commit(Commit(load.number, label, pieces, written))
+
+    def _salvage(self, load: Load, name: str, expiry: Expiry | None) -> list[Piece]:
+        """The pieces of a table that hold a row which is out of force; their other rows are written to ``load``."""
+
+        def in_force(pieces: list[Piece]) -> DataFrame:
+            rows = self._current(name, pieces, self.scan(name, pieces), load.base)
+            return expiry.survivors(rows) if expiry else rows
+
+        own = [piece for piece in load.kept if piece.table == name]
+        lists = sorted(_lists_after(name, own, load.kept), key=lambda piece: piece.load)
+        last_list = {piece.partition: piece.load for piece in lists}
+        suspects = [p for p in own if p.load < last_list.get(p.partition, "") or (expiry and expiry.may_reach(p))]
+        if not suspects:
+            return []
+        # This reads only the names of the instances, and returns a row per piece.
+        stored, staying = (rows.select("load", "week") for rows in (self.scan(name, suspects), in_force(suspects)))
+        both = stored.withColumn("stays", F.lit(False)).union(staying.withColumn("stays", F.lit(True)))
+        counts = both.groupBy("load", "week").agg(F.count_if("stays"), F.count_if(~F.col("stays"))).collect()
+        left = {(load_id, week): remaining for load_id, week, remaining, total in counts if remaining < total}
+        if mixed := [piece for piece in suspects if left.get((piece.load, piece.partition))]:
+            load.append(name, in_force(mixed))
+        return [piece for piece in suspects if (piece.load, piece.partition) in left]
+
     def _read_for(self, name: str) -> list[Piece]:
         # The lists are never rewritten: under a later load's id, they would retire the very rows that they came with.
         pieces = super()._read_for(name) if name in self.schemas else []
@@ -272,8 +377,8 @@ class RunStore(Store):
         in_use = {piece for name in self.schemas for piece in _lists_after(name, pieces, pieces)}
         return [piece for piece in pieces if piece.table in self.schemas or piece in in_use]
 
-    def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame) -> DataFrame:
-        lists = _lists_after(name, pieces, self.last_commit().pieces)
+    def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame, commit: Commit) -> DataFrame:
+        lists = _lists_after(name, pieces, commit.pieces)
         for table in sorted({piece.table for piece in lists}):
             listed = self.scan(table, [piece for piece in lists if piece.table == table])
             replaced = listed.select(F.struct(*RUN).alias("run"), F.col("load").alias("since"))

@@ -96,6 +96,26 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and add up the uncompressed sizes that the exchanges of their final plan have written."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """The intermediate tables and checkpoints in the shared folder."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {*shared.glob("fleetvitals/table-*"), *shared.glob("*/rdd-*")}
+
+
 def _plain(data_type: pa.DataType) -> pa.DataType:
     return _ARROW_TYPES["timestamp"] if pa.types.is_timestamp(data_type) else data_type
 
