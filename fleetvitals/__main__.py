@@ -1,18 +1,20 @@
-"""The command line: ``python -m fleetvitals`` with ``assess``, ``report``, ``ignored`` or ``query``."""
+"""The command line: ``python -m fleetvitals`` with assess, report, logs, maintain, ignored or query."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetvitals.plans.assessment import find_ignored_files, report_stored, run_assessment
+from fleetvitals.plans.assessment import collect_slow_logs, find_ignored_files, report_stored, run_assessment
+from fleetvitals.plans.maintenance import DEFAULT_GRACE, maintain
 from fleetvitals.plans.options import DEFAULT_OPTIONS, Options
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.queries.registry import all_queries
+from fleetvitals.runtime import scratch_space
 from fleetvitals.session import build_session
 
 
@@ -21,7 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fleetvitals").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(arguments.master)
-    arguments.command(spark, arguments).show(truncate=60)
+    with scratch_space():
+        arguments.command(spark, arguments).show(truncate=60)
 
 
 def _assess(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -34,8 +37,17 @@ def _report(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return report_stored(warehouse, arguments.week, _options(arguments), arguments.instances)
 
 
+def _logs(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return collect_slow_logs(Warehouse(spark, arguments.output, arguments.file_format), arguments.inputs)
+
+
+def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.store, arguments.file_format)
+    return _saved(maintain(warehouse, timedelta(hours=arguments.grace_hours), arguments.keep_weeks), arguments.output)
+
+
 def _ignored(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return _saved(find_ignored_files(spark, arguments.inputs, arguments.wide_sheets), arguments.output)
+    return _saved(find_ignored_files(spark, arguments.inputs, _options(arguments).layout), arguments.output)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -58,12 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or else this machine")
     commands = parser.add_subparsers(required=True)
 
-    reporting = argparse.ArgumentParser(add_help=False)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--format", dest="file_format", choices=["parquet", "csv"], default=DEFAULT_OPTIONS.file_format)
+
+    reporting = argparse.ArgumentParser(add_help=False, parents=[stored])
     add = reporting.add_argument
     add("--week", type=date.fromisoformat, help="only this week")
     add("--instance", dest="instances", action="append", help="only this instance; may be repeated")
     add("--pages", dest="pages_root", help="also publish HTML pages under this folder")
-    add("--format", dest="file_format", choices=["parquet", "csv"], default=DEFAULT_OPTIONS.file_format)
     add("--listing-limit", type=int, help="length of the longer object listings")
     add("--preview-chars", type=int, default=DEFAULT_OPTIONS.preview_chars, help="length of statement previews")
 
@@ -71,11 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     add = landing.add_argument
     add("--inputs", required=True, help="landing folder, with one subfolder per instance")
     add("--wide-sheets", action="store_true", help="use hand-made metric sheets for runs without exports")
+    add("--metrics-dir", help="template of the folders of metric exports, such as 'metrics/{week}/{instance}'")
+    add("--objects-dir", help="template of the folders of object snapshots")
 
     assess = commands.add_parser("assess", parents=[landing, reporting], help="take raw files through to reports")
     assess.set_defaults(command=_assess)
     add = assess.add_argument
-    add("--calendars", required=True, help="folder of the four support calendars")
+    add("--calendars", help="support calendars for configs that name none; by default shared/support in --inputs")
     add("--output", required=True, help="root folder of the stored tables")
     add("--standing-configs", action="store_true", help="apply every config to --week, whatever week it names")
     add("--runs-without-files", action="store_true", help="also assess configured runs for which nothing arrived")
@@ -88,6 +104,19 @@ def _parser() -> argparse.ArgumentParser:
     report.set_defaults(command=_report)
     report.add_argument("--store", required=True, help="root folder of the stored tables")
 
+    logs = commands.add_parser("logs", parents=[stored], help="store the executions in the servers' own slow logs")
+    logs.set_defaults(command=_logs)
+    logs.add_argument("--inputs", required=True, help="landing folder, with one subfolder per instance")
+    logs.add_argument("--output", required=True, help="root folder of the stored tables")
+
+    upkeep = commands.add_parser("maintain", parents=[stored], help="expire old runs and drop superseded loads")
+    upkeep.set_defaults(command=_maintain)
+    add = upkeep.add_argument
+    add("--store", required=True, help="root folder of the stored tables")
+    add("--keep-weeks", type=int, help="expire all but this many of each instance's newest weeks; by default none")
+    add("--grace-hours", type=float, default=DEFAULT_GRACE / timedelta(hours=1), help="the longest that a reader takes")
+    add("--output", help="write the list of what is no longer in force to this new Parquet folder")
+
     ignored = commands.add_parser("ignored", parents=[landing], help="list the files that no assessment will read")
     ignored.set_defaults(command=_ignored)
     ignored.add_argument("--output", help="write the whole list to this new Parquet folder")

@@ -26,6 +26,7 @@ from fleetvitals.functions.text import collapsed, empty_to_null, first_match
 from fleetvitals.operators import skew
 from fleetvitals.operators.ranking import ranked
 from fleetvitals.runtime import join_lookup
+from fleetvitals.sources.calendars import folder_key
 from fleetvitals.sources.configs import hint_has
 
 CLASSIFICATION = ["deployment_type", "engine_family", "minor_key", "major_key"]
@@ -73,7 +74,7 @@ def collapse(rows: DataFrame) -> DataFrame:
 def sheet_settings(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run with a sheet: its `CLASSIFICATION`, and the known fields as text, with deployment defaults."""
     by_label = clean_rows(rows).groupBy(*RUN).pivot("field", list(LABELS.values())).agg(F.max_by("value", "row_no"))
-    sheets = by_label.toDF(*RUN, *LABELS).join(runs.select(*RUN, "engine_hint"), RUN)
+    sheets = by_label.toDF(*RUN, *LABELS).join(runs.select(*RUN, "engine_hint", *folder_key(runs)), RUN)
     return _with_defaults(_classified(sheets)).drop("engine_hint")
 
 

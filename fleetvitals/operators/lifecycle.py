@@ -14,6 +14,7 @@ from fleetvitals.functions.json_text import json_entries
 from fleetvitals.functions.numbers import whole_text
 from fleetvitals.functions.text import empty_to_null, first_match
 from fleetvitals.operators import inventory
+from fleetvitals.sources.calendars import folder_key
 
 # Each support date, and the column that counts the days until it.
 _COUNTDOWNS = {
@@ -28,18 +29,22 @@ ADVICE = ["minor_days", "level", "expired", "advise_upgrade", "advise_manual_pat
 
 
 def with_support(profiles: DataFrame, calendar: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Add the `SUPPORT` dates and the signed days to each, counted from ``as_of`` or else from the run's week."""
+    """Add the `SUPPORT` dates and the signed days to each, counted from ``as_of`` or else from the run's week.
+
+    If the calendar comes from several folders, each profile is looked up in that of its own ``support_dir`` alone.
+    """
     family = F.when(F.col("engine_family") == AURORA_FAMILY, "aurora").otherwise("mysql")
+    shelf = [*folder_key(calendar), "family"]
     minor = calendar.where(F.col("level") == "minor").selectExpr(
-        "family", "version_key AS minor_key", "compatible_mysql", "standard_end AS minor_end"
+        *shelf, "version_key AS minor_key", "compatible_mysql", "standard_end AS minor_end"
     )
     major = calendar.where(F.col("level") == "major").selectExpr(
-        "family", "version_key AS major_key", "standard_end AS major_end", "year1_start", "year3_start", "extended_end"
+        *shelf, "version_key AS major_key", "standard_end AS major_end", "year1_start", "year3_start", "extended_end"
     )
     dated = (
         profiles.withColumn("family", family)
-        .join(minor, ["family", "minor_key"], "left")
-        .join(major, ["family", "major_key"], "left")
+        .join(minor, [*shelf, "minor_key"], "left")
+        .join(major, [*shelf, "major_key"], "left")
     )
     today = F.col("week") if as_of is None else F.lit(as_of)
     return dated.withColumns({days: F.datediff(day, today) for day, days in _COUNTDOWNS.items()}).drop("family")

@@ -2,7 +2,7 @@
 
 Every step commits its tables under a label that is derived from the files and settings. After a stop, the next call
 finds the same label and skips the steps that were finished; once an assessment is complete, or anything has changed,
-all steps run anew.
+all steps run anew. Each job frees its intermediate tables when it ends, and returns rows that are read from the store.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetvitals.catalog import RUN
 from fleetvitals.plans import ingest
 from fleetvitals.plans.collection import Collection, of_instances
 from fleetvitals.plans.options import DEFAULT_OPTIONS, Options
 from fleetvitals.plans.reporting import Reporting
 from fleetvitals.plans.warehouse import Warehouse
-from fleetvitals.runtime import materialize
+from fleetvitals.runtime import concurrently, materialize, scratch_space
 from fleetvitals.sources import calendars, configs
 from fleetvitals.sources.folders import Folder
-from fleetvitals.sources.landing import Landing, LandingFolder
+from fleetvitals.sources.landing import USUAL_LAYOUT, Landing, LandingFolder, Layout
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 def run_assessment(
     spark: SparkSession,
     input_root: str,
-    calendar_dir: str,
+    calendar_dir: str | None,
     output_root: str,
     week: date | None = None,
     options: Options = DEFAULT_OPTIONS,
@@ -39,34 +40,36 @@ def run_assessment(
     """Assess the runs configured under ``input_root``, or those of one ``week``, and return a line for each.
 
     With ``instances``, only their files are read, and a layer that comes without usable files stays as it is stored.
+    A config may name its own calendar folder under ``input_root``, and is rejected if that does not exist. For the
+    others ``calendar_dir`` applies, or without it 'shared/support' as if they had named that.
     """
     landing = _landing_folder(spark, input_root)
-    if not Folder(spark, calendar_dir).exists():
+    if calendar_dir and not Folder(spark, calendar_dir).exists():
         log.warning("There is no calendar folder at %s, so no end of support will be reported.", calendar_dir)
-    return assess(
-        Warehouse(spark, output_root, options.file_format),
-        configs.read_configs(spark, input_root),
-        landing,
-        calendars.read_calendar_records(spark, calendar_dir),
-        week,
-        options,
-        instances,
-    )
+    warehouse = Warehouse(spark, output_root, options.file_format)
+    with scratch_space():
+        run_configs, calendar_records = concurrently(
+            spark,
+            lambda: configs.read_configs(spark, input_root),
+            lambda: calendars.read_calendar_records(spark, calendar_dir) if calendar_dir else None,
+        )
+        return assess(warehouse, run_configs, landing, calendar_records, week, options, instances)
 
 
 def assess(
     warehouse: Warehouse,
     run_configs: DataFrame,
     landing: Landing,
-    calendar_records: DataFrame,
+    calendar_records: DataFrame | None,
     week: date | None = None,
     options: Options = DEFAULT_OPTIONS,
     instances: Sequence[str] | DataFrame | None = None,
 ) -> DataFrame:
     """`run_assessment` for inputs from anywhere. It replaces the accepted runs that have a file, and no others."""
-    collection = Collection(warehouse, run_configs, landing, calendar_records, week, options, instances)
-    label = f"{warehouse.assessments.last_commit().number}-{collection.fingerprint()}"
-    results = Reporting(warehouse, collection.run(label), options, label).run()
+    with scratch_space():
+        collection = Collection(warehouse, run_configs, landing, calendar_records, week, options, instances)
+        label = f"{warehouse.assessments.last_commit().number}-{collection.fingerprint()}"
+        results = Reporting(warehouse, collection.run(label), options, label).run()
     if options.strict:
         ingest.require_metrics(warehouse.metrics)
     return results
@@ -85,13 +88,36 @@ def report_stored(
     if not warehouse.collected.last_commit().number:
         raise FileNotFoundError(f"Nothing has been collected under {warehouse.root}.")
     stored = warehouse.collected.read("runs", None if week is None else [week])
-    return Reporting(warehouse, materialize(of_instances(stored, F.col("instance"), instances)), options).run()
+    with scratch_space():
+        return Reporting(warehouse, materialize(of_instances(stored, F.col("instance"), instances)), options).run()
+
+
+def collect_slow_logs(warehouse: Warehouse, landing: Landing | str, runs: DataFrame | None = None) -> DataFrame:
+    """Store the executions in the servers' own slow logs, of all runs or of some, and return a line for each file.
+
+    No config is needed, since a log's path names its run. Only the runs that have a log are replaced.
+    """
+    landing = landing if isinstance(landing, Landing) else _landing_folder(warehouse.spark, landing)
+    with scratch_space():
+        ingest.ingest_slow_logs(warehouse.executions, landing.slow_logs(warehouse.spark, runs))
+    return warehouse.executions.read_last_load("manifest")
+
+
+def assessed_configs(warehouse: Warehouse) -> DataFrame:
+    """A line for each stored config: its calendar folder, 'ok' or why it was rejected, and the run's results."""
+    days = warehouse.inventory.read("profiles").select(*RUN, "minor_days", "major_days")
+    results = warehouse.assessments.read("results").join(days, RUN, "left")
+    assessed = warehouse.configs.read("accepted").withColumn("status", F.lit("ok")).join(results, RUN, "left")
+    return assessed.unionByName(warehouse.configs.read("rejected"), allowMissingColumns=True).select(
+        *(*RUN, configs.SUPPORT_DIR, "status", "has_inventory", "datapoints", "object_rows", "slowlog_rows"),
+        *("deployment_type", "minor_days", "major_days", "lifecycle_level", "findings"),
+    )
 
 
-def find_ignored_files(spark: SparkSession, input_root: str, wide_sheets: bool = False) -> DataFrame:
+def find_ignored_files(spark: SparkSession, input_root: str, layout: Layout = USUAL_LAYOUT) -> DataFrame:
     """The files under ``input_root`` that no assessment will read, with the reason."""
     checked = configs.validate_configs(configs.read_configs(spark, input_root))
-    return _landing_folder(spark, input_root).ignored(checked, wide_sheets)
+    return _landing_folder(spark, input_root).ignored(checked, layout)
 
 
 def _landing_folder(spark: SparkSession, root: str) -> LandingFolder:

@@ -17,19 +17,24 @@ from fleetvitals.operators import slowlog
 from fleetvitals.plans import ingest
 from fleetvitals.plans.options import DEFAULT_OPTIONS, Options, run_step
 from fleetvitals.plans.warehouse import Warehouse
-from fleetvitals.runtime import checkpoint, concurrently, materialize
+from fleetvitals.runtime import checkpoint, concurrently, materialize, measured
 from fleetvitals.sources import calendars, configs, object_files
 from fleetvitals.sources.landing import WIDE_SHEET, Landing
 from fleetvitals.sources.store import RunStore
 
 log = logging.getLogger(__name__)
 
+# In joins, this stands for the folder of the calendars that were given for the whole fleet. No config can name it.
+_FLEET_WIDE = ""
+
 
 class Collection:
     """The delivery of the configured runs, or of those of one ``week`` or of some ``instances``.
 
     Creating it registers the configs and finds the files; `run` ingests them. A run's stored layers are all replaced,
     unless ``instances`` are given: that is a correction, which replaces only the layers that come with usable files.
+
+    Runs whose config names no calendar folder use ``calendar_records``, or without them `calendars.DEFAULT_FOLDER`.
     """
 
     def __init__(
@@ -37,7 +42,7 @@ class Collection:
         warehouse: Warehouse,
         run_configs: DataFrame,
         landing: Landing,
-        calendar_records: DataFrame,
+        calendar_records: DataFrame | None,
         week: date | None = None,
         options: Options = DEFAULT_OPTIONS,
         instances: Sequence[str] | DataFrame | None = None,
@@ -46,17 +51,20 @@ class Collection:
         self.options = options
         self.corrects = instances is not None
         checked = configs.validate_configs(_chosen(run_configs, week, options, instances), options.tz_offset_hours)
-        self.calendar, _ = concurrently(
+        checked = landing.screened(checked)
+        if calendar_records is None or calendars.folder_key(run_configs):
+            checked, calendar_records = _with_own_calendars(checked, landing, calendar_records)
+        calendar = calendars.unify_calendars(calendar_records)
+        (self.calendar, self._consulted), _ = concurrently(
             warehouse.spark,
-            lambda: materialize(calendars.unify_calendars(calendar_records)),
-            lambda: self._receive(landing, ingest.register_runs(warehouse.configs, landing.screened(checked))),
+            lambda: measured(calendar, hash=_hash_of(calendar)),
+            lambda: self._receive(landing, ingest.register_runs(warehouse.configs, checked)),
         )
 
     def fingerprint(self) -> str:
         """Changes with any file, config, calendar entry or option."""
-        hashes = (rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in (self.deliveries, self.calendar))
-        inputs_hash = DataFrame.union(*hashes).agg(F.bit_xor("hash")).first()[0]
-        return hashlib.sha256(f"{inputs_hash} {self.corrects} {self.options}".encode()).hexdigest()[:16]
+        inputs = (self._delivered["hash"], self._consulted["hash"], self.corrects, self.options)
+        return hashlib.sha256(str(inputs).encode()).hexdigest()[:16]
 
     def run(self, label: str | None = None) -> DataFrame:
         """Ingest all layers, skipping those already committed under ``label``, and return the runs that changed."""
@@ -93,22 +101,24 @@ class Collection:
             store.retire(load, self.accepted, "dead_ends")
 
     def _receive(self, landing: Landing, accepted: DataFrame) -> None:
-        files, self.dead_ends = landing.locate(accepted, self.options.wide_sheets)
+        files, self.dead_ends = landing.locate(accepted, self.options.layout)
         self.accepted, self.delivery = accepted, landing.fetch(files)
-        deliveries = self.delivery.listing.groupBy(*RUN, *configs.SETTINGS).agg(
+        settings = [*configs.SETTINGS, configs.SUPPORT_DIR]
+        deliveries = self.delivery.listing.groupBy(*RUN, *settings).agg(
             F.sort_array(F.collect_set("layer")).alias("layers"),
             F.max(lookup(F.col("kind"), {METRICS: "exports", WIDE_SHEET: "sheet"})).alias("metric_source"),
             F.bit_xor(F.xxhash64("kind", "path", "version")).alias("files_hash"),
         )
         if self.options.runs_without_files:
-            deliveries = accepted.select(*RUN, *configs.SETTINGS).join(deliveries.drop(*configs.SETTINGS), RUN, "left")
-        self.deliveries = materialize(deliveries)
-        self.runs = self.deliveries.select(*RUN, *configs.SETTINGS)
+            deliveries = accepted.select(*RUN, *settings).join(deliveries.drop(*settings), RUN, "left")
+        sheets = F.count_if(F.col("metric_source") == "sheet")
+        self.deliveries, self._delivered = measured(deliveries, hash=_hash_of(deliveries), sheets=sheets)
+        self.runs = self.deliveries.select(*RUN, *settings).fillna(_FLEET_WIDE, configs.SUPPORT_DIR)
 
     def _ingest_monitoring(self, label: str | None) -> None:
         sheet_store, sheets, runs = self.warehouse.wide_sheets, self.delivery.by_kind[WIDE_SHEET], self.runs
         sparing = runs if self.corrects else None
-        if sheet_store.last_commit().number or not sheets.isEmpty():
+        if sheet_store.last_commit().number or self._delivered["sheets"]:
             run_step(label, ingest.ingest_wide_sheets, sheet_store, sheets, runs, sparing=sparing)
         if self.corrects:
             # Stored exports would otherwise outrank a sheet that has come to replace them.
@@ -178,6 +188,23 @@ def _chosen(
     return run_configs.withColumn("week", F.lit(week))
 
 
+def _with_own_calendars(
+    checked: DataFrame, landing: Landing, fleet_wide: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The configs, now rejected if their calendar folder is missing, and the records of all calendars that apply."""
+    if fleet_wide is None:
+        return landing.own_calendars(materialize(checked.fillna(calendars.DEFAULT_FOLDER, configs.SUPPORT_DIR)))
+    checked, found = measured(checked, named=F.count(configs.SUPPORT_DIR))
+    if not found["named"]:
+        return checked, fleet_wide
+    checked, records = landing.own_calendars(checked)
+    return checked, records.unionByName(fleet_wide.withColumn(configs.SUPPORT_DIR, F.lit(_FLEET_WIDE)))
+
+
+def _hash_of(rows: DataFrame) -> Column:
+    return F.bit_xor(F.xxhash64(*rows.columns))
+
+
 def _layers_with_rows(*evidence: tuple[str, DataFrame]) -> DataFrame:
     tagged = reduce(DataFrame.union, (rows.select(*RUN, F.lit(layer).alias("layer")) for layer, rows in evidence))
     return tagged.groupBy(*RUN).agg(F.array_join(F.sort_array(F.collect_set("layer")), ",").alias("delivered_layers"))

@@ -19,7 +19,16 @@ from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import coverage, inventory, lifecycle, objects, series, slowlog
 from fleetvitals.runtime import checkpoint, join_lookup, materialize
-from fleetvitals.sources import configs, inventory_sheets, metric_exports, object_files, slowlog_exports, wide_sheets
+from fleetvitals.sources import (
+    configs,
+    inventory_sheets,
+    metric_exports,
+    object_files,
+    slow_logs,
+    slowlog_exports,
+    wide_sheets,
+)
+from fleetvitals.sources.delimited import once_each
 from fleetvitals.sources.store import Load, RunStore
 
 
@@ -49,7 +58,7 @@ class _Intake:
 
     def rejected(self, files: DataFrame) -> DataFrame:
         """The unreadable files, and the others whose ``status`` is not ok."""
-        faulty = files.where(F.col("status") != "ok").join(self._unreadable, [*RUN, "path"], "left_anti")
+        faulty = once_each(files).where(F.col("status") != "ok").join(self._unreadable, [*RUN, "path"], "left_anti")
         unreadable = self._unreadable.select(*RUN, "path", F.lit("unreadable")).distinct()
         return faulty.select(*RUN, "path", F.col("status").alias("reason")).union(unreadable)
 
@@ -165,7 +174,7 @@ def ingest_wide_sheets(
     rows = wide_sheets.wide_rows(sheets)
     with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
         intake.spare(sparing, rows)
-        intake.load.append_all(manifest=intake.taken(sheets), rejected=intake.rejected(sheets), wide=rows)
+        intake.load.append_all(manifest=intake.taken(once_each(sheets)), rejected=intake.rejected(sheets), wide=rows)
 
 
 def ingest_objects(
@@ -205,12 +214,29 @@ def ingest_slowlog(
     with _intake(store, runs, exports.where(~F.col("readable")), label) as intake:
         intake.spare(sparing, exports.where(F.col("status") == "ok"))
         intake.load.append_all(
-            manifest=intake.taken(exports),
+            manifest=intake.taken(once_each(exports)),
             rejected=intake.rejected(exports),
             summaries=slowlog.typed(slowlog_exports.summary_texts(intake.taken(exports))),
         )
 
 
+def ingest_slow_logs(store: RunStore, logs: DataFrame, label: str | None = None) -> None:
+    """Layer C from the servers' own `Landing.slow_logs`: single executions, in place of those of the same runs.
+
+    The texts are parsed once. Entries that are cut off or have no readable time go to the quarantine with the reason.
+    """
+    parsed = materialize(slow_logs.parse_entries(_as_read(logs)))
+    counts = materialize(slow_logs.piece_counts(parsed))
+    with _intake(store, counts, counts.where(~F.col("readable")), label) as intake:
+        entries, manifest = intake.taken(slow_logs.numbered(parsed, counts)), slow_logs.log_manifest(counts)
+        intake.load.append_all(
+            executions=entries.where(F.isnull("reason")),
+            quarantine=entries.where(F.isnotnull("reason")),
+            manifest=intake.taken(manifest),
+            rejected=intake.rejected(manifest),
+        )
+
+
 @contextmanager
 def _intake(store: RunStore, runs: DataFrame, unreadable: DataFrame, label: str | None) -> Iterator[_Intake]:
     with store.load(label) as load:
@@ -228,7 +254,7 @@ def _sheet_intake(
     with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
         intake.spare(sparing, sheets.where(F.col("status") == "ok"))
         written = intake.load.append_all(
-            manifest=intake.taken(sheets),
+            manifest=intake.taken(once_each(sheets)),
             rejected=intake.rejected(sheets),
             sheet_rows=inventory_sheets.sheet_rows(sheets),
         )

@@ -9,6 +9,7 @@ from datetime import date
 
 from fleetvitals.catalog import DEFAULT_TZ_OFFSET_HOURS
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds
+from fleetvitals.sources.landing import Layout
 from fleetvitals.sources.store import RunStore
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,8 @@ class Options:
         as_of: The day from which support deadlines are counted; by default each run's week.
         strict: Fail, after everything is stored, if a run lacks a required metric.
         wide_sheets: Let a hand-made metric sheet stand in for missing exports, even if the config does not name it.
+        metrics_dir: Where metric exports land if not at the usual place, such as 'metrics/${week}/{instance}'.
+        objects_dir: The same for object snapshots.
         listing_limit: The length of the longer object listings.
         preview_chars: The length of statement previews.
         thresholds: The levels at which findings fire.
@@ -40,12 +43,18 @@ class Options:
     as_of: date | None = None
     strict: bool = False
     wide_sheets: bool = False
+    metrics_dir: str | None = None
+    objects_dir: str | None = None
     listing_limit: int | None = None
     preview_chars: int = 800
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     file_format: str = "parquet"
     pages_root: str | None = None
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(self.wide_sheets, self.metrics_dir, self.objects_dir)
+
 
 DEFAULT_OPTIONS = Options()
 

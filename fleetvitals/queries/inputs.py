@@ -55,8 +55,9 @@ class Inputs:
 
     @cached_property
     def yaml_configs(self) -> DataFrame:
+        """A data folder has one table of calendars for all runs, whatever folder their configs name."""
         files = self.table("config_files").where(F.col("path").endswith(".yaml"))
-        return configs.parse_configs(across_cores(files, "path"))
+        return configs.parse_configs(across_cores(files, "path"), own_calendars=False)
 
     @cached_property
     def runs(self) -> DataFrame:

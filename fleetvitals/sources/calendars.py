@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fleetvitals.functions.text import blank_to_null, lookup
 from fleetvitals.functions.times import free_form_date
 from fleetvitals.sources import delimited, trees
+from fleetvitals.sources.configs import SUPPORT_DIR
+
+# Where a landing area keeps the calendars of the runs that name none.
+DEFAULT_FOLDER = "shared/support"
 
 # File name: family, level, and the file's own name for each column of the unified calendar.
 CALENDARS = {
@@ -60,14 +64,23 @@ def read_calendar_records(spark: SparkSession, folder: str) -> DataFrame:
     One that is there but cannot be read is an error, since every alert that depends on it would fall silent.
     """
     files = trees.list_root(spark, folder).where(~F.col("is_folder") & F.col("path").isin(*CALENDARS))
-    texts = trees.with_content(files, folder).withColumn("content", trees.required_content())
-    records = delimited.explode_records(delimited.split_files(texts))
+    return calendar_records(trees.with_content(files, folder))
+
+
+def calendar_records(files: DataFrame) -> DataFrame:
+    """The records of calendar files (``path``, ``content``), by column name."""
+    records = delimited.explode_records(delimited.split_files(files.withColumn("content", trees.required_content())))
     named = (F.get("cells", delimited.column_index([name])).alias(name) for name in _FILE_COLUMNS)
-    return records.select(F.col("path").alias("file_name"), "row_no", *named)
+    return records.select(*folder_key(files), F.substring_index("path", "/", -1).alias("file_name"), "row_no", *named)
+
+
+def folder_key(rows: DataFrame) -> list[str]:
+    """The column that tells which folder's calendars apply, or none where a whole fleet shares them."""
+    return [SUPPORT_DIR] if SUPPORT_DIR in rows.columns else []
 
 
 def unify_calendars(records: DataFrame) -> DataFrame:
-    """One typed row per ``family``, ``level`` and ``version_key``; the first record of a repeated key counts."""
+    """One typed row per `folder_key`, ``family``, ``level`` and ``version_key``, from the first record that has it."""
     file_name = F.col("file_name")
 
     def own(column: str) -> Column:
@@ -76,11 +89,12 @@ def unify_calendars(records: DataFrame) -> DataFrame:
         )
 
     keyed = records.select(
+        *folder_key(records),
         lookup(file_name, {file: family for file, (family, _, _) in CALENDARS.items()}).alias("family"),
         lookup(file_name, {file: level for file, (_, level, _) in CALENDARS.items()}).alias("level"),
         blank_to_null(own("version_key")).alias("version_key"),
         F.struct("row_no", *(own(column).alias(column) for column in ("compatible_mysql", *_DATES))).alias("entry"),
     ).where(F.col("version_key").isNotNull())
-    first = keyed.groupBy("family", "level", "version_key").agg(F.min("entry").alias("entry"))
+    first = keyed.groupBy(*folder_key(records), "family", "level", "version_key").agg(F.min("entry").alias("entry"))
     dates = {column: free_form_date(f"entry.{column}") for column in _DATES}
     return first.withColumns({"compatible_mysql": blank_to_null("entry.compatible_mysql"), **dates}).drop("entry")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fleetvitals.sources.yaml_settings import yaml_settings
 ACCEPTED, DUPLICATE = "accepted", "duplicate"
 SETTINGS = ["engine_hint", "tz_offset_hours"]
 LOCATIONS = ["inventory_csv", "wide_sheet", "slowlog_dir"]
+SUPPORT_DIR = "support_dir"
 
 # The key in the file for each column.
 _KEYS = {
@@ -24,9 +27,11 @@ _KEYS = {
     "inventory_csv": "layer0.inventory_csv",
     "wide_sheet": "layerA.cloudwatch_wide",
     "slowlog_dir": "layerC.dir",
+    SUPPORT_DIR: "shared.support_dir",
 }
 # What configs that come as a table, rather than from files, may lack.
-_OPTIONAL = {**dict.fromkeys(LOCATIONS, "string"), "fault": "string", "ignored_keys": "array<string>"}
+_OPTIONAL = {**dict.fromkeys([*LOCATIONS, SUPPORT_DIR, "fault"], "string"), "ignored_keys": "array<string>"}
+_PLACEHOLDER = re.compile(r"(\$?\{(?:instance|week)\}|\$(?:instance|week))")
 
 
 def read_configs(spark: SparkSession, root: str) -> DataFrame:
@@ -39,14 +44,16 @@ def is_config_path() -> Column:
     return F.col("path").rlike(r"^[^/]*/[^/]*\.ya?ml\z")
 
 
-def parse_configs(files: DataFrame) -> DataFrame:
+def parse_configs(files: DataFrame, own_calendars: bool = True) -> DataFrame:
     """The settings and `LOCATIONS` in files (``path``, ``content``), with the ``ignored_keys`` and any ``fault``.
 
     A file is 'unreadable' unless it is one YAML mapping or empty. It has a 'bad_value' if a setting is a list or a
-    mapping, the week is no real YYYY-MM-DD date, or the offset is no whole number of hours from -23 to 23.
+    mapping, the week is no real YYYY-MM-DD date, or the offset is no whole number of hours from -23 to 23. Without
+    ``own_calendars``, the calendar folder that a config names is one of the ignored keys.
     """
-    parsed = materialize(files.select("path", yaml_settings("content", list(_KEYS.values())).alias("found")))
-    text = {column: blank_to_null(F.get("found.texts", index)) for index, column in enumerate(_KEYS)}
+    keys = {column: key for column, key in _KEYS.items() if own_calendars or column != SUPPORT_DIR}
+    parsed = materialize(files.select("path", yaml_settings("content", list(keys.values())).alias("found")))
+    text = {column: blank_to_null(F.get("found.texts", index)) for index, column in enumerate(keys)}
     typed = {
         "week": F.when(text["week"].rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text["week"].try_cast("date")),
         "tz_offset_hours": F.regexp_substr(text["tz_offset_hours"], F.lit(r"^[+-]?0*(1?\d|2[0-3])\z")).try_cast("int"),
@@ -89,6 +96,12 @@ def instance_name() -> Column:
     return F.coalesce(blank_to_null("instance"), folder_name())
 
 
+def filled_in(template: str) -> Column:
+    """A run's folder by a template, where ``{x}``, ``${x}`` and ``$x`` stand for its ``instance`` or ``week``."""
+    parts = enumerate(_PLACEHOLDER.split(template.rstrip("/")))
+    return F.concat(*(F.col(part.strip("${}")).cast("string") if at % 2 else F.lit(part) for at, part in parts))
+
+
 def hint_has(*words: str) -> Column:
     """Whether the run's ``engine_hint`` contains all these words, in any case."""
     hint = F.lower(F.coalesce("engine_hint", F.lit("")))
@@ -108,5 +121,6 @@ def _with_defaults(configs: DataFrame, default_offset_hours: int | None) -> Data
         "engine_hint": blank_to_null("engine_hint"),
         "tz_offset_hours": F.coalesce("tz_offset_hours", F.lit(default_offset_hours)),
         "slowlog_dir": F.rtrim(filled, F.lit("/")),
+        SUPPORT_DIR: F.regexp_replace(blank_to_null(SUPPORT_DIR), r"(?<=[^/])/+\z", ""),
     }
     return configs.withColumns(absent).withColumns(resolved).select("config_path", *RUN, *SETTINGS, *_OPTIONAL)

@@ -3,6 +3,8 @@
 Spark's CSV source applies one header to all files and assigns cells by position, which silently scrambles a file
 whose columns are in another order. Here every file is a row with a ``content`` column, and is cut into records and
 cells by RFC 4180 expressions, so any number of differently shaped files is read in one stage and in file order.
+
+A large file may come as several `pieces`, each with the header before its own records and with the file's totals.
 """
 
 from __future__ import annotations
@@ -16,35 +18,48 @@ from fleetvitals.runtime import computed_once
 
 # In these patterns the comma stands for the file's delimiter. A quote is special only at the start of a cell.
 _CELL = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _QUOTED = r'^"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def split_files(files: DataFrame, detect_tabs: bool = False) -> DataFrame:
     """Replace ``content`` by ``header`` (its cells), ``records`` (those after it, unsplit) and ``delimiter``.
 
-    ``cut_off`` marks files with a quote that is never closed. With ``detect_tabs``, a file whose header line holds no
-    comma is tab-separated. Empty lines and a leading byte-order mark are skipped.
+    ``record_count`` is that of the whole file, and ``cut_off`` marks files with an odd number of quotes. With
+    ``detect_tabs``, a file whose header line holds no comma is tab-separated. Empty lines and a leading byte-order mark
+    are skipped.
     """
     content = F.col("content")
     delimiter = F.lit(",")
     if detect_tabs:
         delimiter = F.when(content.rlike("^\ufeff?[\r\n]*+[^,\r\n]*+,"), ",").otherwise("\t")
+    quotes = F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))
     parsed = computed_once(
         files,
         delimiter=delimiter,
-        records=F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), _pattern(_RECORD, delimiter), 0),
-        cut_off=(F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))) % 2 == 1,
+        records=F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), _pattern(RECORD, delimiter), 0),
+        cut_off=_if_in_pieces(files, "file_quotes", quotes) % 2 == 1,
     ).drop("content")
     header = F.coalesce(cells(F.get("records", 0)), F.array().cast("array<string>"))
-    return computed_once(parsed, header=header).withColumn("records", F.slice("records", 2, F.size("records")))
+    split = computed_once(parsed, header=header).withColumn("records", F.slice("records", 2, F.size("records")))
+    return split.withColumn("record_count", _if_in_pieces(files, "file_records", F.size("records").cast("bigint")))
+
+
+def has_pieces(files: DataFrame) -> bool:
+    return "file_records" in files.columns
+
+
+def once_each(files: DataFrame) -> DataFrame:
+    """One row per file, for what is said of files as a whole."""
+    return files.where(F.col("piece") == 0) if has_pieces(files) else files
 
 
 def explode_records(files: DataFrame) -> DataFrame:
     """One row per record of `split_files`, with its ``row_no`` and ``cells``."""
     kept = [column for column in files.columns if column != "records"]
     rows = files.select(*kept, F.posexplode("records").alias("row_no", "record"))
-    rows = rows.withColumn("row_no", F.col("row_no").cast("bigint") + 1)
+    before = _if_in_pieces(files, "lines_before", F.lit(0).cast("bigint"))
+    rows = rows.withColumn("row_no", before + F.col("row_no") + 1)
     return computed_once(rows, cells=cells(F.col("record"))).drop("record")
 
 
@@ -71,6 +86,10 @@ def last_column_index(name: str) -> Column:
     return (F.size("header") - F.array_position(F.reverse("header"), name)).cast("int")
 
 
+def _if_in_pieces(files: DataFrame, column: str, otherwise: Column) -> Column:
+    return F.coalesce(column, otherwise) if has_pieces(files) else otherwise
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)

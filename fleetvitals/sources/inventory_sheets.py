@@ -14,11 +14,11 @@ _COLUMNS = {"secao": "secao", "campo": "campo", "primary": "primary_value"}
 
 
 def open_sheets(files: DataFrame) -> DataFrame:
-    """One row per sheet, with a ``status``: unreadable, empty, missing_columns or ok."""
+    """One row per sheet or piece, with the sheet's ``status``: unreadable, empty, missing_columns or ok."""
     status = first_match(
         [
             (F.col("cut_off"), "unreadable"),
-            (F.size("records") == 0, "empty"),
+            (F.col("record_count") == 0, "empty"),
             (F.size(F.array_except(F.lit(list(_COLUMNS)), "header")) > 0, "missing_columns"),
         ],
         default="ok",

@@ -1,7 +1,8 @@
 """The landing area, as a folder tree or as a table of files.
 
 Inputs usually lie at ``<instance>/layer<0|A|B|C>/inputs/<week>/<file>``; a run's config may name other locations for
-its inventory sheet, a hand-made metric sheet and its slow-log exports.
+its inventory sheet, a hand-made metric sheet, its slow-log exports and its support calendars. A fleet whose metric
+exports or object snapshots land elsewhere gives a template of their folders.
 """
 
 from __future__ import annotations
@@ -9,17 +10,18 @@ from __future__ import annotations
 import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, LAYERS, METRICS, OBJECTS, RUN, SLOWLOG
-from fleetvitals.functions.text import first_match
-from fleetvitals.runtime import join_lookup, materialize
-from fleetvitals.sources import trees
-from fleetvitals.sources.configs import ACCEPTED, DUPLICATE, LOCATIONS, SETTINGS, is_config_path
+from fleetvitals.functions.text import first_match, lookup
+from fleetvitals.operators.membership import may_be_among
+from fleetvitals.runtime import concurrently, is_small, join_lookup, materialize, measured
+from fleetvitals.sources import calendars, pieces, trees
+from fleetvitals.sources.configs import ACCEPTED, DUPLICATE, LOCATIONS, SETTINGS, SUPPORT_DIR, filled_in, is_config_path
 
 # The kinds of files are the layers, and this second source of layer A.
 WIDE_SHEET = "sheet"
@@ -32,7 +34,38 @@ _INPUT_NAMES = {
     SLOWLOG: r"[^/]*\.csv",
 }
 _WIDE_SHEET_NAMES = {f"layer{METRICS}/collected": r"cloudwatch_wide\.csv"}
+# A server's log, or a rotated one such as 'mysql-slowquery.log.2025-09-01.13'.
+_SLOW_LOG_NAMES = {f"layer{SLOWLOG}/inputs": r"[^/]*\.log(?:\.[\d.-]+)?"}
 _OUTSIDE_ROOT = r"(?:^|/)\.\.(?:/|\z)|\x00"
+# Where a large file of each kind may be cut.
+_CUTS = {
+    INVENTORY: pieces.RECORDS,
+    METRICS: pieces.LINES,
+    WIDE_SHEET: pieces.RECORDS,
+    OBJECTS: pieces.LINES,
+    SLOWLOG: pieces.RECORDS_OR_TABS,
+}
+# Into how many ranges of paths and times the wanted files of a table are summed up for the Parquet reader.
+_RANGES = 16
+
+
+class Layout(NamedTuple):
+    """Where a fleet departs from the usual places.
+
+    With ``wide_sheets``, a hand-made sheet stands in for missing exports even if no config names it. ``metrics_dir`` and
+    ``objects_dir`` are templates of the folders of layers A and B, as in 'metrics/${week}/{instance}'.
+    """
+
+    wide_sheets: bool = False
+    metrics_dir: str | None = None
+    objects_dir: str | None = None
+
+    def export_folder(self) -> Column:
+        """Where each run's metric exports land."""
+        return filled_in(self.metrics_dir) if self.metrics_dir else _usual_folder(f"layer{METRICS}/inputs")
+
+
+USUAL_LAYOUT = Layout()
 
 
 class Located(NamedTuple):
@@ -53,7 +86,7 @@ class Landing(ABC):
     """Finds the files of given runs; stray files and folders are passed over.
 
     Each file is a row with the columns of its run, ``path``, ``layer``, ``file_name``, ``size_bytes``, ``modified_at``
-    and those of `trees.with_content`. A large metric export or object snapshot in a folder is several rows.
+    and those of `trees.with_content`. A large file in a folder is several rows.
     """
 
     def inputs(self, runs: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
@@ -64,26 +97,49 @@ class Landing(ABC):
         """The hand-made sheets with one column per metric that some runs have instead of exports."""
         return self._find(runs, _WIDE_SHEET_NAMES)
 
-    def locate(self, accepted: DataFrame, wide_sheets: bool = False) -> Located:
+    def slow_logs(self, spark: SparkSession, runs: DataFrame | None = None) -> DataFrame:
+        """The servers' own ``*.log`` files in layer C: those of some runs, or of whichever run their path names."""
+        if runs is not None:
+            return self._find(runs, _SLOW_LOG_NAMES)
+        return self._read(_located(self._everything(spark), _SLOW_LOG_NAMES))
+
+    def locate(self, accepted: DataFrame, layout: Layout = USUAL_LAYOUT) -> Located:
         """Choose the files of runs with their settings and locations, without reading any.
 
         Metrics come from the first that exists: a sheet that the config places elsewhere, the exports, or the sheet at
-        the usual place. That last one counts only with ``wide_sheets`` or if the config names it.
+        the usual place. That last one counts only if the layout or the config asks for it.
         """
-        places = _places(accepted, wide_sheets)
+        places = _places(accepted, layout)
         folder = F.when(F.col("is_folder"), F.col("location")).otherwise(_parent("location"))
         keys = F.stack(F.lit(2), "path", F.lit(False), _parent("path"), F.lit(True)).alias("location", "is_folder")
         listing = self._list(places.select(folder.alias("path")).distinct()).select("*", keys)
         found = join_lookup(listing, places, ["location", "is_folder"]).where(F.endswith("path", "ending"))
-        found = materialize(found.withColumn("file_name", F.substring_index("path", "/", -1)))
+        is_sheet = F.col("kind") == WIDE_SHEET
+        found, seen = measured(found.withColumn("file_name", _file_name()), sheets=F.count_if(is_sheet))
         first = found.groupBy(*RUN, "layer").agg(F.min("precedence").alias("precedence"))
-        chosen = join_lookup(found, first, first.columns, "left_semi")
+        chosen = join_lookup(found, first, first.columns, "left_semi") if seen["sheets"] else found
         return Located(
             chosen.drop("location", "is_folder", "ending", "setting", "precedence"),
             places.where(F.col("setting").isNotNull()).join(found, [*RUN, "setting"], "left_anti"),
         )
 
-    def ignored(self, checked_configs: DataFrame, wide_sheets: bool = False) -> DataFrame:
+    def own_calendars(self, checked_configs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Follow the ``support_dir`` of the accepted configs.
+
+        This returns the configs, rejected with 'no_calendars' where that folder does not exist, and the records of the
+        calendars with their ``support_dir``. Each folder is read once, however many runs share it.
+        """
+        follows = (F.col("status") == ACCEPTED) & F.isnotnull(SUPPORT_DIR)
+        named = checked_configs.where(follows).select(F.col(SUPPORT_DIR).alias("path")).distinct()
+        folders = materialize(self._existing(named))
+        found = folders.select(F.col("path").alias(SUPPORT_DIR), F.lit(True).alias("exists"))
+        status = F.when(follows & F.isnull("exists"), "no_calendars").otherwise(F.col("status"))
+        judged = join_lookup(checked_configs, found, [SUPPORT_DIR], "left").withColumn("status", status)
+        files = self._unread(folders).where(_file_name().isin(*calendars.CALENDARS))
+        files = files.withColumn(SUPPORT_DIR, _parent("path")).join(found, SUPPORT_DIR, "left_semi")
+        return judged.select(checked_configs.columns), calendars.calendar_records(self._read(files))
+
+    def ignored(self, checked_configs: DataFrame, layout: Layout = USUAL_LAYOUT) -> DataFrame:
         """The files that no assessment will read, given the result of `configs.validate_configs`.
 
         The ``reason`` is 'stray' outside the layout; 'no_config', 'duplicate_config' or the config's fault if the run
@@ -91,7 +147,11 @@ class Landing(ABC):
         location.
         """
         checked, status = self.screened(checked_configs), F.col("status")
-        used = self.locate(checked.where(status == ACCEPTED), wide_sheets).files
+        if not checked.dropna(subset=SUPPORT_DIR).isEmpty():
+            checked, _ = self.own_calendars(checked)
+        accepted, shelf = checked.where(status == ACCEPTED), F.coalesce(SUPPORT_DIR, F.lit(calendars.DEFAULT_FOLDER))
+        consulted = F.explode(F.array(*(F.concat(shelf, F.lit(f"/{name}")) for name in calendars.CALENDARS)))
+        used = self.locate(accepted, layout).files.select("path").union(accepted.select(consulted).distinct())
         names = {**_input_names(LAYERS), **_WIDE_SHEET_NAMES}
         unused = self._everything(checked.sparkSession).select("path", "modified_at").join(used, "path", "left_anti")
         # A run may have a faulty config beside a good one; 'accepted' sorts first.
@@ -125,48 +185,104 @@ class Landing(ABC):
 
     @abstractmethod
     def _everything(self, spark: SparkSession) -> DataFrame:
-        """All files but configs, without their content."""
+        """All files but configs, for `_read`."""
+
+    @abstractmethod
+    def _unread(self, folders: DataFrame) -> DataFrame:
+        """At least the files directly in these folders, for `_read`."""
+
+    @abstractmethod
+    def _read(self, files: DataFrame) -> DataFrame:
+        """The files with their content."""
+
+    @abstractmethod
+    def _existing(self, folders: DataFrame) -> DataFrame:
+        """Those of the folders that are there."""
 
 
 class LandingTable(Landing):
     """Files held as rows of ``path``, ``modified_at`` and ``content``, in a batch or a stream.
 
-    Name the columns that the table is ``partitioned_by``, such as a week and a layer, and an assessment reads content
-    only from the partitions that hold its files, however long the table's history.
+    Files that a job does not use are dropped in the scan, so their content is never shuffled. It is not even read where
+    the table is ordered by path or by arrival, or is ``partitioned_by`` columns such as a week and a layer.
+
+    A slow log that is too large for one row may be cut before any of its entries, into rows numbered by ``piece``.
     """
 
     def __init__(self, files: DataFrame, partitioned_by: Sequence[str] = ()):
         self._table, self._partitioned_by = files, list(partitioned_by)
-        measured = {"size_bytes": F.octet_length("content").cast("bigint"), "readable": F.isnotnull("content")}
-        self.files = files.select("path", "modified_at", "content").withColumns(measured | trees.as_whole_files())
+        added = {"size_bytes": F.octet_length("content").cast("bigint"), "readable": F.isnotnull("content")}
+        added |= trees.as_whole_files() | ({"piece": F.col("piece")} if "piece" in files.columns else {})
+        self.files = files.withColumns(added).select("path", "modified_at", "content", *added)
 
     def fetch(self, files: DataFrame) -> Delivery:
-        """One pass hashes all files and splits off the small kinds; the exports, being the bulk, are not copied."""
-        files, is_export = files.drop("modified_at"), F.col("kind") == METRICS
-        contents = self._partitions_holding(files)
-        kept = {"version": F.xxhash64("modified_at", "content"), "content": F.when(~is_export, F.col("content"))}
-        split = materialize(join_lookup(contents, files, ["path"]).withColumns(kept), partition_by="kind")
-        by_kind = {kind: split.where(F.col("kind") == kind) for kind in (*LAYERS, WIDE_SHEET)}
-        exports = contents.where(_has_name(_input_names([METRICS])))
-        return Delivery(split, by_kind | {METRICS: join_lookup(exports, files.where(is_export), ["path"])})
-
-    def _partitions_holding(self, files: DataFrame) -> DataFrame:
-        """They are looked up by path, not derived from the runs, since a config may name a file of any other week."""
-        if not self._partitioned_by:
-            return self.files
-        used = self._table.join(files.select("path"), "path", "left_semi")
-        found = used.agg(*(F.collect_set(name) for name in self._partitioned_by)).first()
-        tests = (F.col(name).isin(values) | F.isnull(name) for name, values in zip(self._partitioned_by, found))
+        """One pass hashes the files and splits off the small kinds. The exports, being the bulk, are not copied.
+
+        They meet their runs by folder, in a lookup that is short enough to be broadcast long after the listing is not.
+        """
+        contents, is_export = self._around(files), F.col("kind") == METRICS
+        files = files.drop("modified_at")
+        folders = files.where(is_export).withColumn("folder", _parent("path")).drop("path", "file_name").distinct()
+        if is_small(files):
+            files, small, bulk = F.broadcast(files), F.lit(True), F.lit(True)
+        else:
+            small, bulk = (may_be_among(files.where(kinds).select("path")) for kinds in (~is_export, is_export))
+        slim = {"version": F.xxhash64("modified_at", "content"), "content": F.when(small, F.col("content"))}
+        hashed = join_lookup(contents.where(small | bulk).withColumns(slim), files, ["path"])
+        split, folders = concurrently(
+            files.sparkSession,
+            partial(materialize, hashed.withColumn("content", F.when(~is_export, F.col("content"))), "kind"),
+            partial(materialize, folders),
+        )
+        exports = contents.where(bulk & F.col("path").endswith(".csv")).withColumns(path_parts())
+        by_kind = {kind: split.where(F.col("kind") == kind) for kind in _CUTS}
+        return Delivery(split, by_kind | {METRICS: join_lookup(exports, folders, ["folder"]).drop("folder")})
+
+    def _around(self, files: DataFrame) -> DataFrame:
+        """The table under conditions by which Parquet skips most partitions, files and pages that hold none of these.
+
+        Partitions are looked up by path, not derived from the runs, since a config may name a file of any other week.
+        """
+        path, arrival = F.col("path"), F.col("modified_at")
+        groups = files.groupBy(F.pmod(F.hash(F.substring_index(path, "/", 1)), F.lit(_RANGES)))
+        bounds = (extreme(value) for value in (path, F.unix_micros(arrival)) for extreme in (F.min, F.max))
+        ranges = [row[1:] for row in groups.agg(*bounds).collect()]
+        tests = [reduce(operator.or_, (path.between(first, last) for first, last, *_ in ranges), F.lit(False))]
+        if times := [time for row in ranges for time in row[2:] if time is not None]:
+            since, until = (F.timestamp_micros(F.lit(extreme(times))) for extreme in (min, max))
+            tests.append(arrival.between(since, until) | arrival.isNull())
+        if self._partitioned_by:
+            used = self._table.where(reduce(operator.and_, tests)).join(files.select("path"), "path", "left_semi")
+            found = used.agg(*(F.collect_set(name) for name in self._partitioned_by)).first()
+            tests += (F.col(name).isin(values) | F.isnull(name) for name, values in zip(self._partitioned_by, found))
         return LandingTable(self._table.where(reduce(operator.and_, tests))).files
 
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
-        return join_lookup(_located(self.files, names), runs, RUN)
+        files = _located(self.files, names)
+        if is_small(runs):
+            return join_lookup(files, F.broadcast(runs), RUN)
+        folders = may_be_among(_usual_folders(runs, names), _parent("path"))
+        return join_lookup(files.where(folders), runs, RUN)
 
     def _list(self, folders: DataFrame) -> DataFrame:
-        return self._everything(folders.sparkSession)
+        listing = self.files.select("path", "modified_at")
+        return listing if is_small(folders) else listing.where(may_be_among(folders, _parent("path")))
 
     def _everything(self, spark: SparkSession) -> DataFrame:
-        return self.files.select("path", "modified_at")
+        return self.files
+
+    def _unread(self, folders: DataFrame) -> DataFrame:
+        return self.files
+
+    def _read(self, files: DataFrame) -> DataFrame:
+        return files
+
+    def _existing(self, folders: DataFrame) -> DataFrame:
+        """In a table, a folder exists by holding a file at some depth."""
+        steps = F.split("path", "/")
+        ancestors = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))
+        filled = self.files.select(_parent("path").alias("path")).distinct().select(F.explode(ancestors).alias("path"))
+        return filled.distinct().join(folders, "path", "left_semi")
 
 
 class LandingFolder(Landing):
@@ -176,27 +292,31 @@ class LandingFolder(Landing):
         self.root = str(root)
 
     def screened(self, checked_configs: DataFrame) -> DataFrame:
-        leaves_root = F.concat_ws("/", "instance", *LOCATIONS).rlike(_OUTSIDE_ROOT) & (F.col("status") == ACCEPTED)
+        named = F.concat_ws("/", "instance", *LOCATIONS, SUPPORT_DIR)
+        leaves_root = named.rlike(_OUTSIDE_ROOT) & (F.col("status") == ACCEPTED)
         return checked_configs.withColumn("status", F.when(leaves_root, "outside_root").otherwise(F.col("status")))
 
     def fetch(self, files: DataFrame) -> Delivery:
-        texts = trees.with_content(files, self.root, in_pieces=F.col("kind").isin(METRICS, OBJECTS))
-        by_kind = {kind: texts.where(F.col("kind") == kind) for kind in (*LAYERS, WIDE_SHEET)}
+        texts = trees.with_content(files, self.root, lookup(F.col("kind"), _CUTS))
+        by_kind = {kind: texts.where(F.col("kind") == kind) for kind in _CUTS}
         return Delivery(files.withColumn("version", F.xxhash64("modified_at", "size_bytes")), by_kind)
 
-    def new_inputs(self, runs: DataFrame, layer: str, known_paths: DataFrame) -> DataFrame:
-        """The `inputs` of a layer whose ``path`` is not known yet."""
-        return self._read(self._listing(runs, _input_names([layer])).join(known_paths, "path", "left_anti"))
-
     def _find(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
         return self._read(self._listing(runs, names))
 
     def _listing(self, runs: DataFrame, names: dict[str, str]) -> DataFrame:
-        folders = runs.select(F.explode(F.array(*map(_usual_folder, names))).alias("path"))
-        return join_lookup(_located(self._list(folders), names), runs, RUN)
+        return join_lookup(_located(self._list(_usual_folders(runs, names)), names), runs, RUN)
+
+    def _unread(self, folders: DataFrame) -> DataFrame:
+        return self._list(folders)
+
+    def _read(self, files: DataFrame) -> DataFrame:
+        cuts = [(_input_names([layer]), _CUTS[layer]) for layer in LAYERS]
+        cuts += [(_WIDE_SHEET_NAMES, _CUTS[WIDE_SHEET]), (_SLOW_LOG_NAMES, pieces.LOG_ENTRIES)]
+        return trees.with_content(files, self.root, first_match((_has_name(names), cut) for names, cut in cuts))
 
-    def _read(self, listing: DataFrame) -> DataFrame:
-        return trees.with_content(listing, self.root, in_pieces=_has_name(_input_names([METRICS, OBJECTS])))
+    def _existing(self, folders: DataFrame) -> DataFrame:
+        return trees.existing_folders(folders, self.root)
 
     def _list(self, folders: DataFrame) -> DataFrame:
         # Spark takes the files to be as few as their folders, and would broadcast a listing of any length.
@@ -211,17 +331,22 @@ def runs_of(inputs: DataFrame) -> DataFrame:
     return inputs.select(*RUN, *SETTINGS).distinct()
 
 
-def _places(accepted: DataFrame, wide_sheets: bool) -> DataFrame:
+def path_parts() -> dict[str, Column]:
+    """The ``folder`` and ``file_name`` of each ``path``."""
+    return {"folder": _parent("path"), "file_name": _file_name()}
+
+
+def _places(accepted: DataFrame, layout: Layout) -> DataFrame:
     """Each ``location`` where a run looks for a ``kind``: a file, or a folder of files with an ``ending``."""
 
-    def place(kind: str, location: Column, setting: str | None = None, ending: str = "", precedence: int = 0) -> Column:
+    def place(kind: str, location: Column, setting: str, ending: str = "", precedence: int = 0) -> Column:
         fields = {
             "kind": kind,
             "layer": METRICS if kind == WIDE_SHEET else kind,
             "location": location,
             "is_folder": bool(ending),
             "ending": ending,
-            "setting": F.when(F.col(setting) == location, setting) if setting else F.lit(None).cast("string"),
+            "setting": F.when(F.col(setting) == location, setting),
             "precedence": precedence,
         }
         return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
@@ -232,22 +357,33 @@ def _places(accepted: DataFrame, wide_sheets: bool) -> DataFrame:
     places = F.array(
         place(INVENTORY, F.coalesce("inventory_csv", usual_inventory), "inventory_csv"),
         place(WIDE_SHEET, F.nullif(sheet, usual_sheet), "wide_sheet"),
-        place(METRICS, usual[METRICS], ending=".csv", precedence=1),
-        place(WIDE_SHEET, F.when((sheet == usual_sheet) | wide_sheets, usual_sheet), "wide_sheet", precedence=2),
-        place(OBJECTS, usual[OBJECTS], ending=".tsv"),
+        place(METRICS, F.coalesce("metrics_dir", usual[METRICS]), "metrics_dir", ".csv", precedence=1),
+        place(WIDE_SHEET, F.when((sheet == usual_sheet) | layout.wide_sheets, usual_sheet), "wide_sheet", precedence=2),
+        place(OBJECTS, F.coalesce("objects_dir", usual[OBJECTS]), "objects_dir", ".tsv"),
         place(SLOWLOG, F.coalesce("slowlog_dir", usual[SLOWLOG]), "slowlog_dir", ".csv"),
     )
-    return accepted.select(*RUN, *SETTINGS, F.inline(places)).where(F.col("location").isNotNull())
+    templates = {"metrics_dir": layout.metrics_dir, "objects_dir": layout.objects_dir}
+    moved = {name: filled_in(text) if text else F.lit(None).cast("string") for name, text in templates.items()}
+    listed = accepted.withColumns(moved).select(*RUN, *SETTINGS, SUPPORT_DIR, F.inline(places))
+    return listed.where(F.col("location").isNotNull())
 
 
 def _usual_folder(area: str) -> Column:
     return F.concat_ws("/", "instance", F.lit(area), F.col("week").cast("string"))
 
 
+def _usual_folders(runs: DataFrame, names: dict[str, str]) -> DataFrame:
+    return runs.select(F.explode(F.array(*map(_usual_folder, names))).alias("path"))
+
+
 def _parent(path: str) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*)/", 1)
 
 
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1)
+
+
 def _input_names(layers: Sequence[str]) -> dict[str, str]:
     return {f"layer{layer}/inputs": _INPUT_NAMES[layer] for layer in layers}
 

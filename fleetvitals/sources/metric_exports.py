@@ -9,9 +9,10 @@ from fleetvitals.catalog import RUN, metrics
 from fleetvitals.functions import times
 from fleetvitals.functions.numbers import number
 from fleetvitals.functions.text import blank_to_null, empty_to_null, first_match, lines, trimmed, without_suffix
-from fleetvitals.runtime import computed_once, materialize
+from fleetvitals.runtime import computed_once, measured
 from fleetvitals.sources.configs import hint_has
-from fleetvitals.sources.trees import HEAD_LINES, required_content
+from fleetvitals.sources.pieces import HEAD_LINES
+from fleetvitals.sources.trees import required_content
 
 LABEL_COLUMNS = ["resource_id", "metric_label", "stat", "period_sec"]
 
@@ -54,8 +55,8 @@ def split_by_access(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     Exports are too large to be fetched ahead. If one opens now but not when it is parsed, that is an error.
     """
     included = exports.where("included")
-    unreadable = materialize(included.where(~F.col("readable")).select(*RUN, "path"))
-    readable = included if unreadable.isEmpty() else included.join(unreadable, "path", "left_anti")
+    unreadable, found = measured(included.where(~F.col("readable")).select(*RUN, "path"), files=F.count("*"))
+    readable = included.join(unreadable, "path", "left_anti") if found["files"] else included
     return readable.withColumn("content", required_content()), unreadable
 
 

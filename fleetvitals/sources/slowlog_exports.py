@@ -11,7 +11,7 @@ from fleetvitals.catalog import RUN
 from fleetvitals.catalog.slowlog import FURTHER_MEASURES, LISTINGS, MEASURES, SUBJECTS
 from fleetvitals.functions.numbers import spaced_number
 from fleetvitals.functions.text import blank_to_null, first_match, lookup, trimmed, without_suffix
-from fleetvitals.runtime import computed_once
+from fleetvitals.runtime import computed_once, join_lookup, materialize
 from fleetvitals.sources import delimited
 
 FILE = [*RUN, "source_file"]
@@ -49,7 +49,7 @@ _CONTENT_SIGNATURES = (
 
 
 def open_exports(files: DataFrame) -> DataFrame:
-    """One row per file, with a cleaned ``header`` and the ``row_count`` of usable records.
+    """One row per file or piece, with a cleaned ``header`` and the file's ``row_count`` of usable records.
 
     Columns that are unnamed, repeated or the console's own (starting with '@') have a null name.
     """
@@ -61,7 +61,7 @@ def open_exports(files: DataFrame) -> DataFrame:
 
     exports = computed_once(split, header=F.transform("names", kept)).drop("names")
     usable = ~F.col("cut_off") & F.exists("header", lambda name: name.isNotNull())
-    return computed_once(exports, row_count=F.when(usable, F.size("records")).otherwise(0).cast("bigint"))
+    return computed_once(exports, row_count=F.when(usable, F.col("record_count")).otherwise(0).cast("bigint"))
 
 
 def export_cells(exports: DataFrame) -> DataFrame:
@@ -86,6 +86,10 @@ def recognize_by_content(exports: DataFrame) -> DataFrame:
     stated = F.when(index.isNotNull(), F.array_except(stated, F.array(F.lit(""), F.lit(None))))
     by_column = F.when(F.size("stated") == 1, F.get("stated", 0))
     files = computed_once(exports, stated=stated)
+    if delimited.has_pieces(files):
+        extremes = F.array_compact(F.array(F.min(F.array_min("stated")), F.max(F.array_max("stated"))))
+        overall = materialize(files.groupBy("path").agg(F.array_distinct(extremes).alias("stated")))
+        files = join_lookup(files.drop("stated"), overall, ["path"])
     return _first_guess(files, column=by_column, header=_by_signature(_CONTENT_SIGNATURES)).drop("stated")
 
 

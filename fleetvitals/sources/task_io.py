@@ -10,11 +10,13 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -29,18 +31,16 @@ _MAX_TEXT_BYTES = 2**31 - 2**10
 _LINE_END = re.compile(rb"\r\n?|\n")
 
 
+class TooLongError(ValueError):
+    """A single line or record is more than a string can hold."""
+
+
 def list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the folders in column ``path``, which are relative to ``root`` like the paths returned."""
     files, base = connect(root)
     for batch in batches:
         for folder in batch["path"].to_pylist():
-            try:
-                entries = files.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-            except OSError as error:
-                if error.errno not in (errno.ENOTDIR, errno.ENAMETOOLONG):
-                    raise
-                continue
-            if entries:
+            if entries := entries_in(files, f"{base}/{folder}"):
                 yield pa.record_batch(
                     {
                         "path": [posixpath.join(folder, entry.base_name) for entry in entries],
@@ -51,24 +51,43 @@ def list_entries(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 )
 
 
+def entries_in(files: fs.FileSystem, folder: str) -> list[fs.FileInfo] | None:
+    """What lies directly in a folder, or None if there is no such folder."""
+    try:
+        return files.get_file_info(fs.FileSelector(folder))
+    except OSError as error:
+        if not isinstance(error, FileNotFoundError) and error.errno not in (errno.ENOTDIR, errno.ENAMETOOLONG):
+            raise
+        return None
+
+
 def read_texts(root: str, batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """For each path, start and end (null: that of the file), the whole lines that start in this range of bytes.
+    """For each path, header size, start and end (null: that of the file), the header and that range of bytes as text.
 
-    Bytes that are not UTF-8 are replaced. The text is null if the file has vanished or is locked, or if no string could
-    hold it; other errors fail the task, so that Spark tries it again.
+    Bytes that are not UTF-8 are replaced. The text is null without a start, or unless it can be had `if_readable`.
     """
     files, base = connect(root)
     for columns in batches:
         texts, size = [], 0
-        for path, start, end in zip(*(column.to_pylist() for column in columns)):
+        for path, header_bytes, start, end in zip(*(column.to_pylist() for column in columns)):
             if size > _BATCH_CHARACTERS:
                 yield pa.array(texts, pa.string())
                 texts, size = [], 0
-            texts.append(_read_lines(files, f"{base}/{path}", start, end))
+            wanted = (f"{base}/{path}", _read_text, header_bytes, start, end)
+            texts.append(None if start is None else if_readable(files, *wanted))
             size += len(texts[-1] or "")
         yield pa.array(texts, pa.string())
 
 
+def parquet_batches(location: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """Stream a Parquet file, or those of a folder in order of name, so many ``rows`` at a time."""
+    files, base = connect(location)
+    parts = [base] if files.get_file_info(base).is_file else [entry.path for entry in entries_in(files, base)]
+    for path in sorted(path for path in parts if path.endswith(".parquet")):
+        with files.open_input_file(path) as file:
+            yield from pq.ParquetFile(file).iter_batches(rows, use_threads=False)
+
+
 @contextmanager
 def replacing_file(files: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """A stream whose file is moved into place when it is complete, so a task that is lost or run twice does no harm."""
@@ -87,22 +106,39 @@ def connect(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{quote(location, safe='/:@')}")
 
 
-def _read_lines(files: fs.FileSystem, path: str, start: int, end: int | None) -> str | None:
+def if_readable(files: fs.FileSystem, path: str, read: Callable[..., Any], *arguments: object) -> Any:
+    """What ``read`` makes of the open file, or None if it has vanished, is locked or holds something `TooLongError`.
+
+    Other errors fail the task, so that Spark tries it again.
+    """
     try:
         with files.open_input_file(path) as file:
-            start, end = _line_start(file, start), file.size() if end is None else _line_start(file, end)
-            return file.read_at(end - start, start).decode(errors="replace") if end - start <= _MAX_TEXT_BYTES else None
-    except (FileNotFoundError, NotADirectoryError, PermissionError):
+            return read(file, *arguments)
+    except (FileNotFoundError, NotADirectoryError, PermissionError, TooLongError):
         return None
 
 
-def _line_start(file: pa.NativeFile, offset: int) -> int:
-    """The first position from ``offset`` on at which a line starts, or else the end of the file."""
+def read_bytes(file: pa.NativeFile, start: int, end: int) -> bytes:
+    if end - start > _MAX_TEXT_BYTES:
+        raise TooLongError
+    return file.read_at(end - start, start) if end > start else b""
+
+
+def line_start(file: pa.NativeFile, offset: int, limit: int | None = None) -> int:
+    """The first position from ``offset`` on at which a line starts, or else the end of the file.
+
+    If there is none before ``limit``, the search may end early with a position that is not before it.
+    """
     if not offset:
         return 0
-    for position in range(offset - 1, file.size(), _SEARCH_BYTES):
+    for position in range(offset - 1, min(file.size(), limit or file.size()), _SEARCH_BYTES):
         # The extra byte shows whether a carriage return at the end is followed by a line feed.
         found = _LINE_END.search(file.read_at(_SEARCH_BYTES + 1, position))
         if found and found.start() < _SEARCH_BYTES:
             return position + found.end()
     return file.size()
+
+
+def _read_text(file: pa.NativeFile, header_bytes: int, start: int, end: int | None) -> str:
+    body = read_bytes(file, start, file.size() if end is None else end)
+    return (read_bytes(file, 0, header_bytes) + body).decode(errors="replace")

@@ -9,16 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetvitals.functions.text import lines
-from fleetvitals.runtime import checkpoint, computed_once
-from fleetvitals.sources import task_io
+from fleetvitals.runtime import checkpoint, materialize, measured
+from fleetvitals.sources import pieces, task_io
 from fleetvitals.sources.folders import Folder
 
 PIECE_SETTING = "spark.fleetvitals.filePieceBytes"
-HEAD_LINES = 40
 
 _DEFAULT_PIECE_BYTES = 16 * 2**20
 _BYTES_PER_TASK = 256 * 2**20
@@ -45,59 +43,63 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
+def existing_folders(folders: DataFrame, root: str) -> DataFrame:
+    """The rows whose ``path`` is a folder under ``root``, be it empty."""
+    uri = Folder(folders.sparkSession, root).uri
+
+    @F.arrow_udf("boolean")
+    def exists(paths: pa.Array) -> pa.Array:
+        files, base = task_io.connect(uri)
+        return pa.array([task_io.entries_in(files, f"{base}/{path}") is not None for path in paths.to_pylist()])
+
+    return folders.where(exists.asNondeterministic()("path"))
+
+
 def as_whole_files() -> dict[str, Column]:
     """The columns of `with_content` for a file that is not cut into pieces."""
     return {"piece": F.lit(0), "lines_before": F.lit(0).cast("bigint"), "head": F.lit(None).cast("string")}
 
 
-def with_content(files: DataFrame, root: str, in_pieces: Column | bool = False) -> DataFrame:
+def with_content(files: DataFrame, root: str, cut_at: Column | None = None) -> DataFrame:
     """Add each file's text as ``content``, null if it cannot be read, and ``readable``, which only opens the file.
 
-    Both are evaluated last: a file that a later filter on other columns drops is never opened. Where ``in_pieces``
-    holds, a large file becomes several rows of whole lines, each with the number of its ``piece`` from 0, the
-    ``lines_before`` it, and the first `HEAD_LINES` of the file as ``head``.
+    Both are evaluated last: a small file that a later filter on other columns drops is never opened. Where ``cut_at``
+    names one of the ways in `pieces`, a large file becomes several rows, with the columns of `pieces.cut_files`. It is
+    read wholly or not at all: if it vanishes after it has been cut, that is an error.
     """
     spark = files.sparkSession
     uri, piece_bytes = Folder(spark, root).uri, int(spark.conf.get(PIECE_SETTING, str(_DEFAULT_PIECE_BYTES)))
 
     @F.arrow_udf("string")
-    def read(ranges: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def read(ranges: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return task_io.read_texts(uri, ranges)
 
-    start = F.col("piece").cast("bigint") * piece_bytes
-    content = read("path", start, F.when(F.col("piece") < F.col("last_piece"), start + piece_bytes))
-    last_piece = F.when(F.lit(in_pieces), (F.col("size_bytes") / piece_bytes).cast("int")).otherwise(0)
+    zero, start = F.lit(0).cast("bigint"), F.col("start")
+    content = read("path", "header_bytes", start, "end")
+    cut = F.when(F.col("size_bytes") > piece_bytes, cut_at).cast("string")
     # The listing is fixed here, so that every step and retried task sees the same files.
-    files = checkpoint(files.withColumn("last_piece", last_piece))
-    count, cuts, size = files.agg(F.count("*"), F.sum("last_piece"), F.sum("size_bytes")).first()
-    tasks = _tasks(spark, count + (cuts or 0), size or 0)
-    rows = files.where(F.col("last_piece") == 0).withColumns(as_whole_files())
-    if cuts:
-        pieces = files.where(F.col("last_piece") > 0).withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
-        rows = rows.unionByName(checkpoint(_numbered(pieces.repartition(tasks, "path", "piece"), content)))
-    counted = F.col("lines_before").isNotNull()
-    texts = {"content": F.when(counted, content), "readable": counted & read("path", F.lit(0), F.lit(0)).isNotNull()}
-    return rows.repartition(tasks, "path", "piece").withColumns(texts).drop("last_piece")
+    files, total = measured(
+        files.withColumn("cut", cut), files=F.count("*"), large=F.count("cut"), size=F.zeroifnull(F.sum("size_bytes"))
+    )
+    tasks = _tasks(spark, total["files"] + total["size"] // piece_bytes, total["size"])
+    everything = {"header_bytes": zero, "start": zero, "end": F.lit(None).cast("bigint")}
+    rows = files.where(F.isnull("cut")).withColumns(as_whole_files() | everything)
+    if total["large"]:
+        large = files.where(F.isnotnull("cut"))
+        parts = large.join(materialize(pieces.cut_files(large, uri, piece_bytes, tasks)), ["path", "cut"])
+        rows = rows.unionByName(parts, allowMissingColumns=True)
+        content = F.coalesce(content, F.when(F.isnotnull("cut") & start.isNotNull(), _unreadable()))
+    texts = {"content": content, "readable": read("path", zero, start, start).isNotNull()}
+    return rows.repartition(tasks, "path", "piece").withColumns(texts).drop("cut", *everything)
 
 
 def required_content() -> Column:
     """The ``content``, for work that must stop rather than go on without a file."""
-    return F.coalesce("content", F.raise_error(F.format_string("%s cannot be read.", "path")))
-
-
-def _numbered(pieces: DataFrame, content: Column) -> DataFrame:
-    """Count the lines of large files. ``lines_before`` is null throughout a file of which any piece cannot be read."""
-    # All pieces but the last end in a line break, after which they have no further line.
-    count = F.size("lines") - (F.col("piece") < F.col("last_piece")).cast("int")
-    leading = F.slice("lines", 1, F.least(count, F.lit(HEAD_LINES)))
-    split = computed_once(pieces.withColumn("text", content), lines=lines("text"))
-    counted = split.select(*pieces.columns, count.alias("count"), leading.alias("leading"))
-    so_far = Window.partitionBy("path").orderBy("piece")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = F.when(F.every(F.isnotnull("leading")).over(whole), F.sum("count").over(so_far) - F.col("count"))
-    head = F.flatten(F.collect_list(F.when(F.col("lines_before") < HEAD_LINES, F.col("leading"))).over(whole))
-    numbered = counted.withColumn("lines_before", before).withColumn("head", F.array_join(head, "\n"))
-    return numbered.drop("count", "leading")
+    return F.coalesce("content", _unreadable())
+
+
+def _unreadable() -> Column:
+    return F.raise_error(F.format_string("%s cannot be read.", "path"))
 
 
 def _list_folders(folders: DataFrame, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ _SPELLINGS = {
 
 
 def open_wide_sheets(files: DataFrame) -> DataFrame:
-    """One row per sheet, with its ``status`` (ok or no_time_column) and the ``metrics`` it has a column for."""
+    """One row per sheet or piece, with its ``status`` (ok or no_time_column) and the ``metrics`` in its header."""
     indexes = (delimited.column_index(_SPELLINGS.get(name, [name])).alias(name) for name in metrics.WIDE_COLUMNS)
     sheets = computed_once(
         delimited.split_files(files), index=F.struct(delimited.column_index(_TIME_COLUMNS).alias("ts"), *indexes)
@@ -38,7 +38,7 @@ def open_wide_sheets(files: DataFrame) -> DataFrame:
     return sheets.withColumns(
         {
             "status": F.when(F.col("index.ts").isNull(), "no_time_column").otherwise("ok"),
-            "datapoints": F.size("records").cast("bigint"),
+            "datapoints": F.col("record_count"),
             "metrics": F.array_compact(F.array(*(F.when(found, name) for name, found in present.items()))),
         }
     )
