@@ -2,19 +2,21 @@
 
 Samples and log entries arrive days late and must still count, which rules out a watermark; and without one, Spark's
 state store would have to hold all of history. So whatever grows with time is kept in date-partitioned tables instead.
-A micro-batch reads only the partitions that its rows fall in and writes only the rows that it changes.
+A micro-batch reads only the partitions that its rows fall in and writes only the rows that it changes. It frees its
+intermediate tables when it ends, and now and then what compaction has replaced, so disk use follows the data alone.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetvitals.runtime import cached
+from fleetvitals.runtime import cached, scratch_space
 from fleetvitals.sources.store import Load, Store, Table
 
 # A partition that has been written to this often is rewritten in one piece.
@@ -26,8 +28,8 @@ class StreamJob(ABC):
 
     tables: ClassVar[dict[str, Table]]
     output_mode = "append"
-    # Whether `apply` itself knows what it has done, so that a replayed micro-batch may run again.
-    repeatable = False
+    # How long the files that a compaction has replaced stay for those who are still reading them.
+    reader_grace = timedelta(hours=1)
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root, self.tables)
@@ -91,10 +93,12 @@ class StreamJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
-        if self.store.last_commit().label == label and not self.repeatable:
+        if self.store.last_commit().label == label:
             # The job stopped after its own commit but before Spark's. Stateful operators must still see the rows.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.load(label) as load:
+        with scratch_space(), self.store.load(label) as load:
             self.apply(load, batch)
         self.store.compact(_LOADS_BEFORE_COMPACTION)
+        if (batch_id + 1) % _LOADS_BEFORE_COMPACTION == 0:
+            self.store.vacuum(self.reader_grace)

@@ -12,9 +12,10 @@ from fleetvitals.functions.text import first_match, lookup
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, percent_of
 from fleetvitals.operators.series import valued
 from fleetvitals.plans import warehouse
-from fleetvitals.runtime import across_cores, cached, join_lookup
-from fleetvitals.sources import metric_exports
-from fleetvitals.sources.landing import LandingFolder, LandingTable
+from fleetvitals.runtime import across_cores, cached, join_lookup, materialize, scratch_space
+from fleetvitals.sources import metric_exports, pieces, trees
+from fleetvitals.sources.arrivals import stream_arrivals
+from fleetvitals.sources.landing import USUAL_LAYOUT, LandingTable, Layout, path_parts
 from fleetvitals.sources.store import Load, Table
 from fleetvitals.streaming.job import StreamJob
 
@@ -64,30 +65,41 @@ class ExportIngest(StreamJob):
 
 
 class FolderExportIngest(ExportIngest):
-    """`ExportIngest` for a real landing folder.
+    """`ExportIngest` for a real landing folder, whose runs' export folders are watched by `stream_arrivals`.
 
-    Spark's file stream passes over empty files and names that start with an underscore. So here the stream only keeps
-    time, and each micro-batch lists the runs' folders in tasks and takes the files that it has not ``taken`` before. A
-    file that cannot be opened is tried again in the next one.
+    Each path is taken once; ``pacing`` may set when a file counts as complete and how large a batch may be. A file that
+    vanishes between its arrival and its batch is recorded in the table ``rejected``.
     """
 
-    tables = {**ExportIngest.tables, "taken": Table(f"{RUN_SCHEMA}, path string")}
-    repeatable = True
+    tables = {**ExportIngest.tables, "rejected": Table(f"{RUN_SCHEMA}, {warehouse.METRICS['rejected']}")}
 
-    def __init__(self, spark: SparkSession, root: str, landing_root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, landing_root: str, layout: Layout = USUAL_LAYOUT, **pacing: float
+    ):
         super().__init__(spark, root)
-        self.landing = LandingFolder(landing_root)
-        self.runs: DataFrame | None = None
+        self.landing_root, self.layout, self.pacing = str(landing_root), layout, pacing
+        self.folders: DataFrame | None = None
 
     def prepare(self, runs: DataFrame) -> DataFrame:
-        self.runs = runs
-        return self.store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        self.folders = materialize(runs.withColumn("folder", self.layout.export_folder()))
+        watched, journal = self.folders.select(F.col("folder").alias("path")), f"{self.store.folder.uri}/_arrivals"
+        return stream_arrivals(watched, self.landing_root, journal, ".csv", **self.pacing)
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        arrived = self.landing.new_inputs(self.runs, METRICS, self.stored_beside("taken", self.runs))
-        exports, _ = metric_exports.split_by_access(metric_exports.name_exports(arrived))
-        if not self.append(load, "taken", exports.select(*RUN, "path").distinct()).isEmpty():
-            self.ingest(load, exports)
+        files = join_lookup(batch.withColumns(path_parts()), self.folders, ["folder"])
+        exports = trees.with_content(metric_exports.name_exports(files), self.landing_root, F.lit(pieces.LINES))
+        readable, vanished = metric_exports.split_by_access(exports)
+        self.append(load, "rejected", vanished.distinct().withColumn("reason", F.lit("unreadable")))
+        self.ingest(load, readable)
+
+    def catch_up(self, *inputs: DataFrame) -> DataFrame:
+        """Of a Python source, Spark runs just one batch at each start, so it is started until it finds nothing."""
+        with scratch_space():
+            while True:
+                query = self.start(*inputs)
+                query.awaitTermination()
+                if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+                    return self.result()
 
 
 class MetricWindows(StreamJob):
