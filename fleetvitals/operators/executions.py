@@ -13,15 +13,17 @@ from fleetvitals.functions.numbers import finite
 from fleetvitals.functions.statements import digest, named_tables
 from fleetvitals.functions.text import blank_to_null, has_text, lookup
 from fleetvitals.functions.times import micros_between
-from fleetvitals.operators import kpis, objects, series, skew, slowlog, time_joins
+from fleetvitals.operators import intervals, kpis, objects, series, skew, slowlog, time_joins
 from fleetvitals.operators.components import component_roots
 from fleetvitals.operators.percentiles import aggregate_with_percentiles
 from fleetvitals.operators.ranking import descending_by, ranked
 from fleetvitals.operators.trends import week_before
-from fleetvitals.runtime import join_lookup, materialize
+from fleetvitals.runtime import across_cores, join_lookup, materialize
 
 # The figure that each of these object datasets has on a table.
 TABLE_FIGURES = {"top_tables": "total_mb", "table_fragmentation": "free_pct", "table_scans": "rows_full_scanned"}
+# Some 70,000 years. Anything longer counts as this long, so that no time overflows.
+_LONGEST_MICROS = 2.0**61
 
 
 def deduplicated(deliveries: DataFrame) -> DataFrame:
@@ -137,6 +139,45 @@ def time_by_table(deliveries: DataFrame, object_records: DataFrame) -> DataFrame
     return totals.join(figures, table, "left")
 
 
+def lock_suspects(deliveries: DataFrame, min_lock_seconds: float = 1) -> DataFrame:
+    """For each execution that waited that long for locks: how many others may have held them, and the likeliest.
+
+    An execution ends at ``ts`` and starts its query time earlier; one without a usable query time is ignored. Its wait
+    comes first. The suspects are the other executions of the instance, in any week, that ran during the wait and name
+    one of its tables. The likeliest is that which overlaps the wait longest, or of those the lowest id.
+    """
+
+    def micros(seconds: str) -> Column:
+        return F.floor(F.least(F.greatest(seconds, F.lit(0.0)) * 1e6 + 0.5, F.lit(_LONGEST_MICROS)))
+
+    # The statements are reduced to their tables before any shuffle, and fetched again only for the chosen suspects.
+    timed = across_cores(deliveries.where(finite("query_time_s") >= 0), "execution_id").select(
+        F.col("execution_id").alias("id"),
+        F.col("instance").alias("key"),
+        "week",
+        "ts",
+        finite("lock_time_s").alias("lock_time_s"),
+        named_tables("statement").alias("tags"),
+        (F.unix_micros("ts") - micros("query_time_s")).alias("start"),
+    )
+    running = materialize(timed.distinct()).withColumn("end", F.unix_micros("ts"))
+    waits = running.where(F.col("lock_time_s") >= min_lock_seconds)
+    waits = waits.withColumn("end", F.least("end", F.col("start") + micros("lock_time_s")))
+    found = materialize(intervals.overlaps(waits, running).withColumnRenamed("longest_id", "suspect_id"))
+
+    texts = deliveries.select("execution_id", "statement", "db_user")
+    texts = texts.toDF("suspect_id", "suspect_statement", "suspect_user")
+    blamed = texts.join(materialize(found.select("suspect_id").distinct()), "suspect_id", "left_semi").distinct()
+    return waits.join(join_lookup(found, blamed, ["suspect_id"]), "id", "left").select(
+        F.col("id").alias("execution_id"),
+        F.col("key").alias("instance"),
+        *("week", "ts", "lock_time_s"),
+        F.zeroifnull("overlaps").alias("suspects"),
+        *texts.columns,
+        (F.col("longest") / 1e6).alias("overlap_s"),
+    )
+
+
 def with_nearest_sample(deliveries: DataFrame, monitoring: series.Series, tolerance_seconds: float = 300) -> DataFrame:
     """What the server was doing at each execution, by the nearest reading of its run within the tolerance."""
     probes = deliveries.select("execution_id", *RUN, "ts").distinct()

@@ -120,6 +120,11 @@ def slow_time_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return executions.time_by_table(data.table("slow_executions"), data.object_records(executions.TABLE_FIGURES))
 
 
+def lock_wait_suspects(spark: SparkSession, data_dir: str, min_lock_seconds: float = 1) -> DataFrame:
+    """For every long wait for a lock, the slow executions that ran on the same tables meanwhile."""
+    return executions.lock_suspects(Inputs(spark, data_dir).table("slow_executions"), min_lock_seconds)
+
+
 def nearest_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every execution with the reading of its run that is nearest in time, within five minutes."""
     data = Inputs(spark, data_dir)
