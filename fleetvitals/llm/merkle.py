@@ -95,7 +95,7 @@ class Manifest:
         return reached.select(F.inline(F.array(F.col("request").withField("proof", proof))))
 
     def verify(self, requests: DataFrame, claimed: str = "claimed") -> DataFrame:
-        """`prove` the requests, and add the ``folded_root`` of each ``claimed`` digest and whether it is ``verified``."""
+        """`prove` the requests; add the ``folded_root`` of each ``claimed`` digest, and whether it is ``verified``."""
         proven = self.prove(requests).drop("folded_root")
         folded = computed_once(proven, folded_root=fold(claimed, "proof"))
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)))
@@ -106,21 +106,18 @@ class Manifest:
         turns = targets.select(place, F.posexplode(place).alias("depth", "digit"))
         turns = turns.groupBy(F.slice(place, 1, F.col("depth")).alias("place"), "depth")
         turns = materialize(turns.agg(F.collect_set("digit").alias("digits")))
-        start = {
-            "place": F.array().cast("array<int>"),
-            "digest": F.lit(self.root).cast("string"),
-            "segments": F.array().cast(_PROOF_TYPE),
-        }
-        frontier, levels = self.nodes.sparkSession.range(1, numPartitions=1).withColumns(start), []
+        start = {"place": F.array().cast("array<int>"), "segments": F.array().cast(_PROOF_TYPE)}
+        frontier, levels = self.nodes.where(F.col("digest") == F.lit(self.root)).withColumns(start), []
         for depth in range(max(self.depth, 1)):
-            opened = materialize(join_lookup(frontier, self.nodes, ["digest"]).select(place, "children", "segments"))
+            opened = materialize(frontier.select(place, "children", "segments"))
             levels.append(opened)
             chosen = opened.join(turns.where(F.col("depth") == depth), "place").withColumn("digit", F.explode("digits"))
-            frontier = chosen.select(
+            selected = chosen.select(
                 F.array_append(place, F.col("digit")).alias("place"),
                 F.get("children", "digit").alias("digest"),
                 _extended(F.col("digit")).alias("segments"),
             )
+            frontier = join_lookup(selected, self.nodes, ["digest"])
         return reduce(DataFrame.union, levels)
 
 
