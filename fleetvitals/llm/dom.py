@@ -5,11 +5,14 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
+from fleetvitals.llm.attribute_tokens import BY_CLASS, BY_ID, CONTAINER, UNKNOWN_ID_WORDS, WORST_WORD, Names, TokenModel
+
 # Tags by the role that they play in a page.
 _TAG_ROLES = {
     "text": "#text",
@@ -25,22 +28,11 @@ _TAG_ROLES = {
     "form": "form fieldset",
     "control": "button label select",
 }
-# Tokens of class, id and role attributes by the role that they suggest.
-_TOKEN_ROLES = {
-    "content": "article content entry main post story body text prose",
-    "header": "header head masthead topbar logo brand",
-    "furniture": """
-        nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager toc skip
-        sidebar side aside rail widget complementary related recommended popular trending
-        footer foot contentinfo copyright legal share sharing social tags byline meta
-        ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner
-        cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer paywall
-        newsletter subscribe signup login search comment comments reply replies respond discussion
-    """,
-}
-ROLES = {role: 1 << bit for bit, role in enumerate(_TAG_ROLES | _TOKEN_ROLES)}
+ROLES = {role: 1 << bit for bit, role in enumerate(_TAG_ROLES)}
 _ROLE_OF_TAG = {tag: ROLES[role] for role, tags in _TAG_ROLES.items() for tag in tags.split()}
-_ROLE_OF_TOKEN = {token: ROLES[role] for role, tokens in _TOKEN_ROLES.items() for token in tokens.split()}
+
+# Names that change the log odds by this much mark an element as furniture, or as the container of the content.
+_CLEAR_SIGN = 2.0
 
 # The first of the `node_features` count furniture around a node, which can only speak against it.
 ADVERSE_FEATURES = 4
@@ -50,13 +42,16 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
-_WITHOUT_NODE = frozenset("area base br col embed head hr html img input link meta param source track wbr".split())
+_WITHOUT_NODE = frozenset(
+    "area base br col embed head hr html img input link meta param source style title track wbr".split()
+)
 _UNSEEN = frozenset("audio canvas iframe noscript object svg template video".split())
 # The open elements that a start tag ends, if they are innermost.
 _ENDED_BY = {"li": "p li", "dt": "p dt dd", "dd": "p dt dd", "td": "p td th", "th": "p td th", "tr": "p td th tr"}
 
 _MARKUP = re.compile(
-    r"""<(?:(script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+    r"""<(?:(?!(?:style|title)(?:\s[^<>]*+(?<=/)|/)>)  # as in SVG, these two may close themselves
+           (script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
           |(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
           |!(?=--).*?(?:-->|\Z)
           |[!?/][^>]*+>?)""",
@@ -64,7 +59,6 @@ _MARKUP = re.compile(
 )
 _TELLING = re.compile(r"class|id\s*=|role|itemprop|hidden|style", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -74,19 +68,22 @@ class Forest:
     """The nodes of several pages in document order, so that node ``n``'s subtree is ``range(n, end[n])``.
 
     Nodes are block elements, inline elements marked as furniture, and runs of text. A page's root is its own
-    ``parent``. ``roles`` are bits of `ROLES`, and ``look`` is equal for equal tags and classes. Runs of text have a
-    ``text``, with ``chars`` and ``link_chars``; those of one ``block`` follow each other without a break.
+    ``parent``. ``roles`` are bits of `ROLES`, ``look`` is equal for equal tags and classes, and ``named`` is a
+    place in ``names``. Runs of text have a ``text``, with ``chars`` and ``link_chars``; those of one ``block`` follow
+    each other without a break.
     """
 
     parent: np.ndarray
     depth: np.ndarray
     roles: np.ndarray
     look: np.ndarray
+    named: np.ndarray
     block: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
     end: np.ndarray
     text: dict[int, str]
+    names: list[Names]
 
     @property
     def page(self) -> np.ndarray:
@@ -112,17 +109,21 @@ class Forest:
         return found
 
 
-def parse_pages(pages: Iterable[str]) -> Forest:
-    """Scripts, styles, comments and hidden elements yield no text. The work is linear in the size of the pages."""
-    builder = _Builder()
+def parse_pages(pages: Iterable[str], tokens: TokenModel | None = None) -> Forest:
+    """Scripts, styles, comments and hidden elements yield no text. The work is linear in the size of the pages.
+
+    Without ``tokens`` to tell which inline elements are marked as furniture, all that have a name become nodes.
+    """
+    builder = _Builder(cache(lambda names: not tokens or sum(tokens.judge(names)[:WORST_WORD]) < -_CLEAR_SIGN))
     for page in pages:
         builder.add_page(page)
-    return Forest(*np.array(builder.nodes, np.int64).reshape(-1, 8).T.copy(), builder.text)
+    return Forest(*np.array(builder.nodes, np.int64).reshape(-1, 9).T.copy(), builder.text, list(builder.names))
 
 
-def node_features(forest: Forest) -> np.ndarray:
-    """One row per node: its roles, the density of its subtree, its depth, its siblings and its surroundings."""
+def node_features(forest: Forest, tokens: TokenModel) -> np.ndarray:
+    """One row per node: its tag and names, the density of its subtree, its depth, its siblings and its surroundings."""
     parent, number = forest.parent, np.arange(len(forest.parent))
+    said = np.array([tokens.judge(names) for names in forest.names])[forest.named].T
     root = np.flatnonzero(forest.depth == 0)[forest.page]
     chars, runs = forest.below(forest.chars), forest.below(forest.has("text"))
     link_density = forest.below(forest.link_chars) / np.maximum(chars, 1)
@@ -137,8 +138,12 @@ def node_features(forest: Forest) -> np.ndarray:
     _, family = np.unique(parent * (forest.look.max() + 1) + forest.look, return_inverse=True)
     twins = np.bincount(family)[family]
 
-    marked_aside = forest.has("furniture", "header", "form", "control")
-    marked_content = forest.has("article", "main", "content") & ~marked_aside
+    # An id with unknown words may just spell out the heading of its section.
+    by_name = said[BY_CLASS] + said[BY_ID] * (said[UNKNOWN_ID_WORDS] == 0)
+    furniture = forest.has("furniture") | (by_name < -_CLEAR_SIGN)
+    doubted = forest.nearest(said[WORST_WORD] < -_CLEAR_SIGN / 2)
+    marked_aside = furniture | forest.has("header", "form", "control")
+    marked_content = (forest.has("article", "main") | (said[CONTAINER] > _CLEAR_SIGN)) & ~marked_aside
     aside, content = forest.nearest(marked_aside), forest.nearest(marked_content)
     # An h1 in a small piece of furniture outside the content is the site's name.
     headline = forest.has("headline") & ((share[aside] > 0.5) | marked_content[content])
@@ -148,12 +153,15 @@ def node_features(forest: Forest) -> np.ndarray:
     furniture_around = [
         forest.above(marked_aside & ~has_headline),
         forest.above(marked_aside & ~has_headline & ~holds_content),
-        forest.above(forest.has("furniture")),
+        forest.above(furniture),
         forest.above(forest.has("control")),
     ]
     columns = [
         *furniture_around,
         *(forest.has(role) for role in ROLES),
+        *said,
+        *said[:, doubted],
+        *(value[doubted] for value in (share, link_density, has_headline, forest.below(forest.has("heading")))),
         *(forest.has(role)[parent] for role in ("headline", "heading", "paragraph", "list", "table")),
         *(forest.above(forest.has(role)) for role in ("article", "main", "header")),
         forest.above(marked_content),
@@ -195,8 +203,10 @@ def _largest_by(group: np.ndarray, values: np.ndarray) -> np.ndarray:
 class _Builder:
     """Gathers the rows of a `Forest`, with the error recovery that matters for finding blocks of text."""
 
-    def __init__(self):
+    def __init__(self, is_furniture: Callable[[Names], bool]):
+        self._is_furniture = is_furniture
         self.nodes: list[list[int]] = []
+        self.names: dict[Names, int] = {Names(): 0}
         self.text: dict[int, str] = {}
         self._looks: dict[tuple[str, str], int] = {}
         self._open: list[tuple[str, int, bool]] = []
@@ -205,7 +215,7 @@ class _Builder:
         self._link_chars = self._block = 0
 
     def add_page(self, page: str) -> None:
-        self._push("#page", 0, "", False)
+        self._push("#page", Names(), False)
         parts, in_link = _MARKUP.split(page.removeprefix("\ufeff")), False
         for text, tag, attributes in zip(parts[::4], [*parts[2::4], "/#page"], [*parts[3::4], ""]):
             if text:
@@ -228,21 +238,22 @@ class _Builder:
         if tag in _WITHOUT_NODE:
             self._run.append("" if tag in _INLINE else " ")
             return
-        roles, classes, hidden = _read_attributes(attributes) if _TELLING.search(attributes) else (0, "", False)
+        names, hidden = _read_attributes(tag, attributes) if _TELLING.search(attributes) else (Names(), False)
         # An inline element needs a node to be judged or hidden, and so that its end tag ends no outer one that has.
-        if tag in _INLINE and not (hidden or roles & ROLES["furniture"] or self._open_tags.get(tag)):
+        if tag in _INLINE and not (hidden or self._open_tags.get(tag) or (names.kind and self._is_furniture(names))):
             return
         self._end_run(tag)
         if tag not in _INLINE and tag not in _UNSEEN:
             while self._open[-1][0] in _ENDED_BY.get(tag, "p").split():
                 self._pop()
         if not (tag in _UNSEEN and attributes.endswith("/")):
-            self._push(tag, roles | _ROLE_OF_TAG.get(tag, 0), classes, tag in _UNSEEN or (hidden and tag != "body"))
+            self._push(tag, names, tag in _UNSEEN or (hidden and tag != "body"))
 
-    def _push(self, tag: str, roles: int, classes: str, hidden: bool) -> None:
+    def _push(self, tag: str, names: Names, hidden: bool) -> None:
         _, parent, parent_hidden = self._open[-1] if self._open else ("", len(self.nodes), False)
-        look = self._looks.setdefault((tag, classes), len(self._looks) + 1)
-        self.nodes.append([parent, len(self._open), roles, look, 0, 0, 0, 0])
+        look = self._looks.setdefault((tag, names.classes), len(self._looks) + 1)
+        named = self.names.setdefault(names, len(self.names))
+        self.nodes.append([parent, len(self._open), _ROLE_OF_TAG.get(tag, 0), look, named, 0, 0, 0, 0])
         self._open.append((tag, len(self.nodes) - 1, hidden or parent_hidden))
         self._open_tags[tag] += 1
 
@@ -258,17 +269,18 @@ class _Builder:
         chars = len(text.strip())
         if chars and not hidden:
             node, links = len(self.nodes), min(self._link_chars, chars)
-            self.nodes.append([parent, len(self._open), ROLES["text"], 0, self._block, chars, links, node + 1])
+            self.nodes.append([parent, len(self._open), ROLES["text"], 0, 0, self._block, chars, links, node + 1])
             self.text[node] = text
         if tag not in _INLINE or (text and not chars):
             self._block += 1
         self._run, self._link_chars = [], 0
 
 
-def _read_attributes(attributes: str) -> tuple[int, str, bool]:
-    """The roles that the attributes suggest, the classes, and whether the element is hidden."""
+def _read_attributes(tag: str, attributes: str) -> tuple[Names, bool]:
+    """The element's names, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    roles = 0
-    for token in _TOKEN.findall(" ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))):
-        roles |= _ROLE_OF_TOKEN.get(token.lower(), 0)
-    return roles, values.get("class", ""), "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    classes = " ".join(filter(None, map(values.get, ("class", "role", "itemprop"))))
+    is_heading = _ROLE_OF_TAG.get(tag) in (ROLES["headline"], ROLES["heading"])
+    kind = "inline" if tag in _INLINE else "heading" if is_heading else "block"
+    names = Names(kind, classes, values.get("id", "")) if classes or values.get("id") else Names()
+    return names, "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

@@ -7,53 +7,92 @@ fitted on a bounded sample of labelled pages; extraction is a map over rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from fleetvitals.llm.attribute_tokens import Names, TokenModel, fit_token_model
 from fleetvitals.llm.batches import over_texts
 from fleetvitals.llm.boosting import BoostedTrees, fit_trees
 from fleetvitals.llm.dom import ADVERSE_FEATURES, Forest, node_features, parse_pages
 from fleetvitals.llm.sampling import bounded_sample
+from fleetvitals.runtime import across_cores, materialize
+
+_ELEMENT = pa.struct({**dict.fromkeys(Names._fields, pa.string()), "main": pa.bool_(), "container": pa.bool_()})
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """The ``trees``, and the weights of the attribute ``tokens`` that are among their features."""
+
+    tokens: TokenModel
+    trees: BoostedTrees
+
+    def main_texts(self, pages: list[str]) -> list[str]:
+        forest = parse_pages(pages, self.tokens)
+        kept = decode_hierarchy(forest.parent, forest.depth, self.trees.log_odds(node_features(forest, self.tokens)))
+        return _kept_texts(forest, kept, len(pages))
 
 
-def fit_extractor(labelled: DataFrame, sample_pages: int = 1500, nodes_per_page: int = 200) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, sample_pages: int = 2000, nodes_per_page: int = 200) -> Extractor:
     """Learn from pages (``html``, ``main_text``); a run of text counts as main if ``main_text`` contains it.
 
     At most ``sample_pages`` pages and ``nodes_per_page`` nodes of each are used. Rows with a null teach nothing, and a
     model that has learned nothing keeps all visible text. `layouts.layout_samples` supplies pages if there are none.
     """
 
-    def examples(page: dict) -> bytes:
-        forest, main_text = parse_pages([page["html"]]), f" {_squeezed(page['main_text'])} "
+    def judged(page: dict, tokens: TokenModel | None) -> tuple[Forest, np.ndarray, np.ndarray]:
+        """The page's nodes, the characters of main text below each, and those that are used."""
+        forest, main_text = parse_pages([page["html"]], tokens), f" {_squeezed(page['main_text'])} "
         is_main = np.zeros(len(forest.parent), bool)
         is_main[list(forest.text)] = [f" {_squeezed(text)} " in main_text for text in forest.text.values()]
-        rows = np.column_stack((forest.below(is_main) > 0, node_features(forest)))
-        return rows[np.linspace(0, len(rows) - 1, min(len(rows), nodes_per_page), dtype=int)].tobytes()
+        used = np.linspace(0, len(is_main) - 1, min(len(is_main), nodes_per_page), dtype=int)
+        return forest, forest.below(forest.chars * is_main), used
+
+    def named_elements(page: dict) -> list[tuple]:
+        forest, main, used = judged(page, None)
+        contains = (2 * main > main[0]) & (3 * main > 2 * forest.below(forest.chars))
+        return [(*forest.names[forest.named[n]], bool(main[n]), bool(contains[n])) for n in used if forest.named[n]]
+
+    def examples(page: dict) -> bytes:
+        forest, main, used = judged(page, tokens)
+        return np.column_stack((main > 0, node_features(forest, tokens)))[used].tobytes()
+
+    def over_sample(compute: Callable[[dict], object], result: pa.DataType) -> DataFrame:
+        def apply(pages: pa.Array) -> pa.Array:
+            return pa.array([compute(page) for page in pages.to_pylist()], result)
 
-    def compute(pages: pa.Array) -> pa.Array:
-        return pa.array([examples(page) for page in pages.to_pylist()], pa.binary())
+        return sample.select(F.arrow_udf(apply, from_arrow_type(result))(F.struct("*")).alias("found"))
 
     sample = bounded_sample(labelled.select("html", "main_text").dropna(), sample_pages, F.col("html"))
-    packed = sample.select(F.arrow_udf(compute, "binary")(F.struct("*"))).toArrow()[0].to_pylist()
-    width = 1 + node_features(parse_pages([""])).shape[1]
-    rows = np.frombuffer(b"".join(sorted(packed)), np.float32).reshape(-1, width)
+    sample = across_cores(materialize(sample))
+    elements = over_sample(named_elements, pa.list_(_ELEMENT)).select(F.inline("found")).groupBy(*Names._fields)
+    counts = sorted(elements.agg(F.count("*"), F.count_if("main"), F.count_if("container")).collect())
+    tokens = fit_token_model([Names(*row[:3]) for row in counts], np.reshape([row[3:] for row in counts], (-1, 3)))
+
+    width = 1 + node_features(parse_pages([""]), tokens).shape[1]
+    packed = sorted(over_sample(examples, pa.binary()).toArrow()[0].to_pylist())
+    rows = np.frombuffer(b"".join(packed), np.float32).reshape(-1, width)
     directions = [-1] * ADVERSE_FEATURES + [0] * (width - 1 - ADVERSE_FEATURES)
-    return fit_trees(rows[:, 1:], rows[:, 0] > 0, directions, trees=50, depth=6, rows_per_tree=6000, feature_share=0.7)
+    trees = fit_trees(rows[:, 1:], rows[:, 0] > 0, directions, trees=60, depth=6, rows_per_tree=6000, feature_share=0.7)
+    return Extractor(tokens, trees)
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor, html: str = "html") -> DataFrame:
     """Add the main ``text`` of each whole page, in place of any column of that name.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in page order by a space.
-    A page that is null, empty or without main text gives the empty text. Every row stays, repeated ones too.
+    A page that is null, empty or without main text gives the empty text. Every row stays, repeated ones too, and an
+    empty table stays empty.
     """
 
     def compute(markup: pa.Array) -> pa.Array:
-        forest = parse_pages(markup.to_pylist())
-        kept = decode_hierarchy(forest.parent, forest.depth, model.log_odds(node_features(forest)))
-        return pa.array(_kept_texts(forest, kept, len(markup)), pa.string())
+        return pa.array(model.main_texts(markup.to_pylist()), pa.string())
 
     return pages.withColumn("text", over_texts(compute, html, "string"))
 

@@ -1,7 +1,8 @@
 """Labelled pages for training the HTML extractor where nobody has labelled any.
 
 Each page arranges an article and the usual furniture at random, marked up with semantic tags, with telling class names
-or with neither. The extractor's features never look at the words, so the text is filler.
+or with neither. Some names mislead, as those of real articles do, and some are known to no other page. The
+extractor's features never look at the words, so the text is filler.
 """
 
 from __future__ import annotations
@@ -13,28 +14,55 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-# For each part of a page: its semantic tag, and class names that sites commonly give it.
+# For each part of a page: its semantic tag, and names that sites commonly give it, in English and other languages.
 _MARKS = {
-    "article": ("article", "article article-body content entry-content main-content post post-body story text"),
+    "article": (
+        "article",
+        "article article-body content entry entry-content main-content post post-body post-content story text prose "
+        "inhalt beitrag contenu contenido",
+    ),
     "column": ("main", "main content primary column"),
-    "wrapper": ("div", "page wrapper container row inner site-content layout has-sidebar nav-closed"),
-    "title": ("header", "entry-header post-head title"),
-    "header": ("header", "header site-header masthead topbar"),
-    "menu": ("nav", "nav navbar menu main-menu breadcrumbs pagination"),
-    "sidebar": ("aside", "sidebar side-rail widget"),
-    "links": ("aside", "related related-posts share social tags"),
-    "byline": ("div", "byline post-meta"),
-    "advert": ("div", "ad ads ad-slot advert sponsored promo banner text-ad"),
-    "notice": ("div", "cookie-notice consent alert modal notice"),
-    "form": ("form", "newsletter subscribe search login"),
-    "comments": ("section", "comments comment-list discussion replies post-comments"),
-    "comment": ("article", "comment reply item"),
+    "wrapper": ("div", "page wrapper wrap container row inner site-content layout"),
+    "title": ("header", "entry-header post-head article-header title"),
+    "header": ("header", "header site-header masthead topbar head logo brand kopf entete cabecera"),
+    "menu": (
+        "nav",
+        "nav navbar navigation menu main-menu top-menu menubar breadcrumbs crumbs pagination pager toc skip-links",
+    ),
+    "sidebar": ("aside", "sidebar side-rail side aside widget complementary seitenleiste lateral"),
+    "links": (
+        "aside",
+        "related related-posts recommended popular trending share share-bar sharing social tags teilen partager",
+    ),
+    "byline": ("div", "byline post-meta entry-meta meta"),
+    "advert": (
+        "div",
+        "ad ad ads ads ad-slot adsense adsbox adv advert advertisement sponsor sponsored promo banner text-ad "
+        "werbung anzeige publicite publicidad anuncio reklama",
+    ),
+    "notice": (
+        "div",
+        "cookie-notice cookies consent gdpr alert modal notice popup overlay dialog disclaimer paywall hinweis aviso",
+    ),
+    "form": ("form", "newsletter subscribe signup search login suche"),
+    "comments": (
+        "section",
+        "comments comments comment-list comments-area discussion replies respond post-comments disqus-thread "
+        "kommentare commentaires comentarios",
+    ),
+    "comment": ("article", "comment comment reply item kommentar"),
     "remark": ("div", "comment-body content text"),
-    "footer": ("footer", "footer site-footer copyright legal"),
+    "footer": ("footer", "footer site-footer foot contentinfo colophon copyright legal fusszeile pied rodape"),
 }
+_FURNITURE = ("menu", "sidebar", "links", "advert", "notice", "form", "comments", "comment", "footer", "header")
+# Words that name furniture, but that an article may just as well be about.
+_MISLEADING = sorted({word for part in _FURNITURE for word in _MARKS[part][1].replace("-", " ").split()})
+_ADVERTISING = set(_MARKS["advert"][1].replace("-", " ").split())
+# How sites note an article's topics, or the state of the page, among the classes of its containers.
+_MODIFIERS = ("tag-{}", "tag-{}", "category-{}", "topic-{}", "has-{}", "with-{}", "no-{}", "{}-open", "{}-closed")
 
 
-def layout_samples(spark: SparkSession, pages: int = 1500, seed: int = 0) -> DataFrame:
+def layout_samples(spark: SparkSession, pages: int = 2000, seed: int = 0) -> DataFrame:
     """That many rows of ``html`` with its ``main_text``."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +81,9 @@ class _Layout:
         # Without any marks, nobody could tell a very short article from the furniture.
         lengths = [2, 10, 30, 60, 60, 150] if self._tagged or self._named else [30, 70]
         self._paragraph_words = self._random.choice(lengths)
-        letters = self._random.choice([0, 4, 4])
-        self._classes = {part: "".join(self._random.choices("qxzjk", k=letters)) for part in _MARKS}
+        letters = self._random.choice([0, 6, 6])
+        self._classes = {part: self._unknown_word()[:letters] for part in _MARKS}
+        self._misleading = self._random.choice([0, 0.3, 0.9])
         self._main: list[str] = []
 
     def page(self) -> dict[str, str]:
@@ -74,7 +103,7 @@ class _Layout:
 
     def _article(self) -> str:
         level = self._random.choice(["h1"] * 6 + ["h2"])
-        title = f"<{level}>{self._prose(6)}</{level}>" if self._chance(0.75) else ""
+        title = f"<{level}{self._anchor()}>{self._prose(6)}</{level}>" if self._chance(0.75) else ""
         if title and self._chance(0.3):
             byline = self._box("byline", self._filler(5)) if self._named == 1 and self._chance(0.7) else ""
             title = self._box("title", title + byline)
@@ -82,9 +111,11 @@ class _Layout:
         sections, tag = self._random.choice([1, 1, 1, 2, 2, 4]), self._random.choice(["section", "div"])
         body = ""
         for _ in range(sections):
-            blocks = self._repeat(lambda: self._block(plain), 0, self._random.choice([0, 2, 5, 12]))
-            section = blocks + plain.format(self._prose(self._paragraph_words))
-            body += section if sections == 1 and self._chance(0.8) else f"<{tag}>{section}</{tag}>"
+            section = self._some(0.5 * (sections > 1), self._subheading)
+            section += self._repeat(lambda: self._block(plain), 0, self._random.choice([0, 2, 5, 12]))
+            section += plain.format(self._prose(self._paragraph_words))
+            bare = self._chance(0.8 if sections == 1 else 0.25)
+            body += section if bare else f"<{tag}{self._anchor()}>{section}</{tag}>"
         body += self._some(0.12, self._links, self._comments, self._form, *([self._footer] * (self._tagged == 1)))
         part = self._random.choice(["article"] * 4 + ["column"])
         return self._box(part, title + body) if self._chance(0.85) else title + self._box(part, body)
@@ -94,7 +125,7 @@ class _Layout:
             return "<tr>" + self._repeat(lambda: f"<td>{self._prose(3)}</td>", 2, 3) + "</tr>"
 
         others = [
-            lambda: f"<h2>{self._prose(4)}</h2>",
+            self._subheading,
             lambda: "<ul>" + self._repeat(lambda: f"<li>{self._prose(8)}</li>", 1, 4) + "</ul>",
             lambda: f"<blockquote><p>{self._prose(20)}</p></blockquote>",
             lambda: f"<pre>{self._prose(15)}</pre>",
@@ -105,6 +136,9 @@ class _Layout:
         ]
         return self._random.choice(others)() if self._chance(0.3) else plain.format(self._prose(self._paragraph_words))
 
+    def _subheading(self) -> str:
+        return f"<h2{self._anchor()}>{self._prose(4)}</h2>"
+
     def _header(self) -> str:
         name = self._random.choice(["<h1>{}</h1>", "<h1><a>{}</a></h1>", "<a>{}</a>", "<div>{}</div>", "{}", "{}"])
         return self._box("header", name.format(self._filler(2)) + self._some(0.4, self._note, self._menu, self._form))
@@ -123,7 +157,7 @@ class _Layout:
             return self._box("advert", f"<a>{self._filler(10)}</a>")
         inner = self._random.choice(["{}", "{}", "<a>{}</a>", "<p>{}</p>"]).format(self._filler(12))
         tag = self._random.choice(["div", "div", "div", "aside", "span", "p" if "<p>" not in inner else "div"])
-        return f'<{tag} class="{self._random.choice(_MARKS["advert"][1].split())}">{inner}</{tag}>'
+        return f"<{tag} {self._name('advert')}>{inner}</{tag}>"
 
     def _notice(self) -> str:
         choice = self._random.choice(["", "<button>ok</button>", "<a>more</a>"])
@@ -144,6 +178,8 @@ class _Layout:
             return f"<li>{inner}</li>" if listed else self._box("comment", inner)
 
         comments = self._repeat(comment, 1 if self._named == 1 else 2, 5)
+        if listed and self._named == 1 and self._chance(0.5):
+            return f"<ol {self._name('comments')}>{comments}</ol>"
         return self._box("comments", self._some(0.6, self._heading) + (f"<ol>{comments}</ol>" if listed else comments))
 
     def _footer(self) -> str:
@@ -164,14 +200,38 @@ class _Layout:
         return self._wrapped(self._box("wrapper", inner)) if self._chance(0.35) else inner
 
     def _box(self, part: str, inner: str) -> str:
-        tag, names = _MARKS[part]
-        tag = tag if self._chance(self._tagged) else "div"
-        name = self._random.choice(names.split()) if self._chance(self._named) else self._classes[part]
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        tag = _MARKS[part][0] if self._chance(self._tagged) else "div"
+        name = self._name(part) if self._chance(self._named) else f'class="{self._classes[part]}"'
+        return f"<{tag} {name}>{inner}</{tag}>"
+
+    def _name(self, part: str) -> str:
+        name = self._random.choice(_MARKS[part][1].split())
+        if part not in ("comment", "remark") and self._chance(0.25):
+            return f'id="{name}"'
+        if self._chance(0.25):
+            name = self._random.choice(["{0} {1}", "{0}-{1}", "{1}-{0}", "{0}{1}"]).format(name, self._unknown_word())
+        if part in ("article", "column", "wrapper") and self._chance(self._misleading):
+            name += self._repeat(lambda: " " + self._random.choice(_MODIFIERS).format(self._topic()), 1, 2)
+        return f'class="{name}"'
+
+    def _anchor(self) -> str:
+        """An id as it is made from the words of a heading."""
+        words = [self._topic(), *(self._unknown_word() for _ in range(self._random.randint(1, 2)))]
+        return f' id="{"-".join(self._random.sample(words, len(words)))}"' if self._chance(self._misleading) else ""
+
+    def _topic(self) -> str:
+        return self._random.choice(_MISLEADING) if self._chance(0.7) else self._unknown_word()
+
+    def _unknown_word(self) -> str:
+        """Some begin like a longer name of furniture, as 'company' does like 'comments'."""
+        word, known = "".join(self._random.choices(string.ascii_lowercase, k=6)), self._random.choice(_MISLEADING)
+        return known[:3] + word[3:] if len(known) > 4 and known[:3] not in _MISLEADING and self._chance(0.6) else word
 
     def _prose(self, words: int) -> str:
         self._main.append(self._filler(words).upper())
         first, _, rest = self._main[-1].partition(" ")
+        if rest and self._chance(self._misleading / 3) and (name := self._topic()) not in _ADVERTISING:
+            return '<{0} class="{1}">{2}</{0}> {3}'.format(self._random.choice(["a", "span"]), name, first, rest)
         return f"<a>{first}</a> {rest}" if rest and self._chance(0.2) else self._main[-1]
 
     def _filler(self, words: int) -> str:

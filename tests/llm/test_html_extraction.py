@@ -38,6 +38,30 @@ SITES = {
     "page inside a form": f'<body><form id="all"><nav>{MENU}</nav><div id="content">{STORY}</div></form></body>',
 }
 
+BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+TITLED = f"<h1>Flood in the valley</h1><p>{FIRST}</p>"
+# Markup whose names, or lack of English ones, invite a wrong guess.
+MISLEADING = {
+    "self-closed title": f"<svg><title/><path d='M0 0'/></svg><article>{STORY}</article>",
+    "self-closed style": f"<svg><style type='text/css' /></svg><article>{STORY}</article>",
+    "topic among the classes": f'<article class="post tag-social"><h2>Flood in the valley</h2>{BODY}</article>',
+    "topic on a div": f'<nav>{MENU}</nav><div class="post category-ads"><h2>Flood in the valley</h2>{BODY}</div>',
+    **{
+        f"section {name}": f'<article>{TITLED}<section id="{name}"><p>{SECOND}</p></section></article>'
+        for name in ("side-effects", "binary-search")
+    },
+    "heading": f'<article><h1>Flood in</h1><h2 id="social-impact">the valley</h2>{BODY}</article>',
+    "code": f'<article>{TITLED}<pre><code><span class="hljs-comment">{SECOND}</span></code></pre></article>',
+    "link": f"""<article>{STORY.replace("sheep", '<a class="popup">sheep</a>')}</article>""",
+    "comment list": f'<article>{STORY}<ol class="commentlist"><li><p>{REMARK}</p></li></ol></article>',
+    "German comments": f'<article>{STORY}<div class="kommentare"><p>{REMARK}</p></div></article>',
+    **{
+        f"advert {tag} {name}": f'<article>{TITLED}<{tag} class="{name}">Buy boots.</{tag}><p>{SECOND}</p></article>'
+        for tag in ("div", "ins")
+        for name in ("adsbygoogle", "werbung")
+    },
+}
+
 
 @pytest.fixture(scope="module")
 def extract(spark):
@@ -63,8 +87,19 @@ def test_the_sample_pages_give_their_articles(spark):
     assert tuples(queries.page_main_texts(spark, data_dir("sf0.01"))) == expected
 
 
-def test_hand_written_layouts_give_just_the_story(texts):
-    assert dict(zip(SITES, texts(*SITES.values()))) == dict.fromkeys(SITES, f"Flood in the valley {FIRST} {SECOND}")
+@pytest.mark.parametrize("sites", [SITES, MISLEADING], ids=["plain", "misleading"])
+def test_hand_written_layouts_give_just_the_story(texts, sites):
+    assert dict(zip(sites, texts(*sites.values()))) == dict.fromkeys(sites, f"Flood in the valley {FIRST} {SECOND}")
+
+
+def test_the_meaning_of_names_is_learned_from_the_labelled_pages(spark):
+    def page(number: int, kept: str, dropped: str) -> str:
+        parts = [f'<div class="sidebar">{kept}</div>', f'<div id="sidebar">{dropped}</div>']
+        return "".join(parts[:: 1 if number % 2 else -1])
+
+    labelled = [(page(number, f"yes {number}", f"not {number}"), f"yes {number}") for number in range(60)]
+    model = html_extraction.fit_extractor(spark.createDataFrame(labelled, "html string, main_text string"))
+    assert model.main_texts([page(number, "this", "that") for number in range(2)]) == ["this"] * 2
 
 
 def test_held_out_layouts(spark, extract):
