@@ -29,6 +29,17 @@ from fleetvitals.llm.batches import bounded_slices, flat_bytes, offsets_of, over
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has assigned since version 16, which tiktoken's tables do not know.
+_RECENT_CODE_POINTS = """
+0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "\ufdd0"
+
 # Visible ASCII stands for itself; all other bytes move to letters to which SentencePiece gives no meaning.
 _BYTE_CHARACTERS = "".join(chr(byte if 0x20 < byte < 0x7F else 0x100 + byte) for byte in range(256))
 _UNKNOWN_PIECE = "\N{REPLACEMENT CHARACTER}"
@@ -55,7 +66,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", round_trip
     """Add the token ``ids`` of each whole text, and with ``round_trip`` the bytes ``decoded`` from them again.
 
     Null and empty texts have no ids. Strings that look like special tokens are ordinary text. Every row is encoded,
-    repeated ones too, and existing columns of the added names are replaced.
+    repeated ones too, an empty table stays empty, and existing columns of the added names are replaced.
     """
     codec = _Codec(tokenizer)
 
@@ -103,8 +114,11 @@ class _Codec:
         return pa.array([codecs.charmap_encode(piece, "strict", inverse)[0] for piece in self._piece_ids], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self._tokenizer.pattern).findall
-        pre_tokens = [split(text, concurrent=False) for text in texts.to_pylist()]
+        pattern, has_recent = regex.compile(self._tokenizer.pattern), pc.match_substring_regex(texts, _RECENT)
+        pre_tokens = [
+            _split_without_recent(pattern, text) if recent else pattern.findall(text, concurrent=False)
+            for text, recent in zip(texts.to_pylist(), has_recent.to_pylist())
+        ]
         if len(self._packed_ids) > _CACHED_PRE_TOKENS:
             self._packed_ids.clear()
         self._learn(list(set(chain.from_iterable(pre_tokens)).difference(self._packed_ids)))
@@ -129,6 +143,11 @@ class _Codec:
         return pa.array(rows, pa.binary(), mask=invalid)
 
 
+def _split_without_recent(pattern: regex.Pattern, text: str) -> list[str]:
+    """Split as if the recent letters and digits were still unassigned."""
+    return [text[slice(*found.span())] for found in pattern.finditer(regex.sub(_RECENT, _NEVER_ASSIGNED, text))]
+
+
 def _mapped(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _BYTE_CHARACTERS)[0]
 

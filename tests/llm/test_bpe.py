@@ -8,6 +8,7 @@ from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -40,6 +41,17 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tmp_path, libra
     assert tuples(queries.bpe_round_trip(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))) == expected
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    # Each merge joins a neighbour to the code point's first or last byte, so the ids show exactly where it was split.
+    merges = {pair for side in b"a1" for byte in range(256) for pair in (bytes([side, byte]), bytes([byte, side]))}
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(sorted(merges), start=256)}
+    library = tiktoken.Encoding("sweep", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec = bpe._Codec(bpe.Tokenizer(ranks))
+    for first in range(0, 0x110000, 0x4000):
+        text = "".join(f"a{chr(code)}1" for code in range(first, first + 0x4000) if not 0xD800 <= code < 0xE000)
+        assert codec.encode(pa.array([text])).flatten().to_numpy().tolist() == library.encode_ordinary(text), hex(first)
+
+
 def test_the_model_is_one_that_sentencepiece_merges_by_rank():
     model = bpe.Tokenizer({**BYTES, b"bc": 256, b"ab": 257, b"aa": 258}).model
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
