@@ -7,6 +7,7 @@ text, so a text that mixes languages gets a low score. Training sees a bounded s
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,11 @@ _PADDING = 0xFF
 # Few enough for the activations to stay in the processor's cache.
 _WINDOWS_AT_ONCE = 16
 _BATCH_WINDOWS = 64
+_LEAST_NOISE = 1000
+# The alphabets of keys and numbers, then the first and last code point of the letters of widely used scripts: Greek,
+# Cyrillic, Armenian, Hebrew, Arabic, those of India, Thai, Georgian, Ethiopic, kana, Han and Hangul.
+_KEY_ALPHABETS = (string.digits, string.hexdigits, string.ascii_letters, string.ascii_letters + string.digits + "+/")
+_SCRIPTS = "3B1-3C9 430-44F 561-586 5D0-5EA 627-64A 905-D39 E01-E2E 10D0-10F0 1200-135A 3041-30FA 4E00-9FFF AC00-D7A3"
 
 
 @dataclass(frozen=True)
@@ -73,12 +79,16 @@ def fit_language_model(
     embedding_size: int = 8,
     steps: int = 600,
     seed: int = 0,
+    background: bool = False,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language or without a letter teach nothing.
 
     The sample, chosen by ``doc_id``, holds at most ``docs_per_language`` texts of each language and ``windows_per_doc``
     windows spread over each. More than ``max_languages`` languages are an error. Without any usable row, the model
     knows no language. Raise the filters and steps to tell dozens of languages apart.
+
+    With ``background``, the model also learns the class `UNDETERMINED`, from random text in other scripts and from keys
+    and numbers. Without it, such text gets whichever language it resembles most, often with a high score.
     """
     rows = labelled.select("doc_id", "text", "lang")
     sample = stratified_sample(rows, "lang", docs_per_language, F.col("doc_id"), max_languages)
@@ -89,6 +99,14 @@ def fit_language_model(
     languages, classes = np.unique(np.array(table["lang"].to_pylist(), object), return_inverse=True)
 
     random = np.random.default_rng(seed)
+    windows, targets = data.reshape(-1, WINDOW_BYTES), np.repeat(classes, np.diff(offsets) // WINDOW_BYTES)
+    if background and len(languages):
+        noise = _noise_windows(random, max(len(windows) // 3, _LEAST_NOISE))
+        # However small the sample, it makes up three quarters of what the network sees.
+        repeats = np.arange(max(len(windows), 3 * len(noise))) % len(windows)
+        windows = np.vstack((windows[repeats], noise))
+        targets = np.append(targets[repeats], np.full(len(noise), len(languages)))
+        languages = np.append(languages, UNDETERMINED)
     reach = np.arange(max(widths) * embedding_size)[:, None] < np.repeat(widths, filters_per_width) * embedding_size
     model = LanguageModel(
         languages=languages.tolist(),
@@ -99,8 +117,7 @@ def fit_language_model(
         output_bias=np.zeros(len(languages), np.float32),
     )
     if len(languages) > 1:
-        targets = np.repeat(classes, np.diff(offsets) // WINDOW_BYTES)
-        _train(model, reach, data.reshape(-1, WINDOW_BYTES), targets, steps, random)
+        _train(model, reach, windows, targets, steps, random)
     return model
 
 
@@ -108,7 +125,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """Add ``lang_pred`` and its probability ``score``, from the whole text alone, in place of columns so named.
 
     A text that is null or has no letter is `UNDETERMINED` with score 0, as is every text if the model knows no
-    language. Ties go to the first language by name. Every row is kept, repeated ones too.
+    language. Ties go to the first language by name. Every row is kept, repeated ones too, and an empty table stays
+    empty.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
@@ -145,6 +163,21 @@ def _spread_windows(texts: pa.Array, most: int) -> pa.Array:
     return pa.array([windows[pick].tobytes() for pick in picks], pa.binary())
 
 
+def _noise_windows(random: np.random.Generator, count: int) -> np.ndarray:
+    """Random words, half of them of keys and numbers. A labelled language in one of the scripts still stands out."""
+    spans = ([int(code, 16) for code in span.split("-")] for span in _SCRIPTS.split())
+    scripts = [np.arange(first, last + 1) for first, last in spans]
+    keys = [np.frombuffer(alphabet.encode(), np.uint8) for alphabet in _KEY_ALPHABETS]
+    texts = []
+    for number in range(count):
+        alphabets = scripts if number % 2 else keys
+        letters = random.choice(alphabets[random.integers(len(alphabets))], WINDOW_BYTES)
+        spaced = np.where(random.random(WINDOW_BYTES) < random.uniform(0, 0.2), ord(" "), letters)
+        texts.append(spaced.astype("<u4").tobytes().decode("utf-32-le"))
+    windows, _, bounds = _windows(pa.array(texts))
+    return windows[bounds[:-1]]
+
+
 def _train(
     model: LanguageModel,
     reach: np.ndarray,

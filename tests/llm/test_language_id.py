@@ -72,6 +72,49 @@ def test_too_many_languages_are_an_error(spark):
         language_id.fit_language_model(frame(spark, "documents", labelled_rows()), max_languages=2)
 
 
+def test_a_background_class_takes_foreign_scripts_and_gibberish_but_no_learned_language(spark):
+    random = Random(8)
+    # Made up for the test, the key too.
+    strange = [
+        "ارتفع النهر طوال الليل وغطى المروج المنخفضة في الصباح",
+        "Το ποτάμι ανέβηκε τη νύχτα και σκέπασε τα λιβάδια",
+        "河水整夜上涨，到早晨已经淹没了低处的草地。",
+        "q7ZfX2kLp9VwB4nRt8YcJ3mH " * 9,
+        "1234 5678 9012 x 3456 7890 " * 5,
+    ]
+    known = [(prose(random, 25, lang), lang) for lang in ["en", "de", "ru"] * 30]
+    rows = [(number, *row) for number, row in enumerate(known + [(text, "und") for text in strange])]
+    model = language_id.fit_language_model(frame(spark, "documents", labelled_rows()), background=True)
+    judged = records(language_id.identify_language(frame(spark, "documents", rows), model))
+    assert [row["lang_pred"] for row in judged] == [row["lang"] for row in judged]
+    assert min(row["score"] for row in judged) > 0.5
+
+
+def test_predictions_equal_plain_loops_and_ties_go_to_the_first_language(spark):
+    random = np.random.default_rng(9)
+    arrays = [random.normal(0, 0.5, shape) for shape in ((256, 2), (6, 4), 4, (4, 3), 3)]
+    embedding, kernel, filter_bias, output, output_bias = arrays
+
+    def by_loops(text: str) -> tuple[str, float]:
+        data, votes = text.lower().encode(), np.zeros(3)
+        for window in (data[start : start + 128] for start in range(0, len(data), 128)):
+            padded = window.ljust(130, b"\xff")
+            responses = [np.concatenate([embedding[byte] for byte in padded[at : at + 3]]) @ kernel for at in range(128)]
+            odds = np.exp(np.maximum(np.max(responses, axis=0) + filter_bias, 0) @ output + output_bias)
+            votes += len(window) * odds / odds.sum()
+        return "abc"[votes.argmax()], pytest.approx(votes.max() / len(data))
+
+    rows = [*labelled_rows()[:6], (6, "É")]
+    docs = frame(spark, "documents", rows)
+
+    def predicted(weights: list[np.ndarray]) -> list[tuple]:
+        judged = language_id.identify_language(docs, language_id.LanguageModel(list("abc"), *weights))
+        return [(row["lang_pred"], row["score"]) for row in records(judged)]
+
+    assert predicted(arrays) == [by_loops(row[1]) for row in rows]
+    assert predicted([0 * values for values in arrays]) == [("a", pytest.approx(1 / 3))] * 7
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(7)
     arrays = [random.normal(0, 0.5, shape) for shape in ((256, 2), (6, 4), 4, (4, 3), 3)]
