@@ -13,11 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetvitals.llm.batches import bounded_slices, flat_bytes, offsets_of, over_texts, struct_array, with_fields
 from fleetvitals.llm.hashing import scramble
 from fleetvitals.llm.learning import Adam, sigmoid
 from fleetvitals.llm.sampling import labelled_sample
+from fleetvitals.runtime import measured
 
 _BUCKET_BITS = 20
 # The first buckets are kept for the shares of tokens that repeat an earlier sequence of these lengths.
@@ -62,10 +64,16 @@ class Features:
 
 
 def fit_ordinal_model(
-    docs: DataFrame, ratings: DataFrame, sample_size: int = 8000, sparsity: float = 0.002, steps: int = 150
+    docs: DataFrame,
+    ratings: DataFrame,
+    sample_size: int = 8000,
+    sparsity: float = 0.002,
+    steps: int = 150,
+    sample_features: int = 2**24,
 ) -> OrdinalModel:
     """Learn from at most ``sample_size`` rows of ``ratings`` (``doc_id``, a numeric ``grade``).
 
+    If their texts have more than ``sample_features`` features in all, the longest are left out of the sample.
     ``sparsity`` scales an L1 penalty, under which a few telling words outweigh many accidental ones. Null grades and
     ratings without a document teach nothing. With one grade every document gets it, and with none, grade 0.
     """
@@ -77,7 +85,10 @@ def fit_ordinal_model(
         return struct_array(**lists)
 
     hashed = over_texts(compute, "text", "buckets array<int>, values array<float>")
-    table = with_fields(labelled_sample(docs, ratings, "grade", sample_size), hashed).drop("text").toArrow()
+    sample = with_fields(labelled_sample(docs, ratings, "grade", sample_size), hashed).drop("text")
+    sample, found = measured(sample, sizes=F.sort_array(F.collect_list(F.size("buckets"))))
+    sizes = np.array([*found["sizes"], sample_features + 1])
+    table = sample.where(F.size("buckets") < int(sizes[np.cumsum(sizes) > sample_features][0])).toArrow()
     grades, ranks = np.unique(table["grade"].to_numpy().astype(float), return_inverse=True)
     if len(grades) < 2:
         return OrdinalModel(grades if len(grades) else np.zeros(1), np.zeros(0), np.zeros(0, int), np.zeros(0))
@@ -94,7 +105,7 @@ def grade_documents(
     """Add ``expected_grade``, ``tail_probability`` (of ``min_grade`` or better) and whether that makes it ``kept``.
 
     Null and blank texts have no features: they are graded by the thresholds alone, and are never kept. Every row stays,
-    repeated ones too, and columns of the added names are replaced.
+    repeated ones too, an empty table stays empty, and columns of the added names are replaced.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

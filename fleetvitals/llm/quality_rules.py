@@ -81,7 +81,8 @@ def judge_quality(
     """Add the `text_statistics`, ``base_failed``, the trees' ``quality_score`` from 0 to 1, and the verdict ``kept``.
 
     A document fails the base rules if it has too few words, so also if it is null or empty, or if too many of its words
-    lie in repeated windows. Every row stays, repeated ones too, and columns of the added names are replaced.
+    lie in repeated windows. Every row stays, repeated ones too, an empty table stays empty, and columns of the added
+    names are replaced.
     """
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -102,8 +102,8 @@ def scan_secrets(
 
     Positions count code points from 0, the end excluded. Each of the `PATTERNS` is matched from the left without
     overlaps. A token of ``min_length`` or more adds a span of `RANDOM_KIND` if it passes both thresholds, unless a
-    pattern found just that span. Null and empty texts have no spans. Every row stays, repeated ones too, and an
-    existing column ``secrets`` is replaced.
+    pattern found just that span. Null and empty texts have no spans. Every row stays, repeated ones too, an empty
+    table stays empty, and an existing column ``secrets`` is replaced.
     """
     content = F.coalesce(text, F.lit(""))
 

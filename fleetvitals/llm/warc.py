@@ -51,8 +51,6 @@ _RECORD_TYPES = {
     "payload_digest": pa.string(),
 }
 _BATCH_BYTES = 2**22
-# Zstandard learns nothing more from a longer sample.
-_SAMPLE_BYTES = 2**15
 
 
 def write_archive(
@@ -64,6 +62,7 @@ def write_archive(
     dictionary_bytes: int = 110 * 2**10,
     level: int = 3,
     file_bytes: int = 2**30,
+    sample_bytes: int = 2**15,
 ) -> DataFrame:
     """Write a record for each row (``page_id``, ``url``, ``html``) into a new archive, and return its manifest.
 
@@ -71,13 +70,14 @@ def write_archive(
     the largest id is a response and the others revisit it; rows that repeat that id are responses too, and a null id is
     the smallest. A null address is written as ``about:blank``, and spaces and control characters in one are escaped.
     Other columns are ignored. No rows give no files. The dictionary is built from ``sample_records`` records at most,
-    and a file is closed once it has reached ``file_bytes``.
+    and from the first ``sample_bytes`` of each; every record is still written whole. A file is closed once it has
+    reached ``file_bytes``.
     """
     spark, root = pages.sparkSession, Folder(pages.sparkSession, folder).uri
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload)
-    dictionary = _build_dictionary(rows, date, sample_records, dictionary_bytes)
+    dictionary = _build_dictionary(rows, date, sample_records, sample_bytes, dictionary_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = zstandard.ZstdCompressionDict(dictionary)
@@ -161,8 +161,8 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.select(*rows.columns, F.when(revisits, F.col("original")).alias("original"))
 
 
-def _build_dictionary(rows: DataFrame, date: str, sample_records: int, size: int) -> bytes:
-    clipped = rows.withColumns({name: F.substring(name, 1, _SAMPLE_BYTES) for name in ("url", "payload")})
+def _build_dictionary(rows: DataFrame, date: str, sample_records: int, sample_bytes: int, size: int) -> bytes:
+    clipped = rows.withColumns({name: F.substring(name, 1, sample_bytes) for name in ("url", "payload")})
     sample = bounded_sample(clipped, sample_records, F.col("page_id")).collect()
     records = [_record(date, row.page_id, row.url, bytes(row.payload)) for row in sample]
     # Blank revisits teach the headers of that type, and give the trainer enough to work with if pages are few.

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+import string
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,11 +14,49 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.llm import quality_grades, queries
+from fleetvitals.llm.hashing import scramble
 from fleetvitals.llm.learning import sigmoid
-from tests.llm.support import ODD_TEXTS, frame, prose
+from tests.llm.support import ODD_TEXTS, frame, prose, write_corpus
 from tests.support import data_dir, records
 
 
+def plain_features(text: str) -> dict[int, float]:
+    def bucket(token: bytes) -> int:
+        placed = np.array([place << 8 | byte for place, byte in enumerate(token)], np.uint64)
+        return max(sum(scramble(placed).tolist()) % 2**64 >> 44, 3)
+
+    signs = re.escape(string.punctuation).encode()
+    tokens = re.findall(rb"[%b]+|[^\s%b]+" % (signs, signs), text.encode().lower())
+    counts = Counter(bucket(part) for token in tokens for part in {token, token[:4], token[:6]})
+    features = {name: math.sqrt(count / len(tokens)) for name, count in counts.items()}
+    for slot, length in enumerate((2, 4, 8)):
+        sequences = [tuple(tokens[at : at + length]) for at in range(len(tokens) - length + 1)]
+        features[slot] = (len(sequences) - len(set(sequences))) / max(len(tokens), 1)
+    return features
+
+
+def test_the_query_gives_the_figures_of_plain_loops(spark, tmp_path):
+    random = Random(12)
+    endings = [" Vile!! rude" * 9 + " $$ buy" * 9, " $$ buy" * 9, ""]
+    rows = [(number, prose(random, 40, "de") + endings[number % 3]) for number in range(150)]
+    labels = [(number, int(number % 3 == 2), int(number % 3 == 0)) for number in range(90)]
+    folder = write_corpus(tmp_path, documents=rows, labels=labels)
+    ratings = spark.range(90).selectExpr("id AS doc_id", "id % 3 AS grade")
+    model = quality_grades.fit_ordinal_model(queries.read_corpus(spark, folder, "documents"), ratings)
+    weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
+    for (number, text), row in zip(rows, records(queries.expected_grades(spark, folder)), strict=True):
+        score = sum(weights.get(name, 0) * value for name, value in plain_features(text).items())
+        tails = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+        assert [row["expected_grade"], row["tail_probability"]] == pytest.approx([sum(tails), tails[1]], abs=1e-3)
+        assert (row["doc_id"], round(row["expected_grade"]), row["kept"]) == (number, number % 3, number % 3 == 2)
+
+
+def test_the_sample_is_bounded_in_features_too(spark):
+    docs = frame(spark, "documents", [(0, "a b"), (1, "c d"), (2, ODD_TEXTS[-1])])
+    ratings = spark.range(3).selectExpr("id AS doc_id", "id AS grade")
+    assert list(quality_grades.fit_ordinal_model(docs, ratings, sample_features=100).grades) == [0, 1]
+
+
 def test_five_grades_are_recovered_in_order(spark):
     random = Random(10)
     rows = [(n, prose(random, 80) + " splendid" * (n % 5) ** 2 + " dreary" * (4 - n % 5) ** 2) for n in range(600)]

@@ -117,3 +117,23 @@ def test_redaction_replaces_each_stretch_of_spans_once(spark, model):
     )
     pairs = tuples(scanned.select("text", secret_scan.redacted(F.col("text"), F.col("secrets")).alias("clean")))
     assert (len(pairs), dict(pairs)) == (2 * len(cases), cases)
+
+
+def test_the_likelihood_ratio_is_that_of_two_plain_markov_chains(spark):
+    random, classes = Random(9), [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    keys = ["".join(random.choices("".join(classes), k=30)) for _ in range(50)]
+
+    def chance(samples: list[str], first: str, second: str) -> float:
+        steps = [step for sample in samples for step in zip(sample, sample[1:])]
+        source, target = (next(members for members in classes if each in members) for each in (first, second))
+        followers = [b for a, b in steps if a in source]
+        by_class = (sum(b in target for b in followers) + 1) / (len(followers) + 4) / len(target)
+        by_pair = (steps.count((first, second)) + by_class) / (sum(a == first for a, _ in steps) + 1)
+        return 0.3 * by_class + 0.7 * by_pair
+
+    labelled = [(key, True) for key in keys] + [(name, False) for name in ORDINARY]
+    chains = secret_scan.fit_randomness_model(spark.createDataFrame(labelled, "sample string, is_random boolean"))
+    tokens = spark.createDataFrame([(KEY,), ("readConfigFile_2",), ("x",)], "token string")
+    for token, ratio in tokens.select("token", chains.log_likelihood_ratio(F.col("token"))).collect():
+        steps = (np.log(chance(keys, *step) / chance(ORDINARY, *step)) for step in zip(token, token[1:]))
+        assert ratio == pytest.approx(sum(round(step, 2) for step in steps))
