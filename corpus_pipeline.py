@@ -17,32 +17,44 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or are not mostly in one language; a missing ``lang`` is filled in.
+    """Drop texts that are null, have no letter or are not mostly in one known language; fill in a missing ``lang``.
 
-    If no document has a language to learn from, only those without a letter can be rejected.
+    The known languages are those that documents are labelled with, so foreign scripts and gibberish go. If there is no
+    label to learn from, only texts without a letter can be rejected. Repeated rows and further columns stay.
     """
-    model = language_id.fit_language_model(docs.where(~queries.is_held_out()))
+    model = language_id.fit_language_model(docs.where(~queries.is_held_out()), background=True)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.identify_language(_set_aside(across_cores(docs)), model, "row.text")
     row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(row.alias("row")).select("row.*")
+    known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    return judged.where(known).select(row.alias("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group, that with the smallest id."""
+    """Keep one document of each SimHash group, that with the smallest id.
+
+    Null and blank texts form one group, repeated rows leave one, and columns of any name pass through.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All documents stay, and those without a secret are unchanged."""
+    """Replace every secret by a marker. All documents stay, and those without a secret are unchanged.
+
+    So a null text stays null and repeated rows stay repeated. Only ``text`` and ``n_chars`` change.
+    """
     scanned = queries.secrets_in(_set_aside(docs).select("row", "row.doc_id", "row.text"))
     row = F.col("row").withField("text", secret_scan.redacted(F.col("text"), F.col("secrets")))
     return _recounted(scanned.select(F.inline(F.array(row))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its target share: a document appears, under its own id, once for each epoch that draws on it."""
+    """Give each source its target share: a document appears, under its own id, once for each epoch that draws on it.
+
+    Null and blank texts have no words to take and go. A null source is a source, repeated rows are separate documents,
+    and only ``text`` and ``n_chars`` change.
+    """
     return _recounted(queries.tiered_mix(docs).documents(docs))
 
 
