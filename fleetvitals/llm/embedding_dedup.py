@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -106,9 +107,7 @@ def _coded(vectors: DataFrame, quantizer: Quantizer) -> DataFrame:
         points = _Vectors.of(batch["vector"]).on_sphere(quantizer.width)
         home, borders = quantizer.assign(points)
         codes, error = quantizer.encode(points, home)
-        # Of any two lists just one visits the other, chosen so that all lists get about as many visitors.
-        own, other = home[:, None], np.arange(borders.shape[1])
-        probed = (borders <= quantizer.margin) & ((own <= other) == ((own + other) % 2 == 0))
+        probed = borders <= quantizer.margin
         bounds, lists = offsets_of(probed.sum(axis=1)), probed.nonzero()[1]
         added = {
             "home": home.astype(np.int32),
@@ -127,7 +126,7 @@ def _coded(vectors: DataFrame, quantizer: Quantizer) -> DataFrame:
 
 def _tiled(index: DataFrame, tile_size: int) -> tuple[GroupedData, GroupedData]:
     """The members and the visitors of each list, grouped into tiles of about ``tile_size`` of each at most."""
-    members = index.select(F.col("home").alias("list"), "node", "copies", "vector", "codes", "error")
+    members = index.select(F.col("home").alias("list"), "node", "copies", "vector", "probes", "codes", "error")
     visitors = index.select(F.explode("probes").alias("list"), "node", "copies", "vector", "home")
     counts = {"rows": F.count_if(F.col("list") == F.col("home")), "columns": F.count("*")}
     grid = visitors.groupBy("list").agg(*(F.ceil(count / tile_size).alias(name) for name, count in counts.items()))
@@ -147,15 +146,14 @@ def _tiled(index: DataFrame, tile_size: int) -> tuple[GroupedData, GroupedData]:
 
 
 def _linked(members: pa.Table, visitors: pa.Table, list_no: int, quantizer: Quantizer, min_cosine: float) -> np.ndarray:
-    """Which members (rows) link with which visitors (columns). Within a list, the smaller node is the visitor."""
+    """Which members (rows) link with which visitors (columns), among the pairs that are examined in this tile."""
     if not (members.num_rows and visitors.num_rows):
         return np.zeros((members.num_rows, visitors.num_rows), bool)
     stored, queries = _Vectors.of(members["vector"]), _Vectors.of(visitors["vector"])
     codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(members.num_rows, -1)
     radius, errors = math.sqrt(2 - 2 * min_cosine), members["error"].to_numpy()
     linked = quantizer.may_be_within(radius, queries.on_sphere(quantizer.width), list_no, codes, errors)
-    from_outside = visitors["home"].to_numpy() != list_no
-    linked &= np.where(from_outside, -1, visitors["node"].to_numpy()) < members["node"].to_numpy()[:, None]
+    linked &= ~_visits_back(members, visitors) | (visitors["node"].to_numpy() < members["node"].to_numpy()[:, None])
     linked &= stored.lengths[:, None] == queries.lengths
 
     has_row, has_column = linked.any(axis=1), linked.any(axis=0)
@@ -167,6 +165,15 @@ def _linked(members: pa.Table, visitors: pa.Table, list_no: int, quantizer: Quan
     return linked
 
 
+def _visits_back(members: pa.Table, visitors: pa.Table) -> np.ndarray:
+    """Whether each member probes each visitor's own list. Such a pair meets twice, and must count only once."""
+    homes, probes = visitors["home"].combine_chunks().dictionary_encode(), members["probes"].combine_chunks()
+    home_no = pc.index_in(probes.flatten(), homes.dictionary).fill_null(-1).to_numpy()
+    probed = np.zeros((len(probes), len(homes.dictionary) + 1), bool)
+    probed[np.repeat(np.arange(len(probes)), probes.value_lengths().to_numpy()), home_no] = True
+    return probed.take(homes.indices.to_numpy(), axis=1)
+
+
 def _summarized(linked: np.ndarray, members: pa.Table, visitors: pa.Table) -> pa.Table:
     """A row of `_links` for each side of each vector that has a link in this tile."""
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))

@@ -75,9 +75,9 @@ def padded_width(width: int) -> int:
 def fit_quantizer(sample: np.ndarray, lists: int, radius: float, recall: float, seed: int = 0) -> Quantizer:
     """Fit up to ``lists`` lists to unit vectors of a `padded_width`, with probes that suffice for ``radius``.
 
-    A neighbour within the radius cannot lie beyond a border that is further away, so for a ``recall`` of 1 the margin
-    is the radius itself. In many dimensions that means most lists. Otherwise the margin is the smallest that finds that
-    share of trial neighbours, which are placed at the full radius in the directions in which the sample varies.
+    Of two neighbours in different lists, one is within half the radius of the border between them, so for a ``recall``
+    of 1 that is the margin. In many dimensions it takes in many lists. Otherwise the margin is the smallest that finds
+    that share of trial neighbours, which are placed at the full radius in the directions in which the sample varies.
     """
     random = np.random.default_rng(seed)
     sample = random.permutation(sample)
@@ -87,25 +87,26 @@ def fit_quantizer(sample: np.ndarray, lists: int, radius: float, recall: float,
     centres = _means(sample, home, directions)
     residuals = (sample - centres[home])[: _CODEWORDS * _POINTS_PER_CENTRE]
     codebooks = np.array([_cluster(part, _CODEWORDS) for part in _subspaces(residuals)])
-    quantizer = Quantizer(directions, centres, codebooks, radius + _SLACK)
+    quantizer = Quantizer(directions, centres, codebooks, radius / 2 + _SLACK)
     if recall >= 1:
         return quantizer
     needed = _margins_needed(quantizer, sample[random.integers(len(sample), size=_CALIBRATION_POINTS)], radius)
-    return replace(quantizer, margin=min(float(np.quantile(needed, recall, method="higher")), radius) + _SLACK)
+    return replace(quantizer, margin=float(np.quantile(needed, recall, method="higher")) + _SLACK)
 
 
 def _margins_needed(quantizer: Quantizer, points: np.ndarray, radius: float) -> np.ndarray:
-    """Move each point by ``radius`` towards its nearest other point and towards any other, and see where it lands."""
+    """Move each point by ``radius`` towards its nearest neighbour and any other point, and measure both to the border."""
     cosine, needed = 1 - radius**2 / 2, []
     step = min(quantizer.rows_at_once, _SCORES_AT_ONCE // len(points))
     for start in range(0, len(points), step):
         origins = points[start : start + step]
-        similarity, (_, borders) = origins @ points.T, quantizer.assign(origins)
+        similarity, (home, borders) = origins @ points.T, quantizer.assign(origins)
         nearest = np.where(similarity < 1 - _SLACK, similarity, -2).argmax(axis=1)
         for targets in (points[nearest], points[::-1][start : start + step]):
             sideways = _normalized(targets - (targets * origins).sum(axis=1, keepdims=True) * origins)
-            landed = _nearest(cosine * origins + (1 - cosine**2) ** 0.5 * sideways, quantizer.directions)
-            needed.append(borders[np.arange(len(origins)), landed])
+            landed, borders_back = quantizer.assign(cosine * origins + (1 - cosine**2) ** 0.5 * sideways)
+            trial = np.arange(len(origins))
+            needed.append(np.minimum(borders[trial, landed], borders_back[trial, home]))
     return np.concatenate(needed)
 
 

@@ -109,4 +109,4 @@ def test_table_lookups_give_the_distances_to_the_decoded_vectors_and_rule_out_mo
     distances = ((decoded[:, None] - queries) ** 2).sum(axis=2)
     assert quantizer.squared_distances(queries, 5, codes) == pytest.approx(distances, abs=1e-5)
     assert quantizer.may_be_within(0.32, queries, 5, codes, errors).mean() < 0.01
-    assert (borders <= quantizer.margin).mean() < 0.2
+    assert (borders <= quantizer.margin).mean() < 0.1
