@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetvitals.functions.times import DAY
-from fleetvitals.runtime import checkpoint, join_lookup
+from fleetvitals.runtime import checkpoint, join_lookup, measured
 
 GROUP_LIMIT_SETTING = "spark.fleetvitals.maxGroupRows"
 
@@ -66,11 +66,10 @@ def with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def hot_groups(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """The groups in `group_sizes` above the limit, or None if there is none. This runs a Spark job."""
     oversize = sizes.where(F.col("group_rows") > group_limit(sizes.sparkSession))
-    hot = checkpoint(with_group(oversize, keys).select("group", "group_rows"))
-    if hot.isEmpty():
-        return None
     group_bytes = F.octet_length(F.col("group").cast("string")) + _PAYLOAD_BYTES_PER_GROUP
-    return HotGroups(keys, hot, *hot.agg(F.max("group_rows"), F.sum(group_bytes)).first())
+    hot = with_group(oversize, keys).select("group", "group_rows")
+    hot, found = measured(hot, checkpoint, largest=F.max("group_rows"), size_bytes=F.sum(group_bytes))
+    return HotGroups(keys, hot, **found) if found["largest"] else None
 
 
 def with_time_slice(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import coverage, inventory, lifecycle, objects, series, slowlog
-from fleetvitals.runtime import checkpoint, join_lookup, materialize
+from fleetvitals.runtime import checkpoint, join_lookup, materialize, measured
 from fleetvitals.sources import (
     configs,
     inventory_sheets,
@@ -170,9 +170,9 @@ def ingest_wide_sheets(
     store: RunStore, files: DataFrame, runs: DataFrame, sparing: DataFrame | None = None, label: str | None = None
 ) -> None:
     """Layer A, for runs that have a hand-made sheet instead of exports."""
-    sheets = materialize(wide_sheets.open_wide_sheets(_as_read(files)))
+    sheets, unreadable = _opened(wide_sheets.open_wide_sheets(_as_read(files)))
     rows = wide_sheets.wide_rows(sheets)
-    with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
+    with _intake(store, runs, unreadable, label) as intake:
         intake.spare(sparing, rows)
         intake.load.append_all(manifest=intake.taken(once_each(sheets)), rejected=intake.rejected(sheets), wide=rows)
 
@@ -183,8 +183,8 @@ def ingest_objects(
     """Layer B: the eight conformed tables, the files that fit none of them, and the manifest."""
     files = _as_read(_layer(inputs, OBJECTS))
     # The files are fetched once. Sorted like this, each table's writer can skip the pages of the other datasets.
-    sources = materialize(object_files.choose_sources(files).sortWithinPartitions("dataset"))
-    with _intake(store, runs, sources.where(~F.col("readable")), label) as intake:
+    sources, unreadable = _opened(object_files.choose_sources(files).sortWithinPartitions("dataset"))
+    with _intake(store, runs, unreadable, label) as intake:
         intake.spare(sparing, object_files.file_records(sources))
         records = object_files.file_records(intake.taken(sources))
         intake.load.append_all(
@@ -210,8 +210,8 @@ def ingest_slowlog(
 ) -> None:
     """Layer C: the typed rows of all recognized exports, and the manifest. ``by_content`` disregards file names."""
     recognize = slowlog_exports.recognize_by_content if by_content else slowlog_exports.recognize
-    exports = materialize(recognize(slowlog_exports.open_exports(_as_read(_layer(inputs, SLOWLOG)))))
-    with _intake(store, runs, exports.where(~F.col("readable")), label) as intake:
+    exports, unreadable = _opened(recognize(slowlog_exports.open_exports(_as_read(_layer(inputs, SLOWLOG)))))
+    with _intake(store, runs, unreadable, label) as intake:
         intake.spare(sparing, exports.where(F.col("status") == "ok"))
         intake.load.append_all(
             manifest=intake.taken(once_each(exports)),
@@ -226,8 +226,8 @@ def ingest_slow_logs(store: RunStore, logs: DataFrame, label: str | None = None)
     The texts are parsed once. Entries that are cut off or have no readable time go to the quarantine with the reason.
     """
     parsed = materialize(slow_logs.parse_entries(_as_read(logs)))
-    counts = materialize(slow_logs.piece_counts(parsed))
-    with _intake(store, counts, counts.where(~F.col("readable")), label) as intake:
+    counts, unreadable = _opened(slow_logs.piece_counts(parsed))
+    with _intake(store, counts, unreadable, label) as intake:
         entries, manifest = intake.taken(slow_logs.numbered(parsed, counts)), slow_logs.log_manifest(counts)
         intake.load.append_all(
             executions=entries.where(F.isnull("reason")),
@@ -250,8 +250,8 @@ def _sheet_intake(
     store: RunStore, inputs: DataFrame, runs: DataFrame, sparing: DataFrame | None, label: str | None
 ) -> Iterator[tuple[Load, DataFrame]]:
     """A load that starts with the inventory sheets' manifest, rejections and rows."""
-    sheets = materialize(inventory_sheets.open_sheets(_as_read(_layer(inputs, INVENTORY))))
-    with _intake(store, runs, sheets.where(~F.col("readable")), label) as intake:
+    sheets, unreadable = _opened(inventory_sheets.open_sheets(_as_read(_layer(inputs, INVENTORY))))
+    with _intake(store, runs, unreadable, label) as intake:
         intake.spare(sparing, sheets.where(F.col("status") == "ok"))
         written = intake.load.append_all(
             manifest=intake.taken(once_each(sheets)),
@@ -265,6 +265,12 @@ def _layer(inputs: DataFrame, layer: str) -> DataFrame:
     return inputs.where(F.col("layer") == layer)
 
 
+def _opened(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files as a table, and those that could not be read. If the write saw none, no later job looks for any."""
+    files, found = measured(files, lost=F.count_if(~F.col("readable")))
+    return files, files.where(~F.col("readable") & F.lit(found["lost"] > 0))
+
+
 def _as_read(files: DataFrame) -> DataFrame:
     """Where the content is fetched and kept anyway, it is the better judge of what was readable."""
     return files.withColumn("readable", F.isnotnull("content"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +18,8 @@ from fleetvitals.sources.folders import Folder
 
 T = TypeVar("T")
 
+_EVENT_WAIT_SECONDS = 10
+
 _scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
 
@@ -86,11 +89,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize` the rows, and take aggregates of them from the write itself rather than from a further job."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
-    return stored, observation.get
+def measured(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``keep`` the rows, and take aggregates of them from the write itself rather than from a further job."""
+    observation, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
+    stored = keep(rows.observe(observation, *named))
+    # The figures come as an event, which an overloaded driver may drop; waiting for it would then never end.
+    arrival, deadline = observation._jo.future(), time.monotonic() + _EVENT_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return stored, observation.get
+        time.sleep(0.005)
+    return stored, stored.agg(*named).first().asDict()
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -56,8 +56,9 @@ def split_by_access(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     included = exports.where("included")
     unreadable, found = measured(included.where(~F.col("readable")).select(*RUN, "path"), files=F.count("*"))
-    readable = included.join(unreadable, "path", "left_anti") if found["files"] else included
-    return readable.withColumn("content", required_content()), unreadable
+    # A table that is known to be empty drops out of every plan that uses it.
+    unreadable = unreadable.where(F.lit(found["files"] > 0))
+    return included.join(unreadable, "path", "left_anti").withColumn("content", required_content()), unreadable
 
 
 def with_labels(files: DataFrame) -> DataFrame:
