@@ -68,3 +68,6 @@ YES_NO_LABELS = (
 )
 YES_WORDS = ("sim", "yes", "y", "true", "1", "enabled", "on", "ativo", "habilitado")
 NO_WORDS = ("nao", "não", "no", "n", "false", "0", "disabled", "off", "inativo", "desabilitado")
+
+# All fields of a sheet, known or not.
+ATTRIBUTES_TYPE = "array<struct<key: string, value: string>>"

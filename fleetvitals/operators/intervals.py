@@ -67,7 +67,8 @@ def _scaled(rows: DataFrame) -> DataFrame:
     length = F.col("end") - F.col("start")
     scale = first_match(((length <= 2**coarser, own) for own, coarser in zip(_SCALES, _SCALES[1:])), _SCALES[-1])
     tags = F.sort_array(F.array_distinct(F.array_compact("tags"))).alias("tags")
-    return rows.where((length > 0) & (F.size("tags") > 0)).select("id", "key", tags, "start", "end", scale.alias("scale"))
+    usable = rows.where((length > 0) & (F.size("tags") > 0))
+    return usable.select("id", "key", tags, "start", "end", scale.alias("scale"))
 
 
 def _slot(time: Column | str) -> Column:
@@ -75,7 +76,7 @@ def _slot(time: Column | str) -> Column:
 
 
 def _visits(probes: DataFrame, cells: DataFrame, scales: list[int]) -> DataFrame:
-    """Each probe with each cell that concerns it. They meet at the coarser of their scales, in their first shared slot."""
+    """Each probe with each cell that concerns it. They meet in their first shared slot of the coarser scale."""
 
     def marks(rows: DataFrame, side: str, start: str, end: str) -> DataFrame:
         rows = rows.withColumnsRenamed({"scale": f"{side}_scale", "tags": f"{side}_tags"})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN
 from fleetvitals.catalog.inventory import (
+    ATTRIBUTES_TYPE,
     AURORA,
     AURORA_FAMILY,
     COMMUNITY_FAMILY,
@@ -117,7 +118,7 @@ def engine_modes(runs: DataFrame, run_profiles: DataFrame) -> DataFrame:
 
 
 def with_attributes_json(settings: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``attributes_json`` to `sheet_settings`: one object of all fields of the run's sheet, unknown ones too."""
+    """Add all fields of the run's sheet to `sheet_settings`: as the list ``attributes``, and as ``attributes_json``."""
     written = collapse(rows).groupBy(*RUN).agg(F.collect_list(F.struct("field", "value")).alias("written"))
     serverless = F.col("deployment_type") == SERVERLESS
     defaulted = {
@@ -131,13 +132,20 @@ def with_attributes_json(settings: DataFrame, rows: DataFrame) -> DataFrame:
     )
     both = settings.withColumn("defaulted", F.array_compact(F.array(*entries))).join(written, RUN, "left")
     others = F.filter("written", lambda entry: ~F.array_contains("defaulted.field", entry["field"]))
-    attributes = F.map_from_entries(F.sort_array(F.coalesce(F.concat("defaulted", others), "defaulted")))
-    return both.select(*settings.columns, F.to_json(attributes).alias("attributes_json"))
+    attributes = F.sort_array(F.coalesce(F.concat("defaulted", others), "defaulted")).cast(ATTRIBUTES_TYPE)
+    listed = both.select(*settings.columns, attributes.alias("attributes"))
+    return listed.withColumn("attributes_json", F.to_json(F.map_from_entries("attributes")))
+
+
+def attribute_entries(stored: DataFrame) -> Column:
+    """The ``key`` and ``value`` of each attribute. The JSON is parsed only where a profile lacks the list."""
+    parsed = json_entries("attributes_json")
+    return F.coalesce("attributes", parsed) if "attributes" in stored.columns else parsed
 
 
 def expand_attributes(stored: DataFrame) -> DataFrame:
-    """One row per entry of ``attributes_json``, numbered in name order. Invalid JSON has no entries."""
-    entries = json_entries("attributes_json")
+    """One row for each of the `attribute_entries`, numbered in name order. Invalid JSON has no entries."""
+    entries = attribute_entries(stored)
     ordered = F.sort_array(F.transform(entries, lambda entry: F.struct(F.lower(entry["key"]), entry.alias("entry"))))
     return stored.select(*RUN, F.posexplode(ordered).alias("index", "item")).select(
         *RUN,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import CRITICAL, OK, RUN, WARNING
 from fleetvitals.catalog.inventory import AURORA, AURORA_FAMILY, FIELDS, LABELS
-from fleetvitals.functions.json_text import json_entries
 from fleetvitals.functions.numbers import whole_text
 from fleetvitals.functions.text import empty_to_null, first_match
 from fleetvitals.operators import inventory
@@ -101,7 +100,7 @@ def with_advice(support: DataFrame) -> DataFrame:
 
 def profile_items(advised: DataFrame) -> DataFrame:
     """Lay out each full profile as the ``section``, ``item`` and text ``value`` of a report, leaving out the blanks."""
-    attributes = F.map_from_entries(json_entries("attributes_json"))
+    attributes = F.map_from_entries(inventory.attribute_entries(advised))
     texts = {
         field.column: F.col(field.column) if field.type == "string" else whole_text(F.col(field.column))
         for field in FIELDS

@@ -69,7 +69,7 @@ def assess(
     with scratch_space():
         collection = Collection(warehouse, run_configs, landing, calendar_records, week, options, instances)
         label = f"{warehouse.assessments.last_commit().number}-{collection.fingerprint()}"
-        results = Reporting(warehouse, collection.run(label), options, label).run()
+        results = Reporting(warehouse, collection.run(label), options, label, instances).run()
     if options.strict:
         ingest.require_metrics(warehouse.metrics)
     return results
@@ -89,7 +89,8 @@ def report_stored(
         raise FileNotFoundError(f"Nothing has been collected under {warehouse.root}.")
     stored = warehouse.collected.read("runs", None if week is None else [week])
     with scratch_space():
-        return Reporting(warehouse, materialize(of_instances(stored, F.col("instance"), instances)), options).run()
+        chosen = materialize(of_instances(stored, F.col("instance"), instances))
+        return Reporting(warehouse, chosen, options, instances=instances).run()
 
 
 def collect_slow_logs(warehouse: Warehouse, landing: Landing | str, runs: DataFrame | None = None) -> DataFrame:

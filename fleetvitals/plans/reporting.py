@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.functions.text import first_match
 from fleetvitals.operators import inventory, objects, series, summary
 from fleetvitals.plans import pages, reports
+from fleetvitals.plans.collection import of_instances
 from fleetvitals.plans.options import Options, run_step
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.runtime import concurrently
@@ -20,9 +22,20 @@ from fleetvitals.sources.store import RunStore
 
 
 class Reporting:
-    """The reports of some ``collected`` runs, which are rows of that table, whichever loads stored their layers."""
-
-    def __init__(self, warehouse: Warehouse, collected: DataFrame, options: Options, label: str | None = None):
+    """The reports of some ``collected`` runs, which are rows of that table, whichever loads stored their layers.
+
+    If the runs were chosen by the names of their ``instances``, those reach the Parquet reader, which skips the others.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        collected: DataFrame,
+        options: Options,
+        label: str | None = None,
+        instances: Sequence[str] | DataFrame | None = None,
+    ):
+        self._names = None if isinstance(instances, DataFrame) else instances
         self.warehouse = warehouse
         self.collected = collected
         self.runs = collected.select(*RUN, *SETTINGS)
@@ -47,7 +60,7 @@ class Reporting:
         # Weeks that this very assessment was the first to write hold no other runs.
         if self.label and commit.label == self.label and not any(piece.is_in(table, self._weeks) for piece in older):
             return store.read(table, self._weeks)
-        return store.read(table, self._weeks, self.runs.select(*RUN))
+        return of_instances(store.read(table, self._weeks, self.runs.select(*RUN)), F.col("instance"), self._names)
 
     def _monitoring(self) -> series.Series:
         exports = partial(self._stored, self.warehouse.metrics)

@@ -52,7 +52,7 @@ INVENTORY = {
         + ", engine_family string, minor_key string, major_key string, compatible_mysql string, "
         "minor_end date, minor_days int, major_end date, major_days int, year1_start date, year1_days int, "
         "year3_start date, year3_days int, extended_end date, extended_days int, "
-        "warning_level string, warning_reasons string, attributes_json string"
+        f"warning_level string, warning_reasons string, attributes_json string, attributes {inventory.ATTRIBUTES_TYPE}"
     ),
 }
 
@@ -174,9 +174,12 @@ ASSESSMENTS = {
 }
 
 
-def _store(folder: str, tables: dict[str, str]) -> cached_property[RunStore]:
+def _store(folder: str, tables: dict[str, str], *clustered: str) -> cached_property[RunStore]:
+    """The ``clustered`` tables are the long ones that reports are built from."""
     schemas = {name: f"{RUN_SCHEMA}, {columns}" for name, columns in tables.items()}
-    return cached_property(lambda self: RunStore(self.spark, f"{self.root}/{folder}", schemas, self.file_format))
+    return cached_property(
+        lambda self: RunStore(self.spark, f"{self.root}/{folder}", schemas, self.file_format, clustered)
+    )
 
 
 class Warehouse:
@@ -185,10 +188,10 @@ class Warehouse:
     configs = _store("configs", CONFIGS)
     collected = _store("collected/runs", COLLECTED)
     inventory = _store("collected/inventory", INVENTORY)
-    metrics = _store("collected/metrics", METRICS)
-    wide_sheets = _store("collected/wide_sheets", WIDE_SHEETS)
-    objects = _store("collected/objects", OBJECTS)
-    slowlog = _store("collected/slowlog", SLOWLOG)
+    metrics = _store("collected/metrics", METRICS, "wide")
+    wide_sheets = _store("collected/wide_sheets", WIDE_SHEETS, "wide")
+    objects = _store("collected/objects", OBJECTS, *objects.COLUMNS)
+    slowlog = _store("collected/slowlog", SLOWLOG, "summaries")
     executions = _store("collected/executions", EXECUTIONS)
     inventory_report = _store("reports/inventory", INVENTORY_REPORT)
     metric_report = _store("reports/metrics", METRIC_REPORT)

@@ -54,7 +54,8 @@ def deployment_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All attributes of each run in name order, as they come back from the JSON object kept in its profile."""
     data = Inputs(spark, data_dir)
-    return inventory.expand_attributes(inventory.with_attributes_json(data.settings, data.table("inventory_rows")))
+    kept = inventory.with_attributes_json(data.settings, data.table("inventory_rows"))
+    return inventory.expand_attributes(kept.drop("attributes"))
 
 
 def inventory_complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,14 @@ class Table:
     """A table's columns, the date column it is partitioned by and, if rows are upserted, their key.
 
     With ``buckets``, each partition is divided by a hash of the key, so that finding a few keys reads little of it.
+    Each file is sorted by ``clustered_by``, so that Parquet skips nearly all its pages under a filter on that.
     """
 
     schema: str
     partition: str | None = "week"
     key: tuple[str, ...] = ()
     buckets: int = 0
+    clustered_by: str | None = None
 
     def bucket(self) -> Column:
         return F.pmod(F.hash(*self.key), F.lit(self.buckets)) if self.buckets else F.lit(0)
@@ -281,6 +283,8 @@ class Load:
         rows, folders = rows.selectExpr(*StructType.fromDDL(table.schema).names), table.partition
         if table.buckets:
             rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
+        if table.clustered_by:
+            rows = rows.sortWithinPartitions(table.partition, table.clustered_by)
         store.folder.claim(whole.path.rstrip("/"))
         store.format.write(rows, f"{store.folder.uri}/{whole.path}", folders)
         pieces = [whole]
@@ -305,12 +309,21 @@ class RunStore(Store):
 
     A load lists the runs that it takes over in the table ``replaced_runs``, or in ``replaced_runs_of_<table>`` if that
     concerns one table only, and readers skip their earlier rows. Compaction drops the lists that hide no row any more.
+    In the ``clustered`` tables, single instances can be read cheaply.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str], file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, str],
+        file_format: str = "parquet",
+        clustered: Collection[str] = (),
+    ):
         self.schemas = dict(schemas)
         lists = dict.fromkeys(map(_list_of_replaced, (None, *schemas)), RUN_SCHEMA)
         tables = {name: Table(schema) for name, schema in (self.schemas | lists).items()}
+        tables |= {name: Table(schemas[name], clustered_by="instance") for name in clustered}
         super().__init__(spark, root, tables, file_format)
 
     @contextmanager
@@ -340,11 +353,12 @@ class RunStore(Store):
         spoiled = concurrently(self.spark, *(partial(self._salvage, load, name, expiry) for name in self.schemas))
         gone = set().union(*spoiled)
         pieces = [piece for piece in load.kept if piece.table in self.schemas and piece not in gone] + load.written
-        if pieces != load.kept:
-            written = [piece for piece in load.base.written if piece.table in self.schemas]
+        written = [piece for piece in load.base.written if piece.table in self.schemas]
+        if not set(written) <= set(pieces):
             # A step whose last load is no longer whole must not be taken for done.
-            label, written = (load.base.label, written) if set(written) <= set(pieces) else (None, [])
-            self._commit(Commit(load.number, label, pieces, written))
+            self._commit(Commit(load.number, None, pieces))
+        elif pieces != load.kept:
+            self._commit(Commit(load.number, load.base.label, pieces, written))
 
     def _salvage(self, load: Load, name: str, expiry: Expiry | None) -> list[Piece]:
         """The pieces of a table that hold a row which is out of force; their other rows are written to ``load``."""

@@ -96,18 +96,22 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 
 
-def shuffled_bytes(rows: DataFrame) -> int:
-    """Compute the rows, and add up the uncompressed sizes that the exchanges of their final plan have written."""
+def plan_total(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute the rows, and add up a metric over the operators of one kind in their final plan."""
 
-    def written(node) -> int:
+    def total(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
-            return written(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
-        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+            return total(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
 
     rows.collect()
-    return written(rows._jdf.queryExecution().executedPlan())
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    return plan_total(rows, "ShuffleExchangeExec", "dataSize")
 
 
 def scratch_entries(spark: SparkSession) -> set[Path]:

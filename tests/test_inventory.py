@@ -63,12 +63,14 @@ def test_invalid_json_has_no_attributes(spark):
     assert tuples(attributes, "list_no", "field", "value") == [(1, "a", "1"), (2, "B", '"é'), (3, "b", None)]
 
 
-def test_attributes_of_any_length_survive_their_json(spark):
+def test_attributes_of_any_length_survive_both_their_json_and_their_list(spark):
     long_name, long_value = '"😀\\\x01' * 20_000, "x" * 20_000_001
     rows, _, settings = sheet(spark, (None, long_name, "null"), (None, "note", long_value))
-    attributes = inventory.expand_attributes(inventory.with_attributes_json(settings, rows))
+    kept = inventory.with_attributes_json(settings, rows)
     defaults = {"DB identifier": None, "DB name": None, "Engine": "MySQL Community"}
-    assert dict(tuples(attributes, "field", "value")) == {long_name: "null", "note": long_value, **defaults}
+    for stored in (kept.drop("attributes"), kept.withColumn("attributes_json", kept["instance"])):
+        attributes = inventory.expand_attributes(stored)
+        assert dict(tuples(attributes, "field", "value")) == {long_name: "null", "note": long_value, **defaults}
 
 
 def test_members_that_are_no_text_are_kept_beside_short_and_long_names(spark):
