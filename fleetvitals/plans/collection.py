@@ -193,12 +193,16 @@ def _with_own_calendars(
 ) -> tuple[DataFrame, DataFrame]:
     """The configs, now rejected if their calendar folder is missing, and the records of all calendars that apply."""
     if fleet_wide is None:
-        return landing.own_calendars(materialize(checked.fillna(calendars.DEFAULT_FOLDER, configs.SUPPORT_DIR)))
+        checked = checked.fillna(calendars.DEFAULT_FOLDER, configs.SUPPORT_DIR)
     checked, found = measured(checked, named=F.count(configs.SUPPORT_DIR))
-    if not found["named"]:
+    if fleet_wide is not None and not found["named"]:
         return checked, fleet_wide
     checked, records = landing.own_calendars(checked)
-    return checked, records.unionByName(fleet_wide.withColumn(configs.SUPPORT_DIR, F.lit(_FLEET_WIDE)))
+    lost = checked.where(F.col("status") == configs.NO_CALENDARS).select(configs.SUPPORT_DIR).distinct()
+    _warn("runs rejected for calendar folders that do not exist", lost)
+    if fleet_wide is not None:
+        records = records.unionByName(fleet_wide.withColumn(configs.SUPPORT_DIR, F.lit(_FLEET_WIDE)))
+    return checked, records
 
 
 def _hash_of(rows: DataFrame) -> Column:

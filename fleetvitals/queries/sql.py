@@ -40,10 +40,11 @@ def expected_sql(name: str) -> str:
         needs[current] = sorted(set(re.findall(r"(?:FROM|JOIN)\s+(\w+)", texts[current])) & set(files))
         pending += [other for other in needs[current] if other not in texts]
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in TopologicalSorter(needs).static_order())
-    return _expanded(f"WITH {parts}\nSELECT * FROM {name}")
+    return expanded(f"WITH {parts}\nSELECT * FROM {name}")
 
 
-def _expanded(sql: str) -> str:
+def expanded(sql: str) -> str:
+    """The statement with its shorthands written out."""
     innermost = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\{{([^{{}}]*)\}}")
     while innermost.search(sql):
         sql = innermost.sub(lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), sql)

@@ -13,7 +13,7 @@ from fleetvitals.runtime import join_lookup, materialize
 from fleetvitals.sources import trees
 from fleetvitals.sources.yaml_settings import yaml_settings
 
-ACCEPTED, DUPLICATE = "accepted", "duplicate"
+ACCEPTED, DUPLICATE, NO_CALENDARS = "accepted", "duplicate", "no_calendars"
 SETTINGS = ["engine_hint", "tz_offset_hours"]
 LOCATIONS = ["inventory_csv", "wide_sheet", "slowlog_dir"]
 SUPPORT_DIR = "support_dir"

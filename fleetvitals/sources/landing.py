@@ -21,7 +21,16 @@ from fleetvitals.functions.text import first_match, lookup
 from fleetvitals.operators.membership import may_be_among
 from fleetvitals.runtime import concurrently, is_small, join_lookup, materialize, measured
 from fleetvitals.sources import calendars, pieces, trees
-from fleetvitals.sources.configs import ACCEPTED, DUPLICATE, LOCATIONS, SETTINGS, SUPPORT_DIR, filled_in, is_config_path
+from fleetvitals.sources.configs import (
+    ACCEPTED,
+    DUPLICATE,
+    LOCATIONS,
+    NO_CALENDARS,
+    SETTINGS,
+    SUPPORT_DIR,
+    filled_in,
+    is_config_path,
+)
 
 # The kinds of files are the layers, and this second source of layer A.
 WIDE_SHEET = "sheet"
@@ -52,8 +61,8 @@ _RANGES = 16
 class Layout(NamedTuple):
     """Where a fleet departs from the usual places.
 
-    With ``wide_sheets``, a hand-made sheet stands in for missing exports even if no config names it. ``metrics_dir`` and
-    ``objects_dir`` are templates of the folders of layers A and B, as in 'metrics/${week}/{instance}'.
+    With ``wide_sheets``, a hand-made sheet stands in for missing exports even if no config names it. ``metrics_dir``
+    and ``objects_dir`` are templates of the folders of layers A and B, as in 'metrics/${week}/{instance}'.
     """
 
     wide_sheets: bool = False
@@ -133,7 +142,7 @@ class Landing(ABC):
         named = checked_configs.where(follows).select(F.col(SUPPORT_DIR).alias("path")).distinct()
         folders = materialize(self._existing(named))
         found = folders.select(F.col("path").alias(SUPPORT_DIR), F.lit(True).alias("exists"))
-        status = F.when(follows & F.isnull("exists"), "no_calendars").otherwise(F.col("status"))
+        status = F.when(follows & F.isnull("exists"), NO_CALENDARS).otherwise(F.col("status"))
         judged = join_lookup(checked_configs, found, [SUPPORT_DIR], "left").withColumn("status", status)
         files = self._unread(folders).where(_file_name().isin(*calendars.CALENDARS))
         files = files.withColumn(SUPPORT_DIR, _parent("path")).join(found, SUPPORT_DIR, "left_semi")

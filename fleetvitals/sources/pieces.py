@@ -44,7 +44,7 @@ def cut_files(files: DataFrame, root: str, piece_bytes: int, tasks: int) -> Data
 
     A piece of a CSV file is complete once the file's first ``header_bytes`` are put before it. ``lines_before`` counts
     the lines or records of the earlier pieces, and ``file_records`` and ``file_quotes`` are those of the whole file. A
-    file that is cut at lines has its first `HEAD_LINES` as ``head``. One that cannot be read is one piece with no start.
+    file that is cut at lines has its first `HEAD_LINES` as ``head``. An unreadable one is one piece with no start.
     """
 
     @F.arrow_udf(_SURVEY_SCHEMA)

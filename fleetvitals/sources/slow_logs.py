@@ -38,7 +38,8 @@ _ENTRY = (
 )
 # What a server prints whenever it opens the log.
 _BANNER = (
-    rf"[^\r\n]*+(?<=started with:)[\r\n]++(?:(?i:tcp port):{_REST_OF_LINE})?+(?:Time\s++Id\s++Command\s++Argument)?+\s*+"
+    rf"[^\r\n]*+(?<=started with:)[\r\n]++(?:(?i:tcp port):{_REST_OF_LINE})?+"
+    r"(?:Time\s++Id\s++Command\s++Argument)?+\s*+"
 )
 _TRAILING_BANNERS = rf"(?<![^\r\n])(?:{_BANNER})++\z"
 _COMMENTS = rf"\A(?:#{_REST_OF_LINE})*+"

@@ -86,8 +86,8 @@ class FolderExportIngest(ExportIngest):
         return stream_arrivals(watched, self.landing_root, journal, ".csv", **self.pacing)
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        files = join_lookup(batch.withColumns(path_parts()), self.folders, ["folder"])
-        exports = trees.with_content(metric_exports.name_exports(files), self.landing_root, F.lit(pieces.LINES))
+        files = metric_exports.name_exports(join_lookup(batch.withColumns(path_parts()), self.folders, ["folder"]))
+        exports = trees.with_content(files.where("included"), self.landing_root, F.lit(pieces.LINES))
         readable, vanished = metric_exports.split_by_access(exports)
         self.append(load, "rejected", vanished.distinct().withColumn("reason", F.lit("unreadable")))
         self.ingest(load, readable)

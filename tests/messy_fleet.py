@@ -212,7 +212,7 @@ def _executions(random: Random, instance: str, label: date):
             "db_user": random.choice(["app", "App", "", None]),
             "src_ip": random.choice([f"192.0.2.{place}", f"192.0.2.{place + (place % 3 > 0)}", " ", None]),
             "query_time_s": random.choice([None, _NAN, _INF, *(slowness * eighths / 8 for eighths in range(12))]),
-            "lock_time_s": random.choice([None, _NAN, 0.0, 0.25]),
+            "lock_time_s": random.choice([None, _NAN, 0.0, 0.25 if slowness > 1 else 1.25]),
             "rows_sent": random.choice([None, 0, 7]),
             "rows_examined": random.choice([None, 0, 2**40]),
             "received_at": at(time + 5),

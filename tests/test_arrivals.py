@@ -102,7 +102,7 @@ def test_micro_batches_leave_no_scratch_and_no_compacted_loads_behind(spark, tmp
     job.reader_grace = timedelta(0)
     for second in range(3):
         deliver(tmp_path, "slow_executions", entries(second))
-        deliver(tmp_path, "metric_samples", [{"instance": "db", "ts": at(second), "metric": "CPUUtilization", "value": 99}])
+        deliver(tmp_path, "metric_samples", [{**entries(second)[0], "metric": "CPUUtilization", "value": 99}])
         job.catch_up(*(stream_table(spark, str(tmp_path), name) for name in ("slow_executions", "metric_samples")))
         counts.append([len(list((tmp_path / "job").glob(pattern))) for pattern in ("*/load=*", "_commits/*.json")])
     assert scratch_entries(spark) <= before

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetvitals.operators import membership
+from fleetvitals.queries.sql import expected_sql
+from fleetvitals.queries.streams import stream_export_ingest
 from fleetvitals.sources import landing as landing_module
 from fleetvitals.sources.configs import accepted_runs, validate_configs
 from fleetvitals.sources.landing import LandingTable
 from fleetvitals.sources.tables import read_table
-from tests.support import WEEK, at, shuffled_bytes, table, tuples, week, write_tables
+from tests.support import WEEK, assert_same, at, duck, shuffled_bytes, table, tuples, week, write_tables
 
 FILE_BYTES = 100_000
 NAMES = {"0": "layer0_inventory.csv", "A": "ReadIOPS.csv", "B": "db_sizes.tsv", "C": "top_sql_calls.csv"}
@@ -37,7 +39,7 @@ def landing(spark, tmp_path_factory) -> LandingTable:
 
 @pytest.fixture
 def declared(spark):
-    return table(spark, "run_configs", [{"config_path": f"{name}/run.yaml", "instance": name} for name in ("db2", "db7")])
+    return table(spark, "run_configs", [{"config_path": f"{name}/a.yaml", "instance": name} for name in ("db2", "db7")])
 
 
 @pytest.fixture
@@ -85,3 +87,7 @@ def test_a_bloom_filter_loses_no_key_even_when_it_is_crowded(spark, monkeypatch,
 
 def test_nothing_is_among_no_keys(spark):
     assert spark.range(100).where(membership.may_be_among(spark.range(0))).isEmpty()
+
+
+def test_a_stream_of_files_is_pruned_too(spark, messy_dir, cluster_like):
+    assert_same(stream_export_ingest(spark, messy_dir), duck(messy_dir, expected_sql("stream_export_ingest")))

@@ -42,7 +42,7 @@ def test_the_search_within_tiles_agrees_with_all_pairs():
 
     def some(most: int) -> list[tuple]:
         starts = {name: random.randrange(-15, 15) for name in random.sample(range(-40, 40), random.randrange(most))}
-        return [(name, random.randrange(3), "t", start, start + random.randint(1, 12)) for name, start in starts.items()]
+        return [(name, random.randrange(3), "t", low, low + random.randint(1, 12)) for name, low in starts.items()]
 
     for most in [2, 4, 10, 80] * 100:
         if (probes := some(most)) + (others := some(most)):

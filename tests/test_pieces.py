@@ -26,7 +26,7 @@ def read_all(spark, root: str, cut: str | None):
 def test_any_text_gives_the_same_records_in_pieces(spark, tmp_path, configure, cut, piece_bytes):
     configure(trees.PIECE_SETTING, piece_bytes)
     random = Random(piece_bytes)
-    texts = ("﻿" * (no % 7 == 0) + "".join(random.choices(_ATOMS, k=random.randrange(40))) for no in range(500))
+    texts = ("\ufeff" * (no % 7 == 0) + "".join(random.choices(_ATOMS, k=random.randrange(40))) for no in range(500))
     root = write_tree(tmp_path, {f"{no}.csv": text.encode().replace(b"a", b"\xff") for no, text in enumerate(texts)})
     parted, whole = (
         materialize(delimited.split_files(read_all(spark, root, way), detect_tabs=cut == pieces.RECORDS_OR_TABS))
@@ -34,7 +34,8 @@ def test_any_text_gives_the_same_records_in_pieces(spark, tmp_path, configure, c
     )
     assert parted.count() > 2 * whole.count()
     facts, cells = ("path", "header", "delimiter", "record_count", "cut_off"), ("path", "row_no", "cells")
-    assert tuples(parted.select(*facts).distinct()) == tuples(delimited.once_each(parted), *facts) == tuples(whole, *facts)
+    for described in (parted.select(*facts).distinct(), delimited.once_each(parted)):
+        assert tuples(described, *facts) == tuples(whole, *facts)
     assert tuples(delimited.explode_records(parted), *cells) == tuples(delimited.explode_records(whole), *cells)
 
 

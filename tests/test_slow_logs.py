@@ -29,7 +29,7 @@ def entry(statement: str, time: str = "2025-09-01T00:00:01.000250Z", header: str
 
 TRICKY = f"use x;\nSET timestamp=1;\r\nSELECT ';',\n\n # Time: 1\n{BANNER};"
 LOG = [
-    ("﻿" + BANNER + entry("SELECT 1;"), (at(1.00025), "SELECT 1", *USUAL)),
+    ("\ufeff" + BANNER + entry("SELECT 1;"), (at(1.00025), "SELECT 1", *USUAL)),
     (entry("SELECT 1;") + BANNER + BANNER, (at(1.00025), "SELECT 1", *USUAL)),
     (entry(f"{TRICKY};", header=f"{CLIENT}{FIGURES}use shop;\n"), (at(1.00025), TRICKY, *USUAL)),
     (entry("SELECT 'cut") + BANNER, "cut_off"),
@@ -55,7 +55,8 @@ def test_a_log_gives_the_same_entries_however_it_is_cut(spark, tmp_path, configu
     store = Warehouse(spark, tmp_path / "out").executions
     outcomes = [(number, outcome) for number, (_, outcome) in enumerate(LOG, start=1)]
     assert tuples(store.read("executions"), *COLUMNS) == [(no, *row) for no, row in outcomes if isinstance(row, tuple)]
-    assert tuples(store.read("quarantine"), "entry_no", "reason") == [row for row in outcomes if isinstance(row[1], str)]
+    quarantined = tuples(store.read("quarantine"), "entry_no", "reason")
+    assert quarantined == [row for row in outcomes if isinstance(row[1], str)]
     assert tuples(store.read("manifest"), "status", "entries", "quarantined") == [("no_entries", 0, 0), ("ok", 10, 4)]
 
 
