@@ -80,4 +80,5 @@ def _hashed(names: Names, attribute: str) -> list[list[int]]:
         words = [word.lower() for word in _WORD.findall(name)]
         groups += [[word, *(f"{word[:letters]}*{letters}" for letters in _STEM_LETTERS)] for word in words]
         groups.append([f"={'-'.join(words)}"])
-    return [[zlib.crc32(f"{names.kind} {attribute} {token}".encode()) % _BUCKETS for token in group] for group in groups]
+    space = f"{names.kind} {attribute} "
+    return [[zlib.crc32((space + token).encode()) % _BUCKETS for token in group] for group in groups]

@@ -34,8 +34,8 @@ _ROLE_OF_TAG = {tag: ROLES[role] for role, tags in _TAG_ROLES.items() for tag in
 # Names that change the log odds by this much mark an element as furniture, or as the container of the content.
 _CLEAR_SIGN = 2.0
 
-# The first of the `node_features` count furniture around a node, which can only speak against it.
-ADVERSE_FEATURES = 4
+# The first of the `node_features` can only speak against a node, and the next only for it.
+DIRECTIONS = (-1,) * 6 + (1,) * 14
 
 # Element categories of the HTML standard.
 _INLINE = frozenset(
@@ -138,10 +138,14 @@ def node_features(forest: Forest, tokens: TokenModel) -> np.ndarray:
     _, family = np.unique(parent * (forest.look.max() + 1) + forest.look, return_inverse=True)
     twins = np.bincount(family)[family]
 
+    # A word around both the headline and the bulk of the text, as 'widget' is in page builders, means nothing here.
+    doubted = forest.nearest(said[WORST_WORD] < -_CLEAR_SIGN / 2)
+    suspicions = [_largest_by(root, -said[WORST_WORD, doubted] * at) for at in (forest.has("headline"), mass == 1)]
+    cleared = (suspicions == -said[WORST_WORD]).all(axis=0) & (said[WORST_WORD] < 0)
+    said = np.where(cleared, np.maximum(said, 0), said)
     # An id with unknown words may just spell out the heading of its section.
     by_name = said[BY_CLASS] + said[BY_ID] * (said[UNKNOWN_ID_WORDS] == 0)
     furniture = forest.has("furniture") | (by_name < -_CLEAR_SIGN)
-    doubted = forest.nearest(said[WORST_WORD] < -_CLEAR_SIGN / 2)
     marked_aside = furniture | forest.has("header", "form", "control")
     marked_content = (forest.has("article", "main") | (said[CONTAINER] > _CLEAR_SIGN)) & ~marked_aside
     aside, content = forest.nearest(marked_aside), forest.nearest(marked_content)
@@ -150,23 +154,34 @@ def node_features(forest: Forest, tokens: TokenModel) -> np.ndarray:
     has_headline = forest.below(headline) > 0
     with_headline = forest.nearest(has_headline)
     holds_content = forest.below(marked_content) > 0
-    furniture_around = [
+    against = [
         forest.above(marked_aside & ~has_headline),
         forest.above(marked_aside & ~has_headline & ~holds_content),
         forest.above(furniture),
         forest.above(forest.has("control")),
+        link_density,
+        link_density[holder],
+    ]
+    in_favour = [
+        *(said[column][at] for column in (BY_CLASS, BY_ID) for at in (number, holder, doubted)),
+        *(share[at] for at in (number, holder, aside, doubted)),
+        mass[holder],
+        has_headline[aside],
+        forest.above(mass == 1),
+        forest.below(mass == 1),
     ]
     columns = [
-        *furniture_around,
+        *against,
+        *in_favour,
         *(forest.has(role) for role in ROLES),
-        *said,
-        *said[:, doubted],
-        *(value[doubted] for value in (share, link_density, has_headline, forest.below(forest.has("heading")))),
+        *said[WORST_WORD:, doubted],
+        *(value[doubted] for value in (link_density, has_headline)),
         *(forest.has(role)[parent] for role in ("headline", "heading", "paragraph", "list", "table")),
         *(forest.above(forest.has(role)) for role in ("article", "main", "header")),
         forest.above(marked_content),
-        *(value[at] for value in (link_density, share, runs) for at in (number, holder, parent[holder])),
-        *(value[at] for value in (share, has_headline) for at in (aside, content)),
+        *(runs[at] for at in (number, holder, parent[holder])),
+        *(value[parent[holder]] for value in (link_density, share)),
+        *(value[content] for value in (share, has_headline)),
         link_density[parent[parent]],
         chars,
         chars / (forest.end - number),
@@ -182,10 +197,7 @@ def node_features(forest: Forest, tokens: TokenModel) -> np.ndarray:
         holds_content[root],
         forest.below(forest.has("article"))[root],
         forest.below(forest.has("control"))[holder],
-        mass[holder],
         _largest_by(family, mass)[holder],
-        forest.above(mass == 1),
-        forest.below(mass == 1),
         np.bincount(parent)[parent],
         chars / np.maximum(_largest_by(parent, chars), 1),
         twins,

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from fleetvitals.llm.attribute_tokens import Names, TokenModel, fit_token_model
 from fleetvitals.llm.batches import over_texts
 from fleetvitals.llm.boosting import BoostedTrees, fit_trees
-from fleetvitals.llm.dom import ADVERSE_FEATURES, Forest, node_features, parse_pages
+from fleetvitals.llm.dom import DIRECTIONS, Forest, node_features, parse_pages
 from fleetvitals.llm.sampling import bounded_sample
 from fleetvitals.runtime import across_cores, materialize
 
@@ -78,8 +78,8 @@ def fit_extractor(labelled: DataFrame, sample_pages: int = 2000, nodes_per_page:
     width = 1 + node_features(parse_pages([""]), tokens).shape[1]
     packed = sorted(over_sample(examples, pa.binary()).toArrow()[0].to_pylist())
     rows = np.frombuffer(b"".join(packed), np.float32).reshape(-1, width)
-    directions = [-1] * ADVERSE_FEATURES + [0] * (width - 1 - ADVERSE_FEATURES)
-    trees = fit_trees(rows[:, 1:], rows[:, 0] > 0, directions, trees=60, depth=6, rows_per_tree=6000, feature_share=0.7)
+    directions = DIRECTIONS + (0,) * (width - 1 - len(DIRECTIONS))
+    trees = fit_trees(rows[:, 1:], rows[:, 0] > 0, directions, trees=100, depth=6, rate=0.15, feature_share=0.6)
     return Extractor(tokens, trees)
 
 

@@ -58,6 +58,8 @@ _FURNITURE = ("menu", "sidebar", "links", "advert", "notice", "form", "comments"
 # Words that name furniture, but that an article may just as well be about.
 _MISLEADING = sorted({word for part in _FURNITURE for word in _MARKS[part][1].replace("-", " ").split()})
 _ADVERTISING = set(_MARKS["advert"][1].replace("-", " ").split())
+# Words that sites add to the name of any part, and that say nothing about it.
+_NEUTRAL = "item block box inner outer wrapper container area list section field module panel group bar top site".split()
 # How sites note an article's topics, or the state of the page, among the classes of its containers.
 _MODIFIERS = ("tag-{}", "tag-{}", "category-{}", "topic-{}", "has-{}", "with-{}", "no-{}", "{}-open", "{}-closed")
 
@@ -83,22 +85,26 @@ class _Layout:
         self._paragraph_words = self._random.choice(lengths)
         letters = self._random.choice([0, 6, 6])
         self._classes = {part: self._unknown_word()[:letters] for part in _MARKS}
+        self._clutter = self._random.choice([0, 0.3, 1, 1, 1, 1])
         self._misleading = self._random.choice([0, 0.3, 0.9])
         self._main: list[str] = []
 
     def page(self) -> dict[str, str]:
-        column = self._some(0.2, self._menu, self._advert) + self._article()
-        column += self._some(0.3, self._links, self._comments, self._form, self._advert)
-        columns = [self._box("column", column) if self._chance(0.5) else column, self._some(0.5, self._sidebar)]
+        def around(chance: float, *parts: Callable[[], str]) -> str:
+            return self._some(chance * self._clutter, *parts)
+
+        column = around(0.2, self._menu, self._advert) + self._article()
+        column += around(0.3, self._links, self._comments, self._form, self._advert)
+        columns = [self._box("column", column) if self._chance(0.5) else column, around(0.5, self._sidebar)]
         self._random.shuffle(columns)
-        before = self._some(0.5, self._header, self._menu, self._advert, self._notice)
-        after = self._some(0.15, self._comments, self._links, self._advert, self._form) + self._some(0.9, self._footer)
+        before = around(0.5, self._header, self._menu, self._advert, self._notice)
+        after = around(0.15, self._comments, self._links, self._advert, self._form) + around(0.9, self._footer)
         body = before + self._wrapped("".join(columns)) + after
         if self._chance(0.1):
             last_row = after if self._chance(0.5) else self._filler(8)
             body = f"<table><tr><td>{before}<tr><td>{'<td>'.join(columns)}<tr><td>{last_row}</table>"
-        body = self._wrapped(body) + self._some(0.2, self._notice)
-        body = f"<form>{body}</form>" if self._chance(0.04) else body
+        body = self._wrapped(body) + around(0.2, self._notice)
+        body = f"<form>{body}</form>" if self._chance(0.08) else body
         return {"html": f"<body>{body}</body>" if self._chance(0.9) else body, "main_text": " ".join(self._main)}
 
     def _article(self) -> str:
@@ -116,6 +122,8 @@ class _Layout:
             section += plain.format(self._prose(self._paragraph_words))
             bare = self._chance(0.8 if sections == 1 else 0.25)
             body += section if bare else f"<{tag}{self._anchor()}>{section}</{tag}>"
+        # Only its length can tell that a box with the name of furniture holds the article.
+        body = self._nested(body, misleading=0.5 * (len(body) > 1500))
         body += self._some(0.12, self._links, self._comments, self._form, *([self._footer] * (self._tagged == 1)))
         part = self._random.choice(["article"] * 4 + ["column"])
         return self._box(part, title + body) if self._chance(0.85) else title + self._box(part, body)
@@ -128,9 +136,9 @@ class _Layout:
             self._subheading,
             lambda: "<ul>" + self._repeat(lambda: f"<li>{self._prose(8)}</li>", 1, 4) + "</ul>",
             lambda: f"<blockquote><p>{self._prose(20)}</p></blockquote>",
-            lambda: f"<pre>{self._prose(15)}</pre>",
+            lambda: self._nested(f"<pre>{self._prose(15)}</pre>"),
             lambda: f"<figure><img><figcaption>{self._prose(8)}</figcaption></figure>",
-            lambda: f"<table>{self._repeat(row, 1, 3)}</table>",
+            lambda: self._nested(f"<table>{self._repeat(row, 1, 3)}</table>"),
             self._advert,
             self._links,
         ]
@@ -209,7 +217,7 @@ class _Layout:
         if part not in ("comment", "remark") and self._chance(0.25):
             return f'id="{name}"'
         if self._chance(0.25):
-            name = self._random.choice(["{0} {1}", "{0}-{1}", "{1}-{0}", "{0}{1}"]).format(name, self._unknown_word())
+            name = self._random.choice(["{0} {1}", "{0}-{1}", "{1}-{0}", "{0}{1}"]).format(name, self._plain_word())
         if part in ("article", "column", "wrapper") and self._chance(self._misleading):
             name += self._repeat(lambda: " " + self._random.choice(_MODIFIERS).format(self._topic()), 1, 2)
         return f'class="{name}"'
@@ -219,6 +227,16 @@ class _Layout:
         words = [self._topic(), *(self._unknown_word() for _ in range(self._random.randint(1, 2)))]
         return f' id="{"-".join(self._random.sample(words, len(words)))}"' if self._chance(self._misleading) else ""
 
+    def _nested(self, inner: str, misleading: float = 0) -> str:
+        """Within any number of the boxes that templates and page builders put around content."""
+        if not self._chance(0.3):
+            return inner
+        words = (self._plain_word(), self._topic() if self._chance(misleading) else self._plain_word())
+        return self._nested(f'<div class="{"-".join(words)}">{inner}</div>')
+
+    def _plain_word(self) -> str:
+        return self._random.choice(_NEUTRAL) if self._chance(0.5) else self._unknown_word()
+
     def _topic(self) -> str:
         return self._random.choice(_MISLEADING) if self._chance(0.7) else self._unknown_word()
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import html
 import re
 from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
 
 from fleetvitals.llm import html_extraction, layouts, queries
+from tests.llm import site_styles
 from tests.llm.support import duck, frame
 from tests.support import data_dir, tuples
 
@@ -109,6 +111,15 @@ def test_held_out_layouts(spark, extract):
     assert min(hits / len(found), hits / len(wanted)) > 0.97
 
 
+@pytest.mark.parametrize(("styles", "least"), [(site_styles.STUDIED, 0.97), (site_styles.UNSEEN, 0.9)])
+def test_the_styles_of_common_publishing_systems(texts, styles, least):
+    random = Random(1)
+    pages, articles = zip(*(site_styles.filled(template, random) for template in styles.values() for _ in range(25)))
+    found, wanted = (" ".join(side).split() for side in (texts(*pages), articles))
+    hits = sum(map(str.isupper, found))
+    assert min(hits / len(found), hits / len(wanted)) > least
+
+
 def test_markup_is_read_as_a_browser_would(texts):
     cases = {
         "un<b>bro</b>ken<br>line\n\t two": "unbroken line two",
