@@ -129,7 +129,7 @@ def build_manifest(
     A source's leaves ascend by id, null first, and then by digest; repeated rows are leaves of their own. While several
     nodes remain, every ``fanout`` consecutive ones, and those left at the end, become the digest of their digests. The
     subroots, by source with null first, give the root in the same way. An empty table has no root. Other columns play
-    no part; those in ``carry`` are handed on to `Manifest.leaves`, unless it has one of that name.
+    no part, but further ones in ``carry`` are handed on to `Manifest.leaves`.
     """
     if fanout < 2:
         raise ValueError("The fanout must be at least 2.")

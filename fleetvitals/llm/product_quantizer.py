@@ -95,7 +95,7 @@ def fit_quantizer(sample: np.ndarray, lists: int, radius: float, recall: float,
 
 
 def _margins_needed(quantizer: Quantizer, points: np.ndarray, radius: float) -> np.ndarray:
-    """Move each point by ``radius`` towards its nearest neighbour and any other point, and measure both to the border."""
+    """Move each point by ``radius`` towards its nearest and any other; the end closer to the border counts."""
     cosine, needed = 1 - radius**2 / 2, []
     step = min(quantizer.rows_at_once, _SCORES_AT_ONCE // len(points))
     for start in range(0, len(points), step):

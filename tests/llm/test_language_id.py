@@ -99,7 +99,7 @@ def test_predictions_equal_plain_loops_and_ties_go_to_the_first_language(spark):
         data, votes = text.lower().encode(), np.zeros(3)
         for window in (data[start : start + 128] for start in range(0, len(data), 128)):
             padded = window.ljust(130, b"\xff")
-            responses = [np.concatenate([embedding[byte] for byte in padded[at : at + 3]]) @ kernel for at in range(128)]
+            responses = [np.hstack([embedding[byte] for byte in padded[at : at + 3]]) @ kernel for at in range(128)]
             odds = np.exp(np.maximum(np.max(responses, axis=0) + filter_bias, 0) @ output + output_bias)
             votes += len(window) * odds / odds.sum()
         return "abc"[votes.argmax()], pytest.approx(votes.max() / len(data))
