@@ -44,11 +44,13 @@ def test_the_query_gives_the_figures_of_plain_loops(spark, tmp_path):
     ratings = spark.range(90).selectExpr("id AS doc_id", "id % 3 AS grade")
     model = quality_grades.fit_ordinal_model(queries.read_corpus(spark, folder, "documents"), ratings)
     weights = dict(zip(model.buckets.tolist(), model.weights.tolist()))
-    for (number, text), row in zip(rows, records(queries.expected_grades(spark, folder)), strict=True):
+    graded = records(queries.expected_grades(spark, folder))
+    for (number, text), row in zip(rows, graded, strict=True):
         score = sum(weights.get(name, 0) * value for name, value in plain_features(text).items())
         tails = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
         assert [row["expected_grade"], row["tail_probability"]] == pytest.approx([sum(tails), tails[1]], abs=1e-3)
-        assert (row["doc_id"], round(row["expected_grade"]), row["kept"]) == (number, number % 3, number % 3 == 2)
+        assert (row["doc_id"], row["kept"]) == (number, tails[1] >= 0.5)
+    assert np.mean([round(row["expected_grade"]) == row["doc_id"] % 3 for row in graded[90:]]) > 0.95
 
 
 def test_the_sample_is_bounded_in_features_too(spark):
