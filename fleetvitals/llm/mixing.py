@@ -94,8 +94,11 @@ class Mix:
     def _with_pieces(self, docs: DataFrame, *keys: str) -> DataFrame:
         """Each ``row`` of the input beside its ``pieces``, in order, for each value of ``keys``."""
         pieces = F.sort_array(F.collect_list(F.struct("first", "tokens", "shard", "slot")))
-        rows = docs.select(_row_key(self.content), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-        return rows.join(self.pieces.groupBy("row_key", *keys).agg(pieces.alias("pieces")).hint("merge"), "row_key")
+        # As text, the key is joined by the same partitioning as it is grouped by, so the rows are shuffled only once.
+        flat = {"row_key": F.col("row_key").cast("string")}
+        rows = docs.select(_row_key(self.content), F.struct("*").alias("row")).withColumns(flat)
+        taken = self.pieces.withColumns(flat).groupBy("row_key", *keys).agg(pieces.alias("pieces"))
+        return rows.dropDuplicates(["row_key"]).join(taken.hint("merge"), "row_key")
 
 
 def mix_sources(

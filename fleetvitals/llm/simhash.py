@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm.batches import bounded_slices, offsets_of, over_texts, ranges
 from fleetvitals.operators.components import component_roots
+from fleetvitals.operators.membership import may_be_among
 from fleetvitals.runtime import join_lookup, materialize
 
 _BITS = 64
@@ -49,7 +50,8 @@ def near_duplicate_groups(
 
     The component is named by the smallest id that can be reached over links of ``max_distance`` bits or fewer. Null and
     blank texts link like any other. Repeated rows are repeated in the result. A row with a null id joins its group but
-    never names it. Other columns are ignored. ``cell_size`` only sizes the units of work.
+    never names it. Other columns are ignored, and an empty table gives no rows. ``cell_size`` only sizes the units of
+    work.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     rooted = _rooted(prints, "doc_id", max_distance, cell_size)
@@ -65,12 +67,21 @@ def drop_near_duplicates(
     A null id comes last, and a hash of the text decides between equal ids. So a text without a near copy always stays,
     even if it has no id or shares its id with another text.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias("key")
-    prints = docs.select(key, fingerprint("text", shingle_words).alias("fingerprint"))
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
+    prints = materialize(docs.select(key.alias("key"), fingerprint("text", shingle_words).alias("fingerprint")))
     firsts = _rooted(prints, "key", max_distance, cell_size).groupBy("root").agg(F.min("first").alias("key"))
-    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    # The rows are partitioned and sorted by key already, and the survivors grow with the corpus.
-    return rows.join(firsts.hint("merge"), "key", "left_semi").select("row.*")
+    # As text, a key is joined by the same partitioning as it is grouped by.
+    votes = prints.select("key", F.lit(False).alias("first")).union(firsts.select("key", F.lit(True)))
+    figures = (F.max("first").alias("stays"), F.count_if(~F.col("first")).alias("rows"))
+    tally = votes.groupBy(F.col("key").cast("string").alias("key")).agg(*figures)
+    contested = materialize(tally.where(~F.col("stays") | (F.col("rows") > 1)))
+
+    # Only the rows that may have to go are shuffled, and those once.
+    rows = docs.select(key.cast("string").alias("key"), F.struct("*").alias("row"))
+    in_doubt = may_be_among(contested.select("key"))
+    dropped = contested.where(~F.col("stays")).hint("merge")
+    cleared = rows.where(in_doubt).dropDuplicates(["key"]).join(dropped, "key", "left_anti")
+    return rows.where(~in_doubt).union(cleared).select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:

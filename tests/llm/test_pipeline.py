@@ -13,7 +13,7 @@ import corpus_pipeline
 from fleetvitals.llm import bpe, queries, sampling
 from fleetvitals.runtime import materialize
 from tests.llm.support import frame, prose, write_corpus
-from tests.support import records, tuples
+from tests.support import records, shuffled_bytes, tuples
 
 KEY = "q7ZfX2kLp9VwB4nRt8YcJ3mH"
 QUERIES = [
@@ -27,6 +27,7 @@ QUERIES = [
     queries.simhash_groups,
     queries.bpe_round_trip,
     queries.language_predictions,
+    queries.embedding_groups,
     corpus_pipeline.run,
 ]
 
@@ -40,6 +41,7 @@ def stages(spark):
     rows += [(60, long_text, None, None), (61, f"{prose(random, 99)}password = hunter2go and {KEY}", "en", "s0")]
     rows += [(70, rows[0][1], "en", "s1"), (71, long_text + "more", "en", "s2"), rows[1], (None, *rows[2][1:])]
     rows += [(80, None, "en", "s0"), (81, "", None, None), (82, "12 34", "de", "s1")]
+    rows += [(83, "ارتفع النهر طوال الليل وغطى المروج", None, "s0"), (84, f"{KEY} " * 20), (85, "1234 5678 9012 x " * 9)]
     docs = frame(spark, "documents", rows, "score secrets row ids").withColumn("n_chars", F.length("text").cast("long"))
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
@@ -88,6 +90,15 @@ def test_the_ids_decode_to_the_mixed_texts(stages):
     )
 
 
+def test_only_copies_are_shuffled_to_be_dropped_and_the_mix_moves_each_text_once(spark):
+    random = Random(20)
+    rows = [(number, prose(random, 2000), "en", "web") for number in range(30)]
+    docs = materialize(frame(spark, "documents", [*rows, (30, *rows[0][1:])]))
+    size = sum(len(row[1]) for row in rows)
+    assert shuffled_bytes(corpus_pipeline.drop_near_copies(spark, docs, "unused")) < 0.1 * size
+    assert shuffled_bytes(corpus_pipeline.mix_to_weights(spark, docs, "unused")) < 1.3 * size
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     folder = write_corpus(tmp_path)
     with ThreadPoolExecutor(max_workers=4) as pool:
