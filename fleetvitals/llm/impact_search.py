@@ -5,36 +5,46 @@ components have the same quantised magnitude (after Anh and Moffat, SIGIR 2006).
 by descending impact, which is its own weight times that magnitude, and keeps an upper bound on every vector's score.
 It stops once the bounds prove that all but a few vectors are outside the top k, and rescores those exactly.
 
-The index is partitioned into shards of bounded size, and queries meet them in blocks of bounded size.
+The index is partitioned into shards of bounded size. Each shard goes to one task, and the queries stream past it
+in blocks from the shared folder. Shards are searched in growing waves, and each wave tells the next the score that a
+vector must reach, which brings proofs earlier and leaves few hits to shuffle.
 """
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetvitals.llm.batches import offsets_of, ranges
-from fleetvitals.runtime import materialize
+from fleetvitals.llm.batches import offsets_of
+from fleetvitals.runtime import materialize, scratch_folder
+from fleetvitals.sources import task_io
+from fleetvitals.sources.folders import Folder
 
-_SHARD_SCHEMA = (
-    "shard bigint, ids array<bigint>, vectors array<int>, postings array<int>, "
-    "dimension array<int>, low array<int>, high array<int>, length array<int>"
-)
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
-# After these shares of a query's postings, a proof is attempted.
-_PROOF_POINTS = (0.6, 0.7, 0.8, 0.9, 1.0)
+# After these shares of a query's postings, a proof is attempted; after the first only if a score to reach is known.
+_PROOF_POINTS = (0.2, 0.5, 0.6, 0.7, 0.85, 1.0)
+# A proof is made against the k-th best score among this many times k of the vectors with the highest bounds.
+_LEADERS = 16
 # Reading on is not worth while if at most this share of a shard is left to rescore.
 _RESCORED_SHARE = 0.1
+# Vectors up to this length share shards; longer ones only with those of at least half their length.
+_SHORT_BITS = 6
+_WAVE_GROWTH = 16
+# Bounds are summed in double precision, and allowed this share of the greatest possible score for its rounding.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class ImpactIndex:
-    """``shards`` has one row for each `_Shard` that holds a vector; they are numbered below ``count``."""
+    """``shards`` has the ``data`` of each `_Shard` that holds a vector; they are numbered below ``count``."""
 
     shards: DataFrame
     count: int
@@ -51,54 +61,86 @@ def build_index(vectors: DataFrame, shard_postings: int = 2**20, levels: int = 6
     """Index every row (``vec_id``, ``vector`` of integers) in which neither is null; other columns are ignored.
 
     A shard holds about ``shard_postings`` components, whose magnitudes are quantised into ``levels`` steps. Neither
-    changes any result. Short vectors count as padded with zeros. Components so large that a score might not fit a
-    bigint are an error.
+    changes any result. Short vectors count as padded with zeros, but a very long one lengthens no other.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), "vector").dropna()
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    shards = max(1, math.ceil(count * (width or 1) / shard_postings))
+    length_class = F.greatest(F.ceil(F.log2(F.size("vector"))), F.lit(_SHORT_BITS))
+    rows = rows.withColumn("length_class", length_class)
+    shard, count = F.lit(None).cast("bigint"), 0
+    # There is one row for each power of two.
+    for name, members, width in rows.groupBy("length_class").agg(F.count("*"), F.max(F.size("vector"))).collect():
+        shards = max(1, math.ceil(members * width / shard_postings))
+        own = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)) + count
+        shard, count = F.when(F.col("length_class") == name, own).otherwise(shard), count + shards
 
     def build(members: pa.Table) -> pa.Table:
-        shard = _Shard.build(members["vec_id"].to_numpy(), _matrix(members["vector"], width), levels)
-        lists = {name: pa.ListArray.from_arrays([0, array.size], array.ravel()) for name, array in vars(shard).items()}
-        return pa.table({"shard": members["shard"][:1], **lists})
+        built = _Shard.build(members["vec_id"].to_numpy(), _matrix(members["vector"].combine_chunks()), levels)
+        return pa.table({"shard": members["shard"][:1], "data": [built.packed()]})
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)))
-    return ImpactIndex(materialize(dealt.groupBy("shard").applyInArrow(build, _SHARD_SCHEMA)), shards)
+    dealt = rows.select("vec_id", "vector", shard.alias("shard"))
+    return ImpactIndex(materialize(dealt.groupBy("shard").applyInArrow(build, "shard bigint, data binary")), count)
 
 
 def search(
-    index: ImpactIndex, queries: DataFrame, k: int, exclude_own_id: bool = False, block_queries: int = 512
+    index: ImpactIndex,
+    queries: DataFrame,
+    k: int,
+    exclude_own_id: bool = False,
+    block_queries: int = 512,
+    first_wave: int = 16,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best vectors for each query, or of all.
 
     Queries are the rows (``query_id``, ``vector``) in which neither is null. Ties go to the smaller ``vec_id``.
-    Repeated rows count once, on either side. ``exclude_own_id`` passes over vectors with the query's id.
+    Repeated rows count once, on either side, and an empty side gives no rows. ``exclude_own_id`` passes over vectors
+    with the query's id. Components may be of any size; only a leading score that no bigint can hold is an error.
+    ``block_queries`` and the shards in the ``first_wave`` only size the units of work.
     """
-    spark = queries.sparkSession
-    queries = materialize(queries.select(F.col("query_id").cast("bigint"), "vector").dropna().distinct())
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    asked = queries.select(F.col("query_id").cast("bigint"), "vector").dropna().distinct()
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
 
-    def answer(shards: pa.Table, block: pa.Table) -> pa.Table:
+    def wave(shards: range, floored: DataFrame) -> DataFrame:
+        return _hits(index, shards, floored, k, exclude_own_id, block_queries)
+
+    def leading(hits: DataFrame) -> DataFrame:
+        return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+    shards = range(min(first_wave, index.count))
+    best = leading(wave(shards, asked.withColumn("floor", F.lit(None).cast("bigint"))))
+    while shards := range(shards.stop, min(shards.stop * _WAVE_GROWTH, index.count)):
+        best = materialize(best)
+        floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+        best = leading(best.drop("rank").union(wave(shards, asked.join(floors, "query_id", "left"))))
+    return best
+
+
+def _hits(
+    index: ImpactIndex, shards: range, queries: DataFrame, k: int, exclude_own_id: bool, block_queries: int
+) -> DataFrame:
+    """The best ``k`` of each of these shards for each query, as far as they reach its ``floor``."""
+    spark, folder = queries.sparkSession, scratch_folder(queries.sparkSession)
+    queries.select("query_id", "vector", "floor").write.parquet(folder)
+    # Only where shards are too few to keep the cores busy do several tasks share one, each taking some of the queries.
+    uri, lanes = Folder(spark, folder).uri, math.ceil(2 * spark.sparkContext.defaultParallelism / max(len(shards), 1))
+
+    def answer(shard: _Shard, block: pa.RecordBatch) -> pa.RecordBatch:
         hits = [np.zeros((3, 0), np.int64)]
-        if shards.num_rows and block.num_rows:
-            shard = _Shard.from_row(shards)
-            for query_id, query in zip(block["query_id"].to_numpy(), _matrix(block["vector"], shard.vectors.shape[1])):
-                ids, scores = shard.top(query, k, query_id if exclude_own_id else None)
-                hits.append(np.stack((np.full(len(ids), query_id), ids, scores)))
-        return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
-
-    def to_each(rows: DataFrame, name: str, count: int) -> DataFrame:
-        # The work is far larger than its bytes, so adaptive execution must not merge these partitions.
-        tasks = min(4 * index.count * blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        numbers = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
-        return rows.withColumn(name, numbers).repartition(tasks, "shard", "block")
-
-    shards = to_each(index.shards, "block", blocks)
-    asked = to_each(queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))), "shard", index.count)
-    hits = shards.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(answer, _HIT_SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        for query_id, vector, floor in zip(block["query_id"].to_pylist(), block["vector"], block["floor"].to_pylist()):
+            query = vector.values.fill_null(0).to_numpy()
+            ids, scores = shard.top(query, k, query_id if exclude_own_id else None, floor)
+            hits.append(np.stack((np.full(len(ids), query_id), ids, scores)))
+        return pa.record_batch(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, lane in (row for batch in batches for row in zip(batch["data"], batch["lane"].to_pylist())):
+            shard = _Shard.unpacked(data.as_py())
+            for block in task_io.parquet_batches(uri, block_queries):
+                yield answer(shard, block.take(np.arange(lane, len(block), lanes)))
+
+    rows = index.shards.where(F.col("shard").between(shards.start, shards.stop - 1))
+    rows = rows.select("data", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
+    # The work is far larger than its bytes, so each shard and lane gets a task.
+    return rows.repartition(max(len(shards), 1) * lanes).mapInArrow(answer_all, _HIT_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -122,58 +164,96 @@ class _Shard:
         ids, vectors = distinct[:, 0], distinct[:, 1:]
         position, dimension = np.nonzero(vectors)
         value = vectors[position, dimension]
-        level = np.sign(value) * -(-np.abs(value) * levels // np.abs(value).max(initial=1))
-        segment = dimension * (2 * levels + 1) + level
+        # The steps are sized without the rare giants, which share a level of their own.
+        magnitude = np.abs(value, dtype=float)
+        step = (np.quantile(magnitude, 0.9999) if len(value) else 1) / levels
+        level = np.sign(value) * np.minimum(np.ceil(magnitude / step), 2 * levels).astype(int)
+        segment = dimension * (4 * levels + 1) + level
         order = np.argsort(segment, kind="stable")
         _, starts, length = np.unique(segment[order], return_index=True, return_counts=True)
         low, high = np.minimum.reduceat(value[order], starts), np.maximum.reduceat(value[order], starts)
-        narrow = (vectors, position[order], dimension[order][starts], low, high, length)
-        return cls(ids, *(array.astype(np.int32) for array in narrow))
+        return cls(ids, vectors, position[order], dimension[order][starts], low, high, length)
+
+    def packed(self) -> bytes:
+        """The arrays in NumPy's file format, each in the narrowest type that holds it."""
+        file = io.BytesIO()
+        np.savez(file, *(_narrowed(getattr(self, field.name)) for field in fields(self)))
+        return file.getvalue()
 
     @classmethod
-    def from_row(cls, row: pa.Table) -> _Shard:
-        ids, vectors, *rest = (row[field.name][0].values.to_numpy().astype(np.int64) for field in fields(cls))
-        return cls(ids, vectors.reshape(len(ids), -1), *rest)
-
-    def top(self, query: np.ndarray, k: int, excluded_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k``."""
-        members = self.possible_members(query, k, np.flatnonzero(self.ids != excluded_id))
-        scores = self.vectors[members] @ query
+    def unpacked(cls, data: bytes) -> _Shard:
+        return cls(*(array.astype(np.int64) for array in np.load(io.BytesIO(data)).values()))
+
+    @cached_property
+    def _starts(self) -> list[int]:
+        return offsets_of(self.length).tolist()
+
+    @cached_property
+    def _largest(self) -> np.ndarray:
+        """The greatest magnitude in each dimension."""
+        return np.abs(self.vectors, dtype=float).max(axis=0)
+
+    def top(
+        self, query: np.ndarray, k: int, excluded_id: int | None, floor: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best ``k``, as far as they reach ``floor``."""
+        width, least = self.vectors.shape[1], -math.inf if floor is None else floor
+        query = np.concatenate((query[:width], np.zeros(max(width - len(query), 0), np.int64)))
+        members = self.possible_members(query, k, np.flatnonzero(self.ids != excluded_id), least)
+        exact_type = np.int64 if np.abs(query, dtype=float) @ self._largest < 2.0**62 else object
+        scores = self.vectors[members] @ query.astype(exact_type)
         best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[members[best]], scores[best]
+        best = best[scores[best] >= least]
+        if any(abs(score) >= 2**63 for score in scores[best].tolist()):
+            raise OverflowError("A score is too large for a bigint.")
+        return self.ids[members[best]], scores[best].astype(np.int64)
 
-    def possible_members(self, query: np.ndarray, k: int, eligible: np.ndarray) -> np.ndarray:
-        """The ascending positions among ``eligible`` that cannot be proved to lie outside the top ``k``."""
+    def possible_members(self, query: np.ndarray, k: int, eligible: np.ndarray, floor: float = -math.inf) -> np.ndarray:
+        """The ascending positions among ``eligible`` that cannot be proved to miss the top ``k`` or the ``floor``."""
         if len(eligible) <= k:
             return eligible
+        query = query.astype(float)
+        greatest = max(np.abs(query) @ self._largest, 1)
         at_low, at_high = query[self.dimension] * self.low, query[self.dimension] * self.high
         most, impact = np.maximum(at_low, at_high), np.maximum(np.abs(at_low), np.abs(at_high))
         order = np.argsort(-impact)[: np.count_nonzero(impact)]
-        starts, read = offsets_of(self.length), offsets_of(self.length[order])
-        gathered, seen, done = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), np.int64), 0
-        for stop in np.searchsorted(read, np.multiply(_PROOF_POINTS, read[-1])):
-            segments, done = order[done:stop], stop
-            postings = self.postings.take(ranges(starts[segments], self.length[segments]))
-            np.add.at(gathered, postings, np.repeat(most[segments], self.length[segments]))
-            seen += np.bincount(postings, minlength=len(seen))
+        read = offsets_of(self.length[order])
+        # One exact sum per vector holds its count of postings in the high bits, and their contributions in the low.
+        one_posting = 2.0 ** (52 - len(query).bit_length())
+        unit = 4 * greatest / one_posting
+        addends, sums, done = np.ceil(most / unit) + one_posting, np.zeros(len(self.ids)), 0
+        for stop in np.searchsorted(read, np.multiply(_PROOF_POINTS[floor == -math.inf :], read[-1])):
+            segments, done = np.sort(order[done:stop]), stop
+            self._accumulate(sums, segments, addends)
+            seen = np.rint(sums / one_posting)
 
             # A vector not yet met in n dimensions can gain no more than the n largest contributions still unread.
-            unread = np.zeros(len(query), np.int64)
+            unread = np.zeros(len(query))
             np.maximum.at(unread, self.dimension[order[done:]], most[order[done:]])
-            bound = (gathered + offsets_of(np.sort(unread)[::-1]).take(len(query) - seen))[eligible]
-            leaders = eligible[np.argpartition(bound, -k)[-k:]]
-            members = eligible[bound >= (self.vectors[leaders] @ query).min()]
+            gains = np.cumulative_sum(np.sort(unread)[::-1], include_initial=True)[::-1]
+            bound = ((sums - seen * one_posting) * unit + gains.take(seen.astype(int)))[eligible]
+            leaders = eligible[np.argpartition(bound, -min(_LEADERS * k, len(bound)))[-_LEADERS * k :]]
+            floor = max(floor, np.sort(self.vectors[leaders] @ query)[-k])
+            members = eligible[bound >= floor - _ROUNDING * greatest]
             if len(members) <= max(k, _RESCORED_SHARE * len(eligible)):
                 break
         return members
 
+    def _accumulate(self, sums: np.ndarray, segments: np.ndarray, addends: np.ndarray) -> None:
+        """Give each posting of these ascending segments its segment's addend. Neighbours are read as one stretch."""
+        apart = np.diff(segments, prepend=-2, append=-2) != 1
+        for first, stop in zip(segments[apart[:-1]].tolist(), (segments[apart[1:]] + 1).tolist()):
+            postings = self.postings[self._starts[first] : self._starts[stop]]
+            np.add.at(sums, postings, addends[first:stop].repeat(self.length[first:stop]))
+
+
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors as rows, padded with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max()), np.int64)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().fill_null(0).to_numpy()
+    return matrix
+
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows, padded with zeros or cut to ``width``; further components would only meet zeros."""
-    lists = vectors.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), max(width, lengths.max())), np.int64)
-    matrix.ravel()[ranges(np.arange(len(lists)) * matrix.shape[1], lengths)] = lists.flatten().fill_null(0).to_numpy()
-    if np.abs(matrix, dtype=float).max(initial=0) ** 2 * max(width, 1) >= 2.0**62:
-        raise OverflowError("The components are too large for scores to fit a bigint.")
-    return matrix[:, :width]
+def _narrowed(integers: np.ndarray) -> np.ndarray:
+    return integers.astype(np.min_scalar_type(min(int(integers.min(initial=0)), ~int(integers.max(initial=0)))))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetvitals.llm import expected_sql, impact_search, queries
 from tests.llm.support import duck, write_corpus
-from tests.support import assert_same, data_dir, tuples
+from tests.support import assert_same, data_dir, shuffled_bytes, tuples
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
 
@@ -21,7 +21,8 @@ def test_the_query_returns_what_its_sql_states(spark, tmp_path):
         assert_same(queries.nearest_embeddings(spark, folder), duck(folder, expected_sql.NEAREST_EMBEDDINGS))
 
 
-def test_many_shards_and_blocks_give_exact_results_through_ties(spark):
+@pytest.mark.parametrize("first_wave", [1, 16])
+def test_many_shards_and_blocks_give_exact_results_through_ties(spark, first_wave):
     random = np.random.default_rng(13)
     vectors = {number: random.integers(-3, 4, random.integers(0, 7)).tolist() for number in range(200)}
     vectors |= dict.fromkeys(range(200, 300), [3, 3, 3])
@@ -39,8 +40,8 @@ def test_many_shards_and_blocks_give_exact_results_through_ties(spark):
 
     index = impact_search.build_index(table(vectors), shard_postings=600, levels=2)
     assert index.shards.count() == 6
-    found = impact_search.search(index, table(asked).withColumnRenamed("vec_id", "query_id"), 4, True, block_queries=10)
-    assert tuples(found) == expected
+    blocks = table(asked).withColumnRenamed("vec_id", "query_id")
+    assert tuples(impact_search.search(index, blocks, 4, True, block_queries=10, first_wave=first_wave)) == expected
 
 
 @pytest.mark.parametrize("levels", [1, 8, 1000])
@@ -56,6 +57,24 @@ def test_no_member_of_the_top_k_is_ever_ruled_out(levels, density):
     assert levels < 1000 or max(rescored) <= 200
 
 
-def test_scores_that_could_overflow_are_an_error(spark):
+def test_giant_components_and_lengths_give_exact_scores_unless_one_overflows(spark):
+    rows = [(1, [2**40, 2**40 - 1]), (2, [512_000_000]), (3, [0] * 100_000 + [1])]
+    index = impact_search.build_index(spark.createDataFrame(rows + [(n, [n, 0]) for n in range(4, 200)], SCHEMA))
+    assert index.shards.agg(F.sum(F.length("data"))).first()[0] < 120_000
+
+    def best(vector: list[int]) -> list[tuple]:
+        asked = spark.createDataFrame([(0, vector)], "query_id bigint, vector array<bigint>")
+        return tuples(impact_search.search(index, asked, 2), "rank", "vec_id", "score")
+
+    assert best([2**30, -(2**30)]) == [(1, 2, 512_000_000 * 2**30), (2, 199, 199 * 2**30)]
+    assert best([-(2**30), 2**30]) == [(1, 3, 0), (2, 1, -(2**30))]
     with pytest.raises(PythonException, match="too large"):
-        impact_search.build_index(spark.createDataFrame([(1, [2**40])], SCHEMA))
+        best([2**30])
+
+
+def test_more_blocks_of_queries_move_no_more_of_the_index(spark):
+    vector = "transform(sequence(1, 64), n -> hash(id, n) % 99) AS vector"
+    vectors = spark.range(3000).selectExpr("id AS vec_id", vector)
+    index, asked = impact_search.build_index(vectors), vectors.limit(20).withColumnRenamed("vec_id", "query_id")
+    one, many = (shuffled_bytes(impact_search.search(index, asked, 1, block_queries=size)) for size in (20, 1))
+    assert many == one
