@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--tz-offset-hours", type=int, default=DEFAULT_OPTIONS.tz_offset_hours, help="UTC offset if a config has none")
     add("--engine", help="engine hint that decides which metric exports are ingested, whatever the configs say")
     add("--as-of", type=date.fromisoformat, help="count support deadlines from this day, not from each run's week")
+    add("--run-buckets", type=int, help="from now on store the wide series in this many buckets by run; 0 for none")
     add("--strict", action="store_true", help="fail at the end if a run lacks a required metric")
 
     report = commands.add_parser("report", parents=[reporting], help="build reports from the stored tables alone")

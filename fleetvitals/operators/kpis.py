@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fleetvitals.catalog import RUN, metrics
 from fleetvitals.catalog.metrics import WIDE_COLUMNS
 from fleetvitals.operators import series
-from fleetvitals.operators.percentiles import aggregate_with_percentiles
+from fleetvitals.operators.percentiles import aggregate_in_place, aggregate_with_percentiles
+from fleetvitals.operators.placement import RUN_KEY
 from fleetvitals.operators.ranking import ranked
 from fleetvitals.runtime import computed_once, join_lookup, materialize
 
@@ -56,25 +57,29 @@ def monitored_runs(reported: DataFrame, modes: DataFrame) -> DataFrame:
     return materialize(modes.join(reported, RUN))
 
 
-def vitals(readings: DataFrame, monitored: DataFrame, reported: DataFrame | None = None) -> DataFrame:
+def vitals(
+    readings: DataFrame, monitored: DataFrame, reported: DataFrame | None = None, settled: DataFrame | None = None
+) -> DataFrame:
     """One row per monitored run: its ``sample_times``, ``first_ts``, ``last_ts`` and a struct for each of the `KPIS`.
 
     A struct holds the series' ``points``, ``min``, ``avg``, exact ``p95`` and ``max``, and is null where the series
     does not apply. Only the source metrics are summarized, in one aggregation; units and capacities are then applied to
-    one row per run. Pass `series.Series.reported` if ``readings`` has runs that are not monitored.
+    one row per run. Pass `series.Series.reported` if ``readings`` has runs that are not monitored. The ``settled``
+    readings of further runs (see `operators.placement`) are summarized without a shuffle.
     """
     sources = list(dict.fromkeys(WIDE_COLUMNS[kpi.source] for kpi in KPIS.values()))
     basics = "named_struct('points', count({0}), 'min', min({0}), 'avg', avg({0}), 'max', max({0})) AS {0}"
-    summary = aggregate_with_percentiles(
-        readings.select(*RUN, "ts", *sources),
-        RUN,
+    wanted = (
         {f"{source}_p{percent}": (source, percent / 100) for source in sources for percent in (5, 95)},
         F.count("*").alias("sample_times"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         *(F.expr(basics.format(source)) for source in sources),
-        sizes=(monitored if reported is None else reported).select(*RUN, F.col("datapoints").alias("group_rows")),
     )
+    sizes = (monitored if reported is None else reported).select(*RUN, F.col("datapoints").alias("group_rows"))
+    summary = aggregate_with_percentiles(readings.select(*RUN, "ts", *sources), RUN, *wanted, sizes=sizes)
+    if settled is not None:
+        summary = summary.unionByName(aggregate_in_place(settled, [RUN_KEY, *RUN], *wanted).drop(RUN_KEY))
 
     def levels(kpi: Kpi) -> Column:
         raw = F.expr("array({0}.min, {0}_p5, {0}.avg, {0}_p95, {0}.max)".format(WIDE_COLUMNS[kpi.source]))

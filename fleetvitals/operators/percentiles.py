@@ -36,15 +36,20 @@ def aggregate_with_percentiles(
     return _by_sorting(ordinary_rows, keys, percentiles, others).union(_by_bands(hot_rows, hot, percentiles, others))
 
 
-def _by_sorting(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, others: Sequence[Column]) -> DataFrame:
+def aggregate_in_place(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, *others: Column) -> DataFrame:
+    """`aggregate_with_percentiles` for rows that are already partitioned by some of the keys and have no hot group."""
     lists = {column: f"ordered_{column}" for column, _ in percentiles.values()}
     ordered = (F.sort_array(F.collect_list(column)).alias(name) for column, name in lists.items())
-    # Lists do not shrink in a partial aggregation, so it is cheaper to shuffle the plain rows.
-    groups = rows.repartition(*keys).groupBy(*keys).agg(*others, *ordered)
+    groups = rows.groupBy(*keys).agg(*others, *ordered)
     exact = {name: _interpolated(lists[column], fraction) for name, (column, fraction) in percentiles.items()}
     return groups.withColumns(exact).drop(*lists.values())
 
 
+def _by_sorting(rows: DataFrame, keys: Sequence[str], percentiles: Percentiles, others: Sequence[Column]) -> DataFrame:
+    # Lists do not shrink in a partial aggregation, so it is cheaper to shuffle the plain rows.
+    return aggregate_in_place(rows.repartition(*keys), keys, percentiles, *others)
+
+
 def _interpolated(ordered: str, fraction: float) -> Column:
     position = f"({fraction}D * (size({ordered}) - 1))"
     lower, upper = (f"get({ordered}, int({nearest}{position}))" for nearest in ("floor", "ceil"))

@@ -19,6 +19,7 @@ from fleetvitals.catalog.metrics import (
     WRITE_IOPS,
 )
 from fleetvitals.functions.numbers import is_finite
+from fleetvitals.operators.placement import RUN_KEY, join_runs
 from fleetvitals.runtime import join_lookup
 
 MEMORY_HEADROOM = ["mem_free_gib", "mem_free_pct"]
@@ -167,7 +168,7 @@ def with_headroom(readings: DataFrame, monitored: DataFrame) -> DataFrame:
         **headroom(FREE_MEMORY, F.col(MEASURED[FREE_MEMORY])),
         **headroom(FREE_STORAGE, F.col(MEASURED[FREE_STORAGE])),
     }
-    return join_lookup(readings, monitored, RUN).withColumns(derived).drop(*monitored.drop(*RUN).columns)
+    return join_runs(readings, monitored).withColumns(derived).drop(RUN_KEY, *monitored.drop(*RUN).columns)
 
 
 def headroom(metric: str, free_bytes: Column) -> dict[str, Column]:

@@ -46,7 +46,7 @@ def run_assessment(
     landing = _landing_folder(spark, input_root)
     if calendar_dir and not Folder(spark, calendar_dir).exists():
         log.warning("There is no calendar folder at %s, so no end of support will be reported.", calendar_dir)
-    warehouse = Warehouse(spark, output_root, options.file_format)
+    warehouse = Warehouse(spark, output_root, options.file_format, options.run_buckets)
     with scratch_space():
         run_configs, calendar_records = concurrently(
             spark,

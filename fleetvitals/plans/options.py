@@ -33,6 +33,7 @@ class Options:
         preview_chars: The length of statement previews.
         thresholds: The levels at which findings fire.
         file_format: How the tables under an output root are stored, 'parquet' or 'csv'.
+        run_buckets: In how many buckets the wide series are stored, see `Warehouse`; by default as before.
         pages_root: Where to publish the reports as HTML pages, if at all.
     """
 
@@ -49,6 +50,7 @@ class Options:
     preview_chars: int = 800
     thresholds: Thresholds = DEFAULT_THRESHOLDS
     file_format: str = "parquet"
+    run_buckets: int | None = None
     pages_root: str | None = None
 
     @property

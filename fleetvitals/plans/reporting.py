@@ -12,6 +12,7 @@ from fleetvitals.catalog import INVENTORY, LAYER_NAMES, METRICS, OBJECTS, RUN, S
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.functions.text import first_match
 from fleetvitals.operators import inventory, objects, series, summary
+from fleetvitals.operators.placement import join_runs
 from fleetvitals.plans import pages, reports
 from fleetvitals.plans.collection import of_instances
 from fleetvitals.plans.options import Options, run_step
@@ -55,17 +56,20 @@ class Reporting:
             return load.append_all(results=self._results(), steps=self._outcomes())["results"]
 
     def _stored(self, store: RunStore, table: str) -> DataFrame:
+        return self._chosen(store, table, store.read(table, self._weeks))
+
+    def _chosen(self, store: RunStore, table: str, rows: DataFrame) -> DataFrame:
         commit = store.last_commit()
         older = set(commit.pieces) - set(commit.written)
         # Weeks that this very assessment was the first to write hold no other runs.
         if self.label and commit.label == self.label and not any(piece.is_in(table, self._weeks) for piece in older):
-            return store.read(table, self._weeks)
-        return of_instances(store.read(table, self._weeks, self.runs.select(*RUN)), F.col("instance"), self._names)
+            return rows
+        chosen = join_runs(rows, self.runs.select(*RUN), "left_semi").select(rows.columns)
+        return of_instances(chosen, F.col("instance"), self._names)
 
-    def _monitoring(self) -> series.Series:
-        exports = partial(self._stored, self.warehouse.metrics)
+    def _monitoring(self, readings: DataFrame) -> series.Series:
         sheets = partial(self._stored, self.warehouse.wide_sheets)
-        exported = series.Series(exports("wide"), series.reported_metrics(exports("manifest")))
+        exported = series.Series(readings, series.reported_metrics(self._stored(self.warehouse.metrics, "manifest")))
         if not self._weeks & self.warehouse.wide_sheets.partitions("manifest"):
             return exported
         return exported.filled_from(series.Series.from_sheets(sheets("wide"), sheets("manifest")))
@@ -76,8 +80,10 @@ class Reporting:
 
     def _metrics(self) -> None:
         modes = inventory.engine_modes(self.runs, self._stored(self.warehouse.inventory, "profiles"))
-        store = self.warehouse.metric_report
-        self._step(reports.report_metrics, store, self._monitoring(), modes, self.options.thresholds)
+        chosen, store = partial(self._chosen, self.warehouse.metrics, "wide"), self.warehouse.metric_report
+        with self.warehouse.metrics.read_by_run("wide", self._weeks) as (scattered, settled):
+            monitoring, settled = self._monitoring(chosen(scattered)), None if settled is None else chosen(settled)
+            self._step(reports.report_metrics, store, monitoring, modes, self.options.thresholds, settled=settled)
 
     def _objects(self) -> None:
         tables = (objects.as_records(self._stored(self.warehouse.objects, dataset), dataset) for dataset in COLUMNS)
@@ -109,7 +115,7 @@ class Reporting:
         fired = warehouse.combined_report.read_last_load("findings").where(F.col("layer") != INVENTORY)
         slowlog_files = warehouse.slowlog_report.read_last_load("files")
         parts = (
-            self._monitoring().reported.select(*RUN, "datapoints"),
+            self._monitoring(self._stored(warehouse.metrics, "wide")).reported.select(*RUN, "datapoints"),
             self._stored(warehouse.objects, "manifest").groupBy(*RUN).agg(F.sum("row_count").alias("object_rows")),
             slowlog_files.groupBy(*RUN).agg(F.sum("row_count").alias("slowlog_rows")),
             self._stored(warehouse.inventory, "profiles").select(*RUN, "deployment_type"),

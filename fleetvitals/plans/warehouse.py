@@ -174,21 +174,28 @@ ASSESSMENTS = {
 }
 
 
-def _store(folder: str, tables: dict[str, str], *clustered: str) -> cached_property[RunStore]:
-    """The ``clustered`` tables are the long ones that reports are built from."""
+def _store(folder: str, tables: dict[str, str], *clustered: str, by_run: Iterable[str] = ()) -> cached_property:
+    """The ``clustered`` tables are the long ones that reports are built from; those ``by_run`` may be bucketed."""
     schemas = {name: f"{RUN_SCHEMA}, {columns}" for name, columns in tables.items()}
-    return cached_property(
-        lambda self: RunStore(self.spark, f"{self.root}/{folder}", schemas, self.file_format, clustered)
-    )
+
+    def opened(self: Warehouse) -> RunStore:
+        bucketed = dict.fromkeys(by_run, self.run_buckets)
+        return RunStore(self.spark, f"{self.root}/{folder}", schemas, self.file_format, clustered, bucketed)
+
+    return cached_property(opened)
 
 
 class Warehouse:
-    """All stores under one output root, for example ``Warehouse(spark, root).metric_report.read("kpis")``."""
+    """All stores under one output root, for example ``Warehouse(spark, root).metric_report.read("kpis")``.
+
+    With ``run_buckets``, the wide series are written in that many buckets, and reports on them shuffle no readings.
+    Later loads keep that layout until another number is given; 0 ends it.
+    """
 
     configs = _store("configs", CONFIGS)
     collected = _store("collected/runs", COLLECTED)
     inventory = _store("collected/inventory", INVENTORY)
-    metrics = _store("collected/metrics", METRICS, "wide")
+    metrics = _store("collected/metrics", METRICS, "wide", by_run=["wide"])
     wide_sheets = _store("collected/wide_sheets", WIDE_SHEETS, "wide")
     objects = _store("collected/objects", OBJECTS, *objects.COLUMNS)
     slowlog = _store("collected/slowlog", SLOWLOG, "summaries")
@@ -201,10 +208,11 @@ class Warehouse:
     pages = _store("reports/pages", PAGES)
     assessments = _store("assessments", ASSESSMENTS)
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", run_buckets: int | None = None):
         self.spark = spark
         self.root = str(root)
         self.file_format = file_format
+        self.run_buckets = run_buckets
 
     def stores(self) -> dict[str, RunStore]:
         names = (name for name, member in vars(Warehouse).items() if isinstance(member, cached_property))

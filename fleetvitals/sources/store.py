@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetvitals.catalog import RUN, RUN_SCHEMA
+from fleetvitals.operators.placement import RUN_KEY, SETTLED, is_settled, run_key
 from fleetvitals.runtime import concurrently, join_lookup
+from fleetvitals.sources.buckets import open_settled, write_bucketed
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.formats import FORMATS
 
@@ -177,6 +179,16 @@ class Store:
             rows = rows.where(F.col("bucket").isin(*buckets))
         return rows.selectExpr(*columns)
 
+    def write(self, whole: Piece, rows: DataFrame) -> None:
+        """Lay out all that a load brings to a table. Nobody reads it before a commit names it."""
+        table = self.tables[whole.table]
+        folders = table.partition
+        if table.buckets:
+            rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
+        if table.clustered_by:
+            rows = rows.sortWithinPartitions(table.partition, table.clustered_by)
+        self.format.write(rows, f"{self.folder.uri}/{whole.path}", folders)
+
     @contextmanager
     def load(self, label: str | None = None) -> Iterator[Load]:
         """Commit all writes of the block when it ends without an error; ``label`` says what they were for."""
@@ -280,13 +292,8 @@ class Load:
         """Add rows, once per table and load. In a table with a key, they supersede the rows with the same key."""
         store, table = self.store, self.store.tables[name]
         whole = Piece(name, self.id, "")
-        rows, folders = rows.selectExpr(*StructType.fromDDL(table.schema).names), table.partition
-        if table.buckets:
-            rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
-        if table.clustered_by:
-            rows = rows.sortWithinPartitions(table.partition, table.clustered_by)
         store.folder.claim(whole.path.rstrip("/"))
-        store.format.write(rows, f"{store.folder.uri}/{whole.path}", folders)
+        store.write(whole, rows.selectExpr(*StructType.fromDDL(table.schema).names))
         pieces = [whole]
         if table.partition:
             pieces = [Piece(name, self.id, child) for child in store.folder.children(whole.path) if "=" in child]
@@ -310,6 +317,9 @@ class RunStore(Store):
     A load lists the runs that it takes over in the table ``replaced_runs``, or in ``replaced_runs_of_<table>`` if that
     concerns one table only, and readers skip their earlier rows. Compaction drops the lists that hide no row any more.
     In the ``clustered`` tables, single instances can be read cheaply.
+
+    ``bucketed`` gives the number of buckets in which new loads of some tables are written, for `read_by_run`. With 0
+    they are plain files, and with None they follow the table's newest load.
     """
 
     def __init__(
@@ -319,13 +329,51 @@ class RunStore(Store):
         schemas: Mapping[str, str],
         file_format: str = "parquet",
         clustered: Collection[str] = (),
+        bucketed: Mapping[str, int | None] | None = None,
     ):
+        self.bucketed = dict(bucketed or {})
+        if any(self.bucketed.values()) and file_format != "parquet":
+            raise ValueError("Only Parquet tables can be bucketed.")
         self.schemas = dict(schemas)
         lists = dict.fromkeys(map(_list_of_replaced, (None, *schemas)), RUN_SCHEMA)
         tables = {name: Table(schema) for name, schema in (self.schemas | lists).items()}
         tables |= {name: Table(schemas[name], clustered_by="instance") for name in clustered}
         super().__init__(spark, root, tables, file_format)
 
+    @contextmanager
+    def read_by_run(
+        self, name: str, partitions: Partitions | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """The rows of `read` in two parts that share no run: the scattered ones, and the settled ones or None.
+
+        Settled rows (see `operators.placement`) can be used within the block. Scattered are the hot runs, and the loads
+        that are not in as many buckets as the newest bucketed one.
+        """
+        commit, schema = self.last_commit(), self.tables[name].schema
+        pieces = [piece for piece in commit.pieces if piece.is_in(name, partitions)]
+        counts = {load: self._bucket_count(name, load) for load in sorted({piece.load for piece in pieces})}
+        buckets = next(filter(None, reversed(counts.values())), None)
+        alike = [piece for piece in pieces if piece.partition and counts[piece.load] == buckets]
+        scattered = self.scan(name, [piece for piece in pieces if piece not in alike])
+        if not alike:
+            yield self._current(name, pieces, scattered, commit).drop("load"), None
+            return
+        base, paths = f"{self.folder.uri}/{name}", [f"{self.folder.uri}/{piece.path}" for piece in alike]
+        marked = StructType.fromDDL(f"{schema}, load string, {SETTLED} boolean")
+        hot = self.format.read(self.spark, base, paths, marked).where(~F.col(SETTLED)).drop(SETTLED)
+        with open_settled(self.spark, base, [(p.load, p.partition) for p in alike], schema, buckets) as settled:
+            parts = scattered.unionByName(hot), settled
+            yield tuple(self._current(name, pieces, rows, commit).drop("load") for rows in parts)
+
+    def write(self, whole: Piece, rows: DataFrame) -> None:
+        buckets = self.bucketed.get(whole.table, 0)
+        if buckets is None and (loads := [p.load for p in self.last_commit().pieces if p.table == whole.table]):
+            buckets = self._bucket_count(whole.table, max(loads))
+        if not buckets:
+            return super().write(whole, rows)
+        write_bucketed(rows, f"{self.folder.uri}/{whole.path}", buckets)
+        self.folder.create_text(_bucket_file(whole.table, whole.load), str(buckets))
+
     @contextmanager
     def replacing(self, runs: DataFrame, label: str | None = None) -> Iterator[Load]:
         """A load that retires the earlier rows of ``runs`` in every table, also where it brings no new ones."""
@@ -382,6 +430,10 @@ class RunStore(Store):
             load.append(name, in_force(mixed))
         return [piece for piece in suspects if (piece.load, piece.partition) in left]
 
+    def _bucket_count(self, name: str, load: str) -> int:
+        file = _bucket_file(name, load)
+        return int(self.folder.read_text(file)) if self.folder.exists(file) else 0
+
     def _read_for(self, name: str) -> list[Piece]:
         # The lists are never rewritten: under a later load's id, they would retire the very rows that they came with.
         pieces = super()._read_for(name) if name in self.schemas else []
@@ -393,10 +445,11 @@ class RunStore(Store):
 
     def _current(self, name: str, pieces: Sequence[Piece], rows: DataFrame, commit: Commit) -> DataFrame:
         lists = _lists_after(name, pieces, commit.pieces)
+        own_run, listed_run = (F.col(RUN_KEY), run_key()) if is_settled(rows) else (F.struct(*RUN), F.struct(*RUN))
         for table in sorted({piece.table for piece in lists}):
             listed = self.scan(table, [piece for piece in lists if piece.table == table])
-            replaced = listed.select(F.struct(*RUN).alias("run"), F.col("load").alias("since"))
-            rows = rows.join(replaced, (F.struct(*RUN) == F.col("run")) & (F.col("load") < F.col("since")), "left_anti")
+            replaced = listed.select(listed_run.alias("run"), F.col("load").alias("since"))
+            rows = rows.join(replaced, (own_run == F.col("run")) & (F.col("load") < F.col("since")), "left_anti")
         return rows
 
 
@@ -411,5 +464,9 @@ def _lists_after(table: str, pieces: Sequence[Piece], among: Sequence[Piece]) ->
     return [piece for piece in lists if piece.load > first_loads.get(piece.partition, piece.load)]
 
 
+def _bucket_file(table: str, load: str) -> str:
+    return f"{table}/load={load}/_buckets"
+
+
 def _commit_file(number: int) -> str:
     return f"_commits/{number:09d}.json"
