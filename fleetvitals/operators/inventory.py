@@ -21,7 +21,7 @@ from fleetvitals.catalog.inventory import (
     YES_WORDS,
     Field,
 )
-from fleetvitals.functions.json_text import json_entries
+from fleetvitals.functions.json_text import any_json_entries, beyond_parser, json_entries
 from fleetvitals.functions.numbers import spaced_number
 from fleetvitals.functions.text import collapsed, empty_to_null, first_match
 from fleetvitals.operators import skew
@@ -138,9 +138,19 @@ def with_attributes_json(settings: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def attribute_entries(stored: DataFrame) -> Column:
-    """The ``key`` and ``value`` of each attribute. The JSON is parsed only where a profile lacks the list."""
-    parsed = json_entries("attributes_json")
-    return F.coalesce("attributes", parsed) if "attributes" in stored.columns else parsed
+    """The ``key`` and ``value`` of each attribute. The JSON is parsed only where a profile lacks the list.
+
+    A table that has the column ``attributes`` needs no Python, but must fill it at least as `with_fewest_lists` does.
+    """
+    if "attributes" not in stored.columns:
+        return any_json_entries("attributes_json")
+    return F.coalesce("attributes", json_entries("attributes_json"))
+
+
+def with_fewest_lists(stored: DataFrame) -> DataFrame:
+    """Leave the attributes to their JSON, except in the runs with a name too long for Spark's parser."""
+    needed = F.exists("attributes", lambda entry: beyond_parser(entry["key"]))
+    return stored.withColumn("attributes", F.when(needed, F.col("attributes")))
 
 
 def expand_attributes(stored: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def inventory_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All attributes of each run in name order, as they come back from the JSON object kept in its profile."""
     data = Inputs(spark, data_dir)
     kept = inventory.with_attributes_json(data.settings, data.table("inventory_rows"))
-    return inventory.expand_attributes(kept.drop("attributes"))
+    return inventory.expand_attributes(inventory.with_fewest_lists(kept))
 
 
 def inventory_complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,11 +68,26 @@ def test_attributes_of_any_length_survive_both_their_json_and_their_list(spark):
     rows, _, settings = sheet(spark, (None, long_name, "null"), (None, "note", long_value))
     kept = inventory.with_attributes_json(settings, rows)
     defaults = {"DB identifier": None, "DB name": None, "Engine": "MySQL Community"}
-    for stored in (kept.drop("attributes"), kept.withColumn("attributes_json", kept["instance"])):
+    spoiled = kept.withColumn("attributes_json", kept["instance"])
+    for stored in (kept.drop("attributes"), spoiled, inventory.with_fewest_lists(kept)):
         attributes = inventory.expand_attributes(stored)
         assert dict(tuples(attributes, "field", "value")) == {long_name: "null", "note": long_value, **defaults}
 
 
+def test_only_a_long_name_needs_the_list(spark):
+    rows, _, settings = sheet(spark, (None, "n" * 50_000, "x" * 20_000_001))
+    stored = inventory.with_fewest_lists(inventory.with_attributes_json(settings, rows))
+    assert tuples(stored.select("attributes")) == [(None,)]
+    lengths = inventory.expand_attributes(stored).selectExpr("max(length(field))", "max(length(value))")
+    assert tuples(lengths) == [(50_000, 20_000_001)]
+
+
+def test_long_texts_that_are_no_objects_have_no_attributes(spark):
+    texts = ('{"' + "n" * 60_000, '["' + "n" * 60_000 + '"]', "[" * 60_000)
+    stored = spark.createDataFrame([("db", WEEK, text) for text in texts], ["instance", "week", "attributes_json"])
+    assert tuples(inventory.expand_attributes(stored)) == []
+
+
 def test_members_that_are_no_text_are_kept_beside_short_and_long_names(spark):
     members = {"a": "1.5", "b": "true", "c": '{"#0":["x",null]}'}
     for name in ("d", "d" * 60_000):
