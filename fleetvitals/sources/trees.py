@@ -36,9 +36,11 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
     """The files at any depth under ``root``, listed one level at a time."""
-    entries = level = checkpoint(list_root(spark, root))
-    while not level.where("is_folder").isEmpty():
-        level = checkpoint(_list_folders(level.where("is_folder"), root))
+    folders = F.count_if("is_folder")
+    level, found = measured(list_root(spark, root), checkpoint, folders=folders)
+    entries = level
+    while found["folders"]:
+        level, found = measured(_list_folders(level.where("is_folder"), root), checkpoint, folders=folders)
         entries = entries.union(level)
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
@@ -103,8 +105,8 @@ def _unreadable() -> Column:
 
 
 def _list_folders(folders: DataFrame, root: str) -> DataFrame:
-    paths = checkpoint(folders.select("path"))
-    return _entries(paths.repartition(_tasks(paths.sparkSession, paths.count(), 0), "path"), root)
+    paths, found = measured(folders.select("path"), checkpoint, count=F.count("*"))
+    return _entries(paths.repartition(_tasks(paths.sparkSession, found["count"], 0), "path"), root)
 
 
 def _entries(folders: DataFrame, root: str) -> DataFrame:
