@@ -20,9 +20,10 @@ from fleetvitals.sources.landing import LandingTable
 class Inputs:
     """Builds each intermediate result when a query first asks for it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, run_buckets: int | None = None):
         self.spark = spark
         self.data_dir = str(data_dir)
+        self.run_buckets = run_buckets
 
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
@@ -40,7 +41,7 @@ class Inputs:
     @cached_property
     def warehouse(self) -> Warehouse:
         """A new, empty one."""
-        return Warehouse(self.spark, work_folder(self.spark, "warehouse"))
+        return Warehouse(self.spark, work_folder(self.spark, "warehouse"), run_buckets=self.run_buckets)
 
     @cached_property
     def landing(self) -> LandingTable:

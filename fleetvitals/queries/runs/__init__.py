@@ -57,8 +57,11 @@ def instance_reassessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the newest week and then the earlier ones, report from the store alone, and count each report's rows."""
-    data = Inputs(spark, data_dir)
+    """Collect the newest week and then the earlier ones, report from the store alone, and count each report's rows.
+
+    The store is laid out for repeated reporting, with its series bucketed by run.
+    """
+    data = Inputs(spark, data_dir, run_buckets=spark.sparkContext.defaultParallelism)
     warehouse, run_configs = data.warehouse, data.table("run_configs")
     newest = F.lit(data.landing.inputs(data.runs).agg(F.max("week")).first()[0])
     for weeks in (F.col("week") == newest, F.col("week") < newest):
