@@ -4,8 +4,9 @@ Every distinct vector is filed in a coarse list as a few bytes of residual codes
 neighbours. There, distances from table lookups rule out nearly all members, and the exact cosine decides on the rest.
 Only the probes are approximate: the lookups rule out nothing that the cosine would accept.
 
-Equal vectors are merged first. A list meets its visitors in tiles of bounded size, so a crowded one is spread over many
-tasks, and every pair is examined in one tile only. A tile hands on counts and a spanning forest, never its pairs.
+Equal vectors are merged first. Lists meet their visitors in tiles of bounded size: a crowded list is spread over many
+tiles, and short ones are bundled, so that a vector travels once for all the lists that it probes there. A tile is
+worked through in small blocks, every pair in one only. They hand on counts and a spanning forest, never their pairs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,9 @@ from fleetvitals.runtime import across_cores, join_lookup, materialize
 _DIGEST = ["digest_1", "digest_2"]
 _CODED_SCHEMA = "home int, probes array<int>, codes binary, error float"
 _LINK_SCHEMA = "node bigint, links bigint, parent bigint"
+_TILE_COMPONENTS = 2**21
+# Bundles are filled to this share of a tile on average, so that few need a second one.
+_BUNDLE_FILL = 0.8
 
 
 def near_duplicate_groups(
@@ -37,15 +42,16 @@ def near_duplicate_groups(
     min_cosine: float = 0.95,
     recall: float = 0.9999,
     sample_components: int = 2**22,
-    tile_size: int = 2048,
+    tile_size: int | None = None,
+    block_size: int = 2048,
 ) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row (``vec_id``, ``embedding``).
 
     Rows are linked if they are found to have a cosine, in double precision, of ``min_cosine`` or more. The component is
     named by the smallest id that links lead to, and the rows of that id are kept. ``recall`` is the share of the pairs
     right at the threshold that the probes should find; closer pairs are found more surely, and 1 finds all, by proof.
-    The index is fitted on vectors with ``sample_components`` components in all, and holds every row. ``tile_size`` only
-    sizes the units of work.
+    The index is fitted on vectors with ``sample_components`` components in all, and holds every row. ``tile_size`` and
+    ``block_size`` only size the units of work; by default, tiles are as large as memory and parallelism allow.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor do vectors of
     different lengths link. Repeated rows link with each other and are repeated in the result. A row with a null id
@@ -60,7 +66,7 @@ def near_duplicate_groups(
     merged = merged.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     distinct = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
 
-    links = materialize(_links(distinct, min_cosine, recall, sample_components, tile_size))
+    links = materialize(_links(distinct, min_cosine, recall, sample_components, tile_size, block_size))
     roots = component_roots(links.select("node", "parent").where(F.col("parent") < F.col("node")))
     totals = links.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
@@ -80,8 +86,10 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _links(distinct: DataFrame, min_cosine: float, recall: float, sample_components: int, tile_size: int) -> DataFrame:
-    """For each ``node`` and tile in which it has links: their number, and the smallest node that they lead to there."""
+def _links(
+    distinct: DataFrame, min_cosine: float, recall: float, sample_components: int, tile: int | None, block: int
+) -> DataFrame:
+    """For each ``node`` and block in which it has links: their number, and the smallest node they lead to there."""
     spark = distinct.sparkSession
     count, usual_length = distinct.agg(F.count("*"), F.percentile_approx(F.size("vector"), 0.9)).first()
     if not count:
@@ -92,11 +100,15 @@ def _links(distinct: DataFrame, min_cosine: float, recall: float, sample_compone
     quantizer = fit_quantizer(sample.on_sphere(width), math.isqrt(count), radius, recall)
     index = materialize(_coded(across_cores(distinct.select("node", "copies", "vector")), quantizer))
 
-    def link(key: tuple[pa.Scalar, ...], members: pa.Table, visitors: pa.Table) -> pa.Table:
-        linked = _linked(members, visitors, key[0].as_py(), quantizer, min_cosine)
-        return _summarized(linked, members, visitors)
+    def link(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        found = [pa.table(dict.fromkeys(("node", "links", "parent"), np.zeros(0, np.int64)))]
+        for list_no, *sides in _blocks(members, visitors, block):
+            found.append(_summarized(_linked(*sides, list_no, quantizer, min_cosine), *sides))
+        return pa.concat_tables(found).combine_chunks()
 
-    members, visitors = _tiled(index, tile_size)
+    tiles_across = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+    tile = tile or max(block, min(_TILE_COMPONENTS // width, math.ceil(count / tiles_across)))
+    members, visitors = _tiled(index, math.ceil(count / (_BUNDLE_FILL * tile)), tile)
     return members.cogroup(visitors).applyInArrow(link, _LINK_SCHEMA)
 
 
@@ -124,20 +136,22 @@ def _coded(vectors: DataFrame, quantizer: Quantizer) -> DataFrame:
     return vectors.mapInArrow(encode_all, f"{vectors.schema.toDDL()}, {_CODED_SCHEMA}")
 
 
-def _tiled(index: DataFrame, tile_size: int) -> tuple[GroupedData, GroupedData]:
-    """The members and the visitors of each list, grouped into tiles of about ``tile_size`` of each at most."""
-    members = index.select(F.col("home").alias("list"), "node", "copies", "vector", "probes", "codes", "error")
-    visitors = index.select(F.explode("probes").alias("list"), "node", "copies", "vector", "home")
-    counts = {"rows": F.count_if(F.col("list") == F.col("home")), "columns": F.count("*")}
-    grid = visitors.groupBy("list").agg(*(F.ceil(count / tile_size).alias(name) for name, count in counts.items()))
-    # There is one row per list, and the size of the sample bounds their number.
+def _tiled(index: DataFrame, bundles: int, tile_size: int) -> tuple[GroupedData, GroupedData]:
+    """The members and the visitors of each bundle of lists, in tiles of about ``tile_size`` of each at most."""
+    members = index.withColumn("bundle", F.col("home") % bundles)
+    visited = F.explode(F.array_distinct(F.transform("probes", lambda list_no: list_no % bundles)))
+    visitors = index.drop("codes", "error").withColumn("bundle", visited)
+    visitors = visitors.withColumn("probes", F.filter("probes", lambda list_no: list_no % bundles == F.col("bundle")))
+    counts = {"rows": F.count_if(F.col("bundle") == F.col("home") % bundles), "columns": F.count("*")}
+    grid = visitors.groupBy("bundle").agg(*(F.ceil(count / tile_size).alias(name) for name, count in counts.items()))
+    # There is at most one row per list, and the size of the sample bounds their number.
     grid = F.broadcast(materialize(grid.where(F.col("rows") > 0)))
     # The work is far larger than its bytes, so adaptive execution must not merge these partitions.
-    tasks, tile = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["list", "row", "column"]
+    tasks, tile = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["bundle", "row", "column"]
 
     def dealt(vectors: DataFrame, own: str, other: str) -> GroupedData:
         every_other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}s") - 1))
-        placed = vectors.join(grid, "list").withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s"))
+        placed = vectors.join(grid, "bundle").withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s"))
         copied = placed.withColumn(other, every_other).drop(*counts)
         # Named anew, the columns of the two sides are no longer the same ones to Spark.
         return copied.toDF(*copied.columns).repartition(tasks, *tile).groupBy(*tile)
@@ -145,10 +159,21 @@ def _tiled(index: DataFrame, tile_size: int) -> tuple[GroupedData, GroupedData]:
     return dealt(members, "row", "column"), dealt(visitors, "column", "row")
 
 
-def _linked(members: pa.Table, visitors: pa.Table, list_no: int, quantizer: Quantizer, min_cosine: float) -> np.ndarray:
-    """Which members (rows) link with which visitors (columns), among the pairs that are examined in this tile."""
+def _blocks(members: pa.Table, visitors: pa.Table, size: int) -> Iterator[tuple[int, pa.Table, pa.Table]]:
+    """Cut a tile into blocks: the number of a list, and at most ``size`` each of its members and of its visitors."""
     if not (members.num_rows and visitors.num_rows):
-        return np.zeros((members.num_rows, visitors.num_rows), bool)
+        return
+    members, visitors = members.combine_chunks(), visitors.combine_chunks()
+    homes, probes = members["home"].to_numpy(), visitors["probes"].combine_chunks()
+    probed, prober = probes.flatten().to_numpy(), probes.value_parent_indices().to_numpy()
+    for list_no in np.unique(homes).tolist():
+        own, visiting = members.filter(homes == list_no), visitors.take(prober[probed == list_no])
+        for row, column in product(range(0, len(own), size), range(0, len(visiting), size)):
+            yield list_no, own.slice(row, size), visiting.slice(column, size)
+
+
+def _linked(members: pa.Table, visitors: pa.Table, list_no: int, quantizer: Quantizer, min_cosine: float) -> np.ndarray:
+    """Which members (rows) link with which visitors (columns), among the pairs that are examined in this block."""
     stored, queries = _Vectors.of(members["vector"]), _Vectors.of(visitors["vector"])
     codes = flat_bytes(members["codes"].combine_chunks())[0].reshape(members.num_rows, -1)
     radius, errors = math.sqrt(2 - 2 * min_cosine), members["error"].to_numpy()
@@ -175,7 +200,7 @@ def _visits_back(members: pa.Table, visitors: pa.Table) -> np.ndarray:
 
 
 def _summarized(linked: np.ndarray, members: pa.Table, visitors: pa.Table) -> pa.Table:
-    """A row of `_links` for each side of each vector that has a link in this tile."""
+    """A row of `_links` for each side of each vector that has a link in this block."""
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
     linked, members, visitors = linked[np.ix_(rows, columns)], members.take(rows), visitors.take(columns)
     left, right = members["node"].to_numpy(), visitors["node"].to_numpy()

@@ -37,14 +37,15 @@ def groups(spark, vectors: np.ndarray, **options) -> list[tuple]:
     return tuples(embedding_dedup.near_duplicate_groups(rows, **options))
 
 
-def test_with_all_needed_probes_the_groups_are_those_of_all_pairs(spark, cluster_like):
+@pytest.mark.parametrize("units", [{"tile_size": 100}, {"tile_size": 400, "block_size": 150}], ids=["tiles", "blocks"])
+def test_with_all_needed_probes_the_groups_are_those_of_all_pairs(spark, cluster_like, units):
     random = np.random.default_rng(1)
     loners = unit(random.normal(size=(600, 20)))
     borderline = turned(random, loners[:300], random.uniform(0.94, 0.96, 300))
     crowd = turned(random, loners[[0] * 500], random.uniform(0.95, 1, 500))
     chain = np.pad([[math.cos(step / 4), math.sin(step / 4)] for step in range(20)], ((0, 0), (0, 18)))
     vectors = random.permutation(np.vstack((loners, borderline, crowd, chain, crowd[[1] * 200], 8 * loners[-9:])))
-    assert groups(spark, vectors, recall=1, tile_size=100, sample_components=8000) == all_pairs(vectors)
+    assert groups(spark, vectors, recall=1, sample_components=8000, **units) == all_pairs(vectors)
 
 
 @pytest.mark.parametrize("spread", [np.ones(64), 1 / np.arange(1, 101) ** 0.5], ids=["even", "uneven"])
