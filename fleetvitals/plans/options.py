@@ -71,4 +71,6 @@ def run_step(label: str | None, job: Callable[..., None], store: RunStore, *argu
     except Exception:
         log.error("%s: failed, and committed nothing", job.__name__)
         raise
+    counts = ", ".join(f"{name} {count}" for name, count in store.last_row_counts().items())
+    log.info("%s: rows written: %s", job.__name__, counts or "none")
     log.info("%s: done", job.__name__)

@@ -89,19 +89,35 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+class Tally:
+    """Aggregates that are taken while ``rows`` are written, and are not waited for until somebody wants them.
+
+    With no shuffle between these rows and their write, a task that runs twice counts once.
+    """
+
+    def __init__(self, rows: DataFrame, /, **figures: Column):
+        self._observation = Observation()
+        self._named = [figure.alias(name) for name, figure in figures.items()]
+        self.rows = rows.observe(self._observation, *self._named)
+
+    def figures(self, stored: DataFrame) -> dict[str, Any]:
+        """They come as an event, which an overloaded driver may drop; then they are taken from what was ``stored``."""
+        arrival, deadline = self._observation._jo.future(), time.monotonic() + _EVENT_WAIT_SECONDS
+        while not arrival.isCompleted() and time.monotonic() < deadline:
+            time.sleep(0.005)
+        # The event is blank if the optimizer has found that the rows need not be computed at all.
+        if time.monotonic() < deadline and self._observation._jo.getRow().size():
+            return self._observation.get
+        return stored.agg(*self._named).first().asDict()
+
+
 def measured(
     rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``keep`` the rows, and take aggregates of them from the write itself rather than from a further job."""
-    observation, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
-    stored = keep(rows.observe(observation, *named))
-    # The figures come as an event, which an overloaded driver may drop; waiting for it would then never end.
-    arrival, deadline = observation._jo.future(), time.monotonic() + _EVENT_WAIT_SECONDS
-    while time.monotonic() < deadline:
-        if arrival.isCompleted():
-            return stored, observation.get
-        time.sleep(0.005)
-    return stored, stored.agg(*named).first().asDict()
+    tally = Tally(rows, **figures)
+    stored = keep(tally.rows)
+    return stored, tally.figures(stored)
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -13,16 +13,19 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetvitals.operators.placement import RUN_KEY, SETTLED, dealt
-from fleetvitals.runtime import cached
+from fleetvitals.runtime import Tally, cached
 
 
-def write_bucketed(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write one file per week and bucket, sorted by instance."""
+def write_bucketed(rows: DataFrame, path: str, buckets: int) -> Tally:
+    """Write one file per week and bucket, sorted by instance, and count the ``rows`` on their way out."""
     with cached(rows) as pinned, _table_name(rows.sparkSession) as name:
-        writer = dealt(pinned, buckets).write.partitionBy("week").bucketBy(buckets, RUN_KEY).sortBy("instance")
+        tally = Tally(dealt(pinned, buckets), rows=F.count("*"))
+        writer = tally.rows.write.partitionBy("week").bucketBy(buckets, RUN_KEY).sortBy("instance")
         writer.saveAsTable(name, "parquet", path=path)
+    return tally
 
 
 @contextmanager

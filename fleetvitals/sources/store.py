@@ -19,9 +19,9 @@ import re
 import uuid
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from fleetvitals.catalog import RUN, RUN_SCHEMA
 from fleetvitals.operators.placement import RUN_KEY, SETTLED, is_settled, run_key
-from fleetvitals.runtime import concurrently, join_lookup
+from fleetvitals.runtime import Tally, concurrently, join_lookup
 from fleetvitals.sources.buckets import open_settled, write_bucketed
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.formats import FORMATS
@@ -86,12 +86,13 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """The ``pieces`` in force, and the ``label`` and ``written`` pieces of the last load that brought rows."""
+    """The ``pieces`` in force; and of the last load, its ``label``, ``written`` pieces and ``row_counts`` by table."""
 
     number: int = 0
     label: str | None = None
     pieces: Sequence[Piece] = ()
     written: Sequence[Piece] = ()
+    row_counts: Mapping[str, int] = field(default_factory=dict)
 
 
 class Leftover(NamedTuple):
@@ -179,22 +180,23 @@ class Store:
             rows = rows.where(F.col("bucket").isin(*buckets))
         return rows.selectExpr(*columns)
 
-    def write(self, whole: Piece, rows: DataFrame) -> None:
-        """Lay out all that a load brings to a table. Nobody reads it before a commit names it."""
-        table = self.tables[whole.table]
-        folders = table.partition
+    def write(self, whole: Piece, rows: DataFrame) -> Tally:
+        """Lay out and count all ``rows`` that a load brings to a table. Nobody reads them before they are committed."""
+        table, tally = self.tables[whole.table], Tally(rows, rows=F.count("*"))
+        rows, folders = tally.rows, table.partition
         if table.buckets:
             rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
         if table.clustered_by:
             rows = rows.sortWithinPartitions(table.partition, table.clustered_by)
         self.format.write(rows, f"{self.folder.uri}/{whole.path}", folders)
+        return tally
 
     @contextmanager
     def load(self, label: str | None = None) -> Iterator[Load]:
         """Commit all writes of the block when it ends without an error; ``label`` says what they were for."""
         load = Load(self)
         yield load
-        self._commit(Commit(load.number, label, load.kept + load.written, load.written))
+        self._commit(Commit(load.number, label, load.kept + load.written, load.written, load.row_counts()))
 
     def compact(self, max_pieces: int = 1) -> None:
         """Rewrite the partitions that have more than ``max_pieces`` pieces in one, without their superseded rows."""
@@ -203,7 +205,7 @@ class Store:
             if scattered := self._scattered(name, max_pieces):
                 load.overwrite(name, self.read(name, scattered), scattered)
         if (pieces := self._still_needed(load.kept + load.written)) != list(load.base.pieces):
-            self._commit(Commit(load.number, load.base.label, pieces, load.base.written))
+            self._commit(Commit(load.number, load.base.label, pieces, load.base.written, load.base.row_counts))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that were compacted away, or that belong to loads which can no longer be committed."""
@@ -249,7 +251,7 @@ class Store:
     def _read_commit(self, number: int) -> Commit:
         state = json.loads(self.folder.read_text(_commit_file(number)))
         pieces, written = ([Piece(*piece) for piece in state[name]] for name in ("pieces", "written"))
-        return Commit(number, state["label"], pieces, written)
+        return Commit(number, state["label"], pieces, written, state.get("row_counts", {}))
 
     def _commit(self, commit: Commit) -> None:
         # The file of a commit that others have overtaken may have been freed already.
@@ -287,18 +289,25 @@ class Load:
         self.id = f"{self.number:09d}-{uuid.uuid4().hex[:8]}"
         self.kept = list(self.base.pieces)
         self.written: list[Piece] = []
+        self._tallies: dict[str, Callable[[], dict]] = {}
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, once per table and load. In a table with a key, they supersede the rows with the same key."""
         store, table = self.store, self.store.tables[name]
         whole = Piece(name, self.id, "")
         store.folder.claim(whole.path.rstrip("/"))
-        store.write(whole, rows.selectExpr(*StructType.fromDDL(table.schema).names))
+        tally = store.write(whole, rows.selectExpr(*StructType.fromDDL(table.schema).names))
         pieces = [whole]
         if table.partition:
             pieces = [Piece(name, self.id, child) for child in store.folder.children(whole.path) if "=" in child]
         self.written.extend(pieces)
-        return store.scan(name, pieces).drop("load")
+        stored = store.scan(name, pieces).drop("load")
+        self._tallies[name] = partial(tally.figures, stored) if pieces else partial(dict, rows=0)
+        return stored
+
+    def row_counts(self) -> dict[str, int]:
+        """How many rows each table has been given so far, as its write counted them."""
+        return {name: figures()["rows"] for name, figures in sorted(self._tallies.items())}
 
     def append_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Append to several tables side by side."""
@@ -365,14 +374,19 @@ class RunStore(Store):
             parts = scattered.unionByName(hot), settled
             yield tuple(self._current(name, pieces, rows, commit).drop("load") for rows in parts)
 
-    def write(self, whole: Piece, rows: DataFrame) -> None:
+    def write(self, whole: Piece, rows: DataFrame) -> Tally:
         buckets = self.bucketed.get(whole.table, 0)
         if buckets is None and (loads := [p.load for p in self.last_commit().pieces if p.table == whole.table]):
             buckets = self._bucket_count(whole.table, max(loads))
         if not buckets:
             return super().write(whole, rows)
-        write_bucketed(rows, f"{self.folder.uri}/{whole.path}", buckets)
+        tally = write_bucketed(rows, f"{self.folder.uri}/{whole.path}", buckets)
         self.folder.create_text(_bucket_file(whole.table, whole.load), str(buckets))
+        return tally
+
+    def last_row_counts(self) -> dict[str, int]:
+        """How many rows the latest load wrote to each of its tables. No table is read for this."""
+        return {name: count for name, count in self.last_commit().row_counts.items() if name in self.schemas}
 
     @contextmanager
     def replacing(self, runs: DataFrame, label: str | None = None) -> Iterator[Load]:
@@ -406,7 +420,7 @@ class RunStore(Store):
             # A step whose last load is no longer whole must not be taken for done.
             self._commit(Commit(load.number, None, pieces))
         elif pieces != load.kept:
-            self._commit(Commit(load.number, load.base.label, pieces, written))
+            self._commit(Commit(load.number, load.base.label, pieces, written, load.base.row_counts))
 
     def _salvage(self, load: Load, name: str, expiry: Expiry | None) -> list[Piece]:
         """The pieces of a table that hold a row which is out of force; their other rows are written to ``load``."""
