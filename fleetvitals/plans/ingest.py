@@ -30,6 +30,7 @@ from fleetvitals.sources import (
 )
 from fleetvitals.sources.delimited import once_each
 from fleetvitals.sources.store import Load, RunStore
+from fleetvitals.sources.trees import Unreadable
 
 
 class MissingMetricsError(RuntimeError):
@@ -39,13 +40,13 @@ class MissingMetricsError(RuntimeError):
 class _Intake:
     """Decides which runs a load takes over, and records the files that it sets aside."""
 
-    def __init__(self, load: Load, runs: DataFrame, unreadable: DataFrame):
+    def __init__(self, load: Load, runs: DataFrame, unreadable: Unreadable):
         self.load = load
         self.runs = runs
-        self._unreadable = unreadable
+        self._unreadable = unreadable.files
         self._held: DataFrame | None = None
-        if load.store.partitions("manifest") and not unreadable.isEmpty():
-            self._hold(unreadable.join(load.store.read("manifest"), RUN, "left_semi"))
+        if unreadable.number and load.store.partitions("manifest"):
+            self._hold(unreadable.files.join(load.store.read("manifest"), RUN, "left_semi"))
 
     def spare(self, sparing: DataFrame | None, usable: DataFrame) -> None:
         """Leave alone those of ``sparing`` that have no ``usable`` row."""
@@ -238,7 +239,7 @@ def ingest_slow_logs(store: RunStore, logs: DataFrame, label: str | None = None)
 
 
 @contextmanager
-def _intake(store: RunStore, runs: DataFrame, unreadable: DataFrame, label: str | None) -> Iterator[_Intake]:
+def _intake(store: RunStore, runs: DataFrame, unreadable: Unreadable, label: str | None) -> Iterator[_Intake]:
     with store.load(label) as load:
         intake = _Intake(load, runs, unreadable)
         yield intake
@@ -265,10 +266,10 @@ def _layer(inputs: DataFrame, layer: str) -> DataFrame:
     return inputs.where(F.col("layer") == layer)
 
 
-def _opened(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _opened(files: DataFrame) -> tuple[DataFrame, Unreadable]:
     """The files as a table, and those that could not be read. If the write saw none, no later job looks for any."""
     files, found = measured(files, lost=F.count_if(~F.col("readable")))
-    return files, files.where(~F.col("readable") & F.lit(found["lost"] > 0))
+    return files, Unreadable.counted(files.where(~F.col("readable")), found["lost"])
 
 
 def _as_read(files: DataFrame) -> DataFrame:

@@ -30,21 +30,31 @@ def split_files(files: DataFrame, detect_tabs: bool = False) -> DataFrame:
     are skipped.
     """
     content = F.col("content")
-    delimiter = F.lit(",")
-    if detect_tabs:
-        delimiter = F.when(content.rlike("^\ufeff?[\r\n]*+[^,\r\n]*+,"), ",").otherwise("\t")
-    quotes = F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))
+    delimiter = delimiter_of(content, detect_tabs)
     parsed = computed_once(
         files,
         delimiter=delimiter,
-        records=F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), _pattern(RECORD, delimiter), 0),
-        cut_off=_if_in_pieces(files, "file_quotes", quotes) % 2 == 1,
+        records=F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), with_delimiter(RECORD, delimiter), 0),
+        cut_off=_if_in_pieces(files, "file_quotes", count_quotes(content)) % 2 == 1,
     ).drop("content")
     header = F.coalesce(cells(F.get("records", 0)), F.array().cast("array<string>"))
     split = computed_once(parsed, header=header).withColumn("records", F.slice("records", 2, F.size("records")))
     return split.withColumn("record_count", _if_in_pieces(files, "file_records", F.size("records").cast("bigint")))
 
 
+def delimiter_of(content: Column, detect_tabs: bool) -> Column:
+    holds_comma = "^\ufeff?[\r\n]*+[^,\r\n]*+,"
+    return F.when(content.rlike(holds_comma), ",").otherwise("\t") if detect_tabs else F.lit(",")
+
+
+def with_delimiter(pattern: str, delimiter: Column) -> Column:
+    return F.replace(F.lit(pattern), F.lit(","), delimiter)
+
+
+def count_quotes(content: Column) -> Column:
+    return F.octet_length(content) - F.octet_length(F.replace(content, F.lit('"')))
+
+
 def has_pieces(files: DataFrame) -> bool:
     return "file_records" in files.columns
 
@@ -66,7 +76,7 @@ def explode_records(files: DataFrame) -> DataFrame:
 def cells(record: Column) -> Column:
     """The unquoted cells of a record."""
     delimiter = F.col("delimiter")
-    raw = F.regexp_extract_all(F.concat(delimiter, record), _pattern(f",({_CELL})", delimiter), 1)
+    raw = F.regexp_extract_all(F.concat(delimiter, record), with_delimiter(f",({_CELL})", delimiter), 1)
     return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, delimiter, -1))
 
 
@@ -93,7 +103,3 @@ def _if_in_pieces(files: DataFrame, column: str, otherwise: Column) -> Column:
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)
-
-
-def _pattern(pattern: str, delimiter: Column) -> Column:
-    return F.replace(F.lit(pattern), F.lit(","), delimiter)

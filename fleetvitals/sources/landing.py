@@ -95,7 +95,7 @@ class Landing(ABC):
     """Finds the files of given runs; stray files and folders are passed over.
 
     Each file is a row with the columns of its run, ``path``, ``layer``, ``file_name``, ``size_bytes``, ``modified_at``
-    and those of `trees.with_content`. A large file in a folder is several rows.
+    and those of `trees.with_content`. A large file is several rows if it lies in a folder or comes through `fetch`.
     """
 
     def inputs(self, runs: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
@@ -155,9 +155,10 @@ class Landing(ABC):
         is not accepted; and else 'unread_sheet' for a hand-made sheet, or 'overridden' if the config names another
         location.
         """
-        checked, status = self.screened(checked_configs), F.col("status")
-        if not checked.dropna(subset=SUPPORT_DIR).isEmpty():
+        checked, found = measured(self.screened(checked_configs), named=F.count(SUPPORT_DIR))
+        if found["named"]:
             checked, _ = self.own_calendars(checked)
+        status = F.col("status")
         accepted, shelf = checked.where(status == ACCEPTED), F.coalesce(SUPPORT_DIR, F.lit(calendars.DEFAULT_FOLDER))
         consulted = F.explode(F.array(*(F.concat(shelf, F.lit(f"/{name}")) for name in calendars.CALENDARS)))
         used = self.locate(accepted, layout).files.select("path").union(accepted.select(consulted).distinct())
@@ -228,6 +229,7 @@ class LandingTable(Landing):
         """One pass hashes the files and splits off the small kinds. The exports, being the bulk, are not copied.
 
         They meet their runs by folder, in a lookup that is short enough to be broadcast long after the listing is not.
+        The same pass finds out which kinds have large files, and only those are cut into pieces.
         """
         contents, is_export = self._around(files), F.col("kind") == METRICS
         files = files.drop("modified_at")
@@ -238,14 +240,19 @@ class LandingTable(Landing):
             small, bulk = (may_be_among(files.where(kinds).select("path")) for kinds in (~is_export, is_export))
         slim = {"version": F.xxhash64("modified_at", "content"), "content": F.when(small, F.col("content"))}
         hashed = join_lookup(contents.where(small | bulk).withColumns(slim), files, ["path"])
-        split, folders = concurrently(
+        hashed = hashed.withColumn("content", F.when(~is_export, F.col("content")))
+        if_large = F.when(F.col("size_bytes") > trees.piece_size(files.sparkSession), F.col("size_bytes"))
+        sizes = {kind: F.sum(F.when(F.col("kind") == kind, if_large)) for kind in _CUTS}
+        (split, large_bytes), folders = concurrently(
             files.sparkSession,
-            partial(materialize, hashed.withColumn("content", F.when(~is_export, F.col("content"))), "kind"),
+            partial(measured, hashed, lambda rows: materialize(rows, "kind"), **sizes),
             partial(materialize, folders),
         )
         exports = contents.where(bulk & F.col("path").endswith(".csv")).withColumns(path_parts())
         by_kind = {kind: split.where(F.col("kind") == kind) for kind in _CUTS}
-        return Delivery(split, by_kind | {METRICS: join_lookup(exports, folders, ["folder"]).drop("folder")})
+        by_kind[METRICS] = join_lookup(exports, folders, ["folder"]).drop("folder")
+        parted = {kind: trees.in_pieces(by_kind[kind], cut, large_bytes[kind]) for kind, cut in _CUTS.items()}
+        return Delivery(split, parted)
 
     def _around(self, files: DataFrame) -> DataFrame:
         """The table under conditions by which Parquet skips most partitions, files and pages that hold none of these.

@@ -12,7 +12,7 @@ from fleetvitals.functions.text import blank_to_null, empty_to_null, first_match
 from fleetvitals.runtime import computed_once, measured
 from fleetvitals.sources.configs import hint_has
 from fleetvitals.sources.pieces import HEAD_LINES
-from fleetvitals.sources.trees import required_content
+from fleetvitals.sources.trees import Unreadable, required_content
 
 LABEL_COLUMNS = ["resource_id", "metric_label", "stat", "period_sec"]
 
@@ -49,16 +49,15 @@ def name_exports(files: DataFrame) -> DataFrame:
     )
 
 
-def split_by_access(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_access(exports: DataFrame) -> tuple[DataFrame, Unreadable]:
     """Of the included `name_exports`, those that can be opened, and the run and ``path`` of those that cannot.
 
     Exports are too large to be fetched ahead. If one opens now but not when it is parsed, that is an error.
     """
     included = exports.where("included")
-    unreadable, found = measured(included.where(~F.col("readable")).select(*RUN, "path"), files=F.count("*"))
-    # A table that is known to be empty drops out of every plan that uses it.
-    unreadable = unreadable.where(F.lit(found["files"] > 0))
-    return included.join(unreadable, "path", "left_anti").withColumn("content", required_content()), unreadable
+    listed, found = measured(included.where(~F.col("readable")).select(*RUN, "path"), files=F.count("*"))
+    unreadable = Unreadable.counted(listed, found["files"])
+    return included.join(unreadable.files, "path", "left_anti").withColumn("content", required_content()), unreadable
 
 
 def with_labels(files: DataFrame) -> DataFrame:

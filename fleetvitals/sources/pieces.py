@@ -4,7 +4,8 @@ Whether a line of a CSV file starts a record depends on all quotes before it. So
 for both cases, starting outside and inside a quoted cell, and a prefix scan over these few figures then tells which is
 true. For a well-formed file that is the parity of the quotes so far; a stray quote within a cell does not mislead it.
 
-The survey travels to the executors with each task.
+The survey travels to the executors with each task. A file that is held as one row of a table needs none: the task that
+reads the row cuts it in one pass of built-in expressions, and leaves the cells to others.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetvitals.runtime import computed_once
 from fleetvitals.sources import task_io
-from fleetvitals.sources.delimited import RECORD
+from fleetvitals.sources.delimited import RECORD, count_quotes, delimiter_of, with_delimiter
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -37,6 +39,7 @@ _BEFORE_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?[\r\n]*+")
 _HOLDS_COMMA = re.compile(rb"[^,\r\n]*+,")
 _LOG_ENTRY = re.compile(rb"# Time:(?<![^\r\n]# Time:)")
 _HEADER_READS = (2**16, 2**21, 2**26)
+_LINE = r"(?!\z)[^\r\n]*+\r?+\n?+"
 
 
 def cut_files(files: DataFrame, root: str, piece_bytes: int, tasks: int) -> DataFrame:
@@ -64,6 +67,30 @@ def cut_files(files: DataFrame, root: str, piece_bytes: int, tasks: int) -> Data
     return _scanned(surveyed.select("path", "cut", "piece", "found.*"))
 
 
+def cut_texts(files: DataFrame, cut: str, piece_bytes: int) -> DataFrame:
+    """One row per ``piece`` of each ``content``, cut at lines or records, with the counts and ``head`` of `cut_files`.
+
+    Every piece has as many lines or records as start in the first ``piece_bytes`` characters, and a CSV file's header.
+    """
+    content = F.col("content")
+    if cut == LINES:
+        unit, header, head = F.lit(_LINE), F.lit("^"), F.regexp_extract(content, f"^(?:{_LINE}){{0,{HEAD_LINES}}}+", 0)
+    else:
+        unit = with_delimiter(rf"{RECORD}[\r\n]*+", delimiter_of(content, cut == RECORDS_OR_TABS))
+        header, head = F.format_string("^\ufeff?+[\r\n]*+(?:%s)?+", "unit"), F.lit(None).cast("string")
+    files = files.drop("piece", "lines_before", "head")
+    files = computed_once(files, unit=unit, head=head, file_quotes=count_quotes(content).cast("bigint"))
+    files = computed_once(files, header=F.regexp_substr(content, header), body=F.regexp_replace(content, header, ""))
+    sampled = F.regexp_count(F.left("body", F.lit(piece_bytes)), F.col("unit"))
+    files = computed_once(files, each=F.greatest(sampled, F.lit(1)).cast("bigint"))
+    texts = F.regexp_extract_all("body", F.format_string(r"(?:%s){1,%d}+|^\z", "unit", "each"), 0)
+    total = (F.size("texts") - 1) * F.col("each") + F.regexp_count(F.element_at("texts", -1), F.col("unit"))
+    files = computed_once(computed_once(files, texts=texts), file_records=total)
+    placed = {"content": F.concat_ws("", "header", "text"), "lines_before": F.col("piece") * F.col("each")}
+    parts = files.select("*", F.posexplode("texts").alias("piece", "text")).withColumns(placed)
+    return parts.drop("unit", "header", "body", "each", "texts", "text")
+
+
 def _scanned(surveyed: DataFrame) -> DataFrame:
     """Choose each stretch's true reading. A terabyte has only some ten thousand stretches for its window to sort."""
     in_order = Window.partitionBy("path", "cut").orderBy("piece")

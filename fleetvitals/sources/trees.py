@@ -7,6 +7,7 @@ underscore. The manifests must account for every file, so folders are listed and
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,18 @@ _BYTES_PER_TASK = 256 * 2**20
 _BYTES_PER_CALL = 128 * 2**10
 
 
+class Unreadable(NamedTuple):
+    """The ``files`` that could not be opened, and their ``number`` as the write that listed them counted it."""
+
+    files: DataFrame
+    number: int
+
+    @classmethod
+    def counted(cls, files: DataFrame, number: int) -> Unreadable:
+        # A table that is known to be empty drops out of every plan that uses it.
+        return cls(files.where(F.lit(number > 0)), number)
+
+
 def list_root(spark: SparkSession, root: str) -> DataFrame:
     """The entries directly in ``root``: ``path``, ``is_folder``, ``size_bytes`` and ``modified_at``."""
     return _entries(spark.range(1, numPartitions=1).select(F.lit("").alias("path")), root)
@@ -70,7 +83,7 @@ def with_content(files: DataFrame, root: str, cut_at: Column | None = None) -> D
     read wholly or not at all: if it vanishes after it has been cut, that is an error.
     """
     spark = files.sparkSession
-    uri, piece_bytes = Folder(spark, root).uri, int(spark.conf.get(PIECE_SETTING, str(_DEFAULT_PIECE_BYTES)))
+    uri, piece_bytes = Folder(spark, root).uri, piece_size(spark)
 
     @F.arrow_udf("string")
     def read(ranges: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -95,6 +108,26 @@ def with_content(files: DataFrame, root: str, cut_at: Column | None = None) -> D
     return rows.repartition(tasks, "path", "piece").withColumns(texts).drop("cut", *everything)
 
 
+def piece_size(spark: SparkSession) -> int:
+    """The number of bytes above which a file is cut into pieces."""
+    return int(spark.conf.get(PIECE_SETTING, str(_DEFAULT_PIECE_BYTES)))
+
+
+def in_pieces(files: DataFrame, cut: str, large_bytes: int | None) -> DataFrame:
+    """Files that already have their ``content``, as `with_content` would give them. Only the large ones are shuffled.
+
+    ``large_bytes`` is the size of those together; if there are none, the plan stays as it is.
+    """
+    if not large_bytes:
+        return files
+    spark = files.sparkSession
+    piece_bytes = piece_size(spark)
+    is_large = F.zeroifnull("size_bytes") > piece_bytes
+    parts = pieces.cut_texts(files.where(is_large), cut, piece_bytes)
+    parts = parts.repartition(_tasks(spark, large_bytes // piece_bytes + 1, large_bytes), "path", "piece")
+    return files.where(~is_large).unionByName(parts, allowMissingColumns=True)
+
+
 def required_content() -> Column:
     """The ``content``, for work that must stop rather than go on without a file."""
     return F.coalesce("content", _unreadable())

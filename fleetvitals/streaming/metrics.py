@@ -88,7 +88,7 @@ class FolderExportIngest(ExportIngest):
     def apply(self, load: Load, batch: DataFrame) -> None:
         files = metric_exports.name_exports(join_lookup(batch.withColumns(path_parts()), self.folders, ["folder"]))
         exports = trees.with_content(files.where("included"), self.landing_root, F.lit(pieces.LINES))
-        readable, vanished = metric_exports.split_by_access(exports)
+        readable, (vanished, _) = metric_exports.split_by_access(exports)
         self.append(load, "rejected", vanished.distinct().withColumn("reason", F.lit("unreadable")))
         self.ingest(load, readable)
 

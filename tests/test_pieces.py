@@ -8,12 +8,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from fleetvitals.functions.text import lines
 from fleetvitals.plans import ingest
 from fleetvitals.plans.warehouse import Warehouse
 from fleetvitals.runtime import concurrently, materialize
 from fleetvitals.sources import configs, delimited, pieces, task_io, trees
 from fleetvitals.sources.landing import LandingFolder, LandingTable
-from tests.support import WEEK, assert_same, table, tuples, write_tree
+from tests.support import WEEK, assert_same, at, shuffled_bytes, table, tuples, write_tree
 
 _ATOMS = ["a", "é ", ",", "\t", "\n", "\r\n", "\r", '"', '""', ',"x,\r\n""y""\n",', '\n"two\nlines"', '\t"t\nt"', 'b"c']
 
@@ -87,3 +88,80 @@ def test_the_three_kinds_of_csv_files_are_stored_alike(spark, tmp_path, configur
     assert [rows.count() for rows in whole] == [2, 9, 1, 9, 1, 24, 3]
     for actual, expected in zip(parted, whole):
         assert_same(actual, expected)
+
+
+def held_texts(spark, texts: list[str | None]):
+    rows = [{"path": f"{no}.csv", "content": text} for no, text in enumerate(texts)]
+    return materialize(LandingTable(table(spark, "input_files", rows)).files)
+
+
+@pytest.mark.parametrize("cut", [pieces.RECORDS, pieces.RECORDS_OR_TABS, pieces.LINES])
+def test_any_text_in_a_table_gives_the_same_records_in_pieces(spark, cut):
+    random = Random(cut)
+    texts = ["\ufeff" * (no % 7 // 3) + "".join(random.choices(_ATOMS, k=random.randrange(40))) for no in range(500)]
+    whole = held_texts(spark, texts)
+    parted = materialize(pieces.cut_texts(whole, cut, 8))
+    assert parted.count() > 2 * len(texts)
+
+    def parsed(files) -> list:
+        if cut == pieces.LINES:
+            rows = files.select("*", F.posexplode(lines("content"))).where("col != ''")
+            return tuples(rows.selectExpr("path", "lines_before + pos AS line_no", "col"))
+        split = delimited.split_files(files, detect_tabs=cut == pieces.RECORDS_OR_TABS)
+        facts = split.select("path", "header", "delimiter", "record_count", "cut_off").distinct()
+        return [tuples(facts), tuples(delimited.explode_records(split), "path", "row_no", "cells")]
+
+    assert parsed(parted) == parsed(whole)
+
+
+def test_of_the_files_in_a_table_only_a_large_one_is_shuffled_to_several_tasks(spark, configure):
+    configure(trees.PIECE_SETTING, 200_000)
+    large = "no,text\n" + "".join(f'{no},"a\n{no},""b"""\n' for no in range(1, 100_001))
+    files = trees.in_pieces(held_texts(spark, [large, None, *["x" * 200_000] * 10]), pieces.RECORDS, len(large))
+    assert files.where("piece = 0").count() == 12
+    assert len(large) < shuffled_bytes(files) < 1.05 * len(large)
+    rows = delimited.explode_records(delimited.split_files(files)).withColumn("task", F.spark_partition_id())
+    written = F.array(F.col("row_no").cast("string"), F.format_string('a\n%d,"b"', "row_no"))
+    figures = F.count("*"), F.count_distinct("row_no"), F.count_if(F.col("cells") == written), F.count_distinct("task")
+    *counts, tasks = rows.agg(*figures).first()
+    assert counts == [100_000] * 3
+    assert tasks > 1
+
+
+def test_a_delivery_from_a_table_is_stored_alike_whole_and_in_pieces(spark, tmp_path, configure):
+    points = "".join(f"2025/09/01 00:{minute:02d}:00,{minute}\r\n" for minute in range(50))
+    files = {
+        f"db/layer0/inputs/{WEEK}/layer0_inventory.csv": "secao,campo,primary\n" + 'Notes,Text,"one\ntwo"\n' * 9,
+        f"db/layerA/inputs/{WEEK}/ReadIOPS.csv": "Label,db-1\r\n" + points,
+        f"db/layerA/inputs/{WEEK}/WriteIOPS.csv": "2025/09/01 00:00:00,1",
+        f"db/layerB/inputs/{WEEK}/db_sizes.tsv": "".join(f"db{no}\t{no}\t0\n\n" for no in range(20)),
+        f"db/layerC/inputs/{WEEK}/top_sql_calls.csv": "stmt\tcalls\n" + '"SELECT 1,\n ""x"""\t7\n' * 12,
+        f"db/layerC/inputs/{WEEK}/top_sql_lock_total.csv": "stmt,calls\n" + "COMMIT,1\n" * 9 + '"',
+    }
+    rows = [{"path": path, "modified_at": at(), "content": text} for path, text in files.items()]
+    landing = LandingTable(materialize(table(spark, "input_files", rows)))
+    declared = table(spark, "run_configs", [{"config_path": "db/run.yaml"}])
+    runs, located = configs.accepted_runs(declared), landing.locate(configs.validate_configs(declared)).files
+    whole = landing.fetch(located).by_kind
+    configure(trees.PIECE_SETTING, 40)
+    parted = landing.fetch(located).by_kind
+    assert not any(map(delimited.has_pieces, whole.values()))
+    assert [kind for kind, found in parted.items() if delimited.has_pieces(found)] == ["0", "A", "B", "C"]
+
+    def stored(name: str, by_kind: dict) -> list:
+        into = Warehouse(spark, tmp_path / name)
+        concurrently(
+            spark,
+            lambda: ingest.scan_sheets(into.inventory, by_kind["0"], runs),
+            lambda: ingest.ingest_metrics(into.metrics, by_kind["A"], runs),
+            lambda: ingest.ingest_objects(into.objects, by_kind["B"], runs),
+            lambda: ingest.ingest_slowlog(into.slowlog, by_kind["C"], runs),
+        )
+        mains = {"inventory": "sheet_rows", "metrics": "samples", "objects": "db_sizes", "slowlog": "summaries"}
+        tables = (into.stores()[store].read(part) for store, main in mains.items() for part in (main, "manifest"))
+        return concurrently(spark, *(found.toArrow for found in (into.rejected_files(), *tables)))
+
+    parted, whole = concurrently(spark, lambda: stored("parted", parted), lambda: stored("whole", whole))
+    assert [found.num_rows for found in whole[1::2]] == [9, 51, 20, 12]
+    for actual, expected in zip(parted, whole):
+        assert_same(actual, expected)
