@@ -100,6 +100,28 @@ class Manifest:
         folded = computed_once(proven, folded_root=fold(claimed, "proof"))
         return folded.withColumn("verified", F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)))
 
+    def missing(self, docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+        """The rows that another copy of the dataset has lost or changed, which no proof of its other rows would show.
+
+        Each is given once, by ``doc_id``, ``source`` and ``leaf``, with the number of its ``copies`` that are lacking.
+        """
+        listed = self.leaves.select("doc_id", "source", "leaf", F.lit(1).alias("copies"))
+        both = listed.union(docs.select("doc_id", "source", leaf_digest(fields), F.lit(-1)))
+        return both.groupBy("doc_id", "source", "leaf").agg(F.sum("copies").alias("copies")).where("copies > 0")
+
+    def damaged(self) -> DataFrame:
+        """Each ``digest`` whose stored record has a ``fault``: 'altered', or 'lost' though the root or a node names it.
+
+        This tells a manifest that has suffered in storage from a dataset that has; either makes proofs fail.
+        """
+        sound = F.col("digest").eqNullSafe(_digest_of(F.col("children")))
+        top = self.nodes.sparkSession.range(int(self.root is not None)).select(F.lit(self.root).cast("string"))
+        named = self.nodes.where(sound).select(F.explode("children").alias("digest")).union(top)
+        held = self.nodes.select("digest", sound.alias("sound")).union(self.leaves.select("leaf", F.lit(True)))
+        judged = held.unionByName(named, True).groupBy("digest").agg(F.every("sound").alias("sound"))
+        fault = F.when(F.isnull("sound"), "lost").when(~F.col("sound"), "altered")
+        return judged.select("digest", fault.alias("fault")).dropna(subset="fault")
+
     def _descend(self, targets: DataFrame) -> DataFrame:
         """Each inner node on the way to these places: its ``place``, ``children`` and the ``segments`` above it."""
         place = F.col("place")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from hashlib import sha256
 from itertools import groupby
 
@@ -123,3 +124,21 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     assert_as_plain(merkle.build_manifest(lone), lone, 16)
     empty = merkle.build_manifest(frame(spark, "documents", []))
     assert (empty.root, empty.verify(empty.leaves, "leaf").collect()) == (None, [])
+    assert empty.damaged().collect() == empty.missing(lone).collect() == []
+
+
+def test_rows_that_a_copy_has_lost_or_changed_are_listed_with_their_number(manifest, docs):
+    assert manifest.missing(docs.union(docs)).collect() == []
+    copy = docs.where("doc_id IS NOT NULL").distinct().replace("Text 0", "text 0")
+    lacking = tuples(manifest.missing(copy), "doc_id", "source", "copies")
+    assert lacking == [(7, "copies", 39), (100, "big", 1), (None, "copies", 1)]
+
+
+def test_altered_and_lost_records_of_a_manifest_are_found(manifest):
+    assert manifest.damaged().collect() == []
+    subroots = dict(tuples(manifest.leaves, "source", "subroot"))
+    swapped = F.when(F.col("digest") == subroots["big"], F.reverse("children")).otherwise(F.col("children"))
+    nodes = manifest.nodes.where(F.col("digest") != subroots["full"]).withColumn("children", swapped)
+    found = dict(tuples(replace(manifest, nodes=nodes).damaged()))
+    assert found == {subroots["big"]: "altered", subroots["full"]: "lost"}
+    assert tuples(replace(manifest, root=digest("other")).damaged()) == [(digest("other"), "lost")]
