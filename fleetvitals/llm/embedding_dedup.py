@@ -27,7 +27,9 @@ from fleetvitals.llm.product_quantizer import Quantizer, fit_quantizer, padded_w
 from fleetvitals.llm.sampling import bounded_sample
 from fleetvitals.llm.simhash import spanning_stars
 from fleetvitals.operators.components import component_roots
-from fleetvitals.runtime import across_cores, join_lookup, materialize
+from fleetvitals.runtime import across_cores, join_lookup, materialize, scratch_folder, scratch_space
+from fleetvitals.sources import task_io
+from fleetvitals.sources.folders import Folder
 
 _DIGEST = ["digest_1", "digest_2"]
 _CODED_SCHEMA = "home int, probes array<int>, codes binary, error float"
@@ -82,6 +84,44 @@ def near_duplicate_groups(
     )
 
 
+def link_recall(
+    embeddings: DataFrame, groups: DataFrame, min_cosine: float = 0.95, every: int = 100, block_size: int = 2048
+) -> float:
+    """The share of their true links that `near_duplicate_groups` found for the rows whose id ``every`` divides.
+
+    The probes are calibrated on trial neighbours; this measures them on the real ones, and is 1 if there are none. The
+    chosen rows stream past all rows in blocks, from the shared folder, so no vector is broadcast or collected.
+    """
+    spark, is_chosen = embeddings.sparkSession, F.col("vec_id") % every == 0
+    usable = embeddings.where(_is_usable(F.col("embedding")))
+    # Equal vectors link even where their cosine is rounded to just below 1.
+    threshold = min(min_cosine, 1 - 1e-12)
+    with scratch_space():
+        folder = Folder(spark, scratch_folder(spark)).uri
+        usable.where(is_chosen).select("embedding").write.parquet(folder)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = [_Vectors.of(batch[0].slice(start, block_size)) for start in range(0, len(batch), block_size)]
+                chosen = (_Vectors.of(part[0]) for part in task_io.parquet_batches(folder, block_size))
+                pairs = sum(_count_close(block, queries, threshold) for queries in chosen for block in blocks)
+                yield pa.record_batch({"pairs": [pairs]})
+
+        counted = across_cores(usable.select("embedding")).mapInArrow(compare, "pairs bigint")
+        # Each chosen row has also met itself.
+        links = (counted.agg(F.sum("pairs")).first()[0] or 0) - spark.read.parquet(folder).count()
+    return groups.where(is_chosen).agg(F.zeroifnull(F.sum("n_links"))).first()[0] / links if links else 1.0
+
+
+def _count_close(left: _Vectors, right: _Vectors, min_cosine: float) -> int:
+    count = 0
+    for length in np.intersect1d(left.lengths, right.lengths):
+        rows, columns = np.flatnonzero(left.lengths == length), np.flatnonzero(right.lengths == length)
+        products = left.matrix(rows, length) @ right.matrix(columns, length).T
+        count += int((products / np.outer(left.norms[rows], right.norms[columns]) >= min_cosine).sum())
+    return count
+
+
 def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 

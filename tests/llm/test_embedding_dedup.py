@@ -58,6 +58,18 @@ def test_the_default_probes_find_nearly_all_pairs_at_the_threshold(spark, spread
     assert found.sum() >= 0.995 * expected.sum() >= 3980
 
 
+def test_the_measured_recall_is_that_against_all_pairs(spark):
+    random = np.random.default_rng(4)
+    loners = unit(random.normal(size=(500, 32)))
+    vectors = np.vstack((loners, turned(random, loners, 0.9501), loners[:9]))
+    odd = [(3000, None), (3003, [0.0]), (3006, [math.nan]), (3009, [1.0]), (None, [1.0, 1.0])]
+    rows = frame(spark, "embeddings", [*enumerate(vectors.tolist()), *odd])
+    found = embedding_dedup.near_duplicate_groups(rows, recall=0.6)
+    links = [sum(row[1] for row in result[: len(vectors) : 3]) for result in (tuples(found), all_pairs(vectors))]
+    assert embedding_dedup.link_recall(rows, found, every=3, block_size=100) == links[0] / links[1] < 1
+    assert embedding_dedup.link_recall(rows.limit(0), found.limit(0)) == 1
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None),
