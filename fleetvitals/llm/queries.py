@@ -43,9 +43,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def secrets_in(docs: DataFrame) -> DataFrame:
+def secrets_in(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     """Scan the documents with a randomness model to which their own words are ordinary."""
-    return secret_scan.scan_secrets(docs, secret_scan.fit_randomness_model(secret_scan.bootstrap_samples(docs)))
+    model = secret_scan.fit_randomness_model(secret_scan.bootstrap_samples(docs))
+    return secret_scan.scan_secrets(docs, model, whole_matches=whole_matches)
 
 
 def tiered_mix(docs: DataFrame) -> mixing.Mix:
@@ -82,7 +83,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with the counts and a digest of those that patterns found."""
+    """Each document's secrets as ``kind:start:end``, with the counts and a digest of the patterns' whole matches."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -90,7 +91,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    return secrets_in(read_corpus(spark, data_dir, "documents")).select(
+    return secrets_in(read_corpus(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
         F.sha2(listed(of_kind(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -97,6 +97,7 @@ def scan_secrets(
     min_length: int = 16,
     min_log_ratio: float = 8.0,
     min_log_ratio_per_character: float = 0.4,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the spans (``kind``, ``start``, ``end``) in each whole text, by start and then by kind.
 
@@ -104,6 +105,8 @@ def scan_secrets(
     overlaps. A token of ``min_length`` or more adds a span of `RANDOM_KIND` if it passes both thresholds, unless a
     pattern found just that span. Null and empty texts have no spans. Every row stays, repeated ones too, an empty
     table stays empty, and an existing column ``secrets`` is replaced.
+
+    An assignment's span is its value, which is what must be redacted; with ``whole_matches`` it starts at the name.
     """
     content = F.coalesce(text, F.lit(""))
 
@@ -122,7 +125,9 @@ def scan_secrets(
         kinds = [*(found[rank] for rank in range(len(PATTERNS))), _without(tokens, F.flatten(found))]
         return F.sort_array(F.concat(*(ranked(spans, rank) for rank, spans in enumerate(kinds))))
 
-    by_kind = F.array(*(_spans(content, pattern, group, long_enough(n)) for pattern, group, n in PATTERNS.values()))
+    by_kind = F.array(
+        *(_spans(content, pattern, group, long_enough(n), whole_matches) for pattern, group, n in PATTERNS.values())
+    )
     names, ordered = F.lit([*PATTERNS, RANDOM_KIND]), _let(by_kind, merged)
     spans = F.transform(ordered, lambda span: _struct(kind=names[span.rank], start=span.start, end=span.end))
     return computed_once(docs.drop("secrets"), secrets=spans)
@@ -150,13 +155,19 @@ def redacted(text: Column, secrets: Column, marker: str = "[SECRET]") -> Column:
     return F.when(F.size(secrets) > 0, _let(_struct(wide=wide, reach=reach), rebuilt)).otherwise(text)
 
 
-def _spans(text: Column, pattern: str, group: int, accepts: Callable[[Column], Column]) -> Column:
-    """Start and end of the accepted groups. The gaps and matches up to a match add up to its end."""
+def _spans(text: Column, pattern: str, group: int, accepts: Callable[[Column], Column], whole: bool = False) -> Column:
+    """Start and end of the accepted groups, or of their ``whole`` matches.
+
+    The gaps and matches up to a match add up to its end.
+    """
 
     def located(lengths: Column) -> Column:
         matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
         ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        spans = F.zip_with(lengths, ends, lambda length, end: _struct(start=end - length, end=end))
+        widths = lengths
+        if whole:
+            widths = F.zip_with(lengths, matches, lambda length, match: F.when(length.isNotNull(), F.length(match)))
+        spans = F.zip_with(widths, ends, lambda width, end: _struct(start=end - width, end=end))
         return F.when(F.exists(lengths, F.isnotnull), F.filter(spans, lambda span: span.start.isNotNull()))
 
     secrets = F.regexp_extract_all(text, F.lit(pattern), group)

@@ -31,7 +31,7 @@ ORDINARY = """
 
 def base_spans(text: str) -> list[tuple]:
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -75,6 +75,12 @@ def test_base_spans_are_those_of_the_patterns(spark, tmp_path):
         assert [span for span in row["spans"].split(",") if span and not span.startswith("random")] == listed
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    text = f"😀 Token = '{'ab12' * 6}' passwd: short"
+    (row,) = records(queries.secret_spans(spark, write_corpus(tmp_path, documents=[(0, text)])))
+    assert row["base_sha256"] == sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_unmarked_keys_are_found_and_ordinary_names_are_not(spark, model):
     random = Random(16)
     alphabets = [string.ascii_letters + string.digits + more for more in ("", "+/", "-_")] + [
