@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import INVENTORY, METRICS, RUN
 from fleetvitals.functions.numbers import finite
-from fleetvitals.functions.times import utc_day
 from fleetvitals.operators import coverage, inventory, kpis, rules, series
 from fleetvitals.plans import history, ingest, reports
 from fleetvitals.queries.inputs import Inputs
-from fleetvitals.runtime import across_cores, checkpoint, concurrently, work_folder
+from fleetvitals.runtime import checkpoint, concurrently, work_folder
 from fleetvitals.sources import inventory_sheets, metric_exports, wide_sheets
 from fleetvitals.sources.landing import runs_of
 from fleetvitals.sources.store import RunStore
@@ -67,7 +66,7 @@ def collected_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     def archive(file_format: str) -> DataFrame:
         store = RunStore(spark, work_folder(spark, "archive"), {"samples": SCHEMAS["metric_samples"]}, file_format)
         for rows in (samples, newest):
-            store.replace("samples", across_cores(rows, *RUN, utc_day("ts")) if file_format == "csv" else rows)
+            store.replace("samples", rows)
         return store.read("samples").withColumn("format", F.lit(file_format))
 
     archived = DataFrame.union(*concurrently(spark, partial(archive, "parquet"), partial(archive, "csv")))

@@ -20,7 +20,10 @@ class Parquet:
 
 
 class Csv:
-    """RFC 4180 with a header. Times keep their microseconds, and arrays are held as JSON text."""
+    """RFC 4180 with a header. Times keep their microseconds, and arrays are held as JSON text.
+
+    Files are written with gzip, since every line of a series repeats its names. Plain files are read as well.
+    """
 
     _DIALECT = {
         "header": "true",
@@ -29,6 +32,8 @@ class Csv:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
+    # One task reads a whole file, so none may grow with the table.
+    _PACKING = {"compression": "gzip", "zlib.compress.level": "THREE", "maxRecordsPerFile": "1000000"}
     _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
     # A null is written as an empty cell and an empty text as "". Spark's reader tells the two apart only if it is
     # given some other spelling of null; this one is made of Unicode non-characters, which no text holds.
@@ -36,7 +41,8 @@ class Csv:
 
     def write(self, rows: DataFrame, path: str, partition: str | list[str] | None) -> None:
         flat = rows.withColumns({name: F.to_json(name) for name in _arrays(rows.schema)})
-        flat.write.save(path, "csv", partitionBy=partition, timestampFormat=self._TIME_FORMAT, **self._DIALECT)
+        writer = flat.write.options(**self._PACKING)
+        writer.save(path, "csv", partitionBy=partition, timestampFormat=self._TIME_FORMAT, **self._DIALECT)
 
     def read(self, spark: SparkSession, base: str, paths: Sequence[str], schema: StructType) -> DataFrame:
         arrays = _arrays(schema)
