@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 from fleetvitals.catalog import RUN, RUN_SCHEMA
 from fleetvitals.operators.placement import RUN_KEY, SETTLED, is_settled, run_key
 from fleetvitals.runtime import Tally, concurrently, join_lookup
+from fleetvitals.sizing import small_splits, write_partitions_unsorted
 from fleetvitals.sources.buckets import open_settled, write_bucketed
 from fleetvitals.sources.folders import Folder
 from fleetvitals.sources.formats import FORMATS
@@ -188,7 +189,9 @@ class Store:
             rows, folders = rows.withColumn("bucket", table.bucket()), [table.partition, "bucket"]
         if table.clustered_by:
             rows = rows.sortWithinPartitions(table.partition, table.clustered_by)
-        self.format.write(rows, f"{self.folder.uri}/{whole.path}", folders)
+        write_partitions_unsorted(rows.sparkSession)
+        with small_splits(rows.sparkSession):
+            self.format.write(rows, f"{self.folder.uri}/{whole.path}", folders)
         return tally
 
     @contextmanager
