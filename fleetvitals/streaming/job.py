@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetvitals.runtime import cached, scratch_space
+from fleetvitals.sizing import small_splits
 from fleetvitals.sources.store import Load, Store, Table
 
 # A partition that has been written to this often is rewritten in one piece.
@@ -54,7 +55,9 @@ class StreamJob(ABC):
 
     def catch_up(self, *inputs: DataFrame) -> DataFrame:
         """Apply all that has arrived since the last time, and return the `result`."""
-        self.start(*inputs).awaitTermination()
+        # A micro-batch reaches the store already split into tasks.
+        with small_splits(self.store.spark):
+            self.start(*inputs).awaitTermination()
         return self.result()
 
     def stored_beside(self, name: str, rows: DataFrame, matching: Sequence[str] = ()) -> DataFrame:

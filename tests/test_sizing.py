@@ -62,3 +62,7 @@ def test_the_last_block_to_end_restores_the_size_of_splits(plain, own, within):
         assert int(plain.conf.get(SPLIT_SETTING)) == within
         raise InterruptedError
     assert plain.conf.get(SPLIT_SETTING, None) == own
+
+
+def test_streamed_exports_are_stored_without_a_sort(plain, messy_dir):
+    assert sorted_writes(plain, lambda: QUERIES["stream_export_ingest"](plain, messy_dir)) == [False]
