@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetvitals.catalog import RUN, metrics
 from fleetvitals.catalog.metrics import WIDE_COLUMNS
+from fleetvitals.functions.times import utc_day
 from fleetvitals.operators import series
 from fleetvitals.operators.percentiles import aggregate_in_place, aggregate_with_percentiles
 from fleetvitals.operators.placement import RUN_KEY
 from fleetvitals.operators.ranking import ranked
 from fleetvitals.runtime import computed_once, join_lookup, materialize
+from fleetvitals.sizing import small_tasks, tasks_for
 
 
 class Kpi(NamedTuple):
@@ -121,9 +123,16 @@ def peaks(points: DataFrame, directions: Sequence[str] = ("max",), count: int =
 
 
 def all_peaks(samples: DataFrame, count: int = 5) -> DataFrame:
-    """The `peaks` of every metric, known or not, in both directions."""
-    unknown = series.points(samples.where(~F.col("metric").isin(*metrics.MEASURED)))
-    return peaks(_contenders(series.pivot(samples), count).unionByName(unknown), ("max", "min"), count)
+    """The `peaks` of every metric, known or not, in both directions. The number of tasks follows that of the samples.
+
+    Those of the known metrics are computed at once. The other series are cut to size day by day before they are ranked.
+    """
+    directions, days = ("max", "min"), [*RUN, "day"]
+    with small_tasks(samples):
+        known = materialize(peaks(_contenders(series.pivot(samples), count), directions, count))
+    others = samples.where(~F.col("metric").isin(*metrics.MEASURED)).withColumn("day", utc_day("ts"))
+    unknown = series.points(others.repartition(tasks_for(others), *days, "metric"), keys=days)
+    return known.unionByName(peaks(unknown, directions, count))
 
 
 def peak_snapshots(readings: DataFrame, monitored: DataFrame, count: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetvitals.session import SETTINGS
 
@@ -19,6 +19,8 @@ _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _SPLIT_BYTES = 8 * 2**20
 # So many tiny files may still share a task.
 _FILES_PER_SPLIT = 16
+_SHUFFLE_PARTITION_BYTES = 16 * 2**20
+_ROWS_PER_TASK = 1_000_000
 
 _lock = threading.Lock()
 # By session and setting: the session's own value, and the number of blocks that override it.
@@ -46,6 +48,25 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(scan: DataFrame) -> Iterator[None]:
+    """`small_splits`, and shuffles with as many partitions as the rows of ``scan`` need. Counting them takes a job."""
+    spark, advised = scan.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    own_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advised))
+    partitions = max(spark._jconf.numShufflePartitions(), tasks_for(scan))
+    with (
+        small_splits(spark),
+        _setting(spark, advised, min(own_bytes, _SHUFFLE_PARTITION_BYTES)),
+        _setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions),
+    ):
+        yield
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Enough tasks to use all cores and to give none too many of the rows. Counting them takes a job."""
+    return rows.sparkSession.sparkContext.defaultParallelism + rows.count() // _ROWS_PER_TASK
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
     """Blocks may overlap in threads; the last one to end restores the session's own value."""

@@ -66,3 +66,10 @@ def test_the_last_block_to_end_restores_the_size_of_splits(plain, own, within):
 
 def test_streamed_exports_are_stored_without_a_sort(plain, messy_dir):
     assert sorted_writes(plain, lambda: QUERIES["stream_export_ingest"](plain, messy_dir)) == [False]
+
+
+def test_the_shuffles_behind_peaks_get_more_partitions_with_more_samples(plain, messy_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", read_table(plain, messy_dir, "metric_samples").count() // 20)
+    plans = "".join(executed(plain, lambda: QUERIES["metric_peaks"](plain, messy_dir).collect()))
+    partitions = re.findall(r"hashpartitioning\(instance#\d+, week#\d+, ts#\d+, (\d+)\)", plans)
+    assert min(map(int, partitions)) > 20
