@@ -166,22 +166,28 @@ def expand_attributes(stored: DataFrame) -> DataFrame:
 
 
 def normalized_sheets(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Every named row of the sheets with its field's final section and value, then the identity rows they lack."""
+    """Every named row of the sheets with its field's final section and value, then the identity rows they lack.
+
+    Sheets are so alike that their files are tiny, and Spark would broadcast the rows of a whole fleet. So all joins
+    here ask for a shuffle.
+    """
     field = [*RUN, "field"]
     fields = collapse(rows)
     known = F.map_from_arrays(F.lit(list(LABELS.values())), F.array(*LABELS))
     value = F.when(F.col("field").isin(*LABELS.values()), F.col("known")[F.col("field")]).otherwise(F.col("value"))
-    final = join_lookup(fields, settings.select(*RUN, known.alias("known")), RUN).withColumn("value", value)
-    original = join_lookup(clean_rows(rows).select(*field, "row_no"), final.drop("known"), field)
+    defaults = settings.select(*RUN, known.alias("known")).hint("merge")
+    final = join_lookup(fields, defaults, RUN).withColumn("value", value).drop("known")
+    original = join_lookup(clean_rows(rows).select(*field, "row_no"), final.hint("merge"), field)
 
     candidates = (
         F.struct(F.lit(row_no), F.lit(section), F.lit(label), F.col(column).alias("value"))
         for row_no, (section, label, column) in enumerate(_IDENTITY_ROWS)
     )
+    present = fields.where(F.col("field").isin(*(label for _, label, _ in _IDENTITY_ROWS)))
     appended = (
         settings.select(*RUN, F.inline(F.array(*candidates)).alias("row_no", "section", "field", "value"))
         .where(F.col("value").isNotNull())
-        .join(fields, field, "left_anti")
+        .join(present.hint("merge"), field, "left_anti")
         .withColumn("appended", F.lit(True))
     )
     sheets = original.withColumn("appended", F.lit(False)).unionByName(appended)

@@ -73,3 +73,9 @@ def test_the_shuffles_behind_peaks_get_more_partitions_with_more_samples(plain,
     plans = "".join(executed(plain, lambda: QUERIES["metric_peaks"](plain, messy_dir).collect()))
     partitions = re.findall(r"hashpartitioning\(instance#\d+, week#\d+, ts#\d+, (\d+)\)", plans)
     assert min(map(int, partitions)) > 20
+
+
+def test_stored_sheets_are_normalized_without_a_broadcast(plain, messy_dir):
+    plans = executed(plain, lambda: QUERIES["inventory_ingest"](plain, messy_dir))
+    (write,) = (plan for plan in plans if re.search(r"Arguments: \S+/normalized_sheets/load=", plan))
+    assert "BroadcastExchange" not in write
