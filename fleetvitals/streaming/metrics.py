@@ -11,6 +11,7 @@ from fleetvitals.functions.numbers import finite
 from fleetvitals.functions.text import first_match, lookup
 from fleetvitals.operators.rules import DEFAULT_THRESHOLDS, Thresholds, percent_of
 from fleetvitals.operators.series import valued
+from fleetvitals.operators.thinning import possibly_newest
 from fleetvitals.plans import warehouse
 from fleetvitals.runtime import across_cores, cached, join_lookup, materialize, scratch_space
 from fleetvitals.sources import metric_exports, pieces, trees
@@ -165,9 +166,9 @@ class LatestSamples(StreamJob):
     output_mode = "update"
 
     def prepare(self, samples: DataFrame) -> DataFrame:
-        series = self.tables["board"].key
-        newest = F.max(F.struct("ts", "received_at", "value")).alias("newest")
-        return valued(samples).fillna("", "resource_id").groupBy(*series).agg(newest).select(*series, "newest.*")
+        series, reading = self.tables["board"].key, ("ts", "received_at", "value")
+        candidates = possibly_newest(valued(samples).fillna("", "resource_id").select(*series, *reading), series, "ts")
+        return candidates.groupBy(*series).agg(F.max(F.struct(*reading)).alias("newest")).select(*series, "newest.*")
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         load.append("board", batch)
