@@ -79,3 +79,7 @@ def test_stored_sheets_are_normalized_without_a_broadcast(plain, messy_dir):
     plans = executed(plain, lambda: QUERIES["inventory_ingest"](plain, messy_dir))
     (write,) = (plan for plan in plans if re.search(r"Arguments: \S+/normalized_sheets/load=", plan))
     assert "BroadcastExchange" not in write
+
+
+def test_ingested_exports_are_stored_without_a_sort(plain, messy_dir):
+    assert sorted_writes(plain, lambda: QUERIES["metric_ingest"](plain, messy_dir)) == [False]
