@@ -83,3 +83,7 @@ def test_stored_sheets_are_normalized_without_a_broadcast(plain, messy_dir):
 
 def test_ingested_exports_are_stored_without_a_sort(plain, messy_dir):
     assert sorted_writes(plain, lambda: QUERIES["metric_ingest"](plain, messy_dir)) == [False]
+
+
+def test_a_history_and_its_delivery_are_stored_without_a_sort(plain, messy_dir):
+    assert sorted_writes(plain, lambda: QUERIES["metric_rerun_replace"](plain, messy_dir)) == [False, False]
