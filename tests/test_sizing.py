@@ -87,3 +87,8 @@ def test_ingested_exports_are_stored_without_a_sort(plain, messy_dir):
 
 def test_a_history_and_its_delivery_are_stored_without_a_sort(plain, messy_dir):
     assert sorted_writes(plain, lambda: QUERIES["metric_rerun_replace"](plain, messy_dir)) == [False, False]
+
+
+def test_completed_sheets_need_no_broadcast(plain, messy_dir):
+    (plan,) = executed(plain, QUERIES["inventory_complete"](plain, messy_dir).collect)
+    assert "BroadcastExchange" not in plan
