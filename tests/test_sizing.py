@@ -42,7 +42,7 @@ def executed(spark: SparkSession, action: Callable[[], object]) -> list[str]:
 def sorted_writes(spark: SparkSession, action: Callable[[], object]) -> list[bool]:
     """For each write of a table of samples, whether its tasks sort their rows by week first."""
     writes = (plan for plan in executed(spark, action) if re.search(r"Arguments: \S+/samples/load=", plan))
-    return [bool(re.search(r"week#\d+ ASC", plan)) for plan in writes]
+    return [bool(re.search(r"Arguments: \[week#\d+ ASC", plan)) for plan in writes]
 
 
 def test_a_load_does_not_sort_its_rows(plain, messy_dir, tmp_path):
