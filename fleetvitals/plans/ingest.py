@@ -143,8 +143,10 @@ def metric_tables(samples: DataFrame, files: DataFrame, runs: DataFrame) -> dict
         F.zeroifnull(F.sum("datapoints")).alias("datapoints"),
     )
     counts = files.groupBy(*RUN, "metric").agg(F.sum("datapoints").alias("datapoints"))
+    monitoring = series.Series.from_samples(samples, counts)
     return {
-        "wide": series.Series.from_samples(samples, counts).wide(),
+        # Unless Spark knows how few the runs are, it shuffles all readings a second time to meet them.
+        "wide": series.Series(monitoring.readings, materialize(monitoring.reported)).wide(),
         "manifest": files,
         "deliveries": deliveries.withColumn("no_datapoints", F.col("datapoints") == 0),
         "datapoints": coverage.datapoint_audit(counts, runs.join(deliveries, RUN, "left_semi")),

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fleetvitals import sizing
+from fleetvitals.plans.ingest import metric_tables
 from fleetvitals.queries.registry import all_queries
 from fleetvitals.sources.store import RunStore
 from fleetvitals.sources.tables import SCHEMAS, read_table
+from tests.support import WEEK
 
 QUERIES = all_queries()
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -92,3 +94,11 @@ def test_a_history_and_its_delivery_are_stored_without_a_sort(plain, messy_dir):
 def test_completed_sheets_need_no_broadcast(plain, messy_dir):
     (plan,) = executed(plain, QUERIES["inventory_complete"](plain, messy_dir).collect)
     assert "BroadcastExchange" not in plan
+
+
+def test_readings_are_shuffled_once_under_a_manifest_of_unknown_size(plain, messy_dir, capsys):
+    samples, runs = (read_table(plain, messy_dir, name) for name in ("metric_samples", "run_configs"))
+    manifest = "instance string, week date, source_file string, metric string, included boolean, datapoints bigint"
+    files = plain.createDataFrame([("db", WEEK, "ReadIOPS.csv", "ReadIOPS", True, 1)], manifest)
+    metric_tables(samples, files, runs)["wide"].explain("formatted")
+    assert len(re.findall(r"\(\d+\) Exchange\nInput.*\bts#", capsys.readouterr().out)) == 1
