@@ -19,6 +19,7 @@ from fleetvitals.catalog import INVENTORY, METRICS, OBJECTS, RUN, SLOWLOG
 from fleetvitals.catalog.objects import COLUMNS
 from fleetvitals.operators import coverage, inventory, lifecycle, objects, series, slowlog
 from fleetvitals.runtime import checkpoint, join_lookup, materialize, measured
+from fleetvitals.sizing import small_tasks
 from fleetvitals.sources import (
     configs,
     inventory_sheets,
@@ -130,7 +131,9 @@ def ingest_metrics(
         samples = intake.load.append("samples", metric_exports.datapoints(intake.taken(readable)))
         files = checkpoint(metric_exports.export_manifest(intake.taken(exports), samples))
         intake.spare(sparing, files.where(F.col("datapoints") > 0))
-        intake.load.append_all(rejected=intake.rejected(files), **metric_tables(samples, intake.taken(files), runs))
+        derived = metric_tables(samples, intake.taken(files), runs)
+        with small_tasks(samples):
+            intake.load.append_all(rejected=intake.rejected(files), **derived)
     if strict:
         require_metrics(store)
 

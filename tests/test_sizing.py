@@ -102,3 +102,17 @@ def test_readings_are_shuffled_once_under_a_manifest_of_unknown_size(plain, mess
     files = plain.createDataFrame([("db", WEEK, "ReadIOPS.csv", "ReadIOPS", True, 1)], manifest)
     metric_tables(samples, files, runs)["wide"].explain("formatted")
     assert len(re.findall(r"\(\d+\) Exchange\nInput.*\bts#", capsys.readouterr().out)) == 1
+
+
+def wide_shuffles(spark: SparkSession, folder: str) -> list[int]:
+    """The partitions of each shuffle that is planned for the readings, on their way to the stored wide series."""
+    plans = executed(spark, lambda: QUERIES["metric_ingest"](spark, folder))
+    (write,) = (plan for plan in plans if re.search(r"Arguments: \S+/wide/load=", plan))
+    planned = re.findall(r" Exchange \((\d+)\)", write.partition("== Initial Plan ==")[2])
+    shuffles = re.findall(r"\((\d+)\) Exchange\nInput.*\bts#.*\nArguments: hashpartitioning\(.*, (\d+)\)", write)
+    return [int(partitions) for node, partitions in shuffles if node in planned]
+
+
+def test_the_wide_series_gets_more_partitions_with_more_samples(plain, messy_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", QUERIES["metric_ingest"](plain, messy_dir).count() // 20)
+    assert min(wide_shuffles(plain, messy_dir)) > 20
