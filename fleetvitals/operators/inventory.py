@@ -75,7 +75,8 @@ def collapse(rows: DataFrame) -> DataFrame:
 def sheet_settings(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per run with a sheet: its `CLASSIFICATION`, and the known fields as text, with deployment defaults."""
     by_label = clean_rows(rows).groupBy(*RUN).pivot("field", list(LABELS.values())).agg(F.max_by("value", "row_no"))
-    sheets = by_label.toDF(*RUN, *LABELS).join(runs.select(*RUN, "engine_hint", *folder_key(runs)), RUN)
+    # The sheets are already partitioned by run, so a broadcast of the fleet's runs would save next to nothing.
+    sheets = by_label.toDF(*RUN, *LABELS).join(runs.select(*RUN, "engine_hint", *folder_key(runs)).hint("merge"), RUN)
     return _with_defaults(_classified(sheets)).drop("engine_hint")
 
 

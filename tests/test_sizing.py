@@ -116,3 +116,8 @@ def wide_shuffles(spark: SparkSession, folder: str) -> list[int]:
 def test_the_wide_series_gets_more_partitions_with_more_samples(plain, messy_dir, monkeypatch):
     monkeypatch.setattr(sizing, "_ROWS_PER_TASK", QUERIES["metric_ingest"](plain, messy_dir).count() // 20)
     assert min(wide_shuffles(plain, messy_dir)) > 20
+
+
+def test_the_settings_behind_completed_sheets_need_no_broadcast(plain, messy_dir):
+    plans = executed(plain, lambda: QUERIES["inventory_complete"](plain, messy_dir))
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
